@@ -1 +1 @@
-"""Column expressions: each function takes columns and returns a column."""
+"""Column expressions. The large ones take column names and are built only once per name."""

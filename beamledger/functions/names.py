@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -55,32 +56,37 @@ def tidy(name: Column | str) -> Column:
     return F.rtrim(F.rtrim(F.trim(collapse(name)), F.lit(",.;:-")))
 
 
-def light_key(name: Column | str) -> Column:
+@cache
+def light_key(name: str) -> Column:
     """The name's lower-case words, without punctuation and short bracketed asides."""
     return _words(name, longest_aside=20)
 
 
-def strong_key(name: Column | str) -> Column:
+@cache
+def strong_key(name: str) -> Column:
     """Like the light key, but also without longer asides, legal forms and filler words."""
     noise = "|".join(LEGAL_FORMS + FILLER_WORDS)
     return F.rtrim(F.regexp_replace(_words(name, longest_aside=60), f"(?<![^ ])(?:{noise})(?: |$)", ""))
 
 
-def match_key(name: Column | str) -> Column:
+@cache
+def match_key(name: str) -> Column:
     """The text that similarity is measured on: the words of the strong key, sorted."""
     return F.array_join(F.sort_array(F.split(strong_key(name), " ")), " ")
 
 
-def safe_to_add(name: Column | str) -> Column:
+@cache
+def safe_to_add(name: str) -> Column:
     """Whether a name says enough to join the canon without attracting unrelated labels."""
     return F.least(F.length(tidy(name)), F.length(strong_key(name))) >= _SHORTEST_CANON_NAME
 
 
-def alias_rule_no(light: Column, strong: Column) -> Column:
+@cache
+def alias_rule_no(light: str, strong: str) -> Column:
     """The number, from 1, of the first alias rule that fits a label's two keys; null if none does."""
     return F.coalesce(
         *[
-            F.when(key.rlike(pattern), rule_no)
+            F.when(F.regexp_like(key, F.lit(pattern)), rule_no)
             for rule_no, rule in enumerate(ALIAS_RULES, start=1)
             for key, pattern in ((light, rule.light), (strong, rule.strong))
             if pattern
@@ -88,11 +94,12 @@ def alias_rule_no(light: Column, strong: Column) -> Column:
     )
 
 
-def alias_vendor(rule_no: Column) -> Column:
+@cache
+def alias_vendor(rule_no: str) -> Column:
     """The vendor of an alias rule."""
-    return F.element_at(F.lit(KNOWN_VENDORS), rule_no)
+    return F.try_element_at(F.lit(KNOWN_VENDORS), F.col(rule_no))
 
 
-def _words(name: Column | str, longest_aside: int) -> Column:
+def _words(name: str, longest_aside: int) -> Column:
     without_asides = F.regexp_replace(F.lower(tidy(name)), rf"\([^)]{{1,{longest_aside}}}\)", " ")
     return F.trim(F.regexp_replace(without_asides, r"[^\p{L}\p{N}_]+", " "))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ def fold(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
-def stated_value(text: Column | str) -> Column:
+@cache
+def stated_value(text: str) -> Column:
     """The stripped text, or null if it is blank or a placeholder such as 'N/A'."""
     stripped = strip(text)
     return F.when(~F.lower(stripped).isin(*PLACEHOLDERS), stripped)

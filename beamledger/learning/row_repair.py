@@ -41,7 +41,7 @@ def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``missing_field``, from 1 to 6, to distinct rows of five ``tokens``."""
     features = rows.select("*", F.posexplode("tokens").alias("place", "token")).select("*", _features())
     # A token before the gap is the field at its own place; a token after it is the next field.
-    fits = ", ".join(f"sum(coalesce(weights[place + int(place >= {gap})], 0))" for gap in range(_WIDTH))
+    fits = ", ".join(f"sum(coalesce(get(weights, place + int(place >= {gap})), 0))" for gap in range(_WIDTH))
     return (
         lookup_join(features, model, "feature")
         .groupBy(*rows.columns)

@@ -16,7 +16,7 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.operators.joins import lookup_join
@@ -27,25 +27,24 @@ AVOIDS, NEEDS, TAKES = "avoids", "needs", "takes"
 _RULINGS = "turn array<string>, granted boolean"
 
 
-def term(turn: Column, kind: str, token: Column) -> Column:
-    """One row of a claim. ``turn`` is an array of non-null texts; claims are heard in the order of these."""
-    return F.struct(turn.alias("turn"), F.lit(kind).alias("kind"), token.alias("token"))
+def granted_turns(terms: DataFrame | Measured) -> Measured:
+    """The ``turn`` of every granted claim, given the rows ``turn``, ``kind``, ``token`` of all claims.
 
-
-def granted_turns(terms: DataFrame) -> DataFrame:
-    """The ``turn`` of every granted claim, given the rows ``turn``, ``kind``, ``token`` of all claims."""
-    pending = measure(terms.select("turn", "kind", "token", F.lit(False).alias("taken_earlier")))
+    A turn is an array of non-null texts, and claims are heard in the order of these arrays.
+    """
+    terms = measure(terms)
+    pending = terms.view(lambda rows: rows.selectExpr("turn", "kind", "token", "false AS taken_earlier"))
     heard = []
     while pending.tasks > 1:
         rulings = write_through(_hear_in_ranges(pending))
         heard.append(rulings)
         pending = measure(_still_open(pending.frame, rulings), write_through)
-    last_range = pending.frame.coalesce(1).withColumn("first_taker", F.lit(None).cast("array<string>"))
-    return reduce(DataFrame.union, heard, _hear(last_range)).where("granted").select("turn")
+    last_range = pending.frame.coalesce(1).selectExpr("*", "CAST(NULL AS array<string>) AS first_taker")
+    return terms.bound(reduce(DataFrame.union, heard, _hear(last_range)).where("granted").select("turn"))
 
 
 def _hear_in_ranges(pending: Measured) -> DataFrame:
-    informed = lookup_join(pending.frame, _first_takers(pending.frame), "token")
+    informed = lookup_join(pending.frame.distinct(), _first_takers(pending.frame), "token")
     return _hear(informed.repartitionByRange(pending.tasks, "turn"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.operators.lineage import Measured, measure
-from beamledger.session import broadcast_bytes, task_rows
+from beamledger.session import task_rows
 
 # Rows of one key per task where each of them may meet many partners.
 FAN_OUT_ROWS = 1_000
@@ -26,17 +26,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to ``lookup``: a left, inner, semi or anti join.
 
-    The lookup is computed once and measured. If it is small it is broadcast and ``rows`` are not shuffled.
+    The lookup is measured first. If it is small it is broadcast and ``rows`` are not shuffled.
     Otherwise both sides are shuffled, and the rows of every hot key, null included, are spread over several
     tasks that each get a copy of the key's lookup rows. Set ``fans_out`` if a key can have many lookup rows;
     keys are then split much earlier. The key columns must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = measure(lookup)
-    spark = rows.sparkSession
-    if lookup.size <= broadcast_bytes(spark):
+    if lookup.broadcastable:
         return rows.join(F.broadcast(lookup.frame), keys, how)
-    slice_rows = min(task_rows(spark), FAN_OUT_ROWS) if fans_out else task_rows(spark)
+    limit = task_rows(rows.sparkSession)
+    slice_rows = min(limit, FAN_OUT_ROWS) if fans_out else limit
     return _salted_join(rows, lookup.frame, keys, how, slice_rows)
 
 

@@ -9,30 +9,40 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from beamledger.session import fresh_folder, shared_folder, task_rows
+from beamledger.session import broadcast_bytes, fresh_folder, shared_folder, task_rows
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A computed table with its number of rows and its approximate size in memory, in bytes."""
+    """A table with upper bounds on its ``rows``, its ``size`` in memory and its ``widest`` row, in bytes."""
 
     frame: DataFrame
     rows: int
     size: int
+    widest: int
+    computed: bool = True
 
     @property
     def tasks(self) -> int:
         """The number of tasks that share these rows without any getting more than its limit."""
         return max(1, -(-self.rows // task_rows(self.frame.sparkSession)))
 
+    @property
+    def broadcastable(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.size <= broadcast_bytes(self.frame.sparkSession)
+
     def view(self, narrow: Callable[[DataFrame], DataFrame]) -> Measured:
-        """The table filtered, projected or renamed. The measurements stay as upper bounds."""
+        """The table filtered, projected or renamed, under the same bounds."""
         return replace(self, frame=narrow(self.frame))
 
-    def part(self, condition: str) -> Measured:
-        """The rows that meet a condition, measured again only if the whole table is too much for one task."""
-        rows = self.frame.where(condition)
-        return replace(self, frame=rows) if self.tasks == 1 else measure(rows)
+    def bound(self, derived: DataFrame, copies: int = 1, wider_by: int = 0) -> Measured:
+        """Bounds for a table with at most ``copies`` rows per row of this one, each ``wider_by`` bytes at most.
+
+        Where such bounds already show a table to be small, ``measure`` need not compute it to find out.
+        """
+        rows = self.rows * copies
+        return Measured(derived, rows, self.size * copies + rows * wider_by, self.widest + wider_by, computed=False)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -52,15 +62,17 @@ def write_through(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def measure(frame: DataFrame | Measured, keep: Callable[[DataFrame], DataFrame] = materialize) -> Measured:
-    """Compute the frame and count its rows and bytes in the same pass."""
-    if isinstance(frame, Measured):
-        return frame
-    row_size = " + ".join(["16L", *map(_size_expression, frame.schema)])
+def measure(table: DataFrame | Measured, keep: Callable[[DataFrame], DataFrame] = materialize) -> Measured:
+    """Compute a table and count its rows and bytes in the same pass, unless enough is known of it already."""
+    if isinstance(table, Measured):
+        if table.computed or (table.broadcastable and table.tasks == 1):
+            return table
+        table = table.frame
+    width = " + ".join(["16L", *map(_size_expression, table.schema)])
+    metrics = ("count(*) AS rows", f"coalesce(sum({width}), 0) AS size", f"coalesce(max({width}), 0) AS widest")
     observation = Observation()
-    kept = keep(frame.observe(observation, F.expr("count(*) AS rows"), F.expr(f"sum({row_size}) AS size")))
-    seen = observation.get
-    return Measured(kept, seen["rows"], seen["size"] or 0)
+    kept = keep(table.observe(observation, *map(F.expr, metrics)))
+    return Measured(kept, **observation.get)
 
 
 def computed_once(expensive: Column) -> Column:

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import cache
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -25,15 +27,18 @@ from pyspark.sql import functions as F
 from beamledger.functions.similarity import allowed_edits, may_reach, score
 from beamledger.operators.joins import FAN_OUT_ROWS, lookup_join
 from beamledger.operators.lineage import Measured, measure
+from beamledger.session import task_rows
 
 _LOWEST_THRESHOLD = 70
-_LETTERS_BY_FREQUENCY = "enatiorslhcdumpgfbvkywzxjq"
+# The letters, roughly by how often they occur in names.
+_LETTERS = "enatiorslhcdumpgfbvkywzxjq"
 _KEPT_CLASSES = 3
 _LARGEST_CLASS_BUDGET = 6
-_TYPICAL_SIGNATURES = 50
+_ID_BYTES = 8
+_SIGNATURE_BYTES = 72
 
 
-def similar_keys(keys: DataFrame, other_keys: DataFrame, threshold: int) -> DataFrame:
+def similar_keys(keys: DataFrame | Measured, other_keys: DataFrame | Measured, threshold: int) -> DataFrame:
     """All pairs of rows from two tables whose texts in the column ``key`` score at least ``threshold``.
 
     The result has the columns of ``keys``, those of ``other_keys`` with the prefix ``other_``, and ``score``.
@@ -41,79 +46,78 @@ def similar_keys(keys: DataFrame, other_keys: DataFrame, threshold: int) -> Data
     """
     probes, targets = _identified(keys, ()), _identified(other_keys, ())
     candidates = _candidates(
-        _signatures(probes, threshold, probe=True, target=False),
-        measure(_signatures(targets, threshold, probe=False, target=True)),
+        _signatures(probes, threshold, ["grams"]).frame, measure(_signatures(targets, threshold, ["chunks"]))
     )
     return _verified(candidates, probes, targets, threshold, ())
 
 
-def similar_key_pairs(keys: DataFrame, threshold: int, within: Sequence[str] = ()) -> DataFrame:
+def similar_key_pairs(keys: DataFrame | Measured, threshold: int, within: Sequence[str] = ()) -> DataFrame:
     """Like ``similar_keys`` for the different keys of one table that agree in the columns ``within``.
 
     Each pair comes once, in no particular direction.
     """
     table = _identified(keys, within)
-    signatures = measure(_signatures(table, threshold, probe=True, target=True, within=within))
+    signatures = measure(_signatures(table, threshold, ["grams", "chunks"], within))
     candidates = _candidates(signatures.frame, signatures).where("id < other_id")
     return _verified(candidates, table, table, threshold, within)
 
 
-def _identified(keys: DataFrame, within: Sequence[str]) -> Measured:
-    return measure(keys.where("key != ''").withColumn("id", F.xxhash64(*within, "key")))
+def _identified(keys: DataFrame | Measured, within: Sequence[str]) -> Measured:
+    table = measure(keys)
+    identified = table.frame.where("key != ''").withColumn("id", F.xxhash64(*within, "key"))
+    return replace(table.bound(identified, wider_by=_ID_BYTES), computed=table.computed)
 
 
-def _signatures(
-    keys: Measured, threshold: int, probe: bool, target: bool, within: Sequence[str] = ()
-) -> DataFrame:
-    """One row per key and signature. Class signatures serve both sides, grams probe and chunks are targets."""
+def _signatures(keys: Measured, threshold: int, long_kinds: Sequence[str], within: Sequence[str] = ()) -> Measured:
+    """One row per key and signature. Class signatures serve both sides; grams probe and chunks are probed."""
     if not _LOWEST_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The threshold must lie between {_LOWEST_THRESHOLD} and 100, not {threshold}.")
-    kinds = {"classes": _class_signatures()}
-    if probe:
-        kinds["grams"] = _gram_signatures(threshold)
-    if target:
-        kinds["chunks"] = _chunk_signatures(threshold)
+    kinds = {"classes": _class_signatures(), "grams": _gram_signatures(threshold), "chunks": _chunk_signatures(threshold)}
+    by_kind = ", ".join(f"'{kind}', {kinds[kind]}" for kind in ("classes", *long_kinds))
     slack = 2 * (100 - threshold)
     shortest_partner = f"((length(key) * {threshold}L + {199 - threshold}) DIV {200 - threshold})"
-    cores = keys.frame.sparkSession.sparkContext.defaultParallelism
-    tasks = min(1 + keys.rows // FAN_OUT_ROWS, cores + (keys.tasks - 1) * _TYPICAL_SIGNATURES)
-    described = keys.frame.repartition(tasks, "id").select(
-        "*",
-        F.expr("length(key) AS length"),
-        F.expr(f"int(length(key) * {slack}L DIV {threshold}) AS budget"),
-        F.expr(f"int({shortest_partner} * {slack} DIV {threshold}) AS least_budget"),
-        F.expr("concat('^', key, '$') AS anchored"),
-        # Other scripts, digits and spaces are folded onto a-z, which never moves two keys further apart.
-        F.expr("array_join(transform(split(key, ''), c -> chr(97 + pmod(ascii(c) - 97, 26))), '') AS letters"),
-        # Every edit flips exactly one bit of the parity.
-        F.expr("aggregate(split(key, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 64)) AS parity"),
-    )
-    by_kind = ", ".join(f"'{kind}', {signatures}" for kind, signatures in kinds.items())
+    # A key has at most all class signatures, and per character two grams and a chunk.
+    most = keys.rows * sum(map(len, _class_removals())) + 3 * keys.size
+    spark = keys.frame.sparkSession
+    tasks = max(min(1 + keys.rows // FAN_OUT_ROWS, spark.sparkContext.defaultParallelism), most // (10 * task_rows(spark)))
     kept = [*within, "id", "length", "parity"]
-    return (
-        described.select(*kept, F.expr(f"stack({len(kinds)}, {by_kind}) AS (kind, signatures)"))
-        .select(*kept, "kind", F.explode(F.array_distinct("signatures")).alias("signature"))
-        .select(F.xxhash64("signature", *within).alias("signature"), "kind", "id", "length", "parity")
+    signatures = (
+        keys.frame.repartition(min(tasks, keys.rows + 1), "id")
+        .selectExpr(
+            "*",
+            "length(key) AS length",
+            f"int(length(key) * {slack}L DIV {threshold}) AS budget",
+            f"int({shortest_partner} * {slack} DIV {threshold}) AS least_budget",
+            "concat('^', key, '$') AS anchored",
+            # Other scripts, digits and spaces are folded onto a-z, which never moves two keys further apart.
+            "array_join(transform(split(key, ''), c -> chr(97 + pmod(ascii(c) - 97, 26))), '') AS letters",
+            # Every edit flips exactly one bit of the parity.
+            "aggregate(split(key, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 64)) AS parity",
+        )
+        .selectExpr(*kept, f"stack({1 + len(long_kinds)}, {by_kind}) AS (kind, signatures)")
+        .selectExpr(*kept, "kind", "explode(array_distinct(signatures)) AS signature")
+        .selectExpr(f"xxhash64({', '.join(['signature', *within])}) AS signature", "kind", "id", "length", "parity")
     )
+    return Measured(signatures, most, most * _SIGNATURE_BYTES, _SIGNATURE_BYTES, computed=False)
 
 
 def _class_signatures() -> str:
     """A pair's budget is that of its shorter key, so a key signs for its own and its shorter partners'."""
-    removals = [_class_removals(budget) for budget in range(_LARGEST_CLASS_BUDGET + 1)]
-    by_budget = f"from_json('{json.dumps(removals)}', 'array<array<string>>')"
+    by_budget = f"from_json('{json.dumps(_class_removals())}', 'array<array<string>>')"
     applicable = f"flatten(slice({by_budget}, least_budget + 1, budget - least_budget + 1))"
     return f"transform({applicable}, removed -> xxhash64(removed, translate(letters, removed, '')))"
 
 
-def _class_removals(budget: int) -> list[str]:
-    """The letters to remove, for every way in which ``budget`` edits can hit the classes."""
-    count = budget + _KEPT_CLASSES
-    # Dealing there and back gives classes of about equal frequency.
-    classes = [
-        _LETTERS_BY_FREQUENCY[number :: 2 * count] + _LETTERS_BY_FREQUENCY[2 * count - 1 - number :: 2 * count]
-        for number in range(count)
-    ]
-    return ["".join(hit) for hit in combinations(classes, budget)]
+@cache
+def _class_removals() -> list[list[str]]:
+    """For each small budget, the letters to remove for every way in which that many edits can hit the classes."""
+    removals = []
+    for budget in range(_LARGEST_CLASS_BUDGET + 1):
+        # Dealing the letters there and back gives classes of about equal frequency.
+        lap = 2 * (budget + _KEPT_CLASSES)
+        classes = [_LETTERS[place::lap] + _LETTERS[lap - 1 - place :: lap] for place in range(lap // 2)]
+        removals.append(["".join(hit) for hit in combinations(classes, budget)])
+    return removals
 
 
 def _chunk_width(threshold: int) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.names import KNOWN_VENDORS, match_key
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import measure
+from beamledger.operators.lineage import Measured, measure
 from beamledger.operators.similarity_join import similar_keys
 from beamledger.plans.name_groups import SAME_NAME_SCORE, group_names
 from beamledger.sources.tables import numbered_texts
@@ -47,15 +47,16 @@ class Canon:
         found = self.with_representative(frame, text)
         return found.withColumn(name, F.coalesce("representative", text)).drop("representative")
 
-    def best_matches(self, keys: DataFrame, threshold: int = MATCH_SCORE) -> DataFrame:
+    def best_matches(self, keyed: Measured, threshold: int = MATCH_SCORE) -> Measured:
         """For each distinct ``key`` that has one, its ``match`` in the canon.
 
         A match is a struct of ``deficit``, the negated score, and ``canon``, so that the least match is the
         one with the highest score and, on a tie, the first name.
         """
-        first_names = self.representatives.groupBy("key").agg(F.min("canon").alias("canon"))
-        return (
-            similar_keys(keys.select("key").distinct(), first_names, threshold)
+        keys = keyed.bound(keyed.frame.select("key").distinct())
+        matches = (
+            similar_keys(keys, self.groups.bound(self.representatives), threshold)
             .groupBy("key")
             .agg(F.expr("min(struct(-score AS deficit, other_canon AS canon)) AS match"))
         )
+        return keyed.bound(matches, wider_by=self.groups.widest)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions.names import match_key, safe_to_add
-from beamledger.operators.claims import AVOIDS, NEEDS, TAKES, granted_turns, term
+from beamledger.operators.claims import AVOIDS, NEEDS, TAKES, granted_turns
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import Measured, materialize, measure
+from beamledger.operators.lineage import Measured, measure
 from beamledger.operators.ranking import first_rows
 from beamledger.operators.similarity_join import similar_keys
 from beamledger.plans.canon import MATCH_SCORE, Canon
@@ -25,16 +25,17 @@ def grow_canon(resolved: DataFrame, canon: Canon, threshold: int = MATCH_SCORE)
 
     ``added`` says whether the label's vendor enlarged the canon.
     """
-    resolved = materialize(resolved)
+    labels = measure(resolved)
+    resolved = labels.frame
     searches = resolved.where("rule_no IS NULL").selectExpr(
         "label", "stack(2, false, key, true, proposal_key) AS (for_proposal, key)"
     )
-    claims = materialize(_claims(resolved, canon))
-    near = measure(
-        similar_keys(searches.select("key").distinct(), claims.selectExpr("name_key AS key").distinct(), threshold)
-    )
+    claims = measure(_claims(resolved, canon))
+    searched_keys = labels.bound(searches.select("key").distinct(), copies=2)
+    claimed_keys = claims.bound(claims.frame.selectExpr("name_key AS key").distinct())
+    near = measure(similar_keys(searched_keys, claimed_keys, threshold))
     additions = measure(
-        claims.join(granted_turns(_terms(claims, near)), "turn", "semi")
+        lookup_join(claims.frame, granted_turns(_terms(claims.frame, near)), "turn", "semi")
         .groupBy("name", "name_key")
         .agg(F.min("label").alias("added_by"))
     )
@@ -79,19 +80,13 @@ def _claims(resolved: DataFrame, canon: Canon) -> DataFrame:
 
 
 def _terms(claims: DataFrame, near: Measured) -> DataFrame:
-    turn = F.col("turn")
-    own_terms = F.array(
-        term(turn, TAKES, F.expr("'key ' || name_key")),
-        term(turn, TAKES, F.expr("'name ' || name")),
-        term(turn, NEEDS, F.expr("'name ' || needs")),
+    own_terms = claims.selectExpr(
+        "turn",
+        f"stack(3, '{TAKES}', 'key ' || name_key, '{TAKES}', 'name ' || name, '{NEEDS}', 'name ' || needs) AS (kind, token)",
     )
-    searched = claims.select("turn", F.explode("unmatched_keys").alias("key"))
+    searched = claims.selectExpr("turn", "explode(unmatched_keys) AS key")
     obstacles = lookup_join(searched, near, "key", "inner", fans_out=True)
-    return (
-        claims.select(F.inline(own_terms))
-        .where("token IS NOT NULL")
-        .union(obstacles.select(F.inline(F.array(term(turn, AVOIDS, F.expr("'key ' || other_key"))))))
-    )
+    return own_terms.where("token IS NOT NULL").union(obstacles.selectExpr("turn", f"'{AVOIDS}'", "'key ' || other_key"))
 
 
 def _added_matches(searches: DataFrame, near: Measured, additions: Measured) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions.names import match_key, tidy
-from beamledger.operators.claims import AVOIDS, TAKES, granted_turns, term
+from beamledger.operators.claims import AVOIDS, TAKES, granted_turns
 from beamledger.operators.graphs import connected_components
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import Measured, materialize, measure
+from beamledger.operators.lineage import Measured, measure
 from beamledger.operators.similarity_join import similar_key_pairs
 
 SAME_NAME_SCORE = 95
@@ -24,8 +24,8 @@ def similar_names(names: DataFrame, threshold: int, within: Sequence[str] = ())
     """
     keyed = _keyed(names.select(*within, "name"))
     keys = _first_names(keyed, within)
-    links = similar_key_pairs(keys.select(*within, "key"), threshold, within).unionByName(
-        keys.where("spellings > 1").selectExpr(*within, "key", "key AS other_key", "100D AS score")
+    links = similar_key_pairs(keys, threshold, within).select(*within, "key", "other_key", "score").union(
+        keys.frame.where("spellings > 1").selectExpr(*within, "key", "key AS other_key", "100D AS score")
     )
     others = keyed.view(lambda rows: rows.selectExpr(*within, "key AS other_key", "name AS other_name"))
     linked = lookup_join(keyed.frame, links, [*within, "key"], "inner", fans_out=True)
@@ -43,21 +43,19 @@ def name_families(names: DataFrame, threshold: int) -> DataFrame:
     """
     keyed = _keyed(names)
     keys = _first_names(keyed, ())
-    pairs = similar_key_pairs(keys.select("key", "first_name"), threshold)
+    pairs = similar_key_pairs(keys, threshold)
     components = connected_components(pairs.selectExpr("first_name AS node", "other_first_name AS other"))
-    key_families = keys.join(components.withColumnRenamed("node", "first_name"), "first_name", "left").selectExpr(
+    key_families = keys.frame.join(components.withColumnRenamed("node", "first_name"), "first_name", "left").selectExpr(
         "key", "coalesce(component, first_name) AS family"
     )
     members = lookup_join(keyed.frame, key_families, "key").withColumn("family", F.coalesce("family", "name"))
-    totals = members.groupBy("family").agg(
-        F.count("*").alias("family_names"), F.sum("machines").alias("family_machines")
-    )
-    return lookup_join(members, totals, "family").drop("key")
+    totals = members.groupBy("family").agg(F.expr("count(*) AS family_names"), F.expr("sum(machines) AS family_machines"))
+    return lookup_join(members, keyed.bound(totals), "family").drop("key")
 
 
 def group_names(
-    names: DataFrame, threshold: int = SAME_NAME_SCORE, within: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+    names: DataFrame, threshold: int = SAME_NAME_SCORE, within: Sequence[str] = (), weight: str = "1"
+) -> Measured:
     """Group distinct ``name`` values: add ``key``, ``leader``, ``representative`` and ``group_size``.
 
     In code-point order, a name joins the earliest leader that it is similar to, or else leads a new group.
@@ -66,45 +64,49 @@ def group_names(
     sums their ``weight``. Names that differ in ``within`` never meet.
     """
     keyed = _keyed(names)
-    leaders = _leaders(_first_names(keyed, within).drop("spellings"), threshold, within)
+    leaders = _leaders(_first_names(keyed, within), threshold, within)
     members = lookup_join(keyed.frame, leaders, [*within, "key"]).withColumn("leader", F.coalesce("leader", "name"))
-    preference = F.struct(F.expr("NOT (name LIKE '%(%' AND name LIKE '%)%')"), -F.length(tidy("name")), "name")
-    groups = members.groupBy(*within, "leader").agg(
-        F.min(preference)["name"].alias("representative"),
-        (F.sum(weight) if weight else F.count("*")).alias("group_size"),
+    preference = F.struct(F.expr("NOT (name LIKE '%(%' AND name LIKE '%)%')"), F.negative(F.length(tidy("name"))), "name")
+    groups = members.withColumn("preference", preference).groupBy(*within, "leader").agg(
+        F.expr("min(preference).name AS representative"), F.expr(f"sum({weight}) AS group_size")
     )
-    return lookup_join(members, groups, [*within, "leader"])
+    groups = measure(keyed.bound(groups, wider_by=keyed.widest))
+    return keyed.bound(lookup_join(members, groups, [*within, "leader"]), wider_by=groups.widest)
 
 
 def _keyed(names: DataFrame) -> Measured:
     return measure(names.withColumn("key", match_key("name")))
 
 
-def _first_names(keyed: Measured, within: Sequence[str]) -> DataFrame:
+def _first_names(keyed: Measured, within: Sequence[str]) -> Measured:
     """Names with one key score alike against all others, so the first of them can act for the rest."""
-    return (
+    keys = (
         keyed.frame.where("key != ''")
         .groupBy(*within, "key")
-        .agg(F.min("name").alias("first_name"), F.count("*").alias("spellings"))
+        .agg(F.expr("min(name) AS first_name"), F.expr("count(*) AS spellings"))
     )
+    return measure(keyed.bound(keys, wider_by=8))
 
 
-def _leaders(keys: DataFrame, threshold: int, within: Sequence[str]) -> DataFrame:
+def _leaders(keys: Measured, threshold: int, within: Sequence[str]) -> Measured:
     """The ``leader`` of every key. A name's claim to lead is granted unless a similar earlier name leads."""
-    pairs = materialize(
+    scope = "".join(f"{column}, " for column in within)
+    pairs = measure(
         similar_key_pairs(keys, threshold, within).selectExpr(
             *within,
-            "least(first_name, other_first_name) AS earlier",
-            "greatest(first_name, other_first_name) AS later",
+            f"array({scope}least(first_name, other_first_name)) AS turn",
+            f"array({scope}greatest(first_name, other_first_name)) AS later_turn",
             "if(first_name > other_first_name, key, other_key) AS later_key",
         )
     )
-    earlier, later = F.array(*within, "earlier"), F.array(*within, "later")
-    lead = F.to_json(earlier)
-    terms = pairs.select(F.inline(F.array(term(earlier, TAKES, lead), term(later, AVOIDS, lead)))).distinct()
-    offers = pairs.withColumn("turn", earlier).join(granted_turns(terms), "turn", "semi")
-    return (
-        keys.unionByName(offers.selectExpr(*within, "later_key AS key", "earlier AS first_name"))
+    terms = pairs.frame.selectExpr(
+        "to_json(turn) AS token", f"stack(2, turn, '{TAKES}', later_turn, '{AVOIDS}') AS (claimant, kind)"
+    ).withColumnRenamed("claimant", "turn")
+    offers = lookup_join(pairs.frame, granted_turns(pairs.bound(terms, copies=2, wider_by=pairs.widest)), "turn", "semi")
+    leaders = (
+        keys.frame.select(*within, "key", "first_name")
+        .union(offers.selectExpr(*within, "later_key", "element_at(turn, -1)"))
         .groupBy(*within, "key")
-        .agg(F.min("first_name").alias("leader"))
+        .agg(F.expr("min(first_name) AS leader"))
     )
+    return keys.bound(leaders, wider_by=keys.widest)

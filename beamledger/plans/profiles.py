@@ -73,7 +73,8 @@ def totals(tallies: Measured, scope: Sequence[str] = COUNTRY) -> DataFrame:
 def with_energy_figures(groups: DataFrame, tallies: Measured, scope: Sequence[str] = COUNTRY) -> DataFrame:
     """Add the number, least, exact median and greatest of each group's energies."""
     fractions = {"energy_min": 0, "energy_median": 0.5, "energy_max": 1}
-    figures = exact_quantiles(tallies.part("energy_num IS NOT NULL"), scope, "energy_num", "machines", fractions)
+    energies = tallies.bound(tallies.frame.where("energy_num IS NOT NULL"))
+    figures = exact_quantiles(energies, scope, "energy_num", "machines", fractions)
     joined = groups.join(figures.withColumnRenamed("total", "energy_count"), list(scope), "left")
     return joined.fillna({"energy_count": 0})
 
@@ -88,7 +89,7 @@ def top_lists(tallies: Measured, dimensions: Sequence[str], k: int, scope: Seque
 
 def complete_list(tallies: Measured, dimension: str) -> DataFrame:
     """Like ``top_lists`` for one dimension, but with all its values."""
-    listed = tallies.part(f"country IS NOT NULL AND dimension = '{dimension}'")
+    listed = tallies.bound(tallies.frame.where(f"country IS NOT NULL AND dimension = '{dimension}'"))
     return ranked(listed, COUNTRY, [F.desc("machines"), *_LIST_ORDER]).selectExpr(
         "country", "dimension", "int(rank) AS rank", "item", "sub_item", "machines"
     )

@@ -64,7 +64,7 @@ def merge_facility_names(clean: DataFrame, threshold: int = SAME_NAME_SCORE) ->
         .agg(F.expr("count(city, facility) AS machines"))
         .where("country IS NOT NULL AND machines > 0")
     )
-    return group_names(spellings, threshold, within=["country", "city"], weight="machines").selectExpr(
+    return group_names(spellings, threshold, within=["country", "city"], weight="machines").frame.selectExpr(
         "country", "city", "name AS facility", "machines", "representative", "group_size AS group_machines"
     )
 

@@ -9,7 +9,7 @@ from beamledger.functions import names
 from beamledger.functions.similarity import score
 from beamledger.functions.text import stated_value, unquote
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import computed_once, materialize, measure
+from beamledger.operators.lineage import computed_once, measure
 from beamledger.plans.canon import MATCH_SCORE, Canon
 
 # A resolver may map a label to a canon name only if the two score at least this.
@@ -48,15 +48,15 @@ def apply_rules(frame: DataFrame, text: str) -> DataFrame:
     """Add ``rule_no`` and ``rule_vendor`` of the first alias rule that fits the column ``text``."""
     return (
         frame.withColumns({"_light": names.light_key(text), "_strong": names.strong_key(text)})
-        .select(*frame.columns, computed_once(names.alias_rule_no(F.col("_light"), F.col("_strong"))).alias("rule_no"))
-        .withColumn("rule_vendor", names.alias_vendor(F.col("rule_no")))
+        .select(*frame.columns, computed_once(names.alias_rule_no("_light", "_strong")).alias("rule_no"))
+        .withColumn("rule_vendor", names.alias_vendor("rule_no"))
     )
 
 
 def fuzzy_matches(labels: DataFrame, canon: Canon, threshold: int = MATCH_SCORE) -> DataFrame:
     """Add the most similar ``canon`` name of each ``label`` and its ``score``; null below the threshold."""
-    keyed = materialize(labels.withColumn("key", names.match_key("label")))
-    matched = lookup_join(keyed, canon.best_matches(keyed, threshold), "key")
+    keyed = measure(labels.withColumn("key", names.match_key("label")))
+    matched = lookup_join(keyed.frame, canon.best_matches(keyed, threshold), "key")
     return matched.selectExpr(*labels.columns, "match.canon", "-match.deficit AS score")
 
 
@@ -68,8 +68,9 @@ def resolve_labels(labels: DataFrame, canon: Canon, decisions: DataFrame, thresh
     """
     stored = decisions.where("cache_name = 'vendor'").selectExpr("cache_key AS lookup", "cache_value AS stored")
     ruled = apply_rules(canon.represent(labels, "label", "lookup"), "lookup")
-    known = materialize(ruled.withColumn("key", names.match_key("lookup")).join(stored, "lookup", "left"))
-    matched = lookup_join(known, canon.best_matches(known.where("rule_no IS NULL"), threshold), "key")
+    known = measure(ruled.withColumn("key", names.match_key("lookup")).join(stored, "lookup", "left"))
+    matches = canon.best_matches(known.view(lambda rows: rows.where("rule_no IS NULL")), threshold)
+    matched = lookup_join(known.frame, matches, "key")
     unanswered = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ANSWER_COLUMNS.items()]
     return decide(matched.selectExpr("*", *unanswered), canon)
 
@@ -85,15 +86,17 @@ def apply_answers(resolved: DataFrame, answers: DataFrame, canon: Canon, thresho
     stated = asked.withColumn("body", unquote("body")).withColumns(
         {"marked_new": F.col("body").startswith("NEW:"), "stated": names.tidy(F.regexp_replace("body", "^NEW:", ""))}
     )
-    proposals = materialize(
+    proposals = measure(
         canon.with_representative(stated, "stated")
         .withColumn("in_canon", F.expr("NOT marked_new AND representative IS NOT NULL"))
         .withColumn("proposal", F.expr("if(in_canon, representative, stated)"))
         .withColumn("proposal_key", names.match_key("proposal"))
         .withColumn("plausible", score("key", "proposal_key") >= PLAUSIBLE_SCORE)
     )
-    matches = canon.best_matches(proposals.selectExpr("proposal_key AS key"), threshold)
-    checked = lookup_join(proposals, matches.toDF("proposal_key", "proposal_match"), "proposal_key")
+    matches = canon.best_matches(proposals.view(lambda rows: rows.selectExpr("proposal_key AS key")), threshold)
+    checked = lookup_join(
+        proposals.frame, matches.view(lambda rows: rows.toDF("proposal_key", "proposal_match")), "proposal_key"
+    )
     return decide(
         resolved.drop(*_ANSWER_COLUMNS).join(checked.select("lookup", *_ANSWER_COLUMNS), "lookup", "left"), canon
     )
@@ -112,15 +115,15 @@ def decide(findings: DataFrame, canon: Canon) -> DataFrame:
 def threshold_sweep(labels: DataFrame, canon: Canon, lowest: int = 85) -> DataFrame:
     """For each threshold from ``lowest`` to 100: what would be matched of the labels that no rule maps."""
     unruled = apply_rules(labels, "label").where("rule_no IS NULL")
-    keys = materialize(
+    keys = measure(
         unruled.groupBy(names.match_key("label").alias("key")).agg(
             F.count("*").alias("labels"), F.sum("machines").alias("machines")
         )
     )
     # A best match at the usual threshold is the best at any lower one, so the dear search sees only the rest.
-    close = measure(canon.best_matches(keys, max(lowest, MATCH_SCORE)))
-    distant = canon.best_matches(lookup_join(keys, close, "key", "anti"), lowest)
-    outcomes = lookup_join(keys, close.frame.union(distant), "key").selectExpr(
+    close = measure(canon.best_matches(keys, max(lowest, MATCH_SCORE)).frame)
+    distant = canon.best_matches(keys.bound(lookup_join(keys.frame, close, "key", "anti")), lowest)
+    outcomes = lookup_join(keys.frame, close.frame.union(distant.frame), "key").selectExpr(
         "labels", "machines", "match", f"explode(sequence({lowest}, 100)) AS threshold"
     )
     reached = "coalesce(-match.deficit >= threshold, false)"
