@@ -39,8 +39,12 @@ def ranked(frame: DataFrame | Measured, by: Sequence[str], order: Order, name: s
 def with_previous(frame: DataFrame, by: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add the ``value`` of the group's preceding row as ``name``: a lag that does not gather the group."""
     numbered = ranked(frame, by, order, "_position")
-    shifted = numbered.select(*by, (F.col("_position") + 1).alias("_position"), F.col(value).alias(name))
-    return numbered.join(shifted, [*by, "_position"], "left").drop("_position")
+
+    def place(shift: int) -> Column:
+        return F.struct(*by, (F.col("_position") + shift).alias("_position")).alias("_place")
+
+    shifted = numbered.select(place(1), F.col(value).alias(name))
+    return numbered.select(*frame.columns, place(0)).join(shifted, "_place", "left").drop("_place")
 
 
 def running_totals(frame: DataFrame | Measured, by: Sequence[str], order: Order, weight: Column | str) -> DataFrame:

@@ -60,6 +60,8 @@ def _members(files: DataFrame) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not exists(spark, path):
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).text(path, wholetext=True)
+    if exists(spark, path):
+        files = spark.read.schema(schema).text(path, wholetext=True)
+        if files.inputFiles():
+            return files
+    return empty_table(spark, schema)
