@@ -13,29 +13,30 @@ from beamledger.functions.text import SPACE, collapse
 # A label comes before any shorter one that it starts with.
 LABELS = ("country", "city", "facility", "manufacturer", "model", "proton energy (mev)", "proton energy")
 
+# Tabs and line breaks separate the pieces of a row; all other white space is a gap within a piece.
+_GAP = rf"[{SPACE}&&[^\t\r\n]]"
+_PIECE_START, _PIECE_END = rf"(?<![^\t\r\n]){_GAP}*+", rf"{_GAP}*+(?![^\t\r\n])"
 _LABEL = "|".join(map(re.escape, LABELS))
-_LOOSELY_SPACED_LABEL = _LABEL.replace(r"\ ", f"{SPACE}+")
-_PIECE = rf"[^{SPACE}](?:[^\t\r\n]*[^{SPACE}])?"
-_PREFIX = rf"(?:{_LABEL}){SPACE}*[:-]?{SPACE}+"
-_ONLY_A_LABEL = rf"(?i)^(?:{_PREFIX})?(?:{_LOOSELY_SPACED_LABEL})\z"
-_SUSPECT = rf"(?i)^(?:\p{{Nd}}+\z|(?:{_LOOSELY_SPACED_LABEL}){SPACE})"
+_LOOSELY_SPACED_LABEL = _LABEL.replace(r"\ ", f"{_GAP}+")
+_PREFIX = rf"(?:{_LABEL}){_GAP}*[:-]?{_GAP}+"
+_ONLY_A_LABEL = rf"(?:{_PREFIX})?(?:{_LOOSELY_SPACED_LABEL}){_PIECE_END}"
+_PREFIX_AND_TOKEN = rf"(?i){_PIECE_START}(?!{_ONLY_A_LABEL})({_PREFIX})?([^{SPACE}](?:[^\t\r\n]*[^{SPACE}])?)"
+_SUSPECT = rf"(?i)^(?:\p{{Nd}}+\z|(?:{_LOOSELY_SPACED_LABEL}){_GAP})"
 _SUSPECT_BADNESS = 10
 
 
-def value_pieces(cells: Column | str) -> Column:
-    """The stripped lines and tab-separated parts of all cells, without those that only state a label."""
-    pieces = F.regexp_extract_all(F.concat_ws("\n", cells), F.lit(_PIECE), 0)
-    return F.filter(pieces, lambda piece: ~piece.rlike(_ONLY_A_LABEL))
-
+def tokens(cells: Column | str) -> Column:
+    """The values of a scraped row, in reading order.
 
-def without_label(piece: Column) -> Column:
-    """The piece without a leading label: 'City: Graz' and 'City Graz' give 'Graz'."""
-    return F.regexp_replace(piece, f"(?i)^{_PREFIX}", "")
+    Cells are split at tabs and line breaks and stripped. Pieces that only state a label are dropped, and a
+    leading label is cut from the others: 'City: Graz' and 'City Graz' give 'Graz'.
+    """
+    return F.regexp_extract_all(F.concat_ws("\n", cells), F.lit(_PREFIX_AND_TOKEN), 2)
 
 
-def tokens(cells: Column | str) -> Column:
-    """The values of a scraped row, in reading order."""
-    return F.transform(value_pieces(cells), without_label)
+def cut_prefixes(cells: Column | str) -> Column:
+    """For each of the row's ``tokens``, the prefix that was cut from it, or the empty text."""
+    return F.regexp_extract_all(F.concat_ws("\n", cells), F.lit(_PREFIX_AND_TOKEN), 1)
 
 
 def best_window(row_tokens: Column, width: int) -> Column:

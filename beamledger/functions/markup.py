@@ -1,4 +1,4 @@
-"""Reading HTML, JSON and CSV that is held in a text column."""
+"""HTML, JSON and CSV held in text columns."""
 
 from __future__ import annotations
 
@@ -22,6 +22,13 @@ def html_text(html: Column | str) -> Column:
     return F.trim(collapse(html))
 
 
+def html_escaped(text: Column | str) -> Column:
+    """The text made safe to stand between HTML tags."""
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return text
+
+
 def strict_json(text: Column | str, opening: str) -> Column:
     """The text as a variant if it is exactly one well-formed JSON object ('{') or array ('['), else null.
 

@@ -18,6 +18,8 @@ BYTE_ORDER_MARK = "\ufeff"
 # Lower-case texts that people type in place of a missing value.
 PLACEHOLDERS = ("", "nan", "none", "unspecified", "n/a", "na")
 
+_MORE_THAN_A_SPACE = f"{SPACE}(?:{SPACE}+|(?<! ))"
+
 
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
@@ -26,7 +28,7 @@ def strip(text: Column | str) -> Column:
 
 def collapse(text: Column | str) -> Column:
     """The text with every run of white space as one space."""
-    return F.regexp_replace(text, f"{SPACE}+", " ")
+    return F.regexp_replace(text, _MORE_THAN_A_SPACE, " ")
 
 
 def fold(text: Column | str) -> Column:
@@ -37,8 +39,11 @@ def fold(text: Column | str) -> Column:
 @cache
 def stated_value(text: str) -> Column:
     """The stripped text, or null if it is blank or a placeholder such as 'N/A'."""
-    stripped = strip(text)
-    return F.when(~F.lower(stripped).isin(*PLACEHOLDERS), stripped)
+    # This runs on every value of the registry, and most need neither stripping nor lower-casing.
+    plain_ends = F.ascii(text).between(33, 126) & F.ascii(F.right(text, F.lit(1))).between(33, 126)
+    stripped = F.when(plain_ends, F.col(text)).otherwise(strip(text))
+    too_long = F.octet_length(stripped) > max(map(len, PLACEHOLDERS))
+    return F.when(too_long | ~F.lower(stripped).isin(*PLACEHOLDERS), stripped)
 
 
 def unquote(answer: Column | str) -> Column:

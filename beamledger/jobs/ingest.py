@@ -23,7 +23,7 @@ _CRAWL_FOLDER = "crawl_no="
 
 def ingest_scrape(workspace: Workspace, crawls: Sequence[int] | None = None) -> DataFrame:
     """Turn the scraped rows of some or all crawls into raw registries, saved as one CSV folder per crawl."""
-    scraped = workspace.tables["scraped_rows"]
+    scraped = workspace.tables.spread("scraped_rows")
     if crawls is not None:
         scraped = scraped.where(F.col("crawl_no").isin(*crawls))
     registries = materialize(scrape.raw_registries(scraped))
@@ -79,7 +79,7 @@ def merge_history(workspace: Workspace, up_to_crawl: int | None = None) -> DataF
     nothing = empty_table(workspace.spark, history.HISTORY_SCHEMA)
     store = UpsertStore(workspace.store_path("history"), nothing, ["fingerprint", "first_crawl"])
     last_merged = max(store.folder.versions(), default=None)
-    scraped = workspace.tables["scraped_rows"]
+    scraped = workspace.tables.spread("scraped_rows")
     if last_merged is not None:
         scraped = scraped.where(F.col("crawl_no") > last_merged)
     if up_to_crawl is not None:

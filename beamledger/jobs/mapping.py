@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, materialize, measure
-from beamledger.plans import geocoding, maps
+from beamledger.plans import geocoding, maps, pictures
 from beamledger.plans.replies import geocoder_outcomes
 from beamledger.services import Services
 from beamledger.session import concurrently
 from beamledger.sources.workspace import Workspace
 
 
+class MapLayers(NamedTuple):
+    """The saved data of all country maps."""
+
+    frames: DataFrame
+    cells: DataFrame
+    points: DataFrame
+    boundaries: DataFrame
+
+
 def extend_geocode_cache(workspace: Workspace, points: DataFrame, geocoder: Services) -> DataFrame:
     """Geocode the ``cached_points`` that the cache does not know, append hits and misses, and return those rows.
 
@@ -26,7 +37,8 @@ def extend_geocode_cache(workspace: Workspace, points: DataFrame, geocoder: Serv
 
     cities = materialize(geocoding.worklist(points))
     cities = geocoding.with_hit(cities, outcomes(cities, "first_query"), "first_query", "by_name")
-    cities = geocoding.with_hit(cities, outcomes(cities.where("by_name IS NULL"), "second_query"), "second_query", "by_code")
+    second_outcomes = outcomes(cities.where("by_name IS NULL"), "second_query")
+    cities = geocoding.with_hit(cities, second_outcomes, "second_query", "by_code")
     added = geocoding.new_entries(cities.withColumn("hit", F.coalesce("by_name", "by_code")), workspace.geocodes.rows())
     workspace.geocodes.append(added)
     return added
@@ -46,8 +58,8 @@ def crop_density(workspace: Workspace, shapes: DataFrame) -> DataFrame:
     return workspace.save("density_cells", cells.hint("rebalance", "shape_id"), ["shape_id"])
 
 
-def build_map_layers(workspace: Workspace, clean: DataFrame, geocoder: Services) -> DataFrame:
-    """Save the points, boundary and density cells of every country's map, and return each map's frame."""
+def build_map_layers(workspace: Workspace, clean: DataFrame, geocoder: Services) -> MapLayers:
+    """Save the frame, density cells, city points and boundary of every country's map."""
     places, shapes = geocoding.place_tallies(clean), workspace.tables["country_shapes"]
     cities, boundaries = concurrently(
         workspace.spark,
@@ -58,14 +70,19 @@ def build_map_layers(workspace: Workspace, clean: DataFrame, geocoder: Services)
     points = cities.where("lat IS NOT NULL").orderBy("country", "city")
     rings = lookup_join(shapes, countries, "shape_id", "inner").select("country", "shape_id", "rings")
 
-    def save_frames() -> DataFrame:
+    def save_density() -> tuple[DataFrame, DataFrame]:
         cells = crop_density(workspace, lookup_join(shapes, countries, "shape_id", "semi"))
-        return workspace.save("map_frames", maps.map_frames(countries.frame, shapes, maps.colour_bounds(cells)))
+        return workspace.save("map_frames", maps.map_frames(countries.frame, shapes, maps.colour_bounds(cells))), cells
 
-    frames, _, _ = concurrently(
+    density, *outlines = concurrently(
         workspace.spark,
-        save_frames,
+        save_density,
         lambda: workspace.save("map_points", points),
         lambda: workspace.save("map_boundaries", rings),
     )
-    return frames
+    return MapLayers(*density, *outlines)
+
+
+def draw_maps(workspace: Workspace, layers: MapLayers) -> DataFrame:
+    """Save every country's map as an SVG picture."""
+    return workspace.save("map_pictures", pictures.map_pictures(*layers))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from beamledger.jobs import enrichment, ingest
 from beamledger.jobs.cleaning import clean_registry
-from beamledger.jobs.mapping import build_map_layers
+from beamledger.jobs.mapping import build_map_layers, draw_maps
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, materialize
-from beamledger.plans import blurbs, profiles, report
+from beamledger.plans import blurbs, document, profiles, report
 from beamledger.plans.evidence import PRINTED_SOURCES
 from beamledger.plans.sites import top_site_context
 from beamledger.services import Services
@@ -22,15 +22,15 @@ from beamledger.session import concurrently
 from beamledger.sources.csv_files import read_registry_csv
 from beamledger.sources.workspace import Workspace
 
-STARTS = ("raw_csv", "scrape", "saved_crawls")
+STARTS = ("table", "raw_csv", "scrape", "saved_crawls")
 
 
 @dataclass(frozen=True)
 class ReportOptions:
     """What a report run starts from and what it includes.
 
-    start: 'raw_csv' reads one raw registry; 'scrape' ingests the scraped rows and reports on every crawl;
-        'saved_crawls' does so from the CSV folders of an earlier ingest.
+    start: 'table' saves ``registry_raw`` as the raw CSV and goes on from there; 'raw_csv' reads a saved one.
+        'scrape' ingests the scraped rows and reports on every crawl; 'saved_crawls' reads an earlier ingest.
     raw_csv: the raw registry, if it is not the one saved in the workspace.
     countries: the countries that get a section, in this order; None for all.
     max_sections: the most country sections; 0 for no cap.
@@ -38,9 +38,10 @@ class ReportOptions:
     resolver: let the outside resolver settle open names and the writer describe each top site.
     web_evidence: search the web for each top site.
     writer_name: the name under which descriptions are stored.
+    document: also write the report as printable HTML.
     """
 
-    start: str = "raw_csv"
+    start: str = "table"
     raw_csv: str | None = None
     countries: Sequence[str] | None = None
     max_sections: int = 0
@@ -48,10 +49,13 @@ class ReportOptions:
     resolver: bool = False
     web_evidence: bool = False
     writer_name: str = blurbs.DEFAULT_WRITER
+    document: bool = False
 
     def __post_init__(self) -> None:
         if self.start not in STARTS:
             raise ValueError(f"start must be one of {STARTS}, not {self.start!r}.")
+        if self.raw_csv and self.start != "raw_csv":
+            raise ValueError("raw_csv is only read with start='raw_csv'.")
         if self.max_sections < 0:
             raise ValueError("max_sections must not be negative.")
 
@@ -61,13 +65,15 @@ class Report:
     """The saved tables of a report run.
 
     Sections of requested countries carry a ``request_no``. ``overview`` has one row per reported country with
-    its map and top site; it exists only if maps, resolver or web evidence were on.
+    its map and top site; it exists only if maps, resolver or web evidence were on. ``pages`` is the
+    document, if one was asked for.
     """
 
     clean: DataFrame
     world: DataFrame
     sections: DataFrame
     overview: DataFrame | None
+    pages: DataFrame | None
 
     @property
     def tables(self) -> DataFrame:
@@ -80,10 +86,10 @@ def run_report(
 ) -> Report:
     """Run everything up to the report. ``services`` defaults to the recorded replies among the input tables.
 
-    All crawls are cleaned and counted in one pass; maps and top sites are prepared for the newest.
+    All crawls are cleaned and counted in one pass; maps, top sites and the document are for the newest.
     """
     services = services or RecordedServices(workspace.tables)
-    by = [] if options.start == "raw_csv" else ["crawl_no"]
+    by = ["crawl_no"] if options.start in ("scrape", "saved_crawls") else []
     resolver = services if options.resolver else None
     clean = clean_registry(workspace, _raw_registry(workspace, options), resolver, by=by)
 
@@ -94,16 +100,23 @@ def run_report(
         lambda: workspace.save("world_tables", report.world_tables(tallies, totals, by), [*by, "section"]),
         lambda: workspace.save("country_sections", _sections(tallies, totals, options, by), [*by, "section"]),
     )
-    overview = None
+    newest = F.col("crawl_no") == F.lit(totals.agg(F.max("crawl_no")).first()[0]) if by else F.lit(True)
+    overview = pictures = pages = None
     if options.maps or options.resolver or options.web_evidence:
-        overview = _overview(workspace, _reported_rows(clean, sections, options), options, services)
-    return Report(clean, world, sections, overview)
+        reported = _reported_rows(clean.where(newest), sections.where(newest), options)
+        overview, pictures = _enrich(workspace, reported, options, services)
+    if options.document:
+        pages = materialize(document.report_pages(world.where(newest), sections.where(newest), overview, pictures))
+        workspace.output("document").publish(pages.orderBy("page_no").select("html").write.text)
+    return Report(clean, world, sections, overview, pages)
 
 
 def _raw_registry(workspace: Workspace, options: ReportOptions) -> DataFrame:
+    if options.start == "table":
+        ingest.save_raw_registry(workspace)
     if options.start == "scrape":
         ingest.ingest_scrape(workspace)
-    if options.start != "raw_csv":
+    if options.start in ("scrape", "saved_crawls"):
         return ingest.read_saved_crawls(workspace)
     path = options.raw_csv or workspace.output("raw").latest()
     if path is None:
@@ -125,31 +138,32 @@ def _sections(tallies: Measured, totals: DataFrame, options: ReportOptions, by:
 
 
 def _reported_rows(clean: DataFrame, sections: DataFrame, options: ReportOptions) -> DataFrame:
-    """The rows of the newest crawl, if there are crawls, whose countries have a section."""
-    if "crawl_no" in clean.columns:
-        is_newest = F.col("crawl_no") == F.lit(clean.agg(F.max("crawl_no")).first()[0])
-        clean, sections = clean.where(is_newest), sections.where(is_newest)
+    """The rows whose countries have a section."""
     if options.countries is None and not options.max_sections:
         return clean
     reported = sections.where("section = 'summary'").selectExpr("lower(scope) AS reported")
     return lookup_join(clean.withColumn("reported", F.lower("country")), reported, "reported", "semi").drop("reported")
 
 
-def _overview(workspace: Workspace, clean: DataFrame, options: ReportOptions, services: Services) -> DataFrame:
-    frames, sites = concurrently(
+def _enrich(
+    workspace: Workspace, clean: DataFrame, options: ReportOptions, services: Services
+) -> tuple[DataFrame, DataFrame | None]:
+    """The saved overview of the countries, and their map pictures if the document needs them."""
+    layers, sites = concurrently(
         workspace.spark,
         lambda: build_map_layers(workspace, clean, services) if options.maps else None,
         lambda: _described_top_sites(workspace, clean, options, services),
     )
     overview = clean.where("country IS NOT NULL").groupBy("country").agg(F.count("*").alias("machines"))
-    if frames is not None:
-        shown = frames.select("country", "points", "shape_id", "colour_low", "colour_high")
+    if layers:
+        shown = layers.frames.select("country", "points", "shape_id", "colour_low", "colour_high")
         overview = overview.join(shown, "country", "left").fillna({"points": 0})
     sources = {
         f"source_{name}": F.coalesce(F.slice(name, 1, PRINTED_SOURCES), F.array()) for name in ("links", "titles")
     }
     overview = overview.join(sites, "country", "left").withColumns(sources).drop("links", "titles")
-    return workspace.save("country_overview", overview)
+    pictures = draw_maps(workspace, layers) if layers and options.document else None
+    return workspace.save("country_overview", overview), pictures
 
 
 def _described_top_sites(

@@ -1,6 +1,6 @@
 """Suggesting vendors for unresolved labels, by learning from stored decisions how labels get mapped.
 
-A label meets the candidate names with which it shares one of their distinctive letter groups. A regression
+A label meets the candidate names with which it shares some of their distinctive letter groups. A regression
 tree then estimates for each such pair how likely that decision is, from how alike the two names are and from
 their form: brackets, swapped words, legal forms.
 """
@@ -23,6 +23,7 @@ from beamledger.sources.workspace import Workspace
 HOLD_OUT_EVERY = 5
 
 _DISTINCTIVE_GRAMS = 10
+_SHARED_TO_MEET = 3
 
 # All features are small whole numbers, so the tree has the same splits to choose from in every run.
 _SHARED_GRAMS = "size(array_intersect(label_form.grams, name_form.grams))"
@@ -47,11 +48,18 @@ def candidate_pairs(labels: DataFrame, names: DataFrame) -> DataFrame:
     A name is indexed under its rarest letter groups only, so words that many vendors share bring no pairs.
     """
     labels, names = measure(_with_form(labels, "label")), measure(_with_form(names, "name"))
-    name_grams = names.frame.select("name", F.explode("name_form.grams").alias("gram"))
+    name_grams = names.frame.selectExpr(
+        "name", f"least(size(name_form.grams), {_SHARED_TO_MEET}) AS needed", "explode(name_form.grams) AS gram"
+    )
     counted = lookup_join(name_grams, name_grams.groupBy("gram").count(), "gram")
-    index = top_k(counted, ["name"], ["count", "gram"], _DISTINCTIVE_GRAMS).select("gram", "name")
-    label_grams = labels.frame.select("label", F.explode("label_form.grams").alias("gram"))
-    pairs = lookup_join(label_grams, index, "gram", "inner", fans_out=True).where("label != name").drop("gram").distinct()
+    index = top_k(counted, ["name"], ["count", "gram"], _DISTINCTIVE_GRAMS).select("gram", "name", "needed")
+    label_grams = labels.spread().select("label", F.explode("label_form.grams").alias("gram"))
+    pairs = (
+        lookup_join(label_grams, index, "gram", "inner", fans_out=True)
+        .groupBy("label", "name", "needed")
+        .count()
+        .where("count >= needed AND label != name")
+    )
     return lookup_join(lookup_join(pairs, labels, "label"), names, "name").selectExpr(
         "label", "name", *[f"{expression} AS {feature}" for feature, expression in _FEATURES.items()]
     )

@@ -28,8 +28,10 @@ def lookup_join(
 
     The lookup is measured first. If it is small it is broadcast and ``rows`` are not shuffled.
     Otherwise both sides are shuffled, and the rows of every hot key, null included, are spread over several
-    tasks that each get a copy of the key's lookup rows. Set ``fans_out`` if a key can have many lookup rows;
-    keys are then split much earlier. The key columns must have the same types on both sides.
+    tasks that each get a copy of the key's lookup rows; finding the hot keys reads ``rows`` a second time.
+
+    Set ``fans_out`` if a key can have many lookup rows, so that keys are split much earlier. The key columns
+    must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = measure(lookup)

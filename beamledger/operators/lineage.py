@@ -11,6 +11,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from beamledger.session import broadcast_bytes, fresh_folder, shared_folder, task_rows
 
+_ROWS_WORTH_A_CORE = 1_000
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -32,6 +34,11 @@ class Measured:
         """Whether the table may be sent to every executor."""
         return self.size <= broadcast_bytes(self.frame.sparkSession)
 
+    def spread(self) -> DataFrame:
+        """The rows dealt out over the cores, for dear work on a table that is too small to be split already."""
+        cores = min(self.rows // _ROWS_WORTH_A_CORE, self.frame.sparkSession.sparkContext.defaultParallelism)
+        return self.frame.repartition(cores) if cores > self.tasks else self.frame
+
     def view(self, narrow: Callable[[DataFrame], DataFrame]) -> Measured:
         """The table filtered, projected or renamed, under the same bounds."""
         return replace(self, frame=narrow(self.frame))

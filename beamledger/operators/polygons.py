@@ -14,18 +14,22 @@ from beamledger.operators.lineage import Measured, measure
 # The world grid: rows count from 90° north and columns from 180° west.
 CELLS_PER_DEGREE = 120
 
+COMPLETE_VERTICES = "filter({}, v -> v.lon + v.lat IS NOT NULL AND NOT isnan(v.lon + v.lat))"
+
+_CENTRE_LAT = f"90 - (grid_row + 0.5D) / {CELLS_PER_DEGREE} AS lat"
+_CENTRE_LON = f"-180 + (grid_col + 0.5D) / {CELLS_PER_DEGREE} AS lon"
 _TILE_DEGREES = 10
 _TILE_CELLS = 4096
 
 # An edge owns its southern end only, so a parallel through a vertex is counted once.
 _CROSSES = "({edge}.lat1 > lat) != ({edge}.lat2 > lat)"
 _CROSSING = "{edge}.lon1 + (lat - {edge}.lat1) * ({edge}.lon2 - {edge}.lon1) / ({edge}.lat2 - {edge}.lat1)"
-_COMPLETE = "filter({vertices}, v -> NOT isnan(v.lon + v.lat) AND v.lon + v.lat IS NOT NULL)"
 
 
 def bounding_boxes(shapes: DataFrame) -> DataFrame:
     """``west``, ``east``, ``south`` and ``north`` of every shape; null without a complete vertex."""
-    return shapes.selectExpr("shape_id", _COMPLETE.format(vertices="flatten(array_compact(rings))") + " AS v").select(
+    vertices = COMPLETE_VERTICES.format("flatten(array_compact(rings))")
+    return shapes.selectExpr("shape_id", f"{vertices} AS v").select(
         "shape_id",
         F.array_min("v.lon").alias("west"),
         F.array_max("v.lon").alias("east"),
@@ -34,21 +38,9 @@ def bounding_boxes(shapes: DataFrame) -> DataFrame:
     )
 
 
-def tile_index(shapes: DataFrame) -> Measured:
-    """For every map tile that a shape may cover, the shape's edges in the tile's degree of latitude."""
-    bands = "sequence(floor(least(edge.lat1, edge.lat2)), floor(greatest(edge.lat1, edge.lat2)))"
-    tiles = f"sequence(floor(west / {_TILE_DEGREES}), floor(east / {_TILE_DEGREES}))"
-    return measure(
-        _edges(shapes)
-        .selectExpr("*", f"explode({bands}) AS band")
-        .groupBy("shape_id", "band")
-        .agg(
-            F.collect_list("edge").alias("edges"),
-            F.min(F.least("edge.lon1", "edge.lon2")).alias("west"),
-            F.max(F.greatest("edge.lon1", "edge.lon2")).alias("east"),
-        )
-        .selectExpr("shape_id", "edges", "band", f"explode({tiles}) AS tile")
-    )
+def with_cell_centres(cells: DataFrame) -> DataFrame:
+    """Add ``lat`` and ``lon`` of the centre of the cell at ``grid_row`` and ``grid_col``."""
+    return cells.selectExpr("*", _CENTRE_LAT, _CENTRE_LON)
 
 
 def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -56,7 +48,7 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     tiled = points.selectExpr("*", "floor(lat) AS band", f"floor(lon / {_TILE_DEGREES}) AS tile")
     to_the_east = f"if({_CROSSES}, {_CROSSING} > lon, false)".format(edge="e")
     return (
-        lookup_join(tiled, tile_index(shapes), ["band", "tile"], "inner")
+        lookup_join(tiled, _tile_index(shapes), ["band", "tile"], "inner")
         .where(f"size(filter(edges, e -> {to_the_east})) % 2 = 1")
         .select(*points.columns, "shape_id")
     )
@@ -91,11 +83,28 @@ def _edges(shapes: DataFrame) -> DataFrame:
     edge = f"struct(v.lon AS lon1, v.lat AS lat1, {following}.lon AS lon2, {following}.lat AS lat2)"
     return (
         shapes.selectExpr("shape_id", "explode(rings) AS ring")
-        .selectExpr("shape_id", _COMPLETE.format(vertices="ring") + " AS ring")
+        .selectExpr("shape_id", COMPLETE_VERTICES.format("ring") + " AS ring")
         .selectExpr("shape_id", f"explode(transform(ring, (v, i) -> {edge})) AS edge")
     )
 
 
+def _tile_index(shapes: DataFrame) -> Measured:
+    """For every map tile that a shape may cover, the shape's edges in the tile's degree of latitude."""
+    bands = "sequence(floor(least(edge.lat1, edge.lat2)), floor(greatest(edge.lat1, edge.lat2)))"
+    tiles = f"sequence(floor(west / {_TILE_DEGREES}), floor(east / {_TILE_DEGREES}))"
+    return measure(
+        _edges(shapes)
+        .selectExpr("*", f"explode({bands}) AS band")
+        .groupBy("shape_id", "band")
+        .agg(
+            F.collect_list("edge").alias("edges"),
+            F.min(F.least("edge.lon1", "edge.lon2")).alias("west"),
+            F.max(F.greatest("edge.lon1", "edge.lon2")).alias("east"),
+        )
+        .selectExpr("shape_id", "edges", "band", f"explode({tiles}) AS tile")
+    )
+
+
 def _spans(shapes: DataFrame, grid_rows: DataFrame) -> DataFrame:
     """The runs of columns, ``west_col`` to ``east_col``, that each shape covers in each of the given rows."""
     row_of = f"int(floor((90 - {{}}(edge.lat1, edge.lat2)) * {CELLS_PER_DEGREE}))"
@@ -105,7 +114,7 @@ def _spans(shapes: DataFrame, grid_rows: DataFrame) -> DataFrame:
     first_col_east = f"ceil(({_CROSSING.format(edge='edge')} + 180) * {CELLS_PER_DEGREE} - 0.5D)"
     return (
         lookup_join(touched, grid_rows, "grid_row", "semi")
-        .selectExpr("*", f"90 - (grid_row + 0.5D) / {CELLS_PER_DEGREE} AS lat")
+        .selectExpr("*", _CENTRE_LAT)
         .where(_CROSSES.format(edge="edge"))
         .groupBy("shape_id", "grid_row")
         .agg(F.expr(f"sort_array(collect_list({first_col_east})) AS cuts"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.similarity import allowed_edits, may_reach, score
 from beamledger.operators.joins import FAN_OUT_ROWS, lookup_join
-from beamledger.operators.lineage import Measured, measure
+from beamledger.operators.lineage import Measured, materialize, measure
 from beamledger.session import task_rows
 
 _LOWEST_THRESHOLD = 70
@@ -157,6 +157,8 @@ def _verified(
         .select("id", "other_id")
         .distinct()
     )
+    if not (keys.broadcastable and other_keys.broadcastable):
+        ids = materialize(ids)
     renamed = [name if name in within else f"other_{name}" for name in other_keys.frame.columns]
     others = other_keys.view(lambda rows: rows.toDF(*renamed))
     return (

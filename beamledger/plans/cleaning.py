@@ -86,8 +86,8 @@ class Cleaner:
 
     def resolve_vendors(self, labels: DataFrame) -> DataFrame:
         """Resolve a table of non-empty ``label`` and ``machines``."""
-        labels, canon = concurrently(labels.sparkSession, lambda: materialize(labels), lambda: self.canon)
-        resolved = vendors.resolve_labels(labels, canon, self.decisions, self.match_score)
+        counted, canon = concurrently(labels.sparkSession, lambda: measure(labels), lambda: self.canon)
+        resolved = vendors.resolve_labels(counted.spread(), canon, self.decisions, self.match_score)
         if self.resolver is None:
             return resolved
         resolved = materialize(resolved)

@@ -21,6 +21,7 @@ PAGES_PER_SITE = 2
 PAGE_CHARACTERS = 6_000
 PRINTED_SOURCES = 3
 EVIDENCE_LISTS = ("titles", "links", "page_urls", "page_texts")
+SOURCE_LINE = "'- ' || coalesce({title}, '(no title)') || ': ' || coalesce({link}, '')"
 
 _RESULTS = "array<struct<title: string, link: string, snippet: string, pos: int>>"
 _PAGES = "array<struct<url: string, text: string>>"
@@ -156,5 +157,5 @@ def source_lines(lists: DataFrame, k: int = PRINTED_SOURCES) -> DataFrame:
         "place + 1 AS source_no",
         "facility",
         "link",
-        "'- ' || coalesce(titles[place], '(no title)') || ': ' || coalesce(link, '') AS line",
+        SOURCE_LINE.format(title="get(titles, place)", link="link") + " AS line",
     )

@@ -28,7 +28,7 @@ def similar_names(names: DataFrame, threshold: int, within: Sequence[str] = ())
         keys.frame.where("spellings > 1").selectExpr(*within, "key", "key AS other_key", "100D AS score")
     )
     others = keyed.view(lambda rows: rows.selectExpr(*within, "key AS other_key", "name AS other_name"))
-    linked = lookup_join(keyed.frame, links, [*within, "key"], "inner", fans_out=True)
+    linked = lookup_join(keyed.spread(), links, [*within, "key"], "inner", fans_out=True)
     return (
         lookup_join(linked, others, [*within, "other_key"], "inner", fans_out=True)
         .where("key != other_key OR name < other_name")

@@ -142,11 +142,17 @@ def energy_bands(clean: DataFrame, width: float = 5) -> DataFrame:
     )
 
 
-def look_up_countries(clean: DataFrame, requests: Sequence[str], suggestions: int = 20) -> DataFrame:
-    """Whether each request names a country, ignoring case, and if not, the first countries that contain it."""
+def look_up_countries(
+    clean: DataFrame, requests: Sequence[str], suggestions: int = 20, as_patterns: bool = False
+) -> DataFrame:
+    """Whether each request names a country, ignoring case, and if not, the first countries that contain it.
+
+    With ``as_patterns`` a request is searched for as a regular expression and not as plain text.
+    """
     requests = list(dict.fromkeys(requests))
     countries = clean.groupBy("country").agg(F.count("*").alias("machines"))
-    contained = F.filter(F.lit(requests).cast("array<string>"), lambda text: F.lower("country").contains(fold(text)))
+    search = F.regexp_like if as_patterns else F.contains
+    contained = F.filter(F.lit(requests).cast("array<string>"), lambda text: search(F.lower("country"), fold(text)))
     hits = materialize(countries.withColumn("request", F.explode(contained)))
     equal = hits.where(F.lower("country") == fold("request")).groupBy("request").agg(F.sum("machines").alias("equal"))
     similar = (

@@ -19,13 +19,12 @@ _STATUS = (
 
 def cell_tokens(scraped: DataFrame) -> DataFrame:
     """One row per token of every distinct scraped row."""
-    token = cells.without_label(F.col("piece"))
+    found = F.arrays_zip(cells.tokens("cells").alias("token"), cells.cut_prefixes("cells").alias("prefix"))
     return (
         scraped.select("page_id", "row_no", "cells")
         .distinct()
-        .select("page_id", "row_no", F.posexplode(cells.value_pieces("cells")).alias("place", "piece"))
-        .select("page_id", "row_no", F.expr("place + 1 AS token_no"), token.alias("token"), "piece")
-        .selectExpr("* EXCEPT (piece)", "token != piece AS had_prefix")
+        .select("page_id", "row_no", F.posexplode(found).alias("place", "piece"))
+        .selectExpr("page_id", "row_no", "place + 1 AS token_no", "piece.token", "piece.prefix != '' AS had_prefix")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beamledger.jobs import cleaning
+from beamledger.jobs import cleaning, exchange
 from beamledger.plans import decisions, replies
 from beamledger.plans.cleaning import normalize
 from beamledger.plans.countries import spelling_counts
@@ -74,7 +74,7 @@ def decision_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stores_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caches and the canon as they load again after being saved as JSON."""
-    cache_folder, canon_folder = cleaning.export_stores(Workspace(spark, data_dir))
+    cache_folder, canon_folder = exchange.export_stores(Workspace(spark, data_dir))
     caches = json_stores.read_caches(spark, cache_folder).selectExpr(
         "'cache' AS kind", "cache_name AS store_name", "cache_key AS entry_key", "cache_value AS entry_value"
     )

@@ -15,7 +15,8 @@ from beamledger.sources.workspace import Workspace
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched page as plain text of at most 6000 characters, with its full length."""
-    return evidence.page_texts(Tables(spark, data_dir)["site_pages"]).select("fetch_id", "url", "full_length", "text")
+    texts = evidence.page_texts(Tables(spark, data_dir).spread("site_pages"))
+    return texts.select("fetch_id", "url", "full_length", "text")
 
 
 def site_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,14 @@ def density_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frame of every country map; its points, boundary and density cells are saved."""
     workspace = Workspace(spark, data_dir)
-    return mapping.build_map_layers(workspace, clean_rows(spark, data_dir), RecordedServices(workspace.tables))
+    return mapping.build_map_layers(workspace, clean_rows(spark, data_dir), RecordedServices(workspace.tables)).frames
+
+
+def country_map_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's map as SVG: shaded population density, boundary and cities."""
+    workspace = Workspace(spark, data_dir)
+    layers = mapping.build_map_layers(workspace, clean_rows(spark, data_dir), RecordedServices(workspace.tables))
+    return mapping.draw_maps(workspace, layers)
 
 
 def _places(spark: SparkSession, data_dir: str) -> Measured:

@@ -34,7 +34,7 @@ def page_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that appeared or vanished from one crawl to the next."""
-    return history.crawl_changes(Tables(spark, data_dir)["scraped_rows"])
+    return history.crawl_changes(Tables(spark, data_dir).spread("scraped_rows"))
 
 
 def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +58,4 @@ def registry_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per export and field, which shows the files that lost a column."""
-    return exports.file_quality(exports.plan_headers(Tables(spark, data_dir)["registry_files"]))
+    return exports.file_quality(exports.plan_headers(Tables(spark, data_dir).spread("registry_files")))

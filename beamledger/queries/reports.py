@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beamledger.jobs.ingest import save_raw_registry
-from beamledger.jobs.report import Report, ReportOptions, run_report
+from beamledger.jobs.report import ReportOptions, run_report
 from beamledger.operators.lineage import materialize
 from beamledger.plans import profiles, report
 from beamledger.queries.inputs import clean_rows
@@ -16,7 +15,7 @@ from beamledger.sources.workspace import Workspace
 
 def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world tables and a section for every country, from the raw registry saved as CSV."""
-    return _from_saved_registry(spark, data_dir, ReportOptions()).tables
+    return run_report(Workspace(spark, data_dir)).tables
 
 
 def report_run_from_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +25,20 @@ def report_run_from_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_run_selected(spark: SparkSession, data_dir: str, countries: Sequence[str], max_sections: int = 0) -> DataFrame:
     """The sections of the requested countries, numbered in request order."""
-    sections = _from_saved_registry(spark, data_dir, ReportOptions(countries=countries, max_sections=max_sections)).sections
+    options = ReportOptions(countries=countries, max_sections=max_sections)
+    sections = run_report(Workspace(spark, data_dir), options).sections
     return sections.selectExpr("request_no", "scope AS request", "section", "rank", "item", *report.FIGURES)
 
 
 def report_run_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's map and described top site, from a run with resolver, maps and web evidence."""
     options = ReportOptions(maps=True, resolver=True, web_evidence=True)
-    return _from_saved_registry(spark, data_dir, options).overview.drop("source_titles")
+    return run_report(Workspace(spark, data_dir), options).overview.drop("source_titles")
+
+
+def report_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as printable HTML: a page of world tables and a page for every country."""
+    return run_report(Workspace(spark, data_dir), ReportOptions(document=True)).pages
 
 
 def report_two_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +56,3 @@ def country_section_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plain-text report per country, with totals and four top-ten lists."""
     return report.text_reports(profiles.tally(clean_rows(spark, data_dir, resolve_vendors=True), report.REPORT_DIMENSIONS))
-
-
-def _from_saved_registry(spark: SparkSession, data_dir: str, options: ReportOptions) -> Report:
-    workspace = Workspace(spark, data_dir)
-    save_raw_registry(workspace)
-    return run_report(workspace, options)

@@ -40,18 +40,15 @@ def write_registry_csv(registry: DataFrame, path: str, order: str, partition_by:
     write_csv(registry.orderBy(*partition_by, order).select(*partition_by, *headed), path, partition_by)
 
 
-def read_declared_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read the columns of ``schema`` by header name, ignoring case; absent columns are null."""
+def read_declared_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, numbered: bool = False) -> DataFrame:
+    """Read the columns of ``schema`` by header name, ignoring case; absent columns are null.
+
+    If ``numbered``, a column ``row_seq`` is added as in ``read_registry_csv``.
+    """
     header, rows = _read_as_text(spark, paths)
-    columns = dict(zip(map(_header_key, header), rows.columns))
-    return rows.select(
-        *[
-            (F.col(columns[field.name]) if field.name in columns else F.lit(None))
-            .try_cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    present = {_header_key(name): F.col(column) for name, column in zip(header, rows.columns)}
+    columns = [present.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
+    return _in_file_order(rows, paths, columns, {}) if numbered else rows.select(*columns)
 
 
 def read_registry_csv(spark: SparkSession, *paths: str, from_path: Mapping[str, Column] | None = None) -> DataFrame:
@@ -64,17 +61,8 @@ def read_registry_csv(spark: SparkSession, *paths: str, from_path: Mapping[str,
         if not exists(spark, path):
             raise FileNotFoundError(f"There is no raw registry CSV at {path}.")
     header, rows = _read_as_text(spark, paths, default_header=list(FIELD_HEADERS.values()))
-    placed = rows.select(
-        *_standard_fields(header, rows.columns),
-        F.col("_metadata.file_path").alias("path"),
-        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place"),
-    )
-    files = spark.read.format("binaryFile").load(list(paths)).select(F.col("_metadata.file_path").alias("path"))
-    numbered_files = ranked(files, [], ["path"], "file_no").withColumns(dict(from_path or {}))
-    row_seq = (F.col("file_no") - 1) * _ROWS_PER_TASK + F.col("place") + 1
-    return lookup_join(placed, numbered_files, "path").select(
-        *(from_path or ()), row_seq.alias("row_seq"), *FIELD_HEADERS
-    )
+    registry = _in_file_order(rows, paths, _standard_fields(header, rows.columns), from_path or {})
+    return registry.select(*(from_path or ()), "row_seq", *FIELD_HEADERS)
 
 
 def standardize(registry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -94,6 +82,20 @@ def _standard_fields(header: Sequence[str], columns: Sequence[str]) -> list[Colu
     return [(F.col(column) if column else F.lit(None)).cast("string").alias(field) for field, column in found.items()]
 
 
+def _in_file_order(
+    rows: DataFrame, paths: Sequence[str], columns: Sequence[Column], from_path: Mapping[str, Column]
+) -> DataFrame:
+    """Number the rows without a shuffle: a file is read whole by one task, so only the files need ranking."""
+    path = F.col("_metadata.file_path").alias("path")
+    placed = rows.select(*columns, path, (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place"))
+    files = rows.sparkSession.read.format("binaryFile").load(list(paths)).select(path)
+    return (
+        lookup_join(placed, ranked(files, [], ["path"], "file_no").withColumns(dict(from_path)), "path")
+        .withColumn("row_seq", F.expr(f"(file_no - 1) * {_ROWS_PER_TASK} + place + 1"))
+        .drop("path", "place", "file_no")
+    )
+
+
 def _header_key(name: str) -> str:
     return name.strip(WHITE_SPACE).lower()
 

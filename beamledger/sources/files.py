@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 _MARKER = "_COMPLETE"
+_MERGED = "_merged"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -47,20 +53,28 @@ class VersionedFolder:
         self.path = path
 
     def versions(self) -> dict[int, str]:
-        """The paths of the complete versions by number, in rising order."""
+        """The paths of the complete versions by number, in rising order, without those that a merge has replaced."""
         file_system, markers = _locate(self.spark, f"{self.path}/v*/{_MARKER}")
         names = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
-        return dict(sorted((int(re.match(r"v(-?\d+)_", name)[1]), f"{self.path}/{name}") for name in names))
+        versions: dict[int, str] = {}
+        for number, merged, name in sorted((int(name[1:].split("_")[0]), name.endswith(_MERGED), name) for name in names):
+            if merged:
+                versions.clear()
+            versions[number] = f"{self.path}/{name}"
+        return versions
 
     def latest(self) -> str | None:
         """The path of the newest complete version, if there is one."""
         return next(reversed(self.versions().values()), None)
 
-    def publish(self, write: Callable[[str], None], number: int | None = None) -> str:
-        """Let ``write`` fill a new version, by default the next, mark it complete and return its path."""
+    def publish(self, write: Callable[[str], None], number: int | None = None, merged: bool = False) -> str:
+        """Let ``write`` fill a new version, by default the next, mark it complete and return its path.
+
+        A ``merged`` version replaces all versions up to and with its number.
+        """
         if number is None:
             number = max(self.versions(), default=0) + 1
-        path = f"{self.path}/v{number:06d}_{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/v{number:06d}_{uuid.uuid4().hex[:8]}{_MERGED if merged else ''}"
         write(path)
         file_system, marker = _locate(self.spark, f"{path}/{_MARKER}")
         file_system.create(marker).close()

@@ -11,12 +11,14 @@ from beamledger.operators.ranking import first_rows
 from beamledger.sources.csv_files import read_declared_csv, write_csv
 from beamledger.sources.files import VersionedFolder
 
+_VERSIONS_BEFORE_COMPACTION = 100
+
 
 class AppendStore:
     """A table that only grows; every append is one version of its folder.
 
-    The store holds ``initial`` until its first append, which copies those rows along. An append that names
-    a number the store already has is a replay and changes nothing.
+    The store holds ``initial`` until its first append, which copies those rows along. An append under a
+    number that the store has already reached is a replay and changes nothing.
     """
 
     def __init__(self, path: str, initial: DataFrame) -> None:
@@ -31,7 +33,7 @@ class AppendStore:
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows, all of them or none."""
         versions = self.folder.versions()
-        if number in versions:
+        if versions and number is not None and number <= max(versions):
             # A stream commits its state only if the replayed batch is computed.
             rows.write.format("noop").mode("append").save()
             return
@@ -41,6 +43,13 @@ class AppendStore:
             stored = stored.unionByName(self._stored_form(self.initial, number - 1))
         self.folder.publish(lambda path: self._write(stored, path), number)
 
+    def compact(self) -> None:
+        """Rewrite the table as one version. The folders of all earlier versions are then no longer needed."""
+        versions = self.folder.versions()
+        if len(versions) > 1:
+            stored = self._stored_form(self.rows(), max(versions))
+            self.folder.publish(lambda path: self._write(stored, path), max(versions), merged=True)
+
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(*self.initial.columns)
 
@@ -68,6 +77,12 @@ class UpsertStore(AppendStore):
         super().__init__(path, initial)
         self.keys = list(keys)
 
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Upsert rows. Replaced rows cost every reader until a compaction, so one follows now and then."""
+        super().append(rows, number)
+        if len(self.folder.versions()) >= _VERSIONS_BEFORE_COMPACTION:
+            self.compact()
+
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(*self.initial.columns, F.lit(number).cast("bigint").alias("_version"))
 

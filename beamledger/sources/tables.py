@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamledger.schemas import OPTIONAL_TABLES, TABLES
-from beamledger.sources.files import exists
+from beamledger.sources.files import exists, size_of
+
+# Spark gives a task at least 4 MB of a file, which is seconds of work if the file is compressed text.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_BYTES_WORTH_A_CORE = 128 * 1024
 
 
 class Tables:
@@ -24,6 +28,14 @@ class Tables:
             return empty_table(self.spark, TABLES[name])
         return self.spark.read.schema(TABLES[name]).parquet(path)
 
+    def spread(self, name: str) -> DataFrame:
+        """A table for dear work on every row: dealt out over the cores if its files are too small to be split."""
+        table, path = self[name], f"{self.folder}/{name}.parquet"
+        cores = self.spark.sparkContext.defaultParallelism
+        size = size_of(self.spark, path) if 0 < len(table.inputFiles()) < cores else 0
+        tasks = min(cores, size // _BYTES_WORTH_A_CORE)
+        return table.repartition(tasks) if tasks > 2 * max(1, size // _SMALLEST_SPLIT) else table
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows."""

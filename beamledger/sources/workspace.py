@@ -72,6 +72,11 @@ class Workspace:
         """Site descriptions by blurb key."""
         return self._cache("blurbs", "blurb")
 
+    @property
+    def caches(self) -> dict[str, UpsertStore]:
+        """The store that holds each cache."""
+        return {"country": self.decisions, "vendor": self.decisions, "evidence": self.evidence, "blurb": self.blurbs}
+
     @cached_property
     def geocodes(self) -> CsvStore:
         """Hits and misses of the geocoder."""
