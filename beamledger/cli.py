@@ -66,7 +66,9 @@ def _report(workspace: Workspace, args: argparse.Namespace) -> None:
 def _clean(workspace: Workspace, args: argparse.Namespace) -> None:
     """Clean a raw registry."""
     registry = args.raw_csv or workspace.tables["registry_raw"]
-    cleaning.clean_registry(workspace, registry, _resolver(workspace, args), args.resolve_countries, args.resolve_vendors)
+    cleaning.clean_registry(
+        workspace, registry, _resolver(workspace, args), args.resolve_countries, args.resolve_vendors
+    )
 
 
 def _ingest(workspace: Workspace, args: argparse.Namespace) -> None:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.operators.lineage import materialize
+from beamledger.operators.lineage import Measured, materialize, measure
 from beamledger.plans import exports, history, scrape
 from beamledger.schemas import FIELDS, TABLES
 from beamledger.session import concurrently
@@ -21,14 +21,16 @@ from beamledger.sources.workspace import Workspace
 _CRAWL_FOLDER = "crawl_no="
 
 
-def ingest_scrape(workspace: Workspace, crawls: Sequence[int] | None = None) -> DataFrame:
-    """Turn the scraped rows of some or all crawls into raw registries, saved as one CSV folder per crawl."""
+def ingest_scrape(workspace: Workspace, crawls: Sequence[int] | None = None) -> Measured:
+    """Save the distinct entries of some or all crawls as one sorted raw CSV folder per crawl, and return them."""
     scraped = workspace.tables.spread("scraped_rows")
     if crawls is not None:
         scraped = scraped.where(F.col("crawl_no").isin(*crawls))
-    registries = materialize(scrape.raw_registries(scraped))
-    workspace.output("raw_crawls").publish(lambda path: write_registry_csv(registries, path, "sort_no", ["crawl_no"]))
-    return registries
+    entries = measure(scrape.raw_registries(scraped))
+    workspace.output("raw_crawls").publish(
+        lambda path: write_registry_csv(entries.frame, path, scrape.REGISTRY_ORDER, ["crawl_no"])
+    )
+    return entries
 
 
 def crawl_folders(workspace: Workspace) -> dict[int, str]:
@@ -43,7 +45,8 @@ def crawl_folders(workspace: Workspace) -> dict[int, str]:
 
 def read_saved_crawls(workspace: Workspace) -> DataFrame:
     """The raw registries that ``ingest_scrape`` saved, as one table with ``crawl_no``."""
-    workspace.location("raw_crawls")
+    if workspace.output("raw_crawls").latest() is None:
+        raise FileNotFoundError(f"No crawl has been ingested into {workspace.folder} yet.")
     folders = crawl_folders(workspace).values()
     if not folders:
         return empty_table(workspace.spark, "crawl_no int, " + TABLES["registry_raw"])
@@ -54,18 +57,17 @@ def read_saved_crawls(workspace: Workspace) -> DataFrame:
 def save_raw_registry(workspace: Workspace) -> str:
     """Save the table ``registry_raw`` as the workspace's raw CSV and return its folder."""
     registry = workspace.tables["registry_raw"]
-    return workspace.output("raw").publish(lambda path: write_registry_csv(registry, path, "row_seq"))
+    return workspace.output("raw").publish(lambda path: write_registry_csv(registry, path, ["row_seq"]))
 
 
 def load_exports(workspace: Workspace, folder: str) -> DataFrame:
     """Load a folder of CSV exports into one table; rejected files and overlong records are saved beside it."""
-    planned = materialize(exports.plan_headers(read_exports(workspace.spark, folder).hint("rebalance")))
-    records = materialize(exports.parse_records(planned))
+    records = materialize(exports.parse_records(exports.plan_headers(read_exports(workspace.spark, folder))))
     loaded, _, _ = concurrently(
         workspace.spark,
         lambda: workspace.save("loaded_exports", exports.loaded_rows(records)),
         lambda: workspace.save("quarantined_records", exports.quarantined_records(records)),
-        lambda: workspace.save("rejected_files", exports.rejected_files(planned)),
+        lambda: workspace.save("rejected_files", exports.rejected_files(records)),
     )
     return loaded
 

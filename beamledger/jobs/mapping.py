@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, materialize, measure
 from beamledger.plans import geocoding, maps, pictures
+from beamledger.plans.profiles import country_codes
 from beamledger.plans.replies import geocoder_outcomes
 from beamledger.services import Services
 from beamledger.session import concurrently
@@ -64,7 +65,7 @@ def build_map_layers(workspace: Workspace, clean: DataFrame, geocoder: Services)
     cities, boundaries = concurrently(
         workspace.spark,
         lambda: geocode_cities(workspace, places, geocoder),
-        lambda: materialize(maps.match_boundaries(geocoding.country_codes(places), shapes)),
+        lambda: materialize(maps.match_boundaries(country_codes(places).frame, shapes)),
     )
     countries = measure(maps.mapped_countries(cities, boundaries))
     points = cities.where("lat IS NOT NULL").orderBy("country", "city")

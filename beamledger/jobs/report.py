@@ -129,7 +129,8 @@ def _sections(tallies: Measured, totals: DataFrame, options: ReportOptions, by:
         requests = report.clean_requests(options.countries, options.max_sections)
         requested = report.requested_tallies(tallies, requests, by)
         per_request = [*by, "request_no"]
-        sections = report.country_sections(requested, profiles.totals(requested, [*per_request, "country"]), per_request)
+        requested_totals = profiles.totals(requested, [*per_request, "country"])
+        sections = report.country_sections(requested, requested_totals, per_request)
         return sections.orderBy(*by, "section", "request_no", "rank")
     sections = report.country_sections(tallies, totals, by)
     if options.max_sections:

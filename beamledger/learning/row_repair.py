@@ -30,10 +30,9 @@ def train(rows: DataFrame) -> DataFrame:
     Weights are whole thousandths of a log probability, so that their sums do not depend on the order of rows.
     """
     values = rows.select(F.posexplode("tokens").alias("field", "token")).groupBy("field", "token").count()
-    weights = ", ".join(
-        f"bigint(1000 * ln((sum(if(field = {field}, count, 0)) + {_SMOOTHING}D) / (sum(count) + {_WIDTH * _SMOOTHING}D)))"
-        for field in range(_WIDTH)
-    )
+    total = f"(sum(count) + {_WIDTH} * {_SMOOTHING}D)"
+    shares = [f"(sum(if(field = {field}, count, 0)) + {_SMOOTHING}D) / {total}" for field in range(_WIDTH)]
+    weights = ", ".join(f"bigint(1000 * ln({share}))" for share in shares)
     return values.select("field", "count", _features()).groupBy("feature").agg(F.expr(f"array({weights}) AS weights"))
 
 
@@ -97,4 +96,5 @@ def _features() -> Column:
         "ending": F.right(text, F.lit(3)),
         "shape": F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), "[0-9]+", "9"),
     }
-    return F.explode(F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in features.items()])).alias("feature")
+    named = [F.concat(F.lit(f"{name}="), value) for name, value in features.items()]
+    return F.explode(F.array(*named)).alias("feature")

@@ -112,12 +112,9 @@ def suggest_vendors(workspace: Workspace) -> DataFrame:
 
 def _with_form(texts: DataFrame, text: str) -> DataFrame:
     grams = "array_distinct(regexp_extract_all(' ' || key || ' ', '(?=(.[^ ]{2}.)).', 1))"
-    return (
-        texts.select(text)
-        .distinct()
-        .withColumns({"key": match_key(text), "light": light_key(text)})
-        .selectExpr(text, f"struct(key, {grams} AS grams, length(light) > length(key) AS has_legal_form) AS {text}_form")
-    )
+    form = f"struct(key, {grams} AS grams, length(light) > length(key) AS has_legal_form)"
+    keyed = texts.select(text).distinct().withColumns({"key": match_key(text), "light": light_key(text)})
+    return keyed.selectExpr(text, f"{form} AS {text}_form")
 
 
 def _vectors(pairs: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ _KEPT_CLASSES = 3
 _LARGEST_CLASS_BUDGET = 6
 _ID_BYTES = 8
 _SIGNATURE_BYTES = 72
+_BOUND_TO_USUAL_SIGNATURES = 20
 
 
 def similar_keys(keys: DataFrame | Measured, other_keys: DataFrame | Measured, threshold: int) -> DataFrame:
@@ -72,17 +73,15 @@ def _signatures(keys: Measured, threshold: int, long_kinds: Sequence[str], withi
     """One row per key and signature. Class signatures serve both sides; grams probe and chunks are probed."""
     if not _LOWEST_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The threshold must lie between {_LOWEST_THRESHOLD} and 100, not {threshold}.")
-    kinds = {"classes": _class_signatures(), "grams": _gram_signatures(threshold), "chunks": _chunk_signatures(threshold)}
-    by_kind = ", ".join(f"'{kind}', {kinds[kind]}" for kind in ("classes", *long_kinds))
+    kinds = {"grams": _gram_signatures(threshold), "chunks": _chunk_signatures(threshold)}
+    by_kind = ", ".join([f"'classes', {_class_signatures()}", *[f"'{kind}', {kinds[kind]}" for kind in long_kinds]])
     slack = 2 * (100 - threshold)
     shortest_partner = f"((length(key) * {threshold}L + {199 - threshold}) DIV {200 - threshold})"
     # A key has at most all class signatures, and per character two grams and a chunk.
     most = keys.rows * sum(map(len, _class_removals())) + 3 * keys.size
-    spark = keys.frame.sparkSession
-    tasks = max(min(1 + keys.rows // FAN_OUT_ROWS, spark.sparkContext.defaultParallelism), most // (10 * task_rows(spark)))
     kept = [*within, "id", "length", "parity"]
     signatures = (
-        keys.frame.repartition(min(tasks, keys.rows + 1), "id")
+        keys.frame.repartition(_signing_tasks(keys, most), "id")
         .selectExpr(
             "*",
             "length(key) AS length",
@@ -101,6 +100,14 @@ def _signatures(keys: Measured, threshold: int, long_kinds: Sequence[str], withi
     return Measured(signatures, most, most * _SIGNATURE_BYTES, _SIGNATURE_BYTES, computed=False)
 
 
+def _signing_tasks(keys: Measured, most_signatures: int) -> int:
+    """Keys multiply into signatures, so they need many more tasks than their own number would get."""
+    spark = keys.frame.sparkSession
+    for_speed = min(1 + keys.rows // FAN_OUT_ROWS, spark.sparkContext.defaultParallelism)
+    for_size = min(keys.rows, most_signatures // (_BOUND_TO_USUAL_SIGNATURES * task_rows(spark)))
+    return max(for_speed, for_size)
+
+
 def _class_signatures() -> str:
     """A pair's budget is that of its shorter key, so a key signs for its own and its shorter partners'."""
     by_budget = f"from_json('{json.dumps(_class_removals())}', 'array<array<string>>')"

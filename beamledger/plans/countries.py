@@ -16,6 +16,7 @@ REGIONS = {"dubai": "United Arab Emirates", "northern ireland": "United Kingdom"
 
 _MOST_COUNTRIES = 2_000
 _COUNTRY = "struct<name: string, iso3: string>"
+_METHOD = "CASE WHEN listed.candidates = 1 THEN 'matched' WHEN decided IS NOT NULL THEN 'stored' ELSE 'raw' END"
 
 
 class CountryList:
@@ -88,7 +89,7 @@ def resolve_countries(spellings: DataFrame, countries: CountryList, decisions: D
         "listed.candidates",
         "coalesce(listed.name, decided, lookup) AS country",
         "coalesce(listed.iso3, as_decided.iso3) AS country_iso3",
-        "CASE WHEN listed.candidates = 1 THEN 'matched' WHEN decided IS NOT NULL THEN 'stored' ELSE 'raw' END AS method",
+        f"{_METHOD} AS method",
     )
 
 

@@ -60,7 +60,8 @@ def decisions_made(resolved: DataFrame, cache_name: str) -> DataFrame:
 def compare_states(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every decision of ``after`` with its ``old_value`` and ``change``: inserted, updated or unchanged."""
     old = before.withColumnRenamed("cache_value", "old_value")
-    change = "CASE WHEN old_value IS NULL THEN 'inserted' WHEN old_value != cache_value THEN 'updated' ELSE 'unchanged' END"
+    change = """CASE WHEN old_value IS NULL THEN 'inserted'
+        WHEN old_value != cache_value THEN 'updated' ELSE 'unchanged' END"""
     return after.join(old, ["cache_name", "cache_key"], "left").withColumn("change", F.expr(change))
 
 

@@ -55,12 +55,12 @@ def report_pages(
 
 
 def _world_page(world: DataFrame) -> DataFrame:
-    tables = [
-        _table(section, heading, [*shown.values()] * 2, "line_no", [f"{side}_{c}" for side in ("left", "right") for c in shown])
-        for section, (heading, shown) in _WORLD_TABLES.items()
-    ]
+    tables = []
+    for section, (heading, shown) in _WORLD_TABLES.items():
+        columns = [f"{side}_{column}" for side in ("left", "right") for column in shown]
+        tables.append(_table(section, heading, [*shown.values()] * 2, "line_no", columns))
     html = F.concat(F.lit(_HEAD), _tag("section", F.concat(_tag("h1", F.lit(TITLE)), *tables)))
-    return two_columns(world).agg(F.lit(1).cast("bigint").alias("page_no"), F.lit(TITLE).alias("title"), html.alias("html"))
+    return two_columns(world).agg(F.expr("1L AS page_no"), F.lit(TITLE).alias("title"), html.alias("html"))
 
 
 def _table(section: str, heading: str, headers: list[str], order: str, columns: list[str]) -> Column:

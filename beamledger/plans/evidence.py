@@ -71,7 +71,9 @@ def leading_links(links: DataFrame, pages: int = PAGES_PER_SITE) -> DataFrame:
 def page_texts(fetches: DataFrame, characters: int = PAGE_CHARACTERS) -> DataFrame:
     """The successful fetches with the ``full_length`` of their plain text and its first ``characters`` as ``text``."""
     plain = fetches.where(succeeded("html")).withColumn("plain", html_text("html"))
-    return plain.selectExpr("* EXCEPT (html, plain)", "length(plain) AS full_length", f"left(plain, {characters}) AS text")
+    return plain.selectExpr(
+        "* EXCEPT (html, plain)", "length(plain) AS full_length", f"left(plain, {characters}) AS text"
+    )
 
 
 def linked_texts(wanted: DataFrame, fetches: DataFrame, characters: int = PAGE_CHARACTERS) -> DataFrame:
@@ -101,7 +103,8 @@ def missing_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
 def with_stored_evidence(sites: DataFrame, store: DataFrame) -> DataFrame:
     """Add ``site_key`` and the stored ``results`` and ``pages``; ``origin`` is 'fresh' without a readable entry."""
     stored = (
-        store.select(F.col("cache_key").alias("site_key"), computed_once(strict_json("cache_value", "{")).alias("entry"))
+        store.withColumnRenamed("cache_key", "site_key")
+        .withColumn("entry", computed_once(strict_json("cache_value", "{")))
         .where("entry IS NOT NULL")
         .select(
             "site_key",
@@ -116,10 +119,9 @@ def with_stored_evidence(sites: DataFrame, store: DataFrame) -> DataFrame:
 
 def with_fresh_evidence(sites: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
     """Fill the ``results`` and ``pages`` that ``with_stored_evidence`` left null, with empty lists at worst."""
-    results = links.groupBy(*SITE).agg(
-        F.expr("sort_array(collect_list(struct(rank, struct(title, link, snippet, rank AS pos) AS it))).it AS found")
-    )
-    pages = texts.groupBy(*SITE).agg(F.expr("sort_array(collect_list(struct(rank, struct(url, text) AS it))).it AS read"))
+    in_rank_order = "sort_array(collect_list(struct(rank, struct({}) AS entry))).entry"
+    results = links.groupBy(*SITE).agg(F.expr(in_rank_order.format("title, link, snippet, rank AS pos")).alias("found"))
+    pages = texts.groupBy(*SITE).agg(F.expr(in_rank_order.format("url, text")).alias("read"))
     return (
         sites.join(results.join(pages, SITE, "left"), SITE, "left")
         .withColumns(

@@ -1,4 +1,7 @@
-"""Loading CSV exports whose headers differ from file to file. An export is a row with ``file_id`` and ``csv_text``."""
+"""Loading CSV exports whose headers differ from file to file.
+
+An export is a row with ``file_id``, ``file_name`` and the whole file as ``csv_text``.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,9 @@ from beamledger.schemas import FIELDS, HEADER_ALIASES
 
 POSITION_COLUMNS = {field: "energy_col" if field == "proton_energy" else f"{field}_col" for field in FIELDS}
 
+_OUTCOME = """CASE WHEN NOT accepted THEN 'rejected' WHEN record_no = 0 THEN 'header'
+    WHEN size(written) > header_fields THEN 'quarantined' ELSE 'loaded' END"""
+
 
 def plan_headers(exports: DataFrame) -> DataFrame:
     """Add each file's ``header``, the position from 1 of every field in it, and whether it is ``accepted``."""
@@ -28,48 +34,54 @@ def plan_headers(exports: DataFrame) -> DataFrame:
 
 
 def parse_records(planned: DataFrame) -> DataFrame:
-    """The records of the accepted files with their normalized fields.
+    """Every record of the planned files with its normalized fields and its ``outcome``, in one pass.
 
-    A record with more fields than its header cannot be trusted; its text is in ``overlong_record``.
+    A record is a 'header', is 'loaded', or is 'quarantined' because it has more fields than its header. A file
+    that was not accepted is a single 'rejected' record. What is set aside keeps its ``text``.
     """
-    records = planned.where("accepted").select(
-        "file_id",
-        "header_fields",
-        *POSITION_COLUMNS.values(),
-        F.posexplode(csv_records("csv_text")).alias("record_no", "record"),
+    records = F.when(F.col("accepted"), csv_records("csv_text")).otherwise(F.array("csv_text"))
+    written = {field: F.try_element_at("written", F.col(position)) for field, position in POSITION_COLUMNS.items()}
+    return normalize(
+        planned.select("*", F.posexplode(records).alias("record_no", "record"))
+        .withColumn("written", F.when(F.col("accepted"), csv_fields("record")))
+        .withColumn("outcome", computed_once(F.expr(_OUTCOME)))
+        .withColumns(written)
+        .select(
+            "file_id",
+            "record_no",
+            "outcome",
+            F.expr("if(outcome IN ('rejected', 'quarantined'), record, NULL) AS text"),
+            F.expr("if(accepted, NULL, struct(file_name, header)) AS rejection"),
+            *[csv_value(F.col(field)).alias(field) for field in FIELDS],
+        )
     )
-    values = [
-        csv_value(F.try_element_at("written", F.col(position))).alias(field)
-        for field, position in POSITION_COLUMNS.items()
-    ]
-    overlong = F.expr("if(size(written) > header_fields, record, NULL) AS overlong_record")
-    split = records.where("record_no > 0").withColumn("written", csv_fields("record"))
-    return normalize(split.select("file_id", "record_no", overlong, *values))
 
 
 def loaded_rows(records: DataFrame) -> DataFrame:
     """The registry rows among the parsed records."""
-    return records.where("overlong_record IS NULL").drop("overlong_record")
+    return records.where("outcome = 'loaded'").select("file_id", "record_no", *FIELDS, "energy_num")
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
     """The overlong records as they were written."""
-    return records.where("overlong_record IS NOT NULL").selectExpr("file_id", "record_no", "overlong_record AS record")
+    return records.where("outcome = 'quarantined'").selectExpr("file_id", "record_no", "text AS record")
 
 
-def rejected_files(planned: DataFrame) -> DataFrame:
+def rejected_files(records: DataFrame) -> DataFrame:
     """The files without a country column, each with a message that names the columns it does have."""
-    message = F.concat(F.lit("No country column. Available columns: "), F.to_json("header"))
-    return planned.where("NOT accepted").select("file_id", "file_name", message.alias("message"), "csv_text")
+    message = "'No country column. Available columns: ' || to_json(rejection.header) AS message"
+    return records.where("outcome = 'rejected'").selectExpr(
+        "file_id", "rejection.file_name", message, "text AS csv_text"
+    )
 
 
-def ledger(planned: DataFrame, records: DataFrame) -> DataFrame:
+def ledger(records: DataFrame) -> DataFrame:
     """What became of each file: its status and its numbers of loaded and quarantined records."""
-    counts = records.groupBy("file_id").agg(
-        F.expr("count_if(overlong_record IS NULL) AS loaded_rows"), F.expr("count(overlong_record) AS quarantined_rows")
+    return records.groupBy("file_id").agg(
+        F.expr("if(bool_or(outcome = 'rejected'), 'rejected', 'loaded') AS status"),
+        F.expr("count_if(outcome = 'loaded') AS loaded_rows"),
+        F.expr("count_if(outcome = 'quarantined') AS quarantined_rows"),
     )
-    statuses = planned.selectExpr("file_id", "if(accepted, 'loaded', 'rejected') AS status")
-    return statuses.join(counts, "file_id", "left").fillna(0, ["loaded_rows", "quarantined_rows"])
 
 
 def file_quality(planned: DataFrame) -> DataFrame:
@@ -78,14 +90,9 @@ def file_quality(planned: DataFrame) -> DataFrame:
     files = planned.where("accepted").select("file_id", *POSITION_COLUMNS.values())
     sources = {**POSITION_COLUMNS, "energy_num": POSITION_COLUMNS["proton_energy"]}
     position = " ".join(f"WHEN '{field}' THEN {column}" for field, column in sources.items())
-    return missing_shares(files.join(counts, "file_id", "left")).selectExpr(
-        "file_id",
-        "field",
-        f"CASE field {position} END IS NOT NULL AS column_present",
-        "total_rows",
-        "missing",
-        "missing_pct",
-    )
+    present = f"CASE field {position} END IS NOT NULL AS column_present"
+    shares = missing_shares(files.join(counts, "file_id", "left"))
+    return shares.selectExpr("file_id", "field", present, "total_rows", "missing", "missing_pct")
 
 
 def _last_position(aliases: tuple[str, ...]) -> Column:

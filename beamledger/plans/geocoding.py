@@ -13,21 +13,15 @@ from beamledger.functions.text import fold, strip
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured
 from beamledger.operators.ranking import first_rows, ranked
-from beamledger.plans.profiles import tally
+from beamledger.plans.profiles import country_codes, tally
 
 # The two ways to look a city up, in the order they are tried, with the column that stands for the country.
 _KEYS = {"iso3": "country_iso3", "name": "country"}
 
 
 def place_tallies(clean: DataFrame) -> Measured:
-    """The tallies from which ``country_codes`` and ``cached_points`` work."""
-    return tally(clean.withColumn("country_iso3", F.coalesce("country_iso3", F.lit(""))), ["city", "code"])
-
-
-def country_codes(places: Measured) -> DataFrame:
-    """Every ``country`` with the first ``country_iso3`` that any of its rows has."""
-    first_code = "min_by(item, first_row) FILTER (WHERE item != '') AS country_iso3"
-    return places.frame.where("dimension = 'code' AND country IS NOT NULL").groupBy("country").agg(F.expr(first_code))
+    """The registry's cities and country codes, counted in one pass."""
+    return tally(clean, ["city", "code"])
 
 
 def cached_points(places: Measured, cache: DataFrame) -> DataFrame:
@@ -73,9 +67,8 @@ def last_entry_seq(cache: DataFrame) -> int:
 
 def new_entries(geocoded: DataFrame, cache: DataFrame) -> DataFrame:
     """Cache rows for work list rows with a ``hit``, null for a miss, numbered on in the order of their names."""
-    return ranked(geocoded, [], ["country", "city"]).selectExpr(
-        f"rank + {last_entry_seq(cache)} AS entry_seq", "coalesce(country_iso3, '') AS country_iso3", "country", "city", "hit.*"
-    )
+    numbered = ranked(geocoded, [], ["country", "city"]).withColumn("entry_seq", F.col("rank") + last_entry_seq(cache))
+    return numbered.fillna("", "country_iso3").select("entry_seq", "country_iso3", "country", "city", "hit.*")
 
 
 def located_cities(points: DataFrame, added: DataFrame) -> DataFrame:

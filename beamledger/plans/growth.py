@@ -40,8 +40,8 @@ def grow_canon(resolved: DataFrame, canon: Canon, threshold: int = MATCH_SCORE)
         .agg(F.min("label").alias("added_by"))
     )
     proposed = additions.view(lambda rows: rows.selectExpr("name AS proposal", "added_by AS proposal_added_by"))
-    revised = lookup_join(resolved.join(_added_matches(searches, near, additions), "label", "left"), proposed, "proposal")
-    findings = revised.withColumns(
+    rematched = resolved.join(_added_matches(searches, near, additions), "label", "left")
+    findings = lookup_join(rematched, proposed, "proposal").withColumns(
         {
             "match": F.least("match", "added_match"),
             "proposal_match": F.least("proposal_match", "added_proposal_match"),
@@ -73,20 +73,20 @@ def _claims(resolved: DataFrame, canon: Canon) -> DataFrame:
         canon.with_representative(own.union(proposed), "name")
         .where(F.col("representative").isNull() & safe_to_add("name"))
         .withColumn("name_key", match_key("name"))
-        .withColumn("rival", F.expr("CASE WHEN needs IS NOT NULL THEN label WHEN name_key != unmatched_keys[0] THEN name END"))
     )
     # Of claims on equal terms to one name, or to spellings of their own key, only the first can add anything.
-    return first_rows(claims, ["unmatched_keys", "needs", "rival"], ["turn"]).drop("representative", "rival")
+    rival = F.expr("CASE WHEN needs IS NOT NULL THEN label WHEN name_key != unmatched_keys[0] THEN name END")
+    firsts = first_rows(claims.withColumn("rival", rival), ["unmatched_keys", "needs", "rival"], ["turn"])
+    return firsts.drop("representative", "rival")
 
 
 def _terms(claims: DataFrame, near: Measured) -> DataFrame:
-    own_terms = claims.selectExpr(
-        "turn",
-        f"stack(3, '{TAKES}', 'key ' || name_key, '{TAKES}', 'name ' || name, '{NEEDS}', 'name ' || needs) AS (kind, token)",
-    )
+    """A claim takes its name and that name's key, and avoids every key that would have matched."""
+    own = f"'{TAKES}', 'key ' || name_key, '{TAKES}', 'name ' || name, '{NEEDS}', 'name ' || needs"
+    own_terms = claims.selectExpr("turn", f"stack(3, {own}) AS (kind, token)").where("token IS NOT NULL")
     searched = claims.selectExpr("turn", "explode(unmatched_keys) AS key")
     obstacles = lookup_join(searched, near, "key", "inner", fans_out=True)
-    return own_terms.where("token IS NOT NULL").union(obstacles.selectExpr("turn", f"'{AVOIDS}'", "'key ' || other_key"))
+    return own_terms.union(obstacles.selectExpr("turn", f"'{AVOIDS}'", "'key ' || other_key"))
 
 
 def _added_matches(searches: DataFrame, near: Measured, additions: Measured) -> DataFrame:

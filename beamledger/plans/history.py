@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, measure
 from beamledger.operators.ranking import with_previous
-from beamledger.plans.scrape import align, crawl_entries
+from beamledger.plans.scrape import raw_registries
 from beamledger.schemas import FIELDS
 
 HISTORY_SCHEMA = "fingerprint string, first_crawl int, last_crawl int, crawls int, " + ", ".join(
@@ -21,7 +21,7 @@ def crawl_changes(scraped: DataFrame) -> DataFrame:
     comparisons = _crawl_sequence(scraped).frame.where("previous_crawl IS NOT NULL").selectExpr(
         "crawl_no", "previous_crawl", "stack(2, crawl_no, 'added', previous_crawl, 'removed') AS (holder, change)"
     )
-    entries = crawl_entries(align(scraped)).selectExpr("crawl_no AS holder", "fingerprint", *FIELDS)
+    entries = raw_registries(scraped).selectExpr("crawl_no AS holder", "fingerprint", *FIELDS)
     holders = F.count("*").over(Window.partitionBy("crawl_no", "fingerprint"))
     return (
         lookup_join(entries, comparisons, "holder", "inner")
@@ -38,7 +38,7 @@ def extend_history(history: DataFrame, last_merged: int | None, scraped: DataFra
     ``last_merged``, and ``scraped`` holds the rows of any number of later ones.
     """
     merged = F.lit(last_merged).cast("int")
-    listed = lookup_join(crawl_entries(align(scraped)), _crawl_sequence(scraped), "crawl_no").select(
+    listed = lookup_join(raw_registries(scraped), _crawl_sequence(scraped), "crawl_no").select(
         "fingerprint",
         F.col("crawl_no").alias("first_crawl"),
         F.col("crawl_no").alias("last_crawl"),

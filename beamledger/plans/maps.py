@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.text import fold
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import materialize
+from beamledger.operators.lineage import materialize, measure
 from beamledger.operators.polygons import bounding_boxes, cells_in_shapes, points_in_shapes
 from beamledger.operators.ranking import exact_quantiles
 
@@ -17,12 +17,13 @@ COLOUR_FRACTIONS = {"colour_low": 0.10, "colour_high": 0.99}
 
 def match_boundaries(countries: DataFrame, shapes: DataFrame) -> DataFrame:
     """Each country's ``shape_id``, by its code or else by its name, and how many ``shapes`` would have fitted."""
+    labelled = measure(shapes.select("shape_id", "iso_a3", "shape_name"))
     found = countries.withColumn("lower_name", fold("country"))
     for kind, key, shape_key in (("iso3", "country_iso3", "iso_a3"), ("name", "lower_name", "lower(shape_name)")):
-        candidates = shapes.groupBy(F.expr(shape_key).alias(key)).agg(
+        candidates = labelled.frame.groupBy(F.expr(shape_key).alias(key)).agg(
             F.expr(f"struct(min(shape_id) AS shape_id, int(count(*)) AS shapes, '{kind}' AS matched_by) AS by_{kind}")
         )
-        found = lookup_join(found, candidates, key)
+        found = lookup_join(found, labelled.bound(candidates, wider_by=labelled.widest), key)
     return (
         found.withColumn("boundary", F.coalesce("by_iso3", "by_name"))
         .select("country", "country_iso3", "boundary.*")

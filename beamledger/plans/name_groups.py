@@ -49,13 +49,15 @@ def name_families(names: DataFrame, threshold: int) -> DataFrame:
         "key", "coalesce(component, first_name) AS family"
     )
     members = lookup_join(keyed.frame, key_families, "key").withColumn("family", F.coalesce("family", "name"))
-    totals = members.groupBy("family").agg(F.expr("count(*) AS family_names"), F.expr("sum(machines) AS family_machines"))
+    totals = members.groupBy("family").agg(
+        F.expr("count(*) AS family_names"), F.expr("sum(machines) AS family_machines")
+    )
     return lookup_join(members, keyed.bound(totals), "family").drop("key")
 
 
 def group_names(
     names: DataFrame, threshold: int = SAME_NAME_SCORE, within: Sequence[str] = (), weight: str = "1"
-) -> Measured:
+) -> DataFrame:
     """Group distinct ``name`` values: add ``key``, ``leader``, ``representative`` and ``group_size``.
 
     In code-point order, a name joins the earliest leader that it is similar to, or else leads a new group.
@@ -66,12 +68,13 @@ def group_names(
     keyed = _keyed(names)
     leaders = _leaders(_first_names(keyed, within), threshold, within)
     members = lookup_join(keyed.frame, leaders, [*within, "key"]).withColumn("leader", F.coalesce("leader", "name"))
-    preference = F.struct(F.expr("NOT (name LIKE '%(%' AND name LIKE '%)%')"), F.negative(F.length(tidy("name"))), "name")
-    groups = members.withColumn("preference", preference).groupBy(*within, "leader").agg(
-        F.expr("min(preference).name AS representative"), F.expr(f"sum({weight}) AS group_size")
+    unbracketed = F.expr("NOT (name LIKE '%(%' AND name LIKE '%)%')")
+    groups = (
+        members.withColumn("preference", F.struct(unbracketed, F.negative(F.length(tidy("name"))), "name"))
+        .groupBy(*within, "leader")
+        .agg(F.expr("min(preference).name AS representative"), F.expr(f"sum({weight}) AS group_size"))
     )
-    groups = measure(keyed.bound(groups, wider_by=keyed.widest))
-    return keyed.bound(lookup_join(members, groups, [*within, "leader"]), wider_by=groups.widest)
+    return lookup_join(members, keyed.bound(groups, wider_by=keyed.widest), [*within, "leader"])
 
 
 def _keyed(names: DataFrame) -> Measured:
@@ -102,7 +105,8 @@ def _leaders(keys: Measured, threshold: int, within: Sequence[str]) -> Measured:
     terms = pairs.frame.selectExpr(
         "to_json(turn) AS token", f"stack(2, turn, '{TAKES}', later_turn, '{AVOIDS}') AS (claimant, kind)"
     ).withColumnRenamed("claimant", "turn")
-    offers = lookup_join(pairs.frame, granted_turns(pairs.bound(terms, copies=2, wider_by=pairs.widest)), "turn", "semi")
+    leading = granted_turns(pairs.bound(terms, copies=2, wider_by=pairs.widest))
+    offers = lookup_join(pairs.frame, leading, "turn", "semi")
     leaders = (
         keys.frame.select(*within, "key", "first_name")
         .union(offers.selectExpr(*within, "later_key", "element_at(turn, -1)"))

@@ -17,6 +17,10 @@ GRID = 120
 
 _SMALLEST_EXTENT_DEGREES = 1
 _X, _Y = "({} - west) * zoom", "(north - {}) * zoom"
+_SHADE = """CASE WHEN mean >= colour_high THEN 1D WHEN mean <= colour_low THEN 0.1D
+    ELSE 0.1D + 0.9D * ln(mean / colour_low) / ln(colour_high / colour_low) END"""
+_PIXEL = '<rect x="%d" y="%d" width="1" height="1" opacity="%.2f"/>'
+_CITY = '<circle cx="%d.5" cy="%d.5" r="0.8"/>'
 
 
 def map_pictures(frames: DataFrame, cells: DataFrame, points: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -25,17 +29,15 @@ def map_pictures(frames: DataFrame, cells: DataFrame, points: DataFrame, boundar
     Shading is logarithmic in mean density between the colour bounds. The view takes in the boundary and all cities.
     """
     views = measure(_views(frames, points))
-    log_share = "ln(mean / colour_low) / ln(colour_high / colour_low)"
-    shade = f"CASE WHEN mean >= colour_high THEN 1D WHEN mean <= colour_low THEN 0.1D ELSE 0.1D + 0.9D * {log_share} END"
     pixels = (
         _on_grid(lookup_join(with_cell_centres(cells), views, "shape_id", "inner"))
         .groupBy("country", "x", "y", "colour_low", "colour_high")
         .agg(F.avg("density").alias("mean"))
-        .selectExpr("country", f"""printf('<rect x="%d" y="%d" width="1" height="1" opacity="%.2f"/>', x, y, {shade}) AS tag""")
+        .select("country", F.format_string(_PIXEL, "x", "y", F.expr(_SHADE)).alias("tag"))
     )
     marks = (
         _on_grid(lookup_join(points, views, "country", "inner"))
-        .selectExpr("country", """printf('<circle cx="%d.5" cy="%d.5" r="0.8"/>', x, y) AS tag""")
+        .select("country", F.format_string(_CITY, "x", "y").alias("tag"))
         .distinct()
     )
     vertex = f"printf('%.2f %.2f', {_X.format('v.lon')}, {_Y.format('v.lat')})"
@@ -61,13 +63,12 @@ def map_pictures(frames: DataFrame, cells: DataFrame, points: DataFrame, boundar
 
 def _views(frames: DataFrame, points: DataFrame) -> DataFrame:
     """Each map's north-western corner and its ``zoom`` in pixels per degree."""
-    reach = points.groupBy("country").agg(F.expr("array(min(lon), max(lon), min(lat), max(lat)) AS reach"))
-    extents = frames.join(reach, "country").withColumns(
-        {
-            side: F.expr(f"{outermost}({side}, reach[{place}])")
-            for place, (side, outermost) in enumerate(zip(("west", "east", "south", "north"), ("least", "greatest") * 2))
-        }
+    reach = points.groupBy("country").agg(
+        F.expr("struct(min(lon) AS west, max(lon) AS east, min(lat) AS south, max(lat) AS north) AS reach")
     )
+    outermost = {"west": F.least, "east": F.greatest, "south": F.least, "north": F.greatest}
+    sides = {side: pick(side, f"reach.{side}") for side, pick in outermost.items()}
+    extents = frames.join(reach, "country").withColumns(sides)
     zoom = f"{GRID} / greatest(east - west, north - south, {_SMALLEST_EXTENT_DEGREES}) AS zoom"
     return extents.selectExpr("country", "shape_id", "west", "north", zoom, "colour_low", "colour_high")
 

@@ -33,15 +33,16 @@ ENERGY_FIGURES = ("energy_count", "energy_min", "energy_median", "energy_max")
 
 COUNTRY = ("country",)
 _LIST_ORDER = ("item", "sub_item")
+_FIRST_CODE = "min_by(item, first_row) FILTER (WHERE dimension = 'code' AND item IS NOT NULL) AS country_iso3"
 
 
 def dimension_rows(clean: DataFrame, dimensions: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Every row once per ``dimension`` in which it has a value. In 'energy' all rows count, also without one."""
+    """Every row once per ``dimension`` in which it has a value. In 'energy' and 'code' all rows count."""
     values = ", ".join(
         "'{}', string({}), string({}), double({})".format(name, *_DIMENSIONS[name]) for name in dimensions
     )
     stacked = clean.selectExpr(*carry, f"stack({len(dimensions)}, {values}) AS (dimension, item, sub_item, energy_num)")
-    return stacked.where("item IS NOT NULL OR dimension = 'energy'")
+    return stacked.where("item IS NOT NULL OR dimension IN ('energy', 'code')")
 
 
 def tally(clean: DataFrame, dimensions: Sequence[str], scope: Sequence[str] = COUNTRY) -> Measured:
@@ -60,7 +61,7 @@ def totals(tallies: Measured, scope: Sequence[str] = COUNTRY) -> DataFrame:
         tallies.frame.where("country IS NOT NULL")
         .groupBy(*scope)
         .agg(
-            F.expr("min_by(item, first_row) FILTER (WHERE dimension = 'code') AS country_iso3"),
+            F.expr(_FIRST_CODE),
             F.expr("sum(machines) FILTER (WHERE dimension = 'energy') AS machines"),
             F.expr("count_if(dimension = 'city') AS cities"),
             F.expr("count_if(dimension = 'facility') AS facilities"),
@@ -70,6 +71,12 @@ def totals(tallies: Measured, scope: Sequence[str] = COUNTRY) -> DataFrame:
     return with_energy_figures(counts, tallies, scope)
 
 
+def country_codes(tallies: Measured) -> Measured:
+    """Every ``country`` with the first ``country_iso3`` that any of its rows has."""
+    coded = tallies.frame.where("dimension = 'code' AND country IS NOT NULL")
+    return tallies.bound(coded.groupBy("country").agg(F.expr(_FIRST_CODE)))
+
+
 def with_energy_figures(groups: DataFrame, tallies: Measured, scope: Sequence[str] = COUNTRY) -> DataFrame:
     """Add the number, least, exact median and greatest of each group's energies."""
     fractions = {"energy_min": 0, "energy_median": 0.5, "energy_max": 1}
@@ -104,7 +111,8 @@ def with_nested_lists(
     )
     arrays = []
     for dimension, name in columns.items():
-        values = "e.item AS manufacturer, e.sub_item AS model" if dimension == "manufacturer_model" else "e.item AS item"
+        is_pair = dimension == "manufacturer_model"
+        values = "e.item AS manufacturer, e.sub_item AS model" if is_pair else "e.item AS item"
         entries = f"filter(coalesce(entries, array()), e -> e.dimension = '{dimension}')"
         arrays.append(f"transform({entries}, e -> struct({values}, e.machines AS machines)) AS {name}")
     return groups.join(nested, list(scope), "left").selectExpr(*groups.columns, *arrays)

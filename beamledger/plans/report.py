@@ -114,12 +114,8 @@ def text_reports(tallies: Measured, k: int = PRINTED_ROWS) -> DataFrame:
         *_printed_energies(),
     )
     lists = {dimension: f"top_{plural}" for dimension, plural in PLURALS.items()}
-    blocks = [
-        F.concat_ws(
-            "\n", F.lit(f"Top {k} {plural}"), F.expr(f"transform(top_{plural}, e -> '- ' || e.item || ': ' || e.machines)")
-        )
-        for plural in PLURALS.values()
-    ]
+    lines = "transform(top_{}, entry -> '- ' || entry.item || ': ' || entry.machines)"
+    blocks = [F.concat_ws("\n", F.lit(f"Top {k} {name}"), F.expr(lines.format(name))) for name in PLURALS.values()]
     nested = profiles.with_nested_lists(profiles.totals(tallies), profiles.top_lists(tallies, list(lists), k), lists)
     return nested.select("country", F.concat_ws("\n\n", head, *blocks).alias("report"))
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions import cells
-from beamledger.operators.lineage import computed_once, measure
+from beamledger.operators.lineage import Measured, computed_once, measure
 from beamledger.operators.ranking import first_rows, ranked, with_previous
 from beamledger.schemas import FIELDS
 
+REGISTRY_ORDER = ("country", "city", "page_id", "row_no")
+
 _WIDTH = len(FIELDS)
 _STATUS = (
     f"CASE WHEN tokens = 0 THEN 'empty' WHEN tokens < {_WIDTH} THEN 'short' "
@@ -63,11 +65,14 @@ def crawl_entries(aligned: DataFrame) -> DataFrame:
 
 
 def raw_registries(scraped: DataFrame) -> DataFrame:
-    """Every crawl's raw registry: its distinct entries, with ``sort_no`` by country, city and list order."""
-    entries = crawl_entries(align(scraped)).select("crawl_no", "fingerprint", "page_id", "row_no", *FIELDS)
-    return ranked(entries, ["crawl_no"], ["country", "city", "page_id", "row_no"], "sort_no").select(
-        "crawl_no", "fingerprint", "sort_no", "page_id", "row_no", *FIELDS
-    )
+    """Every crawl's raw registry: its distinct entries, each with the page and row that list it first."""
+    return crawl_entries(align(scraped)).select("crawl_no", "fingerprint", "page_id", "row_no", *FIELDS)
+
+
+def with_sort_no(registries: DataFrame | Measured) -> DataFrame:
+    """``raw_registries`` with each entry's place, from 1, in its crawl's sorted registry."""
+    numbered = ranked(registries, ["crawl_no"], REGISTRY_ORDER, "sort_no")
+    return numbered.select("crawl_no", "fingerprint", "sort_no", "page_id", "row_no", *FIELDS)
 
 
 def page_audit(scraped: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def page_fetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_site_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three web sources of each country's top site, as the report prints them."""
     workspace, services = _recorded(spark, data_dir)
-    found = enrichment.find_evidence(workspace, sites.top_sites(clean_rows(spark, data_dir)), services, read_pages=False)
+    largest = sites.top_sites(clean_rows(spark, data_dir))
+    found = enrichment.find_evidence(workspace, largest, services, read_pages=False)
     return evidence.source_lines(evidence.evidence_lists(found))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beamledger.jobs import mapping
 from beamledger.operators.lineage import Measured
-from beamledger.plans import geocoding, maps, replies
+from beamledger.plans import geocoding, maps, profiles, replies
 from beamledger.queries.inputs import clean_rows
 from beamledger.services.recorded import RecordedServices
 from beamledger.sources.tables import Tables
@@ -51,7 +51,7 @@ def geocode_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boundary_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's boundary shape, by its code or else by its name."""
-    countries = geocoding.country_codes(_places(spark, data_dir))
+    countries = profiles.country_codes(profiles.tally(clean_rows(spark, data_dir), ["code"])).frame
     return maps.match_boundaries(countries, Tables(spark, data_dir)["country_shapes"])
 
 
@@ -59,7 +59,7 @@ def points_outside_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached city coordinates that lie outside their own country."""
     tables, places = Tables(spark, data_dir), _places(spark, data_dir)
     shapes = tables["country_shapes"]
-    boundaries = maps.match_boundaries(geocoding.country_codes(places), shapes)
+    boundaries = maps.match_boundaries(profiles.country_codes(places).frame, shapes)
     return maps.misplaced_points(geocoding.cached_points(places, tables["geocode_cache"]), boundaries, shapes)
 
 

@@ -24,7 +24,7 @@ def cells_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's raw registry: aligned, without repeats, sorted, and saved as CSV."""
-    return ingest.ingest_scrape(Workspace(spark, data_dir))
+    return scrape.with_sort_no(ingest.ingest_scrape(Workspace(spark, data_dir)))
 
 
 def page_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

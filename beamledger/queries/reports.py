@@ -23,7 +23,9 @@ def report_run_from_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(Workspace(spark, data_dir), ReportOptions(start="scrape")).tables
 
 
-def report_run_selected(spark: SparkSession, data_dir: str, countries: Sequence[str], max_sections: int = 0) -> DataFrame:
+def report_run_selected(
+    spark: SparkSession, data_dir: str, countries: Sequence[str], max_sections: int = 0
+) -> DataFrame:
     """The sections of the requested countries, numbered in request order."""
     options = ReportOptions(countries=countries, max_sections=max_sections)
     sections = run_report(Workspace(spark, data_dir), options).sections
@@ -55,4 +57,6 @@ def country_section_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plain-text report per country, with totals and four top-ten lists."""
-    return report.text_reports(profiles.tally(clean_rows(spark, data_dir, resolve_vendors=True), report.REPORT_DIMENSIONS))
+    return report.text_reports(
+        profiles.tally(clean_rows(spark, data_dir, resolve_vendors=True), report.REPORT_DIMENSIONS)
+    )

@@ -55,7 +55,8 @@ def vendor_canon_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most similar canon name of every label, if any is similar enough."""
-    return vendors.fuzzy_matches(labels(spark, data_dir).select("label"), Canon(Tables(spark, data_dir)["vendor_canon"]))
+    canon = Canon(Tables(spark, data_dir)["vendor_canon"])
+    return vendors.fuzzy_matches(labels(spark, data_dir).select("label"), canon)
 
 
 def vendor_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def vendor_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_reply_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolver's answers for unresolved labels, each with the verdict on it."""
     workspace = Workspace(spark, data_dir)
-    resolved = cleaning.cleaner_of(workspace, RecordedServices(workspace.tables)).resolve_vendors(labels(spark, data_dir))
+    cleaner = cleaning.cleaner_of(workspace, RecordedServices(workspace.tables))
+    resolved = cleaner.resolve_vendors(labels(spark, data_dir))
     return resolved.where("method = 'reply'").select("label", "lookup", "proposal", "verdict", "vendor")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +21,10 @@ from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 
 _ATTEMPTS = "request string, http_status int, body string, replied_at timestamp"
+_ARROW_ATTEMPTS = pa.schema(
+    {"request": pa.string(), "http_status": pa.int32(), "body": pa.string(), "replied_at": pa.timestamp("us", "UTC")}
+)
+_ATTEMPTS_PER_BATCH = 200
 _TOO_MANY_REQUESTS = 429
 _IDS_PER_WAVE = 1 << 43
 
@@ -71,41 +76,41 @@ class CallJournal:
         With ``retry_failed``, requests that have only failed so far are called again as well. A task that is
         lost repeats its calls, but every attempt is logged once.
         """
-        logged = self.attempts(service)
-        pending = measure(requests.join(logged.where("http_status < 400") if retry_failed else logged, "request", "anti"))
+        done = self.attempts(service).where("http_status < 400" if retry_failed else "true")
+        pending = measure(requests.join(done, "request", "anti"))
         waves = -(-pending.rows // policy.requests_per_wave)
-        first_wave = max(self.store.folder.versions(), default=0) + 1
-        for wave in range(waves):
+        for number, wave in enumerate(range(waves), start=max(self.store.folder.versions(), default=0) + 1):
             attempts = (
                 pending.frame.where(F.pmod(F.xxhash64("request"), waves) == wave)
                 .repartition(policy.connections, "request")
                 .mapInArrow(partial(_call_all, client=client, policy=policy), _ATTEMPTS)
+                .withColumn("service", F.lit(service))
+                .withColumn("reply_id", F.monotonically_increasing_id() + number * _IDS_PER_WAVE)
             )
-            reply_id = F.monotonically_increasing_id() + (first_wave + wave) * _IDS_PER_WAVE
-            self.store.append(attempts.withColumns({"service": F.lit(service), "reply_id": reply_id}), first_wave + wave)
+            self.store.append(attempts, number)
         return self.attempts(service)
 
 
 def _call_all(batches: Iterator[pa.RecordBatch], client: Client, policy: CallPolicy) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        {"request": pa.string(), "http_status": pa.int32(), "body": pa.string(), "replied_at": pa.timestamp("us", "UTC")}
-    )
+    attempts = _paced_attempts((row for batch in batches for row in batch.to_pylist()), client, policy)
+    while some := list(islice(attempts, _ATTEMPTS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), _ARROW_ATTEMPTS)
+
+
+def _paced_attempts(rows: Iterator[dict], client: Client, policy: CallPolicy) -> Iterator[tuple]:
     interval = policy.connections / policy.calls_per_second
     next_call = time.monotonic()
-    for batch in batches:
-        attempts = []
-        for row in batch.to_pylist():
-            for retry in range(policy.retries + 1):
-                if (wait := next_call - time.monotonic()) > 0:
-                    time.sleep(wait)
-                next_call = time.monotonic() + interval
-                reply = _attempt(client, row, policy.timeout_seconds)
-                attempts.append(dict(zip(schema.names, (row["request"], reply.status, reply.body, datetime.now(UTC)))))
-                if not _may_pass(reply):
-                    break
-                backoff = policy.backoff_seconds * 2**retry if retry < policy.retries else 0
-                next_call = max(next_call, time.monotonic() + reply.retry_after_seconds + backoff)
-        yield pa.RecordBatch.from_pylist(attempts, schema)
+    for row in rows:
+        for retry in range(policy.retries + 1):
+            if (wait := next_call - time.monotonic()) > 0:
+                time.sleep(wait)
+            next_call = time.monotonic() + interval
+            reply = _attempt(client, row, policy.timeout_seconds)
+            yield row["request"], reply.status, reply.body, datetime.now(UTC)
+            if not _may_pass(reply):
+                break
+            backoff = policy.backoff_seconds * 2**retry if retry < policy.retries else 0
+            next_call = max(next_call, time.monotonic() + reply.retry_after_seconds + backoff)
 
 
 def _attempt(client: Client, row: dict, timeout_seconds: float) -> Reply:

@@ -46,7 +46,8 @@ class LiveServices:
     def from_settings(cls, workspace: Workspace, settings: Mapping[str, Mapping]) -> LiveServices:
         """Services from ``{service: {"client": client arguments, "policy": CallPolicy arguments}}``."""
         clients = {name: _CLIENTS[name](**entry.get("client", {})) for name, entry in settings.items()}
-        return cls(workspace, clients, {name: CallPolicy(**entry.get("policy", {})) for name, entry in settings.items()})
+        policies = {name: CallPolicy(**entry.get("policy", {})) for name, entry in settings.items()}
+        return cls(workspace, clients, policies)
 
     def ask(self, service: str, requests: DataFrame, choices: DataFrame | None = None) -> DataFrame:
         """Call any service for the requests that it has not had yet, and return all its attempts."""

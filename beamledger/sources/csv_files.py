@@ -34,13 +34,15 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).csv(path)
 
 
-def write_registry_csv(registry: DataFrame, path: str, order: str, partition_by: Sequence[str] = ()) -> None:
+def write_registry_csv(registry: DataFrame, path: str, order: Sequence[str], partition_by: Sequence[str] = ()) -> None:
     """Write the six fields under their standard headers; files in name order hold the rows in ``order``."""
     headed = [F.col(field).alias(header) for field, header in FIELD_HEADERS.items()]
-    write_csv(registry.orderBy(*partition_by, order).select(*partition_by, *headed), path, partition_by)
+    write_csv(registry.orderBy(*partition_by, *order).select(*partition_by, *headed), path, partition_by)
 
 
-def read_declared_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, numbered: bool = False) -> DataFrame:
+def read_declared_csv(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, numbered: bool = False
+) -> DataFrame:
     """Read the columns of ``schema`` by header name, ignoring case; absent columns are null.
 
     If ``numbered``, a column ``row_seq`` is added as in ``read_registry_csv``.

@@ -10,10 +10,12 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamledger.sources.files import exists, make_folder, qualified_uri
+from beamledger.sources.files import exists, make_folder, qualified_uri, size_of
 
 EXPORT_SCHEMA = "file_id bigint, file_name string, csv_text string"
 
+_BYTES_PER_TASK = 32 * 1024 * 1024
+
 
 def lay_out_exports(exports: DataFrame, folder: str) -> None:
     """Write each ``csv_text`` to ``<folder>/<file_id>.csv`` from the executors.
@@ -44,7 +46,9 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``file_name`` and ``csv_text`` of every file in the folder."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of registry exports at {folder}.")
-    return _identify(spark.read.text(folder, wholetext=True))
+    # Spark would give a task only a few dozen files, however small they are.
+    tasks = max(spark.sparkContext.defaultParallelism, size_of(spark, folder) // _BYTES_PER_TASK)
+    return _identify(spark.read.text(folder, wholetext=True)).coalesce(tasks)
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

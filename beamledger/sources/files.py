@@ -57,7 +57,8 @@ class VersionedFolder:
         file_system, markers = _locate(self.spark, f"{self.path}/v*/{_MARKER}")
         names = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
         versions: dict[int, str] = {}
-        for number, merged, name in sorted((int(name[1:].split("_")[0]), name.endswith(_MERGED), name) for name in names):
+        described = [(int(name[1:].split("_")[0]), name.endswith(_MERGED), name) for name in names]
+        for number, merged, name in sorted(described):
             if merged:
                 versions.clear()
             versions[number] = f"{self.path}/{name}"

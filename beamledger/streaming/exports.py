@@ -21,13 +21,12 @@ def keep_loaded_exports(workspace: Workspace, inbox: Inbox) -> dict[str, DataFra
 
     They hold the loaded rows, the overlong records, the rejected files, and a ledger with one row per file.
     """
-    no_files = exports.plan_headers(empty_table(workspace.spark, EXPORT_SCHEMA))
-    nothing = _outcomes(no_files, exports.parse_records(no_files))
+    nothing = _outcomes(exports.parse_records(exports.plan_headers(empty_table(workspace.spark, EXPORT_SCHEMA))))
     stores = {name: AppendStore(workspace.store_path(name), rows) for name, rows in nothing.items()}
+    cores = workspace.spark.sparkContext.defaultParallelism
 
     def load(files: DataFrame, batch_no: int) -> None:
-        planned = materialize(exports.plan_headers(files))
-        outcomes = _outcomes(planned, materialize(exports.parse_records(planned)))
+        outcomes = _outcomes(materialize(exports.parse_records(exports.plan_headers(files.coalesce(cores)))))
         concurrently(
             files.sparkSession, *[partial(stores[name].append, rows, batch_no) for name, rows in outcomes.items()]
         )
@@ -37,10 +36,10 @@ def keep_loaded_exports(workspace: Workspace, inbox: Inbox) -> dict[str, DataFra
     return {name: store.rows() for name, store in stores.items()}
 
 
-def _outcomes(planned: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
+def _outcomes(records: DataFrame) -> dict[str, DataFrame]:
     return {
         "export_rows": exports.loaded_rows(records),
         "quarantined_records": exports.quarantined_records(records),
-        "rejected_files": exports.rejected_files(planned),
-        "export_ledger": exports.ledger(planned, records),
+        "rejected_files": exports.rejected_files(records),
+        "export_ledger": exports.ledger(records),
     }

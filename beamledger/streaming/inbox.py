@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from beamledger.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -24,11 +28,13 @@ class Inbox:
 
     ``files_per_batch`` bounds a micro-batch, and with it the rows that one key can send to one task. Without
     ``poll_seconds`` a job works off what has arrived and returns; with it, the job keeps watching.
+    ``state_partitions`` is fixed by a stream's first run and defaults to ``spark.sql.shuffle.partitions``.
     """
 
     folder: str
     files_per_batch: int = 1_000
     poll_seconds: int | None = None
+    state_partitions: int | None = None
 
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of Parquet files that have the declared schema of an input table."""
@@ -40,7 +46,15 @@ class Inbox:
         """Run a stream. Its offsets and state stay in the workspace, so the next run goes on where this ended."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{workspace.folder}/streams/{name}").trigger(**trigger)
-        writer.start().awaitTermination()
+        # A stream copies the session's settings as it starts, so the session gets its own back at once.
+        with _STARTING:
+            usual = workspace.spark.conf.get(_SHUFFLE_PARTITIONS)
+            workspace.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                stream = writer.start()
+            finally:
+                workspace.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        stream.awaitTermination()
 
 
 def replay_table(workspace: Workspace, table: str, order: str, batches: int = REPLAY_BATCHES) -> Inbox:
@@ -50,7 +64,7 @@ def replay_table(workspace: Workspace, table: str, order: str, batches: int = RE
     files = max(workspace.spark.sparkContext.defaultParallelism, -(-batch_rows // task_rows(workspace.spark)))
     for part in parts:
         part.repartition(files).write.mode("append").parquet(folder)
-    return Inbox(folder, files)
+    return Inbox(folder, files_per_batch=files, state_partitions=files)
 
 
 def replay_exports(workspace: Workspace, batches: int = REPLAY_BATCHES) -> Inbox:

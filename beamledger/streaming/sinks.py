@@ -17,7 +17,9 @@ def upsert_store(workspace: Workspace, name: str, like: DataFrame, keys: Sequenc
     return UpsertStore(workspace.store_path(name), empty_table(workspace.spark, _declared(like)), keys)
 
 
-def upsert_aggregate(workspace: Workspace, inbox: Inbox, name: str, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_aggregate(
+    workspace: Workspace, inbox: Inbox, name: str, stream: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Run a streaming aggregate, upsert the rows that each batch changes, and return the stored table."""
     store = upsert_store(workspace, name, stream, keys)
     inbox.run(stream.writeStream.outputMode("update").foreachBatch(store.append), workspace, name)

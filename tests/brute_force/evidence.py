@@ -24,7 +24,9 @@ def page_text(data):
 
 @cache
 def newest_pages(data):
-    return {page["url"]: page for page in sorted(page_text(data), key=lambda page: (page["fetched_at"], page["fetch_id"]))}
+    return {
+        page["url"]: page for page in sorted(page_text(data), key=lambda page: (page["fetched_at"], page["fetch_id"]))
+    }
 
 
 @cache
@@ -63,7 +65,12 @@ def evidence_of(data, site):
         origin, results, pages = "cache", stored.get("results") or [], stored.get("page_texts") or []
     else:
         origin, results, pages = "fresh", links_of(data, site), pages_of(data, site)
-    lists = (("titles", results, "title"), ("links", results, "link"), ("page_urls", pages, "url"), ("page_texts", pages, "text"))
+    lists = (
+        ("titles", results, "title"),
+        ("links", results, "link"),
+        ("page_urls", pages, "url"),
+        ("page_texts", pages, "text"),
+    )
     found = {name: [(entry or {}).get(member) for entry in entries] for name, entries, member in lists}
     return {**pick(site, "country", "facility"), "site_key": key, "origin": origin, **found}
 
@@ -116,7 +123,12 @@ def page_fetch_worklist(data):
 
 def top_site_sources(data):
     return [
-        {**found, "source_no": number, "link": link, "line": f"- {'(no title)' if title is None else title}: {link or ''}"}
+        {
+            **found,
+            "source_no": number,
+            "link": link,
+            "line": f"- {'(no title)' if title is None else title}: {link or ''}",
+        }
         for found in (evidence_of(data, site) for site in site_profiles(data) if site["rank"] == 1)
         for number, (title, link) in enumerate(zip(found["titles"], found["links"][:3]), 1)
     ]
@@ -128,7 +140,9 @@ def blurb_citation_check(data):
         found = evidence_of(data, site)
         cited = Counter(re.findall(rf"\[source: ([^\]{WHITE}]+)\]", blurb_of(data, site)["blurb"] or ""))
         sources = found["links"] + found["page_urls"]
-        checks += [{**site, "url": url, "citations": count, "supported": url in sources} for url, count in cited.items()]
+        checks += [
+            {**site, "url": url, "citations": count, "supported": url in sources} for url, count in cited.items()
+        ]
     return checks
 
 
@@ -139,7 +153,9 @@ def blurb_requests(data):
         found, blurb = evidence_of(data, site), blurb_of(data, site)
         facts = {**site, "web_evidence": pick(found, "titles", "links", "page_urls", "page_texts")}
         if blurb["origin"] == "none":
-            requests.append({**blurb, "link_count": len(found["links"]), "page_count": len(found["page_urls"]), "facts": facts})
+            requests.append(
+                {**blurb, "link_count": len(found["links"]), "page_count": len(found["page_urls"]), "facts": facts}
+            )
     return requests
 
 

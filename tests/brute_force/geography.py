@@ -89,12 +89,18 @@ def decision(call):
 
 
 def geocoder_outcomes(data):
-    calls = [{**call, "request": call["request"].lower()} for call in data.service_replies if call["service"] == "geocoder"]
+    calls = [
+        {**call, "request": call["request"].lower()} for call in data.service_replies if call["service"] == "geocoder"
+    ]
     outcomes = []
     for request, own in grouped(calls, "request").items():
-        decisions = [decision(call) for call in sorted(own, key=lambda call: (call["replied_at"], call["reply_id"]))[:3]]
+        decisions = [
+            decision(call) for call in sorted(own, key=lambda call: (call["replied_at"], call["reply_id"]))[:3]
+        ]
         deciding = ({**found, "attempts": number} for number, found in enumerate(decisions, 1) if found)
-        outcomes.append({"request": request, **next(deciding, {"outcome": "failed", "attempts": len(decisions), **NOWHERE})})
+        outcomes.append(
+            {"request": request, **next(deciding, {"outcome": "failed", "attempts": len(decisions), **NOWHERE})}
+        )
     return outcomes
 
 
@@ -104,7 +110,15 @@ def geocode_cache_append(data, assisted=False):
     last = max((row["entry_seq"] for row in rows), default=0)
     for number, city in enumerate(geocode_worklist(data, assisted), last + 1):
         hit = hits.get(city["first_query"].lower()) or hits.get(city["second_query"] and city["second_query"].lower())
-        rows.append({**city, **(hit or NOWHERE), "entry_seq": number, "country_iso3": city["country_iso3"] or "", "is_new": True})
+        rows.append(
+            {
+                **city,
+                **(hit or NOWHERE),
+                "entry_seq": number,
+                "country_iso3": city["country_iso3"] or "",
+                "is_new": True,
+            }
+        )
     return rows
 
 
@@ -116,7 +130,9 @@ def geocode_cities(data, assisted=False):
         if point["lat"] is not None or not fresh:
             cities.append({**point, "origin": "stored_miss" if point["lat"] is None else "cache"})
         else:
-            cities.append({**point, **pick(fresh, "lat", "lon"), "origin": "new_miss" if fresh["lat"] is None else "service"})
+            cities.append(
+                {**point, **pick(fresh, "lat", "lon"), "origin": "new_miss" if fresh["lat"] is None else "service"}
+            )
     return cities
 
 

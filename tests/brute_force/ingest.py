@@ -196,7 +196,11 @@ def missing_values(rows):
 
 def file_quality(data):
     return [
-        {**pick(plan, "file_id"), **counts, "column_present": bool(plan.get(f"{counts['field']}_col", plan["energy_col"]))}
+        {
+            **pick(plan, "file_id"),
+            **counts,
+            "column_present": bool(plan.get(f"{counts['field']}_col", plan["energy_col"])),
+        }
         for plan in csv_header_plan(data)
         if plan["accepted"]
         for counts in missing_values(plan["rows"])

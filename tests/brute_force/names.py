@@ -207,7 +207,10 @@ def vendor_label_families(data):
 
 def vendor_fuzzy_match(data, threshold=93):
     canon = set(representatives(data).values())
-    return [dict(zip(("label", "canon", "score"), (text, *best_match(text, canon, threshold)))) for text in label_counts(data)]
+    return [
+        dict(zip(("label", "canon", "score"), (text, *best_match(text, canon, threshold))))
+        for text in label_counts(data)
+    ]
 
 
 def vendor_threshold_sweep(data):
@@ -317,13 +320,21 @@ def decision_cache_upsert(data):
         for key, value in {**store(data, name), **new}.items():
             old = store(data, name).get(key)
             change = "inserted" if old is None else "unchanged" if old == value else "updated"
-            rows.append({"cache_name": name, "cache_key": key, "cache_value": value, "old_value": old, "change": change})
+            rows.append(
+                {"cache_name": name, "cache_key": key, "cache_value": value, "old_value": old, "change": change}
+            )
     return rows
 
 
 def stale_decisions(data):
     return [
-        {"cache_name": name, "cache_key": key, "stored_value": value, "current_value": now[name], "method": now["method"]}
+        {
+            "cache_name": name,
+            "cache_key": key,
+            "stored_value": value,
+            "current_value": now[name],
+            "method": now["method"],
+        }
         for name, resolve in (("country", resolve_country), ("vendor", fixed_canon_vendor))
         for key, value in store(data, name).items()
         if (now := resolve(data, key))["method"] in ("matched", "rule", "fuzzy") and now[name] != value
@@ -343,10 +354,16 @@ def follow(pointers, name):
 
 def decision_chains(data):
     ends = {key: follow(store(data, "vendor"), key) for key in store(data, "vendor")}
-    return [{"cache_key": k, "final_name": end, "hops": hops, "circular": end is None} for k, (end, hops) in ends.items()]
+    return [
+        {"cache_key": k, "final_name": end, "hops": hops, "circular": end is None} for k, (end, hops) in ends.items()
+    ]
 
 
 def stores_json_roundtrip(data):
-    entries = [("cache", name, *entry) for name in grouped(data.cache_entries, "cache_name") for entry in store(data, name).items()]
+    entries = [
+        ("cache", name, *entry)
+        for name in grouped(data.cache_entries, "cache_name")
+        for entry in store(data, name).items()
+    ]
     entries += [("canon", "canon", name, None) for name in grouped(data.vendor_canon, "canon")]
     return [dict(zip(("kind", "store_name", "entry_key", "entry_value"), entry)) for entry in entries]

@@ -82,7 +82,9 @@ def totals(rows):
 
 def by_energies(rows):
     ordered = sorted(totals(rows), key=lambda row: (-row["energy_count"], row["country"]))
-    return [{"rank": rank, "item": row["country"], **pick(row, "country", *ENERGY)} for rank, row in enumerate(ordered, 1)]
+    return [
+        {"rank": rank, "item": row["country"], **pick(row, "country", *ENERGY)} for rank, row in enumerate(ordered, 1)
+    ]
 
 
 def top_countries(data):
@@ -187,7 +189,9 @@ def facility_name_merge(data):
         counts = Counter(row["facility"] for row in rows if None not in (country, city, row["facility"]))
         for name, (group, representative) in names.name_groups(counts).items():
             sizes = {"machines": counts[name], "group_machines": sum(map(counts.get, group))}
-            merged.append({"country": country, "city": city, "facility": name, "representative": representative, **sizes})
+            merged.append(
+                {"country": country, "city": city, "facility": name, "representative": representative, **sizes}
+            )
     return merged
 
 
@@ -206,7 +210,9 @@ def world_tables(rows):
         "top_manufacturers": toplist(rows, "manufacturer"),
         "energy_by_country": by_energies(rows),
     }
-    return [{**NO_FIGURES, "section": name, "scope": "world", **row} for name, table in tables.items() for row in table[:10]]
+    return [
+        {**NO_FIGURES, "section": name, "scope": "world", **row} for name, table in tables.items() for row in table[:10]
+    ]
 
 
 def section(scope, rows):

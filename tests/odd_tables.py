@@ -19,7 +19,9 @@ RESULT = pa.struct({"title": TEXT, "link": TEXT, "snippet": TEXT, "pos": INT})
 RINGS = pa.list_(pa.list_(pa.struct({"lon": DOUBLE, "lat": DOUBLE})))
 COLUMNS = {
     "registry_raw": dict(row_seq=LONG, **dict.fromkeys(FIELDS, TEXT)),
-    "scraped_rows": dict(page_id=LONG, row_no=INT, crawl_no=INT, fetched_at=TIME, received_at=TIME, cells=pa.list_(TEXT)),
+    "scraped_rows": dict(
+        page_id=LONG, row_no=INT, crawl_no=INT, fetched_at=TIME, received_at=TIME, cells=pa.list_(TEXT)
+    ),
     "registry_files": dict(file_id=LONG, file_name=TEXT, csv_text=TEXT, exported_at=TIME),
     "country_names": dict(iso3=TEXT, name_short=TEXT, aliases=pa.list_(TEXT), name_regex=TEXT),
     "vendor_canon": dict(canon=TEXT),
@@ -28,7 +30,9 @@ COLUMNS = {
         entry_seq=LONG, country_iso3=TEXT, country=TEXT, city=TEXT, lat=DOUBLE, lon=DOUBLE, display_name=TEXT
     ),
     "service_replies": dict(reply_id=LONG, service=TEXT, request=TEXT, http_status=INT, body=TEXT, replied_at=TIME),
-    "search_replies": dict(search_id=LONG, query_text=TEXT, http_status=INT, organic=pa.list_(RESULT), searched_at=TIME),
+    "search_replies": dict(
+        search_id=LONG, query_text=TEXT, http_status=INT, organic=pa.list_(RESULT), searched_at=TIME
+    ),
     "site_pages": dict(fetch_id=LONG, url=TEXT, http_status=INT, html=TEXT, fetched_at=TIME),
     "country_shapes": dict(shape_id=LONG, iso_a3=TEXT, shape_name=TEXT, rings=RINGS),
     "density_strips": dict(strip_id=LONG, grid_row=INT, first_col=INT, densities=pa.list_(pa.float32())),
@@ -43,7 +47,9 @@ CITIES = ["Avel", "AVEL", "Port  Brin", "Corr", "Dessau am See", "東京", "Esk"
 FACILITIES = ["Central Imaging Hospital", "Central Imaging Hospitall", "Hospital, Central Imaging (CIH)", "A|B", "???"]
 FACILITIES += ["Centrall Imaging Hospitalll", 'Clinic "Nord", Unit\r\n2', "The Group", "𝒳 Lab", "ｚ Lab", "back\\slash"]
 ENERGIES = ["18", "16-18.5 MeV", "18,5", "-5", "1e3", "variable", "0.0001", "9.6", "9.7", "250000000 keV", "30/70"]
-RULED = ["Rossatom", "ASCI", "The ACSI", "CTI Molecular", "Alcen", "ABT", "Rabcs", "Beam LBT", "Corporation for Cyclotrons"]
+RULED = [
+    "Rossatom", "ASCI", "The ACSI", "CTI Molecular", "Alcen", "ABT", "Rabcs", "Beam LBT", "Corporation for Cyclotrons"
+]
 RULED += ["Scanditronix-Negative-Ion", "Scanditronx", "Sumotomo Heavy Industries, Ltd.", "Cyclotron Advancd"]
 UNRULED = ["-", "Foo Inc. ,", "GE Healthcare", "Systems Ltd", "Ion (a very long aside of many words) S.A.", "Ионотрон"]
 LINKS = [f"https://site{number}.example/" for number in range(9)]
@@ -83,7 +89,9 @@ def odd_tables(seed=1):
     rng = random.Random(seed)
     vendors = near_names(rng, ["Delorin Beamworks", "Kestrapol Vacuum Labs", "Ostrel Magnetics"], 45)
     registry = _registry(rng, vendors)
-    sites = [(country, facility, city) for country in ("Arland", "Borvia") for facility in FACILITIES for city in CITIES]
+    sites = [
+        (country, facility, city) for country in ("Arland", "Borvia") for facility in FACILITIES for city in CITIES
+    ]
     return {
         "registry_raw": _numbered(rng, registry),
         "scraped_rows": _scraped_rows(rng, registry),
@@ -135,8 +143,12 @@ def _registry(rng, vendors):
     choices = (COUNTRIES, CITIES, FACILITIES, [*vendors, *RULED, *UNRULED], ["M-18", "m 18", "Zeta 9", "Q7"], ENERGIES)
     rows = [tuple(rng.choice(MISSING if rng.random() < 0.08 else values) for values in choices) for _ in range(400)]
     copies = [("Arland", "Avel", FACILITIES[0], "Siemens", "M-18", "18")] * 200
-    many_cities = [("Arland", f"Town {number}", f"Post {number}", f"Maker {number * 37}", None, "7") for number in range(25)]
-    return [*rows, *copies, *many_cities, ("Voidia", *[None] * 5), ("Solo", None, "Outpost", "-", None, "x"), (None,) * 6]
+    many_cities = [
+        ("Arland", f"Town {number}", f"Post {number}", f"Maker {number * 37}", None, "7") for number in range(25)
+    ]
+    return [
+        *rows, *copies, *many_cities, ("Voidia", *[None] * 5), ("Solo", None, "Outpost", "-", None, "x"), (None,) * 6
+    ]
 
 
 def _scraped_rows(rng, registry):
@@ -169,8 +181,10 @@ def _scraped_rows(rng, registry):
 def _exports():
     standard = "Country,City,Facility,Manufacturer,Model,Proton energy (MeV)\n"
     return [
-        standard + 'Arland,Avel,"Clinic ""Nord"", Unit\r\n2",back\\slash, M-18 ,16-18\n\nBorvia,N/A\na,b,c,d,e,f,g\n,,,,,\n',
-        f'{BOM}"Member State",Nation,"Site, name", CITY{NO_BREAK},city,Energy (MeV)\r\nArland,x,y,z,東京,"9,6"\r\n\r\n""\r\n \r\nMu',
+        standard + 'Arland,Avel,"Clinic ""Nord"", Unit\r\n2",back\\slash, M-18 ,16-18\n\n'
+        "Borvia,N/A\na,b,c,d,e,f,g\n,,,,,\n",
+        f'{BOM}"Member State",Nation,"Site, name", CITY{NO_BREAK},city,Energy (MeV)\r\n'
+        'Arland,x,y,z,東京,"9,6"\r\n\r\n""\r\n \r\nMu',
         "City,Model\nAvel,Q7\nAvel,Q7,extra\n",
         "",
         BOM,
@@ -181,7 +195,9 @@ def _exports():
 
 
 def _cache_entries(rng, vendors, sites):
-    countries = [("Arlnd", "Borvia"), ("Arlnd", "Republic of Arland"), ("Arland", "Stale"), ("Mu", " Borvia "), ("Blankia", " ")]
+    countries = [
+        ("Arlnd", "Borvia"), ("Arlnd", "Republic of Arland"), ("Arland", "Stale"), ("Mu", " Borvia "), ("Blankia", " ")
+    ]
     entries = [("country", *entry) for entry in [*countries, ("dubai", "Dubai"), ("ARL", "Arland")]]
     entries += [("vendor", rng.choice(vendors), rng.choice(vendors)) for _ in range(14)]
     chains = [*zip("abcdefg", "bcdefgh"), ("x", "y"), ("y", "x"), ("w", "x"), ("s", "s"), ("r", "s")]
@@ -201,33 +217,52 @@ def _blurb_key(site):
 
 
 def _geocodes(rng):
-    keys = [("ARL", "Arland"), (" arl ", None), ("", "ARLAND"), ("BOR", "x"), (None, f"{NO_BREAK}borvia"), (None, "Lemuria")]
-    points = [(1.0, 8.0), (5.0, 5.0), (25.0, 2.0), (2.0, 25.0), (None, None), (math.nan, 1.0), (1.0, None), (-95.0, 400.0)]
+    keys = [
+        ("ARL", "Arland"), (" arl ", None), ("", "ARLAND"), ("BOR", "x"), (None, f"{NO_BREAK}borvia"), (None, "Lemuria")
+    ]
+    points = [
+        (1.0, 8.0), (5.0, 5.0), (25.0, 2.0), (2.0, 25.0), (None, None), (math.nan, 1.0), (1.0, None), (-95.0, 400.0)
+    ]
     cities = [*CITIES[:6], " avel", "", None]
     names = ["", None, ' a, "b"\r\nc ']
     return [(*rng.choice(keys), rng.choice(cities), *rng.choice(points), rng.choice(names)) for _ in range(40)]
 
 
 def _replies(rng, vendors, sites):
-    replies = [("country", *pair) for pair in [("Arlnad", " \"'Republic of Arland'\"\n"), ("Cessia", "Cessia"), ("Brvia", "")] * 2]
-    replies += [("country", "Arland", "Borvia"), ("country", "Lemuria", None), ("vendor", "Foo Inc.", " "), ("other", "q", "a")]
+    replies = [
+        ("country", *pair)
+        for pair in [("Arlnad", " \"'Republic of Arland'\"\n"), ("Cessia", "Cessia"), ("Brvia", "")] * 2
+    ]
+    replies += [
+        ("country", "Arland", "Borvia"), ("country", "Lemuria", None), ("vendor", "Foo Inc.", " "), ("other", "q", "a")
+    ]
     for number, label in enumerate(vendors):
-        answer = rng.choice([rng.choice(vendors), rng.choice(vendors), vendors[number - 3], "Sumitomo", "Brand New Works."])
+        answer = rng.choice(
+            [rng.choice(vendors), rng.choice(vendors), vendors[number - 3], "Sumitomo", "Brand New Works."]
+        )
         replies.append(("vendor", label, rng.choice(["{}", "{}", '"{}"', " NEW: {}\n", "new:{}"]).format(answer)))
-    places = [f"{city}, {country}" for city in CITIES for country in ("Arland", "ARL", "BOR", "north cessia", "Lemuria")]
+    places = [
+        f"{city}, {country}" for city in CITIES for country in ("Arland", "ARL", "BOR", "north cessia", "Lemuria")
+    ]
     replies += [("geocoder", place, rng.choice(GEOCODER_BODIES)) for place in places for _ in range(rng.randrange(5))]
-    cited = f"It is large [source: {LINKS[0]}]. It is old [source: {LINKS[1]}] [source: {LINKS[1]}] [Source: x] [source: a b]. "
+    cited = f"It is large [source: {LINKS[0]}]. It is old [source: {LINKS[1]}] [source: {LINKS[1]}] "
+    cited += "[Source: x] [source: a b]. "
     blurbs = [cited, cited * 3, cited * 30, "𝒳" * 1801, "y" * 1800, f"{EM_SPACE}\n"]
     return replies + [("blurb", _blurb_key(site), rng.choice(blurbs)) for site in sites]
 
 
 def _searches(rng, sites):
     def organic():
-        results = [{"title": rng.choice([None, "Title"]), "link": link, "snippet": None, "pos": 9} for link in [*LINKS, "", None]]
+        results = [
+            {"title": rng.choice([None, "Title"]), "link": link, "snippet": None, "pos": 9}
+            for link in [*LINKS, "", None]
+        ]
         return rng.choice([None, *[rng.choices([*results, None], k=size) for size in (0, 2, 4, 8)]])
 
     topics = ("radiopharmacy", "cyclotron", "cyclotron", "PET radiopharmaceuticals")
-    return [(f'"{facility}" {topic} {city} {country}', organic()) for country, facility, city in sites for topic in topics]
+    return [
+        (f'"{facility}" {topic} {city} {country}', organic()) for country, facility, city in sites for topic in topics
+    ]
 
 
 def _shapes():
@@ -247,6 +282,11 @@ def _shapes():
 def _strips(rng):
     values = [0.5, 2.25, 2.25, 7.1, 0.0, -9999.0, None, math.nan, math.inf]
     return [
-        (number, rng.randrange(9500, 10900), rng.randrange(21400, 25300), rng.choices([*values, number + 0.1], k=length))
+        (
+            number,
+            rng.randrange(9500, 10900),
+            rng.randrange(21400, 25300),
+            rng.choices([*values, number + 0.1], k=length),
+        )
         for number, length in enumerate([64] * 80 + [0, 1, 5000])
     ]

@@ -22,7 +22,15 @@ def wide(tmp_path_factory):
     """The odd tables with so many more cities, sites and energies that the summaries have to compress."""
     tables = odd_tables()
     tables["registry_raw"] += [
-        (10_000 + n, "Arland", f"City {n % 9_000}", f"Site {n if n % 4 else n % 400}", None, f"M{n % 700}", f"{n**2 % 9973}.5")
+        (
+            10_000 + n,
+            "Arland",
+            f"City {n % 9_000}",
+            f"Site {n if n % 4 else n % 400}",
+            None,
+            f"M{n % 700}",
+            f"{n**2 % 9973}.5",
+        )
         for n in range(30_000)
     ]
     return Data(write_tables(tmp_path_factory.mktemp("wide"), tables))
@@ -50,7 +58,9 @@ def test_energy_quartiles_are_within_one_percent_in_rank(spark, wide):
     assert sorted(row["country"] for row in estimates) == sorted(machines)
     for row in estimates:
         energies = [machine["energy_num"] for machine in machines[row["country"]]]
-        assert (row["energy_count"], row["energy_min"], row["energy_max"]) == (len(energies), min(energies), max(energies))
+        assert (
+            row["energy_count"], row["energy_min"], row["energy_max"]
+        ) == (len(energies), min(energies), max(energies))
         for percent in (25, 50, 75):
             assert_near_quantile(row[f"q{percent}"], energies, percent / 100, 0.01)
 
@@ -101,7 +111,9 @@ def test_energy_estimates_never_see_held_out_energies(spark, tmp_path):
 def test_repaired_rows_keep_their_tokens_around_the_gap(workspace, odd):
     predicted = {(row.page_id, row.row_no): row for row in repair_short_rows(workspace).collect()}
     aligned = {(row["page_id"], row["row_no"]): row for row in ingest.cells_aligned(odd)}
-    held_out = {key: 1 + key[1] % 6 for key, row in aligned.items() if row["tokens"] == 6 and row["fingerprint"][0] in "012"}
+    held_out = {
+        key: 1 + key[1] % 6 for key, row in aligned.items() if row["tokens"] == 6 and row["fingerprint"][0] in "012"
+    }
     short = {key: None for key, row in aligned.items() if row["tokens"] == 5}
     assert {key: row.removed_field for key, row in predicted.items()} == held_out | short
     repaired = workspace.load("repaired_rows").collect()
@@ -127,7 +139,9 @@ def test_vendor_suggestions_do_not_depend_on_held_out_pairings(workspace, spark,
     shuffled = dict(zip(labels, map(held_out.get, labels[1:] + labels[:1])))
     assert shuffled != held_out
     tables = odd_tables()
-    tables["cache_entries"] = [(seq, name, key, shuffled.get(key, value)) for seq, name, key, value in tables["cache_entries"]]
+    tables["cache_entries"] = [
+        (seq, name, key, shuffled.get(key, value)) for seq, name, key, value in tables["cache_entries"]
+    ]
     again = suggest_vendors(Workspace(spark, write_tables(tmp_path, tables)))
     assert_same_rows(again.drop("decided"), suggestions)
 

@@ -39,7 +39,15 @@ def test_placeholders_become_null(spark):
 
 
 def test_energy_is_the_greatest_number(spark):
-    examples = {"16-18.5 MeV": 18.5, "30/70": 70.0, "18,5": 18.0, "-5": 5.0, "1e3": 3.0, "1.2.30": 30.0, "variable": None}
+    examples = {
+        "16-18.5 MeV": 18.5,
+        "30/70": 70.0,
+        "18,5": 18.0,
+        "-5": 5.0,
+        "1e3": 3.0,
+        "1.2.30": 30.0,
+        "variable": None,
+    }
     assert_gives(spark, numbers.greatest_number("x"), examples)
 
 
@@ -57,9 +65,13 @@ def test_long_text_is_cut_at_a_word(spark):
 
 def test_vendor_keys_and_rules(spark):
     assert_gives(spark, names.tidy("x"), {"Foo Inc. ,": "Foo Inc.", "  GE   Healthcare ;": "GE Healthcare", "-": ""})
-    assert_gives(spark, names.strong_key("x"), {"Ionetix S.A.": "ionetix s a", "Systems Ltd": "", "Énergie (EN) AG": "énergie"})
+    assert_gives(
+        spark, names.strong_key("x"), {"Ionetix S.A.": "ionetix s a", "Systems Ltd": "", "Énergie (EN) AG": "énergie"}
+    )
     rule_no = names.alias_rule_no("x", "x")
-    assert_gives(spark, rule_no, {"best cyclotron corporation": 5, "cyclotron corporation": 7, "cti lab": 3, "acti": None})
+    assert_gives(
+        spark, rule_no, {"best cyclotron corporation": 5, "cyclotron corporation": 7, "cti lab": 3, "acti": None}
+    )
 
 
 def test_keys_of_jumbled_names(spark):
@@ -70,14 +82,32 @@ def test_keys_of_jumbled_names(spark):
 
 
 def test_scores(spark):
-    assert_gives(spark, score("x", F.lit("scanditronix")), {"scanditronics": 88.0, "scanditronix": 100.0, "": 0.0, None: 0.0})
+    assert_gives(
+        spark, score("x", F.lit("scanditronix")), {"scanditronics": 88.0, "scanditronix": 100.0, "": 0.0, None: 0.0}
+    )
     texts = jumbles("ab医𝒳 ", 400, 80)
     for first, second in zip(texts, texts[1:]):
         assert common_subsequence_length(first, second) == slow_names.common_length(first, second)
 
 
 def test_tokens_of_jumbled_cells(spark):
-    parts = ["City", "MODEL", "proton", "energy", "Proton energy", "(MeV)", " ", " ", EM_SPACE, ":", "-", "\t", "\r\n", "x", "\x85"]
+    parts = [
+        "City",
+        "MODEL",
+        "proton",
+        "energy",
+        "Proton energy",
+        "(MeV)",
+        " ",
+        " ",
+        EM_SPACE,
+        ":",
+        "-",
+        "\t",
+        "\r\n",
+        "x",
+        "\x85",
+    ]
     rows = [[cell, None, "last"] for cell in jumbles(parts, 4000)] + [None, []]
     found = evaluate(spark, F.arrays_zip(cells.tokens("x"), cells.cut_prefixes("x")), rows, "array<string>")
     assert [[(token, prefix != "") for token, prefix in row] for row in found] == list(map(ingest.row_tokens, rows))
@@ -89,12 +119,22 @@ def test_a_leading_row_number_wins_a_tie_against_a_whole_energy(spark):
 
 
 def test_text_of_jumbled_html(spark):
-    pages = jumbles(["<", ">", "<script", "</SCRIPT>", "<style>", "</style>", "<br", "/", "</p", " ", "\n", NO_BREAK, "a"])
+    pages = jumbles(
+        ["<", ">", "<script", "</SCRIPT>", "<style>", "</style>", "<br", "/", "</p", " ", "\n", NO_BREAK, "a"]
+    )
     assert evaluate(spark, markup.html_text("x"), pages) == list(map(evidence.plain_text, pages))
 
 
 def test_only_whole_well_formed_json_is_read(spark):
-    examples = {' {"a": [1]}\n': '{"a":[1]}', "{} x": None, "{}]": None, '{},"x"]': None, "[{}]": None, "{'a': 1}": None, "": None}
+    examples = {
+        ' {"a": [1]}\n': '{"a":[1]}',
+        "{} x": None,
+        "{}]": None,
+        '{},"x"]': None,
+        "[{}]": None,
+        "{'a': 1}": None,
+        "": None,
+    }
     assert_gives(spark, F.to_json(markup.strict_json("x", "{")), examples)
 
 
@@ -108,5 +148,7 @@ def test_csv_text_reads_back_what_a_csv_writer_wrote(spark):
         csv.writer(buffer, lineterminator="\n" if number % 2 else "\r\n", quoting=quoting).writerows(records)
         return buffer.getvalue()
 
-    parsed = F.transform(markup.csv_records("x"), lambda record: F.transform(markup.csv_fields(record), markup.csv_value))
+    parsed = F.transform(
+        markup.csv_records("x"), lambda record: F.transform(markup.csv_fields(record), markup.csv_value)
+    )
     assert evaluate(spark, parsed, [written(*file) for file in enumerate(files)]) == files

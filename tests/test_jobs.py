@@ -42,18 +42,24 @@ class WatchedServices(RecordedServices):
 def test_a_first_run_needs_no_stores_and_only_a_country_column(spark, tmp_path):
     folder = write_tables(tmp_path, {"country_names": odd_tables()["country_names"]})
     workspace = Workspace(spark, folder, tmp_path / "work")
-    raw = spark.createDataFrame([("arland", "Siemens", "18"), ("BOR", "ABT", "16-18")], ["Nation", "Manufacturer", "Energy (MeV)"])
+    raw = spark.createDataFrame(
+        [("arland", "Siemens", "18"), ("BOR", "ABT", "16-18")], ["Nation", "Manufacturer", "Energy (MeV)"]
+    )
     shown = ("country", "country_iso3", "city", "manufacturer", "manufacturer_raw", "energy_num")
 
     assert list(map(tuple, cleaning.clean_registry(workspace, raw).orderBy("row_seq").select(*shown).collect())) == [
         ("Arland", "ARL", None, "Siemens Healthineers", "Siemens", 18.0),
         ("Borvia", "BOR", None, "Best Cyclotron Systems (BCS)", "ABT", 18.0),
     ]
-    assert {row.canon for row in json_stores.read_canon(spark, workspace.location("canon")).collect()} == set(names.VENDORS)
+    assert {
+        row.canon for row in json_stores.read_canon(spark, workspace.location("canon")).collect()
+    } == set(names.VENDORS)
     assert {row.cache_key for row in workspace.decisions.rows().collect()} == {"Siemens", "ABT"}
 
     unresolved = cleaning.clean_registry(workspace, raw, resolve_countries=False, resolve_vendors=False)
-    assert tuple(unresolved.orderBy("row_seq").select(*shown).first()) == ("arland", None, None, "Siemens", "Siemens", 18.0)
+    assert tuple(
+        unresolved.orderBy("row_seq").select(*shown).first()
+    ) == ("arland", None, None, "Siemens", "Siemens", 18.0)
     assert spark.read.csv(workspace.location("clean_csv"), header=True).count() == 2
 
 
@@ -63,7 +69,9 @@ def test_the_resolver_is_asked_once_per_open_value_and_not_again_once_it_has_ans
     again = cleaning.update_decisions(workspace, second)
 
     resolved = {"country": names.country_resolve(odd), "vendor": names.vendor_resolve(odd)}
-    unsettled = {(service, row["lookup"]) for service in resolved for row in resolved[service] if row["method"] == "raw"}
+    unsettled = {
+        (service, row["lookup"]) for service in resolved for row in resolved[service] if row["method"] == "raw"
+    }
     assert sorted(first.asked) == sorted(unsettled)
     assert set(second.asked) == {(row["service"], row["request"]) for row in names.resolver_requests(odd)}
     assert_same_rows(again.drop("old_value"), [{**row, "change": "unchanged"} for row in stored])
@@ -101,7 +109,9 @@ def test_loading_exports_reports_what_it_sets_aside(workspace, tmp_path):
         ingest.load_exports(workspace, f"{tmp_path}/ex ports")
     lay_out_exports(workspace.tables["registry_files"], f"{tmp_path}/ex ports")
     ingest.load_exports(workspace, f"{tmp_path}/ex ports")
-    assert rows_of(workspace.load("quarantined_records")) == [{"file_id": -1, "record_no": 3, "record": "a,b,c,d,e,f,g"}]
+    assert rows_of(workspace.load("quarantined_records")) == [
+        {"file_id": -1, "record_no": 3, "record": "a,b,c,d,e,f,g"}
+    ]
     messages = {row.file_id: row.message for row in workspace.load("rejected_files").collect()}
     assert messages.keys() == {1, 2, 3} and messages[1].endswith('["City","Model"]')
 
@@ -110,7 +120,9 @@ def test_stored_evidence_spares_the_searches(workspace, spark, odd):
     sites = all_sites(clean_rows(spark, odd.folder))
     first, second = WatchedServices(workspace.tables), WatchedServices(workspace.tables)
     gathered = rows_of(enrichment.gather_evidence(workspace, sites, first))
-    assert_same_rows(enrichment.gather_evidence(workspace, sites, second), [{**row, "origin": "cache"} for row in gathered])
+    assert_same_rows(
+        enrichment.gather_evidence(workspace, sites, second), [{**row, "origin": "cache"} for row in gathered]
+    )
     fresh = {row["site_key"] for row in gathered if row["origin"] == "fresh"}
     needed = {("search", row["query_text"]) for row in evidence.site_search_queries(odd) if row["site_key"] in fresh}
     assert sorted(first.asked) == sorted(needed)
@@ -120,16 +132,24 @@ def test_stored_evidence_spares_the_searches(workspace, spark, odd):
 def test_a_compacted_geocode_cache_answers_like_the_whole(workspace, spark, odd):
     smaller = compact(workspace.geocodes.rows()).drop("first_by_iso3", "first_by_name")
     assert smaller.count() < len(odd.geocode_cache)
-    assert_same_rows(cached_points(place_tallies(clean_rows(spark, odd.folder)), smaller), geography.city_points_cached(odd))
+    assert_same_rows(
+        cached_points(place_tallies(clean_rows(spark, odd.folder)), smaller), geography.city_points_cached(odd)
+    )
 
 
 def test_stores_can_be_imported_and_exported(workspace, tmp_path):
-    files = {"vendor": '{"Alcen": "Imported"}', "canon": '["Imported"]', "geocodes": "Country,City,lat,lon\nMu,Z,1,2\nMu,A,,\n"}
+    files = {
+        "vendor": '{"Alcen": "Imported"}',
+        "canon": '["Imported"]',
+        "geocodes": "Country,City,lat,lon\nMu,Z,1,2\nMu,A,,\n",
+    }
     for kind, text in files.items():
         (tmp_path / kind).write_text(text)
     exchange.import_stores(workspace, {kind: f"{tmp_path}/{kind}" for kind in files})
     caches, canon = exchange.export_stores(workspace)
-    assert json_stores.read_caches(workspace.spark, caches).where("cache_key = 'Alcen'").collect() == [("vendor", "Alcen", "Imported")]
+    assert json_stores.read_caches(workspace.spark, caches).where("cache_key = 'Alcen'").collect() == [
+        ("vendor", "Alcen", "Imported")
+    ]
     assert ("Imported",) in json_stores.read_canon(workspace.spark, canon).collect()
     appended = workspace.geocodes.rows().orderBy("entry_seq").drop("entry_seq").tail(2)
     assert appended == [(None, "Mu", "Z", 1.0, 2.0, None), (None, "Mu", "A", None, None, None)]
@@ -156,7 +176,11 @@ def test_a_full_report_run_twice_doubles_nothing_and_prints_maps_and_sources(wor
         shading, _, marks = ElementTree.fromstring(picture.svg)
         assert len(shading) == picture.shaded_pixels and bool(len(shading)) == bool(frames[picture.country]["cells"])
         assert 0 < len(marks) == picture.city_marks <= frames[picture.country]["points"]
-        assert all(0 <= int(pixel.get(axis)) < 120 and 0.1 <= float(pixel.get("opacity")) <= 1 for pixel in shading for axis in "xy")
+        assert all(
+            0 <= int(pixel.get(axis)) < 120 and 0.1 <= float(pixel.get("opacity")) <= 1
+            for pixel in shading
+            for axis in "xy"
+        )
 
 
 def test_a_report_restarts_from_the_saved_crawls(workspace, odd):

@@ -153,10 +153,9 @@ def test_similarity_join_refuses_a_threshold_that_it_cannot_serve(spark):
 
 def test_claims_are_settled_as_if_heard_one_by_one(either):
     rng = random.Random(0)
+    sizes = {AVOIDS: [0, 1, 2], NEEDS: [0, 0, 1], TAKES: [1, 2]}
     claims = [
-        {kind: {f"t{rng.randrange(60)}" for _ in range(rng.choice(sizes))} for kind, sizes in
-         ((AVOIDS, [0, 1, 2]), (NEEDS, [0, 0, 1]), (TAKES, [1, 2]))}
-        for _ in range(70)
+        {kind: {f"t{rng.randrange(60)}" for _ in range(rng.choice(sizes[kind]))} for kind in sizes} for _ in range(70)
     ]
     claims += [{AVOIDS: {f"link{number - 1}"}, NEEDS: set(), TAKES: {f"link{number}"}} for number in range(70)]
     taken, expected = set(), []
@@ -164,14 +163,18 @@ def test_claims_are_settled_as_if_heard_one_by_one(either):
         if not claim[AVOIDS] & taken and claim[NEEDS] <= taken:
             taken |= claim[TAKES]
             expected.append(turn)
-    rows = [([f"{turn:03d}"], kind, token) for turn, claim in enumerate(claims) for kind in claim for token in claim[kind]]
+    rows = [
+        ([f"{turn:03d}"], kind, token) for turn, claim in enumerate(claims) for kind in claim for token in claim[kind]
+    ]
     granted = granted_turns(either.createDataFrame(rows, "turn array<string>, kind string, token string"))
     assert sorted(int(row.turn[0]) for row in granted.frame.collect()) == expected
 
 
 def test_chains_of_any_length_and_circles(either):
     pointers = {f"n{number}": f"n{number + 1}" for number in range(70)}
-    pointers |= {f"c{number}": f"c{(number + 1) % 4}" for number in range(4)} | {"into": "c0", "self": "self", "s": "self"}
+    pointers |= {
+        f"c{number}": f"c{(number + 1) % 4}" for number in range(4)
+    } | {"into": "c0", "self": "self", "s": "self"}
     pointers |= {f"fan{number}": "n3" for number in range(100)}
     found = chain_ends(either.createDataFrame(list(pointers.items()), "node string, target string"))
     assert tuples(found) == sorted(((node, *follow(pointers, node)) for node in pointers), key=repr)

@@ -41,7 +41,9 @@ def test_only_failures_that_may_pass_are_retried_and_with_growing_pauses(workspa
         return Reply({"gone": 404, "broken": 500}.get(row["request"], 200), str(timeout_seconds))
 
     policy = CallPolicy(calls_per_second=1000, connections=2, timeout_seconds=7, backoff_seconds=0.1)
-    log = CallJournal(workspace).work_off("page", requests(workspace, "fine", "busy", "gone", "broken", "slow"), client, policy)
+    log = CallJournal(workspace).work_off(
+        "page", requests(workspace, "fine", "busy", "gone", "broken", "slow"), client, policy
+    )
     attempts = grouped(rows_of(log.orderBy("reply_id")), "request")
     statuses = {request: [attempt["http_status"] for attempt in own] for request, own in attempts.items()}
     assert statuses == {"fine": [200], "busy": [429, 200], "gone": [404], "broken": [500] * 3, "slow": [None] * 3}
@@ -52,7 +54,9 @@ def test_only_failures_that_may_pass_are_retried_and_with_growing_pauses(workspa
 
 def test_all_connections_together_keep_to_the_rate(workspace):
     policy = CallPolicy(calls_per_second=20, connections=4)
-    log = CallJournal(workspace).work_off("page", requests(workspace, *map(str, range(28))), lambda *_: Reply(200), policy)
+    log = CallJournal(workspace).work_off(
+        "page", requests(workspace, *map(str, range(28))), lambda *_: Reply(200), policy
+    )
     assert sum(seconds_between(rows_of(log.orderBy("replied_at")))) >= (28 - 4) / 20 - 0.01
 
 
@@ -78,13 +82,19 @@ def test_a_restart_calls_only_what_the_journal_lacks(workspace):
 
 
 def test_the_backlog_holds_what_is_open_and_tracks_its_progress(workspace, odd):
-    services = LiveServices(workspace, {"page": lambda *_: Reply(200, "<p>"), "vendor": lambda *_: Reply(403)}, {"page": HURRIED, "vendor": HURRIED})
+    services = LiveServices(
+        workspace,
+        {"page": lambda *_: Reply(200, "<p>"), "vendor": lambda *_: Reply(403)},
+        {"page": HURRIED, "vendor": HURRIED},
+    )
     progress = grouped(rows_of(work_off_backlog(workspace, list_backlog(workspace), services)), "service")
     listed = {service: {row["request"] for row in rows} for service, rows in progress.items()}
     assert listed["page"] == {row["url"] for row in evidence.page_fetch_worklist(odd)}
     assert listed["vendor"] | listed["country"] == {row["request"] for row in names.resolver_requests(odd)}
     assert not listed["search"] & evidence.newest_results(odd).keys()
-    assert listed["geocoder"] <= {row[query] for row in geography.geocode_worklist(odd) for query in ("first_query", "second_query")}
+    assert listed["geocoder"] <= {
+        row[query] for row in geography.geocode_worklist(odd) for query in ("first_query", "second_query")
+    }
     outcomes = {service: {row["outcome"] for row in progress[service]} for service in ("page", "vendor", "search")}
     assert outcomes == {"page": {"answered"}, "vendor": {"failed"}, "search": {"waiting"}}
 
@@ -144,7 +154,11 @@ def test_http_clients_build_their_requests(network, workspace):
     sent, outcomes = network
     outcomes += [b"[]", b"{}", b'{"choices": [{"message": {"content": "Arland"}}]}', b"garbled"]
     keyed = {"url": "https://service.example/v1", "key_variable": "TEST_SERVICE_KEY"}
-    settings = {"geocoder": {"client": keyed}, "search": {"client": keyed}, "country": {"client": {**keyed, "model": "m"}}}
+    settings = {
+        "geocoder": {"client": keyed},
+        "search": {"client": keyed},
+        "country": {"client": {**keyed, "model": "m"}},
+    }
     clients = LiveServices.from_settings(workspace, settings).clients
     row = {"request": "Avel & Co, ARL", "prompt": "Which?"}
 
