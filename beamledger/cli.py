@@ -95,8 +95,7 @@ def _call_services(workspace: Workspace, args: argparse.Namespace) -> None:
     """Work off the open requests against the services named by --services."""
     if args.services is None:
         raise ValueError("call-services needs --services.")
-    progress = backlog.work_off_backlog(workspace, backlog.list_backlog(workspace), _services(workspace, args))
-    workspace.save("backlog_progress", progress)
+    backlog.work_off_backlog(workspace, _services(workspace, args))
 
 
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:

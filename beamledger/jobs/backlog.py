@@ -1,82 +1,26 @@
-"""The backlog of outside calls: everything that the registry needs and the recorded replies do not hold."""
+"""Making every outside call that the registry needs, so that later jobs find the answers in the journal."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from beamledger.jobs.cleaning import cleaner_of, list_resolver_requests
-from beamledger.jobs.enrichment import list_missing_pages
-from beamledger.operators.lineage import materialize
-from beamledger.plans import evidence, geocoding
-from beamledger.plans.replies import geocoder_outcomes, succeeded
+from beamledger.jobs.cleaning import cleaner_of
+from beamledger.jobs.enrichment import wanted_pages
+from beamledger.jobs.mapping import ask_geocoder
+from beamledger.plans import geocoding
 from beamledger.plans.sites import all_sites
 from beamledger.services.live import LiveServices
-from beamledger.services.recorded import RecordedServices
-from beamledger.session import concurrently
 from beamledger.sources.workspace import Workspace
 
 
-def list_backlog(workspace: Workspace) -> DataFrame:
-    """Every open ``request`` of the geocoder, web search, page fetcher and resolver, by ``service``."""
-    clean = cleaner_of(workspace).clean(workspace.tables["registry_raw"], resolve_vendors=False).rows
-    sites = materialize(all_sites(clean))
-    pages, cities, names = concurrently(
-        workspace.spark,
-        lambda: list_missing_pages(workspace, sites, RecordedServices(workspace.tables)),
-        lambda: _open_geocodes(workspace, clean),
-        lambda: list_resolver_requests(workspace).select("service", "request", "prompt"),
-    )
-    lists = [names, cities, _open_searches(workspace, sites), pages.selectExpr("'page' AS service", "url AS request")]
-    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), lists)
-
+def work_off_backlog(workspace: Workspace, services: LiveServices) -> DataFrame:
+    """Work off the resolver, geocoder, search and page work lists, and save what became of each request.
 
-def work_off_backlog(workspace: Workspace, backlog: DataFrame, services: LiveServices) -> DataFrame:
-    """Make the calls of every service that has a client, and return the state of each request in the backlog.
-
-    The ``outcome`` is 'answered', 'failed', or 'waiting' if the request has not been tried.
+    Each list builds on the answers to the ones before it. What the stores or the journal already hold is not
+    asked for, so a stopped run goes on where it ended.
     """
-    backlog = workspace.save("backlog", backlog, ["service"])
-    for service in services.clients:
-        services.ask(service, backlog.where(F.col("service") == service))
-    progress = (
-        services.journal.store.rows()
-        .groupBy("service", "request")
-        .agg(
-            F.count("*").cast("int").alias("attempts"),
-            F.max_by("http_status", "reply_id").alias("last_status"),
-            F.when(F.bool_or(succeeded()), "answered").otherwise("failed").alias("outcome"),
-        )
-    )
-    tracked = backlog.select("service", "request").join(progress, ["service", "request"], "left")
-    return tracked.fillna({"attempts": 0, "outcome": "waiting"})
-
-
-def _open_geocodes(workspace: Workspace, clean: DataFrame) -> DataFrame:
-    """A city's first query until that is settled, then its second if the first found nothing."""
-    cities = geocoding.worklist(geocoding.cached_points(geocoding.place_tallies(clean), workspace.geocodes.rows()))
-    settled = geocoder_outcomes(workspace.tables["service_replies"]).where("outcome != 'failed'")
-    settled = materialize(settled.selectExpr("request AS asked", "outcome"))
-    return (
-        cities.withColumn("asked", F.lower("first_query"))
-        .join(settled, "asked", "left")
-        .selectExpr("CASE WHEN outcome IS NULL THEN first_query WHEN outcome = 'none' THEN second_query END AS text")
-        .groupBy(F.lower("text").alias("asked"))
-        .agg(F.min("text").alias("request"))
-        .dropna()
-        .join(settled, "asked", "anti")
-        .selectExpr("'geocoder' AS service", "request")
-    )
-
-
-def _open_searches(workspace: Workspace, sites: DataFrame) -> DataFrame:
-    fresh = evidence.with_stored_evidence(sites, workspace.evidence.rows()).where("origin = 'fresh'")
-    return (
-        evidence.search_queries(fresh)
-        .select("query_text")
-        .distinct()
-        .join(workspace.tables["search_replies"].where(succeeded()), "query_text", "anti")
-        .selectExpr("'search' AS service", "query_text AS request")
-    )
+    clean = cleaner_of(workspace, services).clean(workspace.tables["registry_raw"]).rows
+    ask_geocoder(geocoding.cached_points(geocoding.place_tallies(clean), workspace.geocodes.rows()), services)
+    pages = wanted_pages(workspace, all_sites(clean), services)
+    services.ask("page", pages.selectExpr("url AS request").distinct())
+    return workspace.save("call_outcomes", services.journal.outcomes())

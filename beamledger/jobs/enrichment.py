@@ -43,10 +43,15 @@ def gather_evidence(workspace: Workspace, sites: DataFrame, services: Services)
     return evidence.evidence_lists(found)
 
 
-def list_missing_pages(workspace: Workspace, sites: DataFrame, services: Services) -> DataFrame:
-    """Save the urls that sites without stored evidence need and that no recorded fetch has brought."""
+def wanted_pages(workspace: Workspace, sites: DataFrame, services: Services) -> DataFrame:
+    """The leading links of the sites that have no stored evidence."""
     fresh = evidence.with_stored_evidence(sites, workspace.evidence.rows()).where("origin = 'fresh'")
-    wanted = evidence.leading_links(search_sites(fresh, services))
+    return evidence.leading_links(search_sites(fresh, services))
+
+
+def list_missing_pages(workspace: Workspace, sites: DataFrame, services: Services) -> DataFrame:
+    """Save the urls of ``wanted_pages`` that no recorded fetch has brought."""
+    wanted = wanted_pages(workspace, sites, services)
     return workspace.save("page_worklist", evidence.missing_pages(wanted, workspace.tables["site_pages"]))
 
 

@@ -26,8 +26,8 @@ class MapLayers(NamedTuple):
     boundaries: DataFrame
 
 
-def extend_geocode_cache(workspace: Workspace, points: DataFrame, geocoder: Services) -> DataFrame:
-    """Geocode the ``cached_points`` that the cache does not know, append hits and misses, and return those rows.
+def ask_geocoder(points: DataFrame, geocoder: Services) -> DataFrame:
+    """The work list of the ``cached_points`` that the cache does not know, each with the geocoder's ``hit`` or null.
 
     A city is asked for with its country's name first, and with the country's code only if that finds nothing.
     """
@@ -40,7 +40,12 @@ def extend_geocode_cache(workspace: Workspace, points: DataFrame, geocoder: Serv
     cities = geocoding.with_hit(cities, outcomes(cities, "first_query"), "first_query", "by_name")
     second_outcomes = outcomes(cities.where("by_name IS NULL"), "second_query")
     cities = geocoding.with_hit(cities, second_outcomes, "second_query", "by_code")
-    added = geocoding.new_entries(cities.withColumn("hit", F.coalesce("by_name", "by_code")), workspace.geocodes.rows())
+    return cities.withColumn("hit", F.coalesce("by_name", "by_code"))
+
+
+def extend_geocode_cache(workspace: Workspace, points: DataFrame, geocoder: Services) -> DataFrame:
+    """Append the geocoder's hits and misses for unknown cities to the cache, and return the appended rows."""
+    added = geocoding.new_entries(ask_geocoder(points, geocoder), workspace.geocodes.rows())
     workspace.geocodes.append(added)
     return added
 

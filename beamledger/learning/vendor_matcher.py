@@ -67,8 +67,10 @@ def candidate_pairs(labels: DataFrame, names: DataFrame) -> DataFrame:
 
 def train(pairs: DataFrame) -> DecisionTreeRegressionModel:
     """Fit the matcher to ``candidate_pairs`` whose label has a ``decided`` name."""
-    examples = _vectors(pairs).withColumn("chosen", F.expr("double(name = decided)"))
-    return DecisionTreeRegressor(labelCol="chosen", maxDepth=8, minInstancesPerNode=4, seed=0).fit(examples)
+    # Pairs that look alike are counted first, so the tree is grown on a table that stays small.
+    examples = pairs.groupBy(*_FEATURES, F.expr("double(name = decided) AS chosen")).count()
+    tree = DecisionTreeRegressor(labelCol="chosen", weightCol="count", maxDepth=8, minInstancesPerNode=2, seed=0)
+    return tree.fit(_vectors(materialize(examples)))
 
 
 def suggest(pairs: DataFrame, matcher: DecisionTreeRegressionModel) -> DataFrame:

@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -20,6 +20,8 @@ from beamledger.sources.stores import AppendStore
 from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 
+SERVICE_NAMES = ("geocoder", "country", "vendor", "blurb", "search", "page")
+
 _ATTEMPTS = "request string, http_status int, body string, replied_at timestamp"
 _ARROW_ATTEMPTS = pa.schema(
     {"request": pa.string(), "http_status": pa.int32(), "body": pa.string(), "replied_at": pa.timestamp("us", "UTC")}
@@ -59,14 +61,29 @@ class CallPolicy:
 
 
 class CallJournal:
-    """A workspace's log of every attempt at an outside service, shaped like ``service_replies``."""
+    """A workspace's log of every attempt at an outside service, shaped like ``service_replies``.
+
+    Each service has a store of its own, so that different services can be worked off at the same time.
+    ``earlier`` attempts, made elsewhere, count as if they were in the log.
+    """
 
-    def __init__(self, workspace: Workspace) -> None:
-        self.store = AppendStore(workspace.store_path("calls"), empty_table(workspace.spark, TABLES["service_replies"]))
+    def __init__(self, workspace: Workspace, earlier: DataFrame | None = None) -> None:
+        nothing = empty_table(workspace.spark, TABLES["service_replies"])
+        self.stores = {name: AppendStore(workspace.store_path(f"calls/{name}"), nothing) for name in SERVICE_NAMES}
+        self.earlier = nothing if earlier is None else earlier
 
     def attempts(self, service: str) -> DataFrame:
-        """All logged attempts at one service."""
-        return self.store.rows().where(F.col("service") == service)
+        """All attempts at one service."""
+        return self.stores[service].rows().union(self.earlier.where(F.col("service") == service))
+
+    def outcomes(self) -> DataFrame:
+        """Every request made from this workspace, with its attempts and whether it was 'answered' or 'failed'."""
+        attempts = reduce(DataFrame.union, [store.rows() for store in self.stores.values()])
+        return attempts.groupBy("service", "request").agg(
+            F.expr("int(count(*)) AS attempts"),
+            F.expr("max_by(http_status, reply_id) AS last_status"),
+            F.expr("if(min(http_status) < 400, 'answered', 'failed') AS outcome"),
+        )
 
     def work_off(
         self, service: str, requests: DataFrame, client: Client, policy: CallPolicy, retry_failed: bool = False
@@ -79,7 +96,8 @@ class CallJournal:
         done = self.attempts(service).where("http_status < 400" if retry_failed else "true")
         pending = measure(requests.join(done, "request", "anti"))
         waves = -(-pending.rows // policy.requests_per_wave)
-        for number, wave in enumerate(range(waves), start=max(self.store.folder.versions(), default=0) + 1):
+        store = self.stores[service]
+        for number, wave in enumerate(range(waves), start=max(store.folder.versions(), default=0) + 1):
             attempts = (
                 pending.frame.where(F.pmod(F.xxhash64("request"), waves) == wave)
                 .repartition(policy.connections, "request")
@@ -87,7 +105,7 @@ class CallJournal:
                 .withColumn("service", F.lit(service))
                 .withColumn("reply_id", F.monotonically_increasing_id() + number * _IDS_PER_WAVE)
             )
-            self.store.append(attempts, number)
+            store.append(attempts, number)
         return self.attempts(service)
 
 

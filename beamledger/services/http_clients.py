@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from http.client import HTTPException
+from typing import Any
 from urllib import request as http
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -25,7 +27,7 @@ class Geocoder:
     def __call__(self, row: dict, timeout_seconds: float) -> Reply:
         key = {"key": os.environ[self.key_variable]} if self.key_variable else {}
         query = urlencode({"q": row["request"], "format": "json", "limit": 1, **key})
-        return _send(f"{self.url}?{query}", timeout_seconds)
+        return _read(_send(f"{self.url}?{query}", timeout_seconds), json.dumps)
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class WebSearch:
 
     def __call__(self, row: dict, timeout_seconds: float) -> Reply:
         headers = {"X-API-KEY": os.environ[self.key_variable]} if self.key_variable else {}
-        return _send(self.url, timeout_seconds, headers, {"q": row["request"]})
+        return _read(_send(self.url, timeout_seconds, headers, {"q": row["request"]}), json.dumps)
 
 
 @dataclass(frozen=True)
@@ -52,12 +54,7 @@ class ChatModel:
         headers = {"Authorization": f"Bearer {os.environ[self.key_variable]}"} if self.key_variable else {}
         payload = {"model": self.model, "temperature": 0, "messages": [{"role": "user", "content": row["prompt"]}]}
         reply = _send(self.url, timeout_seconds, headers, payload)
-        if reply.status is None or reply.status >= _BAD_REQUEST:
-            return reply
-        try:
-            return reply._replace(body=json.loads(reply.body)["choices"][0]["message"]["content"])
-        except (ValueError, LookupError, TypeError):
-            return reply._replace(status=_BAD_GATEWAY)
+        return _read(reply, lambda answer: answer["choices"][0]["message"]["content"])
 
 
 def fetch_page(row: dict, timeout_seconds: float) -> Reply:
@@ -84,6 +81,16 @@ def _send(url: str, timeout_seconds: float, headers: dict | None = None, payload
         return Reply(_BAD_REQUEST)
 
 
+def _read(reply: Reply, body_of: Callable[[Any], str]) -> Reply:
+    """Take the body from a successful reply's JSON. Garbled JSON is the service's fault, and so is retried."""
+    if reply.status is None or reply.status >= _BAD_REQUEST:
+        return reply
+    try:
+        return reply._replace(body=body_of(json.loads(reply.body)))
+    except (ValueError, LookupError, TypeError):
+        return reply._replace(status=_BAD_GATEWAY)
+
+
 def _decode(content: bytes, charset: str) -> str:
     try:
         return content.decode(charset, errors="replace")

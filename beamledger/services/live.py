@@ -11,9 +11,11 @@ from beamledger.functions.names import match_key
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.ranking import top_k
 from beamledger.operators.similarity_join import similar_keys
+from beamledger.plans.replies import succeeded
 from beamledger.plans.vendors import PLAUSIBLE_SCORE
 from beamledger.services import http_clients
 from beamledger.services.calls import CallJournal, CallPolicy, Client
+from beamledger.services.recorded import RecordedServices
 from beamledger.sources.workspace import Workspace
 
 _CLIENTS = {
@@ -36,18 +38,25 @@ class LiveServices:
     """
 
     def __init__(
-        self, workspace: Workspace, clients: Mapping[str, Client], policies: Mapping[str, CallPolicy] | None = None
+        self,
+        workspace: Workspace,
+        clients: Mapping[str, Client],
+        policies: Mapping[str, CallPolicy] | None = None,
+        earlier: DataFrame | None = None,
     ) -> None:
-        self.journal = CallJournal(workspace)
+        self.journal = CallJournal(workspace, earlier)
         self.clients = clients
         self.policies = policies or {}
 
     @classmethod
     def from_settings(cls, workspace: Workspace, settings: Mapping[str, Mapping]) -> LiveServices:
-        """Services from ``{service: {"client": client arguments, "policy": CallPolicy arguments}}``."""
+        """Services from ``{service: {"client": client arguments, "policy": CallPolicy arguments}}``.
+
+        Requests with a successful recorded reply among the input tables are not made again.
+        """
         clients = {name: _CLIENTS[name](**entry.get("client", {})) for name, entry in settings.items()}
         policies = {name: CallPolicy(**entry.get("policy", {})) for name, entry in settings.items()}
-        return cls(workspace, clients, policies)
+        return cls(workspace, clients, policies, RecordedServices(workspace.tables).attempts().where(succeeded("body")))
 
     def ask(self, service: str, requests: DataFrame, choices: DataFrame | None = None) -> DataFrame:
         """Call any service for the requests that it has not had yet, and return all its attempts."""

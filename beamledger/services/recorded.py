@@ -26,3 +26,11 @@ class RecordedServices:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The fetches of the requested urls only, since turning a page into text is dear."""
         return lookup_join(self.tables["site_pages"], requests.selectExpr("request AS url"), "url", "semi")
+
+    def attempts(self) -> DataFrame:
+        """All three logs in the shape of ``service_replies``, with the services 'search' and 'page'."""
+        searches = self.tables["search_replies"].selectExpr(
+            "search_id", "'search'", "query_text", "http_status", "to_json(struct(organic))", "searched_at"
+        )
+        pages = self.tables["site_pages"].selectExpr("fetch_id", "'page'", "url", "http_status", "html", "fetched_at")
+        return self.tables["service_replies"].union(searches).union(pages)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamledger.operators.ranking import running_totals
-from beamledger.sources.files import exists
+from beamledger.sources.files import exists, size_of
 from beamledger.sources.tables import empty_table
 
 FILE_BYTES = 8 * 1024 * 1024
@@ -60,8 +60,6 @@ def _members(files: DataFrame) -> DataFrame:
 
 
 def _whole_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if exists(spark, path):
-        files = spark.read.schema(schema).text(path, wholetext=True)
-        if files.inputFiles():
-            return files
+    if exists(spark, path) and size_of(spark, path) > 0:
+        return spark.read.schema(schema).text(path, wholetext=True)
     return empty_table(spark, schema)

@@ -31,9 +31,8 @@ class Tables:
     def spread(self, name: str) -> DataFrame:
         """A table for dear work on every row: dealt out over the cores if its files are too small to be split."""
         table, path = self[name], f"{self.folder}/{name}.parquet"
-        cores = self.spark.sparkContext.defaultParallelism
-        size = size_of(self.spark, path) if 0 < len(table.inputFiles()) < cores else 0
-        tasks = min(cores, size // _BYTES_WORTH_A_CORE)
+        size = size_of(self.spark, path) if exists(self.spark, path) else 0
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_CORE)
         return table.repartition(tasks) if tasks > 2 * max(1, size // _SMALLEST_SPLIT) else table
 
 

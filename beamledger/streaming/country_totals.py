@@ -11,9 +11,12 @@ from beamledger.plans.cleaning import normalize
 from beamledger.plans.countries import CountryList, resolve_countries
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
+from beamledger.streaming.novelty import aggregate_with_novelty
 from beamledger.streaming.sinks import upsert_store
 
-_COUNTER = ["country", "dimension", "energy_num"]
+# Energies are counted over all batches. Names are counted per batch, as the number that it was the first to bring.
+_COUNTERS = "country string, dimension string, energy_num double, batch_no bigint, machines bigint"
+_COUNTER_KEY = ["country", "dimension", "energy_num", "batch_no"]
 
 
 def keep_country_totals(workspace: Workspace, inbox: Inbox) -> DataFrame:
@@ -27,19 +30,24 @@ def keep_country_totals(workspace: Workspace, inbox: Inbox) -> DataFrame:
         CountryList(workspace.tables["country_names"]),
         write_through(workspace.decisions.rows().where("cache_name = 'country'")),
     ).where("country IS NOT NULL")
-    new_names = profiles.dimension_rows(rows, ["city", "facility"], ["country"]).dropDuplicates()
-    counters = (
-        new_names.union(profiles.dimension_rows(rows, ["energy"], ["country"]))
-        .groupBy(*_COUNTER)
-        .agg(F.count("*").alias("machines"))
+    tallies = aggregate_with_novelty(
+        profiles.dimension_rows(rows, profiles.TOTALS_DIMENSIONS, ["country"]),
+        ["country", "dimension", "item", "energy_num"],
+        F.count("*").alias("machines"),
     )
-    store = upsert_store(workspace, "country_counters", counters, _COUNTER)
+    store = upsert_store(workspace, "country_counters", _COUNTERS, _COUNTER_KEY)
 
     def update(changed: DataFrame, batch_no: int) -> None:
-        store.append(changed, batch_no)
+        counters = (
+            changed.where("dimension = 'energy' OR is_new")
+            .withColumn("batch_no", F.expr(f"if(dimension = 'energy', NULL, {batch_no}L)"))
+            .groupBy(*_COUNTER_KEY)
+            .agg(F.expr("sum(if(dimension = 'energy', machines, 1)) AS machines"))
+        )
+        store.append(counters, batch_no)
         workspace.save("country_totals", _totals(store.rows()))
 
-    inbox.run(counters.writeStream.outputMode("update").foreachBatch(update), workspace, "country_totals")
+    inbox.run(workspace, "country_totals", tallies, update)
     return workspace.load("country_totals") if workspace.output("country_totals").latest() else _totals(store.rows())
 
 

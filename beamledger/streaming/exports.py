@@ -31,8 +31,7 @@ def keep_loaded_exports(workspace: Workspace, inbox: Inbox) -> dict[str, DataFra
             files.sparkSession, *[partial(stores[name].append, rows, batch_no) for name, rows in outcomes.items()]
         )
 
-    arriving = watch_exports(workspace.spark, inbox.folder, inbox.files_per_batch)
-    inbox.run(arriving.writeStream.foreachBatch(load), workspace, "exports")
+    inbox.run(workspace, "exports", watch_exports(workspace.spark, inbox.folder, inbox.files_per_batch), load)
     return {name: store.rows() for name, store in stores.items()}
 
 

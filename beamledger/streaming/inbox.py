@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from beamledger.schemas import TABLES
 from beamledger.session import task_rows
@@ -42,10 +41,18 @@ class Inbox:
         reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
-    def run(self, writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
-        """Run a stream. Its offsets and state stay in the workspace, so the next run goes on where this ended."""
+    def run(self, workspace: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass each batch's new and changed rows to ``handle``, with the batch's number.
+
+        The stream's offsets and state stay in the workspace, so the next run goes on where this one ended.
+        """
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{workspace.folder}/streams/{name}").trigger(**trigger)
+        writer = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(handle)
+            .option("checkpointLocation", f"{workspace.folder}/streams/{name}")
+            .trigger(**trigger)
+        )
         # A stream copies the session's settings as it starts, so the session gets its own back at once.
         with _STARTING:
             usual = workspace.spark.conf.get(_SHUFFLE_PARTITIONS)

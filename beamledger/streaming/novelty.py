@@ -1,0 +1,18 @@
+"""Telling the keys that a stream sees for the first time from those it has seen before."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def aggregate_with_novelty(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """An aggregate for update mode whose column ``is_new`` is true in the batch that first brings a key.
+
+    Filtering on it drops repeats like ``dropDuplicates``, but copies of a key are combined before the shuffle
+    and so cannot swamp one task. It rests on the batch's timestamp, which is the same when a batch is replayed.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)

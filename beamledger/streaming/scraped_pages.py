@@ -15,30 +15,29 @@ from beamledger.operators.lineage import materialize
 from beamledger.plans.cleaning import CLEAN_SCHEMA
 from beamledger.plans.scrape import align, sightings
 from beamledger.schemas import FIELDS
-from beamledger.sources.stores import AppendStore
-from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
-from beamledger.streaming.sinks import upsert_aggregate
+from beamledger.streaming.novelty import aggregate_with_novelty
+from beamledger.streaming.sinks import append_store, schema_of, upsert_aggregate
 
 
 def keep_raw_registry(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """Append each entry to the raw registry the first time that it arrives in a crawl."""
-    entries, path = _new_entries(workspace, inbox), workspace.store_path("raw_entries")
-    inbox.run(entries.writeStream.format("parquet").option("path", path), workspace, "raw_entries")
-    return workspace.spark.read.schema(entries.schema).parquet(path)
+    entries = _new_entries(workspace, inbox)
+    store = append_store(workspace, "raw_entries", schema_of(entries))
+    inbox.run(workspace, "raw_entries", entries, store.append)
+    return store.rows()
 
 
 def keep_clean_registry(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """Clean each batch's new entries and append them to the clean registry. The canon is grouped only once."""
     cleaner = cleaner_of(workspace)
-    nothing = empty_table(workspace.spark, f"crawl_no int, fingerprint string, {CLEAN_SCHEMA}")
-    store = AppendStore(workspace.store_path("clean_entries"), nothing)
+    store = append_store(workspace, "clean_entries", f"crawl_no int, fingerprint string, {CLEAN_SCHEMA}")
 
     def clean_batch(entries: DataFrame, batch_no: int) -> None:
         store.append(cleaner.clean(materialize(entries)).rows, batch_no)
 
-    inbox.run(_new_entries(workspace, inbox).writeStream.foreachBatch(clean_batch), workspace, "clean_entries")
+    inbox.run(workspace, "clean_entries", _new_entries(workspace, inbox), clean_batch)
     return store.rows()
 
 
@@ -87,8 +86,7 @@ def _distinct_rows(workspace: Workspace, inbox: Inbox) -> DataFrame:
 
 def _new_entries(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """With white space collapsed all copies of an entry are alike, so it does not matter which arrives first."""
-    return (
-        sightings(align(inbox.rows(workspace.spark, "scraped_rows")))
-        .select("crawl_no", "fingerprint", *[collapse(field).alias(field) for field in FIELDS])
-        .dropDuplicates(["crawl_no", "fingerprint"])
-    )
+    listed = sightings(align(inbox.rows(workspace.spark, "scraped_rows")))
+    entries = aggregate_with_novelty(listed, ["crawl_no", "fingerprint"], F.min(F.struct(*FIELDS)).alias("copy"))
+    fields = [collapse(f"copy.{field}").alias(field) for field in FIELDS]
+    return entries.where("is_new").select("crawl_no", "fingerprint", *fields)

@@ -6,25 +6,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from beamledger.sources.stores import UpsertStore
+from beamledger.sources.stores import AppendStore, UpsertStore
 from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
 
 
-def upsert_store(workspace: Workspace, name: str, like: DataFrame, keys: Sequence[str]) -> UpsertStore:
-    """A keyed store, empty at first, for rows with the columns of ``like``."""
-    return UpsertStore(workspace.store_path(name), empty_table(workspace.spark, _declared(like)), keys)
+def append_store(workspace: Workspace, name: str, schema: str) -> AppendStore:
+    """A store that is empty at first."""
+    return AppendStore(workspace.store_path(name), empty_table(workspace.spark, schema))
+
+
+def upsert_store(workspace: Workspace, name: str, schema: str, keys: Sequence[str]) -> UpsertStore:
+    """A keyed store that is empty at first."""
+    return UpsertStore(workspace.store_path(name), empty_table(workspace.spark, schema), keys)
+
+
+def schema_of(frame: DataFrame) -> str:
+    """A frame's columns and types in the form that stores are declared with."""
+    return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
 
 
 def upsert_aggregate(
     workspace: Workspace, inbox: Inbox, name: str, stream: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Run a streaming aggregate, upsert the rows that each batch changes, and return the stored table."""
-    store = upsert_store(workspace, name, stream, keys)
-    inbox.run(stream.writeStream.outputMode("update").foreachBatch(store.append), workspace, name)
+    store = upsert_store(workspace, name, schema_of(stream), keys)
+    inbox.run(workspace, name, stream, store.append)
     return store.rows()
-
-
-def _declared(frame: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)

@@ -3,6 +3,7 @@
 import io
 import json
 from email.message import Message
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from urllib.error import HTTPError
@@ -10,15 +11,17 @@ from urllib.response import addinfourl
 
 import pytest
 
-from beamledger.jobs.backlog import list_backlog, work_off_backlog
+from beamledger.jobs.backlog import work_off_backlog
 from beamledger.jobs.report import ReportOptions, run_report
 from beamledger.queries.evidence import site_blurb_writing
 from beamledger.services import http_clients
 from beamledger.services.calls import CallJournal, CallPolicy, Reply
 from beamledger.services.live import LiveServices
+from beamledger.services.recorded import RecordedServices
+from beamledger.session import concurrently
 from tests.brute_force import evidence, geography, names, registry
 from tests.brute_force.basics import grouped
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 HURRIED = CallPolicy(calls_per_second=10_000, connections=2, backoff_seconds=0.001)
 
@@ -60,8 +63,14 @@ def test_all_connections_together_keep_to_the_rate(workspace):
     assert sum(seconds_between(rows_of(log.orderBy("replied_at")))) >= (28 - 4) / 20 - 0.01
 
 
+def test_services_that_are_worked_off_at_the_same_time_lose_no_attempts(workspace):
+    journal, backlog = CallJournal(workspace), requests(workspace, "a", "b")
+    steps = [partial(journal.work_off, name, backlog, lambda *_: Reply(200), HURRIED) for name in ("page", "search")]
+    assert [log.count() for log in concurrently(workspace.spark, *steps)] == [2, 2]
+
+
 def test_a_restart_calls_only_what_the_journal_lacks(workspace):
-    folder = Path(workspace.store_path("calls"))
+    folder = Path(workspace.store_path("calls/page"))
 
     def crashing(row, timeout_seconds):
         if any(folder.glob("*/_COMPLETE")):
@@ -81,22 +90,21 @@ def test_a_restart_calls_only_what_the_journal_lacks(workspace):
     assert log.select("reply_id").distinct().count() == 12 + saved
 
 
-def test_the_backlog_holds_what_is_open_and_tracks_its_progress(workspace, odd):
-    services = LiveServices(
-        workspace,
-        {"page": lambda *_: Reply(200, "<p>"), "vendor": lambda *_: Reply(403)},
-        {"page": HURRIED, "vendor": HURRIED},
-    )
-    progress = grouped(rows_of(work_off_backlog(workspace, list_backlog(workspace), services)), "service")
-    listed = {service: {row["request"] for row in rows} for service, rows in progress.items()}
-    assert listed["page"] == {row["url"] for row in evidence.page_fetch_worklist(odd)}
-    assert listed["vendor"] | listed["country"] == {row["request"] for row in names.resolver_requests(odd)}
-    assert not listed["search"] & evidence.newest_results(odd).keys()
-    assert listed["geocoder"] <= {
-        row[query] for row in geography.geocode_worklist(odd) for query in ("first_query", "second_query")
-    }
-    outcomes = {service: {row["outcome"] for row in progress[service]} for service in ("page", "vendor", "search")}
-    assert outcomes == {"page": {"answered"}, "vendor": {"failed"}, "search": {"waiting"}}
+def test_the_backlog_leaves_out_what_was_recorded_and_is_worked_off_once(workspace, odd):
+    clients = dict.fromkeys(("country", "vendor", "geocoder", "search"), lambda *_: Reply(403))
+    clients["page"] = lambda *_: Reply(200, "<p>")
+    recorded = RecordedServices(workspace.tables).attempts().where("http_status < 400 AND body IS NOT NULL")
+    services = LiveServices(workspace, clients, dict.fromkeys(clients, HURRIED), recorded)
+    outcomes = rows_of(work_off_backlog(workspace, services))
+
+    asked = {service: {row["request"] for row in rows} for service, rows in grouped(outcomes, "service").items()}
+    assert asked["page"] == {row["url"] for row in evidence.page_fetch_worklist(odd)}
+    assert asked["vendor"] | asked["country"] == {row["request"] for row in names.resolver_requests(odd)}
+    assert not asked["search"] & evidence.newest_results(odd).keys()
+    cities = geography.geocode_worklist(odd, assisted=True)
+    assert asked["geocoder"] <= {city[query] for city in cities for query in ("first_query", "second_query")}
+    assert all((row["outcome"] == "answered") == (row["service"] == "page") for row in outcomes)
+    assert_same_rows(work_off_backlog(workspace, services), outcomes)
 
 
 def test_a_report_runs_on_live_services(workspace):

@@ -46,7 +46,7 @@ def test_absent_stores_read_as_empty(spark, tmp_path):
 
 
 def test_raw_csv_keeps_every_value_and_the_order(cramped, odd, tmp_path):
-    write_registry_csv(Tables(cramped, odd.folder)["registry_raw"], f"{tmp_path}/raw", "row_seq")
+    write_registry_csv(Tables(cramped, odd.folder)["registry_raw"], f"{tmp_path}/raw", ["row_seq"])
     files = sorted(Path(tmp_path, "raw").glob("*.csv"))
     assert len(files) > 5
     assert files[0].read_text().startswith("Country,City,Facility,Manufacturer,Model,Proton energy (MeV)\n")
