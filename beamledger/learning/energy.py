@@ -6,7 +6,7 @@ falls back on coarser knowledge for unseen ones. Unlike a mean, the most common
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions.names import match_key
@@ -28,7 +28,7 @@ def train(machines: DataFrame) -> DataFrame:
         machines.fillna("", _INPUTS)
         .groupBy(*_INPUTS, "energy_num")
         .agg(F.count("energy_num").alias("machines"))
-        .select(_groups(), "energy_num", "machines")
+        .transform(_in_groups)
         .groupBy("level", "group", "energy_num")
         .agg(F.sum("machines").alias("machines"))
         .where(f"group IS NOT NULL AND machines >= if(level = 0, {_LEAST_VARIANT_MACHINES}, 1)")
@@ -40,7 +40,7 @@ def train(machines: DataFrame) -> DataFrame:
 def predict(machines: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``estimate`` of the most detailed group that the model knows."""
     machines = machines.fillna("", _INPUTS)
-    groups = machines.select(*_INPUTS).distinct().select("*", _groups())
+    groups = _in_groups(machines.select(*_INPUTS).distinct())
     estimates = (
         lookup_join(groups, model, ["level", "group"], "inner")
         .groupBy(*_INPUTS)
@@ -68,8 +68,8 @@ def fill_energies(workspace: Workspace) -> DataFrame:
     return estimates
 
 
-def _groups() -> Column:
-    """The groups that a machine belongs to, from the most detailed to all machines."""
-    model = F.nullif(F.regexp_replace(F.lower("model"), r"[^\p{L}\p{N}]+", ""), F.lit(""))
-    vendor = F.nullif(match_key("manufacturer"), F.lit(""))
-    return F.posexplode(F.array(F.concat(model, F.lit("|"), vendor), model, vendor, F.lit(""))).alias("level", "group")
+def _in_groups(machines: DataFrame) -> DataFrame:
+    """Each row once per ``level`` with its ``group`` there, from the most detailed to that of all machines."""
+    keys = {"design": F.regexp_replace(F.lower("model"), r"[^\p{L}\p{N}]+", ""), "vendor": match_key("manufacturer")}
+    groups = "array(nullif(design, '') || '|' || nullif(vendor, ''), nullif(design, ''), nullif(vendor, ''), '')"
+    return machines.withColumns(keys).selectExpr(*machines.columns, f"posexplode({groups}) AS (level, group)")

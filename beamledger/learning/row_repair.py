@@ -6,7 +6,7 @@ their order, fit the remaining fields best.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions import cells
@@ -33,12 +33,12 @@ def train(rows: DataFrame) -> DataFrame:
     total = f"(sum(count) + {_WIDTH} * {_SMOOTHING}D)"
     shares = [f"(sum(if(field = {field}, count, 0)) + {_SMOOTHING}D) / {total}" for field in range(_WIDTH)]
     weights = ", ".join(f"bigint(1000 * ln({share}))" for share in shares)
-    return values.select("field", "count", _features()).groupBy("feature").agg(F.expr(f"array({weights}) AS weights"))
+    return _with_features(values).groupBy("feature").agg(F.expr(f"array({weights}) AS weights"))
 
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``missing_field``, from 1 to 6, to distinct rows of five ``tokens``."""
-    features = rows.select("*", F.posexplode("tokens").alias("place", "token")).select("*", _features())
+    features = _with_features(rows.select("*", F.posexplode("tokens").alias("place", "token")))
     # A token before the gap is the field at its own place; a token after it is the next field.
     fits = ", ".join(f"sum(coalesce(get(weights, place + int(place >= {gap})), 0))" for gap in range(_WIDTH))
     return (
@@ -87,14 +87,14 @@ def repair_short_rows(workspace: Workspace) -> DataFrame:
     return predicted.drop("tokens")
 
 
-def _features() -> Column:
-    text = F.lower(collapse("token"))
+def _with_features(tokens: DataFrame) -> DataFrame:
+    """Each row once per ``feature`` of its ``token``."""
     features = {
-        "text": text,
-        "first word": F.substring_index(text, " ", 1),
-        "last word": F.substring_index(text, " ", -1),
-        "ending": F.right(text, F.lit(3)),
-        "shape": F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), "[0-9]+", "9"),
+        "text": F.col("text"),
+        "first word": F.substring_index("text", " ", 1),
+        "last word": F.substring_index("text", " ", -1),
+        "ending": F.right("text", F.lit(3)),
+        "shape": F.regexp_replace(F.regexp_replace("text", r"\p{L}+", "a"), "[0-9]+", "9"),
     }
     named = [F.concat(F.lit(f"{name}="), value) for name, value in features.items()]
-    return F.explode(F.array(*named)).alias("feature")
+    return tokens.withColumn("text", F.lower(collapse("token"))).withColumn("feature", F.explode(F.array(*named)))

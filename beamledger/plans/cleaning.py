@@ -38,8 +38,8 @@ CLEAN_SCHEMA = ", ".join(f"{name} {'double' if name == 'energy_num' else 'string
 
 def normalize(registry: DataFrame) -> DataFrame:
     """Strip the six fields, turn placeholders into nulls, and add ``energy_num``, the energy in MeV."""
-    stated = registry.withColumns({field: stated_value(field) for field in FIELDS})
-    return stated.withColumn("energy_num", greatest_number("proton_energy"))
+    numbered = registry.withColumn("energy_num", greatest_number("proton_energy"))
+    return numbered.withColumns({field: stated_value(field) for field in FIELDS})
 
 
 @dataclass(frozen=True)

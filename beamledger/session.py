@@ -34,6 +34,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A second session that differs from ``spark``, which stays as it is, only in the given settings."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if name in (BROADCAST_BYTES, TASK_ROWS) or spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size of a table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))

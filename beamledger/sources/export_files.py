@@ -48,17 +48,11 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"There is no folder of registry exports at {folder}.")
     # Spark would give a task only a few dozen files, however small they are.
     tasks = max(spark.sparkContext.defaultParallelism, size_of(spark, folder) // _BYTES_PER_TASK)
-    return _identify(spark.read.text(folder, wholetext=True)).coalesce(tasks)
+    return identify_exports(spark.read.text(folder, wholetext=True)).coalesce(tasks)
 
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The stream of files that land in the folder, in the form of ``read_exports``."""
-    make_folder(spark, folder)
-    return _identify(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True))
-
-
-def _identify(files: DataFrame) -> DataFrame:
-    """A file named by a number has that number as its id; any other file has the hash of its name."""
+def identify_exports(files: DataFrame) -> DataFrame:
+    """Whole text files as exports. A file named by a number has that as its id, any other the hash of its name."""
     name = F.col("_metadata.file_name")
     number = F.regexp_extract(name, r"^(0|-?[1-9][0-9]*)\.csv$", 1).try_cast("bigint")
     return files.select(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from beamledger.operators.lineage import materialize
 from beamledger.plans import exports
 from beamledger.session import concurrently
-from beamledger.sources.export_files import EXPORT_SCHEMA, watch_exports
+from beamledger.sources.export_files import EXPORT_SCHEMA
 from beamledger.sources.stores import AppendStore
 from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
@@ -31,7 +31,7 @@ def keep_loaded_exports(workspace: Workspace, inbox: Inbox) -> dict[str, DataFra
             files.sparkSession, *[partial(stores[name].append, rows, batch_no) for name, rows in outcomes.items()]
         )
 
-    inbox.run(workspace, "exports", watch_exports(workspace.spark, inbox.folder, inbox.files_per_batch), load)
+    inbox.run(workspace, "exports", inbox.exports(workspace.spark), load)
     return {name: store.rows() for name, store in stores.items()}
 
 

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from beamledger.schemas import TABLES
-from beamledger.session import task_rows
-from beamledger.sources.export_files import lay_out_exports
+from beamledger.session import task_rows, with_settings
+from beamledger.sources.export_files import identify_exports, lay_out_exports
 from beamledger.sources.files import make_folder
 from beamledger.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Inbox:
@@ -37,9 +34,11 @@ class Inbox:
 
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of Parquet files that have the declared schema of an input table."""
-        make_folder(spark, self.folder)
-        reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        return self._reader(spark).schema(TABLES[table]).parquet(self.folder)
+
+    def exports(self, spark: SparkSession) -> DataFrame:
+        """The stream of CSV exports, one whole file per row."""
+        return identify_exports(self._reader(spark).text(self.folder, wholetext=True))
 
     def run(self, workspace: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's new and changed rows to ``handle``, with the batch's number.
@@ -47,21 +46,16 @@ class Inbox:
         The stream's offsets and state stay in the workspace, so the next run goes on where this one ended.
         """
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        writer = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(handle)
-            .option("checkpointLocation", f"{workspace.folder}/streams/{name}")
-            .trigger(**trigger)
-        )
-        # A stream copies the session's settings as it starts, so the session gets its own back at once.
-        with _STARTING:
-            usual = workspace.spark.conf.get(_SHUFFLE_PARTITIONS)
-            workspace.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-            try:
-                stream = writer.start()
-            finally:
-                workspace.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-        stream.awaitTermination()
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        writer.start(checkpointLocation=f"{workspace.folder}/streams/{name}").awaitTermination()
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        make_folder(spark, self.folder)
+        # Left alone, Spark starts a task for every file of a batch merely to look up its size.
+        settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        return with_settings(spark, settings).readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
 
 def replay_table(workspace: Workspace, table: str, order: str, batches: int = REPLAY_BATCHES) -> Inbox:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from beamledger.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from beamledger.session import BROADCAST_BYTES, TASK_ROWS, build_session, with_settings
 from beamledger.sources.workspace import Workspace
 from tests.brute_force.basics import Data
 from tests.odd_tables import odd_tables, write_tables
@@ -32,11 +32,7 @@ def spark():
 @pytest.fixture(scope="session")
 def cramped(spark):
     """A session whose limits are so low that small tables take the paths meant for huge ones."""
-    session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES, 0)
-    session.conf.set(TASK_ROWS, 60)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    return session
+    return with_settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 60, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(params=["spark", "cramped"])

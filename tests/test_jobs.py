@@ -10,8 +10,10 @@ import pytest
 from beamledger.cli import main
 from beamledger.jobs import cleaning, enrichment, exchange, ingest
 from beamledger.jobs.report import ReportOptions, run_report
+from beamledger.plans.canon import Canon
 from beamledger.plans.geocoding import cached_points, compact, place_tallies
 from beamledger.plans.sites import all_sites
+from beamledger.plans.vendors import fuzzy_matches
 from beamledger.queries.inputs import clean_rows
 from beamledger.services.recorded import RecordedServices
 from beamledger.sources import json_stores
@@ -20,7 +22,7 @@ from beamledger.sources.workspace import Workspace
 from tests.brute_force import evidence, geography, names, registry
 from tests.brute_force import ingest as slow_ingest
 from tests.comparison import assert_same_rows, rows_of
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import START, odd_tables, write_tables
 
 
 class WatchedServices(RecordedServices):
@@ -88,6 +90,37 @@ def test_a_grown_canon_is_saved_with_its_decisions(workspace, odd):
     assert {(row["lookup"], row["vendor"]) for row in grown if row["method"] in ("rule", "fuzzy")} <= stored
 
 
+def test_answers_are_judged_against_the_canon_as_it_has_grown(spark, tmp_path):
+    # The labels and the resolver's answers are made up for the test.
+    answers = {
+        "Aurora Works": "Delorin Beamworks",
+        "Borealis Labs": "Delorin Beamworks",
+        "Delorin Beamworksxyz": "Delorin Beamworks",
+        "Eos": "NEW:Borealis Lab",
+    }
+    tables = {
+        "registry_raw": [(n, None, None, None, label) for n, label in enumerate([*answers, "Labs, Borealis"])],
+        "service_replies": [(n, "vendor", label, 200, answers[label], START) for n, label in enumerate(answers)],
+        "country_names": [],
+    }
+    workspace = Workspace(spark, write_tables(tmp_path, tables))
+    mapping = cleaning.grow_vendor_canon(workspace, RecordedServices(workspace.tables))
+    assert mapping.orderBy("label").select("vendor", "method", "verdict", "added").collect() == [
+        ("Delorin Beamworks", "reply", "new", True),
+        ("Borealis Labs", "reply", "rejected", True),
+        ("Delorin Beamworks", "reply", "confirmed", False),
+        ("Borealis Labs", "reply", "merged", False),
+        ("Borealis Labs", "fuzzy", None, False),
+    ]
+
+
+def test_an_unmerged_canon_keeps_its_variants_apart(spark):
+    accepted = spark.createDataFrame([("Delorin Works",), ("Delorin Works Ltd",)], "canon string")
+    labels = spark.createDataFrame([("Works, Delorin",)], "label string")
+    assert fuzzy_matches(labels, Canon(accepted)).first().canon == "Delorin Works Ltd"
+    assert fuzzy_matches(labels, Canon(accepted, merge_score=None)).first().canon == "Delorin Works"
+
+
 def test_ingesting_a_crawl_again_replaces_only_its_folder(workspace, odd):
     ingest.ingest_scrape(workspace)
     before = ingest.crawl_folders(workspace)

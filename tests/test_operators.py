@@ -14,6 +14,7 @@ from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import collect_bounded, measure
 from beamledger.operators.ranking import exact_quantiles, ranked, running_totals, top_k, with_previous
 from beamledger.operators.similarity_join import similar_key_pairs, similar_keys
+from beamledger.session import with_settings
 from tests.brute_force.names import follow, key_score
 
 
@@ -67,11 +68,8 @@ def test_lookup_join_equals_a_plain_join(either, how):
 
 
 def test_identical_rows_of_a_hot_key_are_joined_in_several_tasks(cramped):
-    session = cramped.newSession()
-    for name in ("spark.beamledger.broadcastBytes", "spark.beamledger.taskRows"):
-        session.conf.set(name, cramped.conf.get(name))
-    session.conf.set("spark.sql.shuffle.partitions", 16)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    settings = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    session = with_settings(cramped, settings)
     rows = session.range(0, 3200, 1, 16).selectExpr("id DIV 3200 AS key")
     joined = lookup_join(rows, session.range(5).selectExpr("id AS key"), "key")
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
