@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph = measure(links.select("node", "other"))
     if graph.tasks == 1:
         return _local_roots(graph.frame.coalesce(1))
-    roots = _contract(graph)
+    roots = _least_roots(graph)
     at_root = lookup_join(graph.frame, roots, "node").selectExpr("other AS node", "component AS other")
     between_roots = (
         lookup_join(at_root, roots, "node")
@@ -59,7 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup_join(roots.frame, merged, "component").selectExpr("node", "coalesce(merged, component) AS component")
 
 
-def _contract(graph: Measured) -> Measured:
+def _least_roots(graph: Measured) -> Measured:
     local = _local_roots(graph.frame.repartitionByRange(graph.tasks, "node", "other"))
     ends = chain_ends(local.groupBy("node").agg(F.min("component").alias("target")))
     return measure(ends.selectExpr("node", "end AS component"))

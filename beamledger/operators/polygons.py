@@ -1,6 +1,7 @@
 """Points and grid cells inside shapes, by the even-odd rule: islands count and holes do not.
 
-A shape is a row with ``shape_id`` and ``rings``, lists of ``lon``/``lat`` vertices in degrees.
+A shape is a row with ``shape_id`` and ``rings``, lists of ``lon``/``lat`` vertices in degrees. The lists
+that are collected here hold edges of a single shape, so they are never larger than that one input row.
 """
 
 from __future__ import annotations

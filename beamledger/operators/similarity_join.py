@@ -2,12 +2,13 @@
 
 Two keys reach a threshold only if a known number of single-character insertions and deletions, their edit
 budget, turns one into the other. Every key gets signatures such that keys within the budget are certain to
-share one, so an equi-join on signatures finds all pairs and few others:
+share one, so an equi-join on signatures finds all pairs:
 
 * Small budgets. The alphabet is dealt into ``budget + 3`` classes. An edit touches one class, so for some
   choice of three classes both keys read the same once all other characters are removed. Each signature
   samples the whole key, which keeps apart the many names that share a word such as "hospital".
 * Large budgets. One key is cut into ``budget + 1`` chunks, and the other must contain one of them whole.
+  Keys that share a long word meet here, so low thresholds and very long names cost more.
 
 Only fixed-width ids go through the signature join. Candidates pass ever dearer tests: length, character
 parity, bounded edit distance and at last the score.

@@ -32,7 +32,7 @@ _NAMES_PER_PROMPT = 20
 
 
 class LiveServices:
-    """Calls each service through its client and logs every attempt, so that no request is ever paid for twice.
+    """Calls each service through its client and logs every attempt, so that a logged request is not made again.
 
     A service without a client is not called and answers only with what the journal already holds.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from beamledger.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
+from beamledger.functions.text import WHITE_SPACE
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.ranking import ranked
 from beamledger.schemas import FIELD_HEADERS, HEADER_ALIASES
@@ -106,16 +106,16 @@ def _read_as_text(
     spark: SparkSession, paths: Sequence[str], default_header: Sequence[str] = ("",)
 ) -> tuple[list[str], DataFrame]:
     """The header as written, and the rows in positional columns, which no odd or repeated name can upset."""
-    first_line = spark.read.text(list(paths)).where(F.trim("value") != "").select("value").head()
-    header = _parse_header(first_line.value) if first_line else list(default_header)
-    # Where the names allow it, Spark checks that every file has this header.
-    checkable = all(header) and len({name.lower() for name in header}) == len(header)
-    checkable &= not (first_line and first_line.value.startswith(BYTE_ORDER_MARK))
+    lines = spark.read.text(list(paths)).where(F.trim("value") != "")
+    first_line = lines.select("value").head()
+    header = next(csv.reader([first_line.value])) if first_line else list(default_header)
+    # Spark checks that every file has this header as it reads, but only if the names can be a schema.
+    distinct_names = all(header) and len({name.lower() for name in header}) == len(header)
+    if first_line and not distinct_names:
+        files = lines.groupBy("_metadata.file_path").agg(F.bool_or(F.col("value") == first_line.value).alias("alike"))
+        if odd_file := files.where("NOT alike").head():
+            raise ValueError(f"The CSV header of {odd_file.file_path} differs from that of the files beside it.")
     positional = [f"_c{place}" for place in range(len(header))]
-    schema = StructType([StructField(name, StringType()) for name in (header if checkable else positional)])
-    rows = spark.read.schema(schema).options(**_READING, header=True, enforceSchema=not checkable).csv(list(paths))
+    schema = StructType([StructField(name, StringType()) for name in (header if distinct_names else positional)])
+    rows = spark.read.schema(schema).options(**_READING, header=True, enforceSchema=not distinct_names).csv(list(paths))
     return header, rows.toDF(*positional, *rows.columns[len(header) :])
-
-
-def _parse_header(line: str) -> list[str]:
-    return next(csv.reader([line.lstrip(BYTE_ORDER_MARK)]))

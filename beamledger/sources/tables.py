@@ -24,9 +24,11 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"
-        if name in OPTIONAL_TABLES and not exists(self.spark, path):
+        if exists(self.spark, path):
+            return self.spark.read.schema(TABLES[name]).parquet(path)
+        if name in OPTIONAL_TABLES:
             return empty_table(self.spark, TABLES[name])
-        return self.spark.read.schema(TABLES[name]).parquet(path)
+        raise FileNotFoundError(f"There is no table '{name}' at {path}.")
 
     def spread(self, name: str) -> DataFrame:
         """A table for dear work on every row: dealt out over the cores if its files are too small to be split."""

@@ -14,7 +14,7 @@ from beamledger.streaming.inbox import Inbox
 from beamledger.streaming.novelty import aggregate_with_novelty
 from beamledger.streaming.sinks import upsert_store
 
-# Energies are counted over all batches. Names are counted per batch, as the number that it was the first to bring.
+# An energy has one counter over all batches. Cities and facilities have one per batch, of the names new in it.
 _COUNTERS = "country string, dimension string, energy_num double, batch_no bigint, machines bigint"
 _COUNTER_KEY = ["country", "dimension", "energy_num", "batch_no"]
 

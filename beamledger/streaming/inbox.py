@@ -59,22 +59,31 @@ class Inbox:
 
 
 def replay_table(workspace: Workspace, table: str, order: str, batches: int = REPLAY_BATCHES) -> Inbox:
-    """An inbox that delivers a stored table in batches of rising ``order``, to backfill a streaming job."""
-    folder = f"{workspace.folder}/inbox/{table}"
+    """An inbox that delivers a stored table once, in batches of rising ``order``, to backfill a streaming job."""
     batch_rows, parts = _split(workspace.tables[table], order, batches)
     files = max(workspace.spark.sparkContext.defaultParallelism, -(-batch_rows // task_rows(workspace.spark)))
-    for part in parts:
-        part.repartition(files).write.mode("append").parquet(folder)
-    return Inbox(folder, files_per_batch=files, state_partitions=files)
+
+    def deliver(folder: str) -> None:
+        for part in parts:
+            part.repartition(files).write.mode("append").parquet(folder)
+
+    return Inbox(_delivered_once(workspace, table, deliver), files_per_batch=files, state_partitions=files)
 
 
 def replay_exports(workspace: Workspace, batches: int = REPLAY_BATCHES) -> Inbox:
-    """An inbox that delivers the table ``registry_files`` as CSV files, in batches of rising ``file_id``."""
-    folder = f"{workspace.folder}/inbox/exports"
+    """An inbox that delivers the table ``registry_files`` once, as CSV files in batches of rising ``file_id``."""
     batch_files, parts = _split(workspace.tables["registry_files"], "file_id", batches)
-    for part in parts:
-        lay_out_exports(part, folder)
-    return Inbox(folder, max(batch_files, 1))
+
+    def deliver(folder: str) -> None:
+        for part in parts:
+            lay_out_exports(part, folder)
+
+    return Inbox(_delivered_once(workspace, "registry_files", deliver), files_per_batch=max(batch_files, 1))
+
+
+def _delivered_once(workspace: Workspace, table: str, deliver: Callable[[str], None]) -> str:
+    delivery = workspace.output(f"inbox/{table}")
+    return delivery.latest() or delivery.publish(deliver)
 
 
 def _split(table: DataFrame, order: str, batches: int) -> tuple[int, Iterator[DataFrame]]:

@@ -39,8 +39,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_absent_stores_read_as_empty(spark, tmp_path):
+def test_only_stores_may_be_absent_and_then_read_as_empty(spark, tmp_path):
     assert all(Tables(spark, tmp_path)[name].isEmpty() for name in OPTIONAL_TABLES)
+    with pytest.raises(FileNotFoundError, match="no table 'registry_raw'"):
+        Tables(spark, tmp_path)["registry_raw"]
     assert json_stores.read_caches(spark, f"{tmp_path}/none").isEmpty()
     assert json_stores.read_canon(spark, f"{tmp_path}/none").isEmpty()
 
@@ -55,16 +57,19 @@ def test_raw_csv_keeps_every_value_and_the_order(cramped, odd, tmp_path):
     assert rows_of(read) == [{field: row[field] for field in FIELDS} for row in written]
 
 
-def test_raw_csv_headers_may_be_worded_differently(spark, tmp_path):
+@pytest.mark.parametrize("first_city", [" CITY ", "city", ""])
+def test_raw_csv_headers_may_be_worded_differently(spark, tmp_path, first_city):
     path = tmp_path / "foreign.csv"
-    path.write_bytes(f'{BOM}"Member State", CITY ,city,a.b,Energy (MeV)\r\nArland,x,"Avel, Old",y,18\r\n'.encode())
+    header = f'{BOM}"Member State",{first_city},city,a.b,Energy (MeV)'
+    path.write_bytes(f'{header}\r\nArland,x,"Avel, Old",y,18\r\n'.encode())
     (row,) = read_registry_csv(spark, str(path)).collect()
     assert tuple(row) == (1, "Arland", "Avel, Old", None, None, None, "18")
 
 
-def test_files_of_one_raw_registry_must_share_their_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Country,City\nArland,Avel\n")
-    (tmp_path / "b.csv").write_text("City,Country\nCorr,Borvia\n")
+@pytest.mark.parametrize("more", ["", ",Note,Note"])
+def test_files_of_one_raw_registry_must_share_their_header(spark, tmp_path, more):
+    (tmp_path / "a.csv").write_text(f"Country,City{more}\nArland,Avel\n")
+    (tmp_path / "b.csv").write_text(f"City,Country{more}\nCorr,Borvia\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|CSV header"):
         read_registry_csv(spark, str(tmp_path)).collect()
 
