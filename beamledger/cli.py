@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 
-from beamledger.jobs import backlog, cleaning, exchange, ingest
+from beamledger.jobs import backlog, cleaning, exchange, ingest, mapping
 from beamledger.jobs.report import STARTS, ReportOptions, run_report
 from beamledger.services import Services
 from beamledger.services.live import LiveServices
@@ -91,6 +91,11 @@ def _grow_canon(workspace: Workspace, args: argparse.Namespace) -> None:
     cleaning.grow_vendor_canon(workspace, _resolver(workspace, args))
 
 
+def _compact_geocodes(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Shrink the geocode cache to the rows that a lookup can reach."""
+    mapping.compact_geocode_cache(workspace, args.forget_misses)
+
+
 def _call_services(workspace: Workspace, args: argparse.Namespace) -> None:
     """Work off the open requests against the services named by --services."""
     if args.services is None:
@@ -147,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_history)("--up-to-crawl", type=int, help="hold back later crawls, which may still be arriving")
     command(_load_exports)("folder")
     command(_grow_canon)("--resolver", action="store_true", help="ask the resolver about open names")
+    command(_compact_geocodes)("--forget-misses", action="store_true", help="have missed cities asked for again")
     command(_call_services)
 
     option = command(_stream)

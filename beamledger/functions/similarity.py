@@ -1,9 +1,15 @@
 """The similarity score of two match keys: 200 * longest common subsequence / sum of lengths."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
+
+_BANDS, _HASHES_PER_BAND = 384, 5
+
+# Beyond this budget the edit distance costs more than the score that it is meant to spare.
+_MOST_EDITS_WORTH_TESTING = 12
 
 
 def score(key: Column | str, other_key: Column | str) -> Column:
@@ -21,9 +27,14 @@ def allowed_edits(length: Column, other_length: Column, threshold: int) -> Colum
 
 
 def may_reach(key: Column | str, other_key: Column | str, threshold: int) -> Column:
-    """A built-in test that every pair reaching the threshold passes, and few others."""
+    """A built-in test that every pair reaching the threshold passes, and few other pairs of short keys."""
     edits = allowed_edits(F.length(key), F.length(other_key), threshold)
-    return F.call_function("levenshtein", key, other_key, edits) >= 0
+    return (edits > _MOST_EDITS_WORTH_TESTING) | (F.call_function("levenshtein", key, other_key, edits) >= 0)
+
+
+def minhash_bands(hashes: Column) -> Column:
+    """Signatures of a non-empty set of hashes. Two sets that overlap by 40% share one 98 times in 100."""
+    return F.arrow_udf(_bands, ArrayType(LongType()))(hashes)
 
 
 def common_subsequence_length(first: str, second: str) -> int:
@@ -42,3 +53,9 @@ def _scores(keys: pa.Array, other_keys: pa.Array) -> pa.Array:
     pairs = zip(keys.to_pylist(), other_keys.to_pylist())
     scores = [200 * common_subsequence_length(a, b) / (len(a) + len(b)) if a and b else 0.0 for a, b in pairs]
     return pa.array(scores, pa.float64())
+
+
+def _bands(hash_sets: pa.Array) -> pa.Array:
+    shuffles = np.random.default_rng(0).integers(1 << 63, size=(_BANDS, _HASHES_PER_BAND, 1)) | 1
+    bands = [hashes and (shuffles * hashes).min(axis=2).sum(axis=1) for hashes in hash_sets.to_pylist()]
+    return pa.array(bands, pa.list_(pa.int64()))

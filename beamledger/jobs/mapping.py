@@ -50,6 +50,17 @@ def extend_geocode_cache(workspace: Workspace, points: DataFrame, geocoder: Serv
     return added
 
 
+def compact_geocode_cache(workspace: Workspace, forget_misses: bool = False) -> DataFrame:
+    """Shrink the stored cache to the rows that a lookup can reach, and return those.
+
+    With ``forget_misses`` the rows without coordinates go too, so that their cities are asked for again.
+    """
+    cache = workspace.geocodes.rows()
+    reachable = materialize(geocoding.compact(cache.dropna(subset=["lat", "lon"]) if forget_misses else cache))
+    workspace.geocodes.compact(reachable)
+    return reachable
+
+
 def geocode_cities(workspace: Workspace, places: Measured, geocoder: Services) -> DataFrame:
     """Locate every city of ``place_tallies``, from the cache or else the geocoder, and save the result."""
     points = materialize(geocoding.cached_points(places, workspace.geocodes.rows()))

@@ -11,7 +11,7 @@ from beamledger.operators.lineage import Measured, measure
 from beamledger.session import task_rows
 
 # Rows of one key per task where each of them may meet many partners.
-FAN_OUT_ROWS = 1_000
+_FAN_OUT_ROWS = 1_000
 
 # Bounds the broadcast list of hot keys, at 16 bytes each. Cooler keys are joined whole, without salt.
 _SALTED_KEYS = 100_000
@@ -38,7 +38,7 @@ def lookup_join(
     if lookup.broadcastable:
         return rows.join(F.broadcast(lookup.frame), keys, how)
     limit = task_rows(rows.sparkSession)
-    slice_rows = min(limit, FAN_OUT_ROWS) if fans_out else limit
+    slice_rows = min(limit, _FAN_OUT_ROWS) if fans_out else limit
     return _salted_join(rows, lookup.frame, keys, how, slice_rows)
 
 

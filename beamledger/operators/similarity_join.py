@@ -1,4 +1,4 @@
-"""Exact joins of texts by similarity score, without comparing all pairs.
+"""Joins of texts by similarity score, without comparing all pairs.
 
 Two keys reach a threshold only if a known number of single-character insertions and deletions, their edit
 budget, turns one into the other. Every key gets signatures such that keys within the budget are certain to
@@ -8,7 +8,8 @@ share one, so an equi-join on signatures finds all pairs:
   choice of three classes both keys read the same once all other characters are removed. Each signature
   samples the whole key, which keeps apart the many names that share a word such as "hospital".
 * Large budgets. One key is cut into ``budget + 1`` chunks, and the other must contain one of them whole.
-  Keys that share a long word meet here, so low thresholds and very long names cost more.
+  Keys that share a long word meet here, so low thresholds and very long names cost more. Where a rare
+  miss is acceptable, MinHash bands take the place of chunks and remove most of that cost.
 
 Only fixed-width ids go through the signature join. Candidates pass ever dearer tests: length, character
 parity, bounded edit distance and at last the score.
@@ -22,11 +23,11 @@ from dataclasses import replace
 from functools import cache
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.functions.similarity import allowed_edits, may_reach, score
-from beamledger.operators.joins import FAN_OUT_ROWS, lookup_join
+from beamledger.functions.similarity import allowed_edits, may_reach, minhash_bands, score
+from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, materialize, measure
 from beamledger.session import task_rows
 
@@ -35,8 +36,10 @@ _LOWEST_THRESHOLD = 70
 _LETTERS = "enatiorslhcdumpgfbvkywzxjq"
 _KEPT_CLASSES = 3
 _LARGEST_CLASS_BUDGET = 6
+_MINHASH_GRAM = 5
 _ID_BYTES = 8
 _SIGNATURE_BYTES = 72
+_KEY_BYTES_WORTH_A_CORE = 100_000
 _BOUND_TO_USUAL_SIGNATURES = 20
 
 
@@ -48,18 +51,26 @@ def similar_keys(keys: DataFrame | Measured, other_keys: DataFrame | Measured, t
     """
     probes, targets = _identified(keys, ()), _identified(other_keys, ())
     candidates = _candidates(
-        _signatures(probes, threshold, ["grams"]).frame, measure(_signatures(targets, threshold, ["chunks"]))
+        _signatures(probes, threshold, grams=_gram_signatures(threshold)).frame,
+        measure(_signatures(targets, threshold, chunks=_chunk_signatures(threshold))),
     )
     return _verified(candidates, probes, targets, threshold, ())
 
 
-def similar_key_pairs(keys: DataFrame | Measured, threshold: int, within: Sequence[str] = ()) -> DataFrame:
+def similar_key_pairs(
+    keys: DataFrame | Measured, threshold: int, within: Sequence[str] = (), exact: bool = True
+) -> DataFrame:
     """Like ``similar_keys`` for the different keys of one table that agree in the columns ``within``.
 
-    Each pair comes once, in no particular direction.
+    Each pair comes once, in no particular direction. Unless ``exact``, a pair of long keys can be missed. That
+    is rare from a threshold of 95 on, and then happens only to pairs that barely reach it.
     """
     table = _identified(keys, within)
-    signatures = measure(_signatures(table, threshold, ["grams", "chunks"], within))
+    if exact:
+        for_long_keys = {"grams": _gram_signatures(threshold), "chunks": _chunk_signatures(threshold)}
+    else:
+        for_long_keys = {"bands": minhash_bands(_if_long(_gram_hashes(_MINHASH_GRAM)))}
+    signatures = measure(_signatures(table, threshold, within, **for_long_keys))
     candidates = _candidates(signatures.frame, signatures).where("id < other_id")
     return _verified(candidates, table, table, threshold, within)
 
@@ -70,16 +81,16 @@ def _identified(keys: DataFrame | Measured, within: Sequence[str]) -> Measured:
     return replace(table.bound(identified, wider_by=_ID_BYTES), computed=table.computed)
 
 
-def _signatures(keys: Measured, threshold: int, long_kinds: Sequence[str], within: Sequence[str] = ()) -> Measured:
-    """One row per key and signature. Class signatures serve both sides; grams probe and chunks are probed."""
+def _signatures(keys: Measured, threshold: int, within: Sequence[str] = (), **for_long_keys: Column) -> Measured:
+    """One row per key and signature. Classes and bands serve both sides; grams probe and chunks are probed."""
     if not _LOWEST_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The threshold must lie between {_LOWEST_THRESHOLD} and 100, not {threshold}.")
-    kinds = {"grams": _gram_signatures(threshold), "chunks": _chunk_signatures(threshold)}
-    by_kind = ", ".join([f"'classes', {_class_signatures()}", *[f"'{kind}', {kinds[kind]}" for kind in long_kinds]])
+    kinds = {"classes": _class_signatures(), **for_long_keys}
+    by_kind = ", ".join(f"'{kind}', {kind}" for kind in kinds)
     slack = 2 * (100 - threshold)
     shortest_partner = f"((length(key) * {threshold}L + {199 - threshold}) DIV {200 - threshold})"
-    # A key has at most all class signatures, and per character two grams and a chunk.
-    most = keys.rows * sum(map(len, _class_removals())) + 3 * keys.size
+    # A key has at most all class signatures, and fewer than four others per byte of its row.
+    most = keys.rows * sum(map(len, _class_removals())) + 4 * keys.size
     kept = [*within, "id", "length", "parity"]
     signatures = (
         keys.frame.repartition(_signing_tasks(keys, most), "id")
@@ -94,7 +105,8 @@ def _signatures(keys: Measured, threshold: int, long_kinds: Sequence[str], withi
             # Every edit flips exactly one bit of the parity.
             "aggregate(split(key, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 64)) AS parity",
         )
-        .selectExpr(*kept, f"stack({1 + len(long_kinds)}, {by_kind}) AS (kind, signatures)")
+        .withColumns(kinds)
+        .selectExpr(*kept, f"explode(map({by_kind})) AS (kind, signatures)")
         .selectExpr(*kept, "kind", "explode(array_distinct(signatures)) AS signature")
         .selectExpr(f"xxhash64({', '.join(['signature', *within])}) AS signature", "kind", "id", "length", "parity")
     )
@@ -104,16 +116,16 @@ def _signatures(keys: Measured, threshold: int, long_kinds: Sequence[str], withi
 def _signing_tasks(keys: Measured, most_signatures: int) -> int:
     """Keys multiply into signatures, so they need many more tasks than their own number would get."""
     spark = keys.frame.sparkSession
-    for_speed = min(1 + keys.rows // FAN_OUT_ROWS, spark.sparkContext.defaultParallelism)
+    for_speed = min(1 + keys.size // _KEY_BYTES_WORTH_A_CORE, spark.sparkContext.defaultParallelism)
     for_size = min(keys.rows, most_signatures // (_BOUND_TO_USUAL_SIGNATURES * task_rows(spark)))
     return max(for_speed, for_size)
 
 
-def _class_signatures() -> str:
+def _class_signatures() -> Column:
     """A pair's budget is that of its shorter key, so a key signs for its own and its shorter partners'."""
     by_budget = f"from_json('{json.dumps(_class_removals())}', 'array<array<string>>')"
     applicable = f"flatten(slice({by_budget}, least_budget + 1, budget - least_budget + 1))"
-    return f"transform({applicable}, removed -> xxhash64(removed, translate(letters, removed, '')))"
+    return F.expr(f"transform({applicable}, removed -> xxhash64(removed, translate(letters, removed, '')))")
 
 
 @cache
@@ -135,16 +147,23 @@ def _chunk_width(threshold: int) -> int:
     return int(min(characters_per_edit, (budget * characters_per_edit + 2) / (budget + 1)))
 
 
-def _chunk_signatures(threshold: int) -> str:
+def _chunk_signatures(threshold: int) -> Column:
     start, end = (f"int({cut} * (length + 2L) DIV (budget + 1))" for cut in ("i", "(i + 1)"))
     chunk = f"substr(anchored, {start} + 1, least({end} - {start}, {_chunk_width(threshold) + 1}))"
-    return f"if(budget > {_LARGEST_CLASS_BUDGET}, transform(sequence(0, budget), i -> xxhash64({chunk})), NULL)"
+    return _if_long(f"transform(sequence(0, budget), i -> xxhash64({chunk}))")
 
 
-def _gram_signatures(threshold: int) -> str:
+def _gram_signatures(threshold: int) -> Column:
     width = _chunk_width(threshold)
-    grams = ", ".join(f"regexp_extract_all(anchored, '(?s)(?=(.{{{size}}})).', 1)" for size in (width, width + 1))
-    return f"if(budget > {_LARGEST_CLASS_BUDGET}, transform(concat({grams}), gram -> xxhash64(gram)), NULL)"
+    return _if_long(f"concat({_gram_hashes(width)}, {_gram_hashes(width + 1)})")
+
+
+def _if_long(hashes: str) -> Column:
+    return F.expr(f"if(budget > {_LARGEST_CLASS_BUDGET}, {hashes}, NULL)")
+
+
+def _gram_hashes(width: int) -> str:
+    return f"transform(regexp_extract_all(anchored, '(?s)(?=(.{{{width}}})).', 1), gram -> xxhash64(gram))"
 
 
 def _candidates(probes: DataFrame, targets: Measured) -> DataFrame:

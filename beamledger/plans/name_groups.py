@@ -17,16 +17,16 @@ from beamledger.operators.similarity_join import similar_key_pairs
 SAME_NAME_SCORE = 95
 
 
-def similar_names(names: DataFrame, threshold: int, within: Sequence[str] = ()) -> DataFrame:
+def similar_names(names: DataFrame, threshold: int, within: Sequence[str] = (), exact: bool = True) -> DataFrame:
     """``name_a`` < ``name_b`` and ``score`` of all pairs of distinct ``name`` values that reach the threshold.
 
     Spellings that share a key are compared once, as that key, and written out in pairs only at the end.
+    See ``similar_key_pairs`` for ``exact``.
     """
     keyed = _keyed(names.select(*within, "name"))
     keys = _first_names(keyed, within)
-    links = similar_key_pairs(keys, threshold, within).select(*within, "key", "other_key", "score").union(
-        keys.frame.where("spellings > 1").selectExpr(*within, "key", "key AS other_key", "100D AS score")
-    )
+    between_keys = similar_key_pairs(keys, threshold, within, exact).select(*within, "key", "other_key", "score")
+    links = between_keys.union(keys.frame.where("spellings > 1").selectExpr(*within, "key", "key", "100D"))
     others = keyed.view(lambda rows: rows.selectExpr(*within, "key AS other_key", "name AS other_name"))
     linked = lookup_join(keyed.spread(), links, [*within, "key"], "inner", fans_out=True)
     return (
@@ -45,9 +45,8 @@ def name_families(names: DataFrame, threshold: int) -> DataFrame:
     keys = _first_names(keyed, ())
     pairs = similar_key_pairs(keys, threshold)
     components = connected_components(pairs.selectExpr("first_name AS node", "other_first_name AS other"))
-    key_families = keys.frame.join(components.withColumnRenamed("node", "first_name"), "first_name", "left").selectExpr(
-        "key", "coalesce(component, first_name) AS family"
-    )
+    placed = keys.frame.join(components.withColumnRenamed("node", "first_name"), "first_name", "left")
+    key_families = placed.selectExpr("key", "coalesce(component, first_name) AS family")
     members = lookup_join(keyed.frame, key_families, "key").withColumn("family", F.coalesce("family", "name"))
     totals = members.groupBy("family").agg(
         F.expr("count(*) AS family_names"), F.expr("sum(machines) AS family_machines")

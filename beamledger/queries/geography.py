@@ -39,8 +39,7 @@ def geocode_cache_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_cache_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geocode cache without the rows that no lookup can reach."""
-    workspace = Workspace(spark, data_dir)
-    return workspace.save("compact_geocode_cache", geocoding.compact(workspace.geocodes.rows()))
+    return mapping.compact_geocode_cache(Workspace(spark, data_dir))
 
 
 def geocode_cities(spark: SparkSession, data_dir: str) -> DataFrame:

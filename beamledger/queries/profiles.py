@@ -86,8 +86,8 @@ def facility_name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.merge_facility_names(clean_rows(spark, data_dir))
 
 
-def facility_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of nearly equal facility names within each country, as candidates for merging. None is missed."""
+def facility_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly equal facility names within each country, as candidates for merging. Rarely, a long pair is missed."""
     return sites.similar_facilities(clean_rows(spark, data_dir))
 
 

@@ -43,12 +43,14 @@ class AppendStore:
             stored = stored.unionByName(self._stored_form(self.initial, number - 1))
         self.folder.publish(lambda path: self._write(stored, path), number)
 
-    def compact(self) -> None:
-        """Rewrite the table as one version. The folders of all earlier versions are then no longer needed."""
+    def compact(self, kept: DataFrame | None = None) -> None:
+        """Rewrite the table, or only its ``kept`` rows, as one version. Earlier versions are then not needed."""
         versions = self.folder.versions()
-        if len(versions) > 1:
-            stored = self._stored_form(self.rows(), max(versions))
-            self.folder.publish(lambda path: self._write(stored, path), max(versions), merged=True)
+        if kept is not None or len(versions) > 1:
+            # Merging alone takes no new number, which a stream's next batch is going to use.
+            number = max(versions, default=0) + (kept is not None)
+            stored = self._stored_form(self.rows() if kept is None else kept, number)
+            self.folder.publish(lambda path: self._write(stored, path), number, merged=True)
 
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(*self.initial.columns)

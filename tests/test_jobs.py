@@ -8,10 +8,10 @@ from xml.etree import ElementTree
 import pytest
 
 from beamledger.cli import main
-from beamledger.jobs import cleaning, enrichment, exchange, ingest
+from beamledger.jobs import cleaning, enrichment, exchange, ingest, mapping
 from beamledger.jobs.report import ReportOptions, run_report
 from beamledger.plans.canon import Canon
-from beamledger.plans.geocoding import cached_points, compact, place_tallies
+from beamledger.plans.geocoding import cached_points, place_tallies
 from beamledger.plans.sites import all_sites
 from beamledger.plans.vendors import fuzzy_matches
 from beamledger.queries.inputs import clean_rows
@@ -104,8 +104,8 @@ def test_answers_are_judged_against_the_canon_as_it_has_grown(spark, tmp_path):
         "country_names": [],
     }
     workspace = Workspace(spark, write_tables(tmp_path, tables))
-    mapping = cleaning.grow_vendor_canon(workspace, RecordedServices(workspace.tables))
-    assert mapping.orderBy("label").select("vendor", "method", "verdict", "added").collect() == [
+    resolved = cleaning.grow_vendor_canon(workspace, RecordedServices(workspace.tables))
+    assert resolved.orderBy("label").select("vendor", "method", "verdict", "added").collect() == [
         ("Delorin Beamworks", "reply", "new", True),
         ("Borealis Labs", "reply", "rejected", True),
         ("Delorin Beamworks", "reply", "confirmed", False),
@@ -163,11 +163,14 @@ def test_stored_evidence_spares_the_searches(workspace, spark, odd):
 
 
 def test_a_compacted_geocode_cache_answers_like_the_whole(workspace, spark, odd):
-    smaller = compact(workspace.geocodes.rows()).drop("first_by_iso3", "first_by_name")
+    mapping.compact_geocode_cache(workspace)
+    smaller, places = workspace.geocodes.rows(), place_tallies(clean_rows(spark, odd.folder))
     assert smaller.count() < len(odd.geocode_cache)
-    assert_same_rows(
-        cached_points(place_tallies(clean_rows(spark, odd.folder)), smaller), geography.city_points_cached(odd)
-    )
+    assert_same_rows(cached_points(places, smaller), geography.city_points_cached(odd))
+
+    assert not cached_points(places, smaller).where("known AND lat IS NULL").isEmpty()
+    mapping.compact_geocode_cache(workspace, forget_misses=True)
+    assert cached_points(places, workspace.geocodes.rows()).where("known AND lat IS NULL").isEmpty()
 
 
 def test_stores_can_be_imported_and_exported(workspace, tmp_path):

@@ -135,6 +135,18 @@ def test_similarity_join_misses_no_pair_at_the_edge_of_the_budget(spark, thresho
     assert sorted((r.family, *sorted([r.key, r.other_key]), r.score) for r in found.collect()) == expected
 
 
+def test_the_inexact_join_finds_nine_in_ten_long_pairs_even_at_the_edge_of_the_budget(spark):
+    rng = random.Random(0)
+    families = [edited_texts(rng, length, "aeioubdgklmnprst ", length * 2 // 19) for length in range(70, 190, 10)]
+    keys = spark.createDataFrame([(key,) for family in families for key in family], "key string")
+    found = [(*sorted([r.key, r.other_key]), r.score) for r in similar_key_pairs(keys, 95, exact=False).collect()]
+    scored = {(a, b, key_score(a, b)) for family in families for a, b in combinations(family, 2)}
+    barely = {pair for pair in scored if 95 <= pair[2] < 96}
+    assert len(set(found)) == len(found)
+    assert set(found) - barely == {pair for pair in scored if pair[2] >= 96}
+    assert len(barely) > 100 and len(set(found) & barely) >= 0.9 * len(barely)
+
+
 def test_similarity_join_of_two_tables(either):
     rng = random.Random(0)
     keys = sorted({key for n in (3, 22, 45, 120) for key in edited_texts(rng, n, "abcdefgh 医", n // 7)} | {""})

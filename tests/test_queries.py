@@ -58,7 +58,7 @@ BRUTE_FORCE = {
     profiles.site_profiles: registry.site_profiles,
     profiles.top_site_context: registry.top_site_context,
     profiles.facility_name_merge: registry.facility_name_merge,
-    profiles.facility_pairs: registry.facility_pairs,
+    profiles.facility_pairs_approx: registry.facility_pairs,
     reports.report_run: registry.report_run,
     reports.report_run_from_scrape: registry.report_run_from_scrape,
     reports.report_run_selected: registry.report_run_selected,
