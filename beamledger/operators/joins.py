@@ -23,12 +23,14 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "left",
     fans_out: bool = False,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to ``lookup``: a left, inner, semi or anti join.
 
     The lookup is measured first. If it is small it is broadcast and ``rows`` are not shuffled.
     Otherwise both sides are shuffled, and the rows of every hot key, null included, are spread over several
-    tasks that each get a copy of the key's lookup rows; finding the hot keys reads ``rows`` a second time.
+    tasks that each get a copy of the key's lookup rows. Finding the hot keys takes a second pass over ``rows``,
+    or over ``count_in`` if that cheaper table has the same keys as often.
 
     Set ``fans_out`` if a key can have many lookup rows, so that keys are split much earlier. The key columns
     must have the same types on both sides.
@@ -39,23 +41,26 @@ def lookup_join(
         return rows.join(F.broadcast(lookup.frame), keys, how)
     limit = task_rows(rows.sparkSession)
     slice_rows = min(limit, _FAN_OUT_ROWS) if fans_out else limit
-    return _salted_join(rows, lookup.frame, keys, how, slice_rows)
+    hot_keys = _hot_keys(rows if count_in is None else count_in, keys, slice_rows)
+    return _salted_join(rows, lookup.frame, keys, how, hot_keys)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, slice_rows: int) -> DataFrame:
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hot_keys = measure(
-        rows.groupBy(key_hash)
+def _hot_keys(rows: DataFrame, keys: list[str], slice_rows: int) -> Measured:
+    return measure(
+        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"))
         .limit(_SALTED_KEYS)
     )
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: Measured) -> DataFrame:
     if not hot_keys.rows:
         return rows.join(lookup.hint("merge"), keys, how)
 
     def with_slices(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(F.broadcast(hot_keys.frame), "_key_hash", "left")
+        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys.frame), "_key_hash", "left")
 
     # The salt is the input partition: it separates identical rows and is the same when a task is retried.
     slices = F.coalesce("_slices", F.lit(1))

@@ -35,7 +35,7 @@ class Measured:
         return self.size <= broadcast_bytes(self.frame.sparkSession)
 
     def spread(self) -> DataFrame:
-        """The rows dealt out over the cores, for dear work on a table that is too small to be split already."""
+        """The rows dealt out over the cores, for costly work on a table that is too small to be split already."""
         cores = min(self.rows // _ROWS_WORTH_A_CORE, self.frame.sparkSession.sparkContext.defaultParallelism)
         return self.frame.repartition(cores) if cores > self.tasks else self.frame
 

@@ -11,7 +11,7 @@ share one, so an equi-join on signatures finds all pairs:
   Keys that share a long word meet here, so low thresholds and very long names cost more. Where a rare
   miss is acceptable, MinHash bands take the place of chunks and remove most of that cost.
 
-Only fixed-width ids go through the signature join. Candidates pass ever dearer tests: length, character
+Only fixed-width ids go through the signature join. Candidates pass ever costlier tests: length, character
 parity, bounded edit distance and at last the score.
 """
 
@@ -43,18 +43,28 @@ _KEY_BYTES_WORTH_A_CORE = 100_000
 _BOUND_TO_USUAL_SIGNATURES = 20
 
 
+class KeyIndex:
+    """A table with a column ``key``, signed once so that any number of other tables can be matched against it."""
+
+    def __init__(self, keys: DataFrame | Measured, threshold: int) -> None:
+        self._threshold = threshold
+        self._keys = _identified(keys, ())
+        self._signatures = measure(_signatures(self._keys, threshold, chunks=_chunk_signatures(threshold)))
+
+    def pairs_with(self, keys: DataFrame | Measured) -> DataFrame:
+        """``similar_keys`` with the indexed table as the other one."""
+        probes = _identified(keys, ())
+        signatures = _signatures(probes, self._threshold, grams=_gram_signatures(self._threshold))
+        return _verified(_candidates(signatures.frame, self._signatures), probes, self._keys, self._threshold, ())
+
+
 def similar_keys(keys: DataFrame | Measured, other_keys: DataFrame | Measured, threshold: int) -> DataFrame:
     """All pairs of rows from two tables whose texts in the column ``key`` score at least ``threshold``.
 
     The result has the columns of ``keys``, those of ``other_keys`` with the prefix ``other_``, and ``score``.
     Each table should hold a key only once. Empty keys match nothing.
     """
-    probes, targets = _identified(keys, ()), _identified(other_keys, ())
-    candidates = _candidates(
-        _signatures(probes, threshold, grams=_gram_signatures(threshold)).frame,
-        measure(_signatures(targets, threshold, chunks=_chunk_signatures(threshold))),
-    )
-    return _verified(candidates, probes, targets, threshold, ())
+    return KeyIndex(other_keys, threshold).pairs_with(keys)
 
 
 def similar_key_pairs(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beamledger.functions.names import KNOWN_VENDORS, match_key
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, measure
-from beamledger.operators.similarity_join import similar_keys
+from beamledger.operators.similarity_join import KeyIndex
 from beamledger.plans.name_groups import SAME_NAME_SCORE, group_names
 from beamledger.sources.tables import numbered_texts
 
@@ -31,6 +31,7 @@ class Canon:
         else:
             grouped = group_names(names, merge_score)
         self.groups = measure(grouped)
+        self._indexes: dict[int, KeyIndex] = {}
 
     @property
     def representatives(self) -> DataFrame:
@@ -53,10 +54,8 @@ class Canon:
         A match is a struct of ``deficit``, the negated score, and ``canon``, so that the least match is the
         one with the highest score and, on a tie, the first name.
         """
-        keys = keyed.bound(keyed.frame.select("key").distinct())
-        matches = (
-            similar_keys(keys, self.groups.bound(self.representatives), threshold)
-            .groupBy("key")
-            .agg(F.expr("min(struct(-score AS deficit, other_canon AS canon)) AS match"))
-        )
+        if threshold not in self._indexes:
+            self._indexes[threshold] = KeyIndex(self.groups.bound(self.representatives), threshold)
+        pairs = self._indexes[threshold].pairs_with(keyed.bound(keyed.frame.select("key").distinct()))
+        matches = pairs.groupBy("key").agg(F.expr("min(struct(-score AS deficit, other_canon AS canon)) AS match"))
         return keyed.bound(matches, wider_by=self.groups.widest)

@@ -115,7 +115,7 @@ class Cleaner:
         else:
             rows = rows.withColumn("country_iso3", F.lit(None).cast("string"))
         if vendor_mapping:
-            rows = _with_vendors(rows, vendor_mapping)
+            rows = _with_vendors(rows, vendor_mapping, typed)
             decisions = decisions.union(decisions_made(vendor_mapping.frame, "vendor"))
             methods.append("vendor_method")
         return Cleaned(rows.select(*carried, *CLEAN_COLUMNS, *(methods if self.resolver else ())), decisions)
@@ -145,8 +145,8 @@ def _with_countries(rows: DataFrame, mapping: Measured) -> DataFrame:
     return lookup_join(rows.drop("country"), names, "typed_country")
 
 
-def _with_vendors(rows: DataFrame, mapping: Measured) -> DataFrame:
+def _with_vendors(rows: DataFrame, mapping: Measured, unjoined: DataFrame) -> DataFrame:
     names = mapping.view(lambda table: table.drop("lookup").withColumnRenamed("method", "vendor_method"))
     # A stated manufacturer without a mapping, such as '-', has an empty label.
     manufacturer = F.expr("coalesce(vendor, if(manufacturer_raw IS NULL, NULL, ''))")
-    return lookup_join(rows, names, "typed_manufacturer").withColumn("manufacturer", manufacturer)
+    return lookup_join(rows, names, "typed_manufacturer", count_in=unjoined).withColumn("manufacturer", manufacturer)

@@ -120,7 +120,7 @@ def threshold_sweep(labels: DataFrame, canon: Canon, lowest: int = 85) -> DataFr
             F.count("*").alias("labels"), F.sum("machines").alias("machines")
         )
     )
-    # A best match at the usual threshold is the best at any lower one, so the dear search sees only the rest.
+    # A best match at the usual threshold is the best at any lower one, so the costly search sees only the rest.
     close = measure(canon.best_matches(keys, max(lowest, MATCH_SCORE)).frame)
     distant = canon.best_matches(keys.bound(lookup_join(keys.frame, close, "key", "anti")), lowest)
     outcomes = lookup_join(keys.frame, close.frame.union(distant.frame), "key").selectExpr(

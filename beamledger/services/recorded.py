@@ -24,7 +24,7 @@ class RecordedServices:
         return self.tables["search_replies"]
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """The fetches of the requested urls only, since turning a page into text is dear."""
+        """The fetches of the requested urls only, since turning a page into text is costly."""
         return lookup_join(self.tables["site_pages"], requests.selectExpr("request AS url"), "url", "semi")
 
     def attempts(self) -> DataFrame:

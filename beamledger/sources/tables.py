@@ -31,7 +31,7 @@ class Tables:
         raise FileNotFoundError(f"There is no table '{name}' at {path}.")
 
     def spread(self, name: str) -> DataFrame:
-        """A table for dear work on every row: dealt out over the cores if its files are too small to be split."""
+        """A table for costly work on every row: dealt out over the cores if its files are too small to be split."""
         table, path = self[name], f"{self.folder}/{name}.parquet"
         size = size_of(self.spark, path) if exists(self.spark, path) else 0
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_CORE)

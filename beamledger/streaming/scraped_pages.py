@@ -6,12 +6,14 @@ watermark. Their state is keyed finely and grows with the distinct rows seen; ke
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions.text import collapse
 from beamledger.jobs.cleaning import cleaner_of
-from beamledger.operators.lineage import materialize
+from beamledger.operators.lineage import materialize, write_through
 from beamledger.plans.cleaning import CLEAN_SCHEMA
 from beamledger.plans.scrape import align, sightings
 from beamledger.schemas import FIELDS
@@ -30,8 +32,8 @@ def keep_raw_registry(workspace: Workspace, inbox: Inbox) -> DataFrame:
 
 
 def keep_clean_registry(workspace: Workspace, inbox: Inbox) -> DataFrame:
-    """Clean each batch's new entries and append them to the clean registry. The canon is grouped only once."""
-    cleaner = cleaner_of(workspace)
+    """Clean each batch's new entries and append them. Canon and decisions are prepared once for all batches."""
+    cleaner = replace(cleaner_of(workspace), decisions=write_through(workspace.decisions.rows()))
     store = append_store(workspace, "clean_entries", f"crawl_no int, fingerprint string, {CLEAN_SCHEMA}")
 
     def clean_batch(entries: DataFrame, batch_no: int) -> None:

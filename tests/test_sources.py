@@ -103,6 +103,15 @@ def test_upserts_replace_rows_and_compaction_changes_nothing(spark, tmp_path):
     assert earlier.count() == 2
 
 
+def test_a_keyed_store_compacts_itself_without_taking_a_batch_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("beamledger.sources.stores._VERSIONS_BEFORE_COMPACTION", 3)
+    store = UpsertStore(f"{tmp_path}/store", pairs(spark), ["key"])
+    for batch_no in range(4):
+        store.append(pairs(spark, ("latest", batch_no), (str(batch_no), batch_no)), batch_no)
+    assert list(store.folder.versions()) == [2, 3]
+    assert content(store) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("latest", 3)]
+
+
 def test_a_rerun_replaces_an_output(workspace):
     with pytest.raises(FileNotFoundError, match="has not been written"):
         workspace.load("numbers")
