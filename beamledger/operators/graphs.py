@@ -38,13 +38,13 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
     return reach.frame.selectExpr("node", "if(ended, target, NULL) AS end", "if(ended, hops, NULL) AS hops")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node it is linked with, for the texts in ``node`` and ``other``.
+def connected_components(links: DataFrame | Measured) -> DataFrame:
+    """``node`` and ``component``, the least node it is linked with, for the texts or numbers in ``node`` and ``other``.
 
     Each task joins up the links it holds, every node moves to the least root it was given, and the links
     between different roots form the much smaller graph of the next pass.
     """
-    graph = measure(links.select("node", "other"))
+    graph = measure(links if isinstance(links, Measured) else links.select("node", "other"))
     if graph.tasks == 1:
         return _local_roots(graph.frame.coalesce(1))
     roots = _least_roots(graph)
@@ -66,21 +66,23 @@ def _least_roots(graph: Measured) -> Measured:
 
 
 def _local_roots(links: DataFrame) -> DataFrame:
-    return links.mapInArrow(_union_find, "node string, component string")
+    kind = links.schema["node"].dataType.simpleString()
+    return links.mapInArrow(_union_find, f"node {kind}, component {kind}")
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+    parents: dict[str | int, str | int] = {}
 
-    def root(node: str) -> str:
+    def root(node: str | int) -> str | int:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
         return node
 
     for batch in batches:
+        kind = batch["node"].type
         for link in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
             least, greatest = sorted(map(root, link))
             parents[greatest] = least
-    nodes = list(parents)
-    yield pa.record_batch([nodes, list(map(root, nodes))], pa.schema({"node": pa.string(), "component": pa.string()}))
+    if nodes := list(parents):
+        yield pa.record_batch([nodes, list(map(root, nodes))], pa.schema({"node": kind, "component": kind}))

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from beamledger.operators.lineage import Measured, measure
-from beamledger.session import task_rows
+from beamledger.session import shuffle_partitions, task_rows
 
 # Rows of one key per task where each of them may meet many partners.
 _FAN_OUT_ROWS = 1_000
 
-# Bounds the broadcast list of hot keys, at 16 bytes each. Cooler keys are joined whole, without salt.
-_SALTED_KEYS = 100_000
+# Copies made of a list of hot keys that is too long to broadcast, so that looking a key up in it is split too.
+_HOT_LIST_COPIES = 64
 
 
 def lookup_join(
@@ -24,6 +25,7 @@ def lookup_join(
     how: str = "left",
     fans_out: bool = False,
     count_in: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to ``lookup``: a left, inner, semi or anti join.
 
@@ -32,38 +34,48 @@ def lookup_join(
     tasks that each get a copy of the key's lookup rows. Finding the hot keys takes a second pass over ``rows``,
     or over ``count_in`` if that cheaper table has the same keys as often.
 
-    Set ``fans_out`` if a key can have many lookup rows, so that keys are split much earlier. The key columns
-    must have the same types on both sides.
+    Rows are spread by their input partition and a hash of the columns ``spread_by``, by default all texts and
+    whole numbers. Naming an id column instead lets Spark prune the others.
+
+    Set ``fans_out`` if a key can have many lookup rows. Keys are then split much earlier, and ``rows`` are
+    spread even for a broadcast. The key columns must have the same types on both sides.
     """
+    spark = rows.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
     lookup = measure(lookup)
     if lookup.broadcastable:
-        return rows.join(F.broadcast(lookup.frame), keys, how)
-    limit = task_rows(rows.sparkSession)
-    slice_rows = min(limit, _FAN_OUT_ROWS) if fans_out else limit
-    hot_keys = _hot_keys(rows if count_in is None else count_in, keys, slice_rows)
-    return _salted_join(rows, lookup.frame, keys, how, hot_keys)
-
-
-def _hot_keys(rows: DataFrame, keys: list[str], slice_rows: int) -> Measured:
-    return measure(
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        spread = rows.repartition(shuffle_partitions(spark), _lot(rows, spread_by)) if fans_out else rows
+        return spread.join(F.broadcast(lookup.frame), keys, how)
+    slice_rows = min(task_rows(spark), _FAN_OUT_ROWS) if fans_out else task_rows(spark)
+    hot_keys = measure(
+        (rows if count_in is None else count_in)
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
         .where("_slices > 1")
-        .orderBy(F.desc("_slices"))
-        .limit(_SALTED_KEYS)
     )
+    if not hot_keys.rows:
+        return rows.join(lookup.frame.hint("merge"), keys, how)
+    slices = F.coalesce("_slices", F.lit(1))
+    salted = _with_slices(rows, keys, hot_keys, _lot(rows, spread_by)).select(
+        *rows.columns, F.pmod("_lot", slices).alias("_salt")
+    )
+    copies = _with_slices(lookup.frame, keys, hot_keys, _lot(lookup.frame, keys)).select(
+        *lookup.frame.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
+    )
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: Measured) -> DataFrame:
-    if not hot_keys.rows:
-        return rows.join(lookup.hint("merge"), keys, how)
+def _lot(rows: DataFrame, columns: Sequence[str] | None) -> Column:
+    """A number that scatters rows and is the same when a task is retried, whatever order its rows come in."""
+    if columns is None:
+        columns = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, IntegralType))]
+    return F.xxhash64(F.spark_partition_id(), *columns)
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys.frame), "_key_hash", "left")
 
-    # The salt is the input partition: it separates identical rows and is the same when a task is retried.
-    slices = F.coalesce("_slices", F.lit(1))
-    salted = with_slices(rows).select(*rows.columns, (F.spark_partition_id() % slices).alias("_salt"))
-    copies = with_slices(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt"))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+def _with_slices(side: DataFrame, keys: list[str], hot_keys: Measured, lot: Column) -> DataFrame:
+    side = side.withColumns({"_key_hash": F.xxhash64(*keys), "_lot": lot})
+    if hot_keys.broadcastable:
+        return side.join(F.broadcast(hot_keys.frame), "_key_hash", "left")
+    copies = hot_keys.frame.withColumn("_copy", F.expr(f"explode(sequence(0L, {_HOT_LIST_COPIES - 1}L))"))
+    side = side.withColumn("_copy", F.pmod("_lot", F.lit(_HOT_LIST_COPIES)))
+    return side.join(copies.hint("merge"), ["_key_hash", "_copy"], "left")

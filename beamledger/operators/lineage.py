@@ -7,9 +7,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
-from beamledger.session import broadcast_bytes, fresh_folder, shared_folder, task_rows
+from beamledger.session import broadcast_bytes, fresh_folder, shared_folder, task_bytes, task_rows
 
 _ROWS_WORTH_A_CORE = 1_000
 
@@ -26,8 +26,9 @@ class Measured:
 
     @property
     def tasks(self) -> int:
-        """The number of tasks that share these rows without any getting more than its limit."""
-        return max(1, -(-self.rows // task_rows(self.frame.sparkSession)))
+        """The number of tasks that share the table without any getting more rows or bytes than its limit."""
+        spark = self.frame.sparkSession
+        return max(1, -(-self.rows // task_rows(spark)), min(self.rows, -(-self.size // task_bytes(spark))))
 
     @property
     def broadcastable(self) -> bool:
@@ -97,8 +98,10 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 def _size_expression(field: StructField) -> str:
     column = "`" + field.name.replace("`", "``") + "`"
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({column}), 0)"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"24 + 9L * coalesce(array_size({column}), 0)"
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
         return f"16 + 2L * coalesce(octet_length(CAST({column} AS STRING)), 0)"
     return "8"

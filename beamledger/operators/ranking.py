@@ -47,17 +47,20 @@ def with_previous(frame: DataFrame, by: Sequence[str], order: Order, value: str,
     return numbered.select(*frame.columns, place(0)).join(shifted, "_place", "left").drop("_place")
 
 
-def running_totals(frame: DataFrame | Measured, by: Sequence[str], order: Order, weight: Column | str) -> DataFrame:
+def running_totals(
+    frame: DataFrame | Measured, by: Sequence[str], order: Order, weight: Column | str, least_slices: int = 1
+) -> DataFrame:
     """Add ``running``, the group's sum of ``weight`` up to and with each row, and ``total``, its whole sum.
 
-    A table with more rows than one task may take is cut into sorted slices. Each slice sums its own rows,
-    and the groups that straddle a cut, at most two per slice, add what the other slices hold of them.
+    A table that is more than one task may take is cut into sorted slices, ``least_slices`` or more. Each slice sums
+    its own rows, and the groups that straddle a cut, at most two per slice, add what the other slices hold of them.
     """
     table = measure(frame)
-    if table.tasks == 1:
+    slices = max(table.tasks, least_slices)
+    if slices == 1:
         return table.frame.select("*", *_sums(weight, by, order))
     sliced = materialize(
-        table.frame.repartitionByRange(table.tasks, *by, *order).withColumn("_slice", F.spark_partition_id())
+        table.frame.repartitionByRange(slices, *by, *order).withColumn("_slice", F.spark_partition_id())
     ).withColumn("_part", F.struct("_slice", *by))
     straddlers = (
         sliced.groupBy("_part", "_slice", *by)

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.beamledger.broadcastBytes"
 TASK_ROWS = "spark.beamledger.taskRows"
+TASK_BYTES = "spark.beamledger.taskBytes"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -38,7 +39,7 @@ def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSess
     """A second session that differs from ``spark``, which stays as it is, only in the given settings."""
     session = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if name in (BROADCAST_BYTES, TASK_ROWS) or spark.conf.isModifiable(name):
+        if name in (BROADCAST_BYTES, TASK_ROWS, TASK_BYTES) or spark.conf.isModifiable(name):
             session.conf.set(name, value)
     return session
 
@@ -53,6 +54,16 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "500000"))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The measured size of the rows of one key or group that a single task may be given."""
+    return int(spark.conf.get(TASK_BYTES, str(128 * 1024 * 1024)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

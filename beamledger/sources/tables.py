@@ -32,10 +32,15 @@ class Tables:
 
     def spread(self, name: str) -> DataFrame:
         """A table for costly work on every row: dealt out over the cores if its files are too small to be split."""
-        table, path = self[name], f"{self.folder}/{name}.parquet"
-        size = size_of(self.spark, path) if exists(self.spark, path) else 0
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_CORE)
-        return table.repartition(tasks) if tasks > 2 * max(1, size // _SMALLEST_SPLIT) else table
+        return spread_if_small(self[name], f"{self.folder}/{name}.parquet")
+
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """A table read from ``path``, dealt out over the cores if its files are too small for Spark to split."""
+    spark = table.sparkSession
+    size = size_of(spark, path) if exists(spark, path) else 0
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_CORE)
+    return table.repartition(tasks) if tasks > 2 * max(1, size // _SMALLEST_SPLIT) else table
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
