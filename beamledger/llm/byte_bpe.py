@@ -10,16 +10,14 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from beamledger.llm.batches import Ragged, limit_arrow_batches, utf8_bytes
 from beamledger.llm.bpe_machines import MergeTransducer, Utf8Stream
+from beamledger.llm.text_pieces import split_pieces
 
-# The multilingual vocabulary, and the pattern whose matches it encodes one by one.
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED_PIECES = 300_000
 _LONGEST_REMEMBERED = 64
@@ -33,18 +31,18 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 class ByteBpe:
-    """Column functions that encode and decode with one vocabulary, without special tokens.
+    """Column functions that encode and decode with one vocabulary, piece by piece and without special tokens.
 
     They work row by row and shuffle nothing, so repeated rows, other columns and empty tables need no care.
     Time is linear in the text, even for one endless word. Of equal merges the leftmost comes first.
     """
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         limit_arrow_batches(spark)
         # A worker keeps a broadcast value between tasks, and with it the machines that it has built so far.
-        self._shared = spark.sparkContext.broadcast({"ranks": dict(ranks), "pattern": pattern})
+        self._shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text; none for a null or empty one."""
@@ -54,8 +52,8 @@ class ByteBpe:
         def encode(texts: pa.Array) -> pa.Array:
             kept = shared.value
             if "encoder" not in kept:
-                kept["encoder"] = TextEncoder(kept["ranks"], kept["pattern"])
-            return kept["encoder"].encode_all(texts.to_pylist()).to_arrow()
+                kept["encoder"] = TextEncoder(kept["ranks"])
+            return kept["encoder"].encode_all(texts).to_arrow()
 
         return encode(text)
 
@@ -88,22 +86,24 @@ def ids_digest(ids: Column | str) -> Column:
 class TextEncoder(dict):
     """Splits texts into pieces and runs each through the transducer. As a dict it holds the ids of recent pieces."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._transducer = MergeTransducer(ranks)
-        self._pattern = regex.compile(pattern)
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._transducer.encode(piece.encode())).tobytes()
+    def __missing__(self, piece: bytes) -> bytes:
+        packed = array("i", self._transducer.encode(piece)).tobytes()
         if len(self) >= _REMEMBERED_PIECES:
             self.clear()
         if len(piece) <= _LONGEST_REMEMBERED:
             self[piece] = packed
         return packed
 
-    def encode_all(self, texts: Iterable[str | None]) -> Ragged:
-        """One row of ids per text."""
-        rows = [b"".join(map(self.__getitem__, self._pattern.findall(text or "", concurrent=False))) for text in texts]
-        return Ragged.from_sizes(np.frombuffer(b"".join(rows), np.int32), [len(row) // 4 for row in rows])
+    def encode_all(self, texts: pa.Array) -> Ragged:
+        """One row of ids per text. A piece that repeats is looked at once."""
+        pieces, text_starts = split_pieces(texts)
+        coded = pieces.dictionary_encode()
+        distinct = pa.array(list(map(self.__getitem__, np.asarray(coded.dictionary))), pa.large_binary())
+        packed = utf8_bytes(distinct.take(coded.indices))
+        return Ragged(packed.values.view(np.int32), packed.offsets[text_starts] // 4)
 
 
 class TokenDecoder:

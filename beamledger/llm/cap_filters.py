@@ -42,8 +42,8 @@ class ProductCode:
 
     blocks: int = 3
     words: int = 1_024
-    filters: int = 64
-    reach: float = 0.9
+    filters: int = 24
+    reach: float = 0.92
     seed: int = 0
 
     def decode(self, vectors: np.ndarray) -> Ragged:
