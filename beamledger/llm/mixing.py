@@ -163,12 +163,13 @@ def _stretches(sized: Measured, max_epochs: int, block_tokens: int, seed: int) -
     order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
     ring = running_totals(sized.view(lambda frame: frame.where("size > 0")), ["origin"], order, "size", _slices(sized))
     opening = F.pmod(F.xxhash64("origin", F.lit(seed)), F.ceil(F.col("total") / block_tokens)) * block_tokens
-    # ``start`` is the document's place in its source's supply. What lies before the opening block comes up in an
-    # extra lap, at the end of each epoch.
+    # ``start`` is the document's place in its source's supply. What lies before the opening block comes up in the
+    # next lap round the ring, at the end of the epoch.
     return (
-        ring.withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(max_epochs))))
+        ring.withColumn("epoch", F.expr(f"explode(sequence(0, {max_epochs - 1}))"))
+        .withColumn("lap", F.expr("explode(array(epoch, epoch + 1))"))
         .withColumn("start", F.expr("running - size + lap * total") - opening)
-        .selectExpr("*", "greatest(start, 0) AS low", f"least(start + size, total * {max_epochs}) AS high")
+        .selectExpr("*", "greatest(start, epoch * total) AS low", "least(start + size, (epoch + 1) * total) AS high")
         .where("low < high")
         .withColumn("block", F.expr(f"explode(sequence(low DIV {block_tokens}, (high - 1) DIV {block_tokens}))"))
         .withColumn("low", F.expr(f"greatest(low, block * {block_tokens})"))
@@ -176,7 +177,7 @@ def _stretches(sized: Measured, max_epochs: int, block_tokens: int, seed: int) -
             "origin",
             "block",
             "doc_id",
-            "int(low DIV total) AS epoch",
+            "epoch",
             "low - start AS first_token",
             f"least(high, (block + 1) * {block_tokens}) - low AS tokens",
         )
