@@ -128,7 +128,8 @@ def _frames(pieces: Iterable[bytes], opens_file: bool, most_bytes: int) -> Itera
     for number, piece in enumerate(pieces):
         buffer += piece if opens_file and not number else _SEAM + piece
         while buffer:
-            found = _HEAD.match(buffer)
+            # The last line feed of a head is in the seam if the block itself begins like a record.
+            found = _HEAD.match(buffer) or _HEAD.match(buffer + b"\n")
             declared = found and _LENGTH.search(found[1])
             if not declared or int(declared[1]) > most_bytes:
                 if junk := bytes(buffer.strip(b"\r\n")):
