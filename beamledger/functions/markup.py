@@ -7,18 +7,33 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.text import BYTE_ORDER_MARK, SPACE, collapse
 
-# What is blanked out of a web page, in this order: scripts and styles, line and paragraph ends, other tags.
-_HTML_NOISE = (r"(?is)<(script|style)[^>]*+>.*?</\1>", rf"(?i)<br{SPACE}*+/?>|</p{SPACE}*+>", r"<[^>]*+>")
+# Java's regular expressions would search to the end of the page from every opening that is never closed. So a tab,
+# which the page no longer has, is first put after each "<" that lies beyond the last place where it could be closed.
+_HTML_PASSES = (
+    (r"\t", " "),
+    *((rf"(?is)\A.*>(?=[^>]*?</{name}>)|<(?={name})", "$0\t") for name in ("script", "style")),
+    (r"(?is)<(script|style)[^>]*+>.*?</\1>", " "),
+    (rf"(?i)<br{SPACE}*+/?>|</p{SPACE}*+>", " "),
+    (r"\t", ""),
+    (r"(?s)\A.*>|<", "$0\t"),
+    (r"<(?!\t)[^>]*+>", " "),
+    (r"\t", ""),
+)
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _CSV_QUOTED = r'"(?:[^"]++|"")*+"'
-_CSV_FIELD = rf"(?:{_CSV_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+CSV_FIELD = rf"(?:{_CSV_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_CSV_RECORD = rf"(?!\r?\n|\z){CSV_FIELD}(?:,{CSV_FIELD})*+"
 
 
 def html_text(html: Column | str) -> Column:
-    """The visible text of a page on one line. Entities stay as written."""
-    for noise in _HTML_NOISE:
-        html = F.regexp_replace(html, noise, " ")
+    """The visible text of a page on one line, in time linear in the page. Entities stay as written.
+
+    Scripts and styles go first, then line and paragraph ends, then other tags. What is never closed stays.
+    """
+    for pattern, replacement in _HTML_PASSES:
+        html = F.regexp_replace(html, pattern, replacement)
     return F.trim(collapse(html))
 
 
@@ -30,16 +45,21 @@ def html_escaped(text: Column | str) -> Column:
 
 
 def strict_json(text: Column | str, opening: str) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON object ('{') or array ('['), else null.
+    """The text from its first bracket on if it is one well-formed JSON object ('{') or array ('['), else null.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text inside an array, followed by
-    its own digest, shows whether the first value was all of it.
+    Member names may repeat. Spark's parser ignores whatever follows the first value. Parsing the text inside an
+    array, followed by its own digest, shows whether the first value was all of it.
     """
     digest = F.md5(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    whole = F.try_variant_get(wrapped, "$[1]", "string") == digest
-    opens = F.ltrim(text, F.lit(" \t\r\n")).startswith(opening)
-    return F.when(whole & opens, F.try_variant_get(wrapped, "$[0]", "variant"))
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    whole = F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1) == digest
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    return F.when(whole & trimmed.startswith(opening), trimmed)
+
+
+def json_members(text: Column | str, *names: str) -> Column:
+    """The named members of the JSON object that a text begins with, as texts. Of repeated names the last counts."""
+    return F.from_json(text, ", ".join(f"{name} string" for name in names))
 
 
 def json_object(*members: Column | str) -> Column:
@@ -59,7 +79,7 @@ def csv_header(text: Column | str) -> Column:
 
 def csv_fields(record: Column | str) -> Column:
     """The fields of a CSV record as they are written, so still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)
 
 
 def csv_value(field: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from beamledger.operators.lineage import materialize
 from beamledger.plans import blurbs, evidence
+from beamledger.plans.evidence import EvidenceLimits
 from beamledger.plans.replies import answers
 from beamledger.schemas import TABLES
 from beamledger.services import Services
@@ -13,32 +14,42 @@ from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 
 
-def search_sites(sites: DataFrame, services: Services) -> DataFrame:
+def search_sites(sites: DataFrame, services: Services, limits: EvidenceLimits = EvidenceLimits()) -> DataFrame:
     """Search the web for sites and return the leading links of each."""
     queries = evidence.search_queries(sites)
-    return evidence.site_links(queries, services.search(queries.selectExpr("query_text AS request").distinct()))
+    searches = services.search(queries.selectExpr("query_text AS request").distinct())
+    return evidence.site_links(queries, searches, limits.links)
 
 
-def read_linked_pages(links: DataFrame, services: Services) -> DataFrame:
+def read_linked_pages(links: DataFrame, services: Services, limits: EvidenceLimits = EvidenceLimits()) -> DataFrame:
     """Fetch the pages behind each site's first links, every url once, and return their texts."""
-    wanted = evidence.leading_links(links)
-    return evidence.linked_texts(wanted, services.fetch(wanted.selectExpr("url AS request").distinct()))
+    wanted = evidence.leading_links(links, limits.pages)
+    fetches = services.fetch(wanted.selectExpr("url AS request").distinct())
+    return evidence.linked_texts(wanted, fetches, limits.characters)
 
 
-def find_evidence(workspace: Workspace, sites: DataFrame, services: Services, read_pages: bool = True) -> DataFrame:
+def find_evidence(
+    workspace: Workspace,
+    sites: DataFrame,
+    services: Services,
+    read_pages: bool = True,
+    limits: EvidenceLimits = EvidenceLimits(),
+) -> DataFrame:
     """Each site's stored evidence, or else what a search and its leading pages bring. The store is only read."""
     known = materialize(evidence.with_stored_evidence(sites, workspace.evidence.rows()))
-    links = materialize(search_sites(known.where("origin = 'fresh'"), services))
+    links = materialize(search_sites(known.where("origin = 'fresh'"), services, limits))
     if read_pages:
-        texts = read_linked_pages(links, services)
+        texts = read_linked_pages(links, services, limits)
     else:
         texts = evidence.linked_texts(evidence.leading_links(links), empty_table(workspace.spark, TABLES["site_pages"]))
     return evidence.with_fresh_evidence(known, links, texts)
 
 
-def gather_evidence(workspace: Workspace, sites: DataFrame, services: Services) -> DataFrame:
+def gather_evidence(
+    workspace: Workspace, sites: DataFrame, services: Services, limits: EvidenceLimits = EvidenceLimits()
+) -> DataFrame:
     """Find evidence for sites, add what is fresh to the evidence store, and return each site's lists."""
-    found = materialize(find_evidence(workspace, sites, services))
+    found = materialize(find_evidence(workspace, sites, services, limits=limits))
     workspace.evidence.append(evidence.store_entries(found))
     return evidence.evidence_lists(found)
 

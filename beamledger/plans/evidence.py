@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.functions.markup import html_text, json_object, strict_json
+from beamledger.functions.markup import html_text, json_members, json_object, strict_json
 from beamledger.functions.text import strip
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import computed_once
@@ -24,9 +26,23 @@ EVIDENCE_LISTS = ("titles", "links", "page_urls", "page_texts")
 SOURCE_LINE = "'- ' || coalesce({title}, '(no title)') || ': ' || coalesce({link}, '')"
 
 _RESULTS = "array<struct<title: string, link: string, snippet: string, pos: int>>"
+_WRITTEN_RESULTS = "array<struct<title: string, link: string, snippet: string, pos: string>>"
 _PAGES = "array<struct<url: string, text: string>>"
 
 
+@dataclass(frozen=True)
+class EvidenceLimits:
+    """How much fresh evidence is gathered per site: its ``links``, the ``pages`` read, and their ``characters``."""
+
+    links: int = LINKS_PER_SITE
+    pages: int = PAGES_PER_SITE
+    characters: int = PAGE_CHARACTERS
+
+    def __post_init__(self) -> None:
+        if min(self.links, self.pages, self.characters) < 0:
+            raise ValueError("The numbers of links, pages and characters must not be negative.")
+
+
 def with_search_terms(sites: DataFrame) -> DataFrame:
     """Add ``query_key``, its short stable hash ``site_key``, and the site's search ``queries``."""
     country, city = strip("country"), F.coalesce("top_city", F.lit(""))
@@ -106,11 +122,12 @@ def with_stored_evidence(sites: DataFrame, store: DataFrame) -> DataFrame:
         store.withColumnRenamed("cache_key", "site_key")
         .withColumn("entry", computed_once(strict_json("cache_value", "{")))
         .where("entry IS NOT NULL")
+        .withColumn("entry", computed_once(json_members("entry", "results", "page_texts")))
         .select(
             "site_key",
             F.lit("cache").alias("origin"),
-            F.try_variant_get("entry", "$.results", _RESULTS).alias("results"),
-            F.try_variant_get("entry", "$.page_texts", _PAGES).alias("pages"),
+            F.from_json("entry.results", _WRITTEN_RESULTS).try_cast(_RESULTS).alias("results"),
+            F.from_json("entry.page_texts", _PAGES).alias("pages"),
         )
     )
     keyed = with_search_terms(sites).select(*SITE, "top_city", "site_key")

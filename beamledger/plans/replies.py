@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.functions.markup import strict_json
+from beamledger.functions.markup import json_members, strict_json
 from beamledger.operators.lineage import computed_once
 from beamledger.operators.ranking import top_k
 
@@ -55,13 +55,14 @@ def geocoder_outcomes(replies: DataFrame) -> DataFrame:
     attempts = top_k(calls, ["request"], ["replied_at", "reply_id"], GEOCODER_ATTEMPTS, "attempt").select(
         "request", "attempt", computed_once(F.when(succeeded(), strict_json("body", "["))).alias("results")
     )
-    read = attempts.select(
+    first_result = json_members(F.expr("substr(results, 2)"), "lat", "lon", "display_name")
+    read = attempts.withColumn("first", computed_once(first_result)).select(
         "request",
         "attempt",
-        (F.to_json("results") == "[]").alias("nothing_found"),
+        F.col("results").rlike(r"^\[\s*\]$").alias("nothing_found"),
         _coordinate("lat"),
         _coordinate("lon"),
-        F.try_variant_get("results", "$[0].display_name", "string").alias("display_name"),
+        "first.display_name",
     )
     decision = "if(nothing_found OR lat + lon IS NOT NULL, struct(attempt, lat, lon, display_name), NULL)"
     return (
@@ -79,5 +80,5 @@ def geocoder_outcomes(replies: DataFrame) -> DataFrame:
 
 
 def _coordinate(name: str) -> Column:
-    written = F.try_variant_get("results", f"$[0].{name}", "string")
+    written = F.col("first")[name]
     return F.when(written.rlike(_DECIMAL), written.try_cast("double")).alias(name)
