@@ -72,7 +72,12 @@ def strong_key(name: str) -> Column:
 @cache
 def match_key(name: str) -> Column:
     """The text that similarity is measured on: the words of the strong key, sorted."""
-    return F.array_join(F.sort_array(F.split(strong_key(name), " ")), " ")
+    return sorted_words(strong_key(name))
+
+
+def sorted_words(key: Column | str) -> Column:
+    """The words of a key in code-point order."""
+    return F.array_join(F.sort_array(F.split(key, " ")), " ")
 
 
 @cache

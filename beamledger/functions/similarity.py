@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import DoubleType
 
-_BANDS, _HASHES_PER_BAND = 384, 5
+_WORD_BITS = 64
 
 # Beyond this budget the edit distance costs more than the score that it is meant to spare.
 _MOST_EDITS_WORTH_TESTING = 12
@@ -15,10 +16,13 @@ _MOST_EDITS_WORTH_TESTING = 12
 def score(key: Column | str, other_key: Column | str) -> Column:
     """A score from 0 to 100; 0 if either key is empty or null.
 
-    Spark has no built-in for common subsequences, so this runs in Python on Arrow batches. It is marked
-    non-deterministic only so that a filter on the score does not make Spark compute it a second time.
+    Spark has no built-in for common subsequences, so keys that differ are scored in numpy on Arrow batches. That is
+    marked non-deterministic only so that a filter on the score does not make Spark compute it a second time.
     """
-    return F.arrow_udf(_scores, DoubleType()).asNondeterministic()(key, other_key)
+    key, other_key = (F.col(each) if isinstance(each, str) else each for each in (key, other_key))
+    equal = (key == other_key) & (key != "")
+    differing = [F.when(~equal, each) for each in (key, other_key)]
+    return F.when(equal, 100.0).otherwise(F.arrow_udf(_scores, DoubleType()).asNondeterministic()(*differing))
 
 
 def allowed_edits(length: Column, other_length: Column, threshold: int) -> Column:
@@ -32,11 +36,6 @@ def may_reach(key: Column | str, other_key: Column | str, threshold: int) -> Col
     return (edits > _MOST_EDITS_WORTH_TESTING) | (F.call_function("levenshtein", key, other_key, edits) >= 0)
 
 
-def minhash_bands(hashes: Column) -> Column:
-    """Signatures of a non-empty set of hashes. Two sets that overlap by 40% share one 98 times in 100."""
-    return F.arrow_udf(_bands, ArrayType(LongType()))(hashes)
-
-
 def common_subsequence_length(first: str, second: str) -> int:
     """The length of the longest common subsequence, by the bit-vector method of Crochemore et al. (2001)."""
     places: dict[str, int] = {}
@@ -50,12 +49,29 @@ def common_subsequence_length(first: str, second: str) -> int:
 
 
 def _scores(keys: pa.Array, other_keys: pa.Array) -> pa.Array:
-    pairs = zip(keys.to_pylist(), other_keys.to_pylist())
-    scores = [200 * common_subsequence_length(a, b) / (len(a) + len(b)) if a and b else 0.0 for a, b in pairs]
-    return pa.array(scores, pa.float64())
-
-
-def _bands(hash_sets: pa.Array) -> pa.Array:
-    shuffles = np.random.default_rng(0).integers(1 << 63, size=(_BANDS, _HASHES_PER_BAND, 1)) | 1
-    bands = [hashes and (shuffles * hashes).min(axis=2).sum(axis=1) for hashes in hash_sets.to_pylist()]
-    return pa.array(bands, pa.list_(pa.int64()))
+    keys, other_keys = keys.fill_null(""), other_keys.fill_null("")
+    lengths, other_lengths = (pc.utf8_length(side).to_numpy() for side in (keys, other_keys))
+    short = np.maximum(lengths, other_lengths) <= _WORD_BITS
+    common = np.zeros(len(keys))
+    common[short] = _short_common_lengths(_padded(keys.filter(short), -1), _padded(other_keys.filter(short), -2))
+    long_pairs = (side.filter(~short).to_pylist() for side in (keys, other_keys))
+    common[~short] = list(map(common_subsequence_length, *long_pairs))
+    return pa.array(200 * common / np.maximum(lengths + other_lengths, 1))
+
+
+def _padded(keys: pa.Array, filler: int) -> np.ndarray:
+    """One row of code points per key."""
+    lengths = pc.utf8_length(keys).to_numpy()
+    rows = np.full((len(keys), _WORD_BITS), filler, np.int32)
+    code_points = np.frombuffer("".join(keys.to_pylist()).encode("utf-32-le"), "<i4")
+    rows[np.arange(_WORD_BITS) < lengths[:, None]] = code_points
+    return rows
+
+
+def _short_common_lengths(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """``common_subsequence_length`` for all pairs at once, with one machine word per pair."""
+    unmatched = ~np.zeros(len(firsts), np.uint64)
+    for characters in seconds.T[(seconds >= 0).any(axis=0)]:
+        matches = unmatched & np.packbits(firsts == characters[:, None], bitorder="little").view("<u8")
+        unmatched = (unmatched + matches) | (unmatched - matches)
+    return np.bitwise_count(~unmatched)

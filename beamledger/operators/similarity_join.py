@@ -7,12 +7,12 @@ share one, so an equi-join on signatures finds all pairs:
 * Small budgets. The alphabet is dealt into ``budget + 3`` classes. An edit touches one class, so for some
   choice of three classes both keys read the same once all other characters are removed. Each signature
   samples the whole key, which keeps apart the many names that share a word such as "hospital".
-* Large budgets. One key is cut into ``budget + 1`` chunks, and the other must contain one of them whole.
-  Keys that share a long word meet here, so low thresholds and very long names cost more. Where a rare
-  miss is acceptable, MinHash bands take the place of chunks and remove most of that cost.
+* Large budgets. One key is cut into ``budget + 1`` chunks, and the other must contain one of them whole, at
+  about the same place. A signature is a chunk with a band of lengths and a band of places, so keys that merely
+  share a syllable or a word somewhere do not meet.
 
 Only fixed-width ids go through the signature join. Candidates pass ever costlier tests: length, character
-parity, bounded edit distance and at last the score.
+parity, the chunk's exact shift, the number of chunks found, letter counts, bounded edit distance and the score.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.functions.similarity import allowed_edits, may_reach, minhash_bands, score
+from beamledger.functions.similarity import allowed_edits, may_reach, score
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, materialize, measure
 from beamledger.session import task_rows
@@ -36,12 +36,17 @@ _LOWEST_THRESHOLD = 70
 _LETTERS = "enatiorslhcdumpgfbvkywzxjq"
 _KEPT_CLASSES = 3
 _LARGEST_CLASS_BUDGET = 6
-_MINHASH_GRAM = 5
-_ID_BYTES = 8
-_SIGNATURE_BYTES = 72
-_KEY_BYTES_WORTH_A_CORE = 100_000
+_PARITY_BITS = 64
+_ID_AND_COUNT_BYTES = 272
+_SIGNATURE_BYTES = 80
+_KEY_BYTES_WORTH_A_CORE = 400_000
 _BOUND_TO_USUAL_SIGNATURES = 20
 
+_SIGNATURE = "struct(xxhash64({}) AS signature, int({}) AS place)"
+
+# Bands of lengths, and of places in keys of that length, are a power of two wide: an eighth to a quarter of the length.
+_BAND_WIDTH = "shiftleft(1, greatest(length(bin({})) - 3, 0))"
+
 
 class KeyIndex:
     """A table with a column ``key``, signed once so that any number of other tables can be matched against it."""
@@ -49,13 +54,19 @@ class KeyIndex:
     def __init__(self, keys: DataFrame | Measured, threshold: int) -> None:
         self._threshold = threshold
         self._keys = _identified(keys, ())
-        self._signatures = measure(_signatures(self._keys, threshold, chunks=_chunk_signatures(threshold)))
+        self._signatures = measure(_signatures(self._keys, threshold, ["chunks"]))
 
     def pairs_with(self, keys: DataFrame | Measured) -> DataFrame:
         """``similar_keys`` with the indexed table as the other one."""
         probes = _identified(keys, ())
-        signatures = _signatures(probes, self._threshold, grams=_gram_signatures(self._threshold))
-        return _verified(_candidates(signatures.frame, self._signatures), probes, self._keys, self._threshold, ())
+        return _verified(self._candidates(probes), probes, self._keys, self._threshold, ())
+
+    def count_candidates(self, keys: DataFrame | Measured) -> int:
+        """The number of pairs that share a signature, which is what a search for these keys costs."""
+        return self._candidates(_identified(keys, ())).select("id", "other_id").distinct().count()
+
+    def _candidates(self, probes: Measured) -> DataFrame:
+        return _candidates(_signatures(probes, self._threshold, ["grams"]).frame, self._signatures)
 
 
 def similar_keys(keys: DataFrame | Measured, other_keys: DataFrame | Measured, threshold: int) -> DataFrame:
@@ -67,58 +78,59 @@ def similar_keys(keys: DataFrame | Measured, other_keys: DataFrame | Measured, t
     return KeyIndex(other_keys, threshold).pairs_with(keys)
 
 
-def similar_key_pairs(
-    keys: DataFrame | Measured, threshold: int, within: Sequence[str] = (), exact: bool = True
-) -> DataFrame:
+def similar_key_pairs(keys: DataFrame | Measured, threshold: int, within: Sequence[str] = ()) -> DataFrame:
     """Like ``similar_keys`` for the different keys of one table that agree in the columns ``within``.
 
-    Each pair comes once, in no particular direction. Unless ``exact``, a pair of long keys can be missed. That
-    is rare from a threshold of 95 on, and then happens only to pairs that barely reach it.
+    Each pair comes once, in no particular direction.
     """
     table = _identified(keys, within)
-    if exact:
-        for_long_keys = {"grams": _gram_signatures(threshold), "chunks": _chunk_signatures(threshold)}
-    else:
-        for_long_keys = {"bands": minhash_bands(_if_long(_gram_hashes(_MINHASH_GRAM)))}
-    signatures = measure(_signatures(table, threshold, within, **for_long_keys))
+    signatures = measure(_signatures(table, threshold, ["grams", "chunks"], within))
     candidates = _candidates(signatures.frame, signatures).where("id < other_id")
     return _verified(candidates, table, table, threshold, within)
 
 
 def _identified(keys: DataFrame | Measured, within: Sequence[str]) -> Measured:
     table = measure(keys)
-    identified = table.frame.where("key != ''").withColumn("id", F.xxhash64(*within, "key"))
-    return replace(table.bound(identified, wider_by=_ID_BYTES), computed=table.computed)
+    counts = f"transform(split('{_LETTERS}', ''), letter -> octet_length(key) - octet_length(replace(key, letter)))"
+    identified = table.frame.where("key != ''").withColumns(
+        {"id": F.xxhash64(*within, "key"), "counts": F.expr(f"if(length(key) > {_PARITY_BITS}, {counts}, NULL)")}
+    )
+    return replace(table.bound(identified, wider_by=_ID_AND_COUNT_BYTES), computed=table.computed)
 
 
-def _signatures(keys: Measured, threshold: int, within: Sequence[str] = (), **for_long_keys: Column) -> Measured:
-    """One row per key and signature. Classes and bands serve both sides; grams probe and chunks are probed."""
+def _signatures(keys: Measured, threshold: int, for_long_keys: Sequence[str], within: Sequence[str] = ()) -> Measured:
+    """One row per key and signature. Classes serve both sides; 'grams' probe and 'chunks' are probed."""
     if not _LOWEST_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The threshold must lie between {_LOWEST_THRESHOLD} and 100, not {threshold}.")
-    kinds = {"classes": _class_signatures(), **for_long_keys}
+    placed = {"grams": _gram_signatures(threshold), "chunks": _chunk_signatures(threshold)}
+    kinds = {"classes": _class_signatures()} | {
+        kind: F.expr(f"if(budget > {_LARGEST_CLASS_BUDGET}, {placed[kind]}, NULL)") for kind in for_long_keys
+    }
     by_kind = ", ".join(f"'{kind}', {kind}" for kind in kinds)
     slack = 2 * (100 - threshold)
-    shortest_partner = f"((length(key) * {threshold}L + {199 - threshold}) DIV {200 - threshold})"
-    # A key has at most all class signatures, and fewer than four others per byte of its row.
-    most = keys.rows * sum(map(len, _class_removals())) + 4 * keys.size
+    # A key has at most all class signatures, and per byte of its row two grams and a part of one chunk's bands.
+    per_byte = 2 + (3 + 16 * slack // threshold) ** 2 // _chunk_width(threshold)
+    most = keys.rows * sum(map(len, _class_removals())) + per_byte * (keys.size - keys.rows * _ID_AND_COUNT_BYTES)
     kept = [*within, "id", "length", "parity"]
     signatures = (
-        keys.frame.repartition(_signing_tasks(keys, most), "id")
+        keys.frame.select(*within, "id", "key")
+        .repartition(_signing_tasks(keys, most), "id")
         .selectExpr(
             "*",
             "length(key) AS length",
+            f"int((length(key) * {threshold}L + {199 - threshold}) DIV {200 - threshold}) AS shortest_partner",
             f"int(length(key) * {slack}L DIV {threshold}) AS budget",
-            f"int({shortest_partner} * {slack} DIV {threshold}) AS least_budget",
+            f"int(shortest_partner * {slack}L DIV {threshold}) AS least_budget",
             "concat('^', key, '$') AS anchored",
             # Other scripts, digits and spaces are folded onto a-z, which never moves two keys further apart.
             "array_join(transform(split(key, ''), c -> chr(97 + pmod(ascii(c) - 97, 26))), '') AS letters",
             # Every edit flips exactly one bit of the parity.
-            "aggregate(split(key, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 64)) AS parity",
+            f"aggregate(split(key, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % {_PARITY_BITS})) AS parity",
         )
         .withColumns(kinds)
         .selectExpr(*kept, f"explode(map({by_kind})) AS (kind, signatures)")
-        .selectExpr(*kept, "kind", "explode(array_distinct(signatures)) AS signature")
-        .selectExpr(f"xxhash64({', '.join(['signature', *within])}) AS signature", "kind", "id", "length", "parity")
+        .selectExpr(*kept, "kind", "inline(signatures) AS (signature, place)")
+        .select(F.xxhash64("signature", *within).alias("signature"), "kind", "id", "length", "parity", "place")
     )
     return Measured(signatures, most, most * _SIGNATURE_BYTES, _SIGNATURE_BYTES, computed=False)
 
@@ -135,7 +147,8 @@ def _class_signatures() -> Column:
     """A pair's budget is that of its shorter key, so a key signs for its own and its shorter partners'."""
     by_budget = f"from_json('{json.dumps(_class_removals())}', 'array<array<string>>')"
     applicable = f"flatten(slice({by_budget}, least_budget + 1, budget - least_budget + 1))"
-    return F.expr(f"transform({applicable}, removed -> xxhash64(removed, translate(letters, removed, '')))")
+    signature = _SIGNATURE.format("removed, translate(letters, removed, '')", "NULL")
+    return F.expr(f"transform({applicable}, removed -> {signature})")
 
 
 @cache
@@ -157,50 +170,65 @@ def _chunk_width(threshold: int) -> int:
     return int(min(characters_per_edit, (budget * characters_per_edit + 2) / (budget + 1)))
 
 
-def _chunk_signatures(threshold: int) -> Column:
+def _chunk_signatures(threshold: int) -> str:
+    """Each chunk, for every band of lengths that a partner can have and every band of places that it can move to."""
     start, end = (f"int({cut} * (length + 2L) DIV (budget + 1))" for cut in ("i", "(i + 1)"))
-    chunk = f"substr(anchored, {start} + 1, least({end} - {start}, {_chunk_width(threshold) + 1}))"
-    return _if_long(f"transform(sequence(0, budget), i -> xxhash64({chunk}))")
-
-
-def _gram_signatures(threshold: int) -> Column:
-    width = _chunk_width(threshold)
-    return _if_long(f"concat({_gram_hashes(width)}, {_gram_hashes(width + 1)})")
-
-
-def _if_long(hashes: str) -> Column:
-    return F.expr(f"if(budget > {_LARGEST_CLASS_BUDGET}, {hashes}, NULL)")
-
-
-def _gram_hashes(width: int) -> str:
-    return f"transform(regexp_extract_all(anchored, '(?s)(?=(.{{{width}}})).', 1), gram -> xxhash64(gram))"
+    text = f"substr(anchored, {start} + 1, least({end} - {start}, {_chunk_width(threshold) + 1}))"
+    chunks = f"transform(sequence(0, budget), i -> struct({start} AS start, {text} AS text))"
+    width = _BAND_WIDTH.format("n")
+    bands = f"""array_distinct(transform(sequence(shortest_partner, length + budget),
+        n -> struct(n - n % {width} AS low, {width} AS width)))"""
+    # A chunk moves back by the characters that the partner lacks, and on by those that it adds.
+    common = f"((length + {{}}) * {threshold}L + 199) DIV 200"
+    shortest, longest = "greatest(band.low, shortest_partner)", "least(band.low + band.width - 1, length + budget)"
+    back, on = f"(length - {common.format(shortest)})", f"({longest} - {common.format(longest)})"
+    places = f"sequence(greatest(chunk.start - {back}, 0) DIV band.width, (chunk.start + {on}) DIV band.width)"
+    signature = _SIGNATURE.format("chunk.text, band.low, place", "chunk.start")
+    return f"""flatten(transform({bands}, band ->
+        flatten(transform({chunks}, chunk -> transform({places}, place -> {signature})))))"""
+
+
+def _gram_signatures(threshold: int) -> str:
+    """Every stretch of a key that is as wide as a chunk, with the bands of the key's length and of its own place."""
+    band, narrow = _BAND_WIDTH.format("length"), _chunk_width(threshold)
+    signature = _SIGNATURE.format(f"gram, length - length % {band}, place DIV {band}", "place")
+    grams = (f"regexp_extract_all(anchored, '(?s)(?=(.{{{width}}})).', 1)" for width in (narrow, narrow + 1))
+    return "concat({}, {})".format(*(f"transform({each}, (gram, place) -> {signature})" for each in grams))
 
 
 def _candidates(probes: DataFrame, targets: Measured) -> DataFrame:
     others = targets.view(
         lambda rows: rows.where("kind != 'grams'").selectExpr(
-            "signature", "id AS other_id", "length AS other_length", "parity AS other_parity"
+            "signature", *(f"{name} AS other_{name}" for name in ("id", "length", "parity", "place"))
         )
     )
-    return lookup_join(probes.where("kind != 'chunks'"), others, "signature", "inner", fans_out=True)
+    return lookup_join(probes.where("kind != 'chunks'").drop("kind"), others, "signature", "inner", fans_out=True)
 
 
 def _verified(
     candidates: DataFrame, keys: Measured, other_keys: Measured, threshold: int, within: Sequence[str]
 ) -> DataFrame:
-    least_edits = F.expr("greatest(abs(length - other_length), bit_count(parity ^ other_parity))")
+    allowed = allowed_edits(F.col("length"), F.col("other_length"), threshold)
+    around_chunk = "abs(place - other_place) + abs(length - other_length - place + other_place)"
+    least_edits = F.expr(f"greatest(abs(length - other_length), bit_count(parity ^ other_parity), {around_chunk})")
+    # An edit spoils one chunk at most, and most pairs are allowed fewer edits than the chunks were cut for.
+    chunks = F.expr(f"other_length * {2 * (100 - threshold)}L DIV {threshold} + 1")
     ids = (
-        candidates.where(least_edits <= allowed_edits(F.col("length"), F.col("other_length"), threshold))
-        .select("id", "other_id")
-        .distinct()
+        candidates.where(least_edits <= allowed)
+        .groupBy("id", "other_id")
+        .agg((F.count("*") >= F.min(F.when(F.col("place").isNull(), 1).otherwise(chunks - allowed))).alias("enough"))
+        .where("enough")
+        .drop("enough")
     )
     if not (keys.broadcastable and other_keys.broadcastable):
         ids = materialize(ids)
     renamed = [name if name in within else f"other_{name}" for name in other_keys.frame.columns]
     others = other_keys.view(lambda rows: rows.toDF(*renamed))
+    miscounts = F.expr("aggregate(zip_with(counts, other_counts, (a, b) -> abs(a - b)), 0, (sum, n) -> sum + n)")
     return (
         lookup_join(lookup_join(ids, keys, "id", "inner"), others, [*within, "other_id"], "inner")
-        .drop("id", "other_id")
+        .where(F.coalesce(miscounts, F.lit(0)) <= allowed_edits(F.length("key"), F.length("other_key"), threshold))
+        .drop("id", "other_id", "counts", "other_counts")
         .where(may_reach("key", "other_key", threshold))
         .withColumn("score", score("key", "other_key"))
         .where(F.col("score") >= threshold)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions.names import match_key, tidy
@@ -17,18 +17,20 @@ from beamledger.operators.similarity_join import similar_key_pairs
 SAME_NAME_SCORE = 95
 
 
-def similar_names(names: DataFrame, threshold: int, within: Sequence[str] = (), exact: bool = True) -> DataFrame:
+def similar_names(
+    names: DataFrame, threshold: int, within: Sequence[str] = (), key: Column | None = None
+) -> DataFrame:
     """``name_a`` < ``name_b`` and ``score`` of all pairs of distinct ``name`` values that reach the threshold.
 
     Spellings that share a key are compared once, as that key, and written out in pairs only at the end.
-    See ``similar_key_pairs`` for ``exact``.
+    The ``key`` is by default the name's match key.
     """
-    keyed = _keyed(names.select(*within, "name"))
+    keyed = _keyed(names.select(*within, "name"), key)
     keys = _first_names(keyed, within)
-    between_keys = similar_key_pairs(keys, threshold, within, exact).select(*within, "key", "other_key", "score")
+    between_keys = similar_key_pairs(keys, threshold, within).select(*within, "key", "other_key", "score")
     links = between_keys.union(keys.frame.where("spellings > 1").selectExpr(*within, "key", "key", "100D"))
     others = keyed.view(lambda rows: rows.selectExpr(*within, "key AS other_key", "name AS other_name"))
-    linked = lookup_join(keyed.spread(), links, [*within, "key"], "inner", fans_out=True)
+    linked = lookup_join(keyed.frame, links, [*within, "key"], "inner", fans_out=True)
     return (
         lookup_join(linked, others, [*within, "other_key"], "inner", fans_out=True)
         .where("key != other_key OR name < other_name")
@@ -76,8 +78,8 @@ def group_names(
     return lookup_join(members, keyed.bound(groups, wider_by=keyed.widest), [*within, "leader"])
 
 
-def _keyed(names: DataFrame) -> Measured:
-    return measure(names.withColumn("key", match_key("name")))
+def _keyed(names: DataFrame, key: Column | None = None) -> Measured:
+    return measure(names.withColumn("key", match_key("name") if key is None else key))
 
 
 def _first_names(keyed: Measured, within: Sequence[str]) -> Measured:

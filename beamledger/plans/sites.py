@@ -70,11 +70,7 @@ def merge_facility_names(clean: DataFrame, threshold: int = SAME_NAME_SCORE) ->
 
 
 def similar_facilities(clean: DataFrame, threshold: int = SAME_NAME_SCORE) -> DataFrame:
-    """The pairs of nearly equal facility names within each country, whatever their cities.
-
-    Long names, which list departments, all share words, and an exact search would compare all those of a
-    country. So among names of more than about 65 characters a pair at the very threshold can be missed.
-    """
+    """The pairs of nearly equal facility names within each country, whatever their cities and however long."""
     names = clean.selectExpr("country", "facility AS name").where("country IS NOT NULL").distinct()
-    pairs = similar_names(names, threshold, within=["country"], exact=False)
+    pairs = similar_names(names, threshold, within=["country"])
     return pairs.toDF("country", "facility_a", "facility_b", "score")

@@ -9,8 +9,9 @@ from beamledger.functions import names
 from beamledger.functions.similarity import score
 from beamledger.functions.text import stated_value, unquote
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import computed_once, measure
+from beamledger.operators.lineage import computed_once, materialize, measure
 from beamledger.plans.canon import MATCH_SCORE, Canon
+from beamledger.plans.name_groups import similar_names
 
 # A resolver may map a label to a canon name only if the two score at least this.
 PLAUSIBLE_SCORE = 90
@@ -44,6 +45,17 @@ def label_counts(registry: DataFrame) -> DataFrame:
     )
 
 
+def similar_strong_keys(labels: DataFrame, threshold: int = MATCH_SCORE) -> DataFrame:
+    """``key_a`` < ``key_b`` and ``score`` of all similar strong keys, with the ``labels`` and ``machines`` of each."""
+    keyed = labels.select(computed_once(names.strong_key("label")).alias("name"), "machines").where("name != ''")
+    keys = measure(keyed.groupBy("name").agg(F.count("*").alias("labels"), F.sum("machines").alias("machines")))
+    pairs = similar_names(keys.frame, threshold, key=names.sorted_words("name")).toDF("key_a", "key_b", "score")
+    for side in "ab":
+        counts = keys.bound(keys.frame.toDF(f"key_{side}", f"labels_{side}", f"machines_{side}"))
+        pairs = lookup_join(pairs if keys.broadcastable else materialize(pairs), counts, f"key_{side}")
+    return pairs.select("key_a", "key_b", "score", "labels_a", "labels_b", "machines_a", "machines_b")
+
+
 def apply_rules(frame: DataFrame, text: str) -> DataFrame:
     """Add ``rule_no`` and ``rule_vendor`` of the first alias rule that fits the column ``text``."""
     return (

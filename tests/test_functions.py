@@ -3,7 +3,9 @@
 import csv
 import io
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from beamledger.functions import cells, markup, names, numbers, text
@@ -81,6 +83,14 @@ def test_keys_of_jumbled_names(spark):
     assert evaluate(spark, keys, values) == [[key(value) for key in slow] for value in values]
 
 
+def test_scores_of_keys_around_the_length_of_a_machine_word(spark):
+    rng = random.Random(0)
+    keys = ["".join(rng.choices("ab 医𝒳", k=length)) for length in (0, 1, 2, 30, 63, 64, 64, 65, 130)]
+    pairs = spark.createDataFrame([(one, other) for one in keys for other in keys], "one string, other string")
+    for one, other, found in pairs.withColumn("score", score("one", "other")).collect():
+        assert found == slow_names.key_score(one, other)
+
+
 def test_scores(spark):
     assert_gives(
         spark, score("x", F.lit("scanditronix")), {"scanditronics": 88.0, "scanditronix": 100.0, "": 0.0, None: 0.0}
@@ -125,9 +135,31 @@ def test_text_of_jumbled_html(spark):
     assert evaluate(spark, markup.html_text("x"), pages) == list(map(evidence.plain_text, pages))
 
 
+def test_page_text_of_any_mix_of_open_and_closed_tags(spark):
+    rng = random.Random(0)
+    parts = ["<script", "</script>", "<STYLE", "</style>", "<", ">", "a", "\t", "<br", "/", "</p", " ", "$0"]
+    pages = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3_000)]
+    assert evaluate(spark, markup.html_text("x"), pages) == list(map(evidence.plain_text, pages))
+
+
+@pytest.mark.parametrize(
+    ("opening", "ending", "kept"),
+    [("<", "", "<"), ("<script>a", "", "a "), ("<script>a", "</style>", "a "), ("<script", "</script>", "")],
+)
+def test_page_text_takes_linear_time_where_nothing_is_closed(spark, opening, ending, kept):
+    repeats, began = 1_500_000 // len(opening), time.monotonic()
+    assert evaluate(spark, markup.html_text("x"), [opening * repeats + ending]) == [(kept * repeats).strip()]
+    assert time.monotonic() - began < 20
+
+
 def test_only_whole_well_formed_json_is_read(spark):
     examples = {
-        ' {"a": [1]}\n': '{"a":[1]}',
+        ' {"a": [1]}\n': '{"a": [1]}',
+        '{"a": 1, "a": {"b": 1, "b": 2}}': '{"a": 1, "a": {"b": 1, "b": 2}}',
+        '{"a": [NaN]}': None,
+        '{"a": [1,]}': None,
+        '{"a": "\\x"}': None,
+        '{"a": {"b": 1}': None,
         "{} x": None,
         "{}]": None,
         '{},"x"]': None,
@@ -135,7 +167,7 @@ def test_only_whole_well_formed_json_is_read(spark):
         "{'a': 1}": None,
         "": None,
     }
-    assert_gives(spark, F.to_json(markup.strict_json("x", "{")), examples)
+    assert_gives(spark, markup.strict_json("x", "{"), examples)
 
 
 def test_csv_text_reads_back_what_a_csv_writer_wrote(spark):

@@ -8,20 +8,31 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beamledger.functions.names import match_key
 from beamledger.operators.claims import AVOIDS, NEEDS, TAKES, granted_turns
 from beamledger.operators.graphs import chain_ends, connected_components
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import collect_bounded, measure
 from beamledger.operators.ranking import exact_quantiles, ranked, running_totals, top_k, with_previous
-from beamledger.operators.similarity_join import similar_key_pairs, similar_keys
-from beamledger.session import with_settings
+from beamledger.operators.similarity_join import KeyIndex, similar_key_pairs, similar_keys
+from beamledger.plans.vendors import label_counts
+from beamledger.queries.vendors import vendor_similar_pairs
+from beamledger.session import BROADCAST_BYTES, TASK_BYTES, TASK_ROWS, with_settings
+from beamledger.sources.tables import Tables
 from tests.brute_force.names import follow, key_score
+from tests.odd_tables import write_tables
+
+SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": False}
 
 
 def tuples(frame):
     return sorted(map(tuple, frame.collect()), key=repr)
 
 
+def task_loads(frame):
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def skewed_rows(count):
     rng = random.Random(count)
     return [(rng.choice(["hot", "hot", "hot", None, f"k{rng.randrange(20)}"]), number) for number in range(count)]
@@ -72,11 +83,36 @@ def test_identical_rows_of_a_hot_key_are_joined_in_several_tasks(cramped):
     session = with_settings(cramped, settings)
     rows = session.range(0, 3200, 1, 16).selectExpr("id DIV 3200 AS key")
     joined = lookup_join(rows, session.range(5).selectExpr("id AS key"), "key")
-    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    loads = task_loads(joined)
+    assert sum(loads) == 3200
+    assert max(loads) <= 3200 / 4
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "fans_out"), [(0, False), (100, False), (1_000_000, True)])
+def test_a_hot_key_that_sits_in_one_partition_is_joined_in_several_tasks(spark, broadcast_bytes, fans_out):
+    session = with_settings(spark, {**SIXTEEN_TASKS, BROADCAST_BYTES: broadcast_bytes, TASK_ROWS: 100})
+    rows = session.range(0, 3200, 1, 1).selectExpr("id DIV 3200 AS key", "id")
+    loads = task_loads(lookup_join(rows, session.range(50).selectExpr("id AS key"), "key", fans_out=fans_out))
     assert sum(loads) == 3200
     assert max(loads) <= 3200 / 4
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000_000])
+def test_the_pairs_of_thousands_of_spellings_of_one_key_are_made_in_several_tasks(spark, tmp_path, broadcast_bytes):
+    session = with_settings(spark, {**SIXTEEN_TASKS, BROADCAST_BYTES: broadcast_bytes, TASK_ROWS: 100})
+    machines = [(number, None, None, None, f"Delorin ({number})") for number in range(2000)]
+    loads = task_loads(vendor_similar_pairs(session, write_tables(tmp_path, {"registry_raw": machines})))
+    assert sum(loads) == 2000 * 1999 / 2
+    assert max(loads) <= sum(loads) / 3
+
+
+def test_wide_rows_are_ranked_in_slices_however_few_they_are(spark):
+    session = with_settings(spark, {**SIXTEEN_TASKS, TASK_BYTES: 50_000})
+    numbered = ranked(session.range(100).withColumn("page", F.expr("repeat('x', 10000)")), [], ["id"])
+    assert max(task_loads(numbered.where("rank > 0"))) <= 30
+    assert numbered.where("rank = id + 1").count() == 100
+
+
 def test_ranks_and_running_totals(either):
     rows = skewed_rows(300)
     frame = either.createDataFrame(rows, "key string, number int")
@@ -135,16 +171,23 @@ def test_similarity_join_misses_no_pair_at_the_edge_of_the_budget(spark, thresho
     assert sorted((r.family, *sorted([r.key, r.other_key]), r.score) for r in found.collect()) == expected
 
 
-def test_the_inexact_join_finds_nine_in_ten_long_pairs_even_at_the_edge_of_the_budget(spark):
+def test_long_keys_lose_no_pair_either(spark):
     rng = random.Random(0)
     families = [edited_texts(rng, length, "aeioubdgklmnprst ", length * 2 // 19) for length in range(70, 190, 10)]
+    stem = "".join(rng.choices("abc", k=80))
+    families.append([stem, stem[7:], stem[:-7], "x" * 8 + stem, "xxxx" + stem[:-4]])
     keys = spark.createDataFrame([(key,) for family in families for key in family], "key string")
-    found = [(*sorted([r.key, r.other_key]), r.score) for r in similar_key_pairs(keys, 95, exact=False).collect()]
-    scored = {(a, b, key_score(a, b)) for family in families for a, b in combinations(family, 2)}
-    barely = {pair for pair in scored if 95 <= pair[2] < 96}
-    assert len(set(found)) == len(found)
-    assert set(found) - barely == {pair for pair in scored if pair[2] >= 96}
-    assert len(barely) > 100 and len(set(found) & barely) >= 0.9 * len(barely)
+    found = [(*sorted([r.key, r.other_key]), r.score) for r in similar_key_pairs(keys, 95).collect()]
+    scored = [(a, b, key_score(a, b)) for family in families for a, b in combinations(sorted(family), 2)]
+    assert sum(95 <= pair[2] < 96 for pair in scored) > 100
+    assert sorted(found) == sorted(pair for pair in scored if pair[2] >= 95)
+
+
+def test_even_at_a_low_threshold_few_pairs_become_candidates(spark, samples):
+    tables = Tables(spark, samples / "sf0.1")
+    keys = measure(label_counts(tables["registry_raw"]).select(match_key("label").alias("key")).distinct())
+    canon = measure(tables["vendor_canon"].select(match_key("canon").alias("key")).distinct())
+    assert KeyIndex(canon, 85).count_candidates(keys) < 0.05 * keys.rows * canon.rows
 
 
 def test_similarity_join_of_two_tables(either):
