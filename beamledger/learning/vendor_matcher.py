@@ -1,6 +1,6 @@
 """Suggesting vendors for unresolved labels, by learning from stored decisions how labels get mapped.
 
-A label meets the candidate names with which it shares some of their distinctive letter groups. A regression
+A label meets every candidate name with which it shares a stated part of their letter groups. A regression
 tree then estimates for each such pair how likely that decision is, from how alike the two names are and from
 their form: brackets, swapped words, legal forms.
 """
@@ -9,21 +9,21 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamledger.functions.names import light_key, match_key
 from beamledger.jobs.cleaning import cleaner_of
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import materialize, measure
-from beamledger.operators.ranking import first_rows, top_k
+from beamledger.operators.lineage import Measured, materialize, measure
+from beamledger.operators.ranking import first_rows
 from beamledger.plans.vendors import label_counts
 from beamledger.sources.workspace import Workspace
 
 HOLD_OUT_EVERY = 5
 
-_DISTINCTIVE_GRAMS = 10
-_SHARED_TO_MEET = 3
+# The percentage of its letter groups that the shorter of a label and a name must share with the other.
+LEAST_OVERLAP = 40
 
 # All features are small whole numbers, so the tree has the same splits to choose from in every run.
 _SHARED_GRAMS = "size(array_intersect(label_form.grams, name_form.grams))"
@@ -42,26 +42,30 @@ _FEATURES = {
 }
 
 
-def candidate_pairs(labels: DataFrame, names: DataFrame) -> DataFrame:
+def candidate_pairs(labels: DataFrame, names: DataFrame, overlap: int = LEAST_OVERLAP) -> DataFrame:
     """Every distinct ``label`` with each other distinct ``name`` that it may stand for, and the pair's features.
 
-    A name is indexed under its rarest letter groups only, so words that many vendors share bring no pairs.
+    These are all pairs in which one of the two shares ``overlap`` percent of its letter groups with the other. A text
+    that must share ``n`` groups shares at least one beyond its ``n - 1`` commonest, so only those others are looked up.
     """
     labels, names = measure(_with_form(labels, "label")), measure(_with_form(names, "name"))
-    name_grams = names.frame.selectExpr(
-        "name", f"least(size(name_form.grams), {_SHARED_TO_MEET}) AS needed", "explode(name_form.grams) AS gram"
-    )
-    counted = lookup_join(name_grams, name_grams.groupBy("gram").count(), "gram")
-    index = top_k(counted, ["name"], ["count", "gram"], _DISTINCTIVE_GRAMS).select("gram", "name", "needed")
-    label_grams = labels.spread().select("label", F.explode("label_form.grams").alias("gram"))
-    pairs = (
-        lookup_join(label_grams, index, "gram", "inner", fans_out=True)
-        .groupBy("label", "name", "needed")
-        .count()
-        .where("count >= needed AND label != name")
-    )
-    return lookup_join(lookup_join(pairs, labels, "label"), names, "name").selectExpr(
-        "label", "name", *[f"{expression} AS {feature}" for feature, expression in _FEATURES.items()]
+
+    def needed(text: str) -> str:
+        return f"(size({text}_form.grams) * {overlap} + 99) DIV 100"
+
+    def covered(shorter: Measured, text: str, longer: Measured, other: str) -> DataFrame:
+        postings = measure(longer.frame.selectExpr(other, f"explode({other}_form.grams) AS gram"))
+        grams = shorter.spread().selectExpr(text, f"{needed(text)} AS needed", f"explode({text}_form.grams) AS gram")
+        counted = lookup_join(grams, postings.bound(postings.frame.groupBy("gram").count()), "gram", "inner")
+        place = F.row_number().over(Window.partitionBy(text).orderBy(F.desc("count"), "gram"))
+        probes = counted.withColumn("place", place).where("place >= needed").select(text, "gram")
+        return lookup_join(probes, postings, "gram", "inner", fans_out=True).select("label", "name")
+
+    pairs = covered(labels, "label", names, "name").union(covered(names, "name", labels, "label"))
+    return (
+        lookup_join(lookup_join(pairs.where("label != name").distinct(), labels, "label"), names, "name")
+        .where(f"{_SHARED_GRAMS} >= least({needed('label')}, {needed('name')})")
+        .selectExpr("label", "name", *[f"{expression} AS {feature}" for feature, expression in _FEATURES.items()])
     )
 
 

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.functions.names import match_key
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.ranking import top_k
-from beamledger.operators.similarity_join import similar_keys
+from beamledger.operators.lineage import measure
 from beamledger.plans.replies import succeeded
-from beamledger.plans.vendors import PLAUSIBLE_SCORE
 from beamledger.services import http_clients
-from beamledger.services.calls import CallJournal, CallPolicy, Client
+from beamledger.services.calls import CallJournal, CallPolicy, Client, Reply
 from beamledger.services.recorded import RecordedServices
+from beamledger.sources import json_stores
 from beamledger.sources.workspace import Workspace
 
 _CLIENTS = {
@@ -28,7 +27,9 @@ _CLIENTS = {
 }
 _SEARCH_BODY = "organic array<struct<title: string, link: string, snippet: string, position: int>>"
 _ORGANIC = "array<struct<title: string, link: string, snippet: string, pos: int>>"
-_NAMES_PER_PROMPT = 20
+
+# The greatest measured size of a canon that is spelled out in every prompt.
+PROMPT_CANON_BYTES = 400_000
 
 
 class LiveServices:
@@ -43,7 +44,10 @@ class LiveServices:
         clients: Mapping[str, Client],
         policies: Mapping[str, CallPolicy] | None = None,
         earlier: DataFrame | None = None,
+        prompt_canon_bytes: int = PROMPT_CANON_BYTES,
     ) -> None:
+        self.workspace = workspace
+        self.prompt_canon_bytes = prompt_canon_bytes
         self.journal = CallJournal(workspace, earlier)
         self.clients = clients
         self.policies = policies or {}
@@ -62,9 +66,8 @@ class LiveServices:
         """Call any service for the requests that it has not had yet, and return all its attempts."""
         if service not in self.clients:
             return self.journal.attempts(service)
-        if choices is not None:
-            requests = _offer_choices(requests, choices)
-        return self.journal.work_off(service, requests, self.clients[service], self.policies.get(service, CallPolicy()))
+        client = self.clients[service] if choices is None else self._offering(choices, self.clients[service])
+        return self.journal.work_off(service, requests, client, self.policies.get(service, CallPolicy()))
 
     def search(self, requests: DataFrame) -> DataFrame:
         """Web searches, with the result lists read from the reply bodies."""
@@ -79,15 +82,20 @@ class LiveServices:
             "reply_id AS fetch_id", "request AS url", "http_status", "body AS html", "replied_at AS fetched_at"
         )
 
+    def _offering(self, canon: DataFrame, client: Client) -> Client:
+        """The client with the whole canon added to each prompt, in the task, so that no request row carries it.
+
+        A canon too large for a prompt is saved as sorted JSON. The prompt then names its folder, and so does the
+        request's ``canon_folder``, for a client that looks names up there.
+        """
+        names = measure(canon.select("canon"))
+        if names.size <= self.prompt_canon_bytes:
+            folder, offer = None, "\n\nThe canon:\n" + "\n".join(sorted(row.canon for row in names.frame.collect()))
+        else:
+            folder = self.workspace.output("offered_canon").publish(partial(json_stores.write_canon, names.frame))
+            offer = f"\n\nThe canon is the sorted list of names in the JSON files at {folder}"
+
+        def offered(row: dict, timeout_seconds: float) -> Reply:
+            return client({**row, "prompt": row["prompt"] + offer, "canon_folder": folder}, timeout_seconds)
 
-def _offer_choices(requests: DataFrame, canon: DataFrame) -> DataFrame:
-    """Append to each prompt the closest canon names; an answer naming a distant one would be rejected anyway."""
-    keyed = requests.withColumn("key", match_key("request"))
-    close = similar_keys(keyed.select("key").distinct(), canon, PLAUSIBLE_SCORE)
-    offers = (
-        top_k(close, ["key"], [F.desc("score"), "other_canon"], _NAMES_PER_PROMPT)
-        .groupBy("key")
-        .agg(F.array_join(F.sort_array(F.collect_list("other_canon")), "\n").alias("offer"))
-    )
-    prompt = F.concat("prompt", F.lit("\n\nCanon names that come close:\n"), F.coalesce("offer", F.lit("(none)")))
-    return lookup_join(keyed, offers, "key").withColumn("prompt", prompt).drop("key", "offer")
+        return offered
