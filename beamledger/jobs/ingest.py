@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.operators.lineage import Measured, materialize, measure
+from beamledger.operators.lineage import Measured, collect_bounded, measure
 from beamledger.plans import exports, history, scrape
 from beamledger.schemas import FIELDS, TABLES
 from beamledger.session import concurrently
 from beamledger.sources.csv_files import read_registry_csv, write_registry_csv
 from beamledger.sources.export_files import read_exports
-from beamledger.sources.files import names_in
+from beamledger.sources.files import make_folder, names_in, size_of
 from beamledger.sources.stores import UpsertStore
 from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 
 _CRAWL_FOLDER = "crawl_no="
+_MOST_CRAWLS = 100_000
 
 
 def ingest_scrape(workspace: Workspace, crawls: Sequence[int] | None = None) -> Measured:
@@ -26,21 +28,34 @@ def ingest_scrape(workspace: Workspace, crawls: Sequence[int] | None = None) ->
     scraped = workspace.tables.spread("scraped_rows")
     if crawls is not None:
         scraped = scraped.where(F.col("crawl_no").isin(*crawls))
-    entries = measure(scrape.raw_registries(scraped))
-    workspace.output("raw_crawls").publish(
-        lambda path: write_registry_csv(entries.frame, path, scrape.REGISTRY_ORDER, ["crawl_no"])
+    entries, covered = concurrently(
+        workspace.spark, lambda: measure(scrape.raw_registries(scraped)), lambda: crawls or crawl_numbers(scraped)
     )
+
+    def write(path: str) -> None:
+        write_registry_csv(entries.frame, path, scrape.REGISTRY_ORDER, ["crawl_no"])
+        # A crawl without entries gets an empty folder, which replaces its earlier one like any other.
+        for crawl_no in covered:
+            make_folder(workspace.spark, f"{path}/{_CRAWL_FOLDER}{crawl_no}")
+
+    workspace.output("raw_crawls").publish(write)
     return entries
 
 
+def crawl_numbers(rows: DataFrame) -> list[int]:
+    """The distinct ``crawl_no`` of a table, in rising order."""
+    return sorted(row.crawl_no for row in collect_bounded(rows.select("crawl_no").distinct(), _MOST_CRAWLS, "crawls"))
+
+
 def crawl_folders(workspace: Workspace) -> dict[int, str]:
-    """The current raw CSV folder of every crawl. Ingesting a crawl again replaces its folder and no other."""
-    return {
+    """The current raw CSV folder of every crawl that has entries. Ingesting a crawl again replaces no other's."""
+    latest = {
         int(name.removeprefix(_CRAWL_FOLDER)): f"{version}/{name}"
         for version in workspace.output("raw_crawls").versions().values()
         for name in names_in(workspace.spark, version)
         if name.startswith(_CRAWL_FOLDER)
     }
+    return {crawl_no: folder for crawl_no, folder in latest.items() if size_of(workspace.spark, folder)}
 
 
 def read_saved_crawls(workspace: Workspace) -> DataFrame:
@@ -51,7 +66,7 @@ def read_saved_crawls(workspace: Workspace) -> DataFrame:
     if not folders:
         return empty_table(workspace.spark, "crawl_no int, " + TABLES["registry_raw"])
     crawl_no = F.regexp_extract("path", rf"/{_CRAWL_FOLDER}(-?\d+)/[^/]+$", 1).cast("int")
-    return read_registry_csv(workspace.spark, *folders, from_path={"crawl_no": crawl_no})
+    return read_registry_csv(workspace.spark, *folders, from_path={"crawl_no": crawl_no}, own=True)
 
 
 def save_raw_registry(workspace: Workspace) -> str:
@@ -61,15 +76,20 @@ def save_raw_registry(workspace: Workspace) -> str:
 
 
 def load_exports(workspace: Workspace, folder: str) -> DataFrame:
-    """Load a folder of CSV exports into one table; rejected files and overlong records are saved beside it."""
-    records = materialize(exports.parse_records(exports.plan_headers(read_exports(workspace.spark, folder))))
-    loaded, _, _ = concurrently(
+    """Load a folder of CSV exports and return the loaded rows.
+
+    All records are written once, to ``export_records`` in a subfolder per outcome. The overlong records and the
+    reasons for rejected files are also listed on their own.
+    """
+    written = read_exports(workspace.spark, folder)
+    files = workspace.spark.createDataFrame(pa.table({"path": pa.array(written.inputFiles(), pa.string())}))
+    records = workspace.save("export_records", exports.parse_records(written), ["outcome"])
+    concurrently(
         workspace.spark,
-        lambda: workspace.save("loaded_exports", exports.loaded_rows(records)),
         lambda: workspace.save("quarantined_records", exports.quarantined_records(records)),
-        lambda: workspace.save("rejected_files", exports.rejected_files(records)),
+        lambda: workspace.save("rejected_files", exports.rejected_files(exports.with_blank_files(records, files))),
     )
-    return loaded
+    return exports.loaded_rows(records)
 
 
 def merge_history(workspace: Workspace, up_to_crawl: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,17 +74,21 @@ def spelling_counts(registry: DataFrame) -> DataFrame:
     )
 
 
-def resolve_countries(spellings: DataFrame, countries: CountryList, decisions: DataFrame) -> DataFrame:
+def resolve_countries(
+    spellings: DataFrame, countries: CountryList, decisions: DataFrame, also_on: Sequence[str] = ()
+) -> DataFrame:
     """Add ``lookup``, ``candidates``, ``country``, ``country_iso3`` and ``method`` for each ``country_raw``.
 
     The method is 'matched' if the list has exactly one candidate, 'stored' if there is a decision, and 'raw'
-    if the spelling stays as it is.
+    if the spelling stays as it is. A spelling meets only the decisions that agree with it in ``also_on``.
     """
     regions = F.create_map(*[F.lit(text) for region in REGIONS.items() for text in region])
     lookup = F.coalesce(F.try_element_at(regions, F.lower("country_raw")), "country_raw")
-    stored = decisions.where("cache_name = 'country'").selectExpr("cache_key AS lookup", "cache_value AS decided")
+    stored = decisions.where("cache_name = 'country'").selectExpr(
+        *also_on, "cache_key AS lookup", "cache_value AS decided"
+    )
     listed = countries.match(spellings.withColumn("lookup", lookup), "lookup", "listed")
-    return listed.join(countries.match(stored, "decided", "as_decided"), "lookup", "left").selectExpr(
+    return listed.join(countries.match(stored, "decided", "as_decided"), ["lookup", *also_on], "left").selectExpr(
         *spellings.columns,
         "lookup",
         "listed.candidates",

@@ -1,6 +1,6 @@
 """Loading CSV exports whose headers differ from file to file.
 
-An export is a row with ``file_id``, ``file_name`` and the whole file as ``csv_text``.
+Exports come as the records of files, or as rows with ``file_id``, ``file_name`` and a whole file as ``csv_text``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from beamledger.operators.lineage import computed_once
 from beamledger.plans.cleaning import normalize
 from beamledger.plans.quality import missing_counts, missing_shares
 from beamledger.schemas import FIELDS, HEADER_ALIASES
+from beamledger.sources.export_files import blank_exports
 
 POSITION_COLUMNS = {field: "energy_col" if field == "proton_energy" else f"{field}_col" for field in FIELDS}
 
@@ -33,30 +34,46 @@ def plan_headers(exports: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(planned: DataFrame) -> DataFrame:
-    """Every record of the planned files with its normalized fields and its ``outcome``, in one pass.
+def planned_records(planned: DataFrame) -> DataFrame:
+    """The records of the rows of ``plan_headers``, in the form in which records are read from files."""
+    return planned.select(
+        "file_id",
+        "file_name",
+        F.posexplode(csv_records("csv_text")).alias("record_no", "record"),
+        "header_fields",
+        F.array(*POSITION_COLUMNS.values()).alias("places"),
+        "header",
+    )
+
 
-    A record is a 'header', is 'loaded', or is 'quarantined' because it has more fields than its header. A file
-    that was not accepted is a single 'rejected' record. What is set aside keeps its ``text``.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Every record with its normalized fields and its ``outcome``, in one pass.
+
+    A record is a 'header', is 'loaded', or is 'quarantined' because it has more fields than its header. All records
+    of a file without a country column are 'rejected'. What is set aside keeps its ``text``.
     """
-    records = F.when(F.col("accepted"), csv_records("csv_text")).otherwise(F.array("csv_text"))
-    written = {field: F.try_element_at("written", F.col(position)) for field, position in POSITION_COLUMNS.items()}
+    places = {field: F.col("places")[number] for number, field in enumerate(FIELDS)}
     return normalize(
-        planned.select("*", F.posexplode(records).alias("record_no", "record"))
+        records.withColumn("accepted", places["country"].isNotNull())
         .withColumn("written", F.when(F.col("accepted"), csv_fields("record")))
         .withColumn("outcome", computed_once(F.expr(_OUTCOME)))
-        .withColumns(written)
+        .withColumns({field: F.try_element_at("written", place) for field, place in places.items()})
         .select(
             "file_id",
             "record_no",
             "outcome",
             F.expr("if(outcome IN ('rejected', 'quarantined'), record, NULL) AS text"),
-            F.expr("if(accepted, NULL, struct(file_name, header)) AS rejection"),
+            F.expr("if(accepted OR record_no > 0, NULL, struct(file_name, header)) AS rejection"),
             *[csv_value(F.col(field)).alias(field) for field in FIELDS],
         )
     )
 
 
+def with_blank_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Parsed records, and a rejection for each ``path`` in ``files`` that gave none."""
+    return records.unionByName(parse_records(blank_exports(files, records.where("record_no = 0"))))
+
+
 def loaded_rows(records: DataFrame) -> DataFrame:
     """The registry rows among the parsed records."""
     return records.where("outcome = 'loaded'").select("file_id", "record_no", *FIELDS, "energy_num")
@@ -67,12 +84,16 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     return records.where("outcome = 'quarantined'").selectExpr("file_id", "record_no", "text AS record")
 
 
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records of the files without a country column as they were written, the header being record 0."""
+    return records.where("outcome = 'rejected'").selectExpr("file_id", "record_no", "text AS record")
+
+
 def rejected_files(records: DataFrame) -> DataFrame:
     """The files without a country column, each with a message that names the columns it does have."""
     message = "'No country column. Available columns: ' || to_json(rejection.header) AS message"
-    return records.where("outcome = 'rejected'").selectExpr(
-        "file_id", "rejection.file_name", message, "text AS csv_text"
-    )
+    rejected = records.where("outcome = 'rejected' AND record_no = 0")
+    return rejected.selectExpr("file_id", "rejection.file_name", message)
 
 
 def ledger(records: DataFrame) -> DataFrame:
@@ -86,7 +107,7 @@ def ledger(records: DataFrame) -> DataFrame:
 
 def file_quality(planned: DataFrame) -> DataFrame:
     """Missing values per accepted file and field, and whether the file has the field's column at all."""
-    counts = missing_counts(loaded_rows(parse_records(planned)), ["file_id"])
+    counts = missing_counts(loaded_rows(parse_records(planned_records(planned))), ["file_id"])
     files = planned.where("accepted").select("file_id", *POSITION_COLUMNS.values())
     sources = {**POSITION_COLUMNS, "energy_num": POSITION_COLUMNS["proton_energy"]}
     position = " ".join(f"WHEN '{field}' THEN {column}" for field, column in sources.items())

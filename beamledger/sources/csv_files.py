@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from beamledger.functions.text import WHITE_SPACE
 from beamledger.operators.joins import lookup_join
+from beamledger.operators.lineage import measure
 from beamledger.operators.ranking import ranked
 from beamledger.schemas import FIELD_HEADERS, HEADER_ALIASES
 from beamledger.session import task_rows
+from beamledger.sources.csv_records import field_places, header_names, records_of
 from beamledger.sources.files import exists
 
 _WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no text contains, only a bare empty field reads as null and "" stays an empty text.
-_READING = {"escape": '"', "multiLine": True, "nullValue": chr(0xFFFF)}
+# Were Spark left to detect CRLF line ends, it would also rewrite those inside quotes.
+_READING = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
 
 # Spark numbers the rows of a task in the low 33 bits of its increasing id.
 _ROWS_PER_TASK = 1 << 33
 
 
 class MissingColumnError(ValueError):
-    """A registry has no column that could be its country."""
+    """A registry lacks a column that a job cannot do without."""
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -47,75 +49,121 @@ def read_declared_csv(
 
     If ``numbered``, a column ``row_seq`` is added as in ``read_registry_csv``.
     """
-    header, rows = _read_as_text(spark, paths)
-    present = {_header_key(name): F.col(column) for name, column in zip(header, rows.columns)}
-    columns = [present.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
-    return _in_file_order(rows, paths, columns, {}) if numbered else rows.select(*columns)
-
-
-def read_registry_csv(spark: SparkSession, *paths: str, from_path: Mapping[str, Column] | None = None) -> DataFrame:
+    header, rows = _read_as_text(spark, paths, numbered=numbered)
+    places = field_places(header, {field.name: [field.name] for field in schema})
+    columns = [_text_at(places[field.name]).try_cast(field.dataType).alias(field.name) for field in schema]
+    return rows.select(*columns, *(["row_seq"] if numbered else []))
+
+
+def read_registry_csv(
+    spark: SparkSession,
+    *paths: str,
+    from_path: Mapping[str, Column] | None = None,
+    carry: Sequence[str] = (),
+    own: bool = False,
+) -> DataFrame:
     """A raw registry from CSV files or folders that share one header, in any known wording.
 
-    ``row_seq`` rises, with gaps, through the files in name order. ``from_path`` names further columns as
-    expressions over each file's ``path``.
+    ``row_seq`` rises, with gaps, through the files in name order, numbers in names going by their value.
+    ``from_path`` names further columns as expressions over each file's ``path``, and ``carry`` those to keep if the
+    files have them. Set ``own`` for files from ``write_registry_csv``, whose headers and line ends need no check.
     """
     for path in paths:
         if not exists(spark, path):
             raise FileNotFoundError(f"There is no raw registry CSV at {path}.")
-    header, rows = _read_as_text(spark, paths, default_header=list(FIELD_HEADERS.values()))
-    registry = _in_file_order(rows, paths, _standard_fields(header, rows.columns), from_path or {})
-    return registry.select(*(from_path or ()), "row_seq", *FIELD_HEADERS)
+    header, rows = _read_as_text(spark, paths, list(FIELD_HEADERS.values()), own, numbered=True)
+    carried = field_places(header, {name: [name] for name in carry})
+    return rows.select(
+        *(column.alias(name) for name, column in (from_path or {}).items()),
+        "row_seq",
+        *_standard_fields(header),
+        *(_text_at(place).alias(name) for name, place in carried.items() if place),
+    )
 
 
 def standardize(registry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The ``carry`` columns and the six fields of a table with any known headers; absent fields are null."""
-    positional = [name if name in carry else f"_c{place}" for place, name in enumerate(registry.columns)]
-    return registry.toDF(*positional).select(*carry, *_standard_fields(registry.columns, positional))
+    header = registry.columns
+    carried = [F.col(f"_c{header.index(name) + 1}").alias(name) for name in carry]
+    return registry.toDF(*_positional(header)).select(*carried, *_standard_fields(header))
 
 
-def _standard_fields(header: Sequence[str], columns: Sequence[str]) -> list[Column]:
-    by_name = dict(zip(map(_header_key, header), columns))
-    found = {
-        field: next((by_name[alias] for alias in (*aliases, field) if alias in by_name), None)
-        for field, aliases in HEADER_ALIASES.items()
-    }
-    if found["country"] is None:
+def _standard_fields(header: Sequence[str]) -> list[Column]:
+    places = field_places(header, {field: (*aliases, field) for field, aliases in HEADER_ALIASES.items()})
+    if places["country"] is None:
         raise MissingColumnError(f"The registry has no country column. Available columns: {list(header)}")
-    return [(F.col(column) if column else F.lit(None)).cast("string").alias(field) for field, column in found.items()]
+    return [_text_at(place).alias(field) for field, place in places.items()]
 
 
-def _in_file_order(
-    rows: DataFrame, paths: Sequence[str], columns: Sequence[Column], from_path: Mapping[str, Column]
-) -> DataFrame:
-    """Number the rows without a shuffle: a file is read whole by one task, so only the files need ranking."""
-    path = F.col("_metadata.file_path").alias("path")
-    placed = rows.select(*columns, path, (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place"))
-    files = rows.sparkSession.read.format("binaryFile").load(list(paths)).select(path)
-    return (
-        lookup_join(placed, ranked(files, [], ["path"], "file_no").withColumns(dict(from_path)), "path")
-        .withColumn("row_seq", F.expr(f"(file_no - 1) * {_ROWS_PER_TASK} + place + 1"))
-        .drop("path", "place", "file_no")
-    )
+def _positional(header: Sequence[str]) -> list[str]:
+    return [f"_c{place}" for place in range(1, len(header) + 1)]
 
 
-def _header_key(name: str) -> str:
-    return name.strip(WHITE_SPACE).lower()
+def _text_at(place: int | None) -> Column:
+    return (F.col(f"_c{place}") if place else F.lit(None)).cast("string")
 
 
 def _read_as_text(
-    spark: SparkSession, paths: Sequence[str], default_header: Sequence[str] = ("",)
-) -> tuple[list[str], DataFrame]:
-    """The header as written, and the rows in positional columns, which no odd or repeated name can upset."""
-    lines = spark.read.text(list(paths)).where(F.trim("value") != "")
-    first_line = lines.select("value").head()
-    header = next(csv.reader([first_line.value])) if first_line else list(default_header)
-    # Spark checks that every file has this header as it reads, but only if the names can be a schema.
-    distinct_names = all(header) and len({name.lower() for name in header}) == len(header)
-    if first_line and not distinct_names:
-        files = lines.groupBy("_metadata.file_path").agg(F.bool_or(F.col("value") == first_line.value).alias("alike"))
-        if odd_file := files.where("NOT alike").head():
-            raise ValueError(f"The CSV header of {odd_file.file_path} differs from that of the files beside it.")
-    positional = [f"_c{place}" for place in range(len(header))]
-    schema = StructType([StructField(name, StringType()) for name in (header if distinct_names else positional)])
-    rows = spark.read.schema(schema).options(**_READING, header=True, enforceSchema=not distinct_names).csv(list(paths))
-    return header, rows.toDF(*positional, *rows.columns[len(header) :])
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str] = ("",), own: bool = False, numbered: bool = False
+) -> tuple[Sequence[str], DataFrame]:
+    """The header as written, and the rows in positional columns, which no odd or repeated name can upset.
+
+    The given ``header`` holds for the library's ``own`` files, and where there is no record at all.
+    """
+    path = F.col("_metadata.file_path").alias("path")
+    lines = spark.read.text(list(paths), lineSep="\n").select(path, "value")
+    written = None if own else next(records_of(_leading_lines(lines)), None)
+    header = header if written is None else header_names(written)
+    columns = _positional(header)
+    reader = spark.read.schema(", ".join(f"{name} string" for name in columns)).options(**_READING)
+    rows = reader.csv(list(paths)).select(*columns, path)
+    if numbered:
+        rows = _in_file_order(rows, spark.read.format("binaryFile").load(list(paths)).select(path))
+    if written is not None and (crlf_files := _checked_files(lines, written).where("crlf")).head():
+        rows = _without_carriage_returns(lookup_join(rows, crlf_files, "path"), columns)
+    return header, rows
+
+
+def _leading_lines(lines: DataFrame) -> Iterator[str]:
+    """The lines from the first on, fetched as they are asked for."""
+    given, wanted = 0, 1
+    while fetched := lines.head(wanted)[given:]:
+        yield from (line.value for line in fetched)
+        given, wanted = wanted, 16 * wanted
+
+
+def _checked_files(lines: DataFrame, header: str) -> DataFrame:
+    """Each file's ``path`` and whether it has ``crlf`` line ends, or an error if one lacks a line of the header."""
+    wanted = [line.removesuffix("\r") for line in header.split("\n")]
+    found = [F.bool_or(F.col("value").isin(line, line + "\r")) for line in set(wanted) if line]
+    files = measure(
+        lines.where(~F.col("value").isin("", "\r"))
+        .groupBy("path")
+        .agg(F.array_min(F.array(*found)).alias("alike"), F.bool_or(F.col("value") == wanted[-1] + "\r").alias("crlf"))
+    ).frame
+    if odd_file := files.where("NOT alike").head():
+        raise ValueError(f"The CSV header of {odd_file.path} differs from that of the files beside it.")
+    return files.drop("alike")
+
+
+def _without_carriage_returns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Take the CR of a ``crlf`` file's line end off each record's last field, and drop its empty lines."""
+
+    def mended(place: int) -> Column:
+        name, last = columns[place], " AND ".join(["crlf", *(f"{later} IS NULL" for later in columns[place + 1 :])])
+        return F.expr(f"if({last} AND endswith({name}, '\\r'), nullif(left({name}, length({name}) - 1), ''), {name})")
+
+    empty_line = " AND ".join(["crlf", f"{columns[0]} = '\\r'", *(f"{later} IS NULL" for later in columns[1:])])
+    records = rows.where(f"({empty_line}) IS NOT TRUE")
+    return records.withColumns({name: mended(place) for place, name in enumerate(columns)}).drop("crlf")
+
+
+def _in_file_order(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``row_seq`` without a shuffle: a file is read whole by one task, so only the files need ranking."""
+    padded_numbers = F.regexp_replace(F.regexp_replace("path", r"\d+", "0" * 20 + "$0"), r"0*(\d{20,})", "$1")
+    placed = rows.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    return (
+        lookup_join(placed, ranked(files, [], [padded_numbers, "path"], "file_no"), "path", spread_by=["place"])
+        .withColumn("row_seq", F.expr(f"(file_no - 1) * {_ROWS_PER_TASK} + place + 1"))
+        .drop("place", "file_no")
+    )

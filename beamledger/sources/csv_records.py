@@ -1,0 +1,57 @@
+"""The registry's CSV dialect outside of Spark expressions: where a record ends, and what a header says."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+
+from beamledger.functions.markup import CSV_FIELD
+from beamledger.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
+
+_FIELDS = re.compile(f"({CSV_FIELD}),")
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = re.compile(rf'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}')
+
+# A quote that is still open after this many characters was a mistake, and must not swallow the rest of a file.
+_LONGEST_RECORD = 1 << 26
+
+
+def records_of(lines: Iterable[str]) -> Iterator[str]:
+    """The records in a file's lines, which were cut at line feeds only. Quoted line breaks stay as written.
+
+    Empty lines are no records. The lines after a quote that is never closed are a record each.
+    """
+    pending: list[str] = []
+    length = 0
+    for number, line in enumerate(lines):
+        line = line if number else line.lstrip(BYTE_ORDER_MARK)
+        still_open = _ENDS_IN_QUOTES.fullmatch('"' + line if pending else line) if '"' in line else pending
+        if still_open:
+            pending.append(line)
+            if (length := length + len(line) + 1) > _LONGEST_RECORD:
+                yield from _each_alone(pending)
+                pending, length = [], 0
+            continue
+        if pending:
+            line, pending, length = "\n".join([*pending, line]), [], 0
+        if record := line.removesuffix("\r"):
+            yield record
+    yield from _each_alone(pending)
+
+
+def header_names(record: str) -> list[str]:
+    """The unquoted fields of a record."""
+    return [
+        re.sub(r'(?s)^"(.*)"', r"\1", field).replace('""', '"') if field.startswith('"') else field
+        for field in _FIELDS.findall(record + ",")
+    ]
+
+
+def field_places(header: Sequence[str], aliases: Mapping[str, Sequence[str]]) -> dict[str, int | None]:
+    """Where each field stands, from 1: under its first alias that is present, and of equal names the last."""
+    places = {name.strip(WHITE_SPACE).lower(): place for place, name in enumerate(header, 1)}
+    return {field: next((places[name] for name in names if name in places), None) for field, names in aliases.items()}
+
+
+def _each_alone(lines: list[str]) -> Iterator[str]:
+    return filter(None, (line.removesuffix("\r") for line in lines))

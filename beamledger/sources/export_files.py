@@ -1,20 +1,32 @@
-"""A folder of registry CSV exports. Each file has its own header, so files are read whole, one per row."""
+"""A folder of registry CSV exports. Each file has its own header, and is read record by record."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from beamledger.schemas import HEADER_ALIASES
+from beamledger.session import with_settings
+from beamledger.sources.csv_records import field_places, header_names, records_of
 from beamledger.sources.files import exists, make_folder, qualified_uri, size_of
 
-EXPORT_SCHEMA = "file_id bigint, file_name string, csv_text string"
+# A record as written, with the number of names in its file's header and the places of the six fields among them.
+# The header is record 0 and also has those names.
+_RECORD_COLUMNS = "record_no int, record string, header_fields int, places array<int>, header array<string>"
+RECORD_SCHEMA = f"file_id bigint, file_name string, {_RECORD_COLUMNS}"
+
+# Where a record ends depends on all quotes before it, so one task has to stream through each file.
+UNSPLIT_FILES = {"spark.sql.files.maxPartitionBytes": 1 << 38, "spark.sql.files.openCostInBytes": 1 << 38}
 
 _BYTES_PER_TASK = 32 * 1024 * 1024
+_RECORDS_PER_BATCH = 5_000
 
 
 def lay_out_exports(exports: DataFrame, folder: str) -> None:
@@ -33,8 +45,7 @@ def lay_out_exports(exports: DataFrame, folder: str) -> None:
             for export in batch.to_pylist():
                 hidden = f"{root}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(hidden) as file:
-                    # Spark does not list files of zero bytes, and an empty export has to be reported too.
-                    file.write((export["csv_text"] or "\n").encode())
+                    file.write(export["csv_text"].encode())
                 file_system.move(hidden, f"{root}/{export['file_id']}.csv")
             yield batch.select(["file_id"])
 
@@ -43,18 +54,58 @@ def lay_out_exports(exports: DataFrame, folder: str) -> None:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id``, ``file_name`` and ``csv_text`` of every file in the folder."""
+    """The records of every file in the folder, as in ``RECORD_SCHEMA``."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of registry exports at {folder}.")
-    # Spark would give a task only a few dozen files, however small they are.
     tasks = max(spark.sparkContext.defaultParallelism, size_of(spark, folder) // _BYTES_PER_TASK)
-    return identify_exports(spark.read.text(folder, wholetext=True)).coalesce(tasks)
+    return export_records(export_lines(with_settings(spark, UNSPLIT_FILES).read, folder).coalesce(tasks))
+
+
+def export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """``file_name`` and ``line`` of a folder's files. The reader's session needs the settings ``UNSPLIT_FILES``."""
+    return reader.text(folder, lineSep="\n").selectExpr("_metadata.file_name", "make_valid_utf8(value) AS line")
+
 
+def export_records(lines: DataFrame) -> DataFrame:
+    """Join ``export_lines`` to records. A file named by a number has that as its id, any other the hash of its name."""
+    return lines.mapInArrow(_record_batches, f"file_name string, {_RECORD_COLUMNS}").select(_file_id(), "*")
 
-def identify_exports(files: DataFrame) -> DataFrame:
-    """Whole text files as exports. A file named by a number has that as its id, any other the hash of its name."""
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"^(0|-?[1-9][0-9]*)\.csv$", 1).try_cast("bigint")
-    return files.select(
-        F.coalesce(number, F.xxhash64(name)).alias("file_id"), name.alias("file_name"), F.col("value").alias("csv_text")
+
+def blank_exports(files: DataFrame, read: DataFrame) -> DataFrame:
+    """An empty header record for each ``path`` in ``files`` whose ``file_id`` is not among those ``read``.
+
+    Spark gives no line for a file without text, which has to be reported all the same.
+    """
+    named = files.selectExpr("substring_index(path, '/', -1) AS file_name").select(_file_id(), "file_name")
+    return named.join(read.select("file_id"), "file_id", "anti").selectExpr(
+        "*",
+        "0 AS record_no",
+        "string(NULL) AS record",
+        "0 AS header_fields",
+        f"array_repeat(int(NULL), {len(HEADER_ALIASES)}) AS places",
+        "CAST(array() AS array<string>) AS header",
     )
+
+
+def _file_id() -> Column:
+    number = F.regexp_extract("file_name", r"^(0|-?[1-9][0-9]*)\.csv$", 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64("file_name")).alias("file_id")
+
+
+def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = {"file_name": pa.string(), "record_no": pa.int32(), "record": pa.string(), "header_fields": pa.int32()}
+    schema = pa.schema(kinds | {"places": pa.list_(pa.int32()), "header": pa.list_(pa.string())})
+    lines = (line for batch in batches for line in zip(batch["file_name"].to_pylist(), batch["line"].to_pylist()))
+    rows = (row for name, own in groupby(lines, lambda line: line[0]) for row in _records(name, own))
+    while some := list(islice(rows, _RECORDS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema)
+
+
+def _records(file_name: str, lines: Iterator[tuple[str, str]]) -> Iterator[tuple]:
+    records = records_of(line for _, line in lines)
+    written = next(records, None)
+    header = [] if written is None else header_names(written)
+    places = list(field_places(header, HEADER_ALIASES).values())
+    yield file_name, 0, written, len(header), places, header
+    for record_no, record in enumerate(records, 1):
+        yield file_name, record_no, record, len(header), places, None

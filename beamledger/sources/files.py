@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 _MARKER = "_COMPLETE"
-_MERGED = "_merged"
+
+# A version's name holds its number and, if it is a merge, the first number that it replaces unless it replaces all.
+_VERSION = re.compile(r"v(?P<number>-?\d+)_[0-9a-f]+(?P<merged>_merged(?:_from(?P<first>-?\d+))?)?")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -45,41 +48,56 @@ class VersionedFolder:
     """A folder of numbered versions, each of which counts only once it has been written completely.
 
     Nothing is overwritten or deleted. A job that stops while writing leaves the earlier versions as they
-    were, and a job may read a version while it writes the next. One job writes to a folder at a time.
+    were, and a job may read a version while it writes the next. One job writes to a folder at a time. If it
+    writes through this object alone, as the ``sole_writer``, the folder is listed only once.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False) -> None:
         self.spark = spark
         self.path = path
+        self._sole_writer = sole_writer
+        self._current: dict[int, str] | None = None
 
     def versions(self) -> dict[int, str]:
         """The paths of the complete versions by number, in rising order, without those that a merge has replaced."""
-        file_system, markers = _locate(self.spark, f"{self.path}/v*/{_MARKER}")
-        names = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
-        versions: dict[int, str] = {}
-        described = [(int(name[1:].split("_")[0]), name.endswith(_MERGED), name) for name in names]
-        for number, merged, name in sorted(described):
-            if merged:
-                versions.clear()
-            versions[number] = f"{self.path}/{name}"
-        return versions
+        if self._current is None or not self._sole_writer:
+            file_system, markers = _locate(self.spark, f"{self.path}/v*/{_MARKER}")
+            found = file_system.globStatus(markers) or []
+            self._current = _unreplaced(marker.getPath().getParent().getName() for marker in found)
+        return {number: f"{self.path}/{name}" for number, name in self._current.items()}
 
     def latest(self) -> str | None:
         """The path of the newest complete version, if there is one."""
         return next(reversed(self.versions().values()), None)
 
-    def publish(self, write: Callable[[str], None], number: int | None = None, merged: bool = False) -> str:
+    def publish(
+        self, write: Callable[[str], None], number: int | None = None, merged: bool = False, first: int | None = None
+    ) -> str:
         """Let ``write`` fill a new version, by default the next, mark it complete and return its path.
 
-        A ``merged`` version replaces all versions up to and with its number.
+        A ``merged`` version replaces the versions up to and with its number: all, or those from ``first`` on.
         """
         if number is None:
             number = max(self.versions(), default=0) + 1
-        path = f"{self.path}/v{number:06d}_{uuid.uuid4().hex[:8]}{_MERGED if merged else ''}"
-        write(path)
-        file_system, marker = _locate(self.spark, f"{path}/{_MARKER}")
+        name = f"v{number:06d}_{uuid.uuid4().hex[:8]}" + "_merged" * merged + ("" if first is None else f"_from{first}")
+        write(f"{self.path}/{name}")
+        file_system, marker = _locate(self.spark, f"{self.path}/{name}/{_MARKER}")
         file_system.create(marker).close()
-        return path
+        if self._current is not None:
+            self._current = _unreplaced([*self._current.values(), name])
+        return f"{self.path}/{name}"
+
+
+def _unreplaced(names: Iterable[str]) -> dict[int, str]:
+    def reach(version: re.Match) -> float:
+        return float(version["first"] or "-inf") if version["merged"] else float("inf")
+
+    current: dict[int, str] = {}
+    for version in sorted(map(_VERSION.fullmatch, names), key=lambda each: (int(each["number"]), -reach(each))):
+        if version["merged"]:
+            current = {number: name for number, name in current.items() if number < reach(version)}
+        current[int(version["number"])] = version[0]
+    return current
 
 
 def _locate(spark: SparkSession, path: str):

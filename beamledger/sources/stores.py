@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beamledger.operators.ranking import first_rows
 from beamledger.sources.csv_files import read_declared_csv, write_csv
-from beamledger.sources.files import VersionedFolder
+from beamledger.sources.files import VersionedFolder, size_of
 
 _VERSIONS_BEFORE_COMPACTION = 100
 
@@ -18,11 +18,12 @@ class AppendStore:
     """A table that only grows; every append is one version of its folder.
 
     The store holds ``initial`` until its first append, which copies those rows along. An append under a
-    number that the store has already reached is a replay and changes nothing.
+    number that the store has already reached is a replay and changes nothing. Versions are merged now and then,
+    so a reader never meets more than a hundred. See ``VersionedFolder`` for ``sole_writer``.
     """
 
-    def __init__(self, path: str, initial: DataFrame) -> None:
-        self.folder = VersionedFolder(initial.sparkSession, path)
+    def __init__(self, path: str, initial: DataFrame, sole_writer: bool = False) -> None:
+        self.folder = VersionedFolder(initial.sparkSession, path, sole_writer)
         self.initial = initial
 
     def rows(self) -> DataFrame:
@@ -42,6 +43,8 @@ class AppendStore:
         if not versions:
             stored = stored.unionByName(self._stored_form(self.initial, number - 1))
         self.folder.publish(lambda path: self._write(stored, path), number)
+        if len(versions) + 1 >= _VERSIONS_BEFORE_COMPACTION:
+            self._merge_recent()
 
     def compact(self, kept: DataFrame | None = None) -> None:
         """Rewrite the table, or only its ``kept`` rows, as one version. Earlier versions are then not needed."""
@@ -52,6 +55,15 @@ class AppendStore:
             stored = self._stored_form(self.rows() if kept is None else kept, number)
             self.folder.publish(lambda path: self._write(stored, path), number, merged=True)
 
+    def _merge_recent(self) -> None:
+        """Merge all but the old versions that outweigh everything after them, so a row is rewritten only rarely."""
+        versions = self.folder.versions()
+        numbers, sizes = list(versions), [size_of(self.folder.spark, path) for path in versions.values()]
+        while len(sizes) > 2 and sizes[0] > 2 * sum(sizes[1:]):
+            del numbers[0], sizes[0]
+        stored = self._stored_form(self._read([versions[number] for number in numbers]), numbers[-1])
+        self.folder.publish(lambda path: self._write(stored, path), numbers[-1], merged=True, first=numbers[0])
+
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(*self.initial.columns)
 
@@ -75,16 +87,10 @@ class CsvStore(AppendStore):
 class UpsertStore(AppendStore):
     """A table with one row per key: an appended row replaces the stored row with its key."""
 
-    def __init__(self, path: str, initial: DataFrame, keys: Sequence[str]) -> None:
-        super().__init__(path, initial)
+    def __init__(self, path: str, initial: DataFrame, keys: Sequence[str], sole_writer: bool = False) -> None:
+        super().__init__(path, initial, sole_writer)
         self.keys = list(keys)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Upsert rows. Replaced rows cost every reader until a compaction, so one follows now and then."""
-        super().append(rows, number)
-        if len(self.folder.versions()) >= _VERSIONS_BEFORE_COMPACTION:
-            self.compact()
-
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.select(*self.initial.columns, F.lit(number).cast("bigint").alias("_version"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,17 @@ class Workspace:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, "workspace")
+        self._outputs = self.folder
 
-    def output(self, name: str) -> VersionedFolder:
+    def for_crawl(self, crawl_no: int) -> Workspace:
+        """The same tables and stores, with the outputs in a subfolder of that crawl."""
+        scoped = copy(self)
+        scoped._outputs = f"{self.folder}/crawls/{crawl_no}"
+        return scoped
+
+    def output(self, name: str, sole_writer: bool = False) -> VersionedFolder:
         """The versions of an output."""
-        return VersionedFolder(self.spark, f"{self.folder}/{name}")
+        return VersionedFolder(self.spark, f"{self._outputs}/{name}", sole_writer)
 
     def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet output and return it as written."""

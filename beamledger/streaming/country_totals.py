@@ -5,50 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.operators.lineage import measure, write_through
+from beamledger.functions.numbers import greatest_number
+from beamledger.functions.text import stated_value
+from beamledger.operators.lineage import materialize, measure, write_through
 from beamledger.plans import profiles
-from beamledger.plans.cleaning import normalize
 from beamledger.plans.countries import CountryList, resolve_countries
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
-from beamledger.streaming.novelty import aggregate_with_novelty
+from beamledger.streaming.repeats import bundled, first_arrivals
 from beamledger.streaming.sinks import upsert_store
 
-# An energy has one counter over all batches. Cities and facilities have one per batch, of the names new in it.
-_COUNTERS = "country string, dimension string, energy_num double, batch_no bigint, machines bigint"
-_COUNTER_KEY = ["country", "dimension", "energy_num", "batch_no"]
+# A country has a counter of machines per energy, and one each of its distinct cities and facilities.
+_COUNTERS = "country string, dimension string, energy_num double, machines bigint"
+_COUNTER_KEY = ["country", "dimension", "energy_num"]
+
+# Copies made of stored decisions that are too many to broadcast, over which a frequent spelling is spread.
+_DECISION_COPIES = 16
 
 
 def keep_country_totals(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """Replace the output ``country_totals`` after every batch, and return its last state.
 
     The stream's state remembers each country's cities and facilities, so only new ones raise its counters, and
-    it counts machines per energy, from which the median is exact. No batch reads the rows of an earlier one.
+    machines are counted per energy, from which the median is exact. No batch reads the rows of an earlier one.
     """
-    rows = resolve_countries(
-        normalize(inbox.rows(workspace.spark, "registry_raw")).withColumnRenamed("country", "country_raw"),
-        CountryList(workspace.tables["country_names"]),
-        write_through(workspace.decisions.rows().where("cache_name = 'country'")),
-    ).where("country IS NOT NULL")
-    tallies = aggregate_with_novelty(
-        profiles.dimension_rows(rows, profiles.TOTALS_DIMENSIONS, ["country"]),
-        ["country", "dimension", "item", "energy_num"],
-        F.count("*").alias("machines"),
+    rows = _resolved_rows(workspace, inbox)
+    names = profiles.dimension_rows(rows, ["city", "facility"], ["country"])
+    counted = first_arrivals(names, ["country", "dimension", "item"]).union(
+        profiles.dimension_rows(rows, ["energy"], ["country"])
     )
     store = upsert_store(workspace, "country_counters", _COUNTERS, _COUNTER_KEY)
+    output = workspace.output("country_totals", sole_writer=True)
 
-    def update(changed: DataFrame, batch_no: int) -> None:
+    def update(arrived: DataFrame, batch_no: int) -> None:
+        added = materialize(arrived.groupBy(*_COUNTER_KEY).agg(F.count("*").alias("added")))
         counters = (
-            changed.where("dimension = 'energy' OR is_new")
-            .withColumn("batch_no", F.expr(f"if(dimension = 'energy', NULL, {batch_no}L)"))
+            added.unionByName(store.rows(), allowMissingColumns=True)
             .groupBy(*_COUNTER_KEY)
-            .agg(F.expr("sum(if(dimension = 'energy', machines, 1)) AS machines"))
+            .agg(F.expr("sum(added) + coalesce(sum(machines), 0) AS machines"))
         )
-        store.append(counters, batch_no)
-        workspace.save("country_totals", _totals(store.rows()))
+        store.append(counters.where("machines IS NOT NULL"), batch_no)
+        output.publish(_totals(store.rows()).write.parquet)
+
+    inbox.run(workspace, "country_totals", counted, update)
+    return workspace.load("country_totals") if output.latest() else _totals(store.rows())
+
 
-    inbox.run(workspace, "country_totals", tallies, update)
-    return workspace.load("country_totals") if workspace.output("country_totals").latest() else _totals(store.rows())
+def _resolved_rows(workspace: Workspace, inbox: Inbox) -> DataFrame:
+    """The arriving machines with their countries, which are resolved once per bundle of rows with one spelling."""
+    arriving = inbox.rows(workspace.spark, "registry_raw").select("country", "city", "facility", "proton_energy")
+    bundles = bundled(arriving, "country").withColumn("country_raw", stated_value("country")).drop("country")
+    stored = measure(workspace.decisions.rows().where("cache_name = 'country'"), write_through)
+    copies = 1 if stored.broadcastable else _DECISION_COPIES
+    decisions = stored.frame.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))"))
+    resolved = resolve_countries(
+        bundles.withColumn("copy", F.pmod(F.xxhash64(*bundles.columns), F.lit(copies))),
+        CountryList(workspace.tables["country_names"]),
+        F.broadcast(decisions) if stored.broadcastable else decisions,
+        also_on=["copy"],
+    )
+    return (
+        resolved.where("country IS NOT NULL")
+        .selectExpr("country", "inline(arrays_zip(city, facility, proton_energy))")
+        .withColumn("energy_num", greatest_number("proton_energy"))
+        .withColumns({name: stated_value(name) for name in ("city", "facility")})
+    )
 
 
 def _totals(counters: DataFrame) -> DataFrame:

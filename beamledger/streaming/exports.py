@@ -9,26 +9,28 @@ from pyspark.sql import DataFrame
 from beamledger.operators.lineage import materialize
 from beamledger.plans import exports
 from beamledger.session import concurrently
-from beamledger.sources.export_files import EXPORT_SCHEMA
+from beamledger.sources.export_files import RECORD_SCHEMA, export_records
 from beamledger.sources.stores import AppendStore
 from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
-from beamledger.streaming.inbox import Inbox
+from beamledger.streaming.inbox import Inbox, files_of_batch
 
 
 def keep_loaded_exports(workspace: Workspace, inbox: Inbox) -> dict[str, DataFrame]:
-    """Load every new file by its own header, and return the four stores that this fills, by name.
+    """Load every new file by its own header, and return the stores that this fills, by name.
 
-    They hold the loaded rows, the overlong records, the rejected files, and a ledger with one row per file.
+    They hold the loaded rows, the overlong records, the rejected files and their records, and a ledger with one row
+    per file.
     """
-    nothing = _outcomes(exports.parse_records(exports.plan_headers(empty_table(workspace.spark, EXPORT_SCHEMA))))
-    stores = {name: AppendStore(workspace.store_path(name), rows) for name, rows in nothing.items()}
+    nothing = _outcomes(exports.parse_records(empty_table(workspace.spark, RECORD_SCHEMA)))
+    stores = {name: AppendStore(workspace.store_path(name), rows, sole_writer=True) for name, rows in nothing.items()}
     cores = workspace.spark.sparkContext.defaultParallelism
 
-    def load(files: DataFrame, batch_no: int) -> None:
-        outcomes = _outcomes(materialize(exports.parse_records(exports.plan_headers(files.coalesce(cores)))))
+    def load(lines: DataFrame, batch_no: int) -> None:
+        records = materialize(exports.parse_records(export_records(lines.coalesce(cores))))
+        outcomes = _outcomes(exports.with_blank_files(records, files_of_batch(workspace, "exports", batch_no)))
         concurrently(
-            files.sparkSession, *[partial(stores[name].append, rows, batch_no) for name, rows in outcomes.items()]
+            lines.sparkSession, *[partial(stores[name].append, rows, batch_no) for name, rows in outcomes.items()]
         )
 
     inbox.run(workspace, "exports", inbox.exports(workspace.spark), load)
@@ -40,5 +42,6 @@ def _outcomes(records: DataFrame) -> dict[str, DataFrame]:
         "export_rows": exports.loaded_rows(records),
         "quarantined_records": exports.quarantined_records(records),
         "rejected_files": exports.rejected_files(records),
+        "rejected_records": exports.rejected_records(records),
         "export_ledger": exports.ledger(records),
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,22 @@ from pyspark.sql.streaming import DataStreamReader
 
 from beamledger.schemas import TABLES
 from beamledger.session import task_rows, with_settings
-from beamledger.sources.export_files import identify_exports, lay_out_exports
-from beamledger.sources.files import make_folder
+from beamledger.sources.export_files import UNSPLIT_FILES, export_lines, lay_out_exports
+from beamledger.sources.files import exists, make_folder
 from beamledger.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+# The streams accept rows however late, so their state only grows. Unless the session says otherwise, it is kept
+# off the heap, and a batch saves only what it changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -37,8 +47,8 @@ class Inbox:
         return self._reader(spark).schema(TABLES[table]).parquet(self.folder)
 
     def exports(self, spark: SparkSession) -> DataFrame:
-        """The stream of CSV exports, one whole file per row."""
-        return identify_exports(self._reader(spark).text(self.folder, wholetext=True))
+        """The stream of the lines of CSV exports."""
+        return export_lines(self._reader(spark, UNSPLIT_FILES), self.folder)
 
     def run(self, workspace: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's new and changed rows to ``handle``, with the batch's number.
@@ -47,17 +57,27 @@ class Inbox:
         """
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        writer.start(checkpointLocation=f"{workspace.folder}/streams/{name}").awaitTermination()
+        writer.start(checkpointLocation=_checkpoint(workspace, name)).awaitTermination()
 
-    def _reader(self, spark: SparkSession) -> DataStreamReader:
+    def _reader(self, spark: SparkSession, needed: Mapping[str, int] | None = None) -> DataStreamReader:
         make_folder(spark, self.folder)
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()} | dict(needed or {})
         # Left alone, Spark starts a task for every file of a batch merely to look up its size.
-        settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = spark.sparkContext.defaultParallelism
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
         return with_settings(spark, settings).readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
 
+def files_of_batch(workspace: Workspace, name: str, batch_no: int) -> DataFrame:
+    """The ``path`` of every file that a batch of a stream took in, with or without rows, from the stream's own log."""
+    log = f"{_checkpoint(workspace, name)}/sources/0/{batch_no}"
+    entries = workspace.spark.read.schema("path string, batchId bigint").json(
+        log if exists(workspace.spark, log) else f"{log}.compact"
+    )
+    return entries.where(F.col("batchId") == batch_no).select("path")
+
+
 def replay_table(workspace: Workspace, table: str, order: str, batches: int = REPLAY_BATCHES) -> Inbox:
     """An inbox that delivers a stored table once, in batches of rising ``order``, to backfill a streaming job."""
     batch_rows, parts = _split(workspace.tables[table], order, batches)
@@ -81,6 +101,10 @@ def replay_exports(workspace: Workspace, batches: int = REPLAY_BATCHES) -> Inbox
     return Inbox(_delivered_once(workspace, "registry_files", deliver), files_per_batch=max(batch_files, 1))
 
 
+def _checkpoint(workspace: Workspace, name: str) -> str:
+    return f"{workspace.folder}/streams/{name}"
+
+
 def _delivered_once(workspace: Workspace, table: str, deliver: Callable[[str], None]) -> str:
     delivery = workspace.output(f"inbox/{table}")
     return delivery.latest() or delivery.publish(deliver)

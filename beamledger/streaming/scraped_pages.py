@@ -1,7 +1,7 @@
 """Streams over arriving scraped rows.
 
 Copies of a row can come days or crawls apart and no row is ever too late, so none of these streams has a
-watermark. Their state is keyed finely and grows with the distinct rows seen; keep it in RocksDB.
+watermark. Their state is keyed finely and grows with the distinct rows seen, in RocksDB.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from beamledger.plans.scrape import align, sightings
 from beamledger.schemas import FIELDS
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
-from beamledger.streaming.novelty import aggregate_with_novelty
+from beamledger.streaming.repeats import first_arrivals
 from beamledger.streaming.sinks import append_store, schema_of, upsert_aggregate
 
 
@@ -83,12 +83,11 @@ def keep_hourly_counts(workspace: Workspace, inbox: Inbox) -> DataFrame:
 
 
 def _distinct_rows(workspace: Workspace, inbox: Inbox) -> DataFrame:
-    return inbox.rows(workspace.spark, "scraped_rows").dropDuplicates(["page_id", "row_no"])
+    return first_arrivals(inbox.rows(workspace.spark, "scraped_rows"), ["page_id", "row_no"])
 
 
 def _new_entries(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """With white space collapsed all copies of an entry are alike, so it does not matter which arrives first."""
     listed = sightings(align(inbox.rows(workspace.spark, "scraped_rows")))
-    entries = aggregate_with_novelty(listed, ["crawl_no", "fingerprint"], F.min(F.struct(*FIELDS)).alias("copy"))
-    fields = [collapse(f"copy.{field}").alias(field) for field in FIELDS]
-    return entries.where("is_new").select("crawl_no", "fingerprint", *fields)
+    entries = first_arrivals(listed.select("crawl_no", "fingerprint", *FIELDS), ["crawl_no", "fingerprint"])
+    return entries.withColumns({field: collapse(field) for field in FIELDS})

@@ -14,12 +14,12 @@ from beamledger.streaming.inbox import Inbox
 
 def append_store(workspace: Workspace, name: str, schema: str) -> AppendStore:
     """A store that is empty at first."""
-    return AppendStore(workspace.store_path(name), empty_table(workspace.spark, schema))
+    return AppendStore(workspace.store_path(name), empty_table(workspace.spark, schema), sole_writer=True)
 
 
 def upsert_store(workspace: Workspace, name: str, schema: str, keys: Sequence[str]) -> UpsertStore:
     """A keyed store that is empty at first."""
-    return UpsertStore(workspace.store_path(name), empty_table(workspace.spark, schema), keys)
+    return UpsertStore(workspace.store_path(name), empty_table(workspace.spark, schema), keys, sole_writer=True)
 
 
 def schema_of(frame: DataFrame) -> str:

@@ -7,10 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from beamledger.schemas import FIELDS, OPTIONAL_TABLES
-from beamledger.session import fresh_folder, shared_folder
+from beamledger.jobs.ingest import load_exports
+from beamledger.schemas import FIELDS, OPTIONAL_TABLES, TABLES
+from beamledger.session import fresh_folder, shared_folder, with_settings
 from beamledger.sources import json_stores
 from beamledger.sources.csv_files import MissingColumnError, read_registry_csv, standardize, write_registry_csv
+from beamledger.sources.csv_records import records_of
+from beamledger.sources.export_files import read_exports
 from beamledger.sources.stores import AppendStore, CsvStore, UpsertStore
 from beamledger.sources.tables import Tables
 from tests.comparison import rows_of
@@ -74,6 +77,43 @@ def test_files_of_one_raw_registry_must_share_their_header(spark, tmp_path, more
         read_registry_csv(spark, str(tmp_path)).collect()
 
 
+def test_both_csv_loaders_keep_line_breaks_in_headers_and_values_as_written(workspace, tmp_path):
+    (tmp_path / "csv").mkdir()
+    records = ['"Note\nx",Country,City', 'a,Arland,"x\r\ny\n\nz"', "", "b,Borvia", "c,Mu,"]
+    for name, ending in (("1.csv", "\r\n"), ("2.csv", "\n")):
+        (tmp_path / "csv" / name).write_bytes("".join(record + ending for record in records).encode())
+    expected = [("Arland", "x\r\ny\n\nz"), ("Borvia", None), ("Mu", None)] * 2
+    raw = read_registry_csv(workspace.spark, f"{tmp_path}/csv").orderBy("row_seq")
+    loaded = load_exports(workspace, f"{tmp_path}/csv").orderBy("file_id", "record_no")
+    assert raw.select("country", "city").collect() == loaded.select("country", "city").collect() == expected
+
+
+def test_raw_csv_keeps_values_that_could_pass_for_markup(spark, tmp_path):
+    rows = [(number, *[text] * 6) for number, text in enumerate(["\uffff", "", None, "x\r", "\r\n", '"', "#x"])]
+    write_registry_csv(spark.createDataFrame(rows, TABLES["registry_raw"]), f"{tmp_path}/raw", ["row_seq"])
+    for own in (False, True):
+        read = read_registry_csv(spark, f"{tmp_path}/raw", own=own).orderBy("row_seq")
+        assert [row[1:] for row in read.collect()] == [row[1:] for row in rows]
+
+
+def test_part_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
+    numbers = ["09999", "10001", "100000"]
+    for number in numbers:
+        (tmp_path / f"part-{number}.csv").write_text(f"Country\n{number}\n")
+    assert [row.country for row in read_registry_csv(spark, str(tmp_path)).orderBy("row_seq").collect()] == numbers
+
+
+def test_an_export_larger_than_a_split_is_read_record_by_record(spark, tmp_path):
+    (tmp_path / "7.csv").write_text("Country,City\n" + "".join(f'Mu,"a\n{number}"\n' for number in range(1, 20_001)))
+    session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 0})
+    records = read_exports(session, str(tmp_path))
+    assert records.where("""record = 'Mu,"a\\n' || record_no || '"'""").count() == records.count() - 1 == 20_000
+
+
+def test_a_quote_that_is_never_closed_spoils_only_its_own_line():
+    assert list(records_of(['a,5" disk', 'b,"open', "", "c,d\r"])) == ['a,5" disk', 'b,"open', "c,d"]
+
+
 def test_a_registry_needs_a_country_column(spark):
     with pytest.raises(MissingColumnError, match=r"Available columns: \['key', 'value'\]"):
         standardize(pairs(spark, ("a", 1)))
@@ -112,6 +152,17 @@ def test_a_keyed_store_compacts_itself_without_taking_a_batch_number(spark, tmp_
     assert content(store) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("latest", 3)]
 
 
+@pytest.mark.parametrize("sole_writer", [False, True])
+def test_a_growing_store_merges_its_small_versions_and_leaves_the_large(spark, tmp_path, monkeypatch, sole_writer):
+    monkeypatch.setattr("beamledger.sources.stores._VERSIONS_BEFORE_COMPACTION", 4)
+    store = AppendStore(f"{tmp_path}/store", spark.range(-50_000, 0), sole_writer)
+    for batch_no in range(7):
+        store.append(spark.range(batch_no, batch_no + 1), batch_no)
+    reopened = AppendStore(f"{tmp_path}/store", spark.range(0))
+    assert list(store.folder.versions()) == list(reopened.folder.versions()) == [0, 5, 6]
+    assert reopened.rows().count() == reopened.rows().distinct().count() == 50_007
+
+
 def test_a_rerun_replaces_an_output(workspace):
     with pytest.raises(FileNotFoundError, match="has not been written"):
         workspace.load("numbers")

@@ -6,10 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from beamledger.session import with_settings
 from beamledger.streaming import scraped_pages
 from beamledger.streaming.country_totals import keep_country_totals
 from beamledger.streaming.exports import keep_loaded_exports
-from beamledger.streaming.inbox import Inbox
+from beamledger.streaming.inbox import STATE_DEFAULTS, Inbox, replay_table
+from beamledger.streaming.repeats import first_arrivals
 from beamledger.streaming.replies import keep_latest_answers
 from tests.brute_force import basics, ingest, registry
 from tests.comparison import assert_same_rows
@@ -48,12 +50,30 @@ def test_a_restart_loses_and_doubles_nothing(workspace, odd, tmp_path, job, tabl
     assert_same_rows(job(workspace, inbox), brute_force(odd))
 
 
+def test_seen_entries_are_remembered_by_key_alone_and_off_the_heap(workspace, spark):
+    entries = scraped_pages.keep_raw_registry(workspace, replay_table(workspace, "scraped_rows", "received_at", 1))
+    assert any(Path(workspace.folder).glob("streams/raw_entries/state/**/*.changelog"))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    reader = with_settings(spark, {provider: STATE_DEFAULTS[provider]}).read.format("statestore")
+    state = reader.load(f"{workspace.folder}/streams/raw_entries")
+    assert state.select("key.*").columns == ["crawl_no", "fingerprint"]
+    assert [kind for _, kind in state.select("value.*").dtypes] == ["void"]
+    assert state.count() == entries.count()
+
+
+def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, capsys):
+    thinned = first_arrivals(spark.range(0, 5_000, 1, 2).selectExpr("id % 3 AS key", "id"), ["key"])
+    thinned.explain()
+    assert "MapInArrow" in capsys.readouterr().out.split("Exchange")[1]
+    assert sorted(row.key for row in thinned.where("id % 3 = key").collect()) == [0, 1, 2]
+
+
 def test_exports_are_loaded_once_and_a_bad_file_does_not_stop_the_stream(workspace, odd, tmp_path):
     inbox = Inbox(f"{tmp_path}/inbox")
     Path(inbox.folder).mkdir()
     for files in (odd.registry_files[::2], odd.registry_files[1::2]):
         for file in files:
-            Path(inbox.folder, f"{file['file_id']}.csv").write_bytes(file["csv_text"].encode() or b"\n")
+            Path(inbox.folder, f"{file['file_id']}.csv").write_bytes(file["csv_text"].encode())
         keep_loaded_exports(workspace, inbox)
         forget_last_commit(workspace)
     # Made up for the test: a file with an unclosed quote and bytes that are not UTF-8.
