@@ -9,12 +9,18 @@ from dataclasses import fields
 from pathlib import Path
 
 from beamledger.jobs import backlog, cleaning, exchange, ingest, mapping
+from beamledger.jobs.cleaning import Thresholds
 from beamledger.jobs.report import STARTS, ReportOptions, run_report
+from beamledger.operators.lineage import Measured
+from beamledger.plans.cleaning import VendorColumns
+from beamledger.plans.evidence import EvidenceLimits
+from beamledger.plans.geocoding import place_tallies
 from beamledger.services import Services
 from beamledger.services.live import LiveServices
 from beamledger.services.recorded import RecordedServices
 from beamledger.session import build_session
 from beamledger.sources.files import exists, names_in
+from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming import scraped_pages
 from beamledger.streaming.country_totals import keep_country_totals
@@ -57,20 +63,46 @@ def _resolver(workspace: Workspace, args: argparse.Namespace) -> Services | None
     return _services(workspace, args) if args.resolver else None
 
 
+def _options(kind: type, args: argparse.Namespace):
+    """A dataclass of options, filled from the arguments of the same names."""
+    return kind(**{option.name: getattr(args, option.name) for option in fields(kind)})
+
+
+def _places(workspace: Workspace) -> Measured:
+    cleaned = cleaning.cleaner_of(workspace).clean(workspace.tables["registry_raw"], resolve_vendors=False)
+    return place_tallies(cleaned.rows)
+
+
 def _report(workspace: Workspace, args: argparse.Namespace) -> None:
     """Run everything from the raw or scraped registry to the report."""
-    options = ReportOptions(**{option.name: getattr(args, option.name) for option in fields(ReportOptions)})
-    run_report(workspace, options, _services(workspace, args))
+    args.thresholds, args.evidence = _options(Thresholds, args), _options(EvidenceLimits, args)
+    run_report(workspace, _options(ReportOptions, args), _services(workspace, args))
 
 
 def _clean(workspace: Workspace, args: argparse.Namespace) -> None:
     """Clean a raw registry."""
-    registry = args.raw_csv or workspace.tables["registry_raw"]
     cleaning.clean_registry(
-        workspace, registry, _resolver(workspace, args), args.resolve_countries, args.resolve_vendors
+        workspace,
+        args.raw_csv or workspace.tables["registry_raw"],
+        _resolver(workspace, args),
+        args.resolve_countries,
+        args.resolve_vendors,
+        thresholds=_options(Thresholds, args),
+        keep_country_as=args.keep_country_as,
     )
 
 
+def _reclean(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Bring the saved clean table up to date with the saved canon and the present decisions."""
+    cleaning.reclean_registry(workspace, _options(Thresholds, args), args.keep_previous)
+
+
+def _assign_vendors(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Give every registry row its vendor, from a canon that grows on the way."""
+    columns, thresholds = _options(VendorColumns, args), _options(Thresholds, args)
+    cleaning.assign_vendors(workspace, None, columns, _resolver(workspace, args), thresholds, args.grow)
+
+
 def _ingest(workspace: Workspace, args: argparse.Namespace) -> None:
     """Turn scraped rows into one raw registry CSV folder per crawl."""
     ingest.ingest_scrape(workspace, args.crawls)
@@ -88,7 +120,7 @@ def _load_exports(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def _grow_canon(workspace: Workspace, args: argparse.Namespace) -> None:
     """Add the registry's new vendors to the canon."""
-    cleaning.grow_vendor_canon(workspace, _resolver(workspace, args))
+    cleaning.grow_vendor_canon(workspace, _resolver(workspace, args), _options(Thresholds, args))
 
 
 def _compact_geocodes(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -96,6 +128,17 @@ def _compact_geocodes(workspace: Workspace, args: argparse.Namespace) -> None:
     mapping.compact_geocode_cache(workspace, args.forget_misses)
 
 
+def _retry_geocodes(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Replace the stored misses that a later hit settles, and list those worth asking again."""
+    logged = _services(workspace, args).ask("geocoder", empty_table(workspace.spark, "request string"))
+    mapping.retry_misses(workspace, _places(workspace), logged)
+
+
+def _population_reach(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Measure how far each country's people live from the nearest city with a machine."""
+    mapping.measure_reach(workspace, _places(workspace), _services(workspace, args))
+
+
 def _call_services(workspace: Workspace, args: argparse.Namespace) -> None:
     """Work off the open requests against the services named by --services."""
     if args.services is None:
@@ -130,8 +173,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
+    def with_thresholds(option: Callable[..., argparse.Action]) -> Callable[..., argparse.Action]:
+        option("--match-score", type=int, default=Thresholds.match_score, help="least score of a match with the canon")
+        option("--merge-score", type=int, default=Thresholds.merge_score, help="least score of merged canon names")
+        option("--no-merge", dest="merge_score", action="store_const", const=None, help="leave the canon unmerged")
+        return option
+
     switch = argparse.BooleanOptionalAction
-    option = command(_report)
+    option = with_thresholds(command(_report))
     option("--start", choices=STARTS, default=ReportOptions.start, help="where the raw registry comes from")
     option("--raw-csv", help="the CSV to read with --start raw_csv; default: the workspace's own")
     option("--countries", nargs="*", help="countries that get a section, in this order; default: all")
@@ -141,18 +190,35 @@ def _parser() -> argparse.ArgumentParser:
     option("--web-evidence", action="store_true", help="search the web for each top site")
     option("--writer-name", default=ReportOptions.writer_name, help="name under which descriptions are stored")
     option("--document", action=switch, default=True, help="write the report as HTML too")
+    option("--links", type=int, default=EvidenceLimits.links, help="links kept per site")
+    option("--pages", type=int, default=EvidenceLimits.pages, help="pages read per site")
+    option("--characters", type=int, default=EvidenceLimits.characters, help="characters kept per page")
 
-    option = command(_clean)
+    option = with_thresholds(command(_clean))
     option("--raw-csv", help="CSV file or folder; default: the table registry_raw")
     option("--resolver", action="store_true", help="ask the resolver about open names")
     option("--resolve-countries", action=switch, default=True)
     option("--resolve-vendors", action=switch, default=True)
+    option("--keep-country-as", help="a column for the country as it came in")
+
+    option = with_thresholds(command(_reclean))
+    option("--keep-previous", action=switch, default=True, help="keep the saved country and manufacturer beside")
+
+    option = with_thresholds(command(_assign_vendors))
+    option("--source", default=VendorColumns.source, help="the column of typed manufacturers")
+    option("--output", default=VendorColumns.output, help="the column for their vendors")
+    option("--overwrite", action="store_true", help="write the vendors into the source column instead")
+    option("--backup", action=switch, default=True, help="with --overwrite, keep the typed names in SOURCE_raw")
+    option("--grow", action=switch, default=True, help="let new names join the canon")
+    option("--resolver", action="store_true", help="ask the resolver about open names")
 
     command(_ingest)("--crawls", type=int, nargs="+", help="default: all")
     command(_history)("--up-to-crawl", type=int, help="hold back later crawls, which may still be arriving")
     command(_load_exports)("folder")
-    command(_grow_canon)("--resolver", action="store_true", help="ask the resolver about open names")
+    with_thresholds(command(_grow_canon))("--resolver", action="store_true", help="ask the resolver about open names")
     command(_compact_geocodes)("--forget-misses", action="store_true", help="have missed cities asked for again")
+    command(_retry_geocodes)
+    command(_population_reach)
     command(_call_services)
 
     option = command(_stream)

@@ -3,27 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.operators.lineage import materialize
 from beamledger.plans import decisions
-from beamledger.plans.cleaning import Cleaner
+from beamledger.plans.canon import MATCH_SCORE
+from beamledger.plans.cleaning import Cleaner, VendorColumns, normalize, with_grown_vendors
 from beamledger.plans.countries import spelling_counts
 from beamledger.plans.growth import grow_canon
+from beamledger.plans.name_groups import SAME_NAME_SCORE
 from beamledger.plans.vendors import label_counts
 from beamledger.services import Services
 from beamledger.session import concurrently
 from beamledger.sources import json_stores
-from beamledger.sources.csv_files import read_registry_csv, standardize, write_csv
+from beamledger.sources.csv_files import MissingColumnError, read_registry_csv, standardize, write_csv
 from beamledger.sources.workspace import Workspace
 
+_BACKUP = "manufacturer_raw"
 
-def cleaner_of(workspace: Workspace, resolver: Services | None = None) -> Cleaner:
+
+@dataclass(frozen=True)
+class Thresholds:
+    """The least score at which a label matches a canon name, and at which two canon names are merged.
+
+    With ``merge_score=None`` the stored canon is used as it is.
+    """
+
+    match_score: int = MATCH_SCORE
+    merge_score: int | None = SAME_NAME_SCORE
+
+
+def cleaner_of(
+    workspace: Workspace, resolver: Services | None = None, thresholds: Thresholds = Thresholds()
+) -> Cleaner:
     """A cleaner with the workspace's country list and the present state of its canon and decisions."""
-    country_names = workspace.tables["country_names"]
-    return Cleaner(country_names, workspace.accepted_names.rows(), workspace.decisions.rows(), resolver)
+    stores = workspace.accepted_names.rows(), workspace.decisions.rows()
+    return Cleaner(workspace.tables["country_names"], *stores, resolver, thresholds.match_score, thresholds.merge_score)
 
 
 def clean_registry(
@@ -33,29 +51,45 @@ def clean_registry(
     resolve_countries: bool = True,
     resolve_vendors: bool = True,
     by: Sequence[str] = (),
+    thresholds: Thresholds = Thresholds(),
+    keep_country_as: str | None = None,
 ) -> DataFrame:
     """Clean a raw registry, given as a table or as the path of a CSV, and return the saved clean table.
 
-    The headers may be in any known wording and only a country column is required. The clean table is saved as
-    Parquet and CSV, in subfolders for the columns ``by``; the merged canon and new decisions are saved too.
+    The headers may be in any known wording and only a country column is required. An existing ``manufacturer_raw``
+    is never overwritten, and ``keep_country_as`` names a column for the country as it came in. The clean table is
+    saved as Parquet and CSV, in subfolders for the columns ``by``; the merged canon and new decisions are saved too.
     """
     if isinstance(registry, str):
-        registry = read_registry_csv(workspace.spark, registry)
-    standard = standardize(registry, carry=[name for name in (*by, "row_seq") if name in registry.columns])
+        registry = read_registry_csv(workspace.spark, registry, carry=[_BACKUP])
+    standard = standardize(registry, carry=[name for name in (*by, "row_seq", _BACKUP) if name in registry.columns])
     if "row_seq" not in standard.columns:
         standard = materialize(standard.withColumn("row_seq", F.monotonically_increasing_id()))
-    cleaner = cleaner_of(workspace, resolver)
-    cleaned = cleaner.clean(standard, resolve_countries, resolve_vendors)
+    cleaner = cleaner_of(workspace, resolver, thresholds)
+    cleaned = cleaner.clean(standard.withColumn("_incoming", F.col("country")), resolve_countries, resolve_vendors)
+    rows = cleaned.rows.withColumnRenamed("_incoming", keep_country_as or "_incoming").drop("_incoming")
+    return _save_cleaned(workspace, rows, cleaned.decisions, cleaner if resolve_vendors else None, by)
 
-    def save_rows() -> DataFrame:
-        rows = workspace.save("clean", cleaned.rows, by)
-        workspace.output("clean_csv").publish(lambda path: write_csv(rows, path, by))
-        return rows
 
-    steps = [save_rows, lambda: workspace.decisions.append(cleaned.decisions)]
-    if resolve_vendors:
-        steps.append(lambda: save_canon(workspace, cleaner.canon.representatives))
-    return concurrently(workspace.spark, *steps)[0]
+def reclean_registry(
+    workspace: Workspace, thresholds: Thresholds = Thresholds(), keep_previous: bool = True
+) -> DataFrame:
+    """Clean the saved clean table again, with the saved canon and the present decisions, and save the result.
+
+    It is the saved country and manufacturer that are resolved; ``manufacturer_raw`` stays as first typed. ``changed``
+    marks the rows whose country, code or manufacturer is now another. With ``keep_previous`` the saved values stand
+    beside the new ones as ``previous_country`` and ``previous_manufacturer``.
+    """
+    saved = workspace.load("clean")
+    by = [name for name in ("crawl_no",) if name in saved.columns]
+    canon = json_stores.read_canon(workspace.spark, workspace.location("canon"))
+    cleaner = replace(cleaner_of(workspace, thresholds=thresholds), accepted_names=canon)
+    resolved = F.struct("country", "country_iso3", "manufacturer")
+    previous = {f"previous_{name}": F.col("_saved")[name] for name in ("country", "manufacturer")}
+    outdated = ["country_method", "vendor_method", "changed", *previous]
+    cleaned = cleaner.clean(saved.drop(*outdated).withColumn("_saved", resolved))
+    compared = {**(previous if keep_previous else {}), "changed": resolved != F.col("_saved")}
+    return _save_cleaned(workspace, cleaned.rows.withColumns(compared).drop("_saved"), cleaned.decisions, cleaner, by)
 
 
 def save_canon(workspace: Workspace, names: DataFrame) -> str:
@@ -84,11 +118,23 @@ def list_resolver_requests(workspace: Workspace) -> DataFrame:
     return saved
 
 
-def grow_vendor_canon(workspace: Workspace, resolver: Services | None = None) -> DataFrame:
-    """Resolve the registry's labels while the canon grows; save the mapping, the canon and the decisions."""
-    cleaner = cleaner_of(workspace, resolver)
-    resolved = cleaner.resolve_vendors(label_counts(workspace.tables["registry_raw"]))
-    grown = grow_canon(resolved, cleaner.canon, cleaner.match_score)
+def grow_vendor_canon(
+    workspace: Workspace,
+    resolver: Services | None = None,
+    thresholds: Thresholds = Thresholds(),
+    registry: DataFrame | None = None,
+    grow: bool = True,
+) -> DataFrame:
+    """Resolve a registry's labels while the canon grows; save the mapping, the canon and the decisions.
+
+    The ``registry`` is by default the table ``registry_raw``. Without ``grow`` no name joins the canon.
+    """
+    cleaner = cleaner_of(workspace, resolver, thresholds)
+    resolved = cleaner.resolve_vendors(label_counts(workspace.tables["registry_raw"] if registry is None else registry))
+    if grow:
+        grown = grow_canon(resolved, cleaner.canon, cleaner.match_score)
+    else:
+        grown = resolved.withColumn("added", F.lit(False))
     mapping = workspace.save("vendor_mapping", grown.select("label", "lookup", "vendor", "method", "verdict", "added"))
     added = mapping.where("added").selectExpr("vendor AS canon")
     concurrently(
@@ -98,3 +144,37 @@ def grow_vendor_canon(workspace: Workspace, resolver: Services | None = None) ->
         lambda: workspace.decisions.append(decisions.decisions_made(mapping, "vendor")),
     )
     return mapping
+
+
+def assign_vendors(
+    workspace: Workspace,
+    registry: DataFrame | None = None,
+    columns: VendorColumns = VendorColumns(),
+    resolver: Services | None = None,
+    thresholds: Thresholds = Thresholds(),
+    grow: bool = True,
+) -> DataFrame:
+    """Give every row its vendor from ``grow_vendor_canon``, and save the rows as ``vendor_rows``.
+
+    Any table with the source column will do; the default is the normalized ``registry_raw``.
+    """
+    rows = normalize(workspace.tables["registry_raw"]) if registry is None else registry
+    if columns.source not in rows.columns:
+        raise MissingColumnError(f"There is no column '{columns.source}'. Available columns: {rows.columns}")
+    labelled = rows.select(F.col(columns.source).alias("manufacturer"))
+    mapping = grow_vendor_canon(workspace, resolver, thresholds, labelled, grow)
+    return workspace.save("vendor_rows", with_grown_vendors(rows, mapping, columns))
+
+
+def _save_cleaned(
+    workspace: Workspace, rows: DataFrame, decided: DataFrame, canon_of: Cleaner | None, by: Sequence[str]
+) -> DataFrame:
+    def save_rows() -> DataFrame:
+        saved = workspace.save("clean", rows, by)
+        workspace.output("clean_csv").publish(lambda path: write_csv(saved, path, by))
+        return saved
+
+    steps = [save_rows, lambda: workspace.decisions.append(decided)]
+    if canon_of:
+        steps.append(lambda: save_canon(workspace, canon_of.canon.representatives))
+    return concurrently(workspace.spark, *steps)[0]

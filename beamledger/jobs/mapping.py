@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, materialize, measure
 from beamledger.plans import geocoding, maps, pictures
 from beamledger.plans.profiles import country_codes
+from beamledger.plans.reach import population_reach
 from beamledger.plans.replies import geocoder_outcomes
 from beamledger.services import Services
 from beamledger.session import concurrently
@@ -18,12 +21,13 @@ from beamledger.sources.workspace import Workspace
 
 
 class MapLayers(NamedTuple):
-    """The saved data of all country maps."""
+    """The saved data of all country maps, and the cities that the geocoder was ``asked`` for on their account."""
 
     frames: DataFrame
     cells: DataFrame
     points: DataFrame
     boundaries: DataFrame
+    asked: DataFrame
 
 
 def ask_geocoder(points: DataFrame, geocoder: Services) -> DataFrame:
@@ -61,11 +65,27 @@ def compact_geocode_cache(workspace: Workspace, forget_misses: bool = False) ->
     return reachable
 
 
+def retry_misses(workspace: Workspace, places: Measured, replies: DataFrame) -> DataFrame:
+    """Review the stored misses against the cache's later rows and the geocoder's logged ``replies``.
+
+    The cache is repaired, so that the cities with a hit are located from now on, and those worth asking again are
+    saved as ``geocode_retries``. Returns the review.
+    """
+    cache = workspace.geocodes.rows()
+    points = geocoding.cached_points(places, cache)
+    reviewed = materialize(geocoding.review_misses(points, cache, geocoder_outcomes(replies)))
+    retries = reviewed.where("status = 'ask_again'").drop("status", "lat", "lon", "display_name")
+    concurrently(
+        workspace.spark,
+        lambda: workspace.save("geocode_retries", retries),
+        lambda: workspace.geocodes.compact(geocoding.repaired_cache(cache, reviewed)),
+    )
+    return reviewed
+
+
 def geocode_cities(workspace: Workspace, places: Measured, geocoder: Services) -> DataFrame:
     """Locate every city of ``place_tallies``, from the cache or else the geocoder, and save the result."""
-    points = materialize(geocoding.cached_points(places, workspace.geocodes.rows()))
-    added = extend_geocode_cache(workspace, points, geocoder)
-    return workspace.save("located_cities", geocoding.located_cities(points, added))
+    return _locate(workspace, materialize(geocoding.cached_points(places, workspace.geocodes.rows())), geocoder)
 
 
 def crop_density(workspace: Workspace, shapes: DataFrame) -> DataFrame:
@@ -77,29 +97,73 @@ def crop_density(workspace: Workspace, shapes: DataFrame) -> DataFrame:
 
 def build_map_layers(workspace: Workspace, clean: DataFrame, geocoder: Services) -> MapLayers:
     """Save the frame, density cells, city points and boundary of every country's map."""
-    places, shapes = geocoding.place_tallies(clean), workspace.tables["country_shapes"]
-    cities, boundaries = concurrently(
-        workspace.spark,
-        lambda: geocode_cities(workspace, places, geocoder),
-        lambda: materialize(maps.match_boundaries(country_codes(places).frame, shapes)),
-    )
-    countries = measure(maps.mapped_countries(cities, boundaries))
-    points = cities.where("lat IS NOT NULL").orderBy("country", "city")
-    rings = lookup_join(shapes, countries, "shape_id", "inner").select("country", "shape_id", "rings")
+    return build_successive_layers(workspace, [(workspace, clean)], geocoder)[0]
 
-    def save_density() -> tuple[DataFrame, DataFrame]:
-        cells = crop_density(workspace, lookup_join(shapes, countries, "shape_id", "semi"))
-        return workspace.save("map_frames", maps.map_frames(countries.frame, shapes, maps.colour_bounds(cells))), cells
 
-    density, *outlines = concurrently(
-        workspace.spark,
-        save_density,
-        lambda: workspace.save("map_points", points),
-        lambda: workspace.save("map_boundaries", rings),
+def build_successive_layers(
+    workspace: Workspace, editions: Sequence[tuple[Workspace, DataFrame]], geocoder: Services
+) -> list[MapLayers]:
+    """``build_map_layers`` for several clean registries, each paired with the workspace for its outputs.
+
+    They are geocoded in turn, so each finds in the cache what those before it added. The density grid is cut once.
+    """
+    spark, shapes = workspace.spark, workspace.tables["country_shapes"]
+    tallies = concurrently(spark, *(partial(geocoding.place_tallies, clean) for _, clean in editions))
+    geocoded, *boundaries = concurrently(
+        spark,
+        lambda: [_geocode_on_record(own, places, geocoder) for (own, _), places in zip(editions, tallies)],
+        *(partial(_boundaries, places, shapes) for places in tallies),
     )
-    return MapLayers(*density, *outlines)
+    mapped = [measure(maps.mapped_countries(cities, matched)) for (cities, _), matched in zip(geocoded, boundaries)]
+    shown = reduce(DataFrame.union, (countries.frame.select("shape_id") for countries in mapped))
+    cells = crop_density(workspace, lookup_join(shapes, shown.distinct(), "shape_id", "semi"))
+    bounds = materialize(maps.colour_bounds(cells))
+
+    def save(own: Workspace, countries: Measured, cities: DataFrame, asked: DataFrame) -> MapLayers:
+        rings = lookup_join(shapes, countries, "shape_id", "inner").select("country", "shape_id", "rings")
+        frames, points, outlines = concurrently(
+            spark,
+            lambda: own.save("map_frames", maps.map_frames(countries.frame, shapes, bounds)),
+            lambda: own.save("map_points", cities.where("lat IS NOT NULL").orderBy("country", "city")),
+            lambda: own.save("map_boundaries", rings),
+        )
+        return MapLayers(frames, cells, points, outlines, asked)
+
+    steps = (partial(save, own, countries, *found) for (own, _), countries, found in zip(editions, mapped, geocoded))
+    return concurrently(spark, *steps)
 
 
 def draw_maps(workspace: Workspace, layers: MapLayers) -> DataFrame:
-    """Save every country's map as an SVG picture."""
-    return workspace.save("map_pictures", pictures.map_pictures(*layers))
+    """Save every country's titled map as an SVG picture."""
+    drawn = pictures.map_pictures(layers.frames, layers.cells, layers.points, layers.boundaries)
+    return workspace.save("map_pictures", drawn)
+
+
+def measure_reach(workspace: Workspace, places: Measured, geocoder: Services) -> DataFrame:
+    """Save how far each country's people live from the nearest of its located cities."""
+    shapes = workspace.tables["country_shapes"]
+    cities, boundaries = concurrently(
+        workspace.spark, lambda: geocode_cities(workspace, places, geocoder), lambda: _boundaries(places, shapes)
+    )
+    matched = lookup_join(shapes, boundaries.select("shape_id"), "shape_id", "semi")
+    cells = maps.populated_cells(workspace.tables["density_strips"], matched)
+    return workspace.save("population_reach", population_reach(cities, boundaries, cells))
+
+
+def _boundaries(places: Measured, shapes: DataFrame) -> DataFrame:
+    return materialize(maps.match_boundaries(country_codes(places).frame, shapes))
+
+
+def _geocode_on_record(workspace: Workspace, places: Measured, geocoder: Services) -> tuple[DataFrame, DataFrame]:
+    """The located cities, and those asked for. They are noted before the cache has them, so a rerun knows them too."""
+    points = materialize(geocoding.cached_points(places, workspace.geocodes.rows()))
+    asked = geocoding.worklist(points).select("country", "city")
+    if workspace.output("asked_cities").latest():
+        asked = asked.union(workspace.load("asked_cities")).distinct()
+    asked = workspace.save("asked_cities", asked)
+    return _locate(workspace, points, geocoder), asked
+
+
+def _locate(workspace: Workspace, points: DataFrame, geocoder: Services) -> DataFrame:
+    added = extend_geocode_cache(workspace, points, geocoder)
+    return workspace.save("located_cities", geocoding.located_cities(points, added))

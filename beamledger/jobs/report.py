@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.jobs import enrichment, ingest
-from beamledger.jobs.cleaning import clean_registry
-from beamledger.jobs.mapping import build_map_layers, draw_maps
+from beamledger.jobs.cleaning import Thresholds, clean_registry
+from beamledger.jobs.mapping import MapLayers, build_successive_layers, draw_maps
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, materialize
 from beamledger.plans import blurbs, document, profiles, report
-from beamledger.plans.evidence import PRINTED_SOURCES
+from beamledger.plans.evidence import PRINTED_SOURCES, EvidenceLimits
+from beamledger.plans.maps import map_title
 from beamledger.plans.sites import top_site_context
 from beamledger.services import Services
 from beamledger.services.recorded import RecordedServices
@@ -38,7 +40,9 @@ class ReportOptions:
     resolver: let the outside resolver settle open names and the writer describe each top site.
     web_evidence: search the web for each top site.
     writer_name: the name under which descriptions are stored.
-    document: also write the report as printable HTML.
+    document: also write the report as printable HTML, and draw the maps for it.
+    thresholds: the scores at which manufacturers match the canon and canon names are merged.
+    evidence: the numbers of links, pages and characters gathered per site.
     """
 
     start: str = "table"
@@ -50,6 +54,8 @@ class ReportOptions:
     web_evidence: bool = False
     writer_name: str = blurbs.DEFAULT_WRITER
     document: bool = False
+    thresholds: Thresholds = Thresholds()
+    evidence: EvidenceLimits = EvidenceLimits()
 
     def __post_init__(self) -> None:
         if self.start not in STARTS:
@@ -59,6 +65,11 @@ class ReportOptions:
         if self.max_sections < 0:
             raise ValueError("max_sections must not be negative.")
 
+    @property
+    def enriched(self) -> bool:
+        """Whether the countries get an overview with their maps and top sites."""
+        return self.maps or self.resolver or self.web_evidence
+
 
 @dataclass(frozen=True)
 class Report:
@@ -66,7 +77,7 @@ class Report:
 
     Sections of requested countries carry a ``request_no``. ``overview`` has one row per reported country with
     its map and top site; it exists only if maps, resolver or web evidence were on. ``pages`` is the
-    document, if one was asked for.
+    document, if one was asked for. In a report on crawls every table has a ``crawl_no``.
     """
 
     clean: DataFrame
@@ -86,12 +97,13 @@ def run_report(
 ) -> Report:
     """Run everything up to the report. ``services`` defaults to the recorded replies among the input tables.
 
-    All crawls are cleaned and counted in one pass; maps, top sites and the document are for the newest.
+    All crawls are cleaned and counted in one pass. Each then gets its own maps, top sites and document, in
+    ``Workspace.for_crawl``, and the outside services are asked only what no earlier crawl has stored.
     """
     services = services or RecordedServices(workspace.tables)
     by = ["crawl_no"] if options.start in ("scrape", "saved_crawls") else []
     resolver = services if options.resolver else None
-    clean = clean_registry(workspace, _raw_registry(workspace, options), resolver, by=by)
+    clean = clean_registry(workspace, _raw_registry(workspace, options), resolver, by=by, thresholds=options.thresholds)
 
     tallies = profiles.tally(clean, report.REPORT_DIMENSIONS, [*by, "country"])
     totals = materialize(profiles.totals(tallies, [*by, "country"]).drop("country_iso3"))
@@ -100,15 +112,33 @@ def run_report(
         lambda: workspace.save("world_tables", report.world_tables(tallies, totals, by), [*by, "section"]),
         lambda: workspace.save("country_sections", _sections(tallies, totals, options, by), [*by, "section"]),
     )
-    newest = F.col("crawl_no") == F.lit(totals.agg(F.max("crawl_no")).first()[0]) if by else F.lit(True)
-    overview = pictures = pages = None
-    if options.maps or options.resolver or options.web_evidence:
-        reported = _reported_rows(clean.where(newest), sections.where(newest), options)
-        overview, pictures = _enrich(workspace, reported, options, services)
-    if options.document:
-        pages = materialize(document.report_pages(world.where(newest), sections.where(newest), overview, pictures))
-        workspace.output("document").publish(pages.orderBy("page_no").select("html").write.text)
-    return Report(clean, world, sections, overview, pages)
+    if not (options.enriched or options.document):
+        return Report(clean, world, sections, None, None)
+    whole = _Edition(workspace, clean, world, sections)
+    crawls = ingest.crawl_numbers(tallies.frame) if by else []
+    finished = _finish(workspace, [whole.of_crawl(crawl_no) for crawl_no in crawls] or [whole], options, services)
+
+    def together(parts: Sequence[DataFrame | None]) -> DataFrame | None:
+        if parts[0] is None or not by:
+            return parts[0]
+        numbered = [part.select(F.lit(number).alias("crawl_no"), "*") for number, part in zip(crawls or [0], parts)]
+        return reduce(DataFrame.union, numbered).where(F.lit(bool(crawls)))
+
+    return Report(clean, world, sections, *map(together, zip(*finished)))
+
+
+@dataclass(frozen=True)
+class _Edition:
+    """The tables of one crawl, or of a registry without crawls, and the workspace for what is made of them."""
+
+    workspace: Workspace
+    clean: DataFrame
+    world: DataFrame
+    sections: DataFrame
+
+    def of_crawl(self, crawl_no: int) -> _Edition:
+        tables = (table.where(F.col("crawl_no") == crawl_no) for table in (self.clean, self.world, self.sections))
+        return _Edition(self.workspace.for_crawl(crawl_no), *tables)
 
 
 def _raw_registry(workspace: Workspace, options: ReportOptions) -> DataFrame:
@@ -121,7 +151,7 @@ def _raw_registry(workspace: Workspace, options: ReportOptions) -> DataFrame:
     path = options.raw_csv or workspace.output("raw").latest()
     if path is None:
         raise FileNotFoundError(f"There is no raw registry CSV in {workspace.folder}; save one or name its path.")
-    return read_registry_csv(workspace.spark, path)
+    return read_registry_csv(workspace.spark, path, own=options.start == "table")
 
 
 def _sections(tallies: Measured, totals: DataFrame, options: ReportOptions, by: list[str]) -> DataFrame:
@@ -146,25 +176,44 @@ def _reported_rows(clean: DataFrame, sections: DataFrame, options: ReportOptions
     return lookup_join(clean.withColumn("reported", F.lower("country")), reported, "reported", "semi").drop("reported")
 
 
-def _enrich(
-    workspace: Workspace, clean: DataFrame, options: ReportOptions, services: Services
-) -> tuple[DataFrame, DataFrame | None]:
-    """The saved overview of the countries, and their map pictures if the document needs them."""
-    layers, sites = concurrently(
-        workspace.spark,
-        lambda: build_map_layers(workspace, clean, services) if options.maps else None,
-        lambda: _described_top_sites(workspace, clean, options, services),
-    )
+def _finish(
+    workspace: Workspace, editions: list[_Edition], options: ReportOptions, services: Services
+) -> list[tuple[DataFrame | None, DataFrame | None]]:
+    """The overview and the pages of every edition. What adds to a store goes edition by edition, the rest at once."""
+    all_layers = all_sites = [None] * len(editions)
+    if options.enriched:
+        reported = [(each.workspace, _reported_rows(each.clean, each.sections, options)) for each in editions]
+        all_layers, all_sites = concurrently(
+            workspace.spark,
+            lambda: build_successive_layers(workspace, reported, services) if options.maps else [None] * len(editions),
+            lambda: [_described_top_sites(own, rows, options, services) for own, rows in reported],
+        )
+
+    def write(edition: _Edition, layers: MapLayers | None, sites: DataFrame | None) -> tuple[DataFrame | None, ...]:
+        overview = pages = None
+        if sites is not None:
+            rows = _reported_rows(edition.clean, edition.sections, options)
+            overview = edition.workspace.save("country_overview", _overview(rows, layers, sites))
+        if options.document:
+            pictures = draw_maps(edition.workspace, layers) if layers else None
+            pages = materialize(document.report_pages(edition.world, edition.sections, overview, pictures))
+            edition.workspace.output("document").publish(pages.orderBy("page_no").select("html").write.text)
+        return overview, pages
+
+    return concurrently(workspace.spark, *(partial(write, *each) for each in zip(editions, all_layers, all_sites)))
+
+
+def _overview(clean: DataFrame, layers: MapLayers | None, sites: DataFrame) -> DataFrame:
     overview = clean.where("country IS NOT NULL").groupBy("country").agg(F.count("*").alias("machines"))
     if layers:
-        shown = layers.frames.select("country", "points", "shape_id", "colour_low", "colour_high")
-        overview = overview.join(shown, "country", "left").fillna({"points": 0})
+        asked = layers.asked.groupBy("country").agg(F.count("*").alias("asked_cities"))
+        shown = layers.frames.select("country", "points", map_title(), "shape_id", "colour_low", "colour_high")
+        mapped = overview.join(asked, "country", "left").join(shown, "country", "left")
+        overview = mapped.fillna({"asked_cities": 0, "points": 0})
     sources = {
         f"source_{name}": F.coalesce(F.slice(name, 1, PRINTED_SOURCES), F.array()) for name in ("links", "titles")
     }
-    overview = overview.join(sites, "country", "left").withColumns(sources).drop("links", "titles")
-    pictures = draw_maps(workspace, layers) if layers and options.document else None
-    return workspace.save("country_overview", overview), pictures
+    return overview.join(sites, "country", "left").withColumns(sources).drop("links", "titles")
 
 
 def _described_top_sites(
@@ -172,7 +221,7 @@ def _described_top_sites(
 ) -> DataFrame:
     context = materialize(top_site_context(clean))
     if options.web_evidence:
-        sites = blurbs.with_facts(context, enrichment.gather_evidence(workspace, context, services))
+        sites = blurbs.with_facts(context, enrichment.gather_evidence(workspace, context, services, options.evidence))
     else:
         nothing = F.lit([]).cast("array<string>")
         sites = blurbs.with_facts(context).withColumns({"links": nothing, "titles": nothing})

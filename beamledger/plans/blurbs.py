@@ -20,7 +20,7 @@ _BRIEF = (
     "the web evidence does. Follow each statement from the web evidence with [source: URL].\n\n"
 )
 _CITATION = rf"\[source: ([^\]{SPACE}]++)\]"
-_SENTENCE_END = rf"[.!?](?={SPACE}+[\p{{Lu}}\[]|{SPACE}*\z)"
+_SENTENCE_END = rf"[.!?]{SPACE}"
 
 
 def with_stored_blurb(sites: DataFrame, store: DataFrame, writer: str, web_evidence: bool) -> DataFrame:
@@ -85,46 +85,22 @@ def check_citations(described: DataFrame, evidence: DataFrame) -> DataFrame:
     )
 
 
-def publishable_blurbs(described: DataFrame) -> DataFrame:
-    """A description for every top site: the writer's if it passes the checks, else one drafted from the facts.
+def review_blurbs(described: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Hold each site's ``blurb`` to the writer's brief: its number of sentences, and no source beyond the evidence.
 
-    ``described`` holds the site's context, evidence lists and ``blurb``. ``objection`` says why the writer's
-    text was not used, and ``author`` is 'writer' or 'draft'.
+    A sentence is a stretch with a letter or digit, up to a '.', '!' or '?' before white space; citations do not
+    count as text. ``cut_off`` marks a description that was shortened. Citing nothing is no fault.
     """
-    sentences = F.regexp_count(F.regexp_replace("blurb", _CITATION, ""), F.lit(_SENTENCE_END))
-    unsupported = F.array_except(cited_urls("blurb"), F.concat("links", "page_urls"))
-    objection = (
-        F.when(F.col("blurb").isNull(), "no_answer")
-        .when(F.size(unsupported) > 0, "unsupported_source")
-        .when(~sentences.between(FEWEST_SENTENCES, MOST_SENTENCES), "wrong_length")
-    )
-    checked = described.withColumn("objection", objection)
-    chosen = checked.withColumn("blurb", F.when(F.col("objection").isNull(), F.col("blurb")).otherwise(_draft()))
-    return chosen.select(
+    pieces = F.split(F.regexp_replace("blurb", _CITATION, " "), _SENTENCE_END)
+    cited, sources = cited_urls("blurb"), F.concat("links", "page_urls")
+    reviewed = described.join(evidence.drop("origin"), SITE).select(
         *SITE,
-        "blurb_key",
-        "blurb",
-        F.expr("if(objection IS NULL, 'writer', 'draft') AS author"),
-        "objection",
-        F.array_distinct(cited_urls("blurb")).alias("sources"),
-    )
-
-
-def _draft() -> Column:
-    """Six to eight plain sentences that say nothing beyond the facts."""
-
-    def listed(column: str) -> Column:
-        return F.expr(f"coalesce(nullif(array_join(array_remove({column}.item, ''), ', '), ''), 'unknown')")
-
-    citable = F.slice(F.filter("links", lambda link: link.rlike(rf"^[^\]{SPACE}]+\z")), 1, 3)
-    sources = F.transform(citable, lambda link: F.format_string("A web search for the site finds [source: %s].", link))
-    energy = F.expr("coalesce(string(array_max(examples.energy_num)) || ' MeV', 'unknown')")
-    return F.concat_ws(
-        " ",
-        F.format_string("The largest cyclotron site of %s is %s, with %d listed machine(s).", *SITE, "machines"),
-        F.format_string("Its main city is %s.", F.coalesce("top_city", F.lit("unknown"))),
-        F.format_string("Its leading manufacturers are %s.", listed("top_manufacturers")),
-        F.format_string("Its leading models are %s.", listed("top_models")),
-        F.format_string("The highest proton energy among its first entries is %s.", energy),
-        F.when(F.size(sources) > 0, sources).otherwise(F.array(F.lit("No web source was found for it."))),
+        "origin",
+        F.size(F.filter(pieces, lambda piece: piece.rlike(r"[\p{L}\p{N}]"))).alias("sentences"),
+        F.col("blurb").endswith("…").alias("cut_off"),
+        F.size(cited).alias("citations"),
+        F.size(F.filter(cited, lambda url: F.array_position(sources, url) == 0)).alias("unsupported"),
+        (F.size(sources) > 0).alias("has_evidence"),
     )
+    passed = F.col("sentences").between(FEWEST_SENTENCES, MOST_SENTENCES) & (F.col("unsupported") == 0)
+    return reviewed.withColumn("passed", passed)

@@ -42,6 +42,38 @@ def normalize(registry: DataFrame) -> DataFrame:
     return numbered.withColumns({field: stated_value(field) for field in FIELDS})
 
 
+@dataclass(frozen=True)
+class VendorColumns:
+    """Where manufacturers are read from and where their vendors go.
+
+    The vendor goes to ``output``, or with ``overwrite`` into ``source`` itself. A ``backup`` then keeps the typed name
+    as ``<source>_raw``, unless the table has that column already.
+    """
+
+    source: str = "manufacturer"
+    output: str = "manufacturer_clean"
+    overwrite: bool = False
+    backup: bool = True
+
+
+def with_grown_vendors(rows: DataFrame, mapping: DataFrame, columns: VendorColumns = VendorColumns()) -> DataFrame:
+    """Give rows their vendor, ``vendor_method`` and ``new_vendor`` from a mapping of ``grow_canon``.
+
+    A vendor is new if it joined the canon in that run, at whichever label's turn.
+    """
+    added = mapping.where("added").selectExpr("vendor", "true AS new_vendor")
+    by_label = lookup_join(mapping, added, "vendor").selectExpr(
+        "label AS _label", "struct(vendor, method, new_vendor) AS _found"
+    )
+    labelled = rows.withColumn("_label", computed_once(tidy(stated_value(columns.source))))
+    results = {columns.source if columns.overwrite else columns.output: F.coalesce("_found.vendor", "_label")}
+    if columns.overwrite and columns.backup and f"{columns.source}_raw" not in rows.columns:
+        results[f"{columns.source}_raw"] = F.col(columns.source)
+    results |= {"vendor_method": F.col("_found.method"), "new_vendor": F.expr("_found.new_vendor IS TRUE")}
+    joined = lookup_join(labelled, by_label, "_label", spread_by=_row_id(rows))
+    return joined.withColumns(results).drop("_label", "_found")
+
+
 @dataclass(frozen=True)
 class Cleaned:
     """The clean ``rows``, and the ``decisions`` made on the way that are worth storing."""
@@ -97,16 +129,27 @@ class Cleaner:
     def clean(self, registry: DataFrame, resolve_countries: bool = True, resolve_vendors: bool = True) -> Cleaned:
         """Clean a table with the six fields; its other columns are carried along, in front.
 
+        ``manufacturer_raw`` is the manufacturer before resolution; one that the table already has is kept as it is.
         With a resolver, ``country_method`` and ``vendor_method`` say how each name was settled.
         """
-        carried = [name for name in registry.columns if name not in FIELDS]
+        carried = [name for name in registry.columns if name not in CLEAN_COLUMNS]
+        wanted = {"country": resolve_countries, "manufacturer": resolve_vendors}
+        spellings, _ = concurrently(
+            registry.sparkSession,
+            lambda: _typed_counts(registry, [field for field in wanted if wanted[field]]),
+            lambda: self.canon if resolve_vendors else None,
+        )
         country_mapping, vendor_mapping = concurrently(
             registry.sparkSession,
-            lambda: self._country_mapping(registry) if resolve_countries else None,
-            lambda: self._vendor_mapping(registry) if resolve_vendors else None,
+            lambda: self._country_mapping(spellings["country"]) if resolve_countries else None,
+            lambda: self._vendor_mapping(spellings["manufacturer"]) if resolve_vendors else None,
+        )
+        typed = registry.drop("country_iso3").selectExpr(
+            "*", "country AS typed_country", "manufacturer AS typed_manufacturer"
         )
-        typed = registry.selectExpr("*", "country AS typed_country", "manufacturer AS typed_manufacturer")
-        rows = normalize(typed).withColumn("manufacturer_raw", F.col("manufacturer"))
+        rows = normalize(typed)
+        if "manufacturer_raw" not in rows.columns:
+            rows = rows.withColumn("manufacturer_raw", F.col("manufacturer"))
         decisions, methods = self.decisions.limit(0), []
         if country_mapping:
             rows = _with_countries(rows, country_mapping)
@@ -120,33 +163,43 @@ class Cleaner:
             methods.append("vendor_method")
         return Cleaned(rows.select(*carried, *CLEAN_COLUMNS, *(methods if self.resolver else ())), decisions)
 
-    def _country_mapping(self, registry: DataFrame) -> Measured:
-        spellings = _typed_counts(registry, "country").select(
-            "*", computed_once(stated_value("typed_country")).alias("country_raw")
-        )
+    def _country_mapping(self, typed: DataFrame) -> Measured:
+        spellings = typed.select("*", computed_once(stated_value("typed_country")).alias("country_raw"))
         resolved = self.resolve_countries(spellings.where("country_raw IS NOT NULL"))
         return measure(resolved.select("typed_country", "lookup", "country", "country_iso3", "method"))
 
-    def _vendor_mapping(self, registry: DataFrame) -> Measured:
-        labels = _typed_counts(registry, "manufacturer").select(
-            "*", computed_once(tidy(stated_value("typed_manufacturer"))).alias("label")
-        )
+    def _vendor_mapping(self, typed: DataFrame) -> Measured:
+        labels = typed.select("*", computed_once(tidy(stated_value("typed_manufacturer"))).alias("label"))
         resolved = self.resolve_vendors(labels.where("label != ''"))
         return measure(resolved.select("typed_manufacturer", "lookup", "vendor", "method"))
 
 
-def _typed_counts(registry: DataFrame, field: str) -> DataFrame:
-    """Mappings are keyed by the value as typed, so joining them back needs no text work per row."""
-    return registry.groupBy(F.col(field).alias(f"typed_{field}")).agg(F.count("*").alias("machines"))
+def _typed_counts(registry: DataFrame, fields: list[str]) -> dict[str, DataFrame]:
+    """The ``machines`` per typed value of each field, counted in one pass over the registry.
+
+    Mappings are keyed by the value as typed, so joining them back needs no text work per row.
+    """
+    if len(fields) < 2:
+        return {field: registry.groupBy(field).count().toDF(f"typed_{field}", "machines") for field in fields}
+    counts = materialize(registry.unpivot([], fields, "field", "typed").groupBy("field", "typed").count())
+    return {
+        field: counts.where(F.col("field") == field).drop("field").toDF(f"typed_{field}", "machines")
+        for field in fields
+    }
 
 
 def _with_countries(rows: DataFrame, mapping: Measured) -> DataFrame:
     names = mapping.view(lambda table: table.drop("lookup").withColumnRenamed("method", "country_method"))
-    return lookup_join(rows.drop("country"), names, "typed_country")
+    return lookup_join(rows.drop("country"), names, "typed_country", spread_by=_row_id(rows))
 
 
 def _with_vendors(rows: DataFrame, mapping: Measured, unjoined: DataFrame) -> DataFrame:
     names = mapping.view(lambda table: table.drop("lookup").withColumnRenamed("method", "vendor_method"))
+    joined = lookup_join(rows, names, "typed_manufacturer", count_in=unjoined, spread_by=_row_id(rows))
     # A stated manufacturer without a mapping, such as '-', has an empty label.
-    manufacturer = F.expr("coalesce(vendor, if(manufacturer_raw IS NULL, NULL, ''))")
-    return lookup_join(rows, names, "typed_manufacturer", count_in=unjoined).withColumn("manufacturer", manufacturer)
+    return joined.withColumn("manufacturer", F.expr("coalesce(vendor, if(manufacturer IS NULL, NULL, ''))"))
+
+
+def _row_id(rows: DataFrame) -> list[str] | None:
+    """The column that tells registry rows apart, if they have one."""
+    return ["row_seq"] if "row_seq" in rows.columns else None

@@ -50,8 +50,10 @@ def report_pages(
         extras = first_rows(extras.withColumn("key", key("country")), ["key"], [F.desc("machines"), "country"])
         countries = countries.withColumn("key", key("scope")).join(extras.drop("machines"), "key", "left")
         parts += [*([] if pictures is None else [F.col("svg")]), *_top_site()]
-    country_pages = countries.select(*page, _tag("section", F.concat_ws("", *parts)).alias("html"))
-    return _world_page(world).union(ranked(country_pages, [], page).selectExpr("rank + 1", "scope", "html"))
+    # Only the keys are ranked; the pages themselves, with their pictures, stay spread over the tasks.
+    numbers = ranked(sections.select(*page).distinct(), [], page)
+    html = _tag("section", F.concat_ws("", *parts))
+    return _world_page(world).union(countries.join(numbers, page).select(F.col("rank") + 1, "scope", html))
 
 
 def _world_page(world: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from beamledger.plans.profiles import country_codes, tally
 
 # The two ways to look a city up, in the order they are tried, with the column that stands for the country.
 _KEYS = {"iso3": "country_iso3", "name": "country"}
+_KEY = ["kind", "country_key", "city_key"]
+_QUERIES = ("city || ', ' || country AS first_query", "city || ', ' || country_iso3 AS second_query")
+_USABLE = "lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)"
 
 
 def place_tallies(clean: DataFrame) -> Measured:
@@ -50,7 +53,7 @@ def worklist(points: DataFrame) -> DataFrame:
         .groupBy(F.lower("country"), F.lower("city"))
         .agg(F.min(F.struct("country", "city", "country_iso3")).alias("first"), F.sum("machines").alias("machines"))
         .select("first.*", "machines")
-        .selectExpr("*", "city || ', ' || country AS first_query", "city || ', ' || country_iso3 AS second_query")
+        .selectExpr("*", *_QUERIES)
     )
 
 
@@ -90,9 +93,56 @@ def compact(cache: DataFrame) -> DataFrame:
     return _reachable_entries(cache).groupBy("entry_seq").agg(*values, *marks)
 
 
-def _reachable_entries(cache: DataFrame) -> DataFrame:
-    keys = [F.struct(F.lit(kind).alias("kind"), fold(country).alias("country_key")) for kind, country in _KEYS.items()]
-    keyed = cache.select("*", fold("city").alias("city_key"), F.inline(F.array(*keys)))
-    return first_rows(
-        keyed.where("country_key != '' AND city_key != ''"), ["kind", "country_key", "city_key"], ["entry_seq"]
+def review_misses(points: DataFrame, cache: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The ``cached_points`` that are stored misses, with ``miss_seq``, their query texts and a ``status``.
+
+    A 'hidden_hit' has a usable cache row behind the miss, and a 'new_hit' has one among the geocoder's ``outcomes``;
+    both get its ``lat``, ``lon`` and ``display_name``. A city is 'not_found' if the geocoder knows none of its
+    queries, and otherwise it is worth the try to 'ask_again'.
+    """
+    first_hit = f"min(if({_USABLE}, struct(entry_seq, struct(lat, lon, display_name) AS hit), NULL)).hit"
+    stored = _keyed(cache).groupBy(*_KEY).agg(F.expr(f"struct(min(entry_seq) AS seq, {first_hit} AS hit) AS entries"))
+    misses = points.where("known AND lat IS NULL").selectExpr("country", "city", "country_iso3", "machines", *_QUERIES)
+    for kind, country in _KEYS.items():
+        keyed = misses.withColumns({"kind": F.lit(kind), "country_key": fold(country), "city_key": fold("city")})
+        misses = keyed.join(stored.withColumnRenamed("entries", f"by_{kind}"), _KEY, "left")
+    for query in ("first", "second"):
+        hit = "if(outcome = 'hit', struct(lat, lon, display_name), NULL) AS hit"
+        answers = outcomes.selectExpr("request", f"struct(outcome, {hit}) AS {query}")
+        misses = lookup_join(misses.withColumn("request", F.lower(f"{query}_query")), answers, "request")
+    status = """CASE WHEN coalesce(by_iso3.hit, by_name.hit) IS NOT NULL THEN 'hidden_hit'
+        WHEN hit IS NOT NULL THEN 'new_hit'
+        WHEN first.outcome = 'none' AND (second_query IS NULL OR second.outcome = 'none') THEN 'not_found'
+        ELSE 'ask_again' END AS status"""
+    return misses.withColumn("hit", F.coalesce("by_iso3.hit", "by_name.hit", "first.hit", "second.hit")).selectExpr(
+        "country",
+        "city",
+        "country_iso3",
+        "machines",
+        "first_query",
+        "second_query",
+        "least(by_iso3.seq, by_name.seq) AS miss_seq",
+        status,
+        "hit.*",
     )
+
+
+def repaired_cache(cache: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """The cache without the misses that a hit of ``review_misses`` settles, and with the new hits appended."""
+    settled = _keyed(reviewed.where("lat IS NOT NULL")).select(*_KEY).distinct()
+    obsolete = lookup_join(_keyed(cache.where(f"NOT ({_USABLE})")), settled, _KEY, "semi")
+    spelling = {f"{name}_key": fold(name) for name in ("country_iso3", "country", "city")}
+    new_hits = first_rows(reviewed.where("status = 'new_hit'").withColumns(spelling), [*spelling], ["country", "city"])
+    appended = new_entries(new_hits.withColumn("hit", F.struct("lat", "lon", "display_name")), cache)
+    return cache.join(obsolete.select("entry_seq"), "entry_seq", "anti").unionByName(appended)
+
+
+def _keyed(places: DataFrame) -> DataFrame:
+    """Every row once for each of the two keys that it has."""
+    keys = [F.struct(F.lit(kind).alias("kind"), fold(country).alias("country_key")) for kind, country in _KEYS.items()]
+    keyed = places.select("*", fold("city").alias("city_key"), F.inline(F.array(*keys)))
+    return keyed.where("country_key != '' AND city_key != ''")
+
+
+def _reachable_entries(cache: DataFrame) -> DataFrame:
+    return first_rows(_keyed(cache), _KEY, ["entry_seq"])

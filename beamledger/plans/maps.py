@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions.text import fold
@@ -97,3 +97,9 @@ def map_frames(countries: DataFrame, shapes: DataFrame, bounds: DataFrame) -> Da
         .select("country", "points", "shape_id", "west", "east", "south", "north", "cells", *COLOUR_FRACTIONS)
         .fillna({"cells": 0})
     )
+
+
+def map_title() -> Column:
+    """The title of a row of ``map_frames``."""
+    background = F.when(F.col("cells") > 0, " (pop density background)").otherwise("")
+    return F.concat("country", F.lit(" – cyclotron cities"), background).alias("map_title")

@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beamledger.functions.markup import html_escaped
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import measure
 from beamledger.operators.polygons import COMPLETE_VERTICES, with_cell_centres
+from beamledger.plans.maps import map_title
 
 GRID = 120
 
 _SMALLEST_EXTENT_DEGREES = 1
 _X, _Y = "({} - west) * zoom", "(north - {}) * zoom"
+_IN_VIEW = " AND ".join(f"{place} BETWEEN -1 AND {GRID + 1}" for place in (_X.format("lon"), _Y.format("lat")))
 _SHADE = """CASE WHEN mean >= colour_high THEN 1D WHEN mean <= colour_low THEN 0.1D
     ELSE 0.1D + 0.9D * ln(mean / colour_low) / ln(colour_high / colour_low) END"""
 _PIXEL = '<rect x="%d" y="%d" width="1" height="1" opacity="%.2f"/>'
@@ -24,9 +27,10 @@ _CITY = '<circle cx="%d.5" cy="%d.5" r="0.8"/>'
 
 
 def map_pictures(frames: DataFrame, cells: DataFrame, points: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Each country's ``svg``, with its numbers of ``shaded_pixels`` and ``city_marks``, from the map layers.
+    """Each country's ``map_title`` and ``svg``, with its ``shaded_pixels``, ``city_marks`` and ``stray_points``.
 
-    Shading is logarithmic in mean density between the colour bounds. The view takes in the boundary and all cities.
+    Shading is logarithmic in mean density between the colour bounds. The view is framed on the boundary, or on the
+    cities if there is none. A city beyond the view, which as a rule has wrong coordinates, is counted but not drawn.
     """
     views = measure(_views(frames, points))
     pixels = (
@@ -35,8 +39,10 @@ def map_pictures(frames: DataFrame, cells: DataFrame, points: DataFrame, boundar
         .agg(F.avg("density").alias("mean"))
         .select("country", F.format_string(_PIXEL, "x", "y", F.expr(_SHADE)).alias("tag"))
     )
+    placed = lookup_join(points, views, "country", "inner").withColumn("in_view", F.expr(f"({_IN_VIEW}) IS TRUE"))
+    strays = placed.groupBy("country").agg(F.expr("count_if(NOT in_view) AS stray_points"))
     marks = (
-        _on_grid(lookup_join(points, views, "country", "inner"))
+        _on_grid(placed.where("in_view"))
         .select("country", F.format_string(_CITY, "x", "y").alias("tag"))
         .distinct()
     )
@@ -46,37 +52,39 @@ def map_pictures(frames: DataFrame, cells: DataFrame, points: DataFrame, boundar
         "country", f"array_join(transform(rings, ring -> {ring}), '') AS outline"
     )
     svg = F.format_string(
-        f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="-1 -1 {GRID + 2} {GRID + 2}"><g fill="steelblue">%s</g>'
-        '<path d="%s" fill="none" stroke="black" stroke-width="0.2"/><g fill="firebrick">%s</g></svg>',
+        f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="-1 -7 {GRID + 2} {GRID + 8}"><g fill="steelblue">%s</g>'
+        '<path d="%s" fill="none" stroke="black" stroke-width="0.2"/><g fill="firebrick">%s</g>'
+        '<text y="-3" font-size="3">%s</text></svg>',
         "shading",
         "outline",
         "cities",
+        html_escaped("map_title"),
     )
     return (
         views.frame.join(_gathered(pixels, "shading", "shaded_pixels"), "country", "left")
-        .join(_gathered(marks, "cities", "city_marks"), "country")
+        .join(_gathered(marks, "cities", "city_marks"), "country", "left")
+        .join(strays, "country")
         .join(outlines, "country", "left")
-        .fillna({"shading": "", "outline": "", "shaded_pixels": 0})
-        .select("country", "shaded_pixels", "city_marks", svg.alias("svg"))
+        .fillna({"shading": "", "outline": "", "cities": "", "shaded_pixels": 0, "city_marks": 0})
+        .select("country", "map_title", "shaded_pixels", "city_marks", "stray_points", svg.alias("svg"))
     )
 
 
 def _views(frames: DataFrame, points: DataFrame) -> DataFrame:
-    """Each map's north-western corner and its ``zoom`` in pixels per degree."""
-    reach = points.groupBy("country").agg(
+    """Each map's title, its north-western corner and its ``zoom`` in pixels per degree."""
+    on_the_globe = points.where("lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180")
+    reach = on_the_globe.groupBy("country").agg(
         F.expr("struct(min(lon) AS west, max(lon) AS east, min(lat) AS south, max(lat) AS north) AS reach")
     )
-    outermost = {"west": F.least, "east": F.greatest, "south": F.least, "north": F.greatest}
-    sides = {side: pick(side, f"reach.{side}") for side, pick in outermost.items()}
-    extents = frames.join(reach, "country").withColumns(sides)
-    zoom = f"{GRID} / greatest(east - west, north - south, {_SMALLEST_EXTENT_DEGREES}) AS zoom"
-    return extents.selectExpr("country", "shape_id", "west", "north", zoom, "colour_low", "colour_high")
+    sides = {side: F.coalesce(side, f"reach.{side}") for side in ("west", "east", "south", "north")}
+    extents = frames.join(reach, "country", "left").withColumns(sides)
+    zoom = F.expr(f"{GRID} / greatest(east - west, north - south, {_SMALLEST_EXTENT_DEGREES}) AS zoom")
+    return extents.select("country", map_title(), "shape_id", "west", "north", zoom, "colour_low", "colour_high")
 
 
 def _on_grid(located: DataFrame) -> DataFrame:
-    return located.selectExpr(
-        "*", f"least(floor({_X.format('lon')}), {GRID - 1}) AS x", f"least(floor({_Y.format('lat')}), {GRID - 1}) AS y"
-    )
+    pixel = f"greatest(0, least(floor({{}}), {GRID - 1}))"
+    return located.selectExpr("*", f"{pixel.format(_X.format('lon'))} AS x", f"{pixel.format(_Y.format('lat'))} AS y")
 
 
 def _gathered(tags: DataFrame, text: str, count: str) -> DataFrame:

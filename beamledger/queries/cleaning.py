@@ -31,6 +31,14 @@ def registry_clean_assisted(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_registry(workspace, workspace.tables["registry_raw"], RecordedServices(workspace.tables))
 
 
+def registry_reclean(spark: SparkSession, data_dir: str, match_score: int = 90) -> DataFrame:
+    """The clean registry, cleaned again after the resolver's decisions were stored and the match threshold tuned."""
+    workspace = Workspace(spark, data_dir)
+    cleaning.clean_registry(workspace, workspace.tables["registry_raw"])
+    cleaning.update_decisions(workspace, RecordedServices(workspace.tables))
+    return cleaning.reclean_registry(workspace, cleaning.Thresholds(match_score))
+
+
 def country_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country spelling with its short name and code, and how these were found."""
     workspace = Workspace(spark, data_dir)

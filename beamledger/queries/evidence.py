@@ -65,11 +65,12 @@ def site_blurbs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blurb_citation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source that a site's description cites, and whether it is part of the site's evidence."""
-    workspace, services = _recorded(spark, data_dir)
-    blurbed = enrichment.find_blurbs(workspace, blurbs.with_facts(_sites(spark, data_dir)), services)
-    described = materialize(blurbed.where("blurb IS NOT NULL").drop("facts"))
-    found = enrichment.find_evidence(workspace, described, services, read_pages=False)
-    return blurbs.check_citations(described, evidence.evidence_lists(found))
+    return blurbs.check_citations(*_blurbs_and_evidence(spark, data_dir))
+
+
+def blurb_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's description against the brief: six to ten sentences, and no source outside its web evidence."""
+    return blurbs.review_blurbs(*_blurbs_and_evidence(spark, data_dir))
 
 
 def blurb_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +83,6 @@ def blurb_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.save("blurb_requests", requests)
 
 
-def site_blurb_writing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cited description of each top site: the writer's if it passes the checks, else a draft from the facts."""
-    workspace, services = _recorded(spark, data_dir)
-    return workspace.save("top_site_blurbs", blurbs.publishable_blurbs(_top_sites_with_blurbs(workspace, services)))
-
-
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.all_sites(clean_rows(spark, data_dir))
 
@@ -97,6 +92,15 @@ def _recorded(spark: SparkSession, data_dir: str) -> tuple[Workspace, RecordedSe
     return workspace, RecordedServices(workspace.tables)
 
 
+def _blurbs_and_evidence(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fresh pages are among a site's links, so checking sources needs none of them read."""
+    workspace, services = _recorded(spark, data_dir)
+    blurbed = enrichment.find_blurbs(workspace, blurbs.with_facts(_sites(spark, data_dir)), services)
+    described = materialize(blurbed.where("blurb IS NOT NULL").drop("facts"))
+    found = enrichment.find_evidence(workspace, described, services, read_pages=False)
+    return described, evidence.evidence_lists(found)
+
+
 def _top_sites_with_blurbs(workspace: Workspace, services: RecordedServices) -> DataFrame:
     clean = clean_rows(workspace.spark, workspace.tables.folder, resolve_vendors=True)
     context = materialize(sites.top_site_context(clean))

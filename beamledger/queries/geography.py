@@ -42,6 +42,13 @@ def geocode_cache_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.compact_geocode_cache(Workspace(spark, data_dir))
 
 
+def geocode_retry_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored misses, each settled by a later hit, given up, or worth asking again; the cache is repaired."""
+    workspace = Workspace(spark, data_dir)
+    reviewed = mapping.retry_misses(workspace, _places(spark, data_dir), workspace.tables["service_replies"])
+    return reviewed.select("country", "city", "machines", "miss_seq", "status", "lat", "lon")
+
+
 def geocode_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates for every registry city: from the cache first, then from the geocoder."""
     workspace = Workspace(spark, data_dir)
@@ -85,12 +92,18 @@ def country_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_map_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every country's map as SVG: shaded population density, boundary and cities."""
+    """Every country's titled map as SVG: shaded population density, boundary and cities."""
     workspace = Workspace(spark, data_dir)
     layers = mapping.build_map_layers(workspace, clean_rows(spark, data_dir), RecordedServices(workspace.tables))
     return mapping.draw_maps(workspace, layers)
 
 
+def population_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's population, and its mean and greatest distance from the nearest city with a machine."""
+    workspace = Workspace(spark, data_dir)
+    return mapping.measure_reach(workspace, _places(spark, data_dir), RecordedServices(workspace.tables))
+
+
 def _places(spark: SparkSession, data_dir: str) -> Measured:
     return geocoding.place_tallies(clean_rows(spark, data_dir))
 

@@ -87,7 +87,7 @@ def facility_name_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly equal facility names within each country, as candidates for merging. Rarely, a long pair is missed."""
+    """Nearly equal facility names within each country, as candidates for merging. No pair is missed."""
     return sites.similar_facilities(clean_rows(spark, data_dir))
 
 

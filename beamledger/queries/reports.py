@@ -35,7 +35,15 @@ def report_run_selected(
 def report_run_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's map and described top site, from a run with resolver, maps and web evidence."""
     options = ReportOptions(maps=True, resolver=True, web_evidence=True)
-    return run_report(Workspace(spark, data_dir), options).overview.drop("source_titles")
+    return run_report(Workspace(spark, data_dir), options).overview.drop("asked_cities", "map_title", "source_titles")
+
+
+def report_run_successive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawl's countries with their titled maps and top sites; only cities that are new get geocoded."""
+    options = ReportOptions(start="scrape", maps=True, web_evidence=True, document=True)
+    return run_report(Workspace(spark, data_dir), options).overview.select(
+        "crawl_no", "country", "machines", "asked_cities", "points", "map_title", "facility", "source_links"
+    )
 
 
 def report_document(spark: SparkSession, data_dir: str) -> DataFrame:

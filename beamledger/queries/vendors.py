@@ -39,6 +39,11 @@ def vendor_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.toDF("label_a", "label_b", "score")
 
 
+def vendor_similar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of nearly equal strong keys, each once however many spellings share its keys."""
+    return vendors.similar_strong_keys(labels(spark, data_dir))
+
+
 def vendor_label_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels grouped by any chain of near matches, to check what the canon keeps apart."""
     families = name_groups.name_families(labels(spark, data_dir).withColumnRenamed("label", "name"), MATCH_SCORE)
@@ -88,3 +93,8 @@ def vendor_canon_grow_assisted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``vendor_canon_grow``, with the resolver choosing from and adding to the growing canon."""
     workspace = Workspace(spark, data_dir)
     return cleaning.grow_vendor_canon(workspace, RecordedServices(workspace.tables)).drop("lookup")
+
+
+def registry_vendors_grown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every normalized registry row with its vendor from the growing canon, beside the manufacturer as typed."""
+    return cleaning.assign_vendors(Workspace(spark, data_dir))

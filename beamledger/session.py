@@ -17,6 +17,8 @@ BROADCAST_BYTES = "spark.beamledger.broadcastBytes"
 TASK_ROWS = "spark.beamledger.taskRows"
 TASK_BYTES = "spark.beamledger.taskBytes"
 
+_MOST_STEPS_AT_ONCE = 8
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -90,6 +92,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that the short stages of one fill the cores the others leave idle."""
-    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_STEPS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

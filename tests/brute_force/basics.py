@@ -13,9 +13,17 @@ WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "
 class Data:
     """``data.registry_raw`` is the list of that table's rows."""
 
+    match_score = 93
+
     def __init__(self, folder):
         self.folder = folder
 
+    def but(self, **changes):
+        """The same data with some tables or settings replaced."""
+        changed = Data(self.folder)
+        vars(changed).update(vars(self), **changes)
+        return changed
+
     def __getattr__(self, table):
         if table.startswith("_"):
             raise AttributeError(table)

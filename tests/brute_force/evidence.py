@@ -6,7 +6,8 @@ from collections import Counter
 from functools import cache
 
 from tests.brute_force.basics import WHITE, answers, collapse, grouped, ok, pick, store, strip
-from tests.brute_force.geography import country_map_layers, strict_json
+from tests.brute_force.geography import country_map_layers, geocode_cache_append, geocode_worklist, strict_json
+from tests.brute_force.ingest import scrape_ingest
 from tests.brute_force.registry import country_totals, site_profiles, top_site_context
 
 
@@ -146,6 +147,26 @@ def blurb_citation_check(data):
     return checks
 
 
+def blurb_review(data):
+    checks = grouped(blurb_citation_check(data), "country", "facility")
+    reviews = []
+    for site in site_profiles(data):
+        found, described = evidence_of(data, site), blurb_of(data, site)
+        if described["blurb"] is None:
+            continue
+        pieces = re.split(f"(?<=[.!?])(?=[{WHITE}])", re.sub(rf"\[source: [^\]{WHITE}]+\]", " ", described["blurb"]))
+        cited = checks.get((site["country"], site["facility"]), [])
+        review = {
+            "sentences": sum(any(map(str.isalnum, piece)) for piece in pieces),
+            "cut_off": described["blurb"].endswith("…"),
+            "citations": sum(check["citations"] for check in cited),
+            "unsupported": sum(check["citations"] for check in cited if not check["supported"]),
+            "has_evidence": bool(found["links"] or found["page_urls"]),
+        }
+        reviews.append({**described, **review, "passed": 6 <= review["sentences"] <= 10 and not review["unsupported"]})
+    return reviews
+
+
 def blurb_requests(data):
     """``facts`` is the object that the JSON text should stand for."""
     requests = []
@@ -174,3 +195,25 @@ def report_run_enriched(data):
         }
         overview.append({**row, **frames.get(row["country"], no_map), **top_site})
     return overview
+
+
+def report_run_successive(data):
+    overview = []
+    for crawl_no, entries in sorted(grouped(scrape_ingest(data), "crawl_no").items()):
+        crawl = data.but(registry_raw=[{**entry, "row_seq": entry["sort_no"]} for entry in entries])
+        asked = Counter(city["country"] for city in geocode_worklist(crawl))
+        frames = {frame["country"]: frame for frame in country_map_layers(crawl)}
+        sites = {site["country"]: site for site in site_profiles(crawl) if site["rank"] == 1}
+        for row in country_totals(crawl):
+            frame, site = frames.get(row["country"]), sites.get(row["country"])
+            background = " (pop density background)" if frame and frame["cells"] else ""
+            shown = {
+                "asked_cities": asked[row["country"]],
+                "points": frame["points"] if frame else 0,
+                "map_title": frame and f"{row['country']} – cyclotron cities{background}",
+                "facility": site and site["facility"],
+                "source_links": evidence_of(crawl, site)["links"][:3] if site else [],
+            }
+            overview.append({"crawl_no": crawl_no, **row, **shown})
+        data = data.but(geocode_cache=geocode_cache_append(crawl))
+    return overview

@@ -122,6 +122,26 @@ def geocode_cache_append(data, assisted=False):
     return rows
 
 
+def geocode_retry_misses(data):
+    outcomes = {row["request"]: row for row in geocoder_outcomes(data)}
+    entries = sorted(data.geocode_cache, key=lambda row: row["entry_seq"])
+    reviewed = []
+    for point in city_points_cached(data):
+        if point["lat"] is not None or not point["known"]:
+            continue
+        stored = [row for key in cache_keys(point) for row in entries if key in cache_keys(row)]
+        usable = [row for row in stored if None not in (row["lat"], row["lon"])]
+        usable = [row for row in usable if not (math.isnan(row["lat"]) or math.isnan(row["lon"]))]
+        places = [place for place in (point["country"], point["country_iso3"]) if place is not None]
+        answers = [outcomes.get(f"{point['city']}, {place}".lower(), {"outcome": "failed"}) for place in places]
+        hits = [answer for answer in answers if answer["outcome"] == "hit"]
+        unknown = all(answer["outcome"] == "none" for answer in answers)
+        status = "hidden_hit" if usable else "new_hit" if hits else "not_found" if unknown else "ask_again"
+        found = pick([*usable, *hits, NOWHERE][0], "lat", "lon")
+        reviewed.append({**point, **found, "miss_seq": min(row["entry_seq"] for row in stored), "status": status})
+    return reviewed
+
+
 def geocode_cities(data, assisted=False):
     added = {(r["country"].lower(), r["city"].lower()): r for r in geocode_cache_append(data, assisted) if r["is_new"]}
     cities = []
@@ -217,3 +237,28 @@ def country_map_layers(data, assisted=False):
         scale = bounds.get(own[country], {"cells": 0, "colour_low": None, "colour_high": None})
         frames.append({"country": country, "points": len(cities), "shape_id": own[country], **box, **scale})
     return frames
+
+
+def reach(points, cells):
+    """The figures of one country, from the angle between every cell and every point."""
+
+    def on_the_sphere(lat, lon):
+        lat, lon = np.radians(lat), np.radians(lon)
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
+
+    rows, columns, densities = (np.array([cell[key] for cell in cells]) for key in ("grid_row", "grid_col", "density"))
+    lats = 90 - (rows + 0.5) / 120
+    centres = on_the_sphere(lats, (columns + 0.5) / 120 - 180)
+    cities = [on_the_sphere(point["lat"], point["lon"]) for point in points]
+    angles = [np.arctan2(np.linalg.norm(np.cross(centres, city), axis=1), centres @ city) for city in cities]
+    km, people = 6371 * np.min(angles, axis=0), densities * (6371 * math.pi / 21600) ** 2 * np.cos(np.radians(lats))
+    figures = {"population": people.sum(), "mean_km": np.average(km, weights=people), "max_km": km.max()}
+    return {"points": len(points), "cells": len(cells), **{name: float(value) for name, value in figures.items()}}
+
+
+def population_reach(data):
+    own = {row["country"]: row["shape_id"] for row in boundary_match(data)}
+    cells = grouped(density_crop(data), "shape_id")
+    located = [city for city in geocode_cities(data) if city["lat"] is not None]
+    points = grouped([city for city in located if abs(city["lat"]) <= 90 and abs(city["lon"]) <= 180], "country")
+    return [{"country": name, **reach(points[name], cells[own[name]])} for name in points if own[name] in cells]

@@ -137,7 +137,7 @@ def resolve_label(data, label, canon, assisted):
         return representatives(data).get(text, text)
 
     lookup = represent(label)
-    rule, match = rule_no(lookup), best_match(lookup, canon)[0]
+    rule, match = rule_no(lookup), best_match(lookup, canon, data.match_score)[0]
     findings = [("rule", rule and VENDORS[rule - 1]), ("fuzzy", match), ("stored", store(data, "vendor").get(lookup))]
     method, result = next((finding for finding in findings if finding[1] is not None), ("raw", lookup))
     proposal = verdict = None
@@ -147,7 +147,7 @@ def resolve_label(data, label, canon, assisted):
         if proposal in canon and not body.startswith("NEW:"):
             verdict, result = ("confirmed", proposal) if score(proposal, lookup, 90) else ("rejected", lookup)
         else:
-            merged = best_match(proposal, canon)[0]
+            merged = best_match(proposal, canon, data.match_score)[0]
             verdict, result = ("new", proposal) if merged is None else ("merged", merged)
     outcome = {"vendor": represent(result), "method": method, "proposal": proposal, "verdict": verdict}
     return {"label": label, "lookup": lookup, **outcome}
@@ -192,6 +192,17 @@ def vendor_similar_pairs(data):
     return [{"label_a": a, "label_b": b, "score": found} for a, b in pairs if (found := score(a, b, 93))]
 
 
+def vendor_similar_keys(data):
+    labels = grouped(vendor_labels(data), "strong_key")
+
+    def side(name, key):
+        machines = sum(label["machines"] for label in labels[key])
+        return {f"key_{name}": key, f"labels_{name}": len(labels[key]), f"machines_{name}": machines}
+
+    pairs = combinations(sorted(labels), 2)
+    return [{**side("a", a), **side("b", b), "score": found} for a, b in pairs if (found := score(a, b, 93))]
+
+
 def vendor_label_families(data):
     counts = label_counts(data)
     families = {label: {label} for label in counts}
@@ -252,6 +263,17 @@ def vendor_canon_grow_assisted(data):
     return vendor_canon_grow(data, assisted=True)
 
 
+def registry_vendors_grown(data):
+    mapping = {row["label"]: row for row in vendor_canon_grow(data)}
+    added = {row["vendor"] for row in mapping.values() if row["added"]}
+    rows = []
+    for row in registry_normalize(data):
+        label = row["manufacturer"] and tidy(row["manufacturer"])
+        vendor, method = (mapping[label]["vendor"], mapping[label]["method"]) if label else (label, None)
+        rows.append({**row, "manufacturer_clean": vendor, "vendor_method": method, "new_vendor": vendor in added})
+    return rows
+
+
 def country_candidates(data, text):
     def spellings(row):
         return [name.lower() for name in (row["iso3"], row["name_short"], *(row["aliases"] or [])) if name is not None]

@@ -44,6 +44,20 @@ def registry_clean_assisted(data):
     return clean_rows(data, True)
 
 
+def registry_reclean(data, match_score=90):
+    later = data.but(
+        match_score=match_score,
+        vendor_canon=[{"canon": name} for name in names.representatives(data).values()],
+        cache_entries=[{**row, "entry_seq": 0} for row in names.decision_cache_upsert(data)],
+    )
+    rows = []
+    for saved in registry_clean(data):
+        now = pick(clean_row(later, saved), "country", "country_iso3", "manufacturer")
+        previous = {"previous_country": saved["country"], "previous_manufacturer": saved["manufacturer"]}
+        rows.append({**saved, **now, **previous, "changed": now != pick(saved, *now)})
+    return rows
+
+
 def stream_registry_clean(data):
     return [clean_row(data, row) for row in ingest.stream_scrape_dedup(data)]
 

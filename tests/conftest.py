@@ -35,6 +35,13 @@ def cramped(spark):
     return with_settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 60, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture(scope="session")
+def compiled(spark):
+    """A session that generates code, as production does, and fails where it cannot."""
+    settings = {"spark.sql.codegen.wholeStage": True, "spark.sql.codegen.factoryMode": "CODEGEN_ONLY"}
+    return with_settings(spark, {**settings, "spark.sql.codegen.fallback": False})
+
+
 @pytest.fixture(params=["spark", "cramped"])
 def either(request):
     """Each of the two sessions in turn."""

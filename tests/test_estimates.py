@@ -1,13 +1,14 @@
 """Approximate queries against their error bounds, and learned ones against held-out rows."""
 
 import math
+import re
 
 import pytest
 
 from beamledger.learning.energy import fill_energies
 from beamledger.learning.row_repair import repair_short_rows
-from beamledger.learning.vendor_matcher import suggest_vendors
-from beamledger.queries import geography, profiles
+from beamledger.learning.vendor_matcher import LEAST_OVERLAP, candidate_pairs, suggest_vendors
+from beamledger.queries import geography, learning, profiles
 from beamledger.schemas import FIELDS
 from beamledger.sources.workspace import Workspace
 from tests.brute_force import ingest, names, registry
@@ -15,6 +16,7 @@ from tests.brute_force.basics import Data, grouped, store
 from tests.brute_force.geography import density_crop
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_tables import COLUMNS, odd_tables, write_tables
+from tests.result_columns import checked_result
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,8 @@ def assert_near_quantile(estimate, values, fraction, error):
 
 
 def test_distinct_counts_are_within_five_percent(spark, wide):
-    estimates = {row["country"]: row for row in rows_of(profiles.country_distincts_approx(spark, wide.folder))}
+    rows = rows_of(checked_result(profiles.country_distincts_approx, spark, wide.folder))
+    estimates = {row["country"]: row for row in rows}
     assert len(estimates) == len(registry.country_totals(wide))
     for exact in registry.country_totals(wide):
         estimate = estimates[exact["country"]]
@@ -54,7 +57,7 @@ def test_distinct_counts_are_within_five_percent(spark, wide):
 
 def test_energy_quartiles_are_within_one_percent_in_rank(spark, wide):
     machines = registry.by_country([row for row in registry.registry_clean(wide) if row["energy_num"] is not None])
-    estimates = rows_of(profiles.energy_quantiles_approx(spark, wide.folder))
+    estimates = rows_of(checked_result(profiles.energy_quantiles_approx, spark, wide.folder))
     assert sorted(row["country"] for row in estimates) == sorted(machines)
     for row in estimates:
         energies = [machine["energy_num"] for machine in machines[row["country"]]]
@@ -67,7 +70,7 @@ def test_energy_quartiles_are_within_one_percent_in_rank(spark, wide):
 
 def test_colour_bounds_are_close_in_rank(spark, odd):
     cells = grouped(density_crop(odd), "shape_id")
-    estimates = rows_of(geography.density_bounds_approx(spark, odd.folder))
+    estimates = rows_of(checked_result(geography.density_bounds_approx, spark, odd.folder))
     assert {row["shape_id"]: row["cells"] for row in estimates} == {shape: len(own) for shape, own in cells.items()}
     for row in estimates:
         densities = [cell["density"] for cell in cells[row["shape_id"]]]
@@ -80,7 +83,7 @@ def test_every_frequent_site_is_found(spark, wide):
     total = sum(site["machines"] for site in sites)
     frequent = [{**site, "total_rows": total} for site in sites if 1000 * site["machines"] >= total]
     assert 0 < len(frequent) < 1000 < len(sites)
-    assert_same_rows(profiles.frequent_sites_approx(spark, wide.folder), frequent)
+    assert_same_rows(checked_result(profiles.frequent_sites_approx, spark, wide.folder), frequent)
 
 
 def test_the_models_reach_their_accuracy_on_the_sample_tables(spark, samples, tmp_path):
@@ -146,6 +149,23 @@ def test_vendor_suggestions_do_not_depend_on_held_out_pairings(workspace, spark,
     assert_same_rows(again.drop("decided"), suggestions)
 
 
-@pytest.mark.parametrize("job", [fill_energies, repair_short_rows, suggest_vendors])
-def test_learning_from_nothing_gives_nothing(spark, tmp_path, job):
-    assert job(Workspace(spark, write_tables(tmp_path, dict.fromkeys(COLUMNS, [])))).isEmpty()
+def test_a_label_meets_every_name_with_which_it_shares_enough_however_common_that_part_is(either, odd):
+    long_name = "Quixotic Jabberwock Vexillum Beam Works"
+    texts = [long_name, "Beam Works", *(f"Beam Works {letter}" for letter in "abc"), *names.label_counts(odd)]
+    grams = {text: set(re.findall("(?=(.[^ ]{2}.))", f" {names.match_key(text)} ")) for text in texts}
+    expected = {
+        (label, name)
+        for label, own in grams.items()
+        for name, other in grams.items()
+        if label != name and 100 * len(own & other) >= LEAST_OVERLAP * min(len(own), len(other)) > 0
+    }
+    frame = either.createDataFrame([(text,) for text in texts], "label string")
+    assert ("Beam Works", long_name) in expected
+    assert {(row.label, row.name) for row in candidate_pairs(frame, frame.toDF("name")).collect()} == expected
+
+
+@pytest.mark.parametrize(
+    "query", [learning.energy_fill_learned, learning.short_row_repair_learned, learning.vendor_match_learned]
+)
+def test_learning_from_nothing_gives_nothing(spark, tmp_path, query):
+    assert checked_result(query, spark, write_tables(tmp_path, dict.fromkeys(COLUMNS, []))).isEmpty()

@@ -130,6 +130,16 @@ def test_ingesting_a_crawl_again_replaces_only_its_folder(workspace, odd):
     assert saved == [{name: row[name] for name in saved[0]} for row in slow_ingest.scrape_ingest(odd)]
 
 
+def test_a_crawl_that_has_lost_its_entries_is_replaced_too(spark, tmp_path):
+    entry = ["Arland", "Avel", "Clinic", "Maker", "M-18", "18"]
+    for run, second_crawl in enumerate((entry, entry[:2])):
+        rows = [(1, 1, 1, START, START, entry), (2, 1, 2, START, START, second_crawl)]
+        (tmp_path / str(run)).mkdir()
+        workspace = Workspace(spark, write_tables(tmp_path / str(run), {"scraped_rows": rows}), tmp_path / "work")
+        ingest.ingest_scrape(workspace)
+        assert ingest.crawl_numbers(ingest.read_saved_crawls(workspace)) == ([1] if run else [1, 2])
+
+
 def test_history_is_the_same_merged_in_steps_or_twice(workspace, odd):
     for up_to_crawl in (1, 1, 4, 5, 7):
         ingest.merge_history(workspace, up_to_crawl)
@@ -173,6 +183,30 @@ def test_a_compacted_geocode_cache_answers_like_the_whole(workspace, spark, odd)
     assert cached_points(places, workspace.geocodes.rows()).where("known AND lat IS NULL").isEmpty()
 
 
+def test_a_repaired_geocode_cache_locates_the_settled_misses_and_stays_as_it_is(spark, tmp_path):
+    cities = ["Hidden", "New", "NEW", "Unknown", "Open", "Located"]
+    cache = [(number, "ARL", "Arland", city) for number, city in enumerate(cities[:-1])]
+    answers = {"new, arl": '[{"lat": 3, "lon": 4}]', "unknown, arland": "[]", "unknown, arl": "[]", "open, arl": "[]"}
+    tables = {
+        "country_names": odd_tables()["country_names"],
+        "registry_raw": [(number, "Arland", city) for number, city in enumerate(cities)],
+        "geocode_cache": [*cache, (8, None, "arland", "hidden", 1.0, 2.0), (9, "ARL", None, "Located", 5.0, 6.0)],
+        "service_replies": [(n, "geocoder", request, 200, answers[request], START) for n, request in enumerate(answers)],
+    }
+    workspace = Workspace(spark, write_tables(tmp_path, tables))
+    places, replies = place_tallies(clean_rows(spark, workspace.tables.folder)), workspace.tables["service_replies"]
+
+    reviewed = {row.city: row.status for row in mapping.retry_misses(workspace, places, replies).collect()}
+    assert reviewed == dict(zip(cities, ["hidden_hit", "new_hit", "new_hit", "not_found", "ask_again"]))
+    assert workspace.load("geocode_retries").select("first_query", "second_query").collect() == [
+        ("Open, Arland", "Open, ARL")
+    ]
+    located = {row.city: row.lat for row in cached_points(places, workspace.geocodes.rows()).collect()}
+    assert located == dict(zip(cities, [1.0, 3.0, 3.0, None, None, 5.0]))
+    mapping.retry_misses(workspace, places, replies)
+    assert sorted(row.entry_seq for row in workspace.geocodes.rows().collect()) == [3, 4, 8, 9, 10]
+
+
 def test_stores_can_be_imported_and_exported(workspace, tmp_path):
     files = {
         "vendor": '{"Alcen": "Imported"}',
@@ -209,9 +243,10 @@ def test_a_full_report_run_twice_doubles_nothing_and_prints_maps_and_sources(wor
         assert all(link in pages[row["country"]] for link in row["source_links"] if link)
     frames = {frame["country"]: frame for frame in geography.country_map_layers(odd, assisted=True)}
     for picture in workspace.load("map_pictures").collect():
-        shading, _, marks = ElementTree.fromstring(picture.svg)
+        shading, _, marks, _ = ElementTree.fromstring(picture.svg)
         assert len(shading) == picture.shaded_pixels and bool(len(shading)) == bool(frames[picture.country]["cells"])
-        assert 0 < len(marks) == picture.city_marks <= frames[picture.country]["points"]
+        assert len(marks) == picture.city_marks
+        assert 0 < picture.city_marks + picture.stray_points <= frames[picture.country]["points"]
         assert all(
             0 <= int(pixel.get(axis)) < 120 and 0.1 <= float(pixel.get("opacity")) <= 1
             for pixel in shading

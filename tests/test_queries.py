@@ -12,6 +12,7 @@ from tests.brute_force import geography as slow_geography
 from tests.brute_force import ingest as slow_ingest
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_tables import COLUMNS, write_tables
+from tests.result_columns import checked_result
 
 BRUTE_FORCE = {
     ingest.cell_tokens: slow_ingest.cell_tokens,
@@ -26,6 +27,7 @@ BRUTE_FORCE = {
     cleaning.registry_normalize: names.registry_normalize,
     cleaning.registry_clean: registry.registry_clean,
     cleaning.registry_clean_assisted: registry.registry_clean_assisted,
+    cleaning.registry_reclean: registry.registry_reclean,
     cleaning.country_resolve: names.country_resolve,
     cleaning.country_reply_review: names.country_reply_review,
     cleaning.latest_replies: basics.latest_replies,
@@ -38,6 +40,7 @@ BRUTE_FORCE = {
     vendors.vendor_strong_keys: names.vendor_labels,
     vendors.vendor_rules: names.vendor_labels,
     vendors.vendor_similar_pairs: names.vendor_similar_pairs,
+    vendors.vendor_similar_keys: names.vendor_similar_keys,
     vendors.vendor_label_families: names.vendor_label_families,
     vendors.vendor_canon_dedup: names.vendor_canon_dedup,
     vendors.vendor_fuzzy_match: names.vendor_fuzzy_match,
@@ -46,6 +49,7 @@ BRUTE_FORCE = {
     vendors.vendor_reply_review: names.vendor_reply_review,
     vendors.vendor_canon_grow: names.vendor_canon_grow,
     vendors.vendor_canon_grow_assisted: names.vendor_canon_grow_assisted,
+    vendors.registry_vendors_grown: names.registry_vendors_grown,
     profiles.top_countries: registry.top_countries,
     profiles.top_manufacturers: registry.top_manufacturers,
     profiles.energy_by_country: registry.energy_by_country,
@@ -63,6 +67,7 @@ BRUTE_FORCE = {
     reports.report_run_from_scrape: registry.report_run_from_scrape,
     reports.report_run_selected: registry.report_run_selected,
     reports.report_run_enriched: slow_evidence.report_run_enriched,
+    reports.report_run_successive: slow_evidence.report_run_successive,
     reports.report_two_columns: registry.report_two_columns,
     reports.country_section_text: registry.country_section_text,
     reports.country_text_report: registry.country_text_report,
@@ -71,12 +76,14 @@ BRUTE_FORCE = {
     geography.geocoder_outcomes: slow_geography.geocoder_outcomes,
     geography.geocode_cache_append: slow_geography.geocode_cache_append,
     geography.geocode_cache_compact: slow_geography.geocode_cache_compact,
+    geography.geocode_retry_misses: slow_geography.geocode_retry_misses,
     geography.geocode_cities: slow_geography.geocode_cities,
     geography.boundary_match: slow_geography.boundary_match,
     geography.points_outside_boundary: slow_geography.points_outside_boundary,
     geography.density_crop: slow_geography.density_crop,
     geography.density_bounds: slow_geography.density_bounds,
     geography.country_map_layers: slow_geography.country_map_layers,
+    geography.population_reach: slow_geography.population_reach,
     evidence.page_text: slow_evidence.page_text,
     evidence.site_search_queries: slow_evidence.site_search_queries,
     evidence.site_links: slow_evidence.site_links,
@@ -86,6 +93,7 @@ BRUTE_FORCE = {
     evidence.top_site_sources: slow_evidence.top_site_sources,
     evidence.site_blurbs: slow_evidence.site_blurbs,
     evidence.blurb_citation_check: slow_evidence.blurb_citation_check,
+    evidence.blurb_review: slow_evidence.blurb_review,
     evidence.blurb_requests: slow_evidence.blurb_requests,
     streams.stream_scrape_dedup: slow_ingest.stream_scrape_dedup,
     streams.stream_registry_clean: registry.stream_registry_clean,
@@ -109,6 +117,8 @@ WITH_LOW_LIMITS = [
     profiles.country_toplists,
     profiles.facility_name_merge,
     geography.points_outside_boundary,
+    geography.population_reach,
+    streams.stream_country_totals,
     reports.report_run_enriched,
 ]
 WITH_EMPTY_TABLES = [
@@ -119,19 +129,31 @@ WITH_EMPTY_TABLES = [
     profiles.data_quality,
     reports.report_run_from_scrape,
     reports.report_run_enriched,
+    reports.report_run_successive,
+    geography.geocode_retry_misses,
+    geography.population_reach,
     streams.stream_country_totals,
 ]
+WITH_GENERATED_CODE = [
+    ingest.registry_csv_load,
+    vendors.vendor_threshold_sweep,
+    reports.report_run_from_scrape,
+    geography.geocoder_outcomes,
+    geography.density_bounds,
+    evidence.site_evidence,
+]
 CASES = [
     *[("odd", query) for query in BRUTE_FORCE],
     *[("cramped", query) for query in WITH_LOW_LIMITS],
     *[("empty", query) for query in WITH_EMPTY_TABLES],
+    *[("compiled", query) for query in WITH_GENERATED_CODE],
 ]
 
 
 @pytest.fixture(scope="module")
-def settings(spark, cramped, odd, tmp_path_factory):
+def settings(spark, cramped, compiled, odd, tmp_path_factory):
     empty = basics.Data(write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(COLUMNS, [])))
-    return {"odd": (spark, odd), "cramped": (cramped, odd), "empty": (spark, empty)}
+    return {"odd": (spark, odd), "cramped": (cramped, odd), "empty": (spark, empty), "compiled": (compiled, odd)}
 
 
 @pytest.fixture(scope="module")
@@ -140,7 +162,7 @@ def results(request, settings):
 
     def run(setting, query):
         session, data = settings[setting]
-        return rows_of(query(session, data.folder, *ARGUMENTS.get(query, ())))
+        return rows_of(checked_result(query, session, data.folder, *ARGUMENTS.get(query, ())))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -12,16 +12,22 @@ from urllib.response import addinfourl
 import pytest
 
 from beamledger.jobs.backlog import work_off_backlog
+from beamledger.jobs.cleaning import cleaner_of
 from beamledger.jobs.report import ReportOptions, run_report
-from beamledger.queries.evidence import site_blurb_writing
+from beamledger.plans.blurbs import review_blurbs
+from beamledger.plans.evidence import evidence_lists, with_stored_evidence
+from beamledger.plans.replies import geocoder_outcomes
+from beamledger.plans.vendors import label_counts
+from beamledger.schemas import TABLES
 from beamledger.services import http_clients
 from beamledger.services.calls import CallJournal, CallPolicy, Reply
 from beamledger.services.live import LiveServices
 from beamledger.services.recorded import RecordedServices
 from beamledger.session import concurrently
-from tests.brute_force import evidence, geography, names, registry
+from tests.brute_force import evidence, geography, names
 from tests.brute_force.basics import grouped
 from tests.comparison import assert_same_rows, rows_of
+from tests.odd_tables import START
 
 HURRIED = CallPolicy(calls_per_second=10_000, connections=2, backoff_seconds=0.001)
 
@@ -111,7 +117,7 @@ def test_a_report_runs_on_live_services(workspace):
     results = json.dumps({"organic": [{"title": "Live", "link": "https://live.example/", "position": 1}]})
     clients = {
         "country": lambda row, _: Reply(200, "Ünland" if row["request"] == "Voidia" else "?"),
-        "vendor": lambda row, _: Reply(200, "NEW:Live Works" if "come close" in row["prompt"] else None),
+        "vendor": lambda row, _: Reply(200, "NEW:Live Works" if "The canon" in row["prompt"] else None),
         "geocoder": lambda row, _: Reply(200, '[{"lat": 1, "lon": 2}]' if row["request"].endswith(", UNL") else "[]"),
         "search": lambda row, _: Reply(200, results),
         "page": lambda row, _: Reply(200, "<b>Makes tracers</b>"),
@@ -127,18 +133,45 @@ def test_a_report_runs_on_live_services(workspace):
     assert not report.clean.where("manufacturer = 'Live Works'").isEmpty()
 
 
-def test_a_published_blurb_cites_only_its_evidence(spark, odd):
-    sites = {site["country"]: site for site in registry.top_site_context(odd)}
-    blurbs = site_blurb_writing(spark, odd.folder).collect()
-    assert sorted(row.country for row in blurbs) == sorted(sites)
-    assert any(row.sources for row in blurbs)
-    for row in blurbs:
-        found = evidence.evidence_of(odd, sites[row.country])
-        assert set(row.sources) <= {*found["links"], *found["page_urls"]}
-        if row.author == "draft":
-            assert row.objection and row.facility in row.blurb and f" {sites[row.country]['machines']} " in row.blurb
-        else:
-            assert row.blurb == evidence.blurb_of(odd, sites[row.country])["blurb"]
+@pytest.mark.parametrize("prompt_canon_bytes", [1_000_000, 0])
+def test_the_resolver_can_choose_from_the_whole_canon(workspace, odd, prompt_canon_bytes):
+    def client(row, timeout_seconds):
+        if row["canon_folder"] is None:
+            return Reply(400, json.dumps(row["prompt"].partition("The canon:\n")[2].split("\n")))
+        assert row["prompt"].endswith(row["canon_folder"])
+        files = sorted(Path(row["canon_folder"]).glob("part-*"))
+        return Reply(400, json.dumps([name for file in files for name in json.loads(file.read_bytes())]))
+
+    services = LiveServices(workspace, {"vendor": client}, {"vendor": HURRIED}, prompt_canon_bytes=prompt_canon_bytes)
+    cleaner_of(workspace, services).resolve_vendors(label_counts(workspace.tables["registry_raw"]))
+    (offered,) = {row.body for row in services.journal.attempts("vendor").collect()}
+    assert json.loads(offered) == sorted(set(names.representatives(odd).values()))
+
+
+def test_json_that_repeats_a_member_name_is_well_formed(spark):
+    bodies = ['[{"lat":1,"lon":2},{"a":1,"a":1}]', '[{"lat":9,"lat":"1","lon":2}, 5]', '["{\\"lat\\":1,\\"lon\\":2}"]']
+    replies = [(number, "geocoder", str(number), 200, body, START) for number, body in enumerate(bodies)]
+    outcomes = geocoder_outcomes(spark.createDataFrame(replies, TABLES["service_replies"])).orderBy("request")
+    assert outcomes.select("outcome", "lat").collect() == [("hit", 1.0), ("hit", 1.0), ("failed", None)]
+
+    site = {"country": "Arland", "facility": "Clinic", "top_city": "Avel"}
+    entry = (evidence.queries_of(site)[0]["site_key"], '{"a":1,"a":1,"results":[{"link":"x","link":"y","pos":"?"}]}')
+    store = spark.createDataFrame([entry], "cache_key string, cache_value string")
+    stored = evidence_lists(with_stored_evidence(spark.createDataFrame([site]), store))
+    assert stored.select("origin", "links").collect() == [("cache", ["y"])]
+
+
+def test_descriptions_are_held_to_the_brief(spark):
+    reviews = {
+        "It has 16.5 MeV. St. Orvel owns it!\xa0Why? ... [source: a.b]. It runs. And": (6, False, 1, 0, True),
+        "Fine. " * 6 + "[source: c][source: c] [source: p]": (6, False, 3, 2, False),
+        "Fine. " * 10 + "More…": (11, True, 0, 0, False),
+    }
+    rows = [("Arland", text, "reply", text, ["a.b", None], ["p"]) for text in reviews]
+    sites = spark.createDataFrame(rows, ["country", "facility", "origin", "blurb", "links", "page_urls"])
+    reviewed = review_blurbs(sites.drop("links", "page_urls"), sites.drop("blurb"))
+    shown = reviewed.select("facility", "sentences", "cut_off", "citations", "unsupported", "passed")
+    assert {row[0]: row[1:] for row in shown.collect()} == reviews
 
 
 @pytest.fixture
