@@ -35,7 +35,6 @@ _LOWEST_THRESHOLD = 70
 # The letters, roughly by how often they occur in names.
 _LETTERS = "enatiorslhcdumpgfbvkywzxjq"
 _KEPT_CLASSES = 3
-_LARGEST_CLASS_BUDGET = 6
 _PARITY_BITS = 64
 _ID_AND_COUNT_BYTES = 272
 _SIGNATURE_BYTES = 80
@@ -103,14 +102,16 @@ def _signatures(keys: Measured, threshold: int, for_long_keys: Sequence[str], wi
     if not _LOWEST_THRESHOLD <= threshold <= 100:
         raise ValueError(f"The threshold must lie between {_LOWEST_THRESHOLD} and 100, not {threshold}.")
     placed = {"grams": _gram_signatures(threshold), "chunks": _chunk_signatures(threshold)}
-    kinds = {"classes": _class_signatures()} | {
-        kind: F.expr(f"if(budget > {_LARGEST_CLASS_BUDGET}, {placed[kind]}, NULL)") for kind in for_long_keys
+    class_budget = _largest_class_budget(threshold)
+    kinds = {"classes": _class_signatures(class_budget)} | {
+        kind: F.expr(f"if(budget > {class_budget}, {placed[kind]}, NULL)") for kind in for_long_keys
     }
     by_kind = ", ".join(f"'{kind}', {kind}" for kind in kinds)
     slack = 2 * (100 - threshold)
     # A key has at most all class signatures, and per byte of its row two grams and a part of one chunk's bands.
     per_byte = 2 + (3 + 16 * slack // threshold) ** 2 // _chunk_width(threshold)
-    most = keys.rows * sum(map(len, _class_removals())) + per_byte * (keys.size - keys.rows * _ID_AND_COUNT_BYTES)
+    per_key = sum(map(len, _class_removals(class_budget)))
+    most = per_key * keys.rows + per_byte * (keys.size - keys.rows * _ID_AND_COUNT_BYTES)
     kept = [*within, "id", "length", "parity"]
     signatures = (
         keys.frame.select(*within, "id", "key")
@@ -143,19 +144,24 @@ def _signing_tasks(keys: Measured, most_signatures: int) -> int:
     return max(for_speed, for_size)
 
 
-def _class_signatures() -> Column:
+def _largest_class_budget(threshold: int) -> int:
+    """Classes cost more signatures with every edit. That is worth it for longer where chunks are mere syllables."""
+    return 6 if threshold >= 89 else 10
+
+
+def _class_signatures(largest_budget: int) -> Column:
     """A pair's budget is that of its shorter key, so a key signs for its own and its shorter partners'."""
-    by_budget = f"from_json('{json.dumps(_class_removals())}', 'array<array<string>>')"
+    by_budget = f"from_json('{json.dumps(_class_removals(largest_budget))}', 'array<array<string>>')"
     applicable = f"flatten(slice({by_budget}, least_budget + 1, budget - least_budget + 1))"
     signature = _SIGNATURE.format("removed, translate(letters, removed, '')", "NULL")
     return F.expr(f"transform({applicable}, removed -> {signature})")
 
 
 @cache
-def _class_removals() -> list[list[str]]:
+def _class_removals(largest_budget: int) -> list[list[str]]:
     """For each small budget, the letters to remove for every way in which that many edits can hit the classes."""
     removals = []
-    for budget in range(_LARGEST_CLASS_BUDGET + 1):
+    for budget in range(largest_budget + 1):
         # Dealing the letters there and back gives classes of about equal frequency.
         lap = 2 * (budget + _KEPT_CLASSES)
         classes = [_LETTERS[place::lap] + _LETTERS[lap - 1 - place :: lap] for place in range(lap // 2)]
@@ -165,7 +171,7 @@ def _class_removals() -> list[list[str]]:
 
 def _chunk_width(threshold: int) -> int:
     """The width that every chunk reaches; chunks are cut to at most one character more."""
-    budget = _LARGEST_CLASS_BUDGET + 1
+    budget = _largest_class_budget(threshold) + 1
     characters_per_edit = threshold / (2 * max(100 - threshold, 1))
     return int(min(characters_per_edit, (budget * characters_per_edit + 2) / (budget + 1)))
 

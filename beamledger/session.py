@@ -17,6 +17,9 @@ BROADCAST_BYTES = "spark.beamledger.broadcastBytes"
 TASK_ROWS = "spark.beamledger.taskRows"
 TASK_BYTES = "spark.beamledger.taskBytes"
 
+# Settings that can be changed although Spark does not list them.
+_UNDECLARED_SETTINGS = ("spark.beamledger.", "spark.sql.streaming.stateStore.rocksdb.")
+
 _MOST_STEPS_AT_ONCE = 8
 
 _SESSION_DEFAULTS = {
@@ -41,7 +44,7 @@ def with_settings(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSess
     """A second session that differs from ``spark``, which stays as it is, only in the given settings."""
     session = spark.newSession()
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if name in (BROADCAST_BYTES, TASK_ROWS, TASK_BYTES) or spark.conf.isModifiable(name):
+        if name in settings or name.startswith(_UNDECLARED_SETTINGS) or spark.conf.isModifiable(name):
             session.conf.set(name, value)
     return session
 

@@ -41,4 +41,5 @@ def test_a_mapping_over_the_size_limit_is_not_broadcast(cramped, plan_of):
     plan = plan_of(profiles.top_countries, cramped)
     assert re.search(r"SortMergeJoin \[typed_country#\d+, _salt", plan)
     assert not re.search(r"BroadcastHashJoin \[typed_country", plan)
-    assert re.findall("ReadSchema: (.*)", plan) == ["struct<country:string>"]
+    # Beside the key, only the id is read by which the rows of a hot key are spread.
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<row_seq:bigint,country:string>"]

@@ -50,7 +50,8 @@ def test_a_restart_loses_and_doubles_nothing(workspace, odd, tmp_path, job, tabl
     assert_same_rows(job(workspace, inbox), brute_force(odd))
 
 
-def test_seen_entries_are_remembered_by_key_alone_and_off_the_heap(workspace, spark):
+def test_seen_entries_are_remembered_by_key_alone_and_off_the_heap(spark, odd):
+    workspace = Workspace(spark, odd.folder)
     entries = scraped_pages.keep_raw_registry(workspace, replay_table(workspace, "scraped_rows", "received_at", 1))
     assert any(Path(workspace.folder).glob("streams/raw_entries/state/**/*.changelog"))
     provider = "spark.sql.streaming.stateStore.providerClass"
