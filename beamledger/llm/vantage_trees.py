@@ -1,21 +1,20 @@
 """Nearest neighbours by Euclidean distance, with one vantage-point tree per shard.
 
 Vectors are dealt to shards by a hash of their id, so copies and clusters never overfill one. Every block of queries
-searches every shard's tree, and the best of the shards' answers are the result.
+searches every shard's tree. A task takes one block through a run of several shards, pruning each by what the ones
+before it gave, and the best of the tasks' answers are the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from beamledger.llm.batches import Ragged, limit_arrow_batches
+from beamledger.llm.batches import Ragged
 from beamledger.llm.frames import one_row_per_id, staged, usable_vector
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import materialize
@@ -25,6 +24,11 @@ from beamledger.session import shuffle_partitions
 # More than the relative rounding error of any distance.
 _SLACK = 1e-9
 
+# The most shards in a run, and the number of runs that there are before any gets a second shard.
+_RUN_SHARDS = 16
+
+Neighbours = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class VantageTree:
@@ -55,15 +59,16 @@ class VantageTree:
                 order[low:high] = order[low:high][nearest_first]
         return cls(ids[order], points[order], np.argsort(order)[vantages], np.array(radii, np.float64))
 
-    def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of each query's ``k`` nearest points found; missing ones are infinitely far.
+    def search(self, queries: np.ndarray, k: int, factor: float, known: Neighbours | None = None) -> Neighbours:
+        """The ids and distances of each query's ``k`` nearest, among these points and those ``known`` from others.
 
         All queries walk the tree together. Each first reads its own leaf, and then enters a branch only if the least
         distance that the triangle inequality allows there, times ``factor``, is within its ``k``-th distance so far.
+        Missing neighbours are infinitely far.
         """
         inner, everyone = len(self.radii), np.arange(len(queries))
         cuts = _cuts(len(self.ids), inner + 1)
-        best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.inf)
+        best_ids, best = known or (np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.inf))
         query_squares, point_squares = (np.einsum("ij,ij->i", side, side) for side in (queries, self.points))
 
         def read_leaf(node: int, visitors: np.ndarray) -> None:
@@ -128,19 +133,25 @@ def search_index(
     """
     if k < 1 or factor < 1:
         raise ValueError("Both k and the factor must be at least 1.")
-    limit_arrow_batches(index.sparkSession)
     dealt = _dealt(queries, block_values).groupBy("dimension", "part")
     blocks = materialize(dealt.applyInArrow(_block_row, "dimension int, block long, query_ids binary, queries binary"))
+    run_count = f"greatest(max(shard) DIV {_RUN_SHARDS}, least(max(shard), {_RUN_SHARDS - 1})) + 1 AS runs"
+    counts = staged(
+        index.groupBy("dimension")
+        .agg(F.expr(run_count))
+        .join(blocks.groupBy("dimension").agg(F.expr("max(block) + 1 AS blocks")), "dimension")
+    )
 
-    def for_each(side: DataFrame, other: DataFrame, part: str) -> DataFrame:
-        counts = staged(other.groupBy("dimension").agg(F.max(part).alias("last")))
-        copies = lookup_join(side, counts, "dimension", "inner").withColumn(part, F.expr("explode(sequence(0L, last))"))
-        return copies.drop("last").repartition(shuffle_partitions(side.sparkSession), "dimension", "shard", "block")
+    def by_task(side: DataFrame, *placement: str) -> GroupedData:
+        task = ["dimension", "block", "run"]
+        placed = lookup_join(side, counts, "dimension", "inner").selectExpr("*", *placement).drop("runs", "blocks")
+        return placed.repartition(shuffle_partitions(side.sparkSession), *task).groupBy(*task)
 
-    visits = for_each(index, blocks, "block").join(
-        for_each(blocks, index, "shard").hint("merge"), ["dimension", "shard", "block"]
+    found = (
+        by_task(index, "shard % runs AS run", "explode(sequence(0L, blocks - 1)) AS block")
+        .cogroup(by_task(blocks, "explode(sequence(0L, runs - 1)) AS run"))
+        .applyInArrow(lambda trees, block: _visit(trees, block, k, factor), "query_id long, vec_id long, score double")
     )
-    found = visits.mapInArrow(partial(_visit, k, factor), "query_id long, vec_id long, score double")
     return top_k(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -179,16 +190,22 @@ def _block_row(rows: pa.Table) -> pa.Table:
     return _packed(rows, "block", query_ids=ids, queries=points)
 
 
-def _visit(k: int, factor: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for visit in (row for batch in batches for row in batch.to_pylist()):
-        ids, vantages, query_ids = (np.frombuffer(visit[name], np.int64) for name in ("ids", "vantages", "query_ids"))
-        points, queries = (np.frombuffer(visit[name]).reshape(-1, visit["dimension"]) for name in ("points", "queries"))
-        tree = VantageTree(ids, points, vantages, np.frombuffer(visit["radii"]))
-        neighbours, distances = tree.search(queries, min(k + 1, len(ids)), factor)
-        rows, columns = np.nonzero(np.isfinite(distances) & (neighbours != query_ids[:, None]))
-        yield pa.record_batch(
-            {"query_id": query_ids[rows], "vec_id": neighbours[rows, columns], "score": distances[rows, columns]}
-        )
+def _visit(trees: pa.Table, block: pa.Table, k: int, factor: float) -> pa.Table:
+    if not (len(trees) and len(block)):
+        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+
+    def unpacked(table: pa.Table, row: int, name: str, kind: type = np.float64) -> np.ndarray:
+        return np.frombuffer(table[name][row].as_py(), kind)
+
+    dimension, known = block["dimension"][0].as_py(), None
+    query_ids, queries = unpacked(block, 0, "query_ids", np.int64), unpacked(block, 0, "queries").reshape(-1, dimension)
+    for row in np.argsort(trees["shard"]):
+        ids, vantages = (unpacked(trees, row, name, np.int64) for name in ("ids", "vantages"))
+        points, radii = (unpacked(trees, row, name) for name in ("points", "radii"))
+        known = VantageTree(ids, points.reshape(-1, dimension), vantages, radii).search(queries, k + 1, factor, known)
+    neighbours, distances = known
+    found = np.nonzero(np.isfinite(distances) & (neighbours != query_ids[:, None]))
+    return pa.table({"query_id": query_ids[found[0]], "vec_id": neighbours[found], "score": distances[found]})
 
 
 def _cuts(count: int, parts: int) -> np.ndarray:
