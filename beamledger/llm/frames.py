@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,8 +35,22 @@ def one_row_per_id(frame: DataFrame, id_column: str) -> DataFrame:
         return identified
     repeated = staged(repeated)
     single, shared = (lookup_join(identified, repeated, id_column, how) for how in ("anti", "semi"))
-    least = shared.groupBy(id_column).agg(F.min(F.struct(*frame.columns)).alias("_row")).select("_row.*")
-    return least.unionByName(single)
+    comparable = [quoted(name) for name, kind in frame.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    least = F.min_by(F.struct(*map(quoted, frame.columns)), F.struct(*comparable))
+    return shared.groupBy(id_column).agg(least.alias("_row")).select("_row.*").unionByName(single)
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark does not take apart at dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def may_be_drawn(lot: Column, wanted: int, rows: Column) -> Column:
+    """Whether a 64-bit hash has any real chance to be among the ``wanted`` least of so many ``rows``.
+
+    Filtering by it first leaves a top-k a bounded number of rows, from however many partitions they come.
+    """
+    return (lot / 2.0**64 + 0.5) * rows <= 2 * wanted + 50
 
 
 def usable_vector(vector: str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamledger.llm.batches import Ragged, limit_arrow_batches
-from beamledger.llm.frames import one_row_per_id, staged
+from beamledger.llm.frames import one_row_per_id, quoted, staged
 from beamledger.llm.linking import link_items, with_representatives
 from beamledger.llm.parity_sketches import Jaccard, ShingleSets
 from beamledger.operators.joins import lookup_join
@@ -74,7 +74,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
     identified = one_row_per_id(documents, "doc_id")
     copies = jaccard_join(identified, threshold, shingle_words).where("doc_id != component_id")
     dropped = copies.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType))
-    return lookup_join(identified, staged(dropped), "doc_id", "anti").select(*documents.columns)
+    return lookup_join(identified, staged(dropped), "doc_id", "anti").select(*map(quoted, documents.columns))
 
 
 def _shared_blocks(texts: DataFrame, jaccard: Jaccard, buckets: int) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.llm.frames import one_row_per_id, staged
+from beamledger.llm.frames import one_row_per_id, quoted, staged
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured
 from beamledger.operators.ranking import ranked, running_totals
@@ -108,7 +108,7 @@ def mix_sources(
 def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix as whole rows of ``documents``, each as often as its ``copies``. Repeats keep their ``doc_id``."""
     repeats = mixture.documents.select(F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("doc_id"))
-    return one_row_per_id(documents, "doc_id").join(repeats, "doc_id").select(*documents.columns)
+    return one_row_per_id(documents, "doc_id").join(repeats, "doc_id").select(*map(quoted, documents.columns))
 
 
 def _source_targets(
