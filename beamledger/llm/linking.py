@@ -123,7 +123,7 @@ def _tiles(cliques: DataFrame) -> DataFrame:
         "scope",
         "cell",
         "filter(cells, other -> other < cell) AS earlier_cells",
-        f"greatest(size, {_SLICE_VALUES // slice_items}) AS load",
+        f"least(greatest(size, {_SLICE_VALUES // slice_items}), {_SLICE_VALUES}) AS load",
     )
     layouts = (
         members.groupBy("scope", "cell", "clique")
