@@ -6,6 +6,9 @@ last return the columns of ``documents`` and drop any others. An empty table pas
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from beamledger.llm.mixing import cycling_weights, mix_sources, mixed_documents
 from beamledger.llm.queries import WEIGHT_CYCLE
 from beamledger.llm.secret_scan import redact_secrets
 from beamledger.operators.lineage import write_through
+from beamledger.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LEAST_LANGUAGE_SCORE = 0.5
@@ -91,3 +95,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_through(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the token ids, as Parquet")
+    args = parser.parse_args(argv)
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
