@@ -19,8 +19,9 @@ def write_caches(entries: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     """Write entries, one per ``cache_name`` and ``cache_key``, as objects in a subfolder per cache."""
     size = F.octet_length("cache_key") + F.octet_length("cache_value") + 1
     members = F.sort_array(F.collect_list(F.struct("cache_key", "cache_value")))
+    key = ["cache_name", "cache_key"]
     files = (
-        running_totals(entries, ["cache_name"], ["cache_key"], size)
+        entries.join(running_totals(entries.select(*key, size.alias("size")), key[:1], key[1:], "size"), key)
         .groupBy(F.url_encode("cache_name").alias("cache"), F.floor(F.col("running") / file_bytes))
         .agg(F.to_json(F.map_from_entries(members)).alias("value"))
     )
