@@ -130,9 +130,10 @@ def _source_targets(
         "origin", "supply", "weight", "running - supply AS supply_before"
     )
     remaining = running_totals(weighted.bound(supplied), [], [column.desc() for column in order], "weight")
-    level, lightest = remaining.agg(F.max((budget - F.col("supply_before")) / F.col("running")), F.min("weight")).first()
-    target = F.least(F.col("supply").cast("double"), F.coalesce("weight", F.lit(0.0)) * (level or 0.0))
-    return sources.view(lambda frame: frame.withColumn("target", target)), budget, (level or 0.0) * (lightest or 0.0)
+    supposed = (budget - F.col("supply_before")) / F.col("running")
+    level, lightest = (value or 0.0 for value in remaining.agg(F.max(supposed), F.min("weight")).first())
+    target = F.least(F.col("supply").cast("double"), F.coalesce("weight", F.lit(0.0)) * level)
+    return sources.view(lambda frame: frame.withColumn("target", target)), budget, level * lightest
 
 
 def _apportion(sources: Measured, budget: float, block_tokens: int, seed: int) -> DataFrame:

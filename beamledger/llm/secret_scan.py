@@ -35,8 +35,13 @@ class Rule:
 
 
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
-    Rule("access", r"AKIA[A-Z0-9]+", 16),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        least_length=8,
+        group=2,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]+", least_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 

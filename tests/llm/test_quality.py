@@ -29,7 +29,7 @@ def test_large_sites_speak_for_themselves_and_small_ones_are_shrunk(request, ses
     shares["h1.example/p0"] = 0.05
     known = [(f"https://{site}/x", int(rng.random() < share)) for site, share in shares.items() for _ in range(60)]
     known += [("https://tiny.example/p0/x", 0), *[("https://hot.example/p0/x", 1)] * 700]
-    asked = ["WWW.h3.example/p0", "h2.example/p0", "h1.example/p0", "h1.example/new", "tiny.example/p0", "new.example/a"]
+    asked = ["WWW.h3.example/p0", "h2.example/p0", "h1.example/p0", "h1.example/new", "tiny.example/p0", "x.example/a"]
     rows = scored_pages(request.getfixturevalue(session), [*((f"https://{site}/y", None) for site in asked), *known])
     good_host, bad_host, bad_path, new_path, tiny, unknown = rows[:6]
 
@@ -53,7 +53,8 @@ def test_odd_rows(documents, spark):
         return " ".join(f"{word.upper()}$$$" for word in prose(rng, words).split())
 
     training = [(doc_id, junk(60) if doc_id % 3 == 0 else prose(rng, 60)) for doc_id in range(100, 190)]
-    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id, _ in training] + [(None, 0), (1, 1), (4, None), (4, 7), (999, 0)]
+    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id, _ in training]
+    labels += [(None, 0), (1, 1), (4, None), (4, 7), (999, 0)]
     odd = [(1, None), (2, ""), (3, " \n"), *[(4, prose(rng, 60))] * 2, (5, "fine " + junk(200_000)), (None, junk(60))]
     clashing = dict.fromkeys(("site", "evidence", "label", "good", "score", "features"), F.lit("x"))
     table, labels = documents([*training, *odd]).withColumns(clashing), spark.createDataFrame(labels * 2, LABELS)

@@ -105,7 +105,7 @@ def test_redacting_odd_rows(request, documents, session, capsys):
     table = documents([case[:2] for case in cases], request.getfixturevalue(session)).withColumns(clashing)
     redacted = redact_secrets(table)
     assert redacted.dtypes == table.dtypes
-    assert tuples(redacted.select("doc_id", "text")) == tuples(documents([case[::2] for case in cases])["doc_id", "text"])
+    assert tuples(redacted.drop(*clashing)) == tuples(documents([case[::2] for case in cases]))
     redacted.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
     assert redact_secrets(table.limit(0)).collect() == []
