@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from beamledger.llm.batches import limit_arrow_batches, utf8_bytes
 from beamledger.llm.byte_network import ByteNetwork, NetworkSettings
+from beamledger.llm.frames import may_be_drawn, staged
+from beamledger.operators.joins import lookup_join
 from beamledger.operators.ranking import top_k
 
 UNDETERMINED = "und"
@@ -57,7 +59,9 @@ def train_language_model(
     excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         "lang", lot.alias("lot"), F.substring("text", start, excerpt_chars).alias("excerpt")
     )
-    drawn = top_k(excerpts, ["lang"], ["lot", "excerpt"], texts_per_language)
+    counted = lookup_join(excerpts, staged(excerpts.groupBy("lang").count()), "lang", spread_by=["lot"])
+    hopeful = counted.where(may_be_drawn(F.col("lot"), texts_per_language, F.col("count")))
+    drawn = top_k(hopeful, ["lang"], ["lot", "excerpt"], texts_per_language)
     sample = drawn.orderBy("rank", "lang").limit(max_texts).select("lang", "excerpt").collect()
     if not sample:
         return LanguageModel((), None)
