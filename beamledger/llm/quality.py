@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.llm.batches import Ragged, limit_arrow_batches
-from beamledger.llm.frames import staged
+from beamledger.llm.frames import may_be_drawn, staged
 from beamledger.llm.text_features import FEATURES, text_features
 from beamledger.operators.joins import lookup_join
 
@@ -63,8 +63,9 @@ def train_text_classifier(
         return Ragged.from_sizes(text_features(texts).ravel(), [len(FEATURES)] * len(texts)).to_arrow()
 
     order = [F.xxhash64("doc_id"), "doc_id"]
-    present = _verdicts(labels).join(documents.select("doc_id").distinct(), "doc_id", "semi")
-    drawn = F.broadcast(present.orderBy(*order).limit(max_examples))
+    present = staged(_verdicts(labels).join(documents.select("doc_id").distinct(), "doc_id", "semi"))
+    hopeful = present.frame.where(may_be_drawn(order[0], max_examples, F.lit(present.rows)))
+    drawn = F.broadcast(hopeful.orderBy(*order).limit(max_examples))
     examples = documents.select("doc_id", "text").join(drawn, "doc_id")
     described = examples.select("doc_id", "label", features(F.col("text").cast("string")).alias("features"))
     sample = described.orderBy(*order, "features").limit(max_examples).collect()
