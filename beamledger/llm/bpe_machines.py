@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, pairwise
+
+import numpy as np
+import pyarrow as pa
+
+from beamledger.llm.batches import Ragged
 
 Tokens = tuple[int, ...]
 
 # One way to read the bytes that are not emitted yet: whole tokens, and the beginning of one more.
 Reading = tuple[Tokens, bytes]
 
+# The input symbol after the 256 bytes. It ends a piece and brings out the tokens that were held back.
+END = 256
+
+_SYMBOLS = END + 1
+
+# With fewer pieces than this left, stepping them together costs more than it saves.
+_FEWEST_IN_STEP = 64
+
 
 class MergeTransducer:
     """BPE merges as a deterministic transducer from bytes to tokens, built as far as the input needs it.
@@ -23,34 +36,54 @@ class MergeTransducer:
     Ranks are token ids and merge priorities at once. The tables start afresh when they hold ``max_moves`` moves.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 300_000) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 600_000) -> None:
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self._max_moves = max_moves
         self._moves: dict[int, tuple[int, Tokens]] = {}
+        self._states: list[tuple[Reading, ...]] = []
+        self._numbers: dict[tuple[Reading, ...], int] = {}
+        self._neighbours: dict[Tokens, bool] = {}
         self._start_afresh()
 
-    def encode(self, piece: bytes) -> list[int]:
-        """The tokens of one piece of text. A piece that is a token itself is that token."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        state, tokens, moves = 0, [], self._moves
-        for byte in piece:
-            state, emitted = moves.get(state << 8 | byte) or self.move(state, byte)
-            tokens += emitted
-        return tokens + list(self.held_back(state))
-
-    def held_back(self, state: int) -> Tokens:
-        """The tokens that a state emits if the input ends there. The first state is 0."""
-        return self._states[state][-1][0]
-
-    def move(self, state: int, byte: int) -> tuple[int, Tokens]:
-        """Work out and remember the next state and the tokens that one more byte settles."""
+    def encode_all(self, pieces: Ragged) -> Ragged:
+        """The tokens of every row of bytes. The rows advance together, so a move that many make is looked up once."""
+        rows, states, depth = np.arange(len(pieces)), np.zeros(len(pieces), np.int64), 0
+        sizes, owners, tokens = pieces.sizes, [], []
+        while len(rows) >= _FEWEST_IN_STEP:
+            going_on = sizes[rows] > depth
+            symbols = np.full(len(rows), END)
+            symbols[going_on] = pieces.values[pieces.offsets[rows[going_on]] + depth]
+            if len(self._moves) >= self._max_moves:
+                states = np.array(self._start_afresh(*states))
+            asked, places = np.unique(states * _SYMBOLS + symbols, return_inverse=True)
+            targets, emitted = zip(*[self._moves.get(key) or self._add_move(key) for key in asked.tolist()])
+            output = Ragged.from_arrow(pa.array(emitted, pa.list_(pa.int32())).take(places))
+            owners.append(np.repeat(rows, output.sizes))
+            tokens.append(output.values)
+            rows, states, depth = rows[going_on], np.array(targets)[places[going_on]], depth + 1
+        unfinished = [(self._states[state], pieces[row][depth:].tobytes()) for row, state in zip(rows, states)]
+        tails = [list(chain.from_iterable(self.stream(rest, self._number(readings)))) for readings, rest in unfinished]
+        output = Ragged.from_arrow(pa.array(tails, pa.list_(pa.int32())))
+        owners, tokens = np.concatenate([*owners, np.repeat(rows, output.sizes)]), np.hstack([*tokens, output.values])
+        return Ragged.from_sizes(tokens[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(pieces)))
+
+    def stream(self, piece: Iterable[int], state: int = 0) -> Iterator[Tokens]:
+        """The tokens that each byte of one piece settles, and at last those that its end does."""
+        for symbol in chain(piece, [END]):
+            if len(self._moves) >= self._max_moves:
+                (state,) = self._start_afresh(state)
+            key = state * _SYMBOLS + symbol
+            state, emitted = self._moves.get(key) or self._add_move(key)
+            yield emitted
+
+    def _add_move(self, key: int) -> tuple[int, Tokens]:
+        """Work out and remember the next state and the tokens that one more symbol settles."""
+        state, byte = divmod(key, _SYMBOLS)
         readings = self._states[state]
-        if len(self._moves) >= self._max_moves:
-            self._start_afresh()
-            state = self._number(readings)
+        if byte == END:
+            return self._moves.setdefault(key, (0, readings[-1][0]))
         longer = [(tokens, begun + bytes([byte])) for tokens, begun in readings]
         alive = [reading for reading in longer if reading[1] in self._beginnings]
         tokens, last = next(reading for reading in alive if self._may_end(*reading))
@@ -61,15 +94,15 @@ class MergeTransducer:
                 break
             settled += 1
         target = self._number(tuple((tokens[settled:], begun) for tokens, begun in alive))
-        move = self._moves[state << 8 | byte] = (target, alive[0][0][:settled])
-        return move
+        return self._moves.setdefault(key, (target, alive[0][0][:settled]))
 
-    def _start_afresh(self) -> None:
-        self._moves.clear()
-        self._states: list[tuple[Reading, ...]] = []
-        self._numbers: dict[tuple[Reading, ...], int] = {}
-        self._neighbours: dict[Tokens, bool] = {}
+    def _start_afresh(self, *in_use: int) -> list[int]:
+        """Forget all but the first state and those in use, whose new numbers are returned."""
+        kept = [self._states[state] for state in in_use]
+        for table in (self._moves, self._states, self._numbers, self._neighbours):
+            table.clear()
         self._number((((), b""),))
+        return list(map(self._number, kept))
 
     def _number(self, readings: tuple[Reading, ...]) -> int:
         number = self._numbers.setdefault(readings, len(self._states))

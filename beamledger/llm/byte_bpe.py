@@ -5,11 +5,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from array import array
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +19,7 @@ from beamledger.llm.text_pieces import split_pieces
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-_REMEMBERED_PIECES = 300_000
-_LONGEST_REMEMBERED = 64
+_PIECES_AT_ONCE = 65_536
 _TOKENS_PER_CHUNK = 4_096
 
 
@@ -46,64 +45,64 @@ class ByteBpe:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text; none for a null or empty one."""
-        shared = self._shared
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            kept = shared.value
-            if "encoder" not in kept:
-                kept["encoder"] = TextEncoder(kept["ranks"])
-            return kept["encoder"].encode_all(texts).to_arrow()
+            return self._kept(TextEncoder).encode_all(texts).to_arrow()
 
         return encode(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids; empty for a null array. Null and unknown ids and broken characters give U+FFFD."""
-        shared = self._shared
 
         @F.arrow_udf("string")
         def decode(rows: pa.Array) -> pa.Array:
-            kept = shared.value
-            if "decoder" not in kept:
-                kept["decoder"] = TokenDecoder(kept["ranks"])
             ids = Ragged.from_sizes(rows.flatten().fill_null(-1).to_numpy(), rows.value_lengths().fill_null(0))
-            return pa.array([kept["decoder"].decode(ids[row]) for row in range(len(ids))], pa.string())
+            return self._kept(TokenDecoder).decode_all(ids)
 
         return decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Three columns from one visit to Python: a text's ``ids``, their ``ids_sha256``, and the text ``decoded``.
 
-def ids_digest(ids: Column | str) -> Column:
-    """SHA-256, in hexadecimal, of token ids laid out as little-endian unsigned 32-bit integers."""
+        The digest is in hexadecimal, of the ids laid out as little-endian unsigned 32-bit integers.
+        """
 
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        ids = Ragged.from_arrow(rows)
-        return pa.array([hashlib.sha256(ids[row].astype("<u4")).hexdigest() for row in range(len(ids))], pa.string())
+        @F.arrow_udf("ids array<int>, ids_sha256 string, decoded string")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = self._kept(TextEncoder).encode_all(texts)
+            digests = [hashlib.sha256(ids[row].astype("<u4")).hexdigest() for row in range(len(ids))]
+            parts = [ids.to_arrow(), pa.array(digests, pa.string()), self._kept(TokenDecoder).decode_all(ids)]
+            return pa.StructArray.from_arrays(parts, ["ids", "ids_sha256", "decoded"])
 
-    return digest(ids)
+        return F.inline(F.array(round_trip(text)))
 
+    def _kept(self, machine: type) -> TextEncoder | TokenDecoder:
+        kept = self._shared.value
+        if machine.__name__ not in kept:
+            kept[machine.__name__] = machine(kept["ranks"])
+        return kept[machine.__name__]
 
-class TextEncoder(dict):
-    """Splits texts into pieces and runs each through the transducer. As a dict it holds the ids of recent pieces."""
+
+class TextEncoder:
+    """Splits texts into pieces and runs each through the transducer, unless it is a token as a whole."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._transducer = MergeTransducer(ranks)
-
-    def __missing__(self, piece: bytes) -> bytes:
-        packed = array("i", self._transducer.encode(piece)).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = packed
-        return packed
+        self._tokens = pa.array(ranks, pa.large_binary())
+        self._ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
 
     def encode_all(self, texts: pa.Array) -> Ragged:
-        """One row of ids per text. A piece that repeats is looked at once."""
+        """One row of ids per text. A piece that repeats is encoded once."""
         pieces, text_starts = split_pieces(texts)
         coded = pieces.dictionary_encode()
-        distinct = pa.array(list(map(self.__getitem__, np.asarray(coded.dictionary))), pa.large_binary())
-        packed = utf8_bytes(distinct.take(coded.indices))
-        return Ragged(packed.values.view(np.int32), packed.offsets[text_starts] // 4)
+        merged = [
+            self._transducer.encode_all(utf8_bytes(coded.dictionary[first : first + _PIECES_AT_ONCE])).to_arrow()
+            for first in range(0, len(coded.dictionary) + 1, _PIECES_AT_ONCE)
+        ]
+        whole = self._ids.take(pc.index_in(coded.dictionary, self._tokens))
+        ids = Ragged.from_arrow(pc.coalesce(whole, pa.concat_arrays(merged)).take(coded.indices))
+        return Ragged(ids.values, ids.offsets[text_starts])
 
 
 class TokenDecoder:
@@ -127,3 +126,7 @@ class TokenDecoder:
     def decode(self, ids: np.ndarray) -> str:
         """The whole text of a row of ids."""
         return "".join(self.stream(ids[at : at + _TOKENS_PER_CHUNK] for at in range(0, len(ids), _TOKENS_PER_CHUNK)))
+
+    def decode_all(self, ids: Ragged) -> pa.Array:
+        """One text per row of ids."""
+        return pa.array([self.decode(ids[row]) for row in range(len(ids))], pa.string())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beamledger.llm.byte_bpe import ByteBpe, ids_digest, read_ranks
+from beamledger.llm.byte_bpe import ByteBpe, read_ranks
 from beamledger.llm.cap_filters import link_embeddings
 from beamledger.llm.frames import read_table
 from beamledger.llm.jaccard_join import jaccard_join
@@ -99,12 +99,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the text that they decode to."""
     tokenizer = ByteBpe(spark, read_ranks())
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.round_trip("text"))
+    return encoded.selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

@@ -3,6 +3,7 @@
 import codecs
 import hashlib
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from beamledger.llm import queries
+from beamledger.llm.batches import utf8_bytes
 from beamledger.llm.bpe_machines import MergeTransducer, Utf8Stream
 from beamledger.llm.byte_bpe import ByteBpe, TextEncoder, TokenDecoder, read_ranks
 from beamledger.llm.text_pieces import SPLIT_PATTERN
@@ -45,15 +47,19 @@ def test_any_vocabulary_encodes_like_tiktoken_even_if_the_tables_keep_starting_a
     tokens = [*(bytes([byte]) for byte in range(256)), *map(str.encode, merges)]
     ranks = {token: rank for rank, token in enumerate(tokens)}
     transducer, expected = MergeTransducer(ranks, max_moves=7), library(ranks)
-    assert [transducer.encode(word.encode()) for word in words] == list(map(expected.encode_ordinary, words))
+    words = [word for word in [*words, *map("".join, product("abc", repeat=4))] if word not in merges]
+    found = transducer.encode_all(utf8_bytes(pa.array(words)))
+    assert found.to_arrow().to_pylist() == list(map(expected.encode_ordinary, words))
+    whole = TextEncoder(ranks).encode_all(pa.array(merges, pa.string()))
+    assert whole.to_arrow().to_pylist() == list(map(expected.encode_ordinary, merges))
 
 
 def test_tokens_are_emitted_after_a_bounded_lookahead(ranks):
-    transducer, state, most_held = MergeTransducer(ranks), 0, 0
-    for byte in (prose(random.Random(0), 1_000).replace(" ", "") + "a" * 500).encode():
-        state, _ = transducer.move(state, byte)
-        most_held = max(most_held, len(transducer.held_back(state)))
-    assert most_held <= 8
+    piece = (prose(random.Random(0), 1_000).replace(" ", "") + "a" * 500).encode()
+    lengths = {rank: len(token) for token, rank in ranks.items()}
+    emitted = np.cumsum([sum(map(lengths.get, tokens)) for tokens in MergeTransducer(ranks).stream(piece)])
+    assert emitted[-1] == len(piece)
+    assert (np.arange(len(emitted)) - emitted).max() <= max(lengths.values())
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -86,6 +92,8 @@ def test_decoding_odd_ids(spark, ranks):
     rows = [(None,), ([],), ([ranks[b"a"], None, -5, 10**6, ranks[b"\xc3"]],)]
     table, tokenizer = spark.createDataFrame(rows, "ids array<int>"), ByteBpe(spark, ranks)
     assert tuples(table.select(tokenizer.decode("ids"))) == [("",), ("",), ("a" + "�" * 4,)]
-    assert table.limit(0).select(tokenizer.encode(tokenizer.decode("ids"))).collect() == []
+    again = table.select(F.get(tokenizer.encode(tokenizer.decode("ids")), 0))
+    assert tuples(again) == [(None,), (None,), (ranks[b"a"],)]
+    assert again.where("false").collect() == []
     with pytest.raises(ValueError, match="256 bytes"):
         ByteBpe(spark, {b"a": 0})
