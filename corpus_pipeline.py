@@ -69,14 +69,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ``ids``, and say in ``round_trip`` whether they decode to its text; null is empty."""
     tokenizer = ByteBpe(spark, read_ranks())
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (tokenizer.decode("ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    return docs.select("doc_id", "lang", "source", "text", tokenizer.round_trip("text")).selectExpr(
+        "doc_id", "lang", "source", "bigint(size(ids)) AS n_tokens", "ids", "decoded = coalesce(text, '') AS round_trip"
     )
 
 
