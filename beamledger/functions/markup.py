@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.text import BYTE_ORDER_MARK, SPACE, collapse
 
-# Java's regular expressions would search to the end of the page from every opening that is never closed. So a tab,
-# which the page no longer has, is first put after each "<" that lies beyond the last place where it could be closed.
+# What is blanked out of a web page, in this order: scripts and styles, line and paragraph ends, other tags.
+# If an opening is never closed, no later one of its kind is, so the whole ``rest`` is matched and put back instead
+# of being searched again from each. After an open script, styles can still be closed, and the other way round.
+_REST, _PUT_BACK = "(?<=(?<bracket><))(?<rest>.*)", "${bracket}${rest} "
 _HTML_PASSES = (
-    (r"\t", " "),
-    *((rf"(?is)\A.*>(?=[^>]*?</{name}>)|<(?={name})", "$0\t") for name in ("script", "style")),
-    (r"(?is)<(script|style)[^>]*+>.*?</\1>", " "),
-    (rf"(?i)<br{SPACE}*+/?>|</p{SPACE}*+>", " "),
-    (r"\t", ""),
-    (r"(?s)\A.*>|<", "$0\t"),
-    (r"<(?!\t)[^>]*+>", " "),
-    (r"\t", ""),
+    *(
+        (rf"(?is)<(?:({names})[^>]*+>.*?</\1>|(?={names}){_REST})", _PUT_BACK)
+        for names in ("script|style", "script", "style")
+    ),
+    (rf"(?i)<(?:br{SPACE}*+/?|/p{SPACE}*+)>", " "),
+    (rf"(?s)<(?:[^>]*+>|{_REST})", _PUT_BACK),
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -48,14 +48,18 @@ class Canon:
         found = self.with_representative(frame, text)
         return found.withColumn(name, F.coalesce("representative", text)).drop("representative")
 
+    def index(self, threshold: int = MATCH_SCORE) -> KeyIndex:
+        """The representatives, signed for that threshold on first use."""
+        if threshold not in self._indexes:
+            self._indexes[threshold] = KeyIndex(self.groups.bound(self.representatives), threshold)
+        return self._indexes[threshold]
+
     def best_matches(self, keyed: Measured, threshold: int = MATCH_SCORE) -> Measured:
         """For each distinct ``key`` that has one, its ``match`` in the canon.
 
         A match is a struct of ``deficit``, the negated score, and ``canon``, so that the least match is the
         one with the highest score and, on a tie, the first name.
         """
-        if threshold not in self._indexes:
-            self._indexes[threshold] = KeyIndex(self.groups.bound(self.representatives), threshold)
-        pairs = self._indexes[threshold].pairs_with(keyed.bound(keyed.frame.select("key").distinct()))
+        pairs = self.index(threshold).pairs_with(keyed.bound(keyed.frame.select("key").distinct()))
         matches = pairs.groupBy("key").agg(F.expr("min(struct(-score AS deficit, other_canon AS canon)) AS match"))
         return keyed.bound(matches, wider_by=self.groups.widest)

@@ -116,9 +116,9 @@ class Cleaner:
         replies = self.resolver.ask("country", open_requests(resolved, "country"))
         return countries.apply_answers(resolved, answers(replies, "lookup"), self.country_list)
 
-    def resolve_vendors(self, labels: DataFrame) -> DataFrame:
+    def resolve_vendors(self, labels: DataFrame | Measured) -> DataFrame:
         """Resolve a table of non-empty ``label`` and ``machines``."""
-        counted, canon = concurrently(labels.sparkSession, lambda: measure(labels), lambda: self.canon)
+        counted, canon = concurrently(self.decisions.sparkSession, lambda: measure(labels), lambda: self.canon)
         resolved = vendors.resolve_labels(counted.spread(), canon, self.decisions, self.match_score)
         if self.resolver is None:
             return resolved
@@ -134,16 +134,19 @@ class Cleaner:
         """
         carried = [name for name in registry.columns if name not in CLEAN_COLUMNS]
         wanted = {"country": resolve_countries, "manufacturer": resolve_vendors}
-        spellings, _ = concurrently(
-            registry.sparkSession,
-            lambda: _typed_counts(registry, [field for field in wanted if wanted[field]]),
-            lambda: self.canon if resolve_vendors else None,
-        )
-        country_mapping, vendor_mapping = concurrently(
-            registry.sparkSession,
-            lambda: self._country_mapping(spellings["country"]) if resolve_countries else None,
-            lambda: self._vendor_mapping(spellings["manufacturer"]) if resolve_vendors else None,
+
+        def without_canon() -> list[Measured | None]:
+            spellings = _typed_counts(registry, [field for field in wanted if wanted[field]])
+            return concurrently(
+                registry.sparkSession,
+                lambda: self._country_mapping(spellings["country"]) if resolve_countries else None,
+                lambda: _typed_labels(spellings["manufacturer"]) if resolve_vendors else None,
+            )
+
+        (country_mapping, labels), _ = concurrently(
+            registry.sparkSession, without_canon, lambda: self.canon if resolve_vendors else None
         )
+        vendor_mapping = self._vendor_mapping(labels) if labels else None
         typed = registry.drop("country_iso3").selectExpr(
             "*", "country AS typed_country", "manufacturer AS typed_manufacturer"
         )
@@ -168,10 +171,13 @@ class Cleaner:
         resolved = self.resolve_countries(spellings.where("country_raw IS NOT NULL"))
         return measure(resolved.select("typed_country", "lookup", "country", "country_iso3", "method"))
 
-    def _vendor_mapping(self, typed: DataFrame) -> Measured:
-        labels = typed.select("*", computed_once(tidy(stated_value("typed_manufacturer"))).alias("label"))
-        resolved = self.resolve_vendors(labels.where("label != ''"))
-        return measure(resolved.select("typed_manufacturer", "lookup", "vendor", "method"))
+    def _vendor_mapping(self, labels: Measured) -> Measured:
+        return measure(self.resolve_vendors(labels).select("typed_manufacturer", "lookup", "vendor", "method"))
+
+
+def _typed_labels(typed: DataFrame) -> Measured:
+    labels = typed.select("*", computed_once(tidy(stated_value("typed_manufacturer"))).alias("label"))
+    return measure(labels.where("label != ''"))
 
 
 def _typed_counts(registry: DataFrame, fields: list[str]) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from beamledger.operators.lineage import computed_once
 from beamledger.plans.cleaning import normalize
 from beamledger.plans.quality import missing_counts, missing_shares
 from beamledger.schemas import FIELDS, HEADER_ALIASES
-from beamledger.sources.export_files import blank_exports
+from beamledger.sources.export_files import file_id
 
 POSITION_COLUMNS = {field: "energy_col" if field == "proton_energy" else f"{field}_col" for field in FIELDS}
 
@@ -70,8 +70,12 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 
 def with_blank_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Parsed records, and a rejection for each ``path`` in ``files`` that gave none."""
-    return records.unionByName(parse_records(blank_exports(files, records.where("record_no = 0"))))
+    """Parsed records, and a rejection for each ``path`` in ``files`` that gave none because it has no text."""
+    named = files.selectExpr("substring_index(path, '/', -1) AS file_name").select(file_id(), "file_name")
+    blank = named.join(records.where("outcome IN ('header', 'rejected') AND record_no = 0"), "file_id", "anti")
+    rejection = "struct(file_name, CAST(array() AS array<string>) AS header) AS rejection"
+    rejected = blank.selectExpr("file_id", "0 AS record_no", "'rejected' AS outcome", rejection)
+    return records.unionByName(rejected, allowMissingColumns=True)
 
 
 def loaded_rows(records: DataFrame) -> DataFrame:

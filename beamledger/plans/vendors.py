@@ -12,6 +12,7 @@ from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import computed_once, materialize, measure
 from beamledger.plans.canon import MATCH_SCORE, Canon
 from beamledger.plans.name_groups import similar_names
+from beamledger.session import concurrently
 
 # A resolver may map a label to a canon name only if the two score at least this.
 PLAUSIBLE_SCORE = 90
@@ -80,7 +81,8 @@ def resolve_labels(labels: DataFrame, canon: Canon, decisions: DataFrame, thresh
     """
     stored = decisions.where("cache_name = 'vendor'").selectExpr("cache_key AS lookup", "cache_value AS stored")
     ruled = apply_rules(canon.represent(labels, "label", "lookup"), "lookup")
-    known = measure(ruled.withColumn("key", names.match_key("lookup")).join(stored, "lookup", "left"))
+    keyed = ruled.withColumn("key", names.match_key("lookup")).join(stored, "lookup", "left")
+    known, _ = concurrently(labels.sparkSession, lambda: measure(keyed), lambda: canon.index(threshold))
     matches = canon.best_matches(known.view(lambda rows: rows.where("rule_no IS NULL")), threshold)
     matched = lookup_join(known.frame, matches, "key")
     unanswered = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ANSWER_COLUMNS.items()]

@@ -22,19 +22,20 @@ def registry_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalized registry with canonical countries, country codes and manufacturers."""
     workspace = Workspace(spark, data_dir)
-    return cleaning.clean_registry(workspace, workspace.tables["registry_raw"])
+    return cleaning.clean_registry(workspace, workspace.tables.spread("registry_raw"))
 
 
 def registry_clean_assisted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean registry, with the resolver's checked answers for names that nothing else settles."""
     workspace = Workspace(spark, data_dir)
-    return cleaning.clean_registry(workspace, workspace.tables["registry_raw"], RecordedServices(workspace.tables))
+    registry = workspace.tables.spread("registry_raw")
+    return cleaning.clean_registry(workspace, registry, RecordedServices(workspace.tables))
 
 
 def registry_reclean(spark: SparkSession, data_dir: str, match_score: int = 90) -> DataFrame:
     """The clean registry, cleaned again after the resolver's decisions were stored and the match threshold tuned."""
     workspace = Workspace(spark, data_dir)
-    cleaning.clean_registry(workspace, workspace.tables["registry_raw"])
+    cleaning.clean_registry(workspace, workspace.tables.spread("registry_raw"))
     cleaning.update_decisions(workspace, RecordedServices(workspace.tables))
     return cleaning.reclean_registry(workspace, cleaning.Thresholds(match_score))
 

@@ -67,27 +67,12 @@ def export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 
 
 def export_records(lines: DataFrame) -> DataFrame:
-    """Join ``export_lines`` to records. A file named by a number has that as its id, any other the hash of its name."""
-    return lines.mapInArrow(_record_batches, f"file_name string, {_RECORD_COLUMNS}").select(_file_id(), "*")
+    """Join ``export_lines`` to records, as in ``RECORD_SCHEMA``."""
+    return lines.mapInArrow(_record_batches, f"file_name string, {_RECORD_COLUMNS}").select(file_id(), "*")
 
 
-def blank_exports(files: DataFrame, read: DataFrame) -> DataFrame:
-    """An empty header record for each ``path`` in ``files`` whose ``file_id`` is not among those ``read``.
-
-    Spark gives no line for a file without text, which has to be reported all the same.
-    """
-    named = files.selectExpr("substring_index(path, '/', -1) AS file_name").select(_file_id(), "file_name")
-    return named.join(read.select("file_id"), "file_id", "anti").selectExpr(
-        "*",
-        "0 AS record_no",
-        "string(NULL) AS record",
-        "0 AS header_fields",
-        f"array_repeat(int(NULL), {len(HEADER_ALIASES)}) AS places",
-        "CAST(array() AS array<string>) AS header",
-    )
-
-
-def _file_id() -> Column:
+def file_id() -> Column:
+    """The id of a ``file_name``: the number that it is named by, or else its hash."""
     number = F.regexp_extract("file_name", r"^(0|-?[1-9][0-9]*)\.csv$", 1).try_cast("bigint")
     return F.coalesce(number, F.xxhash64("file_name")).alias("file_id")
 

@@ -17,6 +17,8 @@ from beamledger.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+_ROWS_WORTH_A_STATE_STORE = 10_000
+
 # The streams accept rows however late, so their state only grows. Unless the session says otherwise, it is kept
 # off the heap, and a batch saves only what it changed.
 STATE_DEFAULTS = {
@@ -87,7 +89,8 @@ def replay_table(workspace: Workspace, table: str, order: str, batches: int = RE
         for part in parts:
             part.repartition(files).write.mode("append").parquet(folder)
 
-    return Inbox(_delivered_once(workspace, table, deliver), files_per_batch=files, state_partitions=files)
+    stores = min(files, 1 + batch_rows // _ROWS_WORTH_A_STATE_STORE)
+    return Inbox(_delivered_once(workspace, table, deliver), files_per_batch=files, state_partitions=stores)
 
 
 def replay_exports(workspace: Workspace, batches: int = REPLAY_BATCHES) -> Inbox:

@@ -115,7 +115,8 @@ RESULT_COLUMNS = {
         "top_cities array<struct<item:string,machines:bigint>>, "
         "top_manufacturers array<struct<item:string,machines:bigint>>, "
         "top_models array<struct<item:string,machines:bigint>>, "
-        "examples array<struct<facility:string,city:string,manufacturer:string,model:string,proton_energy:string,energy_num:double>>"
+        "examples array<struct<facility:string,city:string,manufacturer:string,model:string,"
+        "proton_energy:string,energy_num:double>>"
     ),
     "facility_name_merge": (
         "country string, city string, facility string, machines bigint, representative string, group_machines bigint"

@@ -191,7 +191,7 @@ def test_a_repaired_geocode_cache_locates_the_settled_misses_and_stays_as_it_is(
         "country_names": odd_tables()["country_names"],
         "registry_raw": [(number, "Arland", city) for number, city in enumerate(cities)],
         "geocode_cache": [*cache, (8, None, "arland", "hidden", 1.0, 2.0), (9, "ARL", None, "Located", 5.0, 6.0)],
-        "service_replies": [(n, "geocoder", request, 200, answers[request], START) for n, request in enumerate(answers)],
+        "service_replies": [(n, "geocoder", query, 200, answers[query], START) for n, query in enumerate(answers)],
     }
     workspace = Workspace(spark, write_tables(tmp_path, tables))
     places, replies = place_tallies(clean_rows(spark, workspace.tables.folder)), workspace.tables["service_replies"]

@@ -55,4 +55,5 @@ def test_the_nearest_city_is_found_across_tiles_the_date_line_and_the_poles(spar
         expected.append({"country": country, **reach(own_points, own_cells)})
         cells, points = cells + own_cells, points + own_points + [{"country": country, "lat": 91.0, "lon": 0.0}]
     boundaries = spark.createDataFrame(list(enumerate(areas)), "shape_id long, country string")
-    assert_same_rows(population_reach(spark.createDataFrame(points), boundaries, spark.createDataFrame(cells)), expected)
+    found = population_reach(spark.createDataFrame(points), boundaries, spark.createDataFrame(cells))
+    assert_same_rows(found, expected)
