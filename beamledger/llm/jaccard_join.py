@@ -90,13 +90,15 @@ def _shared_blocks(texts: DataFrame, jaccard: Jaccard, buckets: int) -> DataFram
         .mapInArrow(partial(_pack_blocks, jaccard, buckets), parcel)
         .groupBy("route")
         .applyInArrow(_tally, "id long, band tinyint, holders long, leader long, open_block long")
-        .groupBy("id", "band", "holders", "leader", "open_block")
-        .agg(F.count("*").alias("blocks"))
     ).frame
     uncounted = tallied.where("open_block IS NOT NULL").drop("holders", "leader")
-    counts = uncounted.groupBy("open_block").agg(F.sum("blocks").alias("holders"), F.min("id").alias("leader"))
-    counted = lookup_join(uncounted, staged(counts), "open_block", spread_by=["id"])
-    return tallied.where("open_block IS NULL").unionByName(counted).drop("open_block")
+    counts = uncounted.groupBy("open_block").agg(F.count("*").alias("holders"), F.min("id").alias("leader"))
+    return (
+        tallied.where("open_block IS NULL")
+        .unionByName(lookup_join(uncounted, staged(counts), "open_block", spread_by=["id"]))
+        .groupBy("id", "band", "holders", "leader")
+        .agg(F.count("*").alias("blocks"))
+    )
 
 
 def _cells(shared: DataFrame, sets: DataFrame) -> DataFrame:
