@@ -97,6 +97,14 @@ def test_a_hot_key_that_sits_in_one_partition_is_joined_in_several_tasks(spark,
     assert max(loads) <= 3200 / 4
 
 
+def test_the_least_hot_keys_are_split_too_however_many_are_hotter(compiled):
+    session = with_settings(compiled, {**SIXTEEN_TASKS, BROADCAST_BYTES: 4_000_000, TASK_ROWS: 1})
+    rows = session.range(0, 302_000, 1, 4).selectExpr("id % 101000 AS key", "id")
+    joined = lookup_join(rows, session.range(101_000).selectExpr("id AS key", "'too wide' AS value"), "key")
+    tasks = joined.select("key", F.spark_partition_id()).where("key >= 100000").distinct()
+    assert tasks.count() > 1_300
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000_000])
 def test_the_pairs_of_thousands_of_spellings_of_one_key_are_made_in_several_tasks(spark, tmp_path, broadcast_bytes):
     session = with_settings(spark, {**SIXTEEN_TASKS, BROADCAST_BYTES: broadcast_bytes, TASK_ROWS: 100})
