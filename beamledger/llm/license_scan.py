@@ -17,6 +17,7 @@ from beamledger.llm.frames import let, staged
 from beamledger.llm.license_notices import NOTICES
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import collect_bounded, computed_once
+from beamledger.session import shuffle_partitions
 
 SHINGLE_WORDS = 3
 ROWS_PER_BAND = 2
@@ -68,7 +69,10 @@ def find_licenses(
     catalog = staged(_catalog(templates, containment))
     classes = _window_classes(catalog.frame, miss_chance)
     template_bands = staged(catalog.frame.select("template", F.explode(_band_keys(classes)).alias("band_key")))
-    window_bands = _windows(documents, classes).withColumn("band_key", F.explode(_band_keys(classes)))
+    # Of equal windows in one document only the first can be reported, so a repetitive text is signed once.
+    windows = _windows(documents, classes).groupBy("doc_id", "width", "shingles").agg(F.min("start").alias("start"))
+    spread = windows.repartition(shuffle_partitions(documents.sparkSession), "doc_id", "start")
+    window_bands = spread.withColumn("band_key", F.explode(_band_keys(classes)))
     retrieved = lookup_join(window_bands, template_bands, "band_key", "inner").selectExpr(
         "doc_id", "template", "start", "shingles AS window"
     )
