@@ -16,7 +16,7 @@ NOTICES = (
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
     (
-        "BSD-2-Clause",
+        "LicenseRef-BSD-Family",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
