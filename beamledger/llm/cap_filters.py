@@ -9,7 +9,6 @@ are listed without trying them one by one (Becker, Ducas, Gama and Laarhoven, 20
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
