@@ -13,12 +13,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Hand Python workers 4 MB at a time, unless the session sets its own limit.
+    """Hand Python workers 2 MB at a time, unless the session sets its own limit.
 
     A worker's memory is a multiple of its batch, and Spark's default batches are sized for short rows.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 4 * 1024 * 1024)
+        spark.conf.set(_BATCH_BYTES, 2 * 1024 * 1024)
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import marshal
 import math
+from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from beamledger.llm.batches import Ragged
+from beamledger.llm.batches import Ragged, utf8_bytes
 
 Tokens = tuple[int, ...]
 
@@ -36,14 +39,15 @@ class MergeTransducer:
     Ranks are token ids and merge priorities at once. The tables start afresh when they hold ``max_moves`` moves.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 600_000) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 340_000) -> None:
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self._max_moves = max_moves
-        self._moves: dict[int, tuple[int, Tokens]] = {}
-        self._states: list[tuple[Reading, ...]] = []
-        self._numbers: dict[tuple[Reading, ...], int] = {}
+        # A move is its target state and then the tokens that it emits, as 32-bit integers.
+        self._moves: dict[int, bytes] = {}
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
         self._neighbours: dict[Tokens, bool] = {}
         self._start_afresh()
 
@@ -58,32 +62,34 @@ class MergeTransducer:
             if len(self._moves) >= self._max_moves:
                 states = np.array(self._start_afresh(*states))
             asked, places = np.unique(states * _SYMBOLS + symbols, return_inverse=True)
-            targets, emitted = zip(*[self._moves.get(key) or self._add_move(key) for key in asked.tolist()])
-            output = Ragged.from_arrow(pa.array(emitted, pa.list_(pa.int32())).take(places))
+            packed = utf8_bytes(pa.array([self._moves.get(key) or self._add_move(key) for key in asked.tolist()]))
+            moves = Ragged(packed.values.view(np.int32), packed.offsets // 4)
+            output = Ragged.from_arrow(pc.list_slice(moves.to_arrow(), 1).take(places))
+            targets = moves.values[moves.offsets[places]].astype(np.int64)
             owners.append(np.repeat(rows, output.sizes))
             tokens.append(output.values)
-            rows, states, depth = rows[going_on], np.array(targets)[places[going_on]], depth + 1
+            rows, states, depth = rows[going_on], targets[going_on], depth + 1
         unfinished = [(self._states[state], pieces[row][depth:].tobytes()) for row, state in zip(rows, states)]
         tails = [list(chain.from_iterable(self.stream(rest, self._number(readings)))) for readings, rest in unfinished]
         output = Ragged.from_arrow(pa.array(tails, pa.list_(pa.int32())))
         owners, tokens = np.concatenate([*owners, np.repeat(rows, output.sizes)]), np.hstack([*tokens, output.values])
         return Ragged.from_sizes(tokens[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(pieces)))
 
-    def stream(self, piece: Iterable[int], state: int = 0) -> Iterator[Tokens]:
+    def stream(self, piece: Iterable[int], state: int = 0) -> Iterator[list[int]]:
         """The tokens that each byte of one piece settles, and at last those that its end does."""
         for symbol in chain(piece, [END]):
             if len(self._moves) >= self._max_moves:
                 (state,) = self._start_afresh(state)
             key = state * _SYMBOLS + symbol
-            state, emitted = self._moves.get(key) or self._add_move(key)
+            state, *emitted = array("i", self._moves.get(key) or self._add_move(key))
             yield emitted
 
-    def _add_move(self, key: int) -> tuple[int, Tokens]:
+    def _add_move(self, key: int) -> bytes:
         """Work out and remember the next state and the tokens that one more symbol settles."""
         state, byte = divmod(key, _SYMBOLS)
-        readings = self._states[state]
+        readings = marshal.loads(self._states[state])
         if byte == END:
-            return self._moves.setdefault(key, (0, readings[-1][0]))
+            return self._moves.setdefault(key, array("i", [0, *readings[-1][0]]).tobytes())
         longer = [(tokens, begun + bytes([byte])) for tokens, begun in readings]
         alive = [reading for reading in longer if reading[1] in self._beginnings]
         tokens, last = next(reading for reading in alive if self._may_end(*reading))
@@ -93,18 +99,18 @@ class MergeTransducer:
             if len(set(choices)) > 1:
                 break
             settled += 1
-        target = self._number(tuple((tokens[settled:], begun) for tokens, begun in alive))
-        return self._moves.setdefault(key, (target, alive[0][0][:settled]))
+        target = self._number(_packed([(tokens[settled:], begun) for tokens, begun in alive]))
+        return self._moves.setdefault(key, array("i", [target, *alive[0][0][:settled]]).tobytes())
 
     def _start_afresh(self, *in_use: int) -> list[int]:
         """Forget all but the first state and those in use, whose new numbers are returned."""
         kept = [self._states[state] for state in in_use]
         for table in (self._moves, self._states, self._numbers, self._neighbours):
             table.clear()
-        self._number((((), b""),))
+        self._number(_packed([((), b"")]))
         return list(map(self._number, kept))
 
-    def _number(self, readings: tuple[Reading, ...]) -> int:
+    def _number(self, readings: bytes) -> int:
         number = self._numbers.setdefault(readings, len(self._states))
         if number == len(self._states):
             self._states.append(readings)
@@ -131,6 +137,11 @@ class MergeTransducer:
         return parts
 
 
+def _packed(readings: list[Reading]) -> bytes:
+    """A state in a fraction of the memory. Format 2 has no back references, so equal states give equal bytes."""
+    return marshal.dumps(readings, 2)
+
+
 # UTF-8 as the ranges of bytes that must follow a leading byte. The narrow ones rule out overlong forms,
 # surrogates and numbers beyond Unicode.
 _ANY = range(0x80, 0xC0)

@@ -78,6 +78,8 @@ class ByteBpe:
         return F.inline(F.array(round_trip(text)))
 
     def _kept(self, machine: type) -> TextEncoder | TokenDecoder:
+        # The machines are what a worker should spend its memory on, not Arrow's freed buffers of the last batch.
+        pa.default_memory_pool().release_unused()
         kept = self._shared.value
         if machine.__name__ not in kept:
             kept[machine.__name__] = machine(kept["ranks"])
