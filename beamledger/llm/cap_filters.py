@@ -9,7 +9,7 @@ are listed without trying them one by one (Becker, Ducas, Gama and Laarhoven, 20
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from statistics import NormalDist
 
@@ -23,7 +23,9 @@ from beamledger.llm.frames import one_row_per_id, staged, usable_vector
 from beamledger.llm.linking import link_items, with_representatives
 from beamledger.operators.joins import lookup_join
 
-_DECODED_AT_ONCE = 256
+_COSINES_AT_ONCE = 1 << 18
+
+_DIRECTIONS_PER_VECTOR = 128
 
 # More than the rounding error of any cosine.
 _SLACK = 1e-9
@@ -35,8 +37,7 @@ class ProductCode:
 
     A vector that is near no direction widens its caps to ``reach`` times its best cosine, so that none is left
     with a short list. The defaults find over 99% of the pairs at a cosine of 0.93, and nearly all from 0.95 on. Lower
-    thresholds need more filters or fewer blocks. Beyond some ten million vectors in one scope, more words or blocks
-    keep chance meetings rare.
+    thresholds need more filters or fewer blocks.
     """
 
     blocks: int = 3
@@ -45,13 +46,25 @@ class ProductCode:
     reach: float = 0.92
     seed: int = 0
 
+    def enlarged_for(self, vectors: int) -> ProductCode:
+        """This code with its words doubled until there are 128 directions for each of so many vectors.
+
+        In a code of fixed size, chance meetings grow with the square of the vectors. More words cost no recall, since
+        ``reach`` lengthens the lists along with them.
+        """
+        words = self.words
+        while words**self.blocks < _DIRECTIONS_PER_VECTOR * vectors:
+            words *= 2
+        return replace(self, words=words)
+
     def decode(self, vectors: np.ndarray) -> Ragged:
         """For unit vectors of one dimension, the numbers of all directions whose caps hold them."""
         width = max(128, 1 << (vectors.shape[1] - 1).bit_length())
         signs, codes = self.parts(width)
+        step = max(1, _COSINES_AT_ONCE // max(self.words, width))
         found = [
-            self._search(self.block_cosines(vectors[first : first + _DECODED_AT_ONCE], signs, codes), width)
-            for first in range(0, len(vectors), _DECODED_AT_ONCE)
+            self._search(self.block_cosines(vectors[first : first + step], signs, codes), width)
+            for first in range(0, len(vectors), step)
         ]
         return Ragged.from_sizes(*map(np.concatenate, zip(*found)))
 
@@ -97,13 +110,14 @@ class ProductCode:
 
 
 def link_embeddings(
-    embeddings: DataFrame, threshold: float = 0.93, within: str | None = None, code: ProductCode = ProductCode()
+    embeddings: DataFrame, threshold: float = 0.93, within: str | None = None, code: ProductCode | None = None
 ) -> DataFrame:
     """Link the vectors that share a filter and have a cosine of ``threshold`` or more, in double precision.
 
     Takes an integer ``vec_id`` and ``embedding``. If a column is named in ``within``, only rows that are equal in
     it are compared; other columns are ignored. Returns per vector ``vec_id``, ``n_links``, ``component_id`` (the least
-    id that links lead to, its own included) and ``kept`` (whether that is its own).
+    id that links lead to, its own included) and ``kept`` (whether that is its own). Unless a ``code`` is given, the
+    default one is enlarged for the greatest number of rows that are compared with each other.
 
     No pair below the threshold is linked, and equal vectors always are. A vector that is null, empty or zero, has a
     null or non-finite component or a null in ``within``, is linked with nothing; nor are vectors of different
@@ -116,6 +130,9 @@ def link_embeddings(
     rows = one_row_per_id(
         embeddings.select(F.expr("bigint(vec_id) AS id"), F.col("embedding").alias("content"), part.alias("part")), "id"
     )
+    if code is None:
+        largest = rows.where("part IS NOT NULL").groupBy("part").count().agg(F.max("count")).first()[0]
+        code = ProductCode().enlarged_for(largest or 0)
     takes_part = usable_vector("content") & F.col("part").isNotNull()
     scoped = rows.where(takes_part).selectExpr("id", "content", "struct(part, size(content) AS dimension) AS scope")
     items = with_representatives(scoped, ["scope", "content"])

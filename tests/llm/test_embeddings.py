@@ -97,6 +97,15 @@ def test_pairs_at_the_very_threshold_share_a_filter_and_strangers_do_not(dimensi
     assert met[0] >= 0.985 and met[1] <= 0.02
 
 
+@pytest.mark.parametrize(("count", "words"), [(0, 1_024), (50_000_000, 2_048), (4_000_000_000, 8_192)])
+def test_the_code_grows_with_the_vectors_and_keeps_its_recall(count, words):
+    rng, code = np.random.default_rng(0), ProductCode().enlarged_for(count)
+    vectors = units(rng, 1_000, 64)
+    own, near = code.decode(vectors), code.decode(turned(rng, vectors, 0.93))
+    assert code.words == words
+    assert np.mean([np.isin(own[row], near[row]).any() for row in range(1_000)]) >= 0.99
+
+
 @pytest.mark.parametrize("session", ["compiled", "tight"])
 def test_links_and_components_equal_brute_force(request, session):
     rng = np.random.default_rng(1)
