@@ -22,8 +22,13 @@ from beamledger.operators.ranking import ranked, running_totals
 # Blocks shrink on a small corpus until the lightest source is due this many, which keeps rounding below 1%.
 _LEAST_BLOCKS = 200
 
+# They stop shrinking at this many more than the documents, or one tiny weight would make a block of every token.
+_SPARE_BLOCKS = 1_000_000
+
 _ROWS_WORTH_A_SLICE = 5_000
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -34,17 +39,20 @@ class Mixture:
     - ``quotas``: ``shard``, ``source``, ``blocks`` and ``tokens``.
     - ``placements``: ``shard`` and ``slot`` (the block's place in the mix), and the ``doc_id``, ``epoch``,
       ``first_token`` and ``tokens`` of each stretch of a document that the block holds.
+    - ``seed`` and ``size``: as they were given to ``mix_sources``.
     """
 
     block_tokens: int
     documents: DataFrame
     quotas: DataFrame
     placements: DataFrame
+    seed: int
+    size: Column | None
 
 
 def word_count(text: Column | str = "text") -> Column:
     """The number of runs of characters between ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0))
 
 
 def cycling_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -78,11 +86,11 @@ def mix_sources(
     """
     if share < 0 or min(max_epochs, block_tokens, shard_blocks) < 1:
         raise ValueError("The share must not be negative, and epochs, block and shard sizes must be positive.")
-    tokens = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
-    rows = staged(documents.select("doc_id", F.struct("source").alias("origin"), tokens.alias("size")))
+    rows = staged(_sized(documents, size))
     sized = rows.view(lambda frame: one_row_per_id(frame, "doc_id"))
     sources, budget, lightest_target = _source_targets(sized.frame, weights, share, max_epochs)
-    block_tokens = max(1, min(block_tokens, int(lightest_target / _LEAST_BLOCKS)))
+    fine_enough = max(lightest_target / _LEAST_BLOCKS, budget / (rows.rows + _SPARE_BLOCKS), 1)
+    block_tokens = min(block_tokens, int(fine_enough))
     blocks = _apportion(sources, budget, block_tokens, seed).withColumn("shard", F.expr(f"slot DIV {shard_blocks}"))
     quotas = blocks.groupBy("shard", F.col("origin.source").alias("source")).agg(
         F.count("*").alias("blocks"), F.sum("tokens").alias("tokens")
@@ -102,13 +110,47 @@ def mix_sources(
         "coalesce(taken, 0) AS taken",
         "int(coalesce(round(try_divide(taken, size)), 0)) AS copies",
     )
-    return Mixture(block_tokens, outcome, quotas, placements)
+    return Mixture(block_tokens, outcome, quotas, placements, seed, size)
 
 
 def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mix as whole rows of ``documents``, each as often as its ``copies``. Repeats keep their ``doc_id``."""
-    repeats = mixture.documents.select(F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("doc_id"))
-    return one_row_per_id(documents, "doc_id").join(repeats, "doc_id").select(*map(quoted, documents.columns))
+    """The mix as whole rows of ``documents``, each as often as its ``copies``. Repeats keep their ``doc_id``.
+
+    ``documents`` must be the table that was mixed. Of rows that share an id, the one that was counted is returned.
+
+    Texts need no shuffle by id. A source's last, unfinished epoch divides its ring into at most two arcs, whose
+    documents have equally many copies, so a row finds its copies from its own place and the ends of these arcs.
+    """
+    place = _ring_place(mixture.seed)
+    # An arc that wraps round spans the other. With the later start first, the first span to hold a place is its arc.
+    arcs = (
+        mixture.documents.where("size > 0")
+        .groupBy(F.struct("source").alias("origin"), "copies")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .groupBy("origin")
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last", "copies")), asc=False).alias("arcs"))
+    )
+    carried = {f"_{number}": F.col(quoted(name)) for number, name in enumerate(documents.columns)}
+    has_tokens = F.col("text").rlike(_WORD) if mixture.size is None else mixture.size >= 1
+    rows = one_row_per_id(_sized(documents, mixture.size, has_tokens=has_tokens, **carried), "doc_id")
+    own_arc = F.get(F.filter("arcs", lambda arc: place.between(arc["first"], arc["last"])), 0)
+    return (
+        lookup_join(rows.where("has_tokens"), staged(arcs), "origin", "inner", spread_by=["doc_id"])
+        .withColumn("repeat", F.explode(F.array_repeat(F.lit(0), own_arc["copies"])))
+        .select(*carried)
+        .toDF(*documents.columns)
+    )
+
+
+def _sized(documents: DataFrame, size: Column | None, **more: Column) -> DataFrame:
+    """``doc_id``, ``origin`` (the source in a form that joins even if it is null), ``size``, and ``more`` columns."""
+    tokens = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
+    columns = {"origin": F.struct("source"), "size": tokens, **more}
+    return documents.select("doc_id", *(column.alias(name) for name, column in columns.items()))
+
+
+def _ring_place(seed: int) -> Column:
+    return F.struct(F.xxhash64("doc_id", F.lit(seed)).alias("lot"), "doc_id")
 
 
 def _source_targets(
@@ -161,7 +203,7 @@ def _apportion(sources: Measured, budget: float, block_tokens: int, seed: int) -
 
 def _stretches(sized: Measured, max_epochs: int, block_tokens: int, seed: int) -> DataFrame:
     """Every stretch of a document that one ``block`` of its ``origin`` would hold, over all epochs."""
-    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
+    order = [_ring_place(seed)["lot"], "doc_id"]
     ring = running_totals(sized.view(lambda frame: frame.where("size > 0")), ["origin"], order, "size", _slices(sized))
     opening = F.pmod(F.xxhash64("origin", F.lit(seed)), F.ceil(F.col("total") / block_tokens)) * block_tokens
     # ``start`` is the document's place in its source's supply. What lies before the opening block comes up in the
