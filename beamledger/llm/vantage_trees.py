@@ -2,7 +2,8 @@
 
 Vectors are dealt to shards by a hash of their id, so copies and clusters never overfill one. Every block of queries
 searches every shard's tree. A task takes one block through a run of several shards, pruning each by what the ones
-before it gave, and the best of the tasks' answers are the result.
+before it gave, and the best of the tasks' answers are the result. Blocks are nearly as large as runs, which keeps the
+copies of both few, and vectors travel in single precision where that loses nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ _SLACK = 1e-9
 # The most shards in a run, and the number of runs that there are before any gets a second shard.
 _RUN_SHARDS = 16
 
+# The components of the queries that walk a tree together, which bound a search's memory.
+_VALUES_AT_ONCE = 1 << 18
+
 Neighbours = tuple[np.ndarray, np.ndarray]
 
 
@@ -121,7 +125,7 @@ def build_index(embeddings: DataFrame, shard_values: int = 1 << 19, leaf_size: i
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, factor: float = 2.0, block_values: int = 1 << 18
+    index: DataFrame, queries: DataFrame, k: int = 10, factor: float = 2.0, block_values: int = 1 << 22
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the distance, of the ``k`` nearest of every query.
 
@@ -182,28 +186,44 @@ def _packed(rows: pa.Table, part: str, **arrays: np.ndarray) -> pa.Table:
 
 
 def _tree_row(rows: pa.Table, leaf_size: int) -> pa.Table:
-    return _packed(rows, "shard", **vars(VantageTree.build(*_in_id_order(rows), leaf_size)))
+    tree = VantageTree.build(*_in_id_order(rows), leaf_size)
+    return _packed(rows, "shard", ids=tree.ids, points=_narrowed(tree.points), vantages=tree.vantages, radii=tree.radii)
 
 
 def _block_row(rows: pa.Table) -> pa.Table:
     ids, points = _in_id_order(rows)
-    return _packed(rows, "block", query_ids=ids, queries=points)
+    return _packed(rows, "block", query_ids=ids, queries=_narrowed(points))
+
+
+def _narrowed(points: np.ndarray) -> np.ndarray:
+    """The points in single precision, unless that would change one."""
+    with np.errstate(over="ignore"):
+        single = points.astype(np.float32)
+    return single if (single == points).all() else points
+
+
+def _widened(packed: bytes, count: int, dimension: int) -> np.ndarray:
+    """Points that were packed in either precision, in double precision."""
+    return np.frombuffer(packed, f"f{len(packed) // (count * dimension)}").astype(np.float64).reshape(count, dimension)
+
+
+def _stored_tree(row: dict) -> VantageTree:
+    ids, vantages = (np.frombuffer(row[name], np.int64) for name in ("ids", "vantages"))
+    return VantageTree(ids, _widened(row["points"], len(ids), row["dimension"]), vantages, np.frombuffer(row["radii"]))
 
 
 def _visit(trees: pa.Table, block: pa.Table, k: int, factor: float) -> pa.Table:
     if not (len(trees) and len(block)):
         return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-
-    def unpacked(table: pa.Table, row: int, name: str, kind: type = np.float64) -> np.ndarray:
-        return np.frombuffer(table[name][row].as_py(), kind)
-
-    dimension, known = block["dimension"][0].as_py(), None
-    query_ids, queries = unpacked(block, 0, "query_ids", np.int64), unpacked(block, 0, "queries").reshape(-1, dimension)
+    (asked,) = block.to_pylist()
+    query_ids = np.frombuffer(asked["query_ids"], np.int64)
+    queries = _widened(asked["queries"], len(query_ids), asked["dimension"])
+    groups = np.array_split(queries, min(len(queries), 1 + queries.size // _VALUES_AT_ONCE))
+    known = [None] * len(groups)
     for row in np.argsort(trees["shard"]):
-        ids, vantages = (unpacked(trees, row, name, np.int64) for name in ("ids", "vantages"))
-        points, radii = (unpacked(trees, row, name) for name in ("points", "radii"))
-        known = VantageTree(ids, points.reshape(-1, dimension), vantages, radii).search(queries, k + 1, factor, known)
-    neighbours, distances = known
+        tree = _stored_tree(*trees.slice(row, 1).to_pylist())
+        known = [tree.search(group, k + 1, factor, so_far) for group, so_far in zip(groups, known)]
+    neighbours, distances = map(np.concatenate, zip(*known))
     found = np.nonzero(np.isfinite(distances) & (neighbours != query_ids[:, None]))
     return pa.table({"query_id": query_ids[found[0]], "vec_id": neighbours[found], "score": distances[found]})
 

@@ -60,6 +60,15 @@ def test_a_greater_factor_prunes_more_and_keeps_its_bound():
     assert recalls[0] >= 0.9 > recalls[1]
 
 
+def test_a_saved_index_of_single_precision_vectors_answers_a_large_block_exactly(spark, tmp_path):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(70, 4_096)).astype(np.float32).tolist()))
+    table = spark.createDataFrame(vectors.items(), "vec_id long, embedding array<float>")
+    build_index(table, shard_values=100_000, leaf_size=4).write.parquet(f"{tmp_path}/index")
+    index = spark.read.parquet(f"{tmp_path}/index")
+    assert index.selectExpr("sum(length(points))").first()[0] == 70 * 4_096 * 4
+    assert_same_neighbours(search_index(index, table, factor=1), nearest_rows(vectors, vectors))
+
+
 def test_searching_odd_rows(spark):
     vectors = dict(enumerate([*UNUSABLE, [1.0, 0.0], [0.0, 1.0], [3.0, 0.0], [5.0]]))
     rows = [(*row, None) for row in [*vectors.items(), (6, [1.0, 0.0]), (7, [9.0, 9.0]), (None, [1.0, 0.1])]]
