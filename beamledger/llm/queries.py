@@ -1,7 +1,8 @@
 """The corpus operators with production settings, each as a function of a session and a folder of tables.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels`` (``doc_id``,
-``quality``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``).
+``quality``), ``embeddings`` (``vec_id``, ``embedding``, ``label``) and ``conversations`` (``conv_id``, ``turn``,
+``role``, ``text``).
 """
 
 from __future__ import annotations
@@ -16,8 +17,12 @@ from beamledger.llm.jaccard_join import jaccard_join
 from beamledger.llm.language_id import identify_languages, train_language_model
 from beamledger.llm.license_scan import find_licenses
 from beamledger.llm.mixing import cycling_weights, mix_sources
+from beamledger.llm.packing import pack_documents
+from beamledger.llm.prefix_trie import build_prefix_trie
 from beamledger.llm.quality import score_quality, train_text_classifier
 from beamledger.llm.secret_scan import BASE_RULES, with_secrets
+from beamledger.llm.spelling_variants import group_spelling_variants, word_occurrences
+from beamledger.llm.token_bytes import tokenize_documents
 from beamledger.llm.vantage_trees import build_index, search_index
 
 # The weights that the sources get in turn.
@@ -112,5 +117,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of six letters and five occurrences, with the far more frequent word that it may be a slip for."""
+    return group_spelling_variants(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opening of a conversation, with those who share it and what a prefix cache saves from there on."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces in which all documents fill sequences of 1,024 tokens, each with its place and a checksum."""
+    pieces = pack_documents(tokenize_documents(read_table(spark, data_dir, "documents"))).pieces
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def _held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 4 <=> 2")

@@ -1,7 +1,8 @@
 """What the corpus operators must return, computed in the plainest way."""
 
+import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -101,3 +102,85 @@ def mix_targets(sizes, weights, share=1.5, max_epochs=2):
             return capped | {source: level * weights[source] for source in open_sources}
         capped |= {source: max_epochs * sizes[source] for source in over}
     return capped
+
+
+def letter_runs(text):
+    return [run.encode().lower().decode() for run in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+
+
+def spelling_rows(occurrences, least_length=6, least_count=5, ratio=5):
+    """``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n``, by trying every edit of every word."""
+    counts = Counter(word for word in occurrences if word is not None and len(word) >= least_length)
+    counts = {word: n for word, n in counts.items() if n >= least_count}
+    letters = ["", *{letter for word in counts for letter in word}]
+
+    def near(word):
+        places = range(len(word) + 1)
+        edits = (word[:at] + letter + word[at + gone :] for at in places for letter in letters for gone in (0, 1))
+        return {edit for edit in edits if edit in counts} - {word}
+
+    neighbours, forms = {word: near(word) for word in counts}, {}
+    for word, others in neighbours.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if counts.get(best, 0) >= ratio * counts[word] else None
+
+    def root(word):
+        return word if forms[word] is None else root(forms[word])
+
+    return sorted((w, forms[w], root(w), n, len(neighbours[w]), counts.get(forms[w])) for w, n in counts.items())
+
+
+def ordered_turns(rows):
+    """The pairs of role and text of every conversation, from rows of ``conv_id``, ``turn``, ``role`` and ``text``."""
+    turns = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            turns[conv_id].append((turn is not None, turn, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(own)] for conv_id, own in turns.items()}
+
+
+def prefix_rows(conversations):
+    """The columns of ``PrefixTrie.nodes``, from the list of turns of every conversation."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children, leaves, saved = Counter(node[:-1] for node in members if node), Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1]) if node else 0
+
+    def row(node, ids):
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))
+        figures = len(ids), children[node], leaves[node], saved[node], hashlib.sha256(ends.encode()).hexdigest()
+        return ids[0], len(node), members[node[:-1]][0] if node else None, *figures
+
+    return sorted(row(node, ids) for node, ids in members.items())
+
+
+def balanced_pieces(lengths, capacity, cost, least_cut):
+    """What ``balance`` yields, by looking at every sequence for every piece."""
+    sequences = [[] for _ in range(-(-sum(lengths) // capacity))]
+    waiting, placed = [(-length, item, 0) for item, length in enumerate(lengths)], []
+
+    def room(sequence):
+        return capacity - sum(length for _, length in sequence)
+
+    def spent(sequence):
+        return sum(cost(length) for _, length in sequence)
+
+    while waiting:
+        waiting.sort()
+        negated, item, skipped = waiting.pop(0)
+        chosen = min((sequence for sequence in sequences if room(sequence) >= -negated), key=spent, default=None)
+        if chosen is None:
+            chosen = min(sequences, key=lambda sequence: (-room(sequence), spent(sequence)))
+            if room(chosen) < least_cut:
+                sequences.append(chosen := [])
+        length, offset = min(-negated, room(chosen)), capacity - room(chosen)
+        chosen.append((item, length))
+        placed.append((item, skipped, length, chosen[0][0], offset))
+        if length < -negated:
+            waiting.append((negated + length, item, skipped + length))
+    return placed
