@@ -9,6 +9,10 @@ from pyspark.sql.types import DoubleType
 
 _WORD_BITS = 64
 
+# A character takes up to one mask, and some words in the arrays that lead to it.
+_MASK_WORDS_AT_ONCE = 1 << 24
+_LEAST_WORDS = 16
+
 # Beyond this budget the edit distance costs more than the score that it is meant to spare.
 _MOST_EDITS_WORTH_TESTING = 12
 
@@ -36,42 +40,68 @@ def may_reach(key: Column | str, other_key: Column | str, threshold: int) -> Col
     return (edits > _MOST_EDITS_WORTH_TESTING) | (F.call_function("levenshtein", key, other_key, edits) >= 0)
 
 
-def common_subsequence_length(first: str, second: str) -> int:
-    """The length of the longest common subsequence, by the bit-vector method of Crochemore et al. (2001)."""
-    places: dict[str, int] = {}
-    for place, character in enumerate(first):
-        places[character] = places.get(character, 0) | 1 << place
-    unmatched = everything = (1 << len(first)) - 1
-    for character in second:
-        matches = unmatched & places.get(character, 0)
-        unmatched = ((unmatched + matches) | (unmatched - matches)) & everything
-    return len(first) - unmatched.bit_count()
+def common_lengths(keys: pa.Array, other_keys: pa.Array) -> np.ndarray:
+    """The length of the longest common subsequence of every pair, for keys of any length.
+
+    Pairs are taken together with those of about their size, in lots whose tables of bit masks stay small.
+    """
+    lengths, other_lengths = (pc.utf8_length(side).to_numpy().astype(np.int64) for side in (keys, other_keys))
+    words = -(-lengths // _WORD_BITS)
+    size_classes = np.frexp(np.maximum(lengths, other_lengths) // _WORD_BITS)[1]
+    common, filled = np.zeros(len(keys), np.int64), np.minimum(lengths, other_lengths) > 0
+    for size_class in np.unique(size_classes[filled]):
+        pairs = np.flatnonzero(filled & (size_classes == size_class))
+        lot_characters = max(_MASK_WORDS_AT_ONCE // max(words[pairs].max(), _LEAST_WORDS), 1)
+        lots = np.cumsum((lengths + other_lengths)[pairs]) // lot_characters
+        for lot in np.split(pairs, np.flatnonzero(np.diff(lots)) + 1):
+            common[lot] = _bit_parallel_lengths(_padded(keys.take(lot)), _padded(other_keys.take(lot)))
+    return common
 
 
 def _scores(keys: pa.Array, other_keys: pa.Array) -> pa.Array:
     keys, other_keys = keys.fill_null(""), other_keys.fill_null("")
-    lengths, other_lengths = (pc.utf8_length(side).to_numpy() for side in (keys, other_keys))
-    short = np.maximum(lengths, other_lengths) <= _WORD_BITS
-    common = np.zeros(len(keys))
-    common[short] = _short_common_lengths(_padded(keys.filter(short), -1), _padded(other_keys.filter(short), -2))
-    long_pairs = (side.filter(~short).to_pylist() for side in (keys, other_keys))
-    common[~short] = list(map(common_subsequence_length, *long_pairs))
-    return pa.array(200 * common / np.maximum(lengths + other_lengths, 1))
+    total = pc.add(pc.utf8_length(keys), pc.utf8_length(other_keys)).to_numpy()
+    return pa.array(200 * common_lengths(keys, other_keys) / np.maximum(total, 1))
 
 
-def _padded(keys: pa.Array, filler: int) -> np.ndarray:
-    """One row of code points per key."""
+def _padded(keys: pa.Array) -> np.ndarray:
+    """One row per key, of its code points plus 1 and then zeros."""
     lengths = pc.utf8_length(keys).to_numpy()
-    rows = np.full((len(keys), _WORD_BITS), filler, np.int32)
+    rows = np.zeros((len(keys), lengths.max()), np.int64)
     code_points = np.frombuffer("".join(keys.to_pylist()).encode("utf-32-le"), "<i4")
-    rows[np.arange(_WORD_BITS) < lengths[:, None]] = code_points
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = code_points + 1
     return rows
 
 
-def _short_common_lengths(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    """``common_subsequence_length`` for all pairs at once, with one machine word per pair."""
-    unmatched = ~np.zeros(len(firsts), np.uint64)
-    for characters in seconds.T[(seconds >= 0).any(axis=0)]:
-        matches = unmatched & np.packbits(firsts == characters[:, None], bitorder="little").view("<u8")
-        unmatched = (unmatched + matches) | (unmatched - matches)
-    return np.bitwise_count(~unmatched)
+def _bit_parallel_lengths(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The bit-vector method of Crochemore et al. (2001) for all pairs at once, over as many words as a key needs.
+
+    The addition carries from each word into the next. Word ``w`` therefore runs ``w`` characters behind the first,
+    and takes the carry of the step before, so that one step advances all words of all pairs together.
+    """
+    words = -(-firsts.shape[1] // _WORD_BITS)
+    masks, mask_rows = _match_masks(firsts, seconds, words)
+    starts = np.pad(mask_rows.T * words, ((words - 1, words - 1), (0, 0)))
+    unmatched = ~np.zeros((words, len(firsts)), np.uint64)
+    carries, own_word = np.zeros_like(unmatched), np.arange(words)[:, None]
+    for step in range(seconds.shape[1] + words - 1):
+        matches = unmatched & masks.take(starts[step : step + words][::-1] + own_word)
+        sums = unmatched + matches + carries
+        carries[1:] = (matches | unmatched & ~sums)[:-1] >> np.uint64(_WORD_BITS - 1)
+        unmatched = sums | unmatched ^ matches
+    return np.bitwise_count(~unmatched).sum(axis=0)
+
+
+def _match_masks(firsts: np.ndarray, seconds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of bits for each character of each first key, marking its places, and the row of every second character.
+
+    Row 0 is empty, and stands for padding and for characters that the first key lacks.
+    """
+    pairs, places = np.nonzero(firsts)
+    characters = pa.array(pairs << 21 | firsts[pairs, places]).dictionary_encode()
+    masks = np.zeros((len(characters.dictionary) + 1) * words, np.uint64)
+    cells = (characters.indices.to_numpy().astype(np.int64) + 1) * words + places // _WORD_BITS
+    np.add.at(masks, cells, np.uint64(1) << (places % _WORD_BITS).astype(np.uint64))
+    wanted = np.arange(len(seconds))[:, None] << 21 | seconds
+    rows = pc.index_in(wanted.ravel(), characters.dictionary).fill_null(-1).to_numpy().astype(np.int64) + 1
+    return masks, rows.reshape(seconds.shape)

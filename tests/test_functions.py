@@ -5,11 +5,12 @@ import io
 import random
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from beamledger.functions import cells, markup, names, numbers, text
-from beamledger.functions.similarity import common_subsequence_length, score
+from beamledger.functions.similarity import common_lengths, score
 from tests.brute_force import basics, evidence, ingest, registry
 from tests.brute_force import names as slow_names
 from tests.odd_tables import EM_SPACE, NO_BREAK
@@ -96,8 +97,20 @@ def test_scores(spark):
         spark, score("x", F.lit("scanditronix")), {"scanditronics": 88.0, "scanditronix": 100.0, "": 0.0, None: 0.0}
     )
     texts = jumbles("ab医𝒳 ", 400, 80)
-    for first, second in zip(texts, texts[1:]):
-        assert common_subsequence_length(first, second) == slow_names.common_length(first, second)
+    expected = list(map(slow_names.common_length, texts, texts[1:]))
+    assert list(common_lengths(pa.array(texts[:-1]), pa.array(texts[1:]))) == expected
+
+
+def test_long_keys_carry_from_word_to_word(monkeypatch):
+    monkeypatch.setattr("beamledger.functions.similarity._MASK_WORDS_AT_ONCE", 50_000)
+    rng = random.Random(0)
+    keys = ["".join(rng.choices("ab 医𝒳", k=length)) for length in (0, 1, 64, 65, 127, 128, 129, 193, 300)]
+    keys += ["a" * 192, "a" + "x" * 190 + "b", "ba"]
+    longest = "".join(rng.choices("abcdefg ", k=2_000))
+    pairs = [(one, other) for one in keys for other in keys]
+    pairs += [(longest, longest[::-1]), (longest, "ag"), ("g", longest)]
+    found = common_lengths(*map(pa.array, zip(*pairs)))
+    assert list(found) == [slow_names.common_length(*pair) for pair in pairs]
 
 
 def test_tokens_of_jumbled_cells(spark):
