@@ -55,3 +55,8 @@ def shorten(text: Column, limit: int) -> Column:
     """A text over ``limit`` characters cut back to its last space within the limit, with an ellipsis."""
     whole_words = F.regexp_replace(F.substring(text, 1, limit), r" [^ ]*+\z", "")
     return F.when(F.length(text) > limit, F.concat(whole_words, F.lit("…"))).otherwise(text)
+
+
+def quoted_name(name: str) -> str:
+    """A column's name in a form that Spark does not take apart at dots."""
+    return "`" + name.replace("`", "``") + "`"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from beamledger.functions.text import quoted_name
 from beamledger.operators.lineage import Measured, measure
 from beamledger.session import shuffle_partitions, task_rows
 
@@ -57,7 +58,7 @@ def lookup_join(
         return rows.join(lookup.frame.hint("merge"), keys, how)
     slices = F.coalesce("_slices", F.lit(1))
     salted = _with_slices(rows, keys, hot_keys, _lot(rows, spread_by)).select(
-        *rows.columns, F.pmod("_lot", slices).alias("_salt")
+        *map(quoted_name, rows.columns), F.pmod("_lot", slices).alias("_salt")
     )
     copies = _with_slices(lookup.frame, keys, hot_keys, _lot(lookup.frame, keys)).select(
         *lookup.frame.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
@@ -69,7 +70,7 @@ def _lot(rows: DataFrame, columns: Sequence[str] | None) -> Column:
     """A number that scatters rows and is the same when a task is retried, whatever order its rows come in."""
     if columns is None:
         columns = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, IntegralType))]
-    return F.xxhash64(F.spark_partition_id(), *columns)
+    return F.xxhash64(F.spark_partition_id(), *map(quoted_name, columns))
 
 
 def _with_slices(side: DataFrame, keys: list[str], hot_keys: Measured, lot: Column) -> DataFrame:

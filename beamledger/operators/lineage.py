@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
+from beamledger.functions.text import quoted_name
 from beamledger.session import broadcast_bytes, fresh_folder, shared_folder, task_bytes, task_rows
 
 _ROWS_WORTH_A_CORE = 1_000
@@ -97,7 +98,7 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def _size_expression(field: StructField) -> str:
-    column = "`" + field.name.replace("`", "``") + "`"
+    column = quoted_name(field.name)
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({column}), 0)"
     if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):

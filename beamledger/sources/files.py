@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MARKER = "_COMPLETE"
 
@@ -38,6 +40,34 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def listed_files(source: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a source, empty ones too. The list stays in the JVM."""
+    return source.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(source._jdf.inputFiles())).alias("path"))
+
+
+def change_mark(spark: SparkSession, path: str) -> list[int] | None:
+    """Numbers that change when a file is replaced, or when files in a folder come or go; None if it is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    summary = file_system.getContentSummary(location)
+    return [summary.getLength(), summary.getFileCount(), file_system.getFileStatus(location).getModificationTime()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file of the library's own."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI that names its file system."""
     file_system, location = _locate(spark, path)
@@ -81,8 +111,7 @@ class VersionedFolder:
             number = max(self.versions(), default=0) + 1
         name = f"v{number:06d}_{uuid.uuid4().hex[:8]}" + "_merged" * merged + ("" if first is None else f"_from{first}")
         write(f"{self.path}/{name}")
-        file_system, marker = _locate(self.spark, f"{self.path}/{name}/{_MARKER}")
-        file_system.create(marker).close()
+        write_text(self.spark, f"{self.path}/{name}/{_MARKER}", "")
         if self._current is not None:
             self._current = _unreplaced([*self._current.values(), name])
         return f"{self.path}/{name}"

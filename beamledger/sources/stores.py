@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +85,10 @@ class CsvStore(AppendStore):
 
 
 class UpsertStore(AppendStore):
-    """A table with one row per key: an appended row replaces the stored row with its key."""
+    """A table with one row per key: an appended row replaces the stored row with its key.
+
+    Rows are merged when they are read, which suits the sink of a stream. See ``BucketedStore`` for the opposite.
+    """
 
     def __init__(self, path: str, initial: DataFrame, keys: Sequence[str], sole_writer: bool = False) -> None:
         super().__init__(path, initial, sole_writer)
@@ -96,3 +99,16 @@ class UpsertStore(AppendStore):
 
     def _read(self, paths: list[str]) -> DataFrame:
         return first_rows(super()._read(paths), self.keys, [F.desc("_version")]).drop("_version")
+
+
+class FoldingStore(AppendStore):
+    """A table of aggregates: appended partial ones are combined with the stored ones by an associative ``fold``."""
+
+    def __init__(
+        self, path: str, initial: DataFrame, fold: Callable[[DataFrame], DataFrame], sole_writer: bool = False
+    ) -> None:
+        super().__init__(path, initial, sole_writer)
+        self.fold = fold
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.fold(super()._read(paths))

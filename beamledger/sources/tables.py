@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamledger.schemas import OPTIONAL_TABLES, TABLES
-from beamledger.sources.files import exists, size_of
+from beamledger.sources.files import change_mark, exists, size_of
 
 # Spark gives a task at least 4 MB of a file, which is seconds of work if the file is compressed text.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
@@ -34,6 +34,10 @@ class Tables:
         """A table for costly work on every row: dealt out over the cores if its files are too small to be split."""
         return spread_if_small(self[name], f"{self.folder}/{name}.parquet")
 
+    def change_marks(self, *names: str) -> list[list[int] | None]:
+        """What tells, without reading them, whether tables have been written to."""
+        return [change_mark(self.spark, f"{self.folder}/{name}.parquet") for name in names]
+
 
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:
     """A table read from ``path``, dealt out over the cores if its files are too small for Spark to split."""
