@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.beamledger.broadcastBytes"
 TASK_ROWS = "spark.beamledger.taskRows"
 TASK_BYTES = "spark.beamledger.taskBytes"
+RANGE_BYTES = "spark.beamledger.rangeBytes"
 
 # Settings that can be changed although Spark does not list them.
 _UNDECLARED_SETTINGS = ("spark.beamledger.", "spark.sql.streaming.stateStore.rocksdb.")
@@ -64,6 +65,11 @@ def task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES, str(128 * 1024 * 1024)))
 
 
+def range_bytes(spark: SparkSession) -> int:
+    """The bytes of a CSV or JSON file that are parsed as one text. Larger files are split."""
+    return int(spark.conf.get(RANGE_BYTES, str(16 * 1024 * 1024)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Caches as JSON objects and the vendor canon as sorted JSON arrays, for exchange and editing by hand.
 
-A store is cut into as many files as it needs, so that no file and no task holds more than a few megabytes.
+A store is written as many files as it needs, so that no task holds more than a few megabytes. Files from elsewhere
+may be of any size; large ones are read in parallel ranges.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamledger.operators.ranking import running_totals
-from beamledger.sources.files import exists, size_of
+from beamledger.sources.files import exists
+from beamledger.sources.json_blocks import read_json_blocks
 from beamledger.sources.tables import empty_table
 
 FILE_BYTES = 8 * 1024 * 1024
@@ -30,13 +32,15 @@ def write_caches(entries: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
 def read_caches(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that ``write_caches`` wrote; none if the folder is absent."""
-    files = _whole_files(spark, folder, "value string, cache string")
-    return _members(files.withColumn("cache_name", F.coalesce(F.url_decode("cache"), F.lit(""))))
+    # The name was encoded by ``write_caches``, then by Spark for the folder, and then as part of a URI.
+    subfolder = F.regexp_extract("path", r"/cache=(?!__HIVE_DEFAULT_PARTITION__/)([^/]*)/[^/]+$", 1)
+    cache_name = F.url_decode(F.regexp_replace(subfolder, "%25(?:25)?", "%"))
+    return _members(_texts(spark, folder, "{}").withColumn("cache_name", cache_name))
 
 
 def read_cache(spark: SparkSession, path: str, cache_name: str) -> DataFrame:
     """The entries of one cache from a JSON file or a folder of them; none if it is absent."""
-    return _members(_whole_files(spark, path, "value string").withColumn("cache_name", F.lit(cache_name)))
+    return _members(_texts(spark, path, "{}").withColumn("cache_name", F.lit(cache_name)))
 
 
 def write_canon(names: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
@@ -51,16 +55,16 @@ def write_canon(names: DataFrame, folder: str, file_bytes: int = FILE_BYTES) ->
 
 def read_canon(spark: SparkSession, path: str) -> DataFrame:
     """The names in a JSON array file or a folder of them; none if it is absent."""
-    names = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
-    return _whole_files(spark, path, "value string").select(F.explode(names).alias("canon"))
+    names = F.from_json("text", "array<string>", {"mode": "FAILFAST"})
+    return _texts(spark, path, "[]").select(F.explode(names).alias("canon"))
 
 
 def _members(files: DataFrame) -> DataFrame:
-    members = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
+    members = F.from_json("text", "map<string, string>", {"mode": "FAILFAST"})
     return files.select("cache_name", F.explode(members).alias("cache_key", "cache_value"))
 
 
-def _whole_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if exists(spark, path) and size_of(spark, path) > 0:
-        return spark.read.schema(schema).text(path, wholetext=True)
-    return empty_table(spark, schema)
+def _texts(spark: SparkSession, path: str, brackets: str) -> DataFrame:
+    if exists(spark, path):
+        return read_json_blocks(spark, [path], brackets)
+    return empty_table(spark, "path string, text string")
