@@ -21,7 +21,8 @@ _QUESTIONS = {
     ),
     "vendor": (
         "A registry of medical cyclotrons gives the text below as a machine's manufacturer. If it is a company "
-        "in the canon, reply with that canon name exactly. If not, reply with NEW: and the company's name.\n\n"
+        "among the canon names offered, reply with exactly that one name and nothing else. If not, reply with NEW: "
+        "and the company's name.\n\n"
     ),
 }
 

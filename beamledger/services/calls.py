@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.operators.lineage import measure
+from beamledger.operators.lineage import Measured, measure, write_through
 from beamledger.schemas import TABLES
 from beamledger.sources.stores import AppendStore
 from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 
-SERVICE_NAMES = ("geocoder", "country", "vendor", "blurb", "search", "page")
+SERVICE_NAMES = ("geocoder", "country", "vendor", "vendor_page", "blurb", "search", "page")
 
 _ATTEMPTS = "request string, http_status int, body string, replied_at timestamp"
 _ARROW_ATTEMPTS = pa.schema(
@@ -28,7 +28,8 @@ _ARROW_ATTEMPTS = pa.schema(
 )
 _ATTEMPTS_PER_BATCH = 200
 _TOO_MANY_REQUESTS = 429
-_IDS_PER_WAVE = 1 << 43
+_TASKS_PER_WAVE = 1 << 10
+_IDS_PER_WAVE = _TASKS_PER_WAVE << 33
 
 
 class Reply(NamedTuple):
@@ -85,27 +86,41 @@ class CallJournal:
             F.expr("if(min(http_status) < 400, 'answered', 'failed') AS outcome"),
         )
 
+    def pending(self, service: str, requests: DataFrame, retry_failed: bool = False) -> Measured:
+        """The requests that are not in the journal, or with ``retry_failed`` have only failed so far."""
+        done = self.attempts(service).where("http_status < 400" if retry_failed else "true")
+        return measure(requests.join(done, "request", "anti"))
+
+    def log(self, service: str, attempts: DataFrame) -> None:
+        """Add attempts, given as ``request``, ``http_status``, ``body`` and ``replied_at``."""
+        number = max(self.stores[service].folder.versions(), default=0) + 1
+        reply_id = F.monotonically_increasing_id() + number * _IDS_PER_WAVE
+        numbered = attempts.coalesce(_TASKS_PER_WAVE).withColumns({"service": F.lit(service), "reply_id": reply_id})
+        self.stores[service].append(numbered, number)
+
     def work_off(
-        self, service: str, requests: DataFrame, client: Client, policy: CallPolicy, retry_failed: bool = False
+        self,
+        service: str,
+        requests: DataFrame,
+        client: Client,
+        policy: CallPolicy,
+        retry_failed: bool = False,
+        prepare: Callable[[DataFrame], DataFrame] = lambda wave: wave,
     ) -> DataFrame:
-        """Call the service for each distinct ``request`` that is not in the journal, and return ``attempts``.
+        """Call the service for each distinct ``request`` that is ``pending``, and return ``attempts``.
 
-        With ``retry_failed``, requests that have only failed so far are called again as well. A task that is
-        lost repeats its calls, but every attempt is logged once.
+        ``prepare`` may add what is too bulky to keep for all requests, wave by wave. A task that is lost repeats its
+        calls, but every attempt is logged once.
         """
-        done = self.attempts(service).where("http_status < 400" if retry_failed else "true")
-        pending = measure(requests.join(done, "request", "anti"))
+        pending = self.pending(service, requests, retry_failed)
         waves = -(-pending.rows // policy.requests_per_wave)
-        store = self.stores[service]
-        for number, wave in enumerate(range(waves), start=max(store.folder.versions(), default=0) + 1):
-            attempts = (
-                pending.frame.where(F.pmod(F.xxhash64("request"), waves) == wave)
-                .repartition(policy.connections, "request")
-                .mapInArrow(partial(_call_all, client=client, policy=policy), _ATTEMPTS)
-                .withColumn("service", F.lit(service))
-                .withColumn("reply_id", F.monotonically_increasing_id() + number * _IDS_PER_WAVE)
-            )
-            store.append(attempts, number)
+        dealt = pending.frame.withColumn("_wave", F.pmod(F.xxhash64("request"), F.lit(max(waves, 1))))
+        if waves > 1:
+            # Once they are stored in order, a wave reads little more than its own requests.
+            dealt = write_through(dealt.orderBy("_wave"))
+        for wave in range(waves):
+            due = prepare(dealt.where(F.col("_wave") == wave).drop("_wave")).repartition(policy.connections, "request")
+            self.log(service, due.mapInArrow(partial(_call_all, client=client, policy=policy), _ATTEMPTS))
         return self.attempts(service)
 
 

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import measure
 from beamledger.plans.replies import succeeded
 from beamledger.services import http_clients
-from beamledger.services.calls import CallJournal, CallPolicy, Client, Reply
+from beamledger.services.calls import CallJournal, CallPolicy, Client
+from beamledger.services.knockout import Knockout
 from beamledger.services.recorded import RecordedServices
-from beamledger.sources import json_stores
 from beamledger.sources.workspace import Workspace
 
 _CLIENTS = {
@@ -28,14 +26,15 @@ _CLIENTS = {
 _SEARCH_BODY = "organic array<struct<title: string, link: string, snippet: string, position: int>>"
 _ORGANIC = "array<struct<title: string, link: string, snippet: string, pos: int>>"
 
-# The greatest measured size of a canon that is spelled out in every prompt.
-PROMPT_CANON_BYTES = 400_000
+# The code points of canon names in one prompt: some thousand names, which any current model reads at once.
+LIVE_PAGE_SIZE = 100_000
 
 
 class LiveServices:
     """Calls each service through its client and logs every attempt, so that a logged request is not made again.
 
-    A service without a client is not called and answers only with what the journal already holds.
+    A service without a client is not called and answers only with what the journal already holds. The resolver is
+    offered the canon in pages of ``page_size``. With ``retry_failed``, requests that have only failed are made again.
     """
 
     def __init__(
@@ -44,10 +43,11 @@ class LiveServices:
         clients: Mapping[str, Client],
         policies: Mapping[str, CallPolicy] | None = None,
         earlier: DataFrame | None = None,
-        prompt_canon_bytes: int = PROMPT_CANON_BYTES,
+        page_size: int = LIVE_PAGE_SIZE,
+        retry_failed: bool = False,
     ) -> None:
-        self.workspace = workspace
-        self.prompt_canon_bytes = prompt_canon_bytes
+        self.page_size = page_size
+        self.retry_failed = retry_failed
         self.journal = CallJournal(workspace, earlier)
         self.clients = clients
         self.policies = policies or {}
@@ -56,18 +56,22 @@ class LiveServices:
     def from_settings(cls, workspace: Workspace, settings: Mapping[str, Mapping]) -> LiveServices:
         """Services from ``{service: {"client": client arguments, "policy": CallPolicy arguments}}``.
 
-        Requests with a successful recorded reply among the input tables are not made again.
+        'vendor' may also set a ``page_size``. Requests with a successful recorded reply among the input tables are not
+        made again.
         """
         clients = {name: _CLIENTS[name](**entry.get("client", {})) for name, entry in settings.items()}
         policies = {name: CallPolicy(**entry.get("policy", {})) for name, entry in settings.items()}
-        return cls(workspace, clients, policies, RecordedServices(workspace.tables).attempts().where(succeeded("body")))
+        recorded = RecordedServices(workspace.tables).attempts().where(succeeded("body"))
+        return cls(workspace, clients, policies, recorded, settings.get("vendor", {}).get("page_size", LIVE_PAGE_SIZE))
 
     def ask(self, service: str, requests: DataFrame, choices: DataFrame | None = None) -> DataFrame:
         """Call any service for the requests that it has not had yet, and return all its attempts."""
         if service not in self.clients:
             return self.journal.attempts(service)
-        client = self.clients[service] if choices is None else self._offering(choices, self.clients[service])
-        return self.journal.work_off(service, requests, client, self.policies.get(service, CallPolicy()))
+        client, policy = self.clients[service], self.policies.get(service, CallPolicy())
+        if choices is not None:
+            return Knockout(self.journal, client, policy, self.page_size).work_off(requests, choices, self.retry_failed)
+        return self.journal.work_off(service, requests, client, policy, self.retry_failed)
 
     def search(self, requests: DataFrame) -> DataFrame:
         """Web searches, with the result lists read from the reply bodies."""
@@ -81,21 +85,3 @@ class LiveServices:
         return attempts.selectExpr(
             "reply_id AS fetch_id", "request AS url", "http_status", "body AS html", "replied_at AS fetched_at"
         )
-
-    def _offering(self, canon: DataFrame, client: Client) -> Client:
-        """The client with the whole canon added to each prompt, in the task, so that no request row carries it.
-
-        A canon too large for a prompt is saved as sorted JSON. The prompt then names its folder, and so does the
-        request's ``canon_folder``, for a client that looks names up there.
-        """
-        names = measure(canon.select("canon"))
-        if names.size <= self.prompt_canon_bytes:
-            folder, offer = None, "\n\nThe canon:\n" + "\n".join(sorted(row.canon for row in names.frame.collect()))
-        else:
-            folder = self.workspace.output("offered_canon").publish(partial(json_stores.write_canon, names.frame))
-            offer = f"\n\nThe canon is the sorted list of names in the JSON files at {folder}"
-
-        def offered(row: dict, timeout_seconds: float) -> Reply:
-            return client({**row, "prompt": row["prompt"] + offer, "canon_folder": folder}, timeout_seconds)
-
-        return offered

@@ -133,19 +133,17 @@ def test_a_report_runs_on_live_services(workspace):
     assert not report.clean.where("manufacturer = 'Live Works'").isEmpty()
 
 
-@pytest.mark.parametrize("prompt_canon_bytes", [1_000_000, 0])
-def test_the_resolver_can_choose_from_the_whole_canon(workspace, odd, prompt_canon_bytes):
-    def client(row, timeout_seconds):
-        if row["canon_folder"] is None:
-            return Reply(400, json.dumps(row["prompt"].partition("The canon:\n")[2].split("\n")))
-        assert row["prompt"].endswith(row["canon_folder"])
-        files = sorted(Path(row["canon_folder"]).glob("part-*"))
-        return Reply(400, json.dumps([name for file in files for name in json.loads(file.read_bytes())]))
-
-    services = LiveServices(workspace, {"vendor": client}, {"vendor": HURRIED}, prompt_canon_bytes=prompt_canon_bytes)
+@pytest.mark.parametrize("page_size", [1_000_000, 80])
+def test_the_resolver_can_choose_from_the_whole_canon(workspace, odd, page_size):
+    echo = {"vendor": lambda row, _: Reply(400, row["prompt"])}
+    services = LiveServices(workspace, echo, {"vendor": HURRIED}, page_size=page_size)
     cleaner_of(workspace, services).resolve_vendors(label_counts(workspace.tables["registry_raw"]))
-    (offered,) = {row.body for row in services.journal.attempts("vendor").collect()}
-    assert json.loads(offered) == sorted(set(names.representatives(odd).values()))
+    offered = {}
+    for attempt in services.journal.attempts("vendor_page").collect():
+        question, _, options = attempt.body.partition("\n\nThe canon:\n- ")
+        offered.setdefault(question, []).extend(options.split("\n- "))
+    assert len(offered) == len({row["lookup"] for row in names.vendor_resolve(odd) if row["method"] == "raw"})
+    assert all(sorted(listed) == sorted(set(names.representatives(odd).values())) for listed in offered.values())
 
 
 def test_json_that_repeats_a_member_name_is_well_formed(spark):
