@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.markup import json_object
 from beamledger.functions.text import SPACE, shorten, strip
+from beamledger.plans.editions import edition
 from beamledger.plans.evidence import EVIDENCE_LISTS
-from beamledger.plans.sites import SITE
+from beamledger.plans.sites import SITE, site_of
 
 DEFAULT_WRITER = "writer-1"
 BLURB_CHARACTERS = 1_800
@@ -36,18 +37,19 @@ def with_stored_blurb(sites: DataFrame, store: DataFrame, writer: str, web_evide
 
 def with_facts(sites: DataFrame, evidence: DataFrame | None = None) -> DataFrame:
     """Add ``facts``, all that is known of a site as one JSON object, and its evidence lists if there are any."""
+    site, known = site_of(sites), sites.drop("crawl_no").columns
     if evidence is None:
-        return sites.withColumn("facts", json_object(*sites.columns))
-    facts = json_object(*sites.columns, F.struct(*EVIDENCE_LISTS).alias("web_evidence"))
-    return sites.join(evidence.select(*SITE, *EVIDENCE_LISTS), SITE).withColumn("facts", facts)
+        return sites.withColumn("facts", json_object(*known))
+    facts = json_object(*known, F.struct(*EVIDENCE_LISTS).alias("web_evidence"))
+    return sites.join(evidence.select(*site, *EVIDENCE_LISTS), site).withColumn("facts", facts)
 
 
 def writer_requests(sites: DataFrame) -> DataFrame:
-    """One ``request`` with its ``prompt`` per blurb key that has no stored description."""
+    """One ``request`` with its ``prompt`` per blurb key that has no stored description, from its first crawl."""
     return (
         sites.where("stored_blurb IS NULL")
         .groupBy(F.col("blurb_key").alias("request"))
-        .agg(F.concat(F.lit(_BRIEF), F.min("facts")).alias("prompt"))
+        .agg(F.concat(F.lit(_BRIEF), F.min(F.struct(*edition(sites, "facts")))["facts"]).alias("prompt"))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.markup import html_escaped
 from beamledger.operators.ranking import first_rows, ranked
+from beamledger.plans.editions import edition
 from beamledger.plans.evidence import SOURCE_LINE
 from beamledger.plans.report import FIGURES, PLURALS, summary_text, two_columns
 
@@ -30,12 +31,13 @@ _WORLD_TABLES = {
 def report_pages(
     world: DataFrame, sections: DataFrame, overview: DataFrame | None = None, pictures: DataFrame | None = None
 ) -> DataFrame:
-    """``page_no``, ``title`` and ``html`` of every page; the pages in order make one document.
+    """``page_no``, ``title`` and ``html`` of every page; in order they make one document, or one per crawl.
 
     Countries come in the order of their requests, or else of their names. With an ``overview`` their pages
     describe the top site, and with ``pictures`` they show the map.
     """
-    page = [name for name in ("request_no", "scope") if name in sections.columns]
+    by, order = edition(sections), [name for name in ("request_no", "scope") if name in sections.columns]
+    page = [*by, *order]
     tables = [
         _table(dimension, f"Top {plural}", [dimension.capitalize(), "Machines"], "rank", ["item", "machines"])
         for dimension, plural in PLURALS.items()
@@ -44,16 +46,16 @@ def report_pages(
     countries = sections.groupBy(*page).agg(F.concat(*tables).alias("tables"), *figures)
     parts = [_tag("h1", html_escaped("scope")), _tag("p", summary_text()), F.col("tables")]
     if overview is not None:
-        extras = overview if pictures is None else overview.join(pictures, "country", "left")
+        extras = overview if pictures is None else overview.join(pictures, [*by, "country"], "left")
         # A requested country is found ignoring case; of several spellings, the largest gives map and top site.
         key = F.lower if "request_no" in page else F.col
-        extras = first_rows(extras.withColumn("key", key("country")), ["key"], [F.desc("machines"), "country"])
-        countries = countries.withColumn("key", key("scope")).join(extras.drop("machines"), "key", "left")
+        extras = first_rows(extras.withColumn("key", key("country")), [*by, "key"], [F.desc("machines"), "country"])
+        countries = countries.withColumn("key", key("scope")).join(extras.drop("machines"), [*by, "key"], "left")
         parts += [*([] if pictures is None else [F.col("svg")]), *_top_site()]
     # Only the keys are ranked; the pages themselves, with their pictures, stay spread over the tasks.
-    numbers = ranked(sections.select(*page).distinct(), [], page)
+    numbers = ranked(sections.select(*page).distinct(), by, order)
     html = _tag("section", F.concat_ws("", *parts))
-    return _world_page(world).union(countries.join(numbers, page).select(F.col("rank") + 1, "scope", html))
+    return _world_page(world).union(countries.join(numbers, page).select(*by, F.col("rank") + 1, "scope", html))
 
 
 def _world_page(world: DataFrame) -> DataFrame:
@@ -62,7 +64,8 @@ def _world_page(world: DataFrame) -> DataFrame:
         columns = [f"{side}_{column}" for side in ("left", "right") for column in shown]
         tables.append(_table(section, heading, [*shown.values()] * 2, "line_no", columns))
     html = F.concat(F.lit(_HEAD), _tag("section", F.concat(_tag("h1", F.lit(TITLE)), *tables)))
-    return two_columns(world).agg(F.expr("1L AS page_no"), F.lit(TITLE).alias("title"), html.alias("html"))
+    lines = two_columns(world).groupBy(*edition(world))
+    return lines.agg(F.expr("1L AS page_no"), F.lit(TITLE).alias("title"), html.alias("html"))
 
 
 def _table(section: str, heading: str, headers: list[str], order: str, columns: list[str]) -> Column:

@@ -13,7 +13,7 @@ from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import computed_once
 from beamledger.operators.ranking import first_rows
 from beamledger.plans.replies import succeeded
-from beamledger.plans.sites import SITE
+from beamledger.plans.sites import site_of
 
 # What is searched for beside a site's name, in the order in which results are used.
 TOPICS = ("radiopharmacy", "cyclotron", "PET radiopharmaceuticals")
@@ -59,29 +59,30 @@ def with_search_terms(sites: DataFrame) -> DataFrame:
 
 def search_queries(sites: DataFrame) -> DataFrame:
     """One row per site and topic, with ``query_no``, ``site_key`` and ``query_text``."""
-    listed = with_search_terms(sites).select(*SITE, "site_key", F.posexplode("queries").alias("place", "query_text"))
-    return listed.selectExpr(*SITE, "place + 1 AS query_no", "site_key", "query_text")
+    listed = with_search_terms(sites).select("*", F.posexplode("queries").alias("place", "query_text"))
+    return listed.selectExpr(*site_of(sites), "place + 1 AS query_no", "site_key", "query_text")
 
 
 def site_links(queries: DataFrame, searches: DataFrame, k: int = LINKS_PER_SITE) -> DataFrame:
     """Each site's first ``k`` distinct links, with ``rank``, from the newest successful search per query."""
+    site = site_of(queries)
     newest = first_rows(searches.where(succeeded()), ["query_text"], [F.desc("searched_at"), F.desc("search_id")])
     results = (
         queries.join(newest.select("query_text", F.slice("organic", 1, k).alias("organic")), "query_text")
-        .select(*SITE, "query_no", F.posexplode("organic").alias("place", "result"))
+        .select(*site, "query_no", F.posexplode("organic").alias("place", "result"))
         .where("result.link != ''")
     )
     # A site has at most k results per topic, so this list is short.
-    lined_up = results.groupBy(*SITE).agg(F.expr("sort_array(collect_list(struct(query_no, place, result))) AS found"))
+    lined_up = results.groupBy(*site).agg(F.expr("sort_array(collect_list(struct(query_no, place, result))) AS found"))
     first_mentions = "filter(found, (entry, i) -> array_position(found.result.link, entry.result.link) = i + 1)"
-    return lined_up.selectExpr(*SITE, f"posexplode(slice({first_mentions}, 1, {k})) AS (place, entry)").selectExpr(
-        *SITE, "place + 1 AS rank", "entry.query_no", "entry.result.link", "entry.result.title", "entry.result.snippet"
+    return lined_up.selectExpr(*site, f"posexplode(slice({first_mentions}, 1, {k})) AS (place, entry)").selectExpr(
+        *site, "place + 1 AS rank", "entry.query_no", "entry.result.link", "entry.result.title", "entry.result.snippet"
     )
 
 
 def leading_links(links: DataFrame, pages: int = PAGES_PER_SITE) -> DataFrame:
     """The ``url`` and ``rank`` of the links whose pages are worth reading."""
-    return links.where(F.col("rank") <= pages).selectExpr(*SITE, "rank", "link AS url")
+    return links.where(F.col("rank") <= pages).selectExpr(*site_of(links), "rank", "link AS url")
 
 
 def page_texts(fetches: DataFrame, characters: int = PAGE_CHARACTERS) -> DataFrame:
@@ -97,7 +98,7 @@ def linked_texts(wanted: DataFrame, fetches: DataFrame, characters: int = PAGE_C
     newest = first_rows(page_texts(fetches, characters), ["url"], [F.desc("fetched_at"), F.desc("fetch_id")])
     # A page is converted once, however many sites link to it.
     texts = lookup_join(wanted, newest.select("url", "fetch_id", "text"), "url", "inner")
-    return texts.select(*SITE, "rank", "fetch_id", "url", "text")
+    return texts.select(*site_of(wanted), "rank", "fetch_id", "url", "text")
 
 
 def missing_pages(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -130,17 +131,17 @@ def with_stored_evidence(sites: DataFrame, store: DataFrame) -> DataFrame:
             F.from_json("entry.page_texts", _PAGES).alias("pages"),
         )
     )
-    keyed = with_search_terms(sites).select(*SITE, "top_city", "site_key")
+    keyed = with_search_terms(sites).select(*site_of(sites), "top_city", "site_key")
     return keyed.join(stored, "site_key", "left").fillna({"origin": "fresh"})
 
 
 def with_fresh_evidence(sites: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
     """Fill the ``results`` and ``pages`` that ``with_stored_evidence`` left null, with empty lists at worst."""
-    in_rank_order = "sort_array(collect_list(struct(rank, struct({}) AS entry))).entry"
-    results = links.groupBy(*SITE).agg(F.expr(in_rank_order.format("title, link, snippet, rank AS pos")).alias("found"))
-    pages = texts.groupBy(*SITE).agg(F.expr(in_rank_order.format("url, text")).alias("read"))
+    site, in_rank_order = site_of(sites), "sort_array(collect_list(struct(rank, struct({}) AS entry))).entry"
+    results = links.groupBy(*site).agg(F.expr(in_rank_order.format("title, link, snippet, rank AS pos")).alias("found"))
+    pages = texts.groupBy(*site).agg(F.expr(in_rank_order.format("url, text")).alias("read"))
     return (
-        sites.join(results.join(pages, SITE, "left"), SITE, "left")
+        sites.join(results.join(pages, site, "left"), site, "left")
         .withColumns(
             {"results": F.coalesce("results", "found", F.array()), "pages": F.coalesce("pages", "read", F.array())}
         )
@@ -159,7 +160,7 @@ def store_entries(evidence: DataFrame) -> DataFrame:
 def evidence_lists(evidence: DataFrame) -> DataFrame:
     """Each site's evidence as four lists of texts."""
     return evidence.selectExpr(
-        *SITE,
+        *site_of(evidence),
         "site_key",
         "origin",
         "results.title AS titles",
@@ -171,7 +172,7 @@ def evidence_lists(evidence: DataFrame) -> DataFrame:
 
 def source_lines(lists: DataFrame, k: int = PRINTED_SOURCES) -> DataFrame:
     """The first ``k`` links of each site in ``evidence_lists``, with the ``line`` that the report prints."""
-    return lists.selectExpr(*SITE, "titles", f"posexplode(slice(links, 1, {k})) AS (place, link)").selectExpr(
+    return lists.selectExpr("*", f"posexplode(slice(links, 1, {k})) AS (place, link)").selectExpr(
         "country",
         "place + 1 AS source_no",
         "facility",

@@ -6,13 +6,16 @@ padding and case. Under each key only the first row ever written counts, even if
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamledger.functions.text import fold, strip
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import Measured
+from beamledger.operators.lineage import Measured, write_through
 from beamledger.operators.ranking import first_rows, ranked
+from beamledger.plans.editions import edition
 from beamledger.plans.profiles import country_codes, tally
 
 # The two ways to look a city up, in the order they are tried, with the column that stands for the country.
@@ -24,39 +27,76 @@ _USABLE = "lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(
 
 def place_tallies(clean: DataFrame) -> Measured:
     """The registry's cities and country codes, counted in one pass."""
-    return tally(clean, ["city", "code"])
+    return tally(clean, ["city", "code"], edition(clean, "country"))
 
 
 def cached_points(places: Measured, cache: DataFrame) -> DataFrame:
-    """Every city with ``lat``, ``lon`` and ``matched_by`` from the cache; ``known`` also counts stored misses."""
+    """Every city with ``lat``, ``lon`` and ``matched_by`` from the cache; ``known`` also counts stored misses.
+
+    A cache row with a ``crawl_no`` was added for that crawl, and counts only for later ones.
+    """
+    place = edition(places.frame, "country")
     cities = places.frame.where("dimension = 'city' AND country IS NOT NULL").selectExpr(
-        "country", "item AS city", "machines"
+        *place, "item AS city", "machines"
     )
-    found = lookup_join(cities, country_codes(places), "country").withColumn("city_key", fold("city"))
-    reachable = _reachable_entries(cache)
+    found = lookup_join(cities, country_codes(places), place).withColumn("city_key", fold("city"))
+    reachable = _reachable_entries(cache).withColumnRenamed("crawl_no", "added_for")
     for kind, country in _KEYS.items():
-        entries = reachable.where(F.col("kind") == kind).selectExpr(
-            "country_key", "city_key", f"struct(lat, lon, kind AS matched_by) AS by_{kind}"
-        )
+        entry = F.expr(f"struct(lat, lon, kind AS matched_by{', added_for' if edition(cache) else ''}) AS by_{kind}")
+        entries = reachable.where(F.col("kind") == kind).select("country_key", "city_key", entry)
         found = found.withColumn("country_key", fold(country)).join(entries, ["country_key", "city_key"], "left")
+        if edition(cache):
+            found = found.withColumn(f"by_{kind}", F.expr(f"if(by_{kind}.added_for >= crawl_no, NULL, by_{kind})"))
     usable = "if({0}.lat IS NULL OR {0}.lon IS NULL OR isnan({0}.lat) OR isnan({0}.lon), NULL, {0})"
     point = f"coalesce({usable.format('by_iso3')}, {usable.format('by_name')})"
-    return found.withColumn("point", F.expr(point)).selectExpr(
-        "country", "city", "country_iso3", "machines", "point.*", "coalesce(by_iso3, by_name) IS NOT NULL AS known"
+    return found.withColumn("point", F.expr(point).dropFields("added_for")).selectExpr(
+        *place, "city", "country_iso3", "machines", "point.*", "coalesce(by_iso3, by_name) IS NOT NULL AS known"
     )
 
 
 def worklist(points: DataFrame) -> DataFrame:
     """The cities that the cache has never heard of, once per spelling ignoring case, with two query texts."""
     return (
-        points.where(~F.col("known") & (strip("country") != ""))
-        .groupBy(F.lower("country"), F.lower("city"))
+        _unknown(points)
+        .groupBy(*_spelling(points))
         .agg(F.min(F.struct("country", "city", "country_iso3")).alias("first"), F.sum("machines").alias("machines"))
-        .select("first.*", "machines")
+        .select(*edition(points), "first.*", "machines")
         .selectExpr("*", *_QUERIES)
     )
 
 
+def successive_worklist(points: DataFrame) -> DataFrame:
+    """The ``worklist`` of every crawl, as if the crawls were geocoded in turn, each adding to the cache.
+
+    A city is asked for in the first crawl that holds it, which a minimum under each of its two keys tells. That
+    settles all cities at once, unless one shares a key with an earlier city that may itself be spared through its
+    other key. Only those take another pass.
+    """
+
+    def earliest(crawl_no: Column) -> Column:
+        code = F.nullif(fold("country_iso3"), F.lit(""))
+        by_code = Window.partitionBy(fold("city"), code, F.when(code.isNull(), fold("country")))
+        by_name = Window.partitionBy(fold("city"), fold("country"))
+        return F.least(F.min(crawl_no).over(by_code), F.min(crawl_no).over(by_name), "crawl_no")
+
+    pending, spelling, asked = _unknown(points), Window.partitionBy(*_spelling(points)), []
+    while not asked or not pending.isEmpty():
+        judged = write_through(
+            pending.withColumn("first", earliest(F.col("crawl_no")) == F.col("crawl_no"))
+            .withColumn("sure", F.bool_and("first").over(spelling))
+            .withColumn("leads", F.struct("country", "city") == F.min(F.struct("country", "city")).over(spelling))
+            .withColumn("spared", earliest(F.expr("if(sure AND leads, crawl_no, NULL)")) < F.col("crawl_no"))
+        )
+        asked.append(judged.where("sure"))
+        pending = judged.where("NOT sure AND NOT spared")
+    return worklist(reduce(DataFrame.union, asked))
+
+
+def with_name_key(places: DataFrame) -> DataFrame:
+    """Add ``name_key``, which is equal for the rows that the cache files under one country name and city."""
+    return places.withColumn("name_key", F.struct(fold("country").alias("country"), fold("city").alias("city")))
+
+
 def with_hit(cities: DataFrame, outcomes: DataFrame, query: str, name: str) -> DataFrame:
     """Add the struct ``name``: the geocoder's hit for the text in the column ``query``, or null."""
     hits = outcomes.where("outcome = 'hit'").selectExpr("request", f"struct(lat, lon, display_name) AS {name}")
@@ -70,19 +110,20 @@ def last_entry_seq(cache: DataFrame) -> int:
 
 def new_entries(geocoded: DataFrame, cache: DataFrame) -> DataFrame:
     """Cache rows for work list rows with a ``hit``, null for a miss, numbered on in the order of their names."""
-    numbered = ranked(geocoded, [], ["country", "city"]).withColumn("entry_seq", F.col("rank") + last_entry_seq(cache))
-    return numbered.fillna("", "country_iso3").select("entry_seq", "country_iso3", "country", "city", "hit.*")
+    numbered = ranked(geocoded, [], edition(geocoded, "country", "city"))
+    entry_seq = (F.col("rank") + last_entry_seq(cache)).alias("entry_seq")
+    return numbered.fillna("", "country_iso3").select(entry_seq, "country_iso3", "country", "city", "hit.*")
 
 
 def located_cities(points: DataFrame, added: DataFrame) -> DataFrame:
     """Every city with its coordinates and their ``origin``: cache, service, new_miss or stored_miss."""
-    keys = ["lower(country) AS country_key", "lower(city) AS city_key"]
+    by, keys = edition(points), ["lower(country) AS country_key", "lower(city) AS city_key"]
     origin = """CASE WHEN lat IS NOT NULL THEN 'cache' WHEN fresh.lat IS NOT NULL THEN 'service'
         WHEN fresh IS NOT NULL THEN 'new_miss' ELSE 'stored_miss' END AS origin"""
     return (
         points.selectExpr("*", *keys)
-        .join(added.selectExpr(*keys, "struct(lat, lon) AS fresh"), ["country_key", "city_key"], "left")
-        .selectExpr("country", "city", "coalesce(lat, fresh.lat) AS lat", "coalesce(lon, fresh.lon) AS lon", origin)
+        .join(added.selectExpr(*by, *keys, "struct(lat, lon) AS fresh"), [*by, "country_key", "city_key"], "left")
+        .selectExpr(*by, "country", "city", *(f"coalesce({x}, fresh.{x}) AS {x}" for x in ("lat", "lon")), origin)
     )
 
 
@@ -137,6 +178,14 @@ def repaired_cache(cache: DataFrame, reviewed: DataFrame) -> DataFrame:
     return cache.join(obsolete.select("entry_seq"), "entry_seq", "anti").unionByName(appended)
 
 
+def _unknown(points: DataFrame) -> DataFrame:
+    return points.where(~F.col("known") & (strip("country") != ""))
+
+
+def _spelling(points: DataFrame) -> list[Column | str]:
+    return [*edition(points), F.lower("country"), F.lower("city")]
+
+
 def _keyed(places: DataFrame) -> DataFrame:
     """Every row once for each of the two keys that it has."""
     keys = [F.struct(F.lit(kind).alias("kind"), fold(country).alias("country_key")) for kind, country in _KEYS.items()]
@@ -145,4 +194,4 @@ def _keyed(places: DataFrame) -> DataFrame:
 
 
 def _reachable_entries(cache: DataFrame) -> DataFrame:
-    return first_rows(_keyed(cache), _KEY, ["entry_seq"])
+    return first_rows(_keyed(cache), _KEY, edition(cache, "entry_seq"))

@@ -10,6 +10,7 @@ from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import materialize, measure
 from beamledger.operators.polygons import bounding_boxes, cells_in_shapes, points_in_shapes
 from beamledger.operators.ranking import exact_quantiles
+from beamledger.plans.editions import edition
 
 # The percentiles of density at which a map's colour scale starts and ends.
 COLOUR_FRACTIONS = {"colour_low": 0.10, "colour_high": 0.99}
@@ -26,7 +27,7 @@ def match_boundaries(countries: DataFrame, shapes: DataFrame) -> DataFrame:
         found = lookup_join(found, labelled.bound(candidates, wider_by=labelled.widest), key)
     return (
         found.withColumn("boundary", F.coalesce("by_iso3", "by_name"))
-        .select("country", "country_iso3", "boundary.*")
+        .select(*edition(countries, "country"), "country_iso3", "boundary.*")
         .fillna({"shapes": 0})
     )
 
@@ -85,8 +86,9 @@ def misplaced_points(points: DataFrame, boundaries: DataFrame, shapes: DataFrame
 
 def mapped_countries(cities: DataFrame, boundaries: DataFrame) -> DataFrame:
     """The countries that get a map because they have located cities, with ``points`` and ``shape_id``."""
-    counts = cities.where("lat IS NOT NULL").groupBy("country").agg(F.count("*").alias("points"))
-    return counts.join(boundaries.select("country", "shape_id"), "country")
+    country = edition(cities, "country")
+    counts = cities.where("lat IS NOT NULL").groupBy(*country).agg(F.count("*").alias("points"))
+    return counts.join(boundaries.select(*country, "shape_id"), country)
 
 
 def map_frames(countries: DataFrame, shapes: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def map_frames(countries: DataFrame, shapes: DataFrame, bounds: DataFrame) -> Da
     by_shape = bounding_boxes(shapes).join(bounds, "shape_id", "left")
     return (
         lookup_join(countries, by_shape, "shape_id")
-        .select("country", "points", "shape_id", "west", "east", "south", "north", "cells", *COLOUR_FRACTIONS)
+        .select(*countries.columns, "west", "east", "south", "north", "cells", *COLOUR_FRACTIONS)
         .fillna({"cells": 0})
     )
 

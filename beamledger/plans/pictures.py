@@ -13,6 +13,7 @@ from beamledger.functions.markup import html_escaped
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import measure
 from beamledger.operators.polygons import COMPLETE_VERTICES, with_cell_centres
+from beamledger.plans.editions import edition
 from beamledger.plans.maps import map_title
 
 GRID = 120
@@ -32,24 +33,22 @@ def map_pictures(frames: DataFrame, cells: DataFrame, points: DataFrame, boundar
     Shading is logarithmic in mean density between the colour bounds. The view is framed on the boundary, or on the
     cities if there is none. A city beyond the view, which as a rule has wrong coordinates, is counted but not drawn.
     """
-    views = measure(_views(frames, points))
+    country, views = edition(frames, "country"), measure(_views(frames, points))
+    # The shading depends on the shape alone, so it is drawn once however many countries and crawls show it.
+    shape_views = views.frame.where("shape_id IS NOT NULL").drop(*country, "map_title").distinct()
     pixels = (
-        _on_grid(lookup_join(with_cell_centres(cells), views, "shape_id", "inner"))
-        .groupBy("country", "x", "y", "colour_low", "colour_high")
+        _on_grid(lookup_join(with_cell_centres(cells), views.bound(shape_views), "shape_id", "inner"))
+        .groupBy("shape_id", "x", "y", "colour_low", "colour_high")
         .agg(F.avg("density").alias("mean"))
-        .select("country", F.format_string(_PIXEL, "x", "y", F.expr(_SHADE)).alias("tag"))
-    )
-    placed = lookup_join(points, views, "country", "inner").withColumn("in_view", F.expr(f"({_IN_VIEW}) IS TRUE"))
-    strays = placed.groupBy("country").agg(F.expr("count_if(NOT in_view) AS stray_points"))
-    marks = (
-        _on_grid(placed.where("in_view"))
-        .select("country", F.format_string(_CITY, "x", "y").alias("tag"))
-        .distinct()
+        .select("shape_id", F.format_string(_PIXEL, "x", "y", F.expr(_SHADE)).alias("tag"))
     )
+    placed = lookup_join(points, views, country, "inner").withColumn("in_view", F.expr(f"({_IN_VIEW}) IS TRUE"))
+    strays = placed.groupBy(*country).agg(F.expr("count_if(NOT in_view) AS stray_points"))
+    marks = _on_grid(placed.where("in_view")).select(*country, F.format_string(_CITY, "x", "y").alias("tag")).distinct()
     vertex = f"printf('%.2f %.2f', {_X.format('v.lon')}, {_Y.format('v.lat')})"
     ring = f"'M' || nullif(array_join(transform({COMPLETE_VERTICES.format('ring')}, v -> {vertex}), ' '), '') || 'Z'"
-    outlines = lookup_join(boundaries.drop("shape_id"), views, "country", "inner").selectExpr(
-        "country", f"array_join(transform(rings, ring -> {ring}), '') AS outline"
+    outlines = lookup_join(boundaries.drop("shape_id"), views, country, "inner").selectExpr(
+        *country, f"array_join(transform(rings, ring -> {ring}), '') AS outline"
     )
     svg = F.format_string(
         f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="-1 -7 {GRID + 2} {GRID + 8}"><g fill="steelblue">%s</g>'
@@ -61,25 +60,26 @@ def map_pictures(frames: DataFrame, cells: DataFrame, points: DataFrame, boundar
         html_escaped("map_title"),
     )
     return (
-        views.frame.join(_gathered(pixels, "shading", "shaded_pixels"), "country", "left")
-        .join(_gathered(marks, "cities", "city_marks"), "country", "left")
-        .join(strays, "country")
-        .join(outlines, "country", "left")
+        views.frame.join(_gathered(pixels, "shading", "shaded_pixels"), "shape_id", "left")
+        .join(_gathered(marks, "cities", "city_marks"), country, "left")
+        .join(strays, country)
+        .join(outlines, country, "left")
         .fillna({"shading": "", "outline": "", "cities": "", "shaded_pixels": 0, "city_marks": 0})
-        .select("country", "map_title", "shaded_pixels", "city_marks", "stray_points", svg.alias("svg"))
+        .select(*country, "map_title", "shaded_pixels", "city_marks", "stray_points", svg.alias("svg"))
     )
 
 
 def _views(frames: DataFrame, points: DataFrame) -> DataFrame:
     """Each map's title, its north-western corner and its ``zoom`` in pixels per degree."""
+    country = edition(frames, "country")
     on_the_globe = points.where("lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180")
-    reach = on_the_globe.groupBy("country").agg(
+    reach = on_the_globe.groupBy(*country).agg(
         F.expr("struct(min(lon) AS west, max(lon) AS east, min(lat) AS south, max(lat) AS north) AS reach")
     )
     sides = {side: F.coalesce(side, f"reach.{side}") for side in ("west", "east", "south", "north")}
-    extents = frames.join(reach, "country", "left").withColumns(sides)
+    extents = frames.join(reach, country, "left").withColumns(sides)
     zoom = F.expr(f"{GRID} / greatest(east - west, north - south, {_SMALLEST_EXTENT_DEGREES}) AS zoom")
-    return extents.select("country", map_title(), "shape_id", "west", "north", zoom, "colour_low", "colour_high")
+    return extents.select(*country, map_title(), "shape_id", "west", "north", zoom, "colour_low", "colour_high")
 
 
 def _on_grid(located: DataFrame) -> DataFrame:
@@ -88,6 +88,6 @@ def _on_grid(located: DataFrame) -> DataFrame:
 
 
 def _gathered(tags: DataFrame, text: str, count: str) -> DataFrame:
-    """A country has at most one tag per pixel."""
+    """One row per map or shape, which has at most one tag per pixel."""
     joined = F.array_join(F.sort_array(F.collect_list("tag")), "")
-    return tags.groupBy("country").agg(joined.alias(text), F.count("*").alias(count))
+    return tags.groupBy(*tags.drop("tag").columns).agg(joined.alias(text), F.count("*").alias(count))

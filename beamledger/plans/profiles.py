@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from beamledger.functions.text import fold
 from beamledger.operators.lineage import Measured, materialize, measure
 from beamledger.operators.ranking import exact_quantiles, ranked, running_totals, top_k
+from beamledger.plans.editions import edition
 from beamledger.sources.tables import numbered_texts
 
 # What each dimension counts by, as (item, sub_item, energy_num).
@@ -74,7 +75,7 @@ def totals(tallies: Measured, scope: Sequence[str] = COUNTRY) -> DataFrame:
 def country_codes(tallies: Measured) -> Measured:
     """Every ``country`` with the first ``country_iso3`` that any of its rows has."""
     coded = tallies.frame.where("dimension = 'code' AND country IS NOT NULL")
-    return tallies.bound(coded.groupBy("country").agg(F.expr(_FIRST_CODE)))
+    return tallies.bound(coded.groupBy(*edition(coded, "country")).agg(F.expr(_FIRST_CODE)))
 
 
 def with_energy_figures(groups: DataFrame, tallies: Measured, scope: Sequence[str] = COUNTRY) -> DataFrame:

@@ -17,6 +17,7 @@ from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, measure
 from beamledger.operators.ranking import top_k
 from beamledger.plans import profiles
+from beamledger.plans.editions import edition
 from beamledger.plans.profiles import ENERGY_FIGURES, SECTION_DIMENSIONS
 from beamledger.sources.tables import numbered_texts
 
@@ -73,7 +74,8 @@ def first_countries(sections: DataFrame, totals: DataFrame, cap: int, by: Sequen
 
 def two_columns(world: DataFrame) -> DataFrame:
     """Each world table in two halves side by side; the left half takes the odd row."""
-    half = F.ceil(F.count("*").over(Window.partitionBy("section")) / 2).cast("int")
+    table = edition(world, "section")
+    half = F.ceil(F.count("*").over(Window.partitionBy(*table)) / 2).cast("int")
     shown = {
         "item": "item",
         "count": "coalesce(machines, energy_count)",
@@ -86,7 +88,7 @@ def two_columns(world: DataFrame) -> DataFrame:
         for side, side_test in (("left", "<="), ("right", ">"))
         for name, value in shown.items()
     ]
-    return world.withColumn("half", half).groupBy("section", F.expr("(rank - 1) % half + 1 AS line_no")).agg(*cells)
+    return world.withColumn("half", half).groupBy(*table, F.expr("(rank - 1) % half + 1 AS line_no")).agg(*cells)
 
 
 def summary_text() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import materialize, measure
 from beamledger.operators.ranking import first_rows, ranked, top_k
+from beamledger.plans.editions import edition
 from beamledger.plans.name_groups import SAME_NAME_SCORE, group_names, similar_names
 from beamledger.plans.profiles import tally, top_lists, with_nested_lists
 
@@ -17,13 +18,18 @@ _EXAMPLE_FIELDS = ("facility", "city", "manufacturer", "model", "proton_energy",
 _LEADING_VALUES = {"city": "top_cities", "manufacturer": "top_manufacturers", "model": "top_models"}
 
 
+def site_of(frame: DataFrame) -> list[str]:
+    """The columns that name a site in this table."""
+    return edition(frame, *SITE)
+
+
 def all_sites(clean: DataFrame) -> DataFrame:
     """Every site with its ``machines``, its number of ``cities`` and its most frequent one, ``top_city``."""
     return (
-        clean.groupBy(*SITE, "city")
+        clean.groupBy(*site_of(clean), "city")
         .agg(F.count("facility").alias("in_city"))
         .where("country IS NOT NULL AND in_city > 0")
-        .groupBy(*SITE)
+        .groupBy(*site_of(clean))
         .agg(
             F.expr("sum(in_city) AS machines"),
             F.expr("count(city) AS cities"),
@@ -34,27 +40,27 @@ def all_sites(clean: DataFrame) -> DataFrame:
 
 def ranked_sites(clean: DataFrame) -> DataFrame:
     """``all_sites`` with each one's ``rank`` by size in its country."""
-    sites = ranked(all_sites(clean), ["country"], [F.desc("machines"), "facility"])
+    sites = ranked(all_sites(clean), edition(clean, "country"), [F.desc("machines"), "facility"])
     return sites.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_sites(clean: DataFrame) -> DataFrame:
     """The largest site of every country."""
-    return first_rows(all_sites(clean), ["country"], [F.desc("machines"), "facility"])
+    return first_rows(all_sites(clean), edition(clean, "country"), [F.desc("machines"), "facility"])
 
 
 def top_site_context(clean: DataFrame, leading: int = 3, examples: int = 8) -> DataFrame:
     """Each country's largest site with its ``leading`` cities, manufacturers and models and its first rows."""
-    sites = measure(top_sites(clean).drop("cities"))
-    rows = materialize(lookup_join(clean.select("country", "row_seq", *_EXAMPLE_FIELDS), sites, SITE, "semi"))
-    lists = top_lists(tally(rows, list(_LEADING_VALUES), SITE), list(_LEADING_VALUES), leading, SITE)
+    site, sites = site_of(clean), measure(top_sites(clean).drop("cities"))
+    rows = materialize(lookup_join(clean, sites, site, "semi").select(*site, "row_seq", *_EXAMPLE_FIELDS[1:]))
+    lists = top_lists(tally(rows, list(_LEADING_VALUES), site), list(_LEADING_VALUES), leading, site)
     numbered = F.struct("rank", F.struct(*_EXAMPLE_FIELDS).alias("example"))
     first_examples = (
-        top_k(rows, SITE, ["row_seq"], examples)
-        .groupBy(*SITE)
+        top_k(rows, site, ["row_seq"], examples)
+        .groupBy(*site)
         .agg(F.sort_array(F.collect_list(numbered))["example"].alias("examples"))
     )
-    return with_nested_lists(sites.frame, lists, _LEADING_VALUES, SITE).join(first_examples, SITE)
+    return with_nested_lists(sites.frame, lists, _LEADING_VALUES, site).join(first_examples, site)
 
 
 def merge_facility_names(clean: DataFrame, threshold: int = SAME_NAME_SCORE) -> DataFrame:
