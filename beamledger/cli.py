@@ -6,12 +6,15 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 from pathlib import Path
 
 from beamledger.jobs import backlog, cleaning, exchange, ingest, mapping
 from beamledger.jobs.cleaning import Thresholds
+from beamledger.jobs.history import History
 from beamledger.jobs.report import STARTS, ReportOptions, run_report
 from beamledger.operators.lineage import Measured
+from beamledger.plans.ballots import PAGE_SIZE
 from beamledger.plans.cleaning import VendorColumns
 from beamledger.plans.evidence import EvidenceLimits
 from beamledger.plans.geocoding import place_tallies
@@ -109,8 +112,8 @@ def _ingest(workspace: Workspace, args: argparse.Namespace) -> None:
 
 
 def _history(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Merge new crawls into the history of entries."""
-    ingest.merge_history(workspace, args.up_to_crawl)
+    """Merge newly arrived pages into the history of entries, and publish each day's changes."""
+    History(workspace).merge(args.up_to_crawl, args.through_day, args.publish)
 
 
 def _load_exports(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -118,6 +121,24 @@ def _load_exports(workspace: Workspace, args: argparse.Namespace) -> None:
     ingest.load_exports(workspace, args.folder)
 
 
+def _clean_exports(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Load and clean a folder of CSV exports, keeping all their other columns."""
+    cleaning.clean_exports(workspace, args.folder, _resolver(workspace, args), _options(Thresholds, args))
+
+
+def _resolve_countries(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Resolve the countries in one column of any Parquet table."""
+    table, resolver = workspace.spark.read.parquet(args.table), _resolver(workspace, args)
+    cleaning.resolve_country_column(workspace, table, args.column, args.name, args.output, args.method, resolver)
+
+
+def _offer_canon(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Write the open vendor questions and the canon in pages, and put them to the resolver named by --services."""
+    live = _services(workspace, args) if args.services else None
+    resolver = (live.clients["vendor"], live.policies["vendor"]) if live and "vendor" in live.clients else ()
+    cleaning.offer_canon(workspace, args.page_size, *resolver)
+
+
 def _grow_canon(workspace: Workspace, args: argparse.Namespace) -> None:
     """Add the registry's new vendors to the canon."""
     cleaning.grow_vendor_canon(workspace, _resolver(workspace, args), _options(Thresholds, args))
@@ -148,7 +169,8 @@ def _call_services(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    _STREAMS[args.table](workspace, Inbox(args.inbox, args.files_per_batch, args.poll_seconds))
+    inbox = Inbox(args.inbox, args.files_per_batch, args.poll_seconds, memory_seconds=args.memory_seconds)
+    _STREAMS[args.table](workspace, inbox)
 
 
 def _import_store(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -212,9 +234,26 @@ def _parser() -> argparse.ArgumentParser:
     option("--grow", action=switch, default=True, help="let new names join the canon")
     option("--resolver", action="store_true", help="ask the resolver about open names")
 
+    option = with_thresholds(command(_clean_exports))
+    option("folder")
+    option("--resolver", action="store_true", help="ask the resolver about open names")
+
+    option = command(_resolve_countries)
+    option("table", help="a Parquet file or folder")
+    option("column", help="the column that names countries")
+    option("--name", default="resolved_countries", help="the output that the table is saved as")
+    option("--output", help="a further column for the resolved name")
+    option("--method", help="a column that says how each name was found")
+    option("--resolver", action="store_true", help="ask the resolver about open names")
+
+    option = command(_history)
+    option("--up-to-crawl", type=int, help="hold back later crawls")
+    option("--through-day", type=date.fromisoformat, help="hold back what arrived after this UTC day")
+    option("--publish", action=switch, default=True, help="work out each day's changes")
+
     command(_ingest)("--crawls", type=int, nargs="+", help="default: all")
-    command(_history)("--up-to-crawl", type=int, help="hold back later crawls, which may still be arriving")
     command(_load_exports)("folder")
+    command(_offer_canon)("--page-size", type=int, default=PAGE_SIZE, help="most code points of names in a prompt")
     with_thresholds(command(_grow_canon))("--resolver", action="store_true", help="ask the resolver about open names")
     command(_compact_geocodes)("--forget-misses", action="store_true", help="have missed cities asked for again")
     command(_retry_geocodes)
@@ -226,6 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     option("inbox", help="the watched folder")
     option("--files-per-batch", type=int, default=Inbox.files_per_batch)
     option("--poll-seconds", type=int, help="keep watching; default: stop when all files are done")
+    option("--memory-seconds", type=int, default=Inbox.memory_seconds, help="how long the state holds seen rows")
 
     option = command(_import_store)
     option("kind", choices=("country", "vendor", "blurb", "evidence", "canon", "geocodes"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beamledger.functions.text import BYTE_ORDER_MARK, SPACE, collapse
+from beamledger.functions.text import SPACE, collapse
 
 # What is blanked out of a web page, in this order: scripts and styles, line and paragraph ends, other tags.
 # If an opening is never closed, no later one of its kind is, so the whole ``rest`` is matched and put back instead
@@ -22,9 +22,13 @@ _HTML_PASSES = (
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_CSV_QUOTED = r'"(?:[^"]++|"")*+"'
-CSV_FIELD = rf"(?:{_CSV_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_CSV_RECORD = rf"(?!\r?\n|\z){CSV_FIELD}(?:,{CSV_FIELD})*+"
+# A quote opens a quoted text only at the start of a field. A record is sound if it closes all that it opens.
+_IN_QUOTES = r'"(?:[^"]++|"")*+'
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_CSV_FIELD = rf'(?:{_IN_QUOTES}")?+{_UNQUOTED}'
+_SOUND_FIELD = rf'(?:{_IN_QUOTES}"|(?!")){_UNQUOTED}'
+_SOUND_RECORD = rf"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+(?=\r?\n)"
+_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 
 
 def html_text(html: Column | str) -> Column:
@@ -68,25 +72,41 @@ def json_object(*members: Column | str) -> Column:
 
 
 def csv_records(text: Column | str) -> Column:
-    """The records of a whole CSV file, header first. Quoted line breaks stay; empty lines are skipped."""
-    return F.regexp_extract_all(_without_byte_order_mark(text), F.lit(_CSV_RECORD), 0)
+    """The records of a CSV text. Quoted line breaks stay; empty lines are skipped.
+
+    From a record that never closes its quote on, every line is a record, so that it cannot swallow the rest.
+    """
+
+    def with_rest_as_lines(found: Column) -> Column:
+        rest = F.try_element_at(found, F.lit(-1))
+        lines = F.regexp_extract_all(rest, F.lit(_LINE), 0)
+        return F.when(rest.endswith("\n"), F.concat(F.slice(found, 1, F.size(found) - 1), lines)).otherwise(found)
+
+    found = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(rf"(?s)(?!\r?\n)(?:{_SOUND_RECORD}|.+)"), 0)
+    return F.transform(F.array(found), with_rest_as_lines)[0]
 
 
 def csv_header(text: Column | str) -> Column:
-    """The first record of a whole CSV file, null if it has none."""
-    return F.regexp_substr(_without_byte_order_mark(text), F.lit(_CSV_RECORD))
+    """The first of ``csv_records``, null if there is none."""
+    return F.regexp_substr(F.concat(text, F.lit("\n")), F.lit(rf"(?!\r?\n)(?:{_SOUND_RECORD}|{_LINE})"))
+
+
+def ends_in_quotes(line: Column | str) -> Column:
+    """Whether a record that begins with this line goes on in the next."""
+    return F.regexp_like(line, F.lit(rf"\A(?:{_SOUND_FIELD},)*+{_IN_QUOTES}\z"))
+
+
+def csv_names(record: Column | str) -> Column:
+    """The unquoted fields of a header record; none for null."""
+    return F.coalesce(F.transform(csv_fields(record), csv_value), F.array())
 
 
 def csv_fields(record: Column | str) -> Column:
     """The fields of a CSV record as they are written, so still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CSV_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
 
 
 def csv_value(field: Column) -> Column:
     """The text that a written CSV field stands for."""
     unquoted = F.replace(F.regexp_replace(field, r'(?s)^"(.*)"', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def _without_byte_order_mark(text: Column | str) -> Column:
-    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))

@@ -20,7 +20,8 @@ def work_off_backlog(workspace: Workspace, services: LiveServices) -> DataFrame:
     asked for, so a stopped run goes on where it ended.
     """
     clean = cleaner_of(workspace, services).clean(workspace.tables["registry_raw"]).rows
-    ask_geocoder(geocoding.cached_points(geocoding.place_tallies(clean), workspace.geocodes.rows()), services)
+    points = geocoding.cached_points(geocoding.place_tallies(clean), workspace.geocodes.rows())
+    ask_geocoder(geocoding.worklist(points), services)
     pages = wanted_pages(workspace, all_sites(clean), services)
     services.ask("page", pages.selectExpr("url AS request").distinct())
     return workspace.save("call_outcomes", services.journal.outcomes())

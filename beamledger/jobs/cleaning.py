@@ -8,21 +8,28 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.operators.lineage import materialize
-from beamledger.plans import decisions
+from beamledger.functions.text import quoted_name
+from beamledger.jobs.ingest import load_exports
+from beamledger.operators.lineage import materialize, measure
+from beamledger.plans import ballots, decisions
 from beamledger.plans.canon import MATCH_SCORE
-from beamledger.plans.cleaning import Cleaner, VendorColumns, normalize, with_grown_vendors
+from beamledger.plans.cleaning import CLEAN_COLUMNS, Cleaner, VendorColumns, normalize, with_grown_vendors
 from beamledger.plans.countries import spelling_counts
 from beamledger.plans.growth import grow_canon
 from beamledger.plans.name_groups import SAME_NAME_SCORE
+from beamledger.plans.replies import answers
 from beamledger.plans.vendors import label_counts
+from beamledger.schemas import FIELDS
 from beamledger.services import Services
+from beamledger.services.calls import CallJournal, CallPolicy, Client
+from beamledger.services.knockout import Knockout
 from beamledger.session import concurrently
 from beamledger.sources import json_stores
 from beamledger.sources.csv_files import MissingColumnError, read_registry_csv, standardize, write_csv
 from beamledger.sources.workspace import Workspace
 
 _BACKUP = "manufacturer_raw"
+_DERIVED = ("country_iso3", "energy_num", "country_method", "vendor_method")
 
 
 @dataclass(frozen=True)
@@ -56,21 +63,61 @@ def clean_registry(
 ) -> DataFrame:
     """Clean a raw registry, given as a table or as the path of a CSV, and return the saved clean table.
 
-    The headers may be in any known wording and only a country column is required. An existing ``manufacturer_raw``
-    is never overwritten, and ``keep_country_as`` names a column for the country as it came in. The clean table is
-    saved as Parquet and CSV, in subfolders for the columns ``by``; the merged canon and new decisions are saved too.
+    The headers may be in any known wording and only a country column is required. Other columns stay, with their
+    types, behind the cleaned ones; only those that cleaning derives, such as ``energy_num``, are replaced. An existing
+    ``manufacturer_raw`` is never overwritten, and ``keep_country_as`` names a column for the country as it came in. The
+    clean table is saved as Parquet and CSV, in subfolders for the columns ``by``; the merged canon and new decisions
+    are saved too.
     """
     if isinstance(registry, str):
-        registry = read_registry_csv(workspace.spark, registry, carry=[_BACKUP])
-    standard = standardize(registry, carry=[name for name in (*by, "row_seq", _BACKUP) if name in registry.columns])
+        registry = read_registry_csv(workspace.spark, registry, other_columns=True)
+    standard = standardize(registry).drop(*_DERIVED).withColumnsRenamed({name: name for name in ("row_seq", _BACKUP)})
+    if keep_country_as:
+        standard = standard.withColumn(keep_country_as, F.col("country"))
     if "row_seq" not in standard.columns:
         standard = materialize(standard.withColumn("row_seq", F.monotonically_increasing_id()))
     cleaner = cleaner_of(workspace, resolver, thresholds)
-    cleaned = cleaner.clean(standard.withColumn("_incoming", F.col("country")), resolve_countries, resolve_vendors)
-    rows = cleaned.rows.withColumnRenamed("_incoming", keep_country_as or "_incoming").drop("_incoming")
+    cleaned = cleaner.clean(standard, resolve_countries, resolve_vendors)
+    in_order = dict.fromkeys([*by, "row_seq", *CLEAN_COLUMNS, *cleaned.rows.columns])
+    rows = cleaned.rows.select(*map(quoted_name, in_order))
     return _save_cleaned(workspace, rows, cleaned.decisions, cleaner if resolve_vendors else None, by)
 
 
+def clean_exports(
+    workspace: Workspace, folder: str, resolver: Services | None = None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Load and clean a folder of CSV exports, and save and return the rows as ``clean_registry`` does.
+
+    Files differ in their other columns, so these come as the lists ``other_names`` and ``other_values``.
+    """
+    cleaner = cleaner_of(workspace, resolver, thresholds)
+    loaded, _ = concurrently(
+        workspace.spark, lambda: load_exports(workspace, folder, other_columns=True), lambda: cleaner.canon
+    )
+    cleaned = cleaner.clean(loaded)
+    rows = cleaned.rows.select("file_id", "record_no", *CLEAN_COLUMNS, "other_names", "other_values")
+    return _save_cleaned(workspace, rows, cleaned.decisions, cleaner, ())
+
+
+def resolve_country_column(
+    workspace: Workspace,
+    table: DataFrame,
+    source: str,
+    name: str,
+    output: str | None = None,
+    method: str | None = None,
+    resolver: Services | None = None,
+) -> DataFrame:
+    """Save any table as the output ``name``, with the countries of a column resolved by ``Cleaner.resolve_column``.
+
+    A ``resolver`` is asked once about each value that nothing else settles, and what it decides is stored.
+    """
+    resolved = cleaner_of(workspace, resolver).resolve_column(table, source, output, method)
+    if resolver:
+        workspace.decisions.append(resolved.decisions)
+    return workspace.save(name, resolved.rows)
+
+
 def reclean_registry(
     workspace: Workspace, thresholds: Thresholds = Thresholds(), keep_previous: bool = True
 ) -> DataFrame:
@@ -118,6 +165,34 @@ def list_resolver_requests(workspace: Workspace) -> DataFrame:
     return saved
 
 
+def offer_canon(
+    workspace: Workspace,
+    page_size: int = ballots.PAGE_SIZE,
+    resolver: Client | None = None,
+    policy: CallPolicy = CallPolicy(),
+) -> DataFrame:
+    """Save the question for every open manufacturer and the canon in pages, as ``vendor_request_pages``.
+
+    A ``resolver`` is then shown each question with every page, and its one answer per request is saved as
+    ``vendor_answers``. Later jobs on live services find these answers in the workspace's journal.
+    """
+    cleaner = cleaner_of(workspace)
+    resolved = cleaner.resolve_vendors(label_counts(workspace.tables["registry_raw"]))
+    unanswered = decisions.unanswered(decisions.open_requests(resolved, "vendor"), workspace.tables["service_replies"])
+    requests, pages = concurrently(
+        workspace.spark,
+        lambda: measure(unanswered.select("request", "prompt")),
+        lambda: ballots.name_pages(cleaner.canon.representatives, page_size),
+    )
+    parts = workspace.save("vendor_request_pages", ballots.request_parts(requests, pages), ["kind"])
+    if resolver:
+        knockout = Knockout(CallJournal(workspace), resolver, policy, page_size)
+        attempts = knockout.work_off(requests.frame, cleaner.canon.representatives, retry_failed=True)
+        answered = requests.frame.select("request").join(answers(attempts, "request"), "request", "left")
+        workspace.save("vendor_answers", answered)
+    return parts
+
+
 def grow_vendor_canon(
     workspace: Workspace,
     resolver: Services | None = None,

@@ -1,72 +1,64 @@
-"""Getting rows in: from scraped pages, from CSV exports, and into the history of crawls."""
+"""Getting rows in: from scraped pages and from CSV exports."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.operators.lineage import Measured, collect_bounded, measure
-from beamledger.plans import exports, history, scrape
-from beamledger.schemas import FIELDS, TABLES
+from beamledger.plans import exports, scrape
+from beamledger.plans.editions import MOST_CRAWLS
+from beamledger.schemas import TABLES
 from beamledger.session import concurrently
-from beamledger.sources.csv_files import read_registry_csv, write_registry_csv
+from beamledger.sources.csv_files import read_written_registry, write_registry_csv
 from beamledger.sources.export_files import read_exports
-from beamledger.sources.files import make_folder, names_in, size_of
-from beamledger.sources.stores import UpsertStore
 from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 
-_CRAWL_FOLDER = "crawl_no="
-_MOST_CRAWLS = 100_000
-
 
 def ingest_scrape(workspace: Workspace, crawls: Sequence[int] | None = None) -> Measured:
     """Save the distinct entries of some or all crawls as one sorted raw CSV folder per crawl, and return them."""
-    scraped = workspace.tables.spread("scraped_rows")
-    if crawls is not None:
-        scraped = scraped.where(F.col("crawl_no").isin(*crawls))
-    entries, covered = concurrently(
-        workspace.spark, lambda: measure(scrape.raw_registries(scraped)), lambda: crawls or crawl_numbers(scraped)
+    wanted = F.lit(True) if crawls is None else F.col("crawl_no").isin(list(crawls))
+    entries, digests = concurrently(
+        workspace.spark,
+        lambda: measure(scrape.raw_registries(workspace.tables.spread("scraped_rows").where(wanted))),
+        lambda: _crawl_digests(workspace.tables["scraped_rows"].where(wanted)),
     )
+    _save_crawls(workspace, entries, dict.fromkeys(crawls or (), "") | digests)
+    return entries
 
-    def write(path: str) -> None:
-        write_registry_csv(entries.frame, path, scrape.REGISTRY_ORDER, ["crawl_no"])
-        # A crawl without entries gets an empty folder, which replaces its earlier one like any other.
-        for crawl_no in covered:
-            make_folder(workspace.spark, f"{path}/{_CRAWL_FOLDER}{crawl_no}")
 
-    workspace.output("raw_crawls").publish(write)
-    return entries
+def ingest_changed_crawls(workspace: Workspace) -> None:
+    """``ingest_scrape`` for the crawls that are new, or whose scraped rows have changed since they were saved."""
+    saved = saved_crawls(workspace) if workspace.output("raw_crawls").latest() else None
+    changed = dict(_crawl_digests(workspace.tables["scraped_rows"]).items() - (saved or {}).items())
+    if changed or saved is None:
+        scraped = workspace.tables.spread("scraped_rows").where(F.col("crawl_no").isin(list(changed)))
+        _save_crawls(workspace, measure(scrape.raw_registries(scraped)), changed)
 
 
-def crawl_numbers(rows: DataFrame) -> list[int]:
-    """The distinct ``crawl_no`` of a table, in rising order."""
-    return sorted(row.crawl_no for row in collect_bounded(rows.select("crawl_no").distinct(), _MOST_CRAWLS, "crawls"))
+def saved_crawls(workspace: Workspace) -> dict[int, str]:
+    """Every ingested crawl, with the digest of the scraped rows that it came from."""
+    output = workspace.output("raw_crawls")
+    if output.latest() is None:
+        raise FileNotFoundError(f"No crawl has been ingested into {workspace.folder} yet.")
+    return {int(crawl_no): digest for crawl_no, digest in output.manifest().notes.items()}
 
 
-def crawl_folders(workspace: Workspace) -> dict[int, str]:
+def crawl_folders(workspace: Workspace, crawls: Iterable[int] | None = None) -> dict[int, str]:
     """The current raw CSV folder of every crawl that has entries. Ingesting a crawl again replaces no other's."""
-    latest = {
-        int(name.removeprefix(_CRAWL_FOLDER)): f"{version}/{name}"
-        for version in workspace.output("raw_crawls").versions().values()
-        for name in names_in(workspace.spark, version)
-        if name.startswith(_CRAWL_FOLDER)
-    }
-    return {crawl_no: folder for crawl_no, folder in latest.items() if size_of(workspace.spark, folder)}
-
-
-def read_saved_crawls(workspace: Workspace) -> DataFrame:
-    """The raw registries that ``ingest_scrape`` saved, as one table with ``crawl_no``."""
-    if workspace.output("raw_crawls").latest() is None:
-        raise FileNotFoundError(f"No crawl has been ingested into {workspace.folder} yet.")
-    folders = crawl_folders(workspace).values()
+    return {int(crawl_no): folder for crawl_no, folder in workspace.output("raw_crawls").folders(crawls).items()}
+
+
+def read_saved_crawls(workspace: Workspace, crawls: Iterable[int] | None = None) -> DataFrame:
+    """Some or all of the raw registries that ``ingest_scrape`` saved, as one table with ``crawl_no``."""
+    folders = crawl_folders(workspace, saved_crawls(workspace) if crawls is None else crawls).values()
     if not folders:
         return empty_table(workspace.spark, "crawl_no int, " + TABLES["registry_raw"])
-    crawl_no = F.regexp_extract("path", rf"/{_CRAWL_FOLDER}(-?\d+)/[^/]+$", 1).cast("int")
-    return read_registry_csv(workspace.spark, *folders, from_path={"crawl_no": crawl_no}, own=True)
+    crawl_no = F.regexp_extract("path", r"/crawl_no=(-?\d+)/[^/]+$", 1).cast("int")
+    return read_written_registry(workspace.spark, *folders, from_path={"crawl_no": crawl_no})
 
 
 def save_raw_registry(workspace: Workspace) -> str:
@@ -75,40 +67,28 @@ def save_raw_registry(workspace: Workspace) -> str:
     return workspace.output("raw").publish(lambda path: write_registry_csv(registry, path, ["row_seq"]))
 
 
-def load_exports(workspace: Workspace, folder: str) -> DataFrame:
-    """Load a folder of CSV exports and return the loaded rows.
+def load_exports(workspace: Workspace, folder: str, other_columns: bool = False) -> DataFrame:
+    """Load a folder of CSV exports and return the loaded rows, with their ``other_columns`` if these are wanted.
 
     All records are written once, to ``export_records`` in a subfolder per outcome. The overlong records and the
     reasons for rejected files are also listed on their own.
     """
-    written = read_exports(workspace.spark, folder)
-    files = workspace.spark.createDataFrame(pa.table({"path": pa.array(written.inputFiles(), pa.string())}))
-    records = workspace.save("export_records", exports.parse_records(written), ["outcome"])
+    parsed = exports.parse_records(exports.plan_headers(read_exports(workspace.spark, folder)), other_columns)
+    records = workspace.save("export_records", parsed, ["outcome"])
     concurrently(
         workspace.spark,
         lambda: workspace.save("quarantined_records", exports.quarantined_records(records)),
-        lambda: workspace.save("rejected_files", exports.rejected_files(exports.with_blank_files(records, files))),
+        lambda: workspace.save("rejected_files", exports.rejected_files(records)),
     )
     return exports.loaded_rows(records)
 
 
-def merge_history(workspace: Workspace, up_to_crawl: int | None = None) -> DataFrame:
-    """Merge the crawls that the stored history lacks into it, and return the whole history.
+def _crawl_digests(scraped: DataFrame) -> dict[int, str]:
+    return dict(collect_bounded(scraped.groupBy("crawl_no").agg(scrape.rows_digest()), MOST_CRAWLS, "crawls"))
 
-    Each merge is stored under the number of its last crawl, which tells the next run where to go on. A crawl
-    is merged only once, so use ``up_to_crawl`` to hold back one whose pages are still arriving.
-    """
-    nothing = empty_table(workspace.spark, history.HISTORY_SCHEMA)
-    store = UpsertStore(workspace.store_path("history"), nothing, ["fingerprint", "first_crawl"])
-    last_merged = max(store.folder.versions(), default=None)
-    scraped = workspace.tables.spread("scraped_rows")
-    if last_merged is not None:
-        scraped = scraped.where(F.col("crawl_no") > last_merged)
-    if up_to_crawl is not None:
-        scraped = scraped.where(F.col("crawl_no") <= up_to_crawl)
-    newest = scraped.agg(F.max("crawl_no")).first()[0]
-    if newest is not None:
-        store.append(history.extend_history(store.rows(), last_merged, scraped), newest)
-        last_merged = newest
-    is_current = (F.col("last_crawl") == F.lit(last_merged)).alias("is_current")
-    return store.rows().select("fingerprint", "first_crawl", "last_crawl", "crawls", is_current, *FIELDS)
+
+def _save_crawls(workspace: Workspace, entries: Measured, digests: Mapping[int, str]) -> None:
+    def write(path: str) -> None:
+        write_registry_csv(entries.frame, path, scrape.REGISTRY_ORDER, ["crawl_no"])
+
+    workspace.output("raw_crawls").replace(digests, write, ["crawl_no"])

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import Measured, materialize, measure
+from beamledger.operators.lineage import Measured, collect_bounded, materialize, measure
+from beamledger.operators.ranking import first_rows
 from beamledger.plans import geocoding, maps, pictures
+from beamledger.plans.editions import edition
 from beamledger.plans.profiles import country_codes
 from beamledger.plans.reach import population_reach
 from beamledger.plans.replies import geocoder_outcomes
@@ -19,6 +19,8 @@ from beamledger.services import Services
 from beamledger.session import concurrently
 from beamledger.sources.workspace import Workspace
 
+_MOST_SHAPES = 100_000
+
 
 class MapLayers(NamedTuple):
     """The saved data of all country maps, and the cities that the geocoder was ``asked`` for on their account."""
@@ -30,8 +32,8 @@ class MapLayers(NamedTuple):
     asked: DataFrame
 
 
-def ask_geocoder(points: DataFrame, geocoder: Services) -> DataFrame:
-    """The work list of the ``cached_points`` that the cache does not know, each with the geocoder's ``hit`` or null.
+def ask_geocoder(worklist: DataFrame, geocoder: Services) -> DataFrame:
+    """The cities of a work list, each with the geocoder's ``hit`` or null.
 
     A city is asked for with its country's name first, and with the country's code only if that finds nothing.
     """
@@ -40,7 +42,7 @@ def ask_geocoder(points: DataFrame, geocoder: Services) -> DataFrame:
         requests = cities.where(F.col(query).isNotNull()).groupBy(F.lower(query)).agg(F.min(query).alias("request"))
         return geocoder_outcomes(geocoder.ask("geocoder", requests.select("request")))
 
-    cities = materialize(geocoding.worklist(points))
+    cities = materialize(worklist)
     cities = geocoding.with_hit(cities, outcomes(cities, "first_query"), "first_query", "by_name")
     second_outcomes = outcomes(cities.where("by_name IS NULL"), "second_query")
     cities = geocoding.with_hit(cities, second_outcomes, "second_query", "by_code")
@@ -49,7 +51,7 @@ def ask_geocoder(points: DataFrame, geocoder: Services) -> DataFrame:
 
 def extend_geocode_cache(workspace: Workspace, points: DataFrame, geocoder: Services) -> DataFrame:
     """Append the geocoder's hits and misses for unknown cities to the cache, and return the appended rows."""
-    added = geocoding.new_entries(ask_geocoder(points, geocoder), workspace.geocodes.rows())
+    added = geocoding.new_entries(ask_geocoder(geocoding.worklist(points), geocoder), workspace.geocodes.rows())
     workspace.geocodes.append(added)
     return added
 
@@ -96,47 +98,31 @@ def crop_density(workspace: Workspace, shapes: DataFrame) -> DataFrame:
 
 
 def build_map_layers(workspace: Workspace, clean: DataFrame, geocoder: Services) -> MapLayers:
-    """Save the frame, density cells, city points and boundary of every country's map."""
-    return build_successive_layers(workspace, [(workspace, clean)], geocoder)[0]
-
-
-def build_successive_layers(
-    workspace: Workspace, editions: Sequence[tuple[Workspace, DataFrame]], geocoder: Services
-) -> list[MapLayers]:
-    """``build_map_layers`` for several clean registries, each paired with the workspace for its outputs.
+    """Save the frame, density cells, city points and boundary of every country's map, for each crawl if there are any.
 
-    They are geocoded in turn, so each finds in the cache what those before it added. The density grid is cut once.
+    Crawls come out as if they were geocoded in turn, but all are done in one pass.
     """
-    spark, shapes = workspace.spark, workspace.tables["country_shapes"]
-    tallies = concurrently(spark, *(partial(geocoding.place_tallies, clean) for _, clean in editions))
-    geocoded, *boundaries = concurrently(
+    spark, shapes, by = workspace.spark, workspace.tables["country_shapes"], edition(clean)
+    places, geocode = geocoding.place_tallies(clean), _geocode_crawls if by else _geocode_on_record
+    (cities, asked), boundaries = concurrently(
+        spark, lambda: geocode(workspace, places, geocoder), lambda: _boundaries(places, shapes)
+    )
+    countries = measure(maps.mapped_countries(cities, boundaries))
+    cells = _density_of(workspace, countries.frame)
+    rings = lookup_join(shapes, countries, "shape_id", "inner").select(*by, "country", "shape_id", "rings")
+    frames, points, outlines = concurrently(
         spark,
-        lambda: [_geocode_on_record(own, places, geocoder) for (own, _), places in zip(editions, tallies)],
-        *(partial(_boundaries, places, shapes) for places in tallies),
+        lambda: workspace.save("map_frames", maps.map_frames(countries.frame, shapes, maps.colour_bounds(cells)), by),
+        lambda: workspace.save("map_points", cities.where("lat IS NOT NULL").orderBy(*by, "country", "city"), by),
+        lambda: workspace.save("map_boundaries", rings, by),
     )
-    mapped = [measure(maps.mapped_countries(cities, matched)) for (cities, _), matched in zip(geocoded, boundaries)]
-    shown = reduce(DataFrame.union, (countries.frame.select("shape_id") for countries in mapped))
-    cells = crop_density(workspace, lookup_join(shapes, shown.distinct(), "shape_id", "semi"))
-    bounds = materialize(maps.colour_bounds(cells))
-
-    def save(own: Workspace, countries: Measured, cities: DataFrame, asked: DataFrame) -> MapLayers:
-        rings = lookup_join(shapes, countries, "shape_id", "inner").select("country", "shape_id", "rings")
-        frames, points, outlines = concurrently(
-            spark,
-            lambda: own.save("map_frames", maps.map_frames(countries.frame, shapes, bounds)),
-            lambda: own.save("map_points", cities.where("lat IS NOT NULL").orderBy("country", "city")),
-            lambda: own.save("map_boundaries", rings),
-        )
-        return MapLayers(frames, cells, points, outlines, asked)
-
-    steps = (partial(save, own, countries, *found) for (own, _), countries, found in zip(editions, mapped, geocoded))
-    return concurrently(spark, *steps)
+    return MapLayers(frames, cells, points, outlines, asked)
 
 
 def draw_maps(workspace: Workspace, layers: MapLayers) -> DataFrame:
     """Save every country's titled map as an SVG picture."""
     drawn = pictures.map_pictures(layers.frames, layers.cells, layers.points, layers.boundaries)
-    return workspace.save("map_pictures", drawn)
+    return workspace.save("map_pictures", drawn, edition(drawn))
 
 
 def measure_reach(workspace: Workspace, places: Measured, geocoder: Services) -> DataFrame:
@@ -154,6 +140,55 @@ def _boundaries(places: Measured, shapes: DataFrame) -> DataFrame:
     return materialize(maps.match_boundaries(country_codes(places).frame, shapes))
 
 
+def _density_of(workspace: Workspace, countries: DataFrame) -> DataFrame:
+    """The saved cells of the countries' shapes. The grid is cut only to those that lack cells from these tables."""
+    shown = collect_bounded(countries.select("shape_id").dropna().distinct(), _MOST_SHAPES, "boundary shapes")
+    output = workspace.output("density_cells")
+    inputs, noted = workspace.tables.change_marks("density_strips", "country_shapes"), output.manifest().notes
+    missing = [shape_id for (shape_id,) in shown if noted.get(str(shape_id)) != inputs]
+    if missing or not noted:
+        shapes = workspace.tables["country_shapes"].where(F.col("shape_id").isin(missing))
+        cells = maps.populated_cells(workspace.tables["density_strips"], shapes)
+        output.save(dict.fromkeys(missing, inputs), cells.hint("rebalance", "shape_id"), ["shape_id"])
+    return output.read(shape_id for (shape_id,) in shown)
+
+
+def _geocode_crawls(workspace: Workspace, places: Measured, geocoder: Services) -> tuple[DataFrame, DataFrame]:
+    """Every crawl's located cities, and those asked for on its account.
+
+    Cache rows that an earlier run added for these same crawls are set aside, so that a rerun or a late page shares
+    the cities out among the crawls as a first run would. The geocoder is not asked for them again.
+    """
+    cache, record = workspace.geocodes.rows(), workspace.asked_cities.rows()
+    first_crawl = places.frame.agg(F.min("crawl_no")).first()[0]
+    claims = geocoding.with_name_key(record).groupBy("name_key").agg(F.min("crawl_no").alias("claimed_by"))
+    claimed = measure(claims.where(F.col("claimed_by") >= F.lit(first_crawl)).select("name_key"))
+    keyed = geocoding.with_name_key(cache)
+    given, set_aside = (lookup_join(keyed, claimed, "name_key", how) for how in ("anti", "semi"))
+
+    asked = materialize(geocoding.with_name_key(geocoding.successive_worklist(geocoding.cached_points(places, given))))
+    unanswered = asked.join(set_aside, "name_key", "anti").drop("name_key")
+    added, _ = concurrently(
+        workspace.spark,
+        lambda: geocoding.new_entries(ask_geocoder(unanswered, geocoder), cache),
+        lambda: workspace.asked_cities.append(asked.join(record, record.columns, "anti")),
+    )
+    answers = set_aside.unionByName(geocoding.with_name_key(added)).selectExpr(
+        "name_key", "entry_seq", "lat", "lon", "struct(country, city) AS answered"
+    )
+    own_first = [F.struct("country", "city") != F.col("answered"), "entry_seq"]
+    answered = first_rows(asked.join(answers, "name_key"), record.columns, own_first).select(
+        "crawl_no", "entry_seq", "country_iso3", "country", "city", "lat", "lon"
+    )
+    points = geocoding.cached_points(places, given.unionByName(answered, allowMissingColumns=True))
+    cities, _ = concurrently(
+        workspace.spark,
+        lambda: workspace.save("located_cities", geocoding.located_cities(points, answered), ["crawl_no"]),
+        lambda: workspace.geocodes.append(added),
+    )
+    return cities, asked
+
+
 def _geocode_on_record(workspace: Workspace, places: Measured, geocoder: Services) -> tuple[DataFrame, DataFrame]:
     """The located cities, and those asked for. They are noted before the cache has them, so a rerun knows them too."""
     points = materialize(geocoding.cached_points(places, workspace.geocodes.rows()))

@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.jobs import enrichment, ingest
 from beamledger.jobs.cleaning import Thresholds, clean_registry
-from beamledger.jobs.mapping import MapLayers, build_successive_layers, draw_maps
+from beamledger.jobs.mapping import MapLayers, build_map_layers, draw_maps
+from beamledger.jobs.upkeep import Upkeep
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, materialize
 from beamledger.plans import blurbs, document, profiles, report
+from beamledger.plans.editions import edition
 from beamledger.plans.evidence import PRINTED_SOURCES, EvidenceLimits
 from beamledger.plans.maps import map_title
-from beamledger.plans.sites import top_site_context
+from beamledger.plans.sites import site_of, top_site_context
 from beamledger.services import Services
 from beamledger.services.recorded import RecordedServices
 from beamledger.session import concurrently
-from beamledger.sources.csv_files import read_registry_csv
+from beamledger.sources.csv_files import read_registry_csv, read_written_registry
 from beamledger.sources.workspace import Workspace
 
 STARTS = ("table", "raw_csv", "scrape", "saved_crawls")
@@ -97,14 +98,38 @@ def run_report(
 ) -> Report:
     """Run everything up to the report. ``services`` defaults to the recorded replies among the input tables.
 
-    All crawls are cleaned and counted in one pass. Each then gets its own maps, top sites and document, in
-    ``Workspace.for_crawl``, and the outside services are asked only what no earlier crawl has stored.
+    A report on crawls is kept up: only the crawls that ``Upkeep`` finds outdated are computed, all in one pass, and
+    the tables of all crawls are returned. ``Workspace.for_crawl`` gives the outputs of one.
     """
     services = services or RecordedServices(workspace.tables)
-    by = ["crawl_no"] if options.start in ("scrape", "saved_crawls") else []
-    resolver = services if options.resolver else None
-    clean = clean_registry(workspace, _raw_registry(workspace, options), resolver, by=by, thresholds=options.thresholds)
+    if options.start not in ("scrape", "saved_crawls"):
+        return _build(workspace, _raw_registry(workspace, options), options, services)
+    if options.start == "scrape":
+        ingest.ingest_changed_crawls(workspace)
+    optional = ["country_overview" if options.enriched else None, "document_pages" if options.document else None]
+    tables = ["clean", "world_tables", "country_sections", *optional]
+    outputs = [*filter(None, tables), *(["document"] if options.document else [])]
+    upkeep = Upkeep(workspace, f"{replace(options, start='scrape')} {type(services).__name__}")
+    # With maps a crawl depends on those before it, which decide what is left to geocode.
+    outdated = upkeep.outdated(ingest.saved_crawls(workspace), outputs, chained=options.maps)
+    if outdated or not all(workspace.output(name).manifest().partition_by for name in outputs):
+        _build(workspace.for_crawls(outdated), ingest.read_saved_crawls(workspace, outdated), options, services)
+        upkeep.finish()
+    return Report(*(name and workspace.load(name) for name in tables))
+
+
+def _raw_registry(workspace: Workspace, options: ReportOptions) -> DataFrame:
+    if options.start == "table":
+        return read_written_registry(workspace.spark, ingest.save_raw_registry(workspace))
+    path = options.raw_csv or workspace.output("raw").latest()
+    if path is None:
+        raise FileNotFoundError(f"There is no raw registry CSV in {workspace.folder}; save one or name its path.")
+    return read_registry_csv(workspace.spark, path)
 
+
+def _build(workspace: Workspace, raw: DataFrame, options: ReportOptions, services: Services) -> Report:
+    by = edition(raw)
+    clean = clean_registry(workspace, raw, services if options.resolver else None, by=by, thresholds=options.thresholds)
     tallies = profiles.tally(clean, report.REPORT_DIMENSIONS, [*by, "country"])
     totals = materialize(profiles.totals(tallies, [*by, "country"]).drop("country_iso3"))
     world, sections = concurrently(
@@ -112,46 +137,22 @@ def run_report(
         lambda: workspace.save("world_tables", report.world_tables(tallies, totals, by), [*by, "section"]),
         lambda: workspace.save("country_sections", _sections(tallies, totals, options, by), [*by, "section"]),
     )
-    if not (options.enriched or options.document):
-        return Report(clean, world, sections, None, None)
-    whole = _Edition(workspace, clean, world, sections)
-    crawls = ingest.crawl_numbers(tallies.frame) if by else []
-    finished = _finish(workspace, [whole.of_crawl(crawl_no) for crawl_no in crawls] or [whole], options, services)
-
-    def together(parts: Sequence[DataFrame | None]) -> DataFrame | None:
-        if parts[0] is None or not by:
-            return parts[0]
-        numbered = [part.select(F.lit(number).alias("crawl_no"), "*") for number, part in zip(crawls or [0], parts)]
-        return reduce(DataFrame.union, numbered).where(F.lit(bool(crawls)))
-
-    return Report(clean, world, sections, *map(together, zip(*finished)))
-
-
-@dataclass(frozen=True)
-class _Edition:
-    """The tables of one crawl, or of a registry without crawls, and the workspace for what is made of them."""
-
-    workspace: Workspace
-    clean: DataFrame
-    world: DataFrame
-    sections: DataFrame
-
-    def of_crawl(self, crawl_no: int) -> _Edition:
-        tables = (table.where(F.col("crawl_no") == crawl_no) for table in (self.clean, self.world, self.sections))
-        return _Edition(self.workspace.for_crawl(crawl_no), *tables)
-
-
-def _raw_registry(workspace: Workspace, options: ReportOptions) -> DataFrame:
-    if options.start == "table":
-        ingest.save_raw_registry(workspace)
-    if options.start == "scrape":
-        ingest.ingest_scrape(workspace)
-    if options.start in ("scrape", "saved_crawls"):
-        return ingest.read_saved_crawls(workspace)
-    path = options.raw_csv or workspace.output("raw").latest()
-    if path is None:
-        raise FileNotFoundError(f"There is no raw registry CSV in {workspace.folder}; save one or name its path.")
-    return read_registry_csv(workspace.spark, path, own=options.start == "table")
+    layers = overview = pages = None
+    if options.enriched:
+        rows = _reported(clean, sections, options)
+        layers, sites = concurrently(
+            workspace.spark,
+            lambda: build_map_layers(workspace, rows, services) if options.maps else None,
+            lambda: _described_top_sites(workspace, rows, options, services),
+        )
+        countries = _reported(totals, sections, options).select(*by, "country", "machines")
+        overview = workspace.save("country_overview", _overview(countries, layers, sites), by)
+    if options.document:
+        pictures = draw_maps(workspace, layers) if layers else None
+        pages = workspace.save("document_pages", document.report_pages(world, sections, overview, pictures), by)
+        html = pages.orderBy(*by, "page_no").select(*by, "html")
+        workspace.publish("document", html.write.partitionBy(*by).text, by)
+    return Report(clean, world, sections, overview, pages)
 
 
 def _sections(tallies: Measured, totals: DataFrame, options: ReportOptions, by: list[str]) -> DataFrame:
@@ -168,52 +169,26 @@ def _sections(tallies: Measured, totals: DataFrame, options: ReportOptions, by:
     return sections
 
 
-def _reported_rows(clean: DataFrame, sections: DataFrame, options: ReportOptions) -> DataFrame:
+def _reported(rows: DataFrame, sections: DataFrame, options: ReportOptions) -> DataFrame:
     """The rows whose countries have a section."""
     if options.countries is None and not options.max_sections:
-        return clean
-    reported = sections.where("section = 'summary'").selectExpr("lower(scope) AS reported")
-    return lookup_join(clean.withColumn("reported", F.lower("country")), reported, "reported", "semi").drop("reported")
-
-
-def _finish(
-    workspace: Workspace, editions: list[_Edition], options: ReportOptions, services: Services
-) -> list[tuple[DataFrame | None, DataFrame | None]]:
-    """The overview and the pages of every edition. What adds to a store goes edition by edition, the rest at once."""
-    all_layers = all_sites = [None] * len(editions)
-    if options.enriched:
-        reported = [(each.workspace, _reported_rows(each.clean, each.sections, options)) for each in editions]
-        all_layers, all_sites = concurrently(
-            workspace.spark,
-            lambda: build_successive_layers(workspace, reported, services) if options.maps else [None] * len(editions),
-            lambda: [_described_top_sites(own, rows, options, services) for own, rows in reported],
-        )
-
-    def write(edition: _Edition, layers: MapLayers | None, sites: DataFrame | None) -> tuple[DataFrame | None, ...]:
-        overview = pages = None
-        if sites is not None:
-            rows = _reported_rows(edition.clean, edition.sections, options)
-            overview = edition.workspace.save("country_overview", _overview(rows, layers, sites))
-        if options.document:
-            pictures = draw_maps(edition.workspace, layers) if layers else None
-            pages = materialize(document.report_pages(edition.world, edition.sections, overview, pictures))
-            edition.workspace.output("document").publish(pages.orderBy("page_no").select("html").write.text)
-        return overview, pages
-
-    return concurrently(workspace.spark, *(partial(write, *each) for each in zip(editions, all_layers, all_sites)))
+        return rows
+    key = edition(rows, "reported")
+    reported = sections.where("section = 'summary'").withColumn("reported", F.lower("scope")).select(*key)
+    return lookup_join(rows.withColumn("reported", F.lower("country")), reported, key, "semi").drop("reported")
 
 
-def _overview(clean: DataFrame, layers: MapLayers | None, sites: DataFrame) -> DataFrame:
-    overview = clean.where("country IS NOT NULL").groupBy("country").agg(F.count("*").alias("machines"))
+def _overview(overview: DataFrame, layers: MapLayers | None, sites: DataFrame) -> DataFrame:
+    country = edition(overview, "country")
     if layers:
-        asked = layers.asked.groupBy("country").agg(F.count("*").alias("asked_cities"))
-        shown = layers.frames.select("country", "points", map_title(), "shape_id", "colour_low", "colour_high")
-        mapped = overview.join(asked, "country", "left").join(shown, "country", "left")
+        asked = layers.asked.groupBy(*country).agg(F.count("*").alias("asked_cities"))
+        shown = layers.frames.select(*country, "points", map_title(), "shape_id", "colour_low", "colour_high")
+        mapped = overview.join(asked, country, "left").join(shown, country, "left")
         overview = mapped.fillna({"asked_cities": 0, "points": 0})
     sources = {
         f"source_{name}": F.coalesce(F.slice(name, 1, PRINTED_SOURCES), F.array()) for name in ("links", "titles")
     }
-    return overview.join(sites, "country", "left").withColumns(sources).drop("links", "titles")
+    return overview.join(sites, country, "left").withColumns(sources).drop("links", "titles")
 
 
 def _described_top_sites(
@@ -227,4 +202,4 @@ def _described_top_sites(
         sites = blurbs.with_facts(context).withColumns({"links": nothing, "titles": nothing})
     writer = services if options.resolver else None
     described = enrichment.describe_sites(workspace, sites, writer, options.writer_name, options.web_evidence)
-    return described.select("country", "facility", "top_city", "blurb", "links", "titles")
+    return described.select(*site_of(described), "top_city", "blurb", "links", "titles")

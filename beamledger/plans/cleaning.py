@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.names import tidy
 from beamledger.functions.numbers import greatest_number
-from beamledger.functions.text import stated_value
+from beamledger.functions.text import quoted_name, stated_value, strip
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, computed_once, materialize, measure
 from beamledger.plans import countries, vendors
@@ -127,12 +127,16 @@ class Cleaner:
         return vendors.apply_answers(resolved, answers(replies, "lookup"), canon, self.match_score)
 
     def clean(self, registry: DataFrame, resolve_countries: bool = True, resolve_vendors: bool = True) -> Cleaned:
-        """Clean a table with the six fields; its other columns are carried along, in front.
+        """Clean a table with the six fields; its other columns are carried along, in front, whatever their names.
 
         ``manufacturer_raw`` is the manufacturer before resolution; one that the table already has is kept as it is.
         With a resolver, ``country_method`` and ``vendor_method`` say how each name was settled.
         """
-        carried = [name for name in registry.columns if name not in CLEAN_COLUMNS]
+        # Under numbers, the carried columns cannot be mistaken for any that the steps below work with.
+        names = registry.columns
+        aliases = [name if name in (*CLEAN_COLUMNS, "row_seq") else f"_c{place}" for place, name in enumerate(names)]
+        carried = [F.col(alias).alias(name) for alias, name in zip(aliases, names) if name not in CLEAN_COLUMNS]
+        registry = registry.toDF(*aliases)
         wanted = {"country": resolve_countries, "manufacturer": resolve_vendors}
 
         def without_canon() -> list[Measured | None]:
@@ -166,6 +170,28 @@ class Cleaner:
             methods.append("vendor_method")
         return Cleaned(rows.select(*carried, *CLEAN_COLUMNS, *(methods if self.resolver else ())), decisions)
 
+    def resolve_column(
+        self, table: DataFrame, source: str, output: str | None = None, method: str | None = None
+    ) -> Cleaned:
+        """Resolve the countries in the column ``source`` of any table, and add or replace ``country_iso3``.
+
+        Values are stripped but not otherwise cleaned, and null stays null. The name also goes to the column
+        ``output``, and how it was found to ``method``, if these are named. All rows and other columns stay as they
+        are, and a table without the source column passes unchanged.
+        """
+        if source not in table.columns:
+            return Cleaned(table, self.decisions.limit(0))
+        typed, found = (name.rjust(max(map(len, table.columns)) + 9, "_") for name in ("typed", "found"))
+        keyed = table.withColumn(typed, F.col(quoted_name(source)).cast("string"))
+        counts = keyed.groupBy(typed).agg(F.count("*").alias("machines")).dropna()
+        resolved = self.resolve_countries(counts.withColumn("country_raw", strip(typed)))
+        mapping = measure(resolved.select(typed, "lookup", "country", "country_iso3", "method"))
+        names = mapping.view(lambda rows: rows.select(typed, F.struct(*rows.columns).alias(found)))
+        results = {source: "country", output: "country", "country_iso3": "country_iso3", method: "method"}
+        joined = lookup_join(keyed, names, typed).drop(typed)
+        rows = joined.withColumns({name: F.col(found)[part] for name, part in results.items() if name})
+        return Cleaned(rows.drop(found), decisions_made(mapping.frame, "country"))
+
     def _country_mapping(self, typed: DataFrame) -> Measured:
         spellings = typed.select("*", computed_once(stated_value("typed_country")).alias("country_raw"))
         resolved = self.resolve_countries(spellings.where("country_raw IS NOT NULL"))

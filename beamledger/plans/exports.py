@@ -1,6 +1,6 @@
 """Loading CSV exports whose headers differ from file to file.
 
-Exports come as the records of files, or as rows with ``file_id``, ``file_name`` and a whole file as ``csv_text``.
+Exports come as blocks of records from files, or as rows of ``file_id``, ``file_name`` and a whole ``csv_text``.
 """
 
 from __future__ import annotations
@@ -8,13 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.functions.markup import csv_fields, csv_header, csv_records, csv_value
-from beamledger.functions.text import fold
+from beamledger.functions.markup import csv_fields, csv_header, csv_names, csv_records, csv_value
+from beamledger.functions.text import BYTE_ORDER_MARK, fold, strip
 from beamledger.operators.lineage import computed_once
 from beamledger.plans.cleaning import normalize
 from beamledger.plans.quality import missing_counts, missing_shares
 from beamledger.schemas import FIELDS, HEADER_ALIASES
-from beamledger.sources.export_files import file_id
 
 POSITION_COLUMNS = {field: "energy_col" if field == "proton_energy" else f"{field}_col" for field in FIELDS}
 
@@ -22,11 +21,16 @@ _OUTCOME = """CASE WHEN NOT accepted THEN 'rejected' WHEN record_no = 0 THEN 'he
     WHEN size(written) > header_fields THEN 'quarantined' ELSE 'loaded' END"""
 
 
-def plan_headers(exports: DataFrame) -> DataFrame:
-    """Add each file's ``header``, the position from 1 of every field in it, and whether it is ``accepted``."""
-    header = F.coalesce(F.transform(csv_fields(csv_header("csv_text")), csv_value), F.array())
+def as_blocks(exports: DataFrame) -> DataFrame:
+    """Rows that each hold a whole file, in the form in which files are read."""
+    texts = exports.withColumn("csv_text", F.ltrim("csv_text", F.lit(BYTE_ORDER_MARK)))
+    return texts.withColumns({"first_record": F.lit(0), "header_record": csv_header("csv_text")})
+
+
+def plan_headers(blocks: DataFrame) -> DataFrame:
+    """Add the file's ``header``, the position from 1 of every field in it, and whether it is ``accepted``."""
     return (
-        exports.select("*", computed_once(header).alias("header"))
+        blocks.select("*", computed_once(csv_names("header_record")).alias("header"))
         .withColumns({"header_fields": F.size("header"), "names_backwards": F.reverse(F.transform("header", fold))})
         .withColumns({POSITION_COLUMNS[field]: _last_position(aliases) for field, aliases in HEADER_ALIASES.items()})
         .withColumn("accepted", F.col("country_col").isNotNull())
@@ -34,28 +38,30 @@ def plan_headers(exports: DataFrame) -> DataFrame:
     )
 
 
-def planned_records(planned: DataFrame) -> DataFrame:
-    """The records of the rows of ``plan_headers``, in the form in which records are read from files."""
-    return planned.select(
-        "file_id",
-        "file_name",
-        F.posexplode(csv_records("csv_text")).alias("record_no", "record"),
-        "header_fields",
-        F.array(*POSITION_COLUMNS.values()).alias("places"),
-        "header",
-    )
-
-
-def parse_records(records: DataFrame) -> DataFrame:
-    """Every record with its normalized fields and its ``outcome``, in one pass.
+def parse_records(planned: DataFrame, other_columns: bool = False) -> DataFrame:
+    """Every record of the blocks of ``plan_headers`` with its normalized fields and its ``outcome``, in one pass.
 
     A record is a 'header', is 'loaded', or is 'quarantined' because it has more fields than its header. All records
-    of a file without a country column are 'rejected'. What is set aside keeps its ``text``.
+    of a file without a country column are 'rejected', and a file without any gives one such row. What is set aside
+    keeps its ``text``. With ``other_columns``, the lists ``other_names`` and ``other_values`` hold, in the order of
+    the header, all that belongs to no field; an empty or absent value is null.
     """
     places = {field: F.col("places")[number] for number, field in enumerate(FIELDS)}
+    unused = F.array_except(F.transform("header", lambda _, place: place + 1), "places")
+    other_values = F.transform(
+        F.transform("unused", lambda place: csv_value(F.try_element_at("written", place))),
+        lambda value: F.when(value != "", value),
+    )
+    records = (
+        planned.withColumn("places", F.array(*POSITION_COLUMNS.values()))
+        .withColumn("unused", unused)
+        .withColumn("other_names", F.transform("unused", lambda place: strip(F.element_at("header", place))))
+        .select("*", F.posexplode_outer(csv_records("csv_text")).alias("place", "record"))
+        .where("place IS NOT NULL OR header_record IS NULL")
+        .withColumn("record_no", F.expr("int(first_record + coalesce(place, 0))"))
+    )
     return normalize(
-        records.withColumn("accepted", places["country"].isNotNull())
-        .withColumn("written", F.when(F.col("accepted"), csv_fields("record")))
+        records.withColumn("written", F.when(F.col("accepted"), csv_fields("record")))
         .withColumn("outcome", computed_once(F.expr(_OUTCOME)))
         .withColumns({field: F.try_element_at("written", place) for field, place in places.items()})
         .select(
@@ -65,22 +71,14 @@ def parse_records(records: DataFrame) -> DataFrame:
             F.expr("if(outcome IN ('rejected', 'quarantined'), record, NULL) AS text"),
             F.expr("if(accepted OR record_no > 0, NULL, struct(file_name, header)) AS rejection"),
             *[csv_value(F.col(field)).alias(field) for field in FIELDS],
+            *(["other_names", other_values.alias("other_values")] if other_columns else []),
         )
     )
 
 
-def with_blank_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Parsed records, and a rejection for each ``path`` in ``files`` that gave none because it has no text."""
-    named = files.selectExpr("substring_index(path, '/', -1) AS file_name").select(file_id(), "file_name")
-    blank = named.join(records.where("outcome IN ('header', 'rejected') AND record_no = 0"), "file_id", "anti")
-    rejection = "struct(file_name, CAST(array() AS array<string>) AS header) AS rejection"
-    rejected = blank.selectExpr("file_id", "0 AS record_no", "'rejected' AS outcome", rejection)
-    return records.unionByName(rejected, allowMissingColumns=True)
-
-
 def loaded_rows(records: DataFrame) -> DataFrame:
     """The registry rows among the parsed records."""
-    return records.where("outcome = 'loaded'").select("file_id", "record_no", *FIELDS, "energy_num")
+    return records.where("outcome = 'loaded'").drop("outcome", "text", "rejection")
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
@@ -111,7 +109,7 @@ def ledger(records: DataFrame) -> DataFrame:
 
 def file_quality(planned: DataFrame) -> DataFrame:
     """Missing values per accepted file and field, and whether the file has the field's column at all."""
-    counts = missing_counts(loaded_rows(parse_records(planned_records(planned))), ["file_id"])
+    counts = missing_counts(loaded_rows(parse_records(planned)), ["file_id"])
     files = planned.where("accepted").select("file_id", *POSITION_COLUMNS.values())
     sources = {**POSITION_COLUMNS, "energy_num": POSITION_COLUMNS["proton_energy"]}
     position = " ".join(f"WHEN '{field}' THEN {column}" for field, column in sources.items())

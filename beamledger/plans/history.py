@@ -2,19 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured, measure
-from beamledger.operators.ranking import with_previous
-from beamledger.plans.scrape import raw_registries
+from beamledger.operators.ranking import first_rows, with_previous
+from beamledger.plans.scrape import align, raw_registries, rows_digest, sightings
 from beamledger.schemas import FIELDS
 
-HISTORY_SCHEMA = "fingerprint string, first_crawl int, last_crawl int, crawls int, " + ", ".join(
-    f"{field} string" for field in FIELDS
+_TEXTS = ", ".join(f"{field} string" for field in FIELDS)
+HISTORY_SCHEMA = f"fingerprint string, first_crawl int, last_crawl int, crawls int, {_TEXTS}"
+CHANGE_SCHEMA = (
+    "load_day date, fingerprint string, first_crawl int, change string, last_crawl int, crawls int, "
+    f"is_current boolean, {_TEXTS}"
 )
 
+_LISTING = ("load_day", "crawl_no", "fingerprint")
+_STATE = ("last_crawl", "crawls", "is_current", *FIELDS)
+_MICROSECONDS_PER_DAY = 86_400_000_000
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """The stretch of a history that is worked out anew: the load ``days``, which touch no crawl before ``first_crawl``.
+
+    ``first_days`` says of every crawl when it was first heard of. Before that it is no crawl, and breaks no run.
+    """
+
+    first_days: Mapping[int, date]
+    days: Sequence[date]
+    first_crawl: int
+    compared: bool = True
+
+    @property
+    def start(self) -> date:
+        """The first day whose history is needed: the eve of the loads, if they are to be compared with it."""
+        return self.days[0] - timedelta(days=1) if self.compared else self.days[-1]
+
+    @property
+    def crawl_days(self) -> list[date]:
+        """The days after the start on which a crawl becomes known, which can change the runs of any entry."""
+        return sorted({day for day in self.first_days.values() if day > self.start})
+
+    @property
+    def settled(self) -> list[int]:
+        """The crawls that stay as they are."""
+        return sorted(crawl for crawl in self.first_days if crawl < self.first_crawl)
+
+    def last_day_only(self) -> Timeline:
+        """The same loads, taken as one."""
+        return replace(self, compared=False)
+
+    def calendar(self, spark: SparkSession) -> DataFrame:
+        """Every ``day``'s crawls from the last settled one on, with their ``position`` and whether it is the last."""
+        crawls = sorted(self.first_days)[max(len(self.settled) - 1, 0) :]
+        rows = []
+        for day in {self.start, *(day for day in self.days if day > self.start)}:
+            known = [crawl for crawl in crawls if self.first_days[crawl] <= day]
+            rows += [(day, crawl, position, crawl == known[-1]) for position, crawl in enumerate(known)]
+        kinds = {"day": pa.date32(), "crawl_no": pa.int32(), "position": pa.int32(), "is_current": pa.bool_()}
+        return spark.createDataFrame(pa.table(list(zip(*rows)), pa.schema(kinds)))
+
 
 def crawl_changes(scraped: DataFrame) -> DataFrame:
     """The entries that only one of two successive crawls holds, as 'added' or 'removed'."""
@@ -31,36 +85,85 @@ def crawl_changes(scraped: DataFrame) -> DataFrame:
     )
 
 
-def extend_history(history: DataFrame, last_merged: int | None, scraped: DataFrame) -> DataFrame:
-    """The history rows that later crawls start or prolong.
+def load_day() -> Column:
+    """The UTC day on which a scraped row arrived, whatever the session's time zone."""
+    micros = F.unix_micros("received_at")
+    midnight = micros - F.pmod(micros, F.lit(_MICROSECONDS_PER_DAY))
+    return F.date_from_unix_date(F.round(midnight / _MICROSECONDS_PER_DAY).cast("int"))
+
 
-    A history row is an unbroken run of crawls that list an entry. ``history`` covers the crawls up to
-    ``last_merged``, and ``scraped`` holds the rows of any number of later ones.
+def deliveries(scraped: DataFrame) -> DataFrame:
+    """The ``digest`` of the rows that each ``load_day`` brought of each ``crawl_no``."""
+    return scraped.groupBy("load_day", "crawl_no").agg(rows_digest())
+
+
+def daily_listings(scraped: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Each entry once per ``load_day`` and crawl, from the first row that lists it here or in ``stored`` listings."""
+    listed = sightings(align(scraped)).select(*_LISTING, "page_id", "row_no", *FIELDS)
+    return first_rows(listed if stored is None else listed.unionByName(stored), _LISTING, ["page_id", "row_no"])
+
+
+def reopened_runs(history: DataFrame, timeline: Timeline) -> DataFrame:
+    """The stored runs that the loads may prolong, join, split or take back."""
+    return history.where(F.col("last_crawl") >= max(timeline.settled, default=timeline.first_crawl))
+
+
+def runs_by_day(reopened: DataFrame, listings: DataFrame, timeline: Timeline) -> DataFrame:
+    """Every entry's history rows as of each ``day`` on which they may change, with that entry's ``next_day``.
+
+    ``listings`` are all those of the crawls that are not settled. What a ``reopened`` run says of the settled crawls
+    stands in as one listing in the last of them. An entry has a few rows per day and crawl, and they are shuffled once.
     """
-    merged = F.lit(last_merged).cast("int")
-    listed = lookup_join(raw_registries(scraped), _crawl_sequence(scraped), "crawl_no").select(
+    settled = timeline.settled
+    stubs = reopened.where(F.col("first_crawl") < timeline.first_crawl).select(
         "fingerprint",
-        F.col("crawl_no").alias("first_crawl"),
-        F.col("crawl_no").alias("last_crawl"),
-        F.lit(1).alias("crawls"),
+        F.lit(max(settled, default=0)).alias("crawl_no"),
+        "first_crawl",
+        (len(settled) - F.array_position(F.lit(settled or [0]), F.col("first_crawl"))).alias("earlier_crawls"),
         *FIELDS,
-        F.coalesce("previous_crawl", merged).alias("previous_crawl"),
     )
-    pieces = listed.unionByName(history.where(F.col("last_crawl") == merged), allowMissingColumns=True)
-    # An entry has at most one piece per crawl, so these windows are small.
-    in_order = Window.partitionBy("fingerprint").orderBy("first_crawl")
-    continues = F.coalesce(F.lag("last_crawl").over(in_order) == F.col("previous_crawl"), F.lit(False))
+    own_days = F.collect_set("known_from").over(Window.partitionBy("fingerprint"))
+    known = (
+        listings.withColumns({"first_crawl": F.col("crawl_no"), "earlier_crawls": F.lit(0)})
+        .unionByName(stubs, allowMissingColumns=True)
+        .withColumn("known_from", F.greatest("load_day", F.lit(timeline.start)))
+        .withColumn("days", F.sort_array(F.array_union(own_days, F.lit([timeline.start, *timeline.crawl_days]))))
+        .select("*", F.posexplode("days").alias("turn", "day"))
+        .where("day >= known_from")
+        .withColumn("next_day", F.get("days", F.col("turn") + 1))
+    )
+    # Within a run, the position of a crawl among all crawls and among the entry's own rise together.
+    own_position = F.dense_rank().over(Window.partitionBy("fingerprint", "turn").orderBy("crawl_no"))
     return (
-        pieces.withColumn("run_start", F.when(~continues, F.col("first_crawl")))
-        .withColumn("run_start", F.max("run_start").over(in_order))
-        .groupBy("fingerprint", "run_start")
+        lookup_join(known, timeline.calendar(listings.sparkSession), ["day", "crawl_no"], "inner")
+        .withColumn("run", F.col("position") - own_position)
+        .groupBy("fingerprint", "turn", "day", "next_day", "run")
         .agg(
-            F.max("last_crawl").alias("last_crawl"),
-            F.sum("crawls").cast("int").alias("crawls"),
-            F.min_by(F.struct(*FIELDS), "first_crawl").alias("fields"),
+            F.min(F.struct("first_crawl", "page_id", "row_no", *FIELDS)).alias("first"),
+            F.max("crawl_no").alias("last_crawl"),
+            F.expr("int(max(position) - min(position) + 1 + max(earlier_crawls)) AS crawls"),
+            F.bool_or("is_current").alias("is_current"),
         )
-        .where(~F.col("last_crawl").eqNullSafe(merged))
-        .selectExpr("fingerprint", "run_start AS first_crawl", "last_crawl", "crawls", "fields.*")
+        .select("fingerprint", "turn", "day", "next_day", "first.*", "last_crawl", "crawls", "is_current")
+        .drop("page_id", "row_no")
+    )
+
+
+def with_changes(runs: DataFrame, timeline: Timeline) -> DataFrame:
+    """The rows of ``runs_by_day`` that are the latest, bring a ``change`` on their day, or are ``gone`` on the next."""
+    in_turn = Window.partitionBy("fingerprint", "first_crawl").orderBy("turn")
+    was_there = F.lag("turn").over(in_turn).eqNullSafe(F.col("turn") - 1)
+    stays = F.lead("turn").over(in_turn).eqNullSafe(F.col("turn") + 1)
+    change = F.when(~was_there, "inserted").when(F.lag(F.struct(*_STATE)).over(in_turn) != F.struct(*_STATE), "updated")
+    marks = {"change": F.when(F.col("day") > timeline.start, change), "gone": F.col("next_day").isNotNull() & ~stays}
+    return runs.withColumns(marks).where("change IS NOT NULL OR gone OR next_day IS NULL")
+
+
+def daily_changes(marked: DataFrame) -> DataFrame:
+    """The rows of ``with_changes`` as in ``CHANGE_SCHEMA``. A deleted row is shown as it was."""
+    events = marked.selectExpr("*", "stack(2, day, change, next_day, if(gone, 'deleted', NULL)) AS (load_day, event)")
+    return events.where("event IS NOT NULL").selectExpr(
+        "load_day", "fingerprint", "first_crawl", "event AS change", *_STATE
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions import cells
@@ -69,6 +69,12 @@ def raw_registries(scraped: DataFrame) -> DataFrame:
     return crawl_entries(align(scraped)).select("crawl_no", "fingerprint", "page_id", "row_no", *FIELDS)
 
 
+def rows_digest() -> Column:
+    """An aggregate that changes when any scraped row comes, goes or changes, whatever the order of the rows."""
+    total = F.sum(F.xxhash64("page_id", "row_no", "cells").cast("decimal(20)"))
+    return F.concat_ws(":", F.count("*"), total).alias("digest")
+
+
 def with_sort_no(registries: DataFrame | Measured) -> DataFrame:
     """``raw_registries`` with each entry's place, from 1, in its crawl's sorted registry."""
     numbered = ranked(registries, ["crawl_no"], REGISTRY_ORDER, "sort_no")

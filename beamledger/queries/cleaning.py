@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beamledger.jobs import cleaning, exchange
 from beamledger.plans import decisions, replies
+from beamledger.plans.ballots import PAGE_SIZE
 from beamledger.plans.cleaning import normalize
 from beamledger.plans.countries import spelling_counts
+from beamledger.queries.inputs import export_folder
 from beamledger.services.recorded import RecordedServices
+from beamledger.session import concurrently
 from beamledger.sources import json_stores
 from beamledger.sources.tables import Tables
 from beamledger.sources.workspace import Workspace
 
+# The input tables that name countries: each with the column that tells its rows apart, and the one with the country.
+_COUNTRY_COLUMNS = (
+    ("registry_raw", "row_seq", "country"),
+    ("geocode_cache", "entry_seq", "country"),
+    ("country_shapes", "shape_id", "shape_name"),
+)
+
 
 def registry_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry with stripped values, nulls for placeholders and a numeric energy; names stay as typed."""
@@ -40,6 +53,25 @@ def registry_reclean(spark: SparkSession, data_dir: str, match_score: int = 90)
     return cleaning.reclean_registry(workspace, cleaning.Thresholds(match_score))
 
 
+def exports_clean_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports, loaded from files and cleaned, with whatever other columns each of them carries."""
+    workspace = Workspace(spark, data_dir)
+    return cleaning.clean_exports(workspace, export_folder(workspace))
+
+
+def country_column_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the registry, the geocode cache and the boundaries with its country as typed and as resolved."""
+    workspace = Workspace(spark, data_dir)
+
+    def resolved(table: str, row_id: str, source: str) -> DataFrame:
+        rows = workspace.tables[table].withColumn("typed", F.col(source))
+        saved = cleaning.resolve_country_column(workspace, rows, source, f"{table}_resolved", method="method")
+        named = [f"'{table}' AS source_table", f"{row_id} AS row_id", "typed", f"{source} AS country"]
+        return saved.selectExpr(*named, "country_iso3", "method")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(resolved, *column) for column in _COUNTRY_COLUMNS)))
+
+
 def country_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country spelling with its short name and code, and how these were found."""
     workspace = Workspace(spark, data_dir)
@@ -64,6 +96,11 @@ def resolver_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.list_resolver_requests(Workspace(spark, data_dir))
 
 
+def vendor_request_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The question for every open manufacturer, and the whole canon in pages that fit into a prompt beside it."""
+    return cleaning.offer_canon(Workspace(spark, data_dir), page_size)
+
+
 def decision_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored decisions after an assisted cleaning run, each marked as inserted, updated or unchanged."""
     workspace = Workspace(spark, data_dir)

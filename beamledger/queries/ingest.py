@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beamledger.jobs import ingest
+from beamledger.jobs.history import History
 from beamledger.plans import exports, history, scrape
-from beamledger.sources.export_files import lay_out_exports
+from beamledger.queries.inputs import export_folder
 from beamledger.sources.tables import Tables
 from beamledger.sources.workspace import Workspace
 
@@ -39,23 +40,27 @@ def crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken runs of crawls during which each entry was listed."""
-    return ingest.merge_history(Workspace(spark, data_dir))
+    return History(Workspace(spark, data_dir)).merge(publish=False).rows()
+
+
+def registry_history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history rows that each day's arriving pages insert, correct or take back, however late the pages are."""
+    return History(Workspace(spark, data_dir)).merge().changes()
 
 
 def csv_header_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each export keeps the six fields, and whether it has the country column that it needs."""
-    planned = exports.plan_headers(Tables(spark, data_dir)["registry_files"])
+    planned = exports.plan_headers(exports.as_blocks(Tables(spark, data_dir)["registry_files"]))
     return planned.select("file_id", "header_fields", *exports.POSITION_COLUMNS.values(), "accepted")
 
 
 def registry_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports laid out as CSV files and loaded from there into one normalized table."""
     workspace = Workspace(spark, data_dir)
-    folder = f"{workspace.folder}/inbox/exports"
-    lay_out_exports(workspace.tables["registry_files"], folder)
-    return ingest.load_exports(workspace, folder)
+    return ingest.load_exports(workspace, export_folder(workspace))
 
 
 def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per export and field, which shows the files that lost a column."""
-    return exports.file_quality(exports.plan_headers(Tables(spark, data_dir).spread("registry_files")))
+    blocks = exports.as_blocks(Tables(spark, data_dir).spread("registry_files"))
+    return exports.file_quality(exports.plan_headers(blocks))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beamledger.jobs.cleaning import cleaner_of
 from beamledger.plans.vendors import label_counts
+from beamledger.sources.export_files import lay_out_exports
 from beamledger.sources.tables import Tables
 from beamledger.sources.workspace import Workspace
 
@@ -19,3 +20,10 @@ def clean_rows(spark: SparkSession, data_dir: str, resolve_vendors: bool = False
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw registry's manufacturer labels with their numbers of machines."""
     return label_counts(Tables(spark, data_dir)["registry_raw"])
+
+
+def export_folder(workspace: Workspace) -> str:
+    """A folder in the workspace that holds the table ``registry_files`` as CSV files."""
+    folder = f"{workspace.folder}/inbox/exports"
+    lay_out_exports(workspace.tables["registry_files"], folder)
+    return folder

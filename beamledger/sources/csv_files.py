@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
+from beamledger.functions.markup import csv_fields, csv_names, csv_records, csv_value
+from beamledger.functions.text import WHITE_SPACE, quoted_name
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import measure
+from beamledger.operators.lineage import computed_once
 from beamledger.operators.ranking import ranked
-from beamledger.schemas import FIELD_HEADERS, HEADER_ALIASES
+from beamledger.schemas import FIELD_HEADERS, FIELDS, HEADER_ALIASES
 from beamledger.session import task_rows
-from beamledger.sources.csv_records import field_places, header_names, records_of
+from beamledger.sources.byte_ranges import list_files
+from beamledger.sources.csv_blocks import read_csv_blocks
 from beamledger.sources.files import exists
 
 _WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -22,8 +25,8 @@ _WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Were Spark left to detect CRLF line ends, it would also rewrite those inside quotes.
 _READING = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
 
-# Spark numbers the rows of a task in the low 33 bits of its increasing id.
-_ROWS_PER_TASK = 1 << 33
+# As many as Spark numbers within a task in its increasing id.
+_ROWS_PER_FILE = 1 << 33
 
 
 class MissingColumnError(ValueError):
@@ -31,8 +34,10 @@ class MissingColumnError(ValueError):
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write texts unchanged. Files with quoted line breaks cannot be split, so each is kept to a task's size."""
-    writer = frame.write.options(**_WRITING, maxRecordsPerFile=task_rows(frame.sparkSession))
+    """Write texts unchanged and nested values as JSON, in files that one task can read."""
+    nested = [column.name for column in frame.schema if isinstance(column.dataType, (ArrayType, MapType, StructType))]
+    flat = frame.withColumns({name: F.to_json(quoted_name(name)) for name in nested})
+    writer = flat.write.options(**_WRITING, maxRecordsPerFile=task_rows(frame.sparkSession))
     writer.partitionBy(*partition_by).csv(path)
 
 
@@ -49,50 +54,63 @@ def read_declared_csv(
 
     If ``numbered``, a column ``row_seq`` is added as in ``read_registry_csv``.
     """
-    header, rows = _read_as_text(spark, paths, numbered=numbered)
+    header, rows = _read_as_text(spark, paths, (), numbered)
     places = field_places(header, {field.name: [field.name] for field in schema})
     columns = [_text_at(places[field.name]).try_cast(field.dataType).alias(field.name) for field in schema]
     return rows.select(*columns, *(["row_seq"] if numbered else []))
 
 
-def read_registry_csv(
-    spark: SparkSession,
-    *paths: str,
-    from_path: Mapping[str, Column] | None = None,
-    carry: Sequence[str] = (),
-    own: bool = False,
-) -> DataFrame:
-    """A raw registry from CSV files or folders that share one header, in any known wording.
+def read_registry_csv(spark: SparkSession, *paths: str, other_columns: bool = False) -> DataFrame:
+    """A raw registry from CSV files or folders of any size that share one header, in any known wording.
 
-    ``row_seq`` rises, with gaps, through the files in name order, numbers in names going by their value.
-    ``from_path`` names further columns as expressions over each file's ``path``, and ``carry`` those to keep if the
-    files have them. Set ``own`` for files from ``write_registry_csv``, whose headers and line ends need no check.
+    ``row_seq`` rises, with gaps, through the files in name order, numbers in names going by their value. The
+    ``other_columns`` are kept as text if that is asked for, named as by ``standardize``.
     """
     for path in paths:
         if not exists(spark, path):
             raise FileNotFoundError(f"There is no raw registry CSV at {path}.")
-    header, rows = _read_as_text(spark, paths, list(FIELD_HEADERS.values()), own, numbered=True)
-    carried = field_places(header, {name: [name] for name in carry})
-    return rows.select(
-        *(column.alias(name) for name, column in (from_path or {}).items()),
-        "row_seq",
-        *_standard_fields(header),
-        *(_text_at(place).alias(name) for name, place in carried.items() if place),
-    )
+    header, rows = _read_as_text(spark, paths, list(FIELD_HEADERS.values()), numbered=True)
+    return rows.select("row_seq", *_standard_columns(header, ["row_seq"])[: None if other_columns else len(FIELDS)])
+
+
+def read_written_registry(spark: SparkSession, *paths: str, from_path: Mapping[str, Column] | None = None) -> DataFrame:
+    """``read_registry_csv`` for the files of ``write_registry_csv``, which need neither a check nor splitting.
+
+    ``from_path`` names further columns as expressions over each file's ``path``.
+    """
+    rows = spark.read.schema(", ".join(f"{name} string" for name in FIELDS)).options(**_READING).csv(list(paths))
+    record_no = F.monotonically_increasing_id() % _ROWS_PER_FILE + 1
+    placed = rows.select(*FIELDS, F.col("_metadata.file_path").alias("path"), record_no.alias("record_no"))
+    derived = (column.alias(name) for name, column in (from_path or {}).items())
+    return _in_file_order(placed, paths).select(*derived, "row_seq", *FIELDS)
+
 
+def standardize(registry: DataFrame) -> DataFrame:
+    """The six fields of a table with any known headers, null if absent, and then all its other columns.
+
+    These keep their types and names. Only a name that is empty, or taken ignoring case, gets its position added.
+    """
+    return registry.toDF(*_positional(registry.columns)).select(*_standard_columns(registry.columns))
 
-def standardize(registry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The ``carry`` columns and the six fields of a table with any known headers; absent fields are null."""
-    header = registry.columns
-    carried = [F.col(f"_c{header.index(name) + 1}").alias(name) for name in carry]
-    return registry.toDF(*_positional(header)).select(*carried, *_standard_fields(header))
 
+def field_places(header: Sequence[str], aliases: Mapping[str, Sequence[str]]) -> dict[str, int | None]:
+    """Where each field stands, from 1: under its first alias that is present, and of equal names the last."""
+    places = {name.strip(WHITE_SPACE).lower(): place for place, name in enumerate(header, 1)}
+    return {field: next((places[name] for name in names if name in places), None) for field, names in aliases.items()}
 
-def _standard_fields(header: Sequence[str]) -> list[Column]:
+
+def _standard_columns(header: Sequence[str], reserved: Sequence[str] = ()) -> list[Column]:
     places = field_places(header, {field: (*aliases, field) for field, aliases in HEADER_ALIASES.items()})
     if places["country"] is None:
         raise MissingColumnError(f"The registry has no country column. Available columns: {list(header)}")
-    return [_text_at(place).alias(field) for field, place in places.items()]
+    columns, taken = [_text_at(place).alias(field) for field, place in places.items()], {"", *FIELDS, *reserved}
+    for place, name in enumerate(header, 1):
+        if place not in places.values():
+            while name.lower() in taken:
+                name = f"{name or 'column'}_{place}"
+            taken.add(name.lower())
+            columns.append(F.col(f"_c{place}").alias(name))
+    return columns
 
 
 def _positional(header: Sequence[str]) -> list[str]:
@@ -104,66 +122,34 @@ def _text_at(place: int | None) -> Column:
 
 
 def _read_as_text(
-    spark: SparkSession, paths: Sequence[str], header: Sequence[str] = ("",), own: bool = False, numbered: bool = False
+    spark: SparkSession, paths: Sequence[str], default: Sequence[str], numbered: bool
 ) -> tuple[Sequence[str], DataFrame]:
     """The header as written, and the rows in positional columns, which no odd or repeated name can upset.
 
-    The given ``header`` holds for the library's ``own`` files, and where there is no record at all.
+    The ``default`` header holds where there is no record at all. Only a bare empty field is null, and fields beyond
+    the header are ignored.
     """
-    path = F.col("_metadata.file_path").alias("path")
-    lines = spark.read.text(list(paths), lineSep="\n").select(path, "value")
-    written = None if own else next(records_of(_leading_lines(lines)), None)
-    header = header if written is None else header_names(written)
-    columns = _positional(header)
-    reader = spark.read.schema(", ".join(f"{name} string" for name in columns)).options(**_READING)
-    rows = reader.csv(list(paths)).select(*columns, path)
-    if numbered:
-        rows = _in_file_order(rows, spark.read.format("binaryFile").load(list(paths)).select(path))
-    if written is not None and (crlf_files := _checked_files(lines, written).where("crlf")).head():
-        rows = _without_carriage_returns(lookup_join(rows, crlf_files, "path"), columns)
-    return header, rows
-
-
-def _leading_lines(lines: DataFrame) -> Iterator[str]:
-    """The lines from the first on, fetched as they are asked for."""
-    given, wanted = 0, 1
-    while fetched := lines.head(wanted)[given:]:
-        yield from (line.value for line in fetched)
-        given, wanted = wanted, 16 * wanted
-
-
-def _checked_files(lines: DataFrame, header: str) -> DataFrame:
-    """Each file's ``path`` and whether it has ``crlf`` line ends, or an error if one lacks a line of the header."""
-    wanted = [line.removesuffix("\r") for line in header.split("\n")]
-    found = [F.bool_or(F.col("value").isin(line, line + "\r")) for line in set(wanted) if line]
-    files = measure(
-        lines.where(~F.col("value").isin("", "\r"))
-        .groupBy("path")
-        .agg(F.array_min(F.array(*found)).alias("alike"), F.bool_or(F.col("value") == wanted[-1] + "\r").alias("crlf"))
-    ).frame
-    if odd_file := files.where("NOT alike").head():
-        raise ValueError(f"The CSV header of {odd_file.path} differs from that of the files beside it.")
-    return files.drop("alike")
-
-
-def _without_carriage_returns(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Take the CR of a ``crlf`` file's line end off each record's last field, and drop its empty lines."""
-
-    def mended(place: int) -> Column:
-        name, last = columns[place], " AND ".join(["crlf", *(f"{later} IS NULL" for later in columns[place + 1 :])])
-        return F.expr(f"if({last} AND endswith({name}, '\\r'), nullif(left({name}, length({name}) - 1), ''), {name})")
-
-    empty_line = " AND ".join(["crlf", f"{columns[0]} = '\\r'", *(f"{later} IS NULL" for later in columns[1:])])
-    records = rows.where(f"({empty_line}) IS NOT TRUE")
-    return records.withColumns({name: mended(place) for place, name in enumerate(columns)}).drop("crlf")
-
-
-def _in_file_order(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``row_seq`` without a shuffle: a file is read whole by one task, so only the files need ranking."""
-    padded_numbers = F.regexp_replace(F.regexp_replace("path", r"\d+", "0" * 20 + "$0"), r"0*(\d{20,})", "$1")
-    placed = rows.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
-    return (
-        lookup_join(placed, ranked(files, [], [padded_numbers, "path"], "file_no"), "path", spread_by=["place"])
-        .withColumn("row_seq", F.expr(f"(file_no - 1) * {_ROWS_PER_TASK} + place + 1"))
-        .drop("place", "file_no")
+    blocks = read_csv_blocks(spark, paths).where("header_record IS NOT NULL")
+    wordings = blocks.groupBy(csv_names("header_record").alias("names")).agg(F.min("path").alias("path"))
+    first, *differing = wordings.orderBy("path").head(2) or [None]
+    if differing:
+        raise ValueError(f"The CSV header of {differing[0].path} differs from that of the files beside it.")
+    header = first.names if first else default
+    records = (
+        blocks.select("path", "first_record", F.posexplode(csv_records("csv_text")).alias("place", "record"))
+        .withColumn("record_no", F.col("first_record") + F.col("place"))
+        .where("record_no > 0")
+        .select("path", "record_no", computed_once(csv_fields("record")).alias("fields"))
     )
+    written = {name: F.get("fields", place) for place, name in enumerate(_positional(header))}
+    rows = records.withColumns({name: F.when(field != "", csv_value(field)) for name, field in written.items()})
+    return header, _in_file_order(rows, paths) if numbered else rows
+
+
+def _in_file_order(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Add ``row_seq`` from ``path`` and ``record_no``. Only the files need ranking."""
+    files = list_files(rows.sparkSession, paths).selectExpr("_metadata.file_path AS path")
+    padded_numbers = F.regexp_replace(F.regexp_replace("path", r"\d+", "0" * 20 + "$0"), r"0*(\d{20,})", "$1")
+    numbers = ranked(files, [], [padded_numbers, "path"], "file_no")
+    numbered = lookup_join(rows, numbers, "path", spread_by=["record_no"])
+    return numbered.withColumn("row_seq", F.expr(f"(file_no - 1) * {_ROWS_PER_FILE} + record_no"))

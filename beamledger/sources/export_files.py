@@ -1,32 +1,22 @@
-"""A folder of registry CSV exports. Each file has its own header, and is read record by record."""
+"""A folder of registry CSV exports, each with a header of its own."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
-from itertools import groupby, islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from beamledger.schemas import HEADER_ALIASES
-from beamledger.session import with_settings
-from beamledger.sources.csv_records import field_places, header_names, records_of
-from beamledger.sources.files import exists, make_folder, qualified_uri, size_of
+from beamledger.operators.lineage import collect_bounded, materialize
+from beamledger.sources import byte_ranges, csv_blocks
+from beamledger.sources.files import exists, make_folder, qualified_uri
 
-# A record as written, with the number of names in its file's header and the places of the six fields among them.
-# The header is record 0 and also has those names.
-_RECORD_COLUMNS = "record_no int, record string, header_fields int, places array<int>, header array<string>"
-RECORD_SCHEMA = f"file_id bigint, file_name string, {_RECORD_COLUMNS}"
-
-# Where a record ends depends on all quotes before it, so one task has to stream through each file.
-UNSPLIT_FILES = {"spark.sql.files.maxPartitionBytes": 1 << 38, "spark.sql.files.openCostInBytes": 1 << 38}
-
-_BYTES_PER_TASK = 32 * 1024 * 1024
-_RECORDS_PER_BATCH = 5_000
+# A block of whole records of an export, as ``csv_blocks`` reads them.
+BLOCK_SCHEMA = "file_id bigint, file_name string, csv_text string, first_record bigint, header_record string"
 
 
 def lay_out_exports(exports: DataFrame, folder: str) -> None:
@@ -54,43 +44,31 @@ def lay_out_exports(exports: DataFrame, folder: str) -> None:
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every file in the folder, as in ``RECORD_SCHEMA``."""
+    """The blocks of every file in the folder, as in ``BLOCK_SCHEMA``."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of registry exports at {folder}.")
-    tasks = max(spark.sparkContext.defaultParallelism, size_of(spark, folder) // _BYTES_PER_TASK)
-    return export_records(export_lines(with_settings(spark, UNSPLIT_FILES).read, folder).coalesce(tasks))
+    return _named(csv_blocks.read_csv_blocks(spark, [folder], with_empty=True))
 
 
-def export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_name`` and ``line`` of a folder's files. The reader's session needs the settings ``UNSPLIT_FILES``."""
-    return reader.text(folder, lineSep="\n").selectExpr("_metadata.file_name", "make_valid_utf8(value) AS line")
+def arrivals(files: DataFrame) -> DataFrame:
+    """A stream in the ``binaryFile`` format as ``path``, and the ``text`` of small files or ``location`` of large."""
+    large = files.where(byte_ranges.is_large(files.sparkSession))
+    located = large.selectExpr("_metadata.file_path AS path", "path AS location")
+    return byte_ranges.small_texts(files).unionByName(located, allowMissingColumns=True)
 
 
-def export_records(lines: DataFrame) -> DataFrame:
-    """Join ``export_lines`` to records, as in ``RECORD_SCHEMA``."""
-    return lines.mapInArrow(_record_batches, f"file_name string, {_RECORD_COLUMNS}").select(file_id(), "*")
+def arrived_exports(batch: DataFrame, taken: DataFrame, most_files: int) -> DataFrame:
+    """The blocks of a batch of ``arrivals``. ``taken`` has the ``path`` of all its files, the empty ones too."""
+    batch = materialize(batch)
+    blocks = csv_blocks.whole_files(batch.where("text IS NOT NULL"))
+    if large := collect_bounded(batch.where("text IS NULL").select("location"), most_files, "files in a batch"):
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.location) for file in large]
+        blocks = blocks.unionByName(csv_blocks.split_files(batch.sparkSession, literal_paths))
+    return _named(blocks.unionByName(csv_blocks.empty_files(taken, batch)))
 
 
-def file_id() -> Column:
-    """The id of a ``file_name``: the number that it is named by, or else its hash."""
+def _named(blocks: DataFrame) -> DataFrame:
+    """A file's id is the number that it is named by, or else the hash of its name."""
     number = F.regexp_extract("file_name", r"^(0|-?[1-9][0-9]*)\.csv$", 1).try_cast("bigint")
-    return F.coalesce(number, F.xxhash64("file_name")).alias("file_id")
-
-
-def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = {"file_name": pa.string(), "record_no": pa.int32(), "record": pa.string(), "header_fields": pa.int32()}
-    schema = pa.schema(kinds | {"places": pa.list_(pa.int32()), "header": pa.list_(pa.string())})
-    lines = (line for batch in batches for line in zip(batch["file_name"].to_pylist(), batch["line"].to_pylist()))
-    rows = (row for name, own in groupby(lines, lambda line: line[0]) for row in _records(name, own))
-    while some := list(islice(rows, _RECORDS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*some)), schema)
-
-
-def _records(file_name: str, lines: Iterator[tuple[str, str]]) -> Iterator[tuple]:
-    records = records_of(line for _, line in lines)
-    written = next(records, None)
-    header = [] if written is None else header_names(written)
-    places = list(field_places(header, HEADER_ALIASES).values())
-    yield file_name, 0, written, len(header), places, header
-    for record_no, record in enumerate(records, 1):
-        yield file_name, record_no, record, len(header), places, None
+    file_id = F.coalesce(number, F.xxhash64("file_name")).alias("file_id")
+    return blocks.withColumn("file_name", F.substring_index("path", "/", -1)).select(file_id, "*").drop("path")

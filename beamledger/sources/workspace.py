@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from beamledger.functions.text import quoted_name
 from beamledger.session import fresh_folder
-from beamledger.sources.files import VersionedFolder
-from beamledger.sources.stores import AppendStore, CsvStore, UpsertStore
-from beamledger.sources.tables import Tables
+from beamledger.sources.bucketed import BucketedStore
+from beamledger.sources.partitioned import PartitionedFolder
+from beamledger.sources.stores import AppendStore, CsvStore
+from beamledger.sources.tables import Tables, empty_table
 
 
 def current_entries(cache_entries: DataFrame, *cache_names: str) -> DataFrame:
@@ -33,30 +36,51 @@ class Workspace:
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, "workspace")
-        self._outputs = self.folder
+        self.crawls: Mapping[int, str | None] | None = None
 
-    def for_crawl(self, crawl_no: int) -> Workspace:
-        """The same tables and stores, with the outputs in a subfolder of that crawl."""
+    def for_crawls(self, digests: Mapping[int, str | None]) -> Workspace:
+        """The same workspace, in which outputs by ``crawl_no`` are read and replaced for these crawls alone.
+
+        Each crawl comes with a digest of what it is computed from, which is noted with every output.
+        """
         scoped = copy(self)
-        scoped._outputs = f"{self.folder}/crawls/{crawl_no}"
+        scoped.crawls = digests
         return scoped
 
-    def output(self, name: str, sole_writer: bool = False) -> VersionedFolder:
+    def for_crawl(self, crawl_no: int) -> Workspace:
+        """``for_crawls`` with a single crawl, whose folder ``location`` then gives."""
+        return self.for_crawls({crawl_no: None})
+
+    def output(self, name: str, sole_writer: bool = False) -> PartitionedFolder:
         """The versions of an output."""
-        return VersionedFolder(self.spark, f"{self._outputs}/{name}", sole_writer)
+        return PartitionedFolder(self.spark, f"{self.folder}/{name}", sole_writer)
+
+    def publish(
+        self, name: str, write: Callable[[str], None], partition_by: Sequence[str], schema: StructType | None = None
+    ) -> str:
+        """Let ``write`` replace an output, or the workspace's crawls in it, and return the path that it filled."""
+        if self.crawls is not None and "crawl_no" in partition_by:
+            return self.output(name).replace(self.crawls, write, partition_by, schema)
+        return self.output(name).publish(write)
 
     def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a Parquet output and return it as written."""
-        path = self.output(name).publish(frame.write.partitionBy(*partition_by).parquet)
-        return self.spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+        """Replace a Parquet output and return the rows as written."""
+        path = self.publish(name, frame.write.partitionBy(*partition_by).parquet, partition_by, frame.schema)
+        return self.spark.read.schema(frame.schema).parquet(path).select(*map(quoted_name, frame.columns))
 
     def load(self, name: str) -> DataFrame:
-        """The current version of a Parquet output."""
+        """The current state of a Parquet output."""
+        partition_by = self.output(name).manifest().partition_by
+        if partition_by:
+            return self.output(name).read(self.crawls if "crawl_no" in partition_by else None)
         return self.spark.read.parquet(self.location(name))
 
     def location(self, name: str) -> str:
-        """The folder that holds the current version of an output."""
-        path = self.output(name).latest()
+        """The folder of the newest version of an output, or that of the workspace's one crawl."""
+        output = self.output(name)
+        path = output.latest()
+        if len(self.crawls or ()) == 1 and "crawl_no" in output.manifest().partition_by:
+            path = next(iter(output.folders(self.crawls).values()), None)
         if path is None:
             raise FileNotFoundError(f"The output '{name}' has not been written to {self.folder} yet.")
         return path
@@ -66,22 +90,22 @@ class Workspace:
         return f"{self.folder}/stores/{name}"
 
     @cached_property
-    def decisions(self) -> UpsertStore:
+    def decisions(self) -> BucketedStore:
         """The name decided for each country spelling and vendor label."""
         return self._cache("decisions", "country", "vendor")
 
     @cached_property
-    def evidence(self) -> UpsertStore:
+    def evidence(self) -> BucketedStore:
         """Search results and page texts by site key, as JSON."""
         return self._cache("evidence", "evidence")
 
     @cached_property
-    def blurbs(self) -> UpsertStore:
+    def blurbs(self) -> BucketedStore:
         """Site descriptions by blurb key."""
         return self._cache("blurbs", "blurb")
 
     @property
-    def caches(self) -> dict[str, UpsertStore]:
+    def caches(self) -> dict[str, BucketedStore]:
         """The store that holds each cache."""
         return {"country": self.decisions, "vendor": self.decisions, "evidence": self.evidence, "blurb": self.blurbs}
 
@@ -90,11 +114,17 @@ class Workspace:
         """Hits and misses of the geocoder."""
         return CsvStore(self.store_path("geocodes"), self.tables["geocode_cache"])
 
+    @cached_property
+    def asked_cities(self) -> AppendStore:
+        """The cities that the geocoder was asked for on behalf of each crawl."""
+        nothing = empty_table(self.spark, "crawl_no int, country string, city string")
+        return AppendStore(self.store_path("asked_cities"), nothing)
+
     @cached_property
     def accepted_names(self) -> AppendStore:
         """Every vendor name ever accepted. Merged variants are kept, so that reruns group them alike."""
         return AppendStore(self.store_path("accepted_names"), self.tables["vendor_canon"])
 
-    def _cache(self, store: str, *cache_names: str) -> UpsertStore:
+    def _cache(self, store: str, *cache_names: str) -> BucketedStore:
         given = current_entries(self.tables["cache_entries"], *cache_names)
-        return UpsertStore(self.store_path(store), given, ["cache_name", "cache_key"])
+        return BucketedStore(self.store_path(store), given, ["cache_name", "cache_key"])

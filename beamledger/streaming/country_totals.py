@@ -2,74 +2,59 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beamledger.functions.numbers import greatest_number
-from beamledger.functions.text import stated_value
-from beamledger.operators.lineage import materialize, measure, write_through
+from beamledger.jobs.cleaning import cleaner_of
+from beamledger.operators.lineage import measure, write_through
 from beamledger.plans import profiles
-from beamledger.plans.countries import CountryList, resolve_countries
+from beamledger.session import concurrently
+from beamledger.sources.stores import FoldingStore
+from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
-from beamledger.streaming.repeats import bundled, first_arrivals
-from beamledger.streaming.sinks import upsert_store
+from beamledger.streaming.repeats import not_stored
+from beamledger.streaming.sinks import append_store
 
 # A country has a counter of machines per energy, and one each of its distinct cities and facilities.
 _COUNTERS = "country string, dimension string, energy_num double, machines bigint"
 _COUNTER_KEY = ["country", "dimension", "energy_num"]
-
-# Copies made of stored decisions that are too many to broadcast, over which a frequent spelling is spread.
-_DECISION_COPIES = 16
+_NAME_KEY = ["country", "dimension", "item"]
 
 
 def keep_country_totals(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """Replace the output ``country_totals`` after every batch, and return its last state.
 
-    The stream's state remembers each country's cities and facilities, so only new ones raise its counters, and
-    machines are counted per energy, from which the median is exact. No batch reads the rows of an earlier one.
+    The stream has no state of its own. A batch is counted per country and value, and only the cities and facilities
+    that the stored names lack raise their counters. Machines are counted per energy, from which the median is exact.
     """
-    rows = _resolved_rows(workspace, inbox)
-    names = profiles.dimension_rows(rows, ["city", "facility"], ["country"])
-    counted = first_arrivals(names, ["country", "dimension", "item"]).union(
-        profiles.dimension_rows(rows, ["energy"], ["country"])
-    )
-    store = upsert_store(workspace, "country_counters", _COUNTERS, _COUNTER_KEY)
+    cleaner = replace(cleaner_of(workspace), decisions=write_through(workspace.decisions.rows()))
+    names = append_store(workspace, "counted_names", "country string, dimension string, item string, batch_no bigint")
+    nothing = empty_table(workspace.spark, _COUNTERS)
+    counters = FoldingStore(workspace.store_path("country_counters"), nothing, _summed, sole_writer=True)
     output = workspace.output("country_totals", sole_writer=True)
 
     def update(arrived: DataFrame, batch_no: int) -> None:
-        added = materialize(arrived.groupBy(*_COUNTER_KEY).agg(F.count("*").alias("added")))
-        counters = (
-            added.unionByName(store.rows(), allowMissingColumns=True)
-            .groupBy(*_COUNTER_KEY)
-            .agg(F.expr("sum(added) + coalesce(sum(machines), 0) AS machines"))
+        clean = cleaner.clean(arrived, resolve_vendors=False).rows.where("country IS NOT NULL")
+        tallies = profiles.tally(clean, profiles.TOTALS_DIMENSIONS)
+        earlier = names.rows().where(F.col("batch_no") < batch_no)
+        new = not_stored(tallies.view(lambda rows: rows.where("dimension != 'energy'")), earlier, _NAME_KEY)
+        added = tallies.frame.where("dimension = 'energy'").unionByName(new.withColumn("machines", F.lit(1)))
+        concurrently(
+            arrived.sparkSession,
+            lambda: counters.append(_summed(added), batch_no),
+            lambda: names.append(new.withColumn("batch_no", F.lit(batch_no).cast("long")), batch_no),
         )
-        store.append(counters.where("machines IS NOT NULL"), batch_no)
-        output.publish(_totals(store.rows()).write.parquet)
+        output.publish(_totals(counters.rows()).write.parquet)
 
-    inbox.run(workspace, "country_totals", counted, update)
-    return workspace.load("country_totals") if output.latest() else _totals(store.rows())
+    inbox.run(workspace, "country_totals", inbox.rows(workspace.spark, "registry_raw"), update)
+    return workspace.load("country_totals") if output.latest() else _totals(counters.rows())
 
 
-def _resolved_rows(workspace: Workspace, inbox: Inbox) -> DataFrame:
-    """The arriving machines with their countries, which are resolved once per bundle of rows with one spelling."""
-    arriving = inbox.rows(workspace.spark, "registry_raw").select("country", "city", "facility", "proton_energy")
-    bundles = bundled(arriving, "country").withColumn("country_raw", stated_value("country")).drop("country")
-    stored = measure(workspace.decisions.rows().where("cache_name = 'country'"), write_through)
-    copies = 1 if stored.broadcastable else _DECISION_COPIES
-    decisions = stored.frame.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))"))
-    resolved = resolve_countries(
-        bundles.withColumn("copy", F.pmod(F.xxhash64(*bundles.columns), F.lit(copies))),
-        CountryList(workspace.tables["country_names"]),
-        F.broadcast(decisions) if stored.broadcastable else decisions,
-        also_on=["copy"],
-    )
-    return (
-        resolved.where("country IS NOT NULL")
-        .selectExpr("country", "inline(arrays_zip(city, facility, proton_energy))")
-        .withColumn("energy_num", greatest_number("proton_energy"))
-        .withColumns({name: stated_value(name) for name in ("city", "facility")})
-    )
+def _summed(counters: DataFrame) -> DataFrame:
+    return counters.groupBy(*_COUNTER_KEY).agg(F.sum("machines").alias("machines"))
 
 
 def _totals(counters: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from beamledger.operators.lineage import materialize
 from beamledger.plans import exports
 from beamledger.session import concurrently
-from beamledger.sources.export_files import RECORD_SCHEMA, export_records
+from beamledger.sources.export_files import BLOCK_SCHEMA, arrived_exports
 from beamledger.sources.stores import AppendStore
 from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
@@ -22,15 +22,14 @@ def keep_loaded_exports(workspace: Workspace, inbox: Inbox) -> dict[str, DataFra
     They hold the loaded rows, the overlong records, the rejected files and their records, and a ledger with one row
     per file.
     """
-    nothing = _outcomes(exports.parse_records(empty_table(workspace.spark, RECORD_SCHEMA)))
+    nothing = _outcomes(exports.parse_records(exports.plan_headers(empty_table(workspace.spark, BLOCK_SCHEMA))))
     stores = {name: AppendStore(workspace.store_path(name), rows, sole_writer=True) for name, rows in nothing.items()}
-    cores = workspace.spark.sparkContext.defaultParallelism
 
-    def load(lines: DataFrame, batch_no: int) -> None:
-        records = materialize(exports.parse_records(export_records(lines.coalesce(cores))))
-        outcomes = _outcomes(exports.with_blank_files(records, files_of_batch(workspace, "exports", batch_no)))
+    def load(files: DataFrame, batch_no: int) -> None:
+        blocks = arrived_exports(files, files_of_batch(workspace, "exports", batch_no), inbox.files_per_batch)
+        outcomes = _outcomes(materialize(exports.parse_records(exports.plan_headers(blocks))))
         concurrently(
-            lines.sparkSession, *[partial(stores[name].append, rows, batch_no) for name, rows in outcomes.items()]
+            files.sparkSession, *[partial(stores[name].append, rows, batch_no) for name, rows in outcomes.items()]
         )
 
     inbox.run(workspace, "exports", inbox.exports(workspace.spark), load)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +11,24 @@ from pyspark.sql.streaming import DataStreamReader
 
 from beamledger.schemas import TABLES
 from beamledger.session import task_rows, with_settings
-from beamledger.sources.export_files import UNSPLIT_FILES, export_lines, lay_out_exports
+from beamledger.sources.export_files import arrivals, lay_out_exports
 from beamledger.sources.files import exists, make_folder
 from beamledger.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
 _ROWS_WORTH_A_STATE_STORE = 10_000
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-# The streams accept rows however late, so their state only grows. Unless the session says otherwise, it is kept
-# off the heap, and a batch saves only what it changed.
+# Unless the session says otherwise, state is kept off the heap, a batch saves only what it changed, and expired
+# state goes with the next batch of rows rather than in a batch of its own.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -34,23 +36,26 @@ STATE_DEFAULTS = {
 class Inbox:
     """A folder in which files arrive.
 
-    ``files_per_batch`` bounds a micro-batch, and with it the rows that one key can send to one task. Without
-    ``poll_seconds`` a job works off what has arrived and returns; with it, the job keeps watching.
-    ``state_partitions`` is fixed by a stream's first run and defaults to ``spark.sql.shuffle.partitions``.
+    ``files_per_batch`` bounds a micro-batch. Without ``poll_seconds`` a job works off what has arrived and returns;
+    with it, the job keeps watching. ``state_partitions`` is fixed by a stream's first run and defaults to
+    ``spark.sql.shuffle.partitions``. ``memory_seconds`` is the period for which a stream's state holds the rows that it
+    has seen; it trades state against lookups and never changes a result.
     """
 
     folder: str
     files_per_batch: int = 1_000
     poll_seconds: int | None = None
     state_partitions: int | None = None
+    memory_seconds: int = 7 * 24 * 3600
 
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of Parquet files that have the declared schema of an input table."""
         return self._reader(spark).schema(TABLES[table]).parquet(self.folder)
 
     def exports(self, spark: SparkSession) -> DataFrame:
-        """The stream of the lines of CSV exports."""
-        return export_lines(self._reader(spark, UNSPLIT_FILES), self.folder)
+        """The stream of CSV exports, as ``arrivals``."""
+        files = self._reader(spark).format("binaryFile").schema(_FILE_SCHEMA)
+        return arrivals(files.load(self.folder))
 
     def run(self, workspace: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's new and changed rows to ``handle``, with the batch's number.
@@ -61,9 +66,9 @@ class Inbox:
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         writer.start(checkpointLocation=_checkpoint(workspace, name)).awaitTermination()
 
-    def _reader(self, spark: SparkSession, needed: Mapping[str, int] | None = None) -> DataStreamReader:
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
         make_folder(spark, self.folder)
-        settings = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()} | dict(needed or {})
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
         # Left alone, Spark starts a task for every file of a batch merely to look up its size.
         settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = spark.sparkContext.defaultParallelism
         if self.state_partitions:

@@ -1,39 +1,75 @@
-"""Gathering a stream's equal values before they are shuffled, so that no key can swamp one task."""
+"""Passing each row of a stream on once, however late its copies come, with a state that does not grow.
+
+Time is cut into *periods* by the clock of the batches, so no row can be late for its own. A streaming aggregate
+combines the copies of a row within each task and remembers the row until its period is over. A row that the state does
+not know is new, unless an earlier period stored it. That is looked up in the stored table, and only among the batch's
+crawls, so no stored row is read as long as a crawl begins and ends within one period.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from beamledger.operators.joins import lookup_join
+from beamledger.operators.lineage import Measured, collect_bounded, measure
+from beamledger.plans.editions import MOST_CRAWLS
+from beamledger.sources.workspace import Workspace
+from beamledger.streaming.inbox import Inbox
+from beamledger.streaming.sinks import append_store
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of every key, in the batch that first brings it. The state holds the keys and nothing else.
+# How far the clock may be set back, as after a move to another machine.
+_CLOCK_SLACK_SECONDS = 3_600
 
-    Spark would shuffle every copy to the task that keeps the key, so each task first drops the copies it can see.
-    """
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(list(keys))).append_column("_row", pa.array(np.arange(len(batch))))
-            yield batch.take(numbered.group_by(list(keys)).aggregate([("_row", "min")])["_row_min"].combine_chunks())
+def keep_first_arrivals(
+    workspace: Workspace,
+    inbox: Inbox,
+    name: str,
+    stream: DataFrame,
+    keys: Sequence[str],
+    schema: str,
+    handle: Callable[[DataFrame, int], DataFrame] = lambda rows, batch_no: rows,
+) -> DataFrame:
+    """Give every batch's new rows to ``handle``, append what it returns to the store ``name``, and return that table.
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(keys))
+    Rows with the same ``crawl_no`` and ``keys`` must be equal in everything. ``handle`` has to return a row for each
+    of them, with these columns and ``period``. The store keeps the columns in ``schema``.
+    """
+    store = append_store(workspace, name, f"{schema}, period string")
+    resumed, periods = store.folder.latest() is not None, set()
 
+    def take(batch: DataFrame, batch_no: int) -> None:
+        observation = Observation()
+        candidates = measure(batch.observe(observation, F.max("period").alias("period")))
+        period = observation.get["period"]
+        periods.add(period)
+        new = candidates.frame
+        if resumed or len(periods) > 1:
+            crawls = [row.crawl_no for row in collect_bounded(new.select("crawl_no").distinct(), MOST_CRAWLS, "crawls")]
+            earlier = store.rows().where(F.col("crawl_no").isin(crawls) & (F.col("period") != period))
+            new = not_stored(candidates, earlier, ["crawl_no", *keys])
+        store.append(handle(new, batch_no), batch_no)
 
-def bundled(stream: DataFrame, key: str) -> DataFrame:
-    """One row per value of ``key`` among some thousand rows at a time, with the other columns as parallel arrays.
+    inbox.run(workspace, name, first_in_period(stream, inbox.memory_seconds), take)
+    return store.rows().drop("period")
 
-    Work that depends on the key alone is then done once per value, although a stream cannot be grouped twice.
-    """
-    others = [name for name in stream.columns if name != key]
 
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = pa.table(batch).group_by(key, use_threads=False).aggregate([(name, "list") for name in others])
-            yield from pa.table({key: lists[key]} | {name: lists[f"{name}_list"] for name in others}).to_batches()
+def first_in_period(stream: DataFrame, seconds: int) -> DataFrame:
+    """Every distinct row, with its ``period``, in the first batch of that period that brings it."""
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .withWatermark("_batch_time", f"{min(seconds, _CLOCK_SLACK_SECONDS)} seconds")
+        .groupBy(F.window("_batch_time", f"{seconds} seconds"), *stream.columns)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _first"))
+        .where("_first")
+        .selectExpr(*stream.columns, f"unix_seconds(window.start) || '+{seconds}' AS period")
+    )
+
 
-    return stream.mapInArrow(gathered, stream.select(key, *(F.array(name).alias(name) for name in others)).schema)
+def not_stored(rows: Measured, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, one per key, that a table lacks. While they can be broadcast, the table is scanned but not shuffled."""
+    found = lookup_join(stored.select(*keys), rows.view(lambda frame: frame.select(*keys)), keys, "semi")
+    return lookup_join(rows.frame, found, keys, "anti")

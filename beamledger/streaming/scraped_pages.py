@@ -1,93 +1,123 @@
 """Streams over arriving scraped rows.
 
-Copies of a row can come days or crawls apart and no row is ever too late, so none of these streams has a
-watermark. Their state is keyed finely and grows with the distinct rows seen, in RocksDB.
+Copies of a row can come days or crawls apart and no row is ever too late. See ``repeats`` for how each counts once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions.text import collapse
 from beamledger.jobs.cleaning import cleaner_of
-from beamledger.operators.lineage import materialize, write_through
+from beamledger.operators.lineage import write_through
 from beamledger.plans.cleaning import CLEAN_SCHEMA
 from beamledger.plans.scrape import align, sightings
 from beamledger.schemas import FIELDS
+from beamledger.sources.stores import FoldingStore
+from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
-from beamledger.streaming.repeats import first_arrivals
-from beamledger.streaming.sinks import append_store, schema_of, upsert_aggregate
+from beamledger.streaming.repeats import keep_first_arrivals
+from beamledger.streaming.sinks import schema_of
+
+_ROW_ID = "crawl_no int, page_id bigint, row_no int"
+_MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
 def keep_raw_registry(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """Append each entry to the raw registry the first time that it arrives in a crawl."""
-    entries = _new_entries(workspace, inbox)
-    store = append_store(workspace, "raw_entries", schema_of(entries))
-    inbox.run(workspace, "raw_entries", entries, store.append)
-    return store.rows()
+    entries = _entries(workspace, inbox)
+    return keep_first_arrivals(workspace, inbox, "raw_entries", entries, ["fingerprint"], schema_of(entries))
 
 
 def keep_clean_registry(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """Clean each batch's new entries and append them. Canon and decisions are prepared once for all batches."""
     cleaner = replace(cleaner_of(workspace), decisions=write_through(workspace.decisions.rows()))
-    store = append_store(workspace, "clean_entries", f"crawl_no int, fingerprint string, {CLEAN_SCHEMA}")
-
-    def clean_batch(entries: DataFrame, batch_no: int) -> None:
-        store.append(cleaner.clean(materialize(entries)).rows, batch_no)
-
-    inbox.run(workspace, "clean_entries", _new_entries(workspace, inbox), clean_batch)
-    return store.rows()
+    entries, schema = _entries(workspace, inbox), f"crawl_no int, fingerprint string, {CLEAN_SCHEMA}"
+    return keep_first_arrivals(
+        workspace, inbox, "clean_entries", entries, ["fingerprint"], schema, lambda new, _: cleaner.clean(new).rows
+    )
 
 
 def keep_entry_sightings(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """Keep one row per entry over all crawls: when and how often it was seen, and its fields as first seen."""
-    entries = (
-        sightings(align(_distinct_rows(workspace, inbox)))
-        .groupBy("fingerprint")
-        .agg(
-            F.min(F.struct("fetched_at", "page_id", "row_no", *FIELDS)).alias("first"),
-            F.max("fetched_at").alias("last_seen"),
-            F.count("*").alias("sightings"),
-            F.size(F.collect_set("crawl_no")).alias("crawls"),
-        )
-        .selectExpr(
-            "fingerprint",
-            "first.fetched_at AS first_seen",
-            "last_seen",
-            "sightings",
-            "crawls",
-            *[f"first.{field}" for field in FIELDS],
+
+    def fold(parts: DataFrame) -> DataFrame:
+        # A part comes once for each of its crawls, so that no list of lists is gathered for a frequent entry.
+        by_crawl = parts.select("*", F.posexplode("crawls").alias("place", "crawl")).groupBy("fingerprint")
+        return by_crawl.agg(
+            F.min("earliest").alias("earliest"),
+            F.max("last_seen").alias("last_seen"),
+            F.expr("sum(if(place = 0, sightings, 0)) AS sightings"),
+            F.collect_set("crawl").alias("crawls"),
         )
+
+    parts = {
+        "fingerprint": F.col("fingerprint"),
+        "earliest": F.struct("fetched_at", "page_id", "row_no", *FIELDS),
+        "last_seen": F.col("fetched_at"),
+        "sightings": F.lit(1),
+        "crawls": F.array("crawl_no"),
+    }
+    rows = sightings(_aligned(workspace, inbox))
+    return _keep_folded(workspace, inbox, "entry_sightings", rows, parts, fold).selectExpr(
+        "fingerprint",
+        "earliest.fetched_at AS first_seen",
+        "last_seen",
+        "sightings",
+        "size(crawls) AS crawls",
+        *[f"earliest.{field}" for field in FIELDS],
     )
-    return upsert_aggregate(workspace, inbox, "entry_sightings", entries, ["fingerprint"])
 
 
 def keep_hourly_counts(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """Count aligned, short, empty and late rows per crawl and UTC hour of fetching."""
-    hours = (
-        align(_distinct_rows(workspace, inbox))
-        .groupBy("crawl_no", F.window("fetched_at", "1 hour"))
-        .agg(
-            F.expr("count_if(status IN ('exact', 'trimmed')) AS aligned_rows"),
-            F.expr("count_if(status = 'short') AS short_rows"),
-            F.expr("count_if(status = 'empty') AS empty_rows"),
-            F.expr("count_if(unix_micros(received_at) - unix_micros(fetched_at) > 3600000000) AS late_rows"),
-        )
-        .selectExpr("crawl_no", "window.start AS hour_start", "aligned_rows", "short_rows", "empty_rows", "late_rows")
-    )
-    return upsert_aggregate(workspace, inbox, "hourly_counts", hours, ["crawl_no", "hour_start"])
+    fetched = F.unix_micros("fetched_at")
+    counted = {
+        "aligned_rows": F.col("status").isin("exact", "trimmed"),
+        "short_rows": F.col("status") == "short",
+        "empty_rows": F.col("status") == "empty",
+        "late_rows": F.unix_micros("received_at") - fetched > _MICROSECONDS_PER_HOUR,
+    }
 
+    def fold(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("crawl_no", "hour_start").agg(*(F.sum(name).alias(name) for name in counted))
 
-def _distinct_rows(workspace: Workspace, inbox: Inbox) -> DataFrame:
-    return first_arrivals(inbox.rows(workspace.spark, "scraped_rows"), ["page_id", "row_no"])
+    hour_start = F.timestamp_micros(fetched - F.pmod(fetched, F.lit(_MICROSECONDS_PER_HOUR)))
+    parts = {"hour_start": hour_start, **{name: test.cast("int") for name, test in counted.items()}}
+    return _keep_folded(workspace, inbox, "hourly_counts", _aligned(workspace, inbox), parts, fold)
 
 
-def _new_entries(workspace: Workspace, inbox: Inbox) -> DataFrame:
+def _aligned(workspace: Workspace, inbox: Inbox) -> DataFrame:
+    return align(inbox.rows(workspace.spark, "scraped_rows"))
+
+
+def _entries(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """With white space collapsed all copies of an entry are alike, so it does not matter which arrives first."""
-    listed = sightings(align(inbox.rows(workspace.spark, "scraped_rows")))
-    entries = first_arrivals(listed.select("crawl_no", "fingerprint", *FIELDS), ["crawl_no", "fingerprint"])
-    return entries.withColumns({field: collapse(field) for field in FIELDS})
+    collapsed = [collapse(field).alias(field) for field in FIELDS]
+    return sightings(_aligned(workspace, inbox)).select("crawl_no", "fingerprint", *collapsed)
+
+
+def _keep_folded(
+    workspace: Workspace,
+    inbox: Inbox,
+    name: str,
+    rows: DataFrame,
+    parts: Mapping[str, Column],
+    fold: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Fold what every distinct scraped row contributes, its ``parts``, into the store ``name``, and return that."""
+    stream = rows.select("crawl_no", "page_id", "row_no", *(column.alias(part) for part, column in parts.items()))
+    nothing = fold(empty_table(workspace.spark, schema_of(stream)))
+    store = FoldingStore(workspace.store_path(name), nothing, fold, sole_writer=True)
+
+    def add(new: DataFrame, batch_no: int) -> DataFrame:
+        store.append(fold(new), batch_no)
+        return new
+
+    keep_first_arrivals(workspace, inbox, f"{name}_rows", stream, ["page_id", "row_no"], _ROW_ID, add)
+    return store.rows()
