@@ -120,6 +120,20 @@ def registry_history(data):
     return history
 
 
+def registry_history_feed(data):
+    changes, before = [], {}
+    for day in sorted({row["received_at"].date() for row in data.scraped_rows}):
+        arrived = data.but(scraped_rows=[row for row in data.scraped_rows if row["received_at"].date() <= day])
+        columns = ("fingerprint", "first_crawl", "last_crawl", "crawls", "is_current", *FIELDS)
+        after = {(row["fingerprint"], row["first_crawl"]): pick(row, *columns) for row in registry_history(arrived)}
+        for key, row in (before | after).items():
+            if before.get(key) != after.get(key):
+                change = "inserted" if key not in before else "deleted" if key not in after else "updated"
+                changes.append({**row, "load_day": day, "change": change})
+        before = after
+    return changes
+
+
 def stream_scrape_dedup(data):
     return [{**row, **{field: collapse(row[field]) for field in FIELDS}} for row in scrape_ingest(data)]
 
@@ -153,6 +167,23 @@ def stream_ingest_hours(data):
     ]
 
 
+def csv_records(text):
+    """The records as written, found character by character. After a quote that is never closed, each line is one."""
+    records, record, state = [], "", "start"
+    for character in text + "\n":
+        if state == "quoted":
+            state = "closed" if character == '"' else "quoted"
+        elif character == "\n":
+            records, record, state = [*records, record], "", "start"
+            continue
+        elif character == '"' and state != "plain":
+            state = "quoted"
+        else:
+            state = "start" if character == "," else "plain"
+        record += character
+    return [written for line in records + record.split("\n") if (written := line.removesuffix("\r"))]
+
+
 @cache
 def csv_header_plan(data):
     """Each file's plan, with its loaded ``rows`` and the counts that the ledger keeps."""
@@ -163,9 +194,11 @@ def csv_header_plan(data):
         places = {strip(name).lower(): place for place, name in enumerate(header, 1)}
         plan = {column: next((places[n] for n in names if n in places), None) for column, names in HEADERS.items()}
         accepted = plan["country_col"] is not None
-        rows = []
+        rows, others = [], [place for place in range(1, len(header) + 1) if place not in plan.values()]
         for number, record in enumerate(records if accepted else [], 1):
             values = {field: dict(enumerate(record, 1)).get(place) for field, place in zip(FIELDS, plan.values())}
+            values["other_names"] = [strip(header[place - 1]) for place in others]
+            values["other_values"] = [dict(enumerate(record, 1)).get(place) or None for place in others]
             if len(record) <= len(header):
                 rows.append(normalized({"file_id": file["file_id"], "record_no": number, **values}))
         plans.append(

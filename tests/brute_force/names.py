@@ -316,6 +316,21 @@ def country_resolve(data, assisted=False):
     return [{**resolve_country(data, spelling, assisted), "machines": n} for spelling, n in counts.items()]
 
 
+def country_column_resolve(data):
+    columns = [
+        ("registry_raw", "row_seq", "country"),
+        ("geocode_cache", "entry_seq", "country"),
+        ("country_shapes", "shape_id", "shape_name"),
+    ]
+    nothing = dict.fromkeys(("country", "country_iso3", "method"))
+    return [
+        {"source_table": table, "row_id": row[row_id], "typed": row[source]}
+        | (nothing if row[source] is None else resolve_country(data, strip(row[source])))
+        for table, row_id, source in columns
+        for row in getattr(data, table)
+    ]
+
+
 def country_reply_review(data):
     return [row for row in country_resolve(data, assisted=True) if row["method"] == "reply"]
 
@@ -335,6 +350,26 @@ def resolver_requests(data):
     ]
 
 
+def filled_pages(listed, page_size):
+    pages = []
+    for name in listed:
+        if not pages or len("\n".join([*pages[-1], f"- {name}"])) > page_size:
+            pages.append([])
+        pages[-1].append(f"- {name}")
+    return pages
+
+
+def vendor_request_pages(data, page_size=1_000):
+    nothing = dict.fromkeys(("request", "names", "options"))
+    labels = sorted(row["request"] for row in resolver_requests(data) if row["service"] == "vendor")
+    pages = filled_pages(sorted(set(representatives(data).values())), page_size)
+    parts = {
+        "request": [{"request": label} for label in labels],
+        "page": [{"names": len(page), "options": "\n".join(page)} for page in pages],
+    }
+    return [{**nothing, **row, "kind": kind, "part_no": n} for kind in parts for n, row in enumerate(parts[kind], 1)]
+
+
 def decision_cache_upsert(data):
     rows = []
     for name, resolved in (("country", country_resolve(data, True)), ("vendor", vendor_resolve(data, True))):

@@ -44,6 +44,10 @@ def registry_clean_assisted(data):
     return clean_rows(data, True)
 
 
+def exports_clean_all_columns(data):
+    return [clean_row(data, row) for row in ingest.registry_csv_load(data)]
+
+
 def registry_reclean(data, match_score=90):
     later = data.but(
         match_score=match_score,

@@ -24,6 +24,20 @@ RESULT_COLUMNS = {
         "fingerprint string, first_crawl int, last_crawl int, crawls int, is_current boolean, country string, "
         "city string, facility string, manufacturer string, model string, proton_energy string"
     ),
+    "registry_history_feed": (
+        "load_day date, fingerprint string, first_crawl int, change string, last_crawl int, crawls int, "
+        "is_current boolean, country string, city string, facility string, manufacturer string, model string, "
+        "proton_energy string"
+    ),
+    "exports_clean_all_columns": (
+        "file_id bigint, record_no int, country string, country_iso3 string, city string, facility string, "
+        "manufacturer string, manufacturer_raw string, model string, proton_energy string, energy_num double, "
+        "other_names array<string>, other_values array<string>"
+    ),
+    "country_column_resolve": (
+        "source_table string, row_id bigint, typed string, country string, country_iso3 string, method string"
+    ),
+    "vendor_request_pages": "kind string, part_no bigint, request string, question string, names int, options string",
     "csv_header_plan": (
         "file_id bigint, header_fields int, country_col int, city_col int, facility_col int, manufacturer_col int, "
         "model_col int, energy_col int, accepted boolean"

@@ -9,6 +9,7 @@ import pytest
 
 from beamledger.cli import main
 from beamledger.jobs import cleaning, enrichment, exchange, ingest, mapping
+from beamledger.jobs.history import History
 from beamledger.jobs.report import ReportOptions, run_report
 from beamledger.plans.canon import Canon
 from beamledger.plans.geocoding import cached_points, place_tallies
@@ -137,14 +138,14 @@ def test_a_crawl_that_has_lost_its_entries_is_replaced_too(spark, tmp_path):
         (tmp_path / str(run)).mkdir()
         workspace = Workspace(spark, write_tables(tmp_path / str(run), {"scraped_rows": rows}), tmp_path / "work")
         ingest.ingest_scrape(workspace)
-        assert ingest.crawl_numbers(ingest.read_saved_crawls(workspace)) == ([1] if run else [1, 2])
+        assert sorted(row.crawl_no for row in ingest.read_saved_crawls(workspace).collect()) == ([1] if run else [1, 2])
 
 
 def test_history_is_the_same_merged_in_steps_or_twice(workspace, odd):
     for up_to_crawl in (1, 1, 4, 5, 7):
-        ingest.merge_history(workspace, up_to_crawl)
-    assert_same_rows(ingest.merge_history(workspace), slow_ingest.registry_history(odd))
-    assert_same_rows(ingest.merge_history(workspace), slow_ingest.registry_history(odd))
+        History(workspace).merge(up_to_crawl, publish=False)
+    assert_same_rows(History(workspace).merge().rows(), slow_ingest.registry_history(odd))
+    assert_same_rows(History(workspace).merge().rows(), slow_ingest.registry_history(odd))
 
 
 def test_loading_exports_reports_what_it_sets_aside(workspace, tmp_path):

@@ -21,6 +21,7 @@ BRUTE_FORCE = {
     ingest.page_ingest_audit: slow_ingest.page_ingest_audit,
     ingest.crawl_changes: slow_ingest.crawl_changes,
     ingest.registry_history: slow_ingest.registry_history,
+    ingest.registry_history_feed: slow_ingest.registry_history_feed,
     ingest.csv_header_plan: slow_ingest.csv_header_plan,
     ingest.registry_csv_load: slow_ingest.registry_csv_load,
     ingest.file_quality: slow_ingest.file_quality,
@@ -28,10 +29,13 @@ BRUTE_FORCE = {
     cleaning.registry_clean: registry.registry_clean,
     cleaning.registry_clean_assisted: registry.registry_clean_assisted,
     cleaning.registry_reclean: registry.registry_reclean,
+    cleaning.exports_clean_all_columns: registry.exports_clean_all_columns,
     cleaning.country_resolve: names.country_resolve,
+    cleaning.country_column_resolve: names.country_column_resolve,
     cleaning.country_reply_review: names.country_reply_review,
     cleaning.latest_replies: basics.latest_replies,
     cleaning.resolver_requests: names.resolver_requests,
+    cleaning.vendor_request_pages: names.vendor_request_pages,
     cleaning.decision_cache_upsert: names.decision_cache_upsert,
     cleaning.stale_decisions: names.stale_decisions,
     cleaning.decision_chains: names.decision_chains,
@@ -104,6 +108,7 @@ BRUTE_FORCE = {
     streams.stream_csv_folder: slow_ingest.csv_header_plan,
 }
 ARGUMENTS = {
+    cleaning.vendor_request_pages: (70,),
     profiles.country_lookup: ([" ARLAND ", "ünland", "ia", "a.l", "lemuria", "Dubai", ""],),
     reports.report_run_selected: ([" lemuria ", "", "Nowhere", "lemuria", "ARLAND", "Arland", "Borvia"], 4),
 }
@@ -112,6 +117,7 @@ ARGUMENTS = {
 WITH_LOW_LIMITS = [
     ingest.page_ingest_audit,
     ingest.registry_history,
+    ingest.registry_history_feed,
     vendors.vendor_similar_pairs,
     vendors.vendor_canon_grow_assisted,
     profiles.country_toplists,
@@ -123,8 +129,10 @@ WITH_LOW_LIMITS = [
 ]
 WITH_EMPTY_TABLES = [
     ingest.registry_history,
+    ingest.registry_history_feed,
     ingest.registry_csv_load,
     cleaning.stores_json_roundtrip,
+    cleaning.vendor_request_pages,
     vendors.vendor_threshold_sweep,
     profiles.data_quality,
     reports.report_run_from_scrape,
@@ -176,6 +184,8 @@ def test_query_equals_brute_force(setting, query, settings, results):
     for row in rows:
         if "prompt" in row:
             assert row["request"] in row.pop("prompt")
+        if "question" in row:
+            assert (row["request"] or "") in (row.pop("question") or "")
         if "facts" in row:
             row["facts"] = json.loads(row["facts"])
     expected = BRUTE_FORCE[query](settings[setting][1], *ARGUMENTS.get(query, ()))

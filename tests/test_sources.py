@@ -7,12 +7,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from beamledger.functions.markup import csv_records
 from beamledger.jobs.ingest import load_exports
+from beamledger.plans.exports import parse_records, plan_headers
 from beamledger.schemas import FIELDS, OPTIONAL_TABLES, TABLES
-from beamledger.session import fresh_folder, shared_folder, with_settings
+from beamledger.session import RANGE_BYTES, fresh_folder, shared_folder, with_settings
 from beamledger.sources import json_stores
-from beamledger.sources.csv_files import MissingColumnError, read_registry_csv, standardize, write_registry_csv
-from beamledger.sources.csv_records import records_of
+from beamledger.sources.csv_files import (
+    MissingColumnError,
+    read_registry_csv,
+    read_written_registry,
+    standardize,
+    write_registry_csv,
+)
 from beamledger.sources.export_files import read_exports
 from beamledger.sources.stores import AppendStore, CsvStore, UpsertStore
 from beamledger.sources.tables import Tables
@@ -91,8 +98,8 @@ def test_both_csv_loaders_keep_line_breaks_in_headers_and_values_as_written(work
 def test_raw_csv_keeps_values_that_could_pass_for_markup(spark, tmp_path):
     rows = [(number, *[text] * 6) for number, text in enumerate(["\uffff", "", None, "x\r", "\r\n", '"', "#x"])]
     write_registry_csv(spark.createDataFrame(rows, TABLES["registry_raw"]), f"{tmp_path}/raw", ["row_seq"])
-    for own in (False, True):
-        read = read_registry_csv(spark, f"{tmp_path}/raw", own=own).orderBy("row_seq")
+    for reader in (read_registry_csv, read_written_registry):
+        read = reader(spark, f"{tmp_path}/raw").orderBy("row_seq")
         assert [row[1:] for row in read.collect()] == [row[1:] for row in rows]
 
 
@@ -105,13 +112,13 @@ def test_part_files_are_read_in_the_order_of_their_numbers(spark, tmp_path):
 
 def test_an_export_larger_than_a_split_is_read_record_by_record(spark, tmp_path):
     (tmp_path / "7.csv").write_text("Country,City\n" + "".join(f'Mu,"a\n{number}"\n' for number in range(1, 20_001)))
-    session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 0})
-    records = read_exports(session, str(tmp_path))
-    assert records.where("""record = 'Mu,"a\\n' || record_no || '"'""").count() == records.count() - 1 == 20_000
+    records = parse_records(plan_headers(read_exports(with_settings(spark, {RANGE_BYTES: 5_000}), str(tmp_path))))
+    assert records.where("city = 'a\\n' || record_no").count() == records.count() - 1 == 20_000
 
 
-def test_a_quote_that_is_never_closed_spoils_only_its_own_line():
-    assert list(records_of(['a,5" disk', 'b,"open', "", "c,d\r"])) == ['a,5" disk', 'b,"open', "c,d"]
+def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark):
+    (records,) = spark.range(1).select(csv_records(F.lit('a,5" disk\nb,"open\n\nc,d\r'))).first()
+    assert records == ['a,5" disk', 'b,"open', "c,d"]
 
 
 def test_a_registry_needs_a_country_column(spark):

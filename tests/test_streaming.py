@@ -1,21 +1,24 @@
 """Streams that are stopped, made to replay their last batch, and restarted on rows that arrive in any order."""
 
 import random
+import re
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from beamledger.session import with_settings
+from beamledger.session import RANGE_BYTES, with_settings
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming import scraped_pages
 from beamledger.streaming.country_totals import keep_country_totals
 from beamledger.streaming.exports import keep_loaded_exports
-from beamledger.streaming.inbox import STATE_DEFAULTS, Inbox, replay_table
-from beamledger.streaming.repeats import first_arrivals
+from beamledger.streaming.inbox import STATE_DEFAULTS, Inbox
+from beamledger.streaming.repeats import first_in_period
 from beamledger.streaming.replies import keep_latest_answers
 from tests.brute_force import basics, ingest, registry
 from tests.comparison import assert_same_rows
+from tests.odd_tables import START, write_tables
 
 
 def forget_last_commit(workspace):
@@ -28,20 +31,20 @@ def forget_last_commit(workspace):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "brute_force"),
+    ("job", "table", "brute_force", "memory_seconds"),
     [
-        (scraped_pages.keep_raw_registry, "scraped_rows", ingest.stream_scrape_dedup),
-        (scraped_pages.keep_clean_registry, "scraped_rows", registry.stream_registry_clean),
-        (scraped_pages.keep_entry_sightings, "scraped_rows", ingest.stream_registry_upsert),
-        (scraped_pages.keep_hourly_counts, "scraped_rows", ingest.stream_ingest_hours),
-        (keep_country_totals, "registry_raw", registry.country_totals),
-        (keep_latest_answers, "service_replies", basics.latest_replies),
+        (scraped_pages.keep_raw_registry, "scraped_rows", ingest.stream_scrape_dedup, Inbox.memory_seconds),
+        (scraped_pages.keep_clean_registry, "scraped_rows", registry.stream_registry_clean, 1),
+        (scraped_pages.keep_entry_sightings, "scraped_rows", ingest.stream_registry_upsert, 1),
+        (scraped_pages.keep_hourly_counts, "scraped_rows", ingest.stream_ingest_hours, Inbox.memory_seconds),
+        (keep_country_totals, "registry_raw", registry.country_totals, Inbox.memory_seconds),
+        (keep_latest_answers, "service_replies", basics.latest_replies, Inbox.memory_seconds),
     ],
 )
-def test_a_restart_loses_and_doubles_nothing(workspace, odd, tmp_path, job, table, brute_force):
+def test_a_restart_loses_and_doubles_nothing(workspace, odd, tmp_path, job, table, brute_force, memory_seconds):
     rows = pq.read_table(f"{odd.folder}/{table}.parquet")
     order = random.Random(0).sample(range(len(rows)), len(rows))
-    inbox = Inbox(f"{tmp_path}/inbox", files_per_batch=1)
+    inbox = Inbox(f"{tmp_path}/inbox", files_per_batch=1, memory_seconds=memory_seconds)
 
     assert job(workspace, inbox).isEmpty()
     pq.write_table(rows.take(order[::2]), f"{inbox.folder}/first.parquet")
@@ -51,27 +54,33 @@ def test_a_restart_loses_and_doubles_nothing(workspace, odd, tmp_path, job, tabl
     assert_same_rows(job(workspace, inbox), brute_force(odd))
 
 
-def test_seen_entries_are_remembered_by_key_alone_and_off_the_heap(spark, odd):
-    workspace = Workspace(spark, odd.folder)
-    entries = scraped_pages.keep_raw_registry(workspace, replay_table(workspace, "scraped_rows", "received_at", 1))
-    assert any(Path(workspace.folder).glob("streams/raw_entries/state/**/*.changelog"))
-    provider = "spark.sql.streaming.stateStore.providerClass"
+def test_the_state_stays_flat_and_off_the_heap_while_a_very_late_copy_is_still_dropped(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path, tmp_path / "work")
+    inbox, provider = Inbox(f"{tmp_path}/inbox", memory_seconds=1), "spark.sql.streaming.stateStore.providerClass"
     reader = with_settings(spark, {provider: STATE_DEFAULTS[provider]}).read.format("statestore")
+    Path(inbox.folder).mkdir()
+    for number, (crawl_no, entries) in enumerate([(1, 20), (2, 20), (3, 20), (4, 20), (5, 20), (1, 21)]):
+        rows = [(number, n, crawl_no, START, START, ["Arland", f"C{n}", *"FVM1"]) for n in range(entries)]
+        Path(write_tables(tmp_path, {"scraped_rows": rows}), "scraped_rows.parquet").rename(f"{inbox.folder}/{number}")
+        stored = scraped_pages.keep_raw_registry(workspace, inbox)
+        time.sleep(1)
+    assert stored.count() == stored.distinct().count() == 5 * 20 + 1
     state = reader.load(f"{workspace.folder}/streams/raw_entries")
-    assert state.select("key.*").columns == ["crawl_no", "fingerprint"]
-    assert [kind for _, kind in state.select("value.*").dtypes] == ["void"]
-    assert state.count() == entries.count()
+    assert {1} <= {row.key.crawl_no for row in state.collect()} <= {1, 4, 5}
+    assert any(Path(workspace.folder).glob("streams/raw_entries/state/**/*.changelog"))
 
 
-def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, capsys):
-    thinned = first_arrivals(spark.range(0, 5_000, 1, 2).selectExpr("id % 3 AS key", "id"), ["key"])
+def test_copies_of_a_row_are_combined_in_the_jvm_before_the_shuffle(spark, capsys):
+    thinned = first_in_period(spark.range(0, 5_000, 1, 2).selectExpr("id % 3 AS key"), 60)
     thinned.explain()
-    assert "MapInArrow" in capsys.readouterr().out.split("Exchange")[1]
-    assert sorted(row.key for row in thinned.where("id % 3 = key").collect()) == [0, 1, 2]
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan.split("Exchange")[1] and not re.search("Python|Arrow", plan)
+    assert sorted(row.key for row in thinned.collect()) == [0, 1, 2]
 
 
-def test_exports_are_loaded_once_and_a_bad_file_does_not_stop_the_stream(workspace, odd, tmp_path):
-    inbox = Inbox(f"{tmp_path}/inbox")
+def test_exports_are_loaded_once_and_a_bad_file_does_not_stop_the_stream(spark, odd, tmp_path):
+    workspace = Workspace(with_settings(spark, {RANGE_BYTES: 120}), odd.folder, tmp_path / "work space")
+    inbox = Inbox(f"{tmp_path}/in box")
     Path(inbox.folder).mkdir()
     for files in (odd.registry_files[::2], odd.registry_files[1::2]):
         for file in files:
