@@ -45,12 +45,20 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+# A private key runs to its end line, whatever lies between. Without one it runs through its header lines and its lines
+# of base 64, which may be joined by escapes as in JSON. No search passes the next such marker, so time stays linear.
+_KEY_MARKER = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_UP_TO_MARKER = "(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
+_GAP, _BASE_64 = r"(?:\s|\\[rn])", r"(?:[A-Za-z0-9+/=]|\\/)"
+_KEY_LINES = rf"(?:{_GAP}*+(?:(?:Comment|DEK-Info|Proc-Type|Version): [^\r\n\\]*+|{_BASE_64}{{16,}}+))*+"
+_SHORT_LAST_LINE = rf"""(?:{_GAP}++{_BASE_64}++(?![^\r\n\\"']))?"""
+
 # Publicly documented formats of keys and tokens.
 DEFAULT_RULES = (
     *BASE_RULES,
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        f"-----BEGIN {_KEY_MARKER}(?:{_UP_TO_MARKER}-----END {_KEY_MARKER}|{_KEY_LINES}{_SHORT_LAST_LINE})",
     ),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -109,7 +117,8 @@ def find_secrets(
 
     The columns are ``doc_id``, ``text_key``, ``rule`` (its place in ``rules``), ``kind``, ``start`` and ``end``
     (code points from 0, end exclusive), and ``start_byte`` and ``end_byte``. Spans of different rules may overlap.
-    Null and empty texts hold none, repeated rows are reported once, and other columns are ignored.
+    Texts of any length are read whole. Null and empty texts hold none, repeated rows are reported once, other columns
+    are ignored, and an empty table gives no rows.
     """
     if not rules:
         raise ValueError("A scan needs at least one rule.")

@@ -91,6 +91,21 @@ def test_the_further_rules_and_a_saved_index(documents, spark, tmp_path):
     assert find_secrets(table, [Rule("indexed", "clean"), Rule("scanned", "cl.an")], postings.limit(0)).count() == 1
 
 
+def test_no_part_of_a_private_key_is_left(documents):
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "bWFkZS/1cCBr" * 5
+    keys = [
+        f"{begin}\\n{body}\\n{body}\\n{end}",
+        f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{body}\n{end}",
+        f"{begin}\r\nProc-Type: 4,ENCRYPTED\r\n\r\n{body}\r\n{body}\r\ncA==",
+        f"{begin}\\n{body.replace('/', chr(92) + '/')}\\nZXk",
+        f"{begin}\n{body * 20_000}",
+        begin,
+    ]
+    texts = [*(f"see {key}\nAnd prose goes on." for key in keys), f"{begin} and so on, " * 20_000]
+    expected = [*["see [REDACTED]\nAnd prose goes on."] * len(keys), "[REDACTED] and so on, " * 20_000]
+    assert tuples(redact_secrets(documents(enumerate(texts))).select("doc_id", "text")) == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("session", ["spark", "tight"])
 def test_redacting_odd_rows(request, documents, session, capsys):
     cases = [
