@@ -7,12 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.llm.batches import limit_arrow_batches, utf8_bytes
 from beamledger.llm.byte_network import ByteNetwork, NetworkSettings
-from beamledger.llm.frames import may_be_drawn, staged
+from beamledger.llm.frames import let, may_be_drawn, staged
 from beamledger.operators.joins import lookup_join
 from beamledger.operators.ranking import top_k
 
@@ -44,30 +44,41 @@ def train_language_model(
     labelled: DataFrame,
     texts_per_language: int = 1_000,
     max_texts: int = 20_000,
-    excerpt_chars: int = 512,
+    windows_per_text: int = 16,
     settings: NetworkSettings = NetworkSettings(),
 ) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; ``doc_id`` only decides which rows are drawn.
 
     The network is fitted on a bounded sample: at most ``texts_per_language`` rows of each language and
-    ``max_texts`` in all, and of each ``excerpt_chars`` characters from a hashed place in the text. The sample, and
-    so the model, does not depend on the order or partitioning of the rows. Rows with a null language or a text
-    without letters teach nothing; if no other is left, the model knows no language.
+    ``max_texts`` in all. The executors draw its training windows from the whole of each text, one from each of
+    ``windows_per_text`` equal stretches. The sample, and so the model, does not depend on the order or partitioning of
+    the rows. Rows with a null language or a text without letters teach nothing; if no other is left, the model knows
+    no language.
     """
     lot = F.xxhash64("doc_id", "text", F.lit(settings.seed))
-    start = F.pmod(lot, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
-        "lang", lot.alias("lot"), F.substring("text", start, excerpt_chars).alias("excerpt")
+    length = settings.window + max(settings.widths)
+
+    def windows(data: Column) -> Column:
+        places = F.greatest(F.length(data).cast("long") - length + 1, F.lit(1))
+        starts = F.transform(
+            F.sequence(F.lit(0), F.lit(windows_per_text - 1)),
+            lambda stretch: (stretch * places + F.pmod(F.xxhash64("lot", stretch), places)) / windows_per_text,
+        )
+        return F.transform(starts, lambda start: F.substring(data, start.cast("int") + 1, length))
+
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    rows = usable.select("lang", "text", lot.alias("lot"))
+    counted = lookup_join(rows, staged(rows.groupBy("lang").count()), "lang", spread_by=["lot"])
+    hopeful = counted.where(may_be_drawn(F.col("lot"), texts_per_language, F.col("count"))).select(
+        "lang", "lot", let(F.col("text").cast("binary"), windows).alias("windows")
     )
-    counted = lookup_join(excerpts, staged(excerpts.groupBy("lang").count()), "lang", spread_by=["lot"])
-    hopeful = counted.where(may_be_drawn(F.col("lot"), texts_per_language, F.col("count")))
-    drawn = top_k(hopeful, ["lang"], ["lot", "excerpt"], texts_per_language)
-    sample = drawn.orderBy("rank", "lang").limit(max_texts).select("lang", "excerpt").collect()
+    drawn = top_k(hopeful, ["lang"], ["lot"], texts_per_language)
+    sample = drawn.orderBy("rank", "lang").limit(max_texts).select("lang", "windows").collect()
     if not sample:
         return LanguageModel((), None)
     numbers = {language: number for number, language in enumerate(sorted({row.lang for row in sample}))}
-    texts = utf8_bytes(pa.array([row.excerpt for row in sample]))
-    labels = np.array([numbers[row.lang] for row in sample])
+    texts = utf8_bytes(pa.array([window for row in sample for window in row.windows], pa.binary()))
+    labels = np.repeat([numbers[row.lang] for row in sample], windows_per_text)
     return LanguageModel(tuple(numbers), ByteNetwork(len(numbers), settings).fit(texts, labels))
 
 
