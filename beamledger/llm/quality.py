@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from beamledger.llm.batches import Ragged, limit_arrow_batches
 from beamledger.llm.frames import may_be_drawn, staged
+from beamledger.llm.gram_models import GramModel, count_grams
 from beamledger.llm.text_features import FEATURES, text_features
 from beamledger.operators.joins import lookup_join
 
@@ -27,18 +28,31 @@ _STRONGEST_PRIOR = 1e6
 # No site is taken to be all good or all bad, so a text can always overrule its neighbours.
 _LEAST_RATE = 0.001
 
+# The share of bad texts that is taken to be noise unlike any labelled text, and the most that this can tell.
+_NOISE_SHARE = 0.01
+_MOST_NOISE_EVIDENCE = 50
+
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A linear model of the log likelihood ratio, good against bad, over ``text_features``."""
+    """A linear model of the log likelihood ratio, good against bad, over ``text_features`` and what ``grams`` say.
+
+    Labels cannot show every kind of junk. A text whose letters fit chance better than they fit the good documents is
+    therefore held to be bad, whatever the linear model says.
+    """
 
     weights: np.ndarray
     offset: float
+    grams: GramModel | None = None
 
     def evidence(self, texts: pa.Array) -> pa.Array:
         """The log likelihood ratio of every text; null for one without words."""
-        features = text_features(texts)
-        ratios = (features * self.weights).sum(axis=1) + self.offset
+        features, against_noise = text_features(texts), np.inf
+        if self.grams:
+            gram_features, against_noise = self.grams.judge(texts)
+            features = np.hstack([features, gram_features])
+        linear = (features * self.weights).sum(axis=1) + self.offset
+        ratios = -np.logaddexp(-linear, np.minimum(math.log(_NOISE_SHARE) - against_noise, _MOST_NOISE_EVIDENCE))
         return pa.array(ratios, mask=features[:, FEATURES.index("log_words")] == 0)
 
 
@@ -53,21 +67,24 @@ def train_text_classifier(
 ) -> TextClassifier:
     """Fit a logistic regression to ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``documents`` (``doc_id``, ``text``).
 
-    It is fitted on at most ``max_examples`` labelled documents, drawn by a hash of their id. Unless both good and
-    bad ones are among them, the classifier finds no evidence in any text.
+    It is fitted on at most ``max_examples`` labelled documents, drawn by a hash of their id. Half of them give the
+    frequencies of words and byte runs, and the other half the weights, so that these are not fitted to grams that the
+    model has seen. Unless both good and bad ones are among the latter, the classifier finds no evidence in any text.
     """
     limit_arrow_batches(documents.sparkSession)
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        return Ragged.from_sizes(text_features(texts).ravel(), [len(FEATURES)] * len(texts)).to_arrow()
+        rows = np.hstack([text_features(texts), grams.judge(texts)[0]])
+        return Ragged.from_sizes(rows.ravel(), [rows.shape[1]] * len(texts)).to_arrow()
 
     order = [F.xxhash64("doc_id"), "doc_id"]
     present = staged(_verdicts(labels).join(documents.select("doc_id").distinct(), "doc_id", "semi"))
     hopeful = present.frame.where(may_be_drawn(order[0], max_examples, F.lit(present.rows)))
     drawn = F.broadcast(hopeful.orderBy(*order).limit(max_examples))
-    examples = documents.select("doc_id", "text").join(drawn, "doc_id")
-    described = examples.select("doc_id", "label", features(F.col("text").cast("string")).alias("features"))
+    examples = documents.selectExpr("doc_id", "string(text) AS text").join(drawn, "doc_id")
+    grams = count_grams(examples.where(order[0] % 2 == 0))
+    described = examples.where(order[0] % 2 != 0).select("doc_id", "label", features("text").alias("features"))
     sample = described.orderBy(*order, "features").limit(max_examples).collect()
     good = np.array([row.label for row in sample])
     if not 0 < good.sum() < len(good):
@@ -76,7 +93,7 @@ def train_text_classifier(
     centre, scale = matrix.mean(axis=0), np.maximum(matrix.std(axis=0), 1e-3)
     *slopes, intercept = _logistic_regression((matrix - centre) / scale, good, ridge)
     weights = np.array(slopes) / scale
-    return TextClassifier(weights, intercept - centre @ weights - math.log(good.sum() / (1 - good).sum()))
+    return TextClassifier(weights, intercept - centre @ weights - math.log(good.sum() / (1 - good).sum()), grams)
 
 
 def score_quality(
@@ -91,8 +108,8 @@ def score_quality(
 
     A text that is null or has no word gets null evidence and score 0, and counts towards no site. Null is a host
     or path like any other. Labels other than 0 and 1 are ignored, and several for one document are averaged.
-    Repeated rows and rows without an id are scored and counted like any other. Other columns are ignored, and an
-    empty table gives no rows.
+    Repeated rows and rows without an id are scored and counted like any other. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     limit_arrow_batches(documents.sparkSession)
 

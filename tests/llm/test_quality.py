@@ -1,8 +1,12 @@
 """The quality classifier on held-out labels, and what sites add to it."""
 
 import random
+import re
+import string
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +44,55 @@ def test_large_sites_speak_for_themselves_and_small_ones_are_shrunk(request, ses
     assert 0.2 < tiny.score < unknown.score - 0.1
 
 
+def plain_rates(sites, labels):
+    """Every document's host rate and path rate, by a nested analysis of variance and leaving the document out."""
+    paths, hosts, size, mean = defaultdict(list), defaultdict(list), len(labels), np.mean(labels)
+    for site, label in zip(sites, labels):
+        paths[site].append(label)
+        hosts[site[0]].append(label)
+    noise = sum(len(own) * np.var(own) for own in paths.values()) / (size - len(paths))
+    in_hosts = sum(len(own) ** 2 / len(hosts[host]) for (host, _), own in paths.items())
+    in_all, hosts_in_all = (sum(len(own) ** 2 / size for own in level.values()) for level in (paths, hosts))
+    path_squares = sum(len(own) * (np.mean(own) - np.mean(hosts[host])) ** 2 for (host, _), own in paths.items())
+    host_squares = sum(len(own) * (np.mean(own) - mean) ** 2 for own in hosts.values())
+    between_paths = (path_squares - (len(paths) - len(hosts)) * noise) / (size - in_hosts)
+    explained = (len(hosts) - 1) * noise + (in_hosts - in_all) * between_paths
+    between_hosts = (host_squares - explained) / (size - hosts_in_all)
+    overall = (sum(labels) + 0.5) / (size + 1)
+
+    def shrunk(group, label, prior, variance):
+        strength = max(overall * (1 - overall) / variance - 1, 1)
+        return (sum(group) - label + strength * prior) / (len(group) - 1 + strength)
+
+    host_rates = [shrunk(hosts[host], label, overall, between_hosts) for (host, _), label in zip(sites, labels)]
+    return host_rates, [shrunk(paths[site], *own, between_paths) for site, *own in zip(sites, labels, host_rates)]
+
+
+def test_rates_equal_a_plain_model_and_predict_left_out_labels_better_than_the_corpus_rate(spark):
+    rng = random.Random(2)
+    means = {f"h{host}.example": rng.betavariate(1.5, 1.5) for host in range(30)}
+    shares = {(host, path): rng.betavariate(5 * mean, 5 - 5 * mean) for host, mean in means.items() for path in "abcd"}
+    sites = rng.choices(list(shares), k=1_500)
+    labels = [int(rng.random() < shares[site]) for site in sites]
+    rows = scored_pages(spark, [(f"https://{host}/{path}/x", label) for (host, path), label in zip(sites, labels)])
+    host_rates, path_rates = plain_rates(sites, labels)
+    assert [row.host_rate for row in rows] == pytest.approx(host_rates, abs=1e-6)
+    assert [row.path_rate for row in rows] == pytest.approx(path_rates, abs=1e-6)
+    assert [row.score for row in rows] == pytest.approx(np.clip(path_rates, 0.001, 0.999), abs=1e-6)
+    majority = max(np.mean(labels), 1 - np.mean(labels))
+    assert np.mean([row.keep == label for row, label in zip(rows, labels)]) > majority + 0.1
+
+
+def test_good_documents_turned_into_gibberish_are_rejected(spark, samples):
+    table, labels = (spark.read.parquet(f"{samples}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    classifier, rng = train_text_classifier(table, labels.where("doc_id % 4 > 0")), random.Random(0)
+    good = [row.text for row in table.join(labels, "doc_id").where("quality = 1 AND doc_id % 4 = 0").collect()]
+    # Corrupted for the test: every lower-case letter is replaced by a random one.
+    gibberish = [re.sub("[a-z]", lambda _: rng.choice(string.ascii_lowercase), text) for text in good]
+    assert np.mean(classifier.evidence(pa.array(good)).to_numpy() > 0) >= 0.9
+    assert classifier.evidence(pa.array(gibberish)).to_numpy().max() < -7
+
+
 def test_sites_that_differ_by_chance_alone_get_the_corpus_rate(spark):
     rng = random.Random(1)
     rows = scored_pages(spark, [(f"https://h{n % 40}.example/p{n % 3}/", int(rng.random() < 0.7)) for n in range(2400)])
