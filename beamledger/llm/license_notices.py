@@ -1,68 +1,115 @@
-"""The default templates of the license scan."""
+"""The default templates of the license scan: titles, standard headers, short notices and SPDX tags.
 
-# An SPDX identifier, and a usual one-line notice or the opening of the standard notice of that license.
-NOTICES = (
-    ("AGPL-3.0", "GNU Affero General Public License, version 3"),
-    (
-        "AGPL-3.0",
-        "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License",
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    (
-        "Apache-2.0",
+Whole license texts make good templates too; ``license_scan.read_templates`` takes them from a folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+# The GNU licenses by SPDX family: each version's name and date.
+_GNU = {
+    "AGPL": {"3": ("Affero General Public", "19 November 2007")},
+    "GFDL": {
+        "1.1": ("Free Documentation", "March 2000"),
+        "1.2": ("Free Documentation", "November 2002"),
+        "1.3": ("Free Documentation", "3 November 2008"),
+    },
+    "GPL": {
+        "1": ("General Public", "February 1989"),
+        "2": ("General Public", "June 1991"),
+        "3": ("General Public", "29 June 2007"),
+    },
+    "LGPL": {
+        "2": ("Library General Public", "June 1991"),
+        "2.1": ("Lesser General Public", "February 1999"),
+        "3": ("Lesser General Public", "29 June 2007"),
+    },
+}
+
+# The Creative Commons licenses by their abbreviation, and the word that follows each version.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# Other licenses by SPDX identifier, with their titles, usual notices and openings.
+_OTHERS = {
+    "Apache-2.0": (
+        "Apache License Version 2.0, January 2004",
+        "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    (
-        "LicenseRef-BSD-Family",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
+    "Artistic-1.0-Perl": (
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control",
     ),
-    (
-        "BSD-3-Clause",
+    "Artistic-2.0": ("The Artistic License 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": (
+        "BSD 3-Clause License",
         "nor the names of its contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", "GNU General Public License, version 2"),
-    (
-        "GPL-2.0",
-        "GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
-    ),
-    ("GPL-3.0", "GNU General Public License, version 3"),
-    (
-        "GPL-3.0",
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    (
-        "ISC",
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "CC0-1.0": ("CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"),
+    "EPL-1.0": ("Eclipse Public License - v 1.0",),
+    "EPL-2.0": ("Eclipse Public License - v 2.0", "under the terms of the Eclipse Public License 2.0"),
+    "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
-    ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
-    (
-        "LGPL-3.0",
-        "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License",
+    "MIT": (
+        "under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
+    "MPL-2.0": (
+        "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "Zlib": ("The origin of this software must not be misrepresented; you must not claim that you wrote the original",),
+}
+
+# Notices that name no single license.
+_UNSPECIFIC = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-    ("MIT", "under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
+        "LicenseRef-BSD-Family",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+
+def _worded_notices() -> Iterator[tuple[str, str]]:
+    for family, versions in _GNU.items():
+        for version, (name, date) in versions.items():
+            identifier, title = f"{family}-{float(version)}", f"GNU {name} License"
+            yield identifier, f"{title}, version {version}"
+            yield identifier, f"{title} Version {version}, {date}"
+            if family != "GFDL":
+                for choice in (f"either version {version} of the License", f"either version {version}, or"):
+                    yield identifier, f"{title} as published by the Free Software Foundation; {choice}"
+    for terms, name in _COMMONS.items():
+        for version, scope in _COMMONS_VERSIONS.items():
+            spelled = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            yield f"CC-{terms}-{version}", f"CC {terms} {version}"
+            yield f"CC-{terms}-{version}", f"Creative Commons {spelled} {version} {scope}"
+            yield f"CC-{terms}-{version}", f"creativecommons.org/licenses/{terms.lower()}/{version}"
+    for identifier, notices in _OTHERS.items():
+        yield from ((identifier, notice) for notice in notices)
+
+
+_WORDED = tuple(_worded_notices())
+
+# Pairs of an SPDX identifier and a notice.
+NOTICES = (*_WORDED, *((name, f"SPDX-License-Identifier: {name}") for name in dict(_WORDED)), *_UNSPECIFIC)

@@ -7,7 +7,9 @@ retrieve templates, and the exact share of a template's shingles that are in the
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,23 +24,34 @@ from beamledger.session import shuffle_partitions
 SHINGLE_WORDS = 3
 ROWS_PER_BAND = 2
 
-_MOST_TEMPLATE_SHINGLES = 200_000
+_WORD, _GAP = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]++"
+_AROUND_NUMBER = rf"(?<![\p{{L}}\p{{N}}])(?:{_WORD}{_GAP}){{0,2}}?[0-9]++(?:\.[0-9]++)*+\b(?:{_GAP}{_WORD})?"
+
+# The size of the filter that spares signing hopeless windows. A fuller filter costs time, never a match.
+_SLOTS_PER_SHINGLE = 32
+_MOST_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
 class _WindowClass:
-    """Windows of ``width`` shingles. One with fewer than ``least_known`` of the ``known`` ones can match nothing."""
+    """Windows of ``width`` shingles. One with fewer than ``least_known`` of its templates' can match nothing."""
 
     width: int
     bands: int
     least_known: int
-    known: list[int]
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
     """``license`` and ``notice`` of common open licenses, and of the reservation of all rights."""
-    notices = (F.struct(F.lit(name).alias("license"), F.lit(notice).alias("notice")) for name, notice in NOTICES)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*notices)))
+    listed = json.dumps([{"license": name, "notice": notice} for name, notice in NOTICES])
+    notices = F.from_json(F.lit(listed), "array<struct<license: string, notice: string>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(notices))
+
+
+def read_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole license texts as templates, from files that are named by their identifiers, as in the SPDX list."""
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
+    return spark.read.text(str(folder), wholetext=True).select(name.alias("license"), F.col("value").alias("notice"))
 
 
 def bands_needed(jaccard: float, miss_chance: float) -> int:
@@ -53,15 +66,15 @@ def find_licenses(
 
     ``documents`` need ``doc_id`` and ``text``, and ``templates`` need ``license`` and ``notice``. The result has
     ``doc_id``, ``license``, ``notice``, ``containment``, and ``first_word`` and ``end_word`` (from 0, end exclusive) of
-    the best occurrence, the first on a tie. A match is left out if all its shingles belong to a more complete match,
-    as when two versions of a license differ in one word.
+    the best occurrence, the first on a tie. The shingles around the first number of a template, its version, must all
+    be there. A match is left out if all its shingles belong to a more complete or, if equally complete, a longer match.
 
     Words are lower-cased runs of letters and digits of the whole text. Each class has so many bands that the least
     similar window which can match is missed with ``miss_chance`` at most. Windows that hold too few shingles of any
-    template to match are not signed, which changes no result. Templates may have 200,000 distinct shingles in all.
+    template to match are not signed, which changes no result. There may be any number of templates.
 
-    Texts and notices that are null or shorter than three words match nothing. Rows that share an id, null too, are
-    parts of one document. Other columns are ignored, and if either table is empty, so is the result.
+    Texts and notices may be of any length; those that are null or shorter than three words match nothing. Rows that
+    share an id, null too, are parts of one document. Other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < containment <= 1 and 0 < miss_chance < 1):
         raise ValueError("The containment and the chance of a miss must lie between 0 and 1.")
@@ -70,7 +83,8 @@ def find_licenses(
     classes = _window_classes(catalog.frame, miss_chance)
     template_bands = staged(catalog.frame.select("template", F.explode(_band_keys(classes)).alias("band_key")))
     # Of equal windows in one document only the first can be reported, so a repetitive text is signed once.
-    windows = _windows(documents, classes).groupBy("doc_id", "width", "shingles").agg(F.min("start").alias("start"))
+    hopeful = _windows(documents, classes, _known_widths(catalog.frame))
+    windows = hopeful.groupBy("doc_id", "width", "shingles").agg(F.min("start").alias("start"))
     spread = windows.repartition(shuffle_partitions(documents.sparkSession), "doc_id", "start")
     window_bands = spread.withColumn("band_key", F.explode(_band_keys(classes)))
     retrieved = lookup_join(window_bands, template_bands, "band_key", "inner").selectExpr(
@@ -79,8 +93,10 @@ def find_licenses(
     occurrences = (
         lookup_join(retrieved.distinct(), catalog, "template", "inner")
         .withColumn("shared", F.sort_array(F.array_intersect("shingles", "window")))
-        .where("size(shared) >= needed")
-        .withColumn("places", F.expr("transform(shared, shingle -> start + array_position(window, shingle) - 1)"))
+        .where("size(shared) >= needed AND size(array_except(version, shared)) = 0")
+        .withColumn("in_order", F.array_intersect("window", "shingles"))
+        .withColumn("ends", F.array(F.get("in_order", 0), F.try_element_at("in_order", F.lit(-1))))
+        .withColumn("places", F.expr("transform(ends, shingle -> start + array_position(window, shingle) - 1)"))
         .selectExpr(
             "doc_id",
             "template",
@@ -90,7 +106,8 @@ def find_licenses(
         )
     )
     unexplained = """filter(found, one -> NOT exists(found, other ->
-        other.containment > one.containment AND size(array_except(one.shared, other.shared)) = 0))"""
+        array(other.containment, size(other.shared)) > array(one.containment, size(one.shared))
+        AND size(array_except(one.shared, other.shared)) = 0))"""
     return (
         occurrences.groupBy("doc_id", "template")
         .agg(F.min("occurrence").alias("best"))
@@ -101,7 +118,7 @@ def find_licenses(
     )
 
 
-def _shingles(text: str) -> Column:
+def _shingles(text: Column | str) -> Column:
     """The hashes of a text's shingles, in order and with repeats."""
 
     def hashed(words: Column) -> Column:
@@ -110,7 +127,7 @@ def _shingles(text: str) -> Column:
             openers, lambda word, at: F.xxhash64(word, *(words[at + shift] for shift in range(1, SHINGLE_WORDS)))
         )
 
-    return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), hashed)
+    return let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), hashed)
 
 
 def _catalog(templates: DataFrame, containment: float) -> DataFrame:
@@ -120,10 +137,12 @@ def _catalog(templates: DataFrame, containment: float) -> DataFrame:
         .distinct()
         .withColumn("in_order", computed_once(_shingles("notice")))
         .where("size(in_order) > 0")
+        .withColumn("version", _shingles(F.regexp_extract("notice", _AROUND_NUMBER, 0)))
         .selectExpr(
             "xxhash64(license, notice) AS template",
             "license",
             "notice",
+            "version",
             "array_distinct(in_order) AS shingles",
             "int(greatest(4, pow(2, ceil(log2(size(in_order) * 4 / 3))))) AS width",
         )
@@ -132,39 +151,55 @@ def _catalog(templates: DataFrame, containment: float) -> DataFrame:
 
 
 def _window_classes(catalog: DataFrame, miss_chance: float) -> list[_WindowClass]:
-    shingles = catalog.selectExpr("width", "explode(shingles) AS shingle").distinct()
-    known = collect_bounded(shingles, _MOST_TEMPLATE_SHINGLES, "template shingles")
     widths = catalog.groupBy("width").agg(
         F.min("needed").alias("needed"), F.expr("min(needed / (width + size(shingles) - needed)) AS jaccard")
     )
     return [
-        _WindowClass(width, bands_needed(jaccard, miss_chance), needed, [row[1] for row in known if row[0] == width])
+        _WindowClass(width, bands_needed(jaccard, miss_chance), needed)
         for width, needed, jaccard in sorted(collect_bounded(widths, 32, "window widths"))
     ]
 
 
-def _windows(documents: DataFrame, classes: list[_WindowClass]) -> DataFrame:
+def _known_widths(catalog: DataFrame) -> Callable[[Column], Column]:
+    """A Bloom filter that gives a shingle the sum of the widths, which are powers of two, that may have it."""
+    shingles = catalog.selectExpr("width", "explode(shingles) AS shingle")
+    size = min(_SLOTS_PER_SHINGLE * shingles.distinct().count() + 1, _MOST_SLOTS)
+
+    def slots(shingle: Column) -> list[Column]:
+        return [F.pmod(half, F.lit(size)).cast("int") for half in (shingle, F.shiftright(shingle, 32))]
+
+    marks = shingles.select("width", F.explode(F.array(*slots(F.col("shingle")))).alias("slot"))
+    filled = dict(marks.groupBy("slot").agg(F.bit_or("width")).collect())
+    table = F.from_json(F.lit(json.dumps([filled.get(slot, 0) for slot in range(size)])), "array<int>")
+
+    def widths(shingle: Column) -> Column:
+        one, other = (F.get(table, slot) for slot in slots(shingle))
+        return one.bitwiseAND(other)
+
+    return widths
+
+
+def _windows(documents: DataFrame, classes: list[_WindowClass], known_widths: Callable[[Column], Column]) -> DataFrame:
     """``doc_id``, ``width``, ``start`` and ``shingles`` of every window that could match a template of its class."""
     if not classes:
         return documents.selectExpr("doc_id", "0 AS width", "0 AS start", "array(0L) AS shingles").limit(0)
 
-    def listed(shingles: list[int]) -> str:
-        return "(" + ", ".join(f"{shingle}L" for shingle in sorted(set(shingles))) + ")"
-
     def windows(of: _WindowClass) -> str:
-        stride, known = of.width // 4, listed(of.known)
-        quarters = f"array_distinct(transform(filter(hits, at -> shingles[at] IN {known}), at -> int(at DIV {stride})))"
+        stride = of.width // 4
+        own_hits = f"filter(hits, at -> (known[at] & {of.width}) != 0)"
+        quarters = f"array_distinct(transform({own_hits}, at -> int(at DIV {stride})))"
         starts = f"array_distinct(flatten(transform({quarters}, last -> sequence(greatest(last - 3, 0), last))))"
-        cut = f"""transform({starts}, first -> struct({of.width} AS width, first * {stride} AS start,
+        held = f"size(filter(slice(known, first * {stride} + 1, {of.width}), widths -> (widths & {of.width}) != 0))"
+        return f"""transform(filter({starts}, first -> {held} >= {of.least_known}), first -> struct(
+            {of.width} AS width, first * {stride} AS start,
             slice(shingles, first * {stride} + 1, {of.width}) AS shingles))"""
-        return f"filter({cut}, it -> size(filter(it.shingles, shingle -> shingle IN {known})) >= {of.least_known})"
 
-    any_known = listed([shingle for each in classes for shingle in each.known])
-    hits = f"array_compact(transform(shingles, (shingle, at) -> if(shingle IN {any_known}, at, NULL)))"
+    hits = "array_compact(transform(known, (widths, at) -> if(widths != 0, at, NULL)))"
     return (
         documents.select("doc_id", computed_once(_shingles("text")).alias("shingles"))
+        .withColumn("known", computed_once(F.transform("shingles", known_widths)))
+        .where("array_max(known) > 0")
         .withColumn("hits", computed_once(F.expr(hits)))
-        .where("size(hits) > 0")
         .selectExpr("doc_id", f"inline(concat({', '.join(map(windows, classes))}))")
     )
 
