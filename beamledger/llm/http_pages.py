@@ -1,85 +1,181 @@
-"""Reading one archived HTTP response: its codings, its character set and its markup."""
+"""Reading one archived HTTP response of any size as a stream: its codings, its character set and its markup."""
 
 from __future__ import annotations
 
+import codecs
+import hashlib
 import html
 import re
 import zlib
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
-_MOST_INFLATED_BYTES = 1 << 26
+SEGMENT_BYTES = 8 * 1024 * 1024
+
+_TEXT_TYPES = ("text/html", "application/xhtml+xml", "text/plain")
+_OPENING_BYTES = 1_024
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})(?:[; ][^\r\n]*+)?\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 
 # Whatever is opened and never closed runs to the end of the page, as in a browser, so no expression backtracks.
-_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.IGNORECASE | re.DOTALL)
-_BREAK = re.compile(
-    r"</?(?:p|br|li|div|h[1-6]|tr|td|th|dt|dd|hr|pre|title|nav|header|footer|article|section|blockquote)\b[^>]*+>?",
-    re.IGNORECASE,
+_VALUE = r"""=\s*+(?:"[^"]*+"?|'[^']*+'?)?+"""
+_TAG_END = rf"(?:[^>=]++|{_VALUE})*+>?"
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*+>|\Z)"
+    rf"|(/?)([a-z][a-z0-9]*+){_TAG_END}|[/!?][^>]*+>?)",
+    re.IGNORECASE | re.DOTALL,
+)
+_HREF = re.compile(
+    rf"""<a(?:(?!\shref\s*+=)(?:{_VALUE}|[^>]))*+\shref\s*+=\s*+(?:"([^"]*+)|'([^']*+)|([^\s>]++))""", re.IGNORECASE
+)
+_BREAKING_TAGS = frozenset(
+    "article blockquote br dd div dt footer h1 h2 h3 h4 h5 h6 header hr li nav p pre section td th title tr".split()
 )
-_TAG = re.compile(r"<[A-Za-z/!?][^>]*+>?")
-_TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.IGNORECASE)
-_LINK = re.compile(r"""<a(?=\s)[^<>]*?\shref\s*+=\s*+(?:"([^"<>]*+)|'([^'<>]*+)|([^\s<>]++))""", re.IGNORECASE)
+_PLAIN = re.compile("[^<]*")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
-def read_response(block: bytes | None) -> dict:
-    """``head``, ``body_start``, ``title``, ``links`` and ``text`` of a response.
+class Response:
+    """A response whose block comes in parts. One that does not begin like a response is all body.
 
-    A block that does not begin like a response is all body. The text is None if the body is neither HTML nor plain
-    text, or is packed in a way that cannot be undone within 64 MB.
+    Once ``texts`` has been read, ``title``, ``links``, ``body_bytes`` and ``body_sha1`` are known, and ``unreadable``
+    says whether the body has a content coding that is unknown or broken.
     """
-    block, head, start = block or b"", "", 0
-    if block.startswith(b"HTTP/"):
-        gap = _HEAD_END.search(block)
-        head, start = block[: gap.start() if gap else None].decode("latin-1"), gap.end() if gap else len(block)
-    fields = {name.strip(): value for name, _, value in (line.partition(":") for line in head.lower().split("\n"))}
-    page = {"head": head, "body_start": start, "title": None, "links": [], "text": None}
-    media_type = fields.get("content-type", "").partition(";")[0].strip() or "text/html"
-    if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
-        return page
-    body = _unchunked(block[start:]) if "chunked" in fields.get("transfer-encoding", "") else block[start:]
-    if fields.get("content-encoding", "").strip() not in ("", "identity") and (body := _inflated(body)) is None:
-        return page
-    text = _decoded(body, fields.get("content-type", ""))
-    if media_type != "text/plain":
-        markup = _HIDDEN.sub("", _ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
-        if title := _TITLE.search(markup):
-            page["title"] = " ".join(html.unescape(title[1]).split())
-        page["links"] = [html.unescape("".join(target)) for target in _LINK.findall(markup)]
-        text = html.unescape(_TAG.sub("", _BREAK.sub("\n", markup)))
-    page["text"] = "\n".join(" ".join(words) for line in text.split("\n") if (words := line.split()))
-    return page
-
-
-def _unchunked(body: bytes) -> bytes:
-    """The chunks joined; the body as it is if the crawler had joined them already."""
-    chunks, place = [], 0
-    while found := _CHUNK_SIZE.match(body, place):
-        place = min(found.end() + int(found[1], 16), len(body))
-        chunks.append(body[found.end() : place])
-        if not chunks[-1]:
-            break
-    return b"".join(chunks) if chunks else body
-
-
-def _inflated(body: bytes) -> bytes | None:
-    for wrapping in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-        inflater = zlib.decompressobj(wrapping)
-        try:
-            data = inflater.decompress(body, _MOST_INFLATED_BYTES)
-        except zlib.error:
-            continue
-        return data if inflater.eof else None
-    return None
-
-
-def _decoded(body: bytes, content_type: str) -> str:
+
+    def __init__(self, block: Iterable[bytes], segment_bytes: int = SEGMENT_BYTES) -> None:
+        parts = iter(block)
+        first, self.head, self._segment_bytes = next(parts, b""), "", segment_bytes
+        if first.startswith(b"HTTP/"):
+            head, *rest = _HEAD_END.split(first, maxsplit=1)
+            self.head, first = head.decode("latin-1"), b"".join(rest)
+        lines = (line.partition(":") for line in self.head.lower().split("\n"))
+        self._fields = {name.strip(): value.strip() for name, _, value in lines}
+        self._body = self._measured(chain([first], parts))
+        self.title, self.links, self.body_bytes, self.body_sha1, self.unreadable = None, [], 0, hashlib.sha1(), False
+
+    def texts(self) -> Iterator[str]:
+        """The whole text, in one part per segment of the unpacked body. A body that is no text gives no part."""
+        media_type = self._fields.get("content-type", "").partition(";")[0].strip() or "text/html"
+        coding = self._fields.get("content-encoding") or "identity"
+        body = _unchunked(self._body) if "chunked" in self._fields.get("transfer-encoding", "") else self._body
+        self.unreadable = coding not in ("identity", "gzip", "x-gzip", "deflate")
+        if media_type in _TEXT_TYPES and not self.unreadable:
+            unpacked = body if coding == "identity" else _inflated(body, self._segment_bytes)
+            parts = _decoded(_segments(unpacked, self._segment_bytes), self._fields.get("content-type", ""))
+            try:
+                yield from _tidied(parts if media_type == "text/plain" else self._without_markup(parts))
+            except zlib.error:
+                self.unreadable = True
+        deque(self._body, maxlen=0)
+
+    def _measured(self, body: Iterator[bytes]) -> Iterator[bytes]:
+        for part in body:
+            self.body_bytes += len(part)
+            self.body_sha1.update(part)
+            yield part
+
+    def _without_markup(self, parts: Iterator[tuple[str, bool]]) -> Iterator[tuple[str, bool]]:
+        """Markup or an entity that a segment's end may have cut is held back for the next."""
+        held = ""
+
+        def replacement(markup: re.Match) -> str:
+            nonlocal held
+            if markup.end() == len(markup.string) and not last:
+                held = markup[0]
+                # Of a comment or script only the opening and a possible start of its end matter.
+                if len(held) > 2 * _OPENING_BYTES and (markup[1] or held.startswith("<!--")):
+                    held = f"{held[:_OPENING_BYTES]}_{held[-_OPENING_BYTES:]}"
+                return ""
+            name = (markup[3] or "").lower()
+            if name == "a" and (link := _HREF.match(markup[0])):
+                self.links.append(_unescaped(link[link.lastindex]))
+            elif name == "title" and not markup[2] and self.title is None:
+                self.title = " ".join(_unescaped(_PLAIN.match(markup.string, markup.end())[0]).split())
+            return "\n" if name in _BREAKING_TAGS else ""
+
+        for part, last in parts:
+            page, held = held + part, ""
+            text = _MARKUP.sub(replacement, page)
+            if not (last or held) and (cut := re.search(r"(?:<|&#?\w*)\Z", text[-40:])):
+                text, held = text[: -len(cut[0])], cut[0]
+            yield _unescaped(text), last
+
+
+def _unescaped(text: str) -> str:
+    return html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
+def _unchunked(body: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of the chunks; the body as it is if the crawler had joined them already."""
+    buffer, owed, begun = b"", 0, False
+    for part in body:
+        buffer, place = buffer + part, 0
+        while True:
+            yield (content := buffer[place : place + owed])
+            place, owed = place + len(content), owed - len(content)
+            if not (size := _CHUNK_SIZE.match(buffer, place)):
+                break
+            place, owed, begun = size.end(), int(size[1], 16), True
+            if not owed:
+                return
+        if not begun:
+            yield from chain([buffer], body)
+        buffer = buffer[place : place + _OPENING_BYTES]
+
+
+def _inflated(body: Iterator[bytes], most_bytes: int) -> Iterator[bytes]:
+    """A body in the gzip, zlib or bare deflate format, so much at a time. A broken or cut-off one raises an error."""
+    inflater = None
+    for part, _ in _segments(body, _OPENING_BYTES * 64):
+        wrapped = part.startswith(b"\x1f\x8b") or (int.from_bytes(part[:2]) % 31 == 0 and part[:1].hex().endswith("8"))
+        inflater = inflater or zlib.decompressobj(zlib.MAX_WBITS | 32 if wrapped else -zlib.MAX_WBITS)
+        while not inflater.eof and (data := inflater.decompress(part, most_bytes)):
+            yield data
+            part = inflater.unconsumed_tail
+    if not inflater.eof:
+        raise zlib.error("The body is cut off.")
+
+
+def _segments(parts: Iterator[bytes], size: int) -> Iterator[tuple[bytes, bool]]:
+    """The bytes in segments of one size, at least one, each with whether it is the last."""
+    buffer = bytearray()
+    for part in parts:
+        buffer += part
+        while len(buffer) > size:
+            yield bytes(buffer[:size]), False
+            del buffer[:size]
+    yield bytes(buffer), True
+
+
+def _decoded(segments: Iterator[tuple[bytes, bool]], content_type: str) -> Iterator[tuple[str, bool]]:
     """By the character set of the header, else by that named in the opening of the page, else as UTF-8."""
-    if named := _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1")):
-        try:
-            body = body.decode(named[1], errors="replace").encode(errors="replace")
-        except (LookupError, ValueError):
-            pass
-    return body.decode("utf-8-sig", errors="replace")
+    first, last = next(segments)
+    named = _CHARSET.search(content_type) or _CHARSET.search(first[:_OPENING_BYTES].decode("latin-1"))
+    charset = named[1] if named else "utf-8"
+    try:
+        b"?".decode(charset, errors="replace")
+        decoder = codecs.getincrementaldecoder(charset)("replace")
+        opening = decoder.decode(first, last)
+    except (LookupError, ValueError):
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        opening = decoder.decode(first, last)
+    rest = ((decoder.decode(segment, last), last) for segment, last in segments)
+    for text, last in chain([(opening.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), last)], rest):
+        yield text.encode(errors="replace").decode(), last
+
+
+def _tidied(parts: Iterator[tuple[str, bool]]) -> Iterator[str]:
+    """Every run of white space as one line feed or space, and none at either end, wherever the parts are cut."""
+    gap, begun = "", False
+    for part, _ in parts:
+        text = gap + part
+        tidy = "\n".join(" ".join(words) for line in text.split("\n") if (words := line.split()))
+        before, gap = (
+            space and ("\n" if "\n" in space else " ")
+            for space in (text[: len(text) - len(text.lstrip())], text[len(text.rstrip()) :])
+        )
+        yield before + tidy if begun and tidy else tidy
+        begun = begun or bool(tidy)

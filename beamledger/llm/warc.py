@@ -2,59 +2,102 @@
 
 from __future__ import annotations
 
+import gzip
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamledger.llm.batches import limit_arrow_batches
 from beamledger.llm.frames import let
+from beamledger.session import with_settings
+from beamledger.sources.files import exists, make_folder, qualified_uri
 
-# Spark cuts a file wherever a record may begin; the declared lengths then say where one does.
-_SEAM = b"\nWARC/1."
+# Only the lengths that records declare say where they end, so one task has to stream through each file.
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": 1 << 38, "spark.sql.files.openCostInBytes": 1 << 38}
+
+# Spark hands a file over in pieces, cut at these bytes. They stand within the first line of a record, so a file that
+# Spark cannot read to its end always stops within a record, where that shows.
+_SEAM = b"/1."
+_OPENING = b"\nWARC/1."
 _HEAD = re.compile(rb"[\r\n]*+WARC/1\.\d\r?\n((?:[^\r\n]++\r?\n)*+)\r?\n")
+_UNFINISHED_HEAD = re.compile(rb"[\r\n]*+(?:WARC(?:/1\.\d\r?\n(?:[^\r\n]++\r?\n)*+[^\r\n]*+)?)?")
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
-_FRAMES = pa.schema({"file": pa.string(), "head": pa.string(), "block": pa.binary(), "damage": pa.string()})
+_FRAMES = pa.schema(
+    {"file": pa.string(), "head": pa.string(), "block": pa.binary(), "damage": pa.string(), "continues": pa.bool_()}
+)
 _BATCH_BYTES = 4 * 1024 * 1024
 
 # The name space of URLs, from which name-based UUIDs are made.
 _URL_NAMESPACE = "6ba7b8119dad11d180b400c04fd430c8"
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 28) -> DataFrame:
-    """``file``, ``headers``, ``block`` and ``damage`` of every record in plain or ``.gz`` WARC files.
+def read_warc(spark: SparkSession, path: str, row_bytes: int = 1 << 26) -> DataFrame:
+    """``file``, ``headers``, ``block`` and ``damage`` of every record in plain or ``.gz`` WARC files, a task a file.
 
-    Files are streamed, so only a record has to fit in memory. ``damage`` is null for a sound record. It is
-    ``truncated`` if the input ends within the record, and ``digest`` if its block does not have the SHA-1 digest
-    that it declares. Bytes that are no record, or declare more than ``max_record_bytes``, come as an ``unreadable``
-    row, and reading goes on at the next record. Large plain files are read in parallel splits; a record that holds
-    another WARC file and straddles a split then shows as truncated.
+    A block of over ``row_bytes`` comes in consecutive rows, all but the last of which say that it ``continues``.
+    ``damage`` is null for a sound record. It is ``truncated`` if the file ends, or cannot be unpacked any further,
+    within the record, and ``digest`` if a block of one row does not have the SHA-1 digest that it declares. Bytes that
+    are no record come as an ``unreadable`` row, and reading goes on at the next record.
     """
-    limit_arrow_batches(spark)
-    pieces = spark.read.text(str(path), lineSep=_SEAM.decode()).selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "CAST(value AS BINARY) AS piece"
-    )
-    frames = pieces.mapInArrow(
-        lambda batches: _frame_batches(batches, max_record_bytes),
-        "file string, head string, block binary, damage string",
+    session = with_settings(spark, _WHOLE_FILES)
+    limit_arrow_batches(session)
+    pieces = session.read.option("ignoreCorruptFiles", True).text(str(path), lineSep=_SEAM.decode())
+    frames = pieces.selectExpr("_metadata.file_path AS file", "CAST(value AS BINARY) AS piece").mapInArrow(
+        lambda batches: _frame_batches(batches, row_bytes),
+        "file string, head string, block binary, damage string, continues boolean",
     )
     declared = F.upper(header("WARC-Block-Digest"))
-    mismatch = declared.rlike("^SHA1:[A-Z2-7]{32}$") & (declared != F.upper(sha1_digest("block")))
-    return frames.select("file", parse_headers("head").alias("headers"), "block", "damage").withColumn(
+    mismatch = (
+        declared.rlike("^SHA1:[A-Z2-7]{32}$")
+        & (declared != F.upper(sha1_digest("block")))
+        & (header("Content-Length").try_cast("long") == F.octet_length("block"))
+    )
+    return frames.select("file", parse_headers("head").alias("headers"), "block", "damage", "continues").withColumn(
         "damage", F.coalesce("damage", F.when(mismatch, "digest"))
     )
 
 
-def write_warc(records: DataFrame, folder: str, compress: bool = True) -> None:
-    """Write ``headers`` and ``block`` as WARC 1.1, one file per partition, to a folder that does not exist yet."""
+def write_warc(records: DataFrame, folder: str, compress: bool = True) -> DataFrame:
+    """Write ``headers`` and ``block`` as WARC 1.1, one file per partition, to a folder that does not exist yet.
+
+    Each record is a gzip member of its own. The returned index, also kept in ``<folder>/_index``, has the
+    ``record_id``, ``file``, ``offset`` and ``length`` by which any one can be read alone. A file appears only when it
+    is whole, and a retried task replaces its own.
+    """
+    spark, folder = records.sparkSession, str(folder)
+    if exists(spark, folder):
+        raise FileExistsError(f"There is a folder at {folder} already.")
+    limit_arrow_batches(spark)
+    make_folder(spark, folder)
+    uri = qualified_uri(spark, folder).replace("s3a://", "s3://", 1)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        name, hidden = f"part-{TaskContext.get().partitionId():05d}.warc" + ".gz" * compress, f".{uuid.uuid4().hex}"
+        with file_system.open_output_stream(f"{root}/{hidden}") as file:
+            for batch in batches:
+                members = [gzip.compress(data, 1, mtime=0) if compress else data for data in batch["data"].to_pylist()]
+                lengths = np.fromiter(map(len, members), np.int64)
+                places = {"offset": file.tell() + np.cumsum(lengths) - lengths, "length": lengths}
+                file.write(b"".join(members))
+                yield pa.record_batch({"record_id": batch["record_id"], "file": pa.repeat(name, len(batch)), **places})
+        file_system.move(f"{root}/{hidden}", f"{root}/{name}")
+
     lines = F.transform("headers", lambda field: F.concat(field["name"], F.lit(": "), field["value"], F.lit("\r\n")))
     head = F.concat(F.lit("WARC/1.1\r\n"), F.array_join(lines, ""), F.lit("\r\n"))
-    serialized = records.select(F.concat(head.cast("binary"), "block").cast("string"))
-    writer = serialized.write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(str(folder), compression="gzip" if compress else "none", lineSep="\r\n\r\n")
+    data = F.concat(head.cast("binary"), "block", F.lit(b"\r\n\r\n"))
+    layout = "record_id string, file string, offset long, length long"
+    index = records.select(header("WARC-Record-ID").alias("record_id"), data.alias("data")).mapInArrow(write, layout)
+    index.write.parquet(f"{folder}/_index/records")
+    return spark.read.schema(layout).parquet(f"{folder}/_index/records")
 
 
 def record_headers(fields: Mapping[str, Column], block: Column | str) -> Column:
@@ -88,12 +131,17 @@ def parse_headers(head: Column | str) -> Column:
 
 def sha1_digest(data: Column | str) -> Column:
     """The labelled SHA-1 digest in base 32, as web archives write it."""
+    return labelled_sha1(F.sha1(data))
+
+
+def labelled_sha1(hexadecimal: Column) -> Column:
+    """A SHA-1 digest in the form of ``sha1_digest``."""
 
     def in_base_32(digits: Column) -> Column:
         quarters = [F.lpad(F.conv(F.substring(digits, first, 10), 16, 32), 8, "0") for first in (1, 11, 21, 31)]
         return F.translate(F.concat(*quarters), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
-    return F.concat(F.lit("sha1:"), let(F.sha1(data), in_base_32))
+    return F.concat(F.lit("sha1:"), let(hexadecimal, in_base_32))
 
 
 def record_id(name: Column) -> Column:
@@ -108,12 +156,12 @@ def record_id(name: Column) -> Column:
     return let(F.sha1(F.concat(F.unhex(F.lit(_URL_NAMESPACE)), name.cast("binary"))), formatted)
 
 
-def _frame_batches(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+def _frame_batches(batches: Iterator[pa.RecordBatch], row_bytes: int) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     frames, size = [], 0
-    for (file, split), pieces in groupby(rows, key=lambda row: row[:2]):
-        for head, block, damage in _frames((row[2] for row in pieces), split == 0, max_record_bytes):
-            frames.append((file, head.decode(errors="replace"), block, damage))
+    for file, pieces in groupby(rows, key=lambda row: row[0]):
+        for head, block, *marks in _frames((piece for _, piece in pieces), row_bytes):
+            frames.append((file, head.decode(errors="replace"), block, *marks))
             size += len(head) + len(block)
             if size >= _BATCH_BYTES:
                 yield pa.record_batch(list(map(list, zip(*frames))), _FRAMES)
@@ -122,25 +170,27 @@ def _frame_batches(batches: Iterator[pa.RecordBatch], max_record_bytes: int) ->
         yield pa.record_batch(list(map(list, zip(*frames))), _FRAMES)
 
 
-def _frames(pieces: Iterable[bytes], opens_file: bool, most_bytes: int) -> Iterator[tuple[bytes, bytes, str | None]]:
-    """The head, block and damage of the records in consecutive pieces of a file."""
-    buffer, head, start = bytearray(), b"", 0
+def _frames(pieces: Iterable[bytes], row_bytes: int) -> Iterator[tuple[bytes, bytes, str | None, bool]]:
+    """The head, block and damage of each row from the pieces of a file, and whether its block continues."""
+    buffer, head, owed = bytearray(), None, 0
     for number, piece in enumerate(pieces):
-        buffer += piece if opens_file and not number else _SEAM + piece
-        while buffer:
-            # The last line feed of a head is in the seam if the block itself begins like a record.
-            found = _HEAD.match(buffer) or _HEAD.match(buffer + b"\n")
-            declared = found and _LENGTH.search(found[1])
-            if not declared or int(declared[1]) > most_bytes:
-                if junk := bytes(buffer.strip(b"\r\n")):
-                    yield b"", junk, "unreadable"
-                buffer.clear()
-                break
-            head, start = bytes(found[1]), found.end()
-            end = start + int(declared[1])
-            if len(buffer) < end:
+        buffer += _SEAM + piece if number else piece
+        while True:
+            if head is not None:
+                if len(buffer) < (taken := min(owed, row_bytes)):
+                    break
+                owed -= taken
+                yield head, bytes(buffer[:taken]), None, owed > 0
+                head = head if owed else None
+            elif (found := _HEAD.match(buffer)) and (declared := _LENGTH.search(found[1])):
+                head, owed, taken = bytes(found[1]), int(declared[1]), found.end()
+            elif _UNFINISHED_HEAD.fullmatch(buffer):
                 break
-            yield head, bytes(buffer[start:end]), None
-            del buffer[:end]
-    if buffer:
-        yield head, bytes(buffer[start:]), "truncated"
+            else:
+                taken = buffer.find(_OPENING, len(buffer) - len(buffer.lstrip(b"\r\n")))
+                if taken < 0:
+                    taken = len(buffer.removesuffix(_OPENING.removesuffix(_SEAM)))
+                yield b"", bytes(buffer[:taken].strip(b"\r\n")), "unreadable", False
+            del buffer[:taken]
+    if head is not None or buffer.strip(b"\r\n"):
+        yield head or b"", bytes(buffer), "truncated", False

@@ -2,107 +2,145 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from beamledger.llm.batches import limit_arrow_batches
-from beamledger.llm.http_pages import read_response
-from beamledger.llm.warc import header, parse_headers, read_warc, record_headers, record_id, sha1_digest, write_warc
+from beamledger.llm.http_pages import SEGMENT_BYTES, Response
+from beamledger.llm.warc import header, labelled_sha1, parse_headers, read_warc, record_headers, record_id, write_warc
 from beamledger.operators.lineage import computed_once
 
-_PAGE = pa.struct(
-    {
-        "head": pa.string(),
-        "body_start": pa.int32(),
-        "title": pa.string(),
-        "links": pa.list_(pa.string()),
-        "text": pa.string(),
-    }
-)
+# One segment of a response's text. The last one, which may lack a text, also has the ``page``'s description.
+_SEGMENTS = """headers string, block_sha1 string, segment long, text string, page struct<head: string, damage: string,
+    body_bytes: long, body_sha1: string, text_bytes: long, title: string, links: array<string>>"""
+_HEADERS = "array<struct<name: string, value: string>>"
+_BATCH_BYTES = 2 * 1024 * 1024
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """A ``metadata`` record for every response among ``records``, and a ``conversion`` record if it has a text.
 
-    ``records`` have ``headers``, ``block`` and ``damage``, as from ``read_warc``. The result has ``record_type``,
-    ``record_id``, ``refers_to`` (the response's id), ``target_uri``, ``source_digest`` (of the response's payload),
-    ``headers`` and ``block``, and can go to ``write_warc``. Nothing is shuffled.
+    ``records`` have ``headers``, ``block`` and ``damage``, and rows that ``continue`` must still be in the order of
+    ``read_warc``. The result has ``record_type``, ``record_id``, ``refers_to`` (the response's id), ``target_uri``,
+    ``source_digest`` (of its payload), ``headers`` and ``block``, and can go to ``write_warc``. Nothing is shuffled.
 
     The metadata block is JSON with all WARC and HTTP headers of the response, in order and with repeats, its status,
     digests, title and links, and the id of the conversion record. The conversion block is the page's whole text in
-    UTF-8, empty for an empty page. Ids follow from the response's id, so repeated responses give repeated records.
-    A damaged response, or one that is no text, gets only its metadata record. Headers that a response lacks are left
-    out of the new records, and a null block counts as empty. Other record types and columns are ignored.
+    UTF-8, empty for an empty page. Where a body unpacks to more than ``segment_bytes``, it is streamed, and its text
+    goes on in ``continuation`` records. Ids follow from the response's id, so repeated responses give repeated records.
+
+    A damaged response, or one that is no text, gets only its metadata record; an unknown or broken content coding is
+    the damage ``coding``. Headers that a response lacks are left out of the new records, and a null block counts as
+    empty. Other record types and columns are ignored, and an empty table gives no records.
     """
     limit_arrow_batches(records.sparkSession)
-
-    @F.arrow_udf("head string, body_start int, title string, links array<string>, text string")
-    def pages(blocks: pa.Array) -> pa.Array:
-        return pa.array([read_response(block) for block in blocks.to_pylist()], _PAGE)
-
-    source = F.struct("headers", F.coalesce("block", F.lit(b"")).alias("block"), "damage")
-    responses = (
+    continues = F.col("continues") if ("continues", "boolean") in records.dtypes else F.lit(False)
+    source = F.struct("headers", F.coalesce("block", F.lit(b"")).alias("block"), "damage", continues.alias("continues"))
+    layout = StructType.fromDDL(_SEGMENTS)
+    # The headers only pass through Python, which is much cheaper as one text.
+    segments = (
         records.select(computed_once(source).alias("source"))
         .select("source.*")
         .where(F.lower(header("WARC-Type")) == "response")
+        .withColumn("headers", F.to_json("headers"))
+        .mapInArrow(partial(_segment_batches, segment_bytes=segment_bytes, schema=to_arrow_schema(layout)), layout)
+        .withColumn("headers", computed_once(F.from_json("headers", _HEADERS)))
         .withColumns(
             {
-                "page": pages("block"),
                 "refers_to": header("WARC-Record-ID"),
                 "target_uri": header("WARC-Target-URI"),
                 "date": header("WARC-Date"),
+                "source_digest": F.coalesce(header("WARC-Payload-Digest"), labelled_sha1(F.col("page.body_sha1"))),
             }
         )
-        .withColumns(
-            {
-                "source_digest": F.coalesce(
-                    header("WARC-Payload-Digest"), sha1_digest(F.expr("substring(block, page.body_start + 1)"))
-                ),
-                "metadata_id": _derived_id("metadata"),
-                "conversion_id": F.when(F.expr("damage IS NULL AND page.text IS NOT NULL"), _derived_id("conversion")),
-            }
-        )
+        .withColumn("conversion_id", F.when(F.col("text").isNotNull(), _derived_id(F.lit("conversion"))))
     )
+    is_first, is_last = F.col("segment") == 1, F.col("page").isNotNull()
+    continuation_id = F.when(~is_first, _derived_id(F.concat(F.lit("continuation"), "segment")))
     derivatives = F.array(
-        _derivative("metadata", "application/json", _envelope(), "conversion_id"),
-        _derivative("conversion", "text/plain; charset=utf-8", F.col("page.text"), None),
+        _derivative("metadata", F.when(is_last, _derived_id(F.lit("metadata"))), _envelope()),
+        _derivative("conversion", F.when(is_first, F.col("conversion_id")), F.col("text")),
+        _derivative("continuation", continuation_id, F.col("text")),
     )
+
+    def only(record_type: str, value: Column) -> Column:
+        return F.when(F.col("record_type") == record_type, value)
+
     fields = {
         "WARC-Type": F.col("record_type"),
         "WARC-Record-ID": F.col("record_id"),
         "WARC-Date": F.col("date"),
         "WARC-Target-URI": F.col("target_uri"),
         "WARC-Refers-To": F.col("refers_to"),
-        "WARC-Concurrent-To": F.col("sibling_id"),
+        "WARC-Concurrent-To": only("metadata", F.col("conversion_id")),
         "WARC-Source-Payload-Digest": F.col("source_digest"),
-        "Content-Type": F.col("media_type"),
+        "WARC-Segment-Number": F.when((F.col("record_type") != "metadata") & ~(is_first & is_last), F.col("segment")),
+        "WARC-Segment-Origin-ID": only("continuation", F.col("conversion_id")),
+        "WARC-Segment-Total-Length": only("continuation", F.col("page.text_bytes")),
+        "Content-Type": only("metadata", F.lit("application/json")).otherwise("text/plain; charset=utf-8"),
     }
     return (
-        responses.select("refers_to", "target_uri", "date", "source_digest", F.inline(derivatives))
+        segments.select("*", F.inline(derivatives))
         .where("record_id IS NOT NULL")
         .withColumn("headers", record_headers(fields, "block"))
         .select("record_type", "record_id", "refers_to", "target_uri", "source_digest", "headers", "block")
     )
 
 
-def build_derivatives(spark: SparkSession, archives: str, folder: str) -> None:
-    """Read the WARC files at ``archives`` and write their derived records as compressed WARC files to a new folder."""
-    write_warc(derive_records(read_warc(spark, archives)), folder)
+def build_derivatives(spark: SparkSession, archives: str, folder: str) -> DataFrame:
+    """Write the derived records of the WARC files at ``archives`` to a new folder, and return their index."""
+    return write_warc(derive_records(read_warc(spark, archives)), folder)
+
+
+def _segment_batches(
+    batches: Iterator[pa.RecordBatch], segment_bytes: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for row in _segments((row for batch in batches for row in batch.to_pylist()), segment_bytes):
+        rows.append(row)
+        # A segment takes about a kilobyte beside its text.
+        if (size := size + 1_024 + len(row["text"] or "")) >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _segments(rows: Iterator[dict], segment_bytes: int) -> Iterator[dict]:
+    def block() -> Iterator[bytes]:
+        nonlocal row
+        yield row["block"]
+        while row["continues"] and (following := next(rows, None)):
+            row = following
+            yield row["block"]
+
+    for row in rows:
+        source = {"headers": row["headers"], "block_sha1": hashlib.sha1(row["block"]).hexdigest()}
+        response, number, text, text_bytes = Response(block(), segment_bytes), 1, None, 0
+        for number, following in enumerate(response.texts(), 1):
+            if text is not None:
+                yield {**source, "segment": number - 1, "text": text}
+            text, text_bytes = following, text_bytes + len(following.encode())
+        damage = row["damage"] or ("coding" if response.unreadable else None)
+        page = {name: getattr(response, name) for name in ("head", "body_bytes", "title", "links")}
+        page |= {"damage": damage, "body_sha1": response.body_sha1.hexdigest(), "text_bytes": text_bytes}
+        yield {**source, "segment": number, "text": None if damage and number == 1 else text, "page": page}
 
 
-def _derived_id(record_type: str) -> Column:
-    name = F.coalesce("refers_to", F.concat_ws(" ", "target_uri", "date", F.sha1("block")))
-    return record_id(F.concat(F.lit(f"{record_type}:"), name))
+def _derived_id(purpose: Column) -> Column:
+    name = F.coalesce("refers_to", F.concat_ws(" ", "target_uri", "date", "block_sha1"))
+    return record_id(F.concat_ws(":", purpose, name))
 
 
-def _derivative(record_type: str, media_type: str, content: Column, sibling: str | None) -> Column:
+def _derivative(record_type: str, identifier: Column, content: Column) -> Column:
     return F.struct(
-        F.lit(record_type).alias("record_type"),
-        F.col(f"{record_type}_id").alias("record_id"),
-        (F.col(sibling) if sibling else F.lit(None)).alias("sibling_id"),
-        F.lit(media_type).alias("media_type"),
-        content.cast("binary").alias("block"),
+        F.lit(record_type).alias("record_type"), identifier.alias("record_id"), content.cast("binary").alias("block")
     )
 
 
@@ -111,13 +149,13 @@ def _envelope() -> Column:
     response = F.struct(
         F.regexp_extract(head, r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("Status"),
         parse_headers(F.regexp_extract(head, r"(?s)\n(.*)", 1)).alias("Headers"),
-        F.expr("octet_length(block) - page.body_start").alias("Entity-Length"),
+        F.col("page.body_bytes").alias("Entity-Length"),
         F.col("source_digest").alias("Entity-Digest"),
         F.struct(F.col("page.title").alias("Title"), F.col("page.links").alias("Links")).alias("HTML-Metadata"),
     )
     envelope = F.struct(
         F.col("headers").alias("WARC-Header-Metadata"),
-        F.col("damage").alias("Damage"),
+        F.col("page.damage").alias("Damage"),
         F.col("conversion_id").alias("Conversion-Record-ID"),
         response.alias("HTTP-Response-Metadata"),
     )

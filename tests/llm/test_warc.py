@@ -6,12 +6,16 @@ import hashlib
 import json
 import time
 import uuid
+import zlib
+from html.parser import HTMLParser
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from beamledger.llm.http_pages import read_response
+from beamledger.llm import queries
+from beamledger.llm.http_pages import Response
 from beamledger.llm.warc import header, read_warc, record_headers, write_warc
 from beamledger.llm.warc_derivatives import build_derivatives, derive_records
 from beamledger.session import with_settings
@@ -45,6 +49,27 @@ def parsed(data):
         data = rest[length + 4 :]
 
 
+def text_of(block, *segment_bytes):
+    parts = list(Response([block], *segment_bytes).texts())
+    return "".join(parts) if parts else None
+
+
+class PlainPage(HTMLParser):
+    """The characters and links of a page by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.characters, self.links = "", []
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        self.links += [value for name, value in attributes if (tag, name) == ("a", "href")]
+
+    def handle_data(self, data):
+        self.characters += "" if self.cdata_elem in ("script", "style") else "".join(data.split())
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_any_block_survives_writing_and_reading(spark, tmp_path, compress):
     blocks = [b"", b"\r\n", bytes(range(256)), record(b"inner") * 3, b"\nWARC/1.", b"x" * 5_000_000, b"same", b"same"]
@@ -56,13 +81,58 @@ def test_any_block_survives_writing_and_reading(spark, tmp_path, compress):
     assert read[0].headers[:2] == [("WARC-Type", "resource"), ("Note", "é Content-Length: 1")]
 
 
-def test_a_plain_file_is_read_in_splits(spark, tmp_path):
-    blocks = [b"%d\r\n" % number * number for number in range(200)]
-    (tmp_path / "large.warc").write_bytes(b"".join(map(record, blocks)))
+def test_records_that_hold_what_looks_like_records_do_not_depend_on_the_split_size(spark, tmp_path):
+    blocks = [b"%d\r\nWARC/1.0\r\n" % number * number for number in range(200)]
+    (tmp_path / "large.warc").write_bytes(b"".join(record(block, Target_URI="a/1.b/1.c") for block in blocks))
     session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.files.openCostInBytes": 0})
-    read = read_warc(session, tmp_path).withColumn("task", F.spark_partition_id()).collect()
-    assert sorted((row.block, row.damage) for row in read) == sorted((block, None) for block in blocks)
-    assert len({row.task for row in read}) > 5
+    assert [(row.block, row.damage) for row in read_warc(session, tmp_path).collect()] == [(b, None) for b in blocks]
+
+
+def test_a_cut_off_compressed_file_keeps_its_sound_records_and_shows_the_cut(spark, tmp_path):
+    members = [gzip.compress(record(b"%d " % number + PAGE)) for number in range(3)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members)[:-30])
+    (tmp_path / "b.warc.gz").write_bytes(members[0][:-30])
+    damage = read_warc(spark, tmp_path).selectExpr("right(file, 9)", "damage IS NULL", "damage").collect()
+    assert sorted(damage) == [
+        ("a.warc.gz", False, "truncated"),
+        *[("a.warc.gz", True, None)] * 2,
+        ("b.warc.gz", False, "truncated"),
+    ]
+
+
+def test_a_body_larger_than_a_row_and_a_segment_keeps_its_whole_text(spark, tmp_path):
+    packed = gzip.compress(b"".join(b"<p>line %d &amp; more" % number for number in range(3_000)))
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:1_111], packed[1_111:], b""))
+    block = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks
+    (tmp_path / "a.warc").write_bytes(record(block, Type="response", Record_ID="<a>", Block_Digest=digest(block)))
+    derived = derive_records(read_warc(spark, tmp_path, row_bytes=300), segment_bytes=10_000).collect()
+    (metadata,) = (json.loads(row.block)["Envelope"] for row in derived if row.record_type == "metadata")
+    texts = [row for row in derived if row.record_type != "metadata"]
+    whole = b"\n".join(b"line %d & more" % number for number in range(3_000))
+    assert b"".join(row.block for row in texts) == whole and "Damage" not in metadata
+    assert metadata["HTTP-Response-Metadata"]["Entity-Digest"] == digest(chunks)
+    assert [dict(row.headers)["WARC-Segment-Number"] for row in texts] == list("1234567")
+    assert dict(texts[-1].headers)["WARC-Segment-Total-Length"] == str(len(whole))
+    assert dict(texts[-1].headers)["WARC-Segment-Origin-ID"] == texts[0].record_id == metadata["Conversion-Record-ID"]
+
+
+def test_the_text_does_not_depend_on_where_segments_end():
+    page = PAGE + b" a < b &eacute;<script>" + b"1<2 " * 900 + b'</script> \n <i title="x>y">z</i>'
+    assert {text_of(page, size) for size in (*range(1, 40), 10_000)} == {"A & B\nGrüße dir\non a < b é\nz"}
+
+
+def test_the_query_equals_a_plain_parser_on_the_sample_pages(spark, samples, tmp_path):
+    pages = [*pq.read_table(samples / "sf0.001" / "pages.parquet")["html"].to_pylist(), '<a title="a>b" href="/x">link']
+    members = (record(HTTP_HEAD + page.encode(), Type="response", Record_ID=n) for n, page in enumerate(pages))
+    (tmp_path / "pages.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    derived = queries.archive_derivatives(spark, tmp_path).collect()
+    found = {(int(row.refers_to), row.record_type): row for row in derived}
+    assert len(found) == 2 * len(pages)
+    for number, page in enumerate(pages):
+        conversion, metadata, plain = found[number, "conversion"], found[number, "metadata"], PlainPage(page)
+        described = json.loads(metadata.content)["Envelope"]["HTTP-Response-Metadata"]["HTML-Metadata"]
+        assert ("".join(conversion.content.split()), described["Links"]) == (plain.characters, plain.links)
+        assert conversion.source_digest == metadata.source_digest == digest(page.encode())
 
 
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
@@ -77,9 +147,11 @@ def test_derived_files_link_back_and_keep_headers_and_digests(spark, tmp_path):
     source = {"Record_ID": "<urn:example:1>", "Date": "2025-03-01T00:00:00Z", "Target_URI": "https://site.example/"}
     members = [record(b"GET /", Type="request"), record(HTTP_HEAD + PAGE, Type="response", **source)]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
-    build_derivatives(spark, f"{tmp_path}/crawl.warc.gz", f"{tmp_path}/derived")
-    written = b"".join(gzip.decompress(file.read_bytes()) for file in Path(tmp_path, "derived").glob("part-*"))
+    _, entry = build_derivatives(spark, f"{tmp_path}/crawl.warc.gz", f"{tmp_path}/derived").collect()
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in Path(tmp_path, "derived").glob("*.warc.gz"))
     (metadata, envelope), (conversion, text) = parsed(written)
+    member = Path(tmp_path, "derived", entry.file).read_bytes()[entry.offset : entry.offset + entry.length]
+    assert list(parsed(gzip.decompress(member))) == [(conversion, text)]
 
     assert text.decode() == "A & B\nGrüße dir\non"
     for kind, fields, block in (("metadata", metadata, envelope), ("conversion", conversion, text)):
@@ -105,18 +177,24 @@ def test_derived_files_link_back_and_keep_headers_and_digests(spark, tmp_path):
         ("Transfer-Encoding: chunked", b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n", "abc"),
         ("Content-Encoding: gzip", gzip.compress(b"<p>packed", mtime=0), "packed"),
         ("Content-Encoding: gzip", b"not packed", None),
+        ("Content-Encoding: deflate", zlib.compress(b"wrapped"), "wrapped"),
+        ("Content-Encoding: deflate", zlib.compress(b"bare", wbits=-15), "bare"),
+        ("Content-Encoding: br", b"\x0b\x02\x80hello\x03", None),
+        ("Transfer-Encoding: chunked", b"joined already", "joined already"),
         ("Content-Type: image/png", b"\x89PNG", None),
     ],
-    ids=range(7),
+    ids=range(11),
 )
 def test_codings_and_character_sets(fields, body, text):
-    assert read_response(f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + body)["text"] == text
+    assert text_of(f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + body) == text
 
 
-@pytest.mark.parametrize("unclosed", [b"<", b"<a ", b"<p", b"<script>", b"<!--", b"<title", b"<a href", b"&"])
+@pytest.mark.parametrize(
+    "unclosed", [b"<", b"<a ", b"<p", b"<script>", b"<!--", b"<title", b"<a href", b"<a b='", b"&"]
+)
 def test_unclosed_markup_takes_linear_time(unclosed):
     began = time.process_time()
-    read_response(unclosed * 200_000)
+    text_of(unclosed * 200_000)
     assert time.process_time() - began < 3
 
 
