@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beamledger.llm.frames import one_row_per_id, quoted, staged
@@ -19,7 +19,9 @@ from beamledger.operators.joins import lookup_join
 from beamledger.operators.lineage import Measured
 from beamledger.operators.ranking import ranked, running_totals
 
-# Blocks shrink on a small corpus until the lightest source is due this many, which keeps rounding below 1%.
+BLOCK_TOKENS = 2_048
+
+# Fitted blocks shrink on a small corpus until the lightest source is due this many, which keeps rounding below 1%.
 _LEAST_BLOCKS = 200
 
 # They stop shrinking at this many more than the documents, or one tiny weight would make a block of every token.
@@ -35,7 +37,7 @@ class Mixture:
     """A mix whose blocks hold ``block_tokens`` tokens; only the block that exhausts a source may be shorter.
 
     - ``documents``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (the source's), ``taken`` (tokens,
-      repeats counted) and ``copies`` (``taken`` rounded to whole documents).
+      repeats counted) and ``copies`` (``taken`` in whole documents, rounded so as to keep the source's sum).
     - ``quotas``: ``shard``, ``source``, ``blocks`` and ``tokens``.
     - ``placements``: ``shard`` and ``slot`` (the block's place in the mix), and the ``doc_id``, ``epoch``,
       ``first_token`` and ``tokens`` of each stretch of a document that the block holds.
@@ -67,7 +69,7 @@ def mix_sources(
     weights: DataFrame,
     share: float = 1.5,
     max_epochs: int = 2,
-    block_tokens: int = 2_048,
+    block_tokens: int | None = BLOCK_TOKENS,
     shard_blocks: int = 4_096,
     seed: int = 0,
     size: Column | None = None,
@@ -77,20 +79,22 @@ def mix_sources(
     ``documents`` need ``doc_id`` and ``source``; their ``size`` is by default the words in ``text``. No source is read
     more than ``max_epochs`` times, and what it cannot supply goes to the others by weight. Every source ends within
     about one block of its target. Its documents stand in a ring in seeded order, and its blocks are cut from the
-    ring one after the other from a seeded block on, so at most two of its documents are taken in part.
+    ring one after the other from a seeded block on, so at most two of its documents are taken in part. With
+    ``block_tokens=None``, blocks are made as much smaller than usual as a small corpus needs to meet its targets.
 
     Null is a source like any other. A source without a positive weight gets nothing, and one with several the
-    greatest. Null and empty texts have size 0 and are never taken. Rows without an id are ignored, and of rows that
-    share one, the least by source and size counts. Equal bids go by the seed. Other columns are ignored, an empty table
-    gives an empty mix, and the result does not depend on the order or partitioning of the rows.
+    greatest. Null and empty texts have size 0 and are never taken, and a very long one spans many blocks. Rows without
+    an id are ignored, and of rows that share one, the least by source and size counts. Equal bids go by the seed. Other
+    columns are ignored, an empty table gives an empty mix, and the order and partitioning of the rows do not matter.
     """
-    if share < 0 or min(max_epochs, block_tokens, shard_blocks) < 1:
+    if share < 0 or min(max_epochs, shard_blocks, 1 if block_tokens is None else block_tokens) < 1:
         raise ValueError("The share must not be negative, and epochs, block and shard sizes must be positive.")
     rows = staged(_sized(documents, size))
     sized = rows.view(lambda frame: one_row_per_id(frame, "doc_id"))
     sources, budget, lightest_target = _source_targets(sized.frame, weights, share, max_epochs)
-    fine_enough = max(lightest_target / _LEAST_BLOCKS, budget / (rows.rows + _SPARE_BLOCKS), 1)
-    block_tokens = min(block_tokens, int(fine_enough))
+    if block_tokens is None:
+        fine_enough = max(lightest_target / _LEAST_BLOCKS, budget / (rows.rows + _SPARE_BLOCKS), 1)
+        block_tokens = min(BLOCK_TOKENS, int(fine_enough))
     blocks = _apportion(sources, budget, block_tokens, seed).withColumn("shard", F.expr(f"slot DIV {shard_blocks}"))
     quotas = blocks.groupBy("shard", F.col("origin.source").alias("source")).agg(
         F.count("*").alias("blocks"), F.sum("tokens").alias("tokens")
@@ -108,9 +112,8 @@ def mix_sources(
         "source_size",
         "target",
         "coalesce(taken, 0) AS taken",
-        "int(coalesce(round(try_divide(taken, size)), 0)) AS copies",
     )
-    return Mixture(block_tokens, outcome, quotas, placements, seed, size)
+    return Mixture(block_tokens, outcome.withColumn("copies", _whole_copies()), quotas, placements, seed, size)
 
 
 def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
@@ -130,18 +133,55 @@ def mixed_documents(documents: DataFrame, mixture: Mixture) -> DataFrame:
         .groupBy("origin")
         .agg(F.sort_array(F.collect_list(F.struct("first", "last", "copies")), asc=False).alias("arcs"))
     )
-    carried = {f"_{number}": F.col(quoted(name)) for number, name in enumerate(documents.columns)}
-    has_tokens = F.col("text").rlike(_WORD) if mixture.size is None else mixture.size >= 1
-    rows = one_row_per_id(_sized(documents, mixture.size, has_tokens=has_tokens, **carried), "doc_id")
+    rows, carried = _counted_rows(documents, mixture)
     own_arc = F.get(F.filter("arcs", lambda arc: place.between(arc["first"], arc["last"])), 0)
     return (
-        lookup_join(rows.where("has_tokens"), staged(arcs), "origin", "inner", spread_by=["doc_id"])
+        lookup_join(rows, staged(arcs), "origin", "inner", spread_by=["doc_id"])
         .withColumn("repeat", F.explode(F.array_repeat(F.lit(0), own_arc["copies"])))
         .select(*carried)
         .toDF(*documents.columns)
     )
 
 
+def in_mix_order(documents: DataFrame, mixture: Mixture) -> DataFrame:
+    """The rows of ``mixed_documents`` with their ``shard`` and ``slot``, sorted by these; such columns are replaced.
+
+    A copy stands where the mix takes its first token. Any stretch of the result is therefore in proportion, and the
+    copies of a document lie an epoch apart. It takes one shuffle of the texts, or two if ids cannot be broadcast.
+    """
+    rows, carried = _counted_rows(documents.drop("shard", "slot"), mixture)
+    first_block = F.min(F.struct("slot", "shard")).alias("block")
+    epochs = mixture.placements.groupBy("doc_id", "epoch").agg(first_block)
+    drawn = epochs.join(mixture.documents, "doc_id").where("epoch < copies").select("doc_id", "block.*")
+    placed = lookup_join(rows, staged(drawn), "doc_id", "inner", count_in=documents, spread_by=["doc_id"])
+    named = (F.col(alias).alias(name) for alias, name in zip(carried, documents.drop("shard", "slot").columns))
+    return placed.select(*named, "shard", "slot").orderBy("slot", "doc_id")
+
+
+def _counted_rows(documents: DataFrame, mixture: Mixture) -> tuple[DataFrame, list[str]]:
+    """The rows with tokens that the mix has counted, and the names under which their own columns are carried."""
+    carried = {f"_{number}": F.col(quoted(name)) for number, name in enumerate(documents.columns)}
+    has_tokens = F.col("text").rlike(_WORD) if mixture.size is None else mixture.size >= 1
+    rows = one_row_per_id(_sized(documents, mixture.size, has_tokens=has_tokens, **carried), "doc_id")
+    return rows.where("has_tokens"), list(carried)
+
+
+def _whole_copies() -> Column:
+    """Of the one or two documents that a source gives in part, those are completed that come closest to the parts."""
+    rest = F.coalesce(F.try_mod("taken", "size"), F.lit(0))
+    parted = Window.partitionBy("source", F.when(rest == 0, F.col("doc_id")))
+    owed, both, own = F.sum(rest).over(parted), F.sum("size").over(parted), F.col("size")
+    leads = F.col("doc_id") == F.min("doc_id").over(parted)
+
+    def miss(tokens: Column, tie_break: Column) -> Column:
+        return F.struct(F.abs(tokens - owed).alias("miss"), tie_break.cast("int").alias("tie_break"))
+
+    with_own = F.least(miss(own, ~leads), miss(both, F.lit(2)))
+    completed = with_own < F.least(miss(both - own, leads), miss(F.lit(0), F.lit(3)))
+    whole = F.coalesce(F.try_divide(F.col("taken") - rest, "size"), F.lit(0))
+    return whole.cast("int") + ((rest > 0) & completed).cast("int")
+
+
 def _sized(documents: DataFrame, size: Column | None, **more: Column) -> DataFrame:
     """``doc_id``, ``origin`` (the source in a form that joins even if it is null), ``size``, and ``more`` columns."""
     tokens = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")

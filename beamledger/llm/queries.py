@@ -24,6 +24,8 @@ from beamledger.llm.secret_scan import BASE_RULES, with_secrets
 from beamledger.llm.spelling_variants import group_spelling_variants, word_occurrences
 from beamledger.llm.token_bytes import tokenize_documents
 from beamledger.llm.vantage_trees import build_index, search_index
+from beamledger.llm.warc import header, read_warc
+from beamledger.llm.warc_derivatives import derive_records
 
 # The weights that the sources get in turn.
 WEIGHT_CYCLE = (5, 2, 1)
@@ -52,6 +54,20 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(read_table(spark, data_dir, "embeddings"), within="label")
 
 
+def archive_derivatives(spark: SparkSession, archives: str) -> DataFrame:
+    """The metadata and plain-text records of all responses in a folder of WARC files, with their links and digests."""
+    return derive_records(read_warc(spark, archives)).select(
+        "record_type",
+        "record_id",
+        "refers_to",
+        "target_uri",
+        "source_digest",
+        header("WARC-Block-Digest").alias("block_digest"),
+        F.octet_length("block").cast("long").alias("content_length"),
+        F.col("block").cast("string").alias("content"),
+    )
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ``licenses``, and its notices as ``license:first word:end word``, both joined by commas."""
     documents = read_table(spark, data_dir, "documents")
@@ -113,7 +129,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes of every document, in two epochs at most."""
     documents = read_table(spark, data_dir, "documents")
-    mixture = mix_sources(documents, cycling_weights(documents, WEIGHT_CYCLE))
+    mixture = mix_sources(documents, cycling_weights(documents, WEIGHT_CYCLE), block_tokens=None)
     return mixture.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
