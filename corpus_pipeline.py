@@ -1,7 +1,8 @@
 """From raw documents to token ids: keep what has a language, drop near copies, redact secrets, mix and tokenize.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return the columns of ``documents`` and drop any others. An empty table passes through as an empty table.
+last return the columns of ``documents`` and drop any others. Texts of any length are read whole, and an empty table
+passes through as an empty table.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from beamledger.llm.byte_bpe import ByteBpe, read_ranks
 from beamledger.llm.frames import read_table
 from beamledger.llm.jaccard_join import drop_near_duplicates
 from beamledger.llm.language_id import UNDETERMINED, identify_languages, train_language_model
-from beamledger.llm.mixing import cycling_weights, mix_sources, mixed_documents
+from beamledger.llm.mixing import cycling_weights, in_mix_order, mix_sources
 from beamledger.llm.queries import WEIGHT_CYCLE
 from beamledger.llm.secret_scan import redact_secrets
 from beamledger.operators.lineage import write_through
@@ -31,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents' own ``lang``, and a null ``lang`` gets the prediction. If no
     document is labelled, only texts without a letter go. Repeated rows and rows without an id are judged like others.
+    A tie between languages goes to the first in code-point order.
     """
     documents = docs.select(*COLUMNS)
     model = train_language_model(documents)
@@ -60,10 +62,13 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one and a half times the words by the sources' weights: each document whole, and not at all, once or twice.
 
-    Null is a source like any other. Wordless texts and rows without an id go; rows that share an id count once.
+    The rows come in the order of the mix, so every file holds the sources in proportion and repeats lie apart. Null is
+    a source like any other, and ties go by a fixed seed. Wordless texts and rows without an id go; rows that share an
+    id count once.
     """
     documents = docs.select(*COLUMNS)
-    return mixed_documents(documents, mix_sources(documents, cycling_weights(documents, WEIGHT_CYCLE)))
+    mixture = mix_sources(documents, cycling_weights(documents, WEIGHT_CYCLE), block_tokens=None)
+    return in_mix_order(documents, mixture).select(*COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
