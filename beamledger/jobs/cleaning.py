@@ -19,7 +19,6 @@ from beamledger.plans.growth import grow_canon
 from beamledger.plans.name_groups import SAME_NAME_SCORE
 from beamledger.plans.replies import answers
 from beamledger.plans.vendors import label_counts
-from beamledger.schemas import FIELDS
 from beamledger.services import Services
 from beamledger.services.calls import CallJournal, CallPolicy, Client
 from beamledger.services.knockout import Knockout

@@ -1,7 +1,5 @@
 """A report on crawls that is kept up while crawls and late pages arrive. The geocoder's replies are made up."""
 
-import pytest
-
 from beamledger.jobs.report import ReportOptions, run_report
 from beamledger.jobs.upkeep import Upkeep
 from beamledger.plans.geocoding import successive_worklist
