@@ -2,11 +2,12 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from beamledger.llm import prefix_trie, queries
+from beamledger.llm import prefix_trie, queries, sql
 from beamledger.llm.prefix_trie import build_prefix_trie
 from beamledger.session import BROADCAST_BYTES, TASK_ROWS, with_settings
 from tests.llm.brute_force import ordered_turns, prefix_rows
@@ -27,6 +28,8 @@ def test_the_sample_conversations(compiled, samples):
     rows = pq.read_table(samples / "sf0.01" / "conversations.parquet").to_pylist()
     expected = prefix_rows(ordered_turns(row.values() for row in rows))
     assert tuples(queries.conversation_prefixes(compiled, samples / "sf0.01")) == expected
+    table = duckdb.read_parquet(f"{samples}/sf0.01/conversations.parquet")
+    assert sorted(table.query("conversations", sql.CONVERSATION_PREFIXES).fetchall()) == expected
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])

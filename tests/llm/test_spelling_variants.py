@@ -3,6 +3,7 @@
 import random
 from itertools import permutations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from beamledger.llm import queries
+from beamledger.llm import queries, sql
 from beamledger.llm.frames import staged
 from beamledger.llm.frequency_trie import FrequencyTrie, WordTrie, code_points
 from beamledger.llm.spelling_variants import group_spelling_variants, near_words, word_occurrences
@@ -48,6 +49,8 @@ def test_the_sample_corpus(spark, samples):
     expected = spelling_rows(word for text in texts for word in letter_runs(text))
     assert tuples(queries.spelling_variants(spark, samples / "sf0.001")) == expected
     assert any(row[4] for row in expected)
+    table = duckdb.read_parquet(f"{samples}/sf0.001/documents.parquet")
+    assert sorted(table.query("documents", sql.SPELLING_VARIANTS).fetchall()) == expected
 
 
 def test_many_shards_with_chains_and_ties(tight):
