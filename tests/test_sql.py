@@ -3,12 +3,19 @@
 import duckdb
 import pytest
 
-from beamledger.queries import cleaning, evidence, geography, profiles, vendors
+from beamledger.queries import cleaning, evidence, geography, ingest, profiles, streams, vendors
 from beamledger.queries.sql import statement
 from beamledger.schemas import TABLES
 from tests.comparison import assert_same_rows
 
 QUERIES = [
+    ingest.cells_aligned,
+    ingest.registry_history,
+    ingest.registry_history_feed,
+    ingest.csv_header_plan,
+    ingest.registry_csv_load,
+    streams.stream_scrape_dedup,
+    cleaning.country_column_resolve,
     cleaning.registry_normalize,
     cleaning.country_resolve,
     cleaning.latest_replies,
