@@ -1,24 +1,26 @@
 """Nearest neighbours by Euclidean distance, with one vantage-point tree per shard.
 
-Vectors are dealt to shards by a hash of their id, so copies and clusters never overfill one. Every block of queries
-searches every shard's tree. A task takes one block through a run of several shards, pruning each by what the ones
-before it gave, and the best of the tasks' answers are the result. Blocks are nearly as large as runs, which keeps the
-copies of both few, and vectors travel in single precision where that loses nothing.
+A top tree, built on a bounded sample, cuts the space into *regions*. Within a region, vectors are dealt to shards by a
+hash of their id, so copies and clusters never overfill one. A query searches its own region first, and then only those
+that the same relaxed triangle inequality leaves open. A task takes one block of a region's queries through a run of
+its shards, pruning each by what the ones before it gave, and the best of the tasks' answers are the result. Vectors
+travel in single precision where that loses nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from beamledger.llm.batches import Ragged
 from beamledger.llm.frames import one_row_per_id, staged, usable_vector
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import materialize
+from beamledger.operators.lineage import computed_once, materialize, write_through
 from beamledger.operators.ranking import top_k
 from beamledger.session import shuffle_partitions
 
@@ -31,6 +33,15 @@ _RUN_SHARDS = 16
 # The components of the queries that walk a tree together, which bound a search's memory.
 _VALUES_AT_ONCE = 1 << 18
 
+_SAMPLES_PER_REGION = 32
+_MOST_TOP_TREES = 64
+
+# In place of a region, it marks the row of an index that holds a top tree.
+_TOP = -1
+
+_TREES = "dimension int, region int, shard long, ids binary, points binary, vantages binary, radii binary"
+_BLOCKS = "dimension int, region int, block long, query_ids binary, queries binary, reaches binary"
+
 Neighbours = tuple[np.ndarray, np.ndarray]
 
 
@@ -70,13 +81,12 @@ class VantageTree:
         distance that the triangle inequality allows there, times ``factor``, is within its ``k``-th distance so far.
         Missing neighbours are infinitely far.
         """
-        inner, everyone = len(self.radii), np.arange(len(queries))
-        cuts = _cuts(len(self.ids), inner + 1)
+        cuts = _cuts(len(self.ids), len(self.radii) + 1)
         best_ids, best = known or (np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.inf))
         query_squares, point_squares = (np.einsum("ij,ij->i", side, side) for side in (queries, self.points))
 
-        def read_leaf(node: int, visitors: np.ndarray) -> None:
-            leaf = slice(cuts[node - inner], cuts[node - inner + 1])
+        def read_leaf(number: int, visitors: np.ndarray) -> None:
+            leaf = slice(cuts[number], cuts[number + 1])
             squares = query_squares[visitors, None] + point_squares[leaf]
             hopeful = squares * (1 - _SLACK) - 2 * queries[visitors] @ self.points[leaf].T <= best[visitors, -1:] ** 2
             visitors, hopeful = visitors[hopeful.any(axis=1)], hopeful[hopeful.any(axis=1)]
@@ -88,40 +98,61 @@ class VantageTree:
             nearest = np.lexsort((ids, distances))[:, :k]
             best_ids[visitors], best[visitors] = (np.take_along_axis(each, nearest, 1) for each in (ids, distances))
 
-        homes = np.zeros(len(queries), np.int64)
-        for _ in range(inner.bit_length()):
-            homes = 2 * homes + 1 + (_distances(queries, self.points[self.vantages[homes]]) > self.radii[homes])
-        for node in np.unique(homes):
-            read_leaf(node, everyone[homes == node])
-        pending = [(0, everyone, np.zeros(len(queries)))]
+        homes = self.homes(queries)
+        for leaf in np.unique(homes):
+            read_leaf(leaf, np.flatnonzero(homes == leaf))
+        for leaf, visitors in self.other_leaves(queries, homes, best[:, -1], factor):
+            read_leaf(leaf, visitors)
+        return best_ids, best
+
+    def homes(self, queries: np.ndarray) -> np.ndarray:
+        """The leaf, from 0, in which each query would lie."""
+        nodes = np.zeros(len(queries), np.int64)
+        for _ in range(len(self.radii).bit_length()):
+            nodes = 2 * nodes + 1 + (_distances(queries, self.points[self.vantages[nodes]]) > self.radii[nodes])
+        return nodes - len(self.radii)
+
+    def other_leaves(
+        self, queries: np.ndarray, homes: np.ndarray, reaches: np.ndarray, factor: float
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the queries from elsewhere that must enter it. Their ``reaches`` may shrink meanwhile."""
+        inner = len(self.radii)
+        pending = [(0, np.arange(len(queries)), np.zeros(len(queries)))]
         while pending:
             node, visitors, bounds = pending.pop()
-            wanted = (bounds * factor <= best[visitors, -1]) & (homes[visitors] != node)
+            wanted = (bounds * factor <= reaches[visitors]) & (homes[visitors] != node - inner)
             visitors, bounds = visitors[wanted], bounds[wanted]
             if not len(visitors):
                 continue
             if node >= inner:
-                read_leaf(node, visitors)
+                yield node - inner, visitors
                 continue
             away, radius = _distances(queries[visitors], self.points[self.vantages[node]]), self.radii[node]
             error = _SLACK * (away + radius)
             pending.append((2 * node + 2, visitors, np.maximum(bounds, radius - away - error)))
             pending.append((2 * node + 1, visitors, np.maximum(bounds, away - radius - error)))
-        return best_ids, best
 
 
-def build_index(embeddings: DataFrame, shard_values: int = 1 << 19, leaf_size: int = 32) -> DataFrame:
+def build_index(
+    embeddings: DataFrame, shard_values: int = 1 << 19, leaf_size: int = 32, sample_values: int = 1 << 22
+) -> DataFrame:
     """One row per tree over the columns ``vec_id`` and ``embedding``. The table can be saved and searched later.
 
-    Every usable vector is indexed, in shards of about ``shard_values`` components. Vectors that are null, empty or
-    zero, or have a null or non-finite component, take no part. Rows without an id are ignored, of rows that share
-    one the least counts, and other columns are ignored.
+    Every usable vector is indexed, in shards of about ``shard_values`` components. Only the top tree is fitted on a
+    sample, of about ``sample_values`` components. Vectors that are null, empty or zero, or have a null or non-finite
+    component, take no part. Rows without an id are ignored, of rows that share one the least counts, and other columns
+    are ignored.
     """
     if leaf_size < 2:
         raise ValueError("A leaf must have room for two vectors.")
-    shards = _dealt(embeddings, shard_values).groupBy("dimension", "part")
-    layout = "dimension int, shard long, ids binary, points binary, vantages binary, radii binary"
-    return materialize(shards.applyInArrow(lambda rows: _tree_row(rows, leaf_size), layout))
+    vectors = _usable(embeddings)
+    sizes = staged(vectors.groupBy("dimension").agg(F.sum("dimension").alias("values")))
+    sample = lookup_join(vectors, sizes, "dimension", spread_by=["id"]).where(
+        (F.xxhash64("id", F.lit(_TOP)) / 2.0**64 + 0.5) * F.col("values") <= sample_values
+    )
+    tops = materialize(sample.groupBy("dimension").applyInArrow(lambda rows: _top_row(rows, shard_values), _TREES))
+    shards = _dealt(vectors.withColumn("region", computed_once(_router(tops)()[0])), shard_values)
+    return materialize(shards.applyInArrow(lambda rows: _tree_row(rows, leaf_size), _TREES)).union(tops)
 
 
 def search_index(
@@ -137,62 +168,123 @@ def search_index(
     """
     if k < 1 or factor < 1:
         raise ValueError("Both k and the factor must be at least 1.")
-    dealt = _dealt(queries, block_values).groupBy("dimension", "part")
-    blocks = materialize(dealt.applyInArrow(_block_row, "dimension int, block long, query_ids binary, queries binary"))
-    run_count = f"greatest(max(shard) DIV {_RUN_SHARDS}, least(max(shard), {_RUN_SHARDS - 1})) + 1 AS runs"
+
+    def nearest(found: DataFrame) -> DataFrame:
+        return top_k(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+
+    asked, regions = _usable(queries), _router(index.where(F.col("region") == _TOP))
+    at_home = asked.withColumns({"region": computed_once(regions()[0]), "reach": F.lit(np.inf)})
+    first = write_through(nearest(_visit_regions(index, at_home, k, factor, block_values)))
+    reaches = first.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS reach")
+    abroad = asked.join(reaches, "id", "left").withColumn("reach", F.coalesce("reach", F.lit(np.inf)))
+    visits = abroad.withColumn("region", F.explode(regions(factor)))
+    return nearest(first.drop("rank").union(_visit_regions(index, visits, k, factor, block_values)))
+
+
+def recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the ``exact`` neighbours, as a search with factor 1 gives them, that are in ``found``."""
+    hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
+    return hits.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    rows = one_row_per_id(vectors.selectExpr("bigint(vec_id) AS id", "embedding"), "id")
+    return rows.where(usable_vector("embedding")).withColumn("dimension", F.size("embedding"))
+
+
+def _router(tops: DataFrame) -> Callable[..., Column]:
+    """A function that lists an ``embedding``'s own region or, given a factor, the others within its ``reach``.
+
+    There is a top tree, a small part of its sample, for every length of vector. The largest are sent to every task,
+    and the vectors of any other length form one region.
+    """
+    rows = tops.orderBy(F.desc(F.length("radii")), "dimension").limit(_MOST_TOP_TREES).collect()
+    trees = {row.dimension: _stored_tree(row) for row in rows}
+    one_region = VantageTree(*[np.zeros(0)] * 4)
+
+    def regions(factor: float | None = None) -> Column:
+        @F.arrow_udf("array<int>")
+        def listed(embeddings: pa.Array, reaches: pa.Array) -> pa.Array:
+            dimensions, found = embeddings.value_lengths().to_numpy(), [np.zeros((2, 0), np.int64)]
+            for dimension in np.unique(dimensions):
+                places, top = np.flatnonzero(dimensions == dimension), trees.get(dimension, one_region)
+                points = _matrix(embeddings.take(places))
+                homes = top.homes(points)
+                if factor is None:
+                    found.append([places, homes])
+                    continue
+                for region, visitors in top.other_leaves(points, homes, reaches.to_numpy()[places], factor):
+                    found.append([places[visitors], np.full(len(visitors), region)])
+            owners, numbers = np.hstack(found)
+            in_order = numbers[np.argsort(owners)].astype(np.int32)
+            return Ragged.from_sizes(in_order, np.bincount(owners, minlength=len(embeddings))).to_arrow()
+
+        return listed("embedding", "dimension" if factor is None else "reach")
+
+    return regions
+
+
+def _dealt(vectors: DataFrame, part_values: int) -> GroupedData:
+    """The vectors grouped by a ``part`` among those of their ``dimension`` and ``region``."""
+    parts = vectors.groupBy("dimension", "region").agg(F.ceil(F.sum("dimension") / part_values).alias("parts"))
+    counted = lookup_join(vectors, staged(parts), ["dimension", "region"], spread_by=["id"])
+    return counted.withColumn("part", F.expr("pmod(xxhash64(id), parts)")).groupBy("dimension", "region", "part")
+
+
+def _visit_regions(index: DataFrame, visits: DataFrame, k: int, factor: float, block_values: int) -> DataFrame:
+    """The nearest that each run of a ``region`` has for its visitors, within their ``reach``."""
+    blocks, place = materialize(_dealt(visits, block_values).applyInArrow(_block_row, _BLOCKS)), ["dimension", "region"]
     counts = staged(
-        index.groupBy("dimension")
-        .agg(F.expr(run_count))
-        .join(blocks.groupBy("dimension").agg(F.expr("max(block) + 1 AS blocks")), "dimension")
+        index.groupBy(*place)
+        .agg(F.expr(f"max(shard) DIV {_RUN_SHARDS} + 1 AS runs"))
+        .join(blocks.groupBy(*place).agg(F.expr("max(block) + 1 AS blocks")), place)
     )
 
     def by_task(side: DataFrame, *placement: str) -> GroupedData:
-        task = ["dimension", "block", "run"]
-        placed = lookup_join(side, counts, "dimension", "inner").selectExpr("*", *placement).drop("runs", "blocks")
+        task = [*place, "block", "run"]
+        placed = lookup_join(side, counts, place, "inner").selectExpr("*", *placement).drop("runs", "blocks")
         return placed.repartition(shuffle_partitions(side.sparkSession), *task).groupBy(*task)
 
-    found = (
+    return (
         by_task(index, "shard % runs AS run", "explode(sequence(0L, blocks - 1)) AS block")
         .cogroup(by_task(blocks, "explode(sequence(0L, runs - 1)) AS run"))
         .applyInArrow(lambda trees, block: _visit(trees, block, k, factor), "query_id long, vec_id long, score double")
     )
-    return top_k(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
-def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the ``exact`` neighbours, as a search with factor 1 gives them, that are in ``found``."""
-    hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
-    return hits.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return Ragged.from_arrow(embeddings).values.astype(np.float64).reshape(len(embeddings), -1)
 
 
-def _dealt(vectors: DataFrame, part_values: int) -> DataFrame:
-    """The usable vectors, with a ``part`` among those of their ``dimension``."""
-    rows = one_row_per_id(vectors.selectExpr("bigint(vec_id) AS id", "embedding"), "id")
-    usable = rows.where(usable_vector("embedding")).withColumn("dimension", F.size("embedding"))
-    parts = usable.groupBy("dimension").agg(F.ceil(F.sum("dimension") / part_values).alias("parts"))
-    return lookup_join(usable, staged(parts), "dimension", spread_by=["id"]).selectExpr(
-        "dimension", "pmod(xxhash64(id), parts) AS part", "id", "embedding"
-    )
+def _place_of(rows: pa.Table, part: str) -> dict[str, pa.ChunkedArray]:
+    return {"dimension": rows["dimension"][:1], "region": rows["region"][:1], part: rows["part"][:1]}
 
 
-def _in_id_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("id")
-    return rows["id"].to_numpy(), Ragged.from_arrow(rows["embedding"]).values.astype(np.float64).reshape(len(rows), -1)
+def _packed(place: dict, arrays: dict[str, np.ndarray]) -> pa.Table:
+    return pa.table(place | {name: [values.tobytes()] for name, values in arrays.items()})
 
 
-def _packed(rows: pa.Table, part: str, **arrays: np.ndarray) -> pa.Table:
-    packed = {name: [values.tobytes()] for name, values in arrays.items()}
-    return pa.table({"dimension": rows["dimension"][:1], part: rows["part"][:1], **packed})
+def _top_row(sample: pa.Table, shard_values: int) -> pa.Table:
+    """A tree without its leaves' points, with about a region for each run of shards, or each shard if there are few."""
+    points, shards = _matrix(sample.sort_by("id")["embedding"]), -(-sample["values"][0].as_py() // shard_values)
+    wanted = min(max(shards // _RUN_SHARDS, min(shards, _RUN_SHARDS)), len(points) // _SAMPLES_PER_REGION)
+    regions = 1 << max(wanted.bit_length() - 1, 0)
+    tree = VantageTree.build(np.arange(len(points)), points, -(-len(points) // regions))
+    kept = np.append(tree.vantages, 0)
+    top = VantageTree(kept, tree.points[kept], np.arange(len(tree.radii)), tree.radii)
+    return _packed({"dimension": sample["dimension"][:1], "region": np.int32([_TOP]), "shard": [0]}, vars(top))
 
 
 def _tree_row(rows: pa.Table, leaf_size: int) -> pa.Table:
-    tree = VantageTree.build(*_in_id_order(rows), leaf_size)
-    return _packed(rows, "shard", ids=tree.ids, points=_narrowed(tree.points), vantages=tree.vantages, radii=tree.radii)
+    rows = rows.sort_by("id")
+    tree = VantageTree.build(rows["id"].to_numpy(), _matrix(rows["embedding"]), leaf_size)
+    return _packed(_place_of(rows, "shard"), vars(tree) | {"points": _narrowed(tree.points)})
 
 
 def _block_row(rows: pa.Table) -> pa.Table:
-    ids, points = _in_id_order(rows)
-    return _packed(rows, "block", query_ids=ids, queries=_narrowed(points))
+    rows = rows.sort_by("id")
+    ids, reaches, points = rows["id"].to_numpy(), rows["reach"].to_numpy(), _narrowed(_matrix(rows["embedding"]))
+    return _packed(_place_of(rows, "block"), {"query_ids": ids, "queries": points, "reaches": reaches})
 
 
 def _narrowed(points: np.ndarray) -> np.ndarray:
@@ -218,8 +310,11 @@ def _visit(trees: pa.Table, block: pa.Table, k: int, factor: float) -> pa.Table:
     (asked,) = block.to_pylist()
     query_ids = np.frombuffer(asked["query_ids"], np.int64)
     queries = _widened(asked["queries"], len(query_ids), asked["dimension"])
-    groups = np.array_split(queries, min(len(queries), 1 + queries.size // _VALUES_AT_ONCE))
-    known = [None] * len(groups)
+    lots = np.array_split(np.arange(len(queries)), min(len(queries), 1 + queries.size // _VALUES_AT_ONCE))
+    # A query starts with itself just beyond its reach, which prunes like neighbours there and is dropped in the end.
+    beyond = np.nextafter(np.frombuffer(asked["reaches"]), np.inf)
+    starts = [np.tile(each[:, None], k + 1) for each in (query_ids, beyond)]
+    groups, known = [queries[lot] for lot in lots], [tuple(each[lot] for each in starts) for lot in lots]
     for row in np.argsort(trees["shard"]):
         tree = _stored_tree(*trees.slice(row, 1).to_pylist())
         known = [tree.search(group, k + 1, factor, so_far) for group, so_far in zip(groups, known)]

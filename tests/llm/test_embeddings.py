@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from beamledger.llm import queries
+from beamledger.llm import queries, vantage_trees
 from beamledger.llm.cap_filters import ProductCode, link_embeddings
 from beamledger.llm.vantage_trees import VantageTree, build_index, recall, search_index
 from tests.llm.brute_force import cosine_rows, nearest_rows
@@ -48,6 +48,23 @@ def test_factor_one_is_exact_over_many_shards_and_blocks_with_ties_and_copies(re
     assert_same_neighbours(search_index(index, table, factor=1, block_values=700), nearest_rows(vectors, vectors))
 
 
+def test_an_exact_search_of_clustered_vectors_skips_most_regions(spark, monkeypatch):
+    rng, visit, visits = np.random.default_rng(0), vantage_trees._visit_regions, []
+
+    def counted(index, visitors, *settings):
+        visits.append(visitors.count())
+        return visit(index, visitors, *settings)
+
+    monkeypatch.setattr(vantage_trees, "_visit_regions", counted)
+    clusters = rng.normal(size=(60, 1, 16)) + rng.normal(size=(60, 40, 16)) / 20
+    vectors = dict(enumerate(clusters.reshape(-1, 16).tolist()))
+    table = spark.createDataFrame(vectors.items(), "vec_id long, embedding array<double>")
+    index = build_index(table, shard_values=2_000)
+    found = search_index(index, table.where("vec_id % 24 = 0"), factor=1)
+    assert_same_neighbours(found, nearest_rows(vectors, range(0, 2_400, 24)))
+    assert index.where("region >= 0").select("region").distinct().count() == 16 and sum(visits) < 0.25 * 100 * 16
+
+
 def test_a_greater_factor_prunes_more_and_keeps_its_bound():
     rng = np.random.default_rng(0)
     tree, asked = VantageTree.build(np.arange(4_000), rng.normal(size=(4_000, 8)), 32), rng.normal(size=(100, 8))
@@ -65,7 +82,7 @@ def test_a_saved_index_of_single_precision_vectors_answers_a_large_block_exactly
     table = spark.createDataFrame(vectors.items(), "vec_id long, embedding array<float>")
     build_index(table, shard_values=100_000, leaf_size=4).write.parquet(f"{tmp_path}/index")
     index = spark.read.parquet(f"{tmp_path}/index")
-    assert index.selectExpr("sum(length(points))").first()[0] == 70 * 4_096 * 4
+    assert index.where("region >= 0").selectExpr("sum(length(points))").first()[0] == 70 * 4_096 * 4
     assert_same_neighbours(search_index(index, table, factor=1), nearest_rows(vectors, vectors))
 
 
@@ -129,6 +146,17 @@ def test_links_and_components_equal_brute_force(request, session):
     assert tuples(link_embeddings(table, within="label", code=generous)) == cosine_rows(rows)
 
 
+def test_the_production_code_finds_nearly_all_links_and_no_false_one(spark):
+    rng = np.random.default_rng(2)
+    singles = units(rng, 100, 64)
+    points = np.concatenate([singles, *(turned(rng, singles, cosine) for cosine in (0.9299, 0.931, 0.96))]).tolist()
+    rows = [(vec_id, point, vec_id % 2) for vec_id, point in enumerate(points)]
+    found = tuples(link_embeddings(spark.createDataFrame(rows, EMBEDDINGS), within="label"))
+    expected = cosine_rows(rows)
+    assert all(row[1] <= true[1] for row, true in zip(found, expected, strict=True))
+    assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected)
+
+
 def test_linking_odd_rows_through_the_query(spark, tmp_path):
     vectors = [*UNUSABLE, *UNUSABLE, [1.0, 0.0], [2.0, -0.0], [1.0, 0.1], [1.0, 0.0, 0.0], [-1.0, 0.0]]
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors)]
