@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beamledger.operators.lineage import materialize
 from beamledger.plans import blurbs, evidence
@@ -36,7 +37,8 @@ def find_evidence(
     limits: EvidenceLimits = EvidenceLimits(),
 ) -> DataFrame:
     """Each site's stored evidence, or else what a search and its leading pages bring. The store is only read."""
-    known = materialize(evidence.with_stored_evidence(sites, workspace.evidence.rows()))
+    keys = evidence.with_search_terms(sites).selectExpr("'evidence' AS cache_name", "site_key AS cache_key")
+    known = materialize(evidence.with_stored_evidence(sites, workspace.evidence.covering(keys)))
     links = materialize(search_sites(known.where("origin = 'fresh'"), services, limits))
     if read_pages:
         texts = read_linked_pages(links, services, limits)
@@ -74,7 +76,8 @@ def find_blurbs(
     web_evidence: bool = True,
 ) -> DataFrame:
     """Add the stored or newly written ``blurb`` to sites that have ``facts``. The store is only read."""
-    known = blurbs.with_stored_blurb(sites, workspace.blurbs.rows(), writer_name, web_evidence)
+    keys = sites.select(F.lit("blurb"), blurbs.blurb_key(writer_name, web_evidence)).toDF("cache_name", "cache_key")
+    known = blurbs.with_stored_blurb(sites, workspace.blurbs.covering(keys), writer_name, web_evidence)
     if writer is None:
         replies = empty_table(workspace.spark, TABLES["service_replies"])
     else:

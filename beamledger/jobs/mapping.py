@@ -160,9 +160,10 @@ def _geocode_crawls(workspace: Workspace, places: Measured, geocoder: Services)
     the cities out among the crawls as a first run would. The geocoder is not asked for them again.
     """
     cache, record = workspace.geocodes.rows(), workspace.asked_cities.rows()
-    first_crawl = places.frame.agg(F.min("crawl_no")).first()[0]
     claims = geocoding.with_name_key(record).groupBy("name_key").agg(F.min("crawl_no").alias("claimed_by"))
-    claimed = measure(claims.where(F.col("claimed_by") >= F.lit(first_crawl)).select("name_key"))
+    if workspace.crawls:
+        claims = claims.where(F.col("claimed_by") >= min(workspace.crawls))
+    claimed = measure(claims.select("name_key"))
     keyed = geocoding.with_name_key(cache)
     given, set_aside = (lookup_join(keyed, claimed, "name_key", how) for how in ("anti", "semi"))
 

@@ -24,15 +24,16 @@ _CITATION = rf"\[source: ([^\]{SPACE}]++)\]"
 _SENTENCE_END = rf"[.!?]{SPACE}"
 
 
-def with_stored_blurb(sites: DataFrame, store: DataFrame, writer: str, web_evidence: bool) -> DataFrame:
-    """Add ``blurb_key`` and the ``stored_blurb`` under it, null if there is none or it is empty.
-
-    The key names the writer and whether it had web evidence, so that changing either brings new descriptions.
-    """
+def blurb_key(writer: str, web_evidence: bool) -> Column:
+    """A site's key. It names the writer and whether it had web evidence, so that changing either brings new texts."""
     settings = F.lit(f"web={int(web_evidence)}|model={writer}")
-    key = F.concat_ws("|", *SITE, F.coalesce("top_city", F.lit("None")), settings)
+    return F.concat_ws("|", *SITE, F.coalesce("top_city", F.lit("None")), settings)
+
+
+def with_stored_blurb(sites: DataFrame, store: DataFrame, writer: str, web_evidence: bool) -> DataFrame:
+    """Add ``blurb_key`` and the ``stored_blurb`` under it, null if there is none or it is empty."""
     stored = store.where("cache_value != ''").selectExpr("cache_key AS blurb_key", "cache_value AS stored_blurb")
-    return sites.withColumn("blurb_key", key).join(stored, "blurb_key", "left")
+    return sites.withColumn("blurb_key", blurb_key(writer, web_evidence)).join(stored, "blurb_key", "left")
 
 
 def with_facts(sites: DataFrame, evidence: DataFrame | None = None) -> DataFrame:

@@ -41,6 +41,10 @@ class BucketedStore:
         stored = self.folder.read(self._buckets_of(keys.frame)).drop("bucket") if self.folder.latest() else self.initial
         return lookup_join(stored, keys, self.keys, "semi").select(*self.initial.columns)
 
+    def covering(self, wanted: DataFrame) -> DataFrame:
+        """Rows that include those with the keys of ``wanted``: a ``lookup``, unless the whole table is one bucket."""
+        return self.lookup(wanted) if self._count() > 1 else self.rows()
+
     def append(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Delete the keys in ``removed``, then insert or replace ``rows``; all of it or nothing.
 

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.text import BYTE_ORDER_MARK
 from beamledger.operators.joins import lookup_join
+from beamledger.operators.lineage import materialize
 from beamledger.session import range_bytes, task_rows, with_settings
 
 RANGE = ("path", "range")
 
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
+# A task that is given more blocks than this gathers them one after the other, from a sort that can spill.
+_BLOCKS_IN_MEMORY = 3
+
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files that are not empty, in Spark's ``binaryFile`` format."""
@@ -45,8 +49,12 @@ def large_pieces(spark: SparkSession, paths: Sequence[str], separator: str) -> D
 
     The splits are fixed, whatever executors come and go, so that every pass over the result sees the same numbers.
     """
-    fixed = {"spark.sql.files.maxPartitionBytes": range_bytes(spark), "spark.sql.files.minPartitionNum": 1}
-    pieces = with_settings(spark, fixed).read.text(list(paths), lineSep=separator, recursiveFileLookup=True)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": range_bytes(spark),
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _BLOCKS_IN_MEMORY,
+    }
+    pieces = with_settings(spark, settings).read.text(list(paths), lineSep=separator, recursiveFileLookup=True)
     numbered = pieces.where(is_large(spark)).select(
         _path(),
         F.col("_metadata.file_block_start").alias("start"),
@@ -68,21 +76,16 @@ def over_later(aggregate: Column) -> Column:
     return aggregate.over(backwards.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def in_order(text: Column | str, separator: str) -> Column:
-    """An aggregate that joins a text of every piece in the order of the file."""
-    placed = F.struct("range", "place", (F.col(text) if isinstance(text, str) else text).alias("text"))
-    return F.array_join(F.sort_array(F.collect_list(placed))["text"], separator)
-
-
 def gather_blocks(pieces: DataFrame, ranges: DataFrame, separator: str) -> DataFrame:
     """The ``text`` of every block, with its ``path`` and the struct ``block`` that describes it.
 
     ``ranges`` gives each range its own ``block``, and says that its pieces up to the place ``handed_to`` belong to
-    the ``earlier_block`` instead.
+    the ``earlier_block`` instead. The blocks are kept in a checkpoint, which unlike Parquet is read row by row.
     """
     owner = F.expr("if(place <= handed_to, earlier_block, block) AS block")
     owned = lookup_join(pieces, ranges, RANGE, spread_by=["place"])
-    return owned.groupBy("path", owner).agg(in_order("piece", separator).alias("text"))
+    in_order = F.sort_array(F.collect_list(F.struct("range.start", "place", "piece")))["piece"]
+    return materialize(owned.groupBy("path", owner).agg(F.array_join(in_order, separator).alias("text")))
 
 
 def _path() -> Column:

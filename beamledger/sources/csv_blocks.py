@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beamledger.functions.markup import csv_header, ends_in_quotes
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import computed_once, materialize
+from beamledger.operators.lineage import computed_once
 from beamledger.sources import byte_ranges
 from beamledger.sources.byte_ranges import RANGE, over_earlier, over_later
 from beamledger.sources.files import listed_files
@@ -52,8 +52,7 @@ def split_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The blocks of the large files at the paths, kept in the shared folder."""
     lines = byte_ranges.large_pieces(spark, paths, "\n")
     gathered = byte_ranges.gather_blocks(lines, _scanned(_summaries(lines)), "\n")
-    # A checkpoint is read row by row, where Parquet would load thousands of these wide rows at a time.
-    blocks = materialize(gathered.selectExpr("path", "text AS csv_text", "block.first_record"))
+    blocks = gathered.selectExpr("path", "text AS csv_text", "block.first_record")
     headers = blocks.where("first_record = 0").groupBy("path").agg(F.max(csv_header("csv_text")).alias("header_record"))
     return lookup_join(blocks, headers, "path", spread_by=["first_record"])
 
@@ -74,9 +73,12 @@ def _summaries(lines: DataFrame) -> DataFrame:
         rest = F.replace(F.substr(letters, F.length(finished) + 1), F.lit("e"))
         return F.struct(F.regexp_count(finished, F.lit(_RECORD)).alias("whole"), F.length(rest).alias("unfinished"))
 
+    # A line travels as one number: its place, followed by the seven bits of its letter.
+    in_order = F.transform(F.sort_array(F.collect_list("mark")), lambda mark: F.char(mark % 128))
     return (
-        lines.groupBy(*RANGE)
-        .agg(F.min("place").alias("first_place"), byte_ranges.in_order(letter, "").alias("letters"))
+        lines.withColumn("mark", F.col("place") * 128 + F.ascii(letter))
+        .groupBy(*RANGE)
+        .agg(F.min("place").alias("first_place"), F.array_join(in_order, "").alias("letters"))
         .withColumn("leading", F.length(F.regexp_extract("letters", f"^{_STAYS_OPEN}[cf]?", 0)))
         .withColumns(
             {

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beamledger.operators.lineage import collect_bounded, materialize
+from beamledger.session import range_bytes
 from beamledger.sources import byte_ranges, csv_blocks
-from beamledger.sources.files import exists, make_folder, qualified_uri
+from beamledger.sources.files import exists, make_folder, qualified_uri, size_of
 
 # A block of whole records of an export, as ``csv_blocks`` reads them.
 BLOCK_SCHEMA = "file_id bigint, file_name string, csv_text string, first_record bigint, header_record string"
@@ -47,7 +48,9 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks of every file in the folder, as in ``BLOCK_SCHEMA``."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of registry exports at {folder}.")
-    return _named(csv_blocks.read_csv_blocks(spark, [folder], with_empty=True))
+    # Spark would give a task some thirty files however small they are, and every task writes files of its own.
+    tasks = max(spark.sparkContext.defaultParallelism, size_of(spark, folder) // range_bytes(spark))
+    return _named(csv_blocks.read_csv_blocks(spark, [folder], with_empty=True).coalesce(tasks))
 
 
 def arrivals(files: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def arrivals(files: DataFrame) -> DataFrame:
 
 def arrived_exports(batch: DataFrame, taken: DataFrame, most_files: int) -> DataFrame:
     """The blocks of a batch of ``arrivals``. ``taken`` has the ``path`` of all its files, the empty ones too."""
-    batch = materialize(batch)
+    batch = materialize(batch.coalesce(batch.sparkSession.sparkContext.defaultParallelism))
     blocks = csv_blocks.whole_files(batch.where("text IS NOT NULL"))
     if large := collect_bounded(batch.where("text IS NULL").select("location"), most_files, "files in a batch"):
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.location) for file in large]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from beamledger.operators.ranking import first_rows
 from beamledger.sources.csv_files import read_declared_csv, write_csv
 from beamledger.sources.files import VersionedFolder, size_of
 
@@ -39,9 +37,9 @@ class AppendStore:
             rows.write.format("noop").mode("append").save()
             return
         number = max(versions, default=0) + 1 if number is None else number
-        stored = self._stored_form(rows, number)
+        stored = rows.select(*self.initial.columns)
         if not versions:
-            stored = stored.unionByName(self._stored_form(self.initial, number - 1))
+            stored = stored.unionByName(self.initial)
         self.folder.publish(lambda path: self._write(stored, path), number)
         if len(versions) + 1 >= _VERSIONS_BEFORE_COMPACTION:
             self._merge_recent()
@@ -52,7 +50,7 @@ class AppendStore:
         if kept is not None or len(versions) > 1:
             # Merging alone takes no new number, which a stream's next batch is going to use.
             number = max(versions, default=0) + (kept is not None)
-            stored = self._stored_form(self.rows() if kept is None else kept, number)
+            stored = self.rows() if kept is None else kept.select(*self.initial.columns)
             self.folder.publish(lambda path: self._write(stored, path), number, merged=True)
 
     def _merge_recent(self) -> None:
@@ -61,17 +59,14 @@ class AppendStore:
         numbers, sizes = list(versions), [size_of(self.folder.spark, path) for path in versions.values()]
         while len(sizes) > 2 and sizes[0] > 2 * sum(sizes[1:]):
             del numbers[0], sizes[0]
-        stored = self._stored_form(self._read([versions[number] for number in numbers]), numbers[-1])
+        stored = self._read([versions[number] for number in numbers])
         self.folder.publish(lambda path: self._write(stored, path), numbers[-1], merged=True, first=numbers[0])
 
-    def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.select(*self.initial.columns)
-
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return self.folder.spark.read.schema(self._stored_form(self.initial, 0).schema).parquet(*paths)
+        return self.folder.spark.read.schema(self.initial.schema).parquet(*paths)
 
 
 class CsvStore(AppendStore):
@@ -84,26 +79,13 @@ class CsvStore(AppendStore):
         return read_declared_csv(self.folder.spark, paths, self.initial.schema)
 
 
-class UpsertStore(AppendStore):
-    """A table with one row per key: an appended row replaces the stored row with its key.
+class FoldingStore(AppendStore):
+    """A table of aggregates: appended partial ones are combined with the stored ones by an associative ``fold``.
 
-    Rows are merged when they are read, which suits the sink of a stream. See ``BucketedStore`` for the opposite.
+    They are combined when they are read or merged, which suits the sink of a stream. See ``BucketedStore`` for a table
+    that is mostly read.
     """
 
-    def __init__(self, path: str, initial: DataFrame, keys: Sequence[str], sole_writer: bool = False) -> None:
-        super().__init__(path, initial, sole_writer)
-        self.keys = list(keys)
-
-    def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.select(*self.initial.columns, F.lit(number).cast("bigint").alias("_version"))
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        return first_rows(super()._read(paths), self.keys, [F.desc("_version")]).drop("_version")
-
-
-class FoldingStore(AppendStore):
-    """A table of aggregates: appended partial ones are combined with the stored ones by an associative ``fold``."""
-
     def __init__(
         self, path: str, initial: DataFrame, fold: Callable[[DataFrame], DataFrame], sole_writer: bool = False
     ) -> None:

@@ -11,12 +11,10 @@ from beamledger.jobs.cleaning import cleaner_of
 from beamledger.operators.lineage import measure, write_through
 from beamledger.plans import profiles
 from beamledger.session import concurrently
-from beamledger.sources.stores import FoldingStore
-from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
 from beamledger.streaming.repeats import not_stored
-from beamledger.streaming.sinks import append_store
+from beamledger.streaming.sinks import append_store, folding_store
 
 # A country has a counter of machines per energy, and one each of its distinct cities and facilities.
 _COUNTERS = "country string, dimension string, energy_num double, machines bigint"
@@ -32,8 +30,7 @@ def keep_country_totals(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """
     cleaner = replace(cleaner_of(workspace), decisions=write_through(workspace.decisions.rows()))
     names = append_store(workspace, "counted_names", "country string, dimension string, item string, batch_no bigint")
-    nothing = empty_table(workspace.spark, _COUNTERS)
-    counters = FoldingStore(workspace.store_path("country_counters"), nothing, _summed, sole_writer=True)
+    counters = folding_store(workspace, "country_counters", _COUNTERS, _summed)
     output = workspace.output("country_totals", sole_writer=True)
 
     def update(arrived: DataFrame, batch_no: int) -> None:

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from beamledger.operators.ranking import first_rows
 from beamledger.plans.replies import latest_replies
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
-from beamledger.streaming.sinks import upsert_aggregate
+from beamledger.streaming.sinks import folding_store
+
+_ANSWERS = "service string, request string, reply_id bigint, body string, replied_at timestamp"
 
 
 def keep_latest_answers(workspace: Workspace, inbox: Inbox) -> DataFrame:
     """Upsert the newest usable reply per request. Neither a late older reply nor a failure replaces it."""
-    answers = latest_replies(inbox.rows(workspace.spark, "service_replies")).drop("calls", "failed_calls")
-    return upsert_aggregate(workspace, inbox, "latest_answers", answers, ["service", "request"])
+    store = folding_store(workspace, "latest_answers", _ANSWERS, _newest)
+    replies = inbox.rows(workspace.spark, "service_replies")
+    inbox.run(workspace, "latest_answers", replies, lambda batch, number: store.append(latest_replies(batch), number))
+    return store.rows()
+
+
+def _newest(answers: DataFrame) -> DataFrame:
+    return first_rows(answers, ["service", "request"], [F.desc("replied_at"), F.desc("reply_id")])

@@ -17,12 +17,10 @@ from beamledger.operators.lineage import write_through
 from beamledger.plans.cleaning import CLEAN_SCHEMA
 from beamledger.plans.scrape import align, sightings
 from beamledger.schemas import FIELDS
-from beamledger.sources.stores import FoldingStore
-from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 from beamledger.streaming.inbox import Inbox
 from beamledger.streaming.repeats import keep_first_arrivals
-from beamledger.streaming.sinks import schema_of
+from beamledger.streaming.sinks import folding_store, schema_of
 
 _ROW_ID = "crawl_no int, page_id bigint, row_no int"
 _MICROSECONDS_PER_HOUR = 3_600_000_000
@@ -112,8 +110,7 @@ def _keep_folded(
 ) -> DataFrame:
     """Fold what every distinct scraped row contributes, its ``parts``, into the store ``name``, and return that."""
     stream = rows.select("crawl_no", "page_id", "row_no", *(column.alias(part) for part, column in parts.items()))
-    nothing = fold(empty_table(workspace.spark, schema_of(stream)))
-    store = FoldingStore(workspace.store_path(name), nothing, fold, sole_writer=True)
+    store = folding_store(workspace, name, schema_of(stream), fold)
 
     def add(new: DataFrame, batch_no: int) -> DataFrame:
         store.append(fold(new), batch_no)

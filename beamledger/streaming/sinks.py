@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from beamledger.sources.stores import AppendStore, UpsertStore
+from beamledger.sources.stores import AppendStore, FoldingStore
 from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
-from beamledger.streaming.inbox import Inbox
 
 
 def append_store(workspace: Workspace, name: str, schema: str) -> AppendStore:
@@ -17,20 +16,11 @@ def append_store(workspace: Workspace, name: str, schema: str) -> AppendStore:
     return AppendStore(workspace.store_path(name), empty_table(workspace.spark, schema), sole_writer=True)
 
 
-def upsert_store(workspace: Workspace, name: str, schema: str, keys: Sequence[str]) -> UpsertStore:
-    """A keyed store that is empty at first."""
-    return UpsertStore(workspace.store_path(name), empty_table(workspace.spark, schema), keys, sole_writer=True)
+def folding_store(workspace: Workspace, name: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> FoldingStore:
+    """A store, empty at first, of what ``fold`` makes of rows with this schema."""
+    return FoldingStore(workspace.store_path(name), fold(empty_table(workspace.spark, schema)), fold, sole_writer=True)
 
 
 def schema_of(frame: DataFrame) -> str:
     """A frame's columns and types in the form that stores are declared with."""
     return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
-
-
-def upsert_aggregate(
-    workspace: Workspace, inbox: Inbox, name: str, stream: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Run a streaming aggregate, upsert the rows that each batch changes, and return the stored table."""
-    store = upsert_store(workspace, name, schema_of(stream), keys)
-    inbox.run(workspace, name, stream, store.append)
-    return store.rows()

@@ -21,7 +21,7 @@ from beamledger.sources.csv_files import (
     write_registry_csv,
 )
 from beamledger.sources.export_files import read_exports
-from beamledger.sources.stores import AppendStore, CsvStore, UpsertStore
+from beamledger.sources.stores import AppendStore, CsvStore, FoldingStore
 from beamledger.sources.tables import Tables
 from tests.comparison import rows_of
 from tests.odd_tables import BOM
@@ -31,6 +31,10 @@ def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value int")
 
 
+def greatest(rows):
+    return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+
 def content(store):
     return sorted(map(tuple, store.rows().collect()))
 
@@ -139,7 +143,7 @@ def test_a_store_ignores_replays_and_survives_a_failed_write(spark, tmp_path, ki
 
 
 def test_upserts_replace_rows_and_compaction_changes_nothing(spark, tmp_path):
-    store = UpsertStore(f"{tmp_path}/store", pairs(spark, ("a", 1), ("b", 1)), ["key"])
+    store = FoldingStore(f"{tmp_path}/store", pairs(spark, ("a", 1), ("b", 1)), greatest)
     store.append(pairs(spark, ("b", 2)))
     earlier = store.rows()
     store.append(pairs(spark, ("b", 3), ("c", 3)))
@@ -152,7 +156,7 @@ def test_upserts_replace_rows_and_compaction_changes_nothing(spark, tmp_path):
 
 def test_a_keyed_store_compacts_itself_without_taking_a_batch_number(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("beamledger.sources.stores._VERSIONS_BEFORE_COMPACTION", 3)
-    store = UpsertStore(f"{tmp_path}/store", pairs(spark), ["key"])
+    store = FoldingStore(f"{tmp_path}/store", pairs(spark), greatest)
     for batch_no in range(4):
         store.append(pairs(spark, ("latest", batch_no), (str(batch_no), batch_no)), batch_no)
     assert list(store.folder.versions()) == [2, 3]
