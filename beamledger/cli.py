@@ -53,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if exists(workspace.spark, workspace.folder):
         for name in sorted(names_in(workspace.spark, workspace.folder)):
-            print(f"{name}: {workspace.output(name).latest() or workspace.output(name).path}")
+            output = workspace.output(name)
+            by_crawl = "crawl_no" in output.manifest().partition_by
+            for folder in output.folders().values() if by_crawl else [output.latest() or output.path]:
+                print(f"{name}: {folder}")
 
 
 def _services(workspace: Workspace, args: argparse.Namespace) -> Services:

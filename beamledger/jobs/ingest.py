@@ -84,7 +84,7 @@ def load_exports(workspace: Workspace, folder: str, other_columns: bool = False)
 
 
 def _crawl_digests(scraped: DataFrame) -> dict[int, str]:
-    return dict(collect_bounded(scraped.groupBy("crawl_no").agg(scrape.rows_digest()), MOST_CRAWLS, "crawls"))
+    return dict(collect_bounded(scraped.groupBy("crawl_no").agg(scrape.rows_digest("cells")), MOST_CRAWLS, "crawls"))
 
 
 def _save_crawls(workspace: Workspace, entries: Measured, digests: Mapping[int, str]) -> None:

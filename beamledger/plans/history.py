@@ -93,7 +93,7 @@ def load_day() -> Column:
 
 
 def deliveries(scraped: DataFrame) -> DataFrame:
-    """The ``digest`` of the rows that each ``load_day`` brought of each ``crawl_no``."""
+    """The ``digest`` of the rows that each ``load_day`` brought of each ``crawl_no``. No cell is read."""
     return scraped.groupBy("load_day", "crawl_no").agg(rows_digest())
 
 

@@ -69,9 +69,9 @@ def raw_registries(scraped: DataFrame) -> DataFrame:
     return crawl_entries(align(scraped)).select("crawl_no", "fingerprint", "page_id", "row_no", *FIELDS)
 
 
-def rows_digest() -> Column:
-    """An aggregate that changes when any scraped row comes, goes or changes, whatever the order of the rows."""
-    total = F.sum(F.xxhash64("page_id", "row_no", "cells").cast("decimal(20)"))
+def rows_digest(*content: str) -> Column:
+    """An aggregate that changes when a scraped row comes, goes or changes its ``content``, whatever their order."""
+    total = F.sum(F.xxhash64("page_id", "row_no", *content).cast("decimal(20)"))
     return F.concat_ws(":", F.count("*"), total).alias("digest")
 
 

@@ -44,13 +44,12 @@ def keep_first_arrivals(
     def take(batch: DataFrame, batch_no: int) -> None:
         observation = Observation()
         candidates = measure(batch.observe(observation, F.max("period").alias("period")))
-        period = observation.get["period"]
-        periods.add(period)
-        new = candidates.frame
-        if resumed or len(periods) > 1:
+        period, new = observation.get["period"], candidates.frame
+        if candidates.rows and (resumed or periods - {period, None}):
             crawls = [row.crawl_no for row in collect_bounded(new.select("crawl_no").distinct(), MOST_CRAWLS, "crawls")]
             earlier = store.rows().where(F.col("crawl_no").isin(crawls) & (F.col("period") != period))
             new = not_stored(candidates, earlier, ["crawl_no", *keys])
+        periods.add(period)
         store.append(handle(new, batch_no), batch_no)
 
     inbox.run(workspace, name, first_in_period(stream, inbox.memory_seconds), take)
