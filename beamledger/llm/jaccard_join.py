@@ -36,11 +36,14 @@ _BUCKET_SHINGLES = 1_000_000
 _DIVERTED = -1
 
 
-def jaccard_join(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+def jaccard_join(
+    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = True
+) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Takes an integer ``doc_id`` and ``text``, and ignores other columns. Returns per document ``doc_id``,
-    ``n_shingles``, ``component_id`` (the least id that links lead to, its own included) and ``n_links``.
+    ``n_shingles``, ``component_id`` (the least id that links lead to, its own included) and ``n_links``. Without
+    ``count_links`` the last is left out, and texts that are known to be connected need not be compared.
 
     Words are the runs between ASCII white space, with A to Z lower-cased, of the whole text. A text with fewer
     than ``shingle_words`` words is one shingle. A null or wordless text has none and is linked with nothing. A
@@ -60,9 +63,10 @@ def jaccard_join(documents: DataFrame, threshold: float = 0.75, shingle_words: i
     buckets = 1 + (sets.agg(F.sum("size")).first()[0] or 0) // _BUCKET_SHINGLES
     cells = _cells(_shared_blocks(distinct_texts, jaccard, buckets), distinct_sets)
     candidates = staged(lookup_join(texts, staged(cells), "id", "inner").withColumn("scope", F.lit(0)))
-    linked = link_items(items.drop("digest", "sketches"), candidates, partial(ShingleSets, jaccard=jaccard))
-    return linked.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links").union(
-        sets.where("size = 0").selectExpr("id", "size", "id", "0")
+    compare = partial(ShingleSets, jaccard=jaccard)
+    linked = link_items(items.drop("digest", "sketches"), candidates, compare, count_links)
+    return linked.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", *["n_links"] * count_links).union(
+        sets.where("size = 0").selectExpr("id", "size", "id", *["0"] * count_links)
     )
 
 
@@ -72,7 +76,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
     Rows without an id go, and of rows that share one, the least stays.
     """
     identified = one_row_per_id(documents, "doc_id")
-    copies = jaccard_join(identified, threshold, shingle_words).where("doc_id != component_id")
+    copies = jaccard_join(identified, threshold, shingle_words, count_links=False).where("doc_id != component_id")
     dropped = copies.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType))
     return lookup_join(identified, staged(dropped), "doc_id", "anti").select(*map(quoted, documents.columns))
 

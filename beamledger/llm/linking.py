@@ -8,6 +8,8 @@ A similarity join puts its items into cells such that similar items share one. A
 - What is left of a cell is cut into bounded slices, and each task compares two slices, a *tile*. It returns one
   row per linked item: how many links it found, and one item that it is connected with.
 - Two items that share several cells are compared only in the first.
+- If only components are wanted, each slice of a crowded cell first meets the next. What that connects is not compared
+  again, so a large group of loose near copies costs linear work too, provided that its links are dense.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ from beamledger.session import task_rows
 _SLICE_ITEMS = 1_024
 _SLICE_VALUES = 262_144
 
+# Up to so many slices, pairing all of them takes no more copies of an item than connecting them first.
+_FEW_SLICES = 3
+
 _LINKS = pa.schema({"id": pa.int64(), "links": pa.int64(), "root": pa.int64()})
 
 
@@ -55,22 +60,24 @@ def with_representatives(items: DataFrame, content: Sequence[str]) -> DataFrame:
     )
 
 
-def link_items(items: DataFrame, candidates: Measured, compare: Callable[[pa.Array], Comparer]) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to ``items``, a result of ``with_representatives``.
+def link_items(
+    items: DataFrame, candidates: Measured, compare: Callable[[pa.Array], Comparer], count_links: bool = True
+) -> DataFrame:
+    """Add ``component_id`` to ``items``, a result of ``with_representatives``, and ``n_links`` if they are counted.
 
     ``candidates`` are the representatives that may have links, with the columns ``id``, ``copies``, ``content`` (what
     ``compare`` takes), its ``size`` in values, ``cells`` (distinct numbers), ``scope`` (items meet only within
     one) and ``centre`` (the id of an item that is likely to be similar).
     """
     cliques = staged(_cliques(candidates, compare)).frame
-    tiles = _tiles(cliques).join(candidates.frame.select("id", "content"), "id")
-    found = staged(
-        tiles.groupBy("scope", "cell", "low", "high").applyInArrow(
-            lambda tile: _settle(tile, compare), "id long, links long, root long"
-        )
-    ).frame
-    edges = found.select("id", "root").union(cliques.select("id", "clique")).toDF("node", "other")
-    components = connected_components(staged(edges.where("node != other")))
+    layouts = _layouts(cliques)
+    crowded = layouts.view(lambda frame: frame.where(F.col("mixed_slices") > _FEW_SLICES))
+    if not (count_links or crowded.frame.isEmpty()):
+        _, connected = _compare_tiles(_tiles(cliques, crowded, neighbours_only=True), cliques, candidates, compare)
+        joined = cliques.join(connected.withColumnRenamed("node", "id"), "id", "left")
+        cliques = staged(joined.withColumn("clique", F.coalesce("component", "clique")).drop("component")).frame
+        layouts = _layouts(cliques)
+    found, components = _compare_tiles(_tiles(cliques, layouts), cliques, candidates, compare)
     clique_sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("members"))
     in_cliques = lookup_join(cliques, staged(clique_sizes), "clique", spread_by=["id"])
     outcomes = (
@@ -83,7 +90,7 @@ def link_items(items: DataFrame, candidates: Measured, compare: Callable[[pa.Arr
     )
     return lookup_join(items, staged(outcomes), "representative", spread_by=["id"]).select(
         *items.columns,
-        F.expr("copies - 1 + coalesce(links, 0) AS n_links"),
+        *([F.expr("copies - 1 + coalesce(links, 0) AS n_links")] if count_links else []),
         F.expr("coalesce(component, representative) AS component_id"),
     )
 
@@ -110,13 +117,20 @@ def _cliques(candidates: Measured, compare: Callable[[pa.Array], Comparer]) -> D
     )
 
 
-def _tiles(cliques: DataFrame) -> DataFrame:
-    """A row for every tile that an item is in. A tile pairs the slices ``low`` and ``high`` of a cell.
+def _compare_tiles(
+    tiles: DataFrame, cliques: DataFrame, candidates: Measured, compare: Callable[[pa.Array], Comparer]
+) -> tuple[DataFrame, DataFrame]:
+    """The links that the tiles find per item, and the components of these links and the cliques."""
+    filled = tiles.join(candidates.frame.select("id", "content"), "id").groupBy("scope", "cell", "low", "high")
+    found = staged(filled.applyInArrow(lambda tile: _settle(tile, compare), "id long, links long, root long")).frame
+    edges = found.select("id", "root").union(cliques.select("id", "clique")).toDF("node", "other")
+    return found, connected_components(staged(edges.where("node != other")))
 
-    If a cell's largest clique fills a slice, it gets slices of its own, which are not paired with each other.
-    """
+
+def _members(cliques: DataFrame) -> DataFrame:
+    """A row for every cell that an item is in."""
     slice_items = min(_SLICE_ITEMS, task_rows(cliques.sparkSession))
-    members = cliques.select("*", F.explode("cells").alias("cell")).selectExpr(
+    return cliques.select("*", F.explode("cells").alias("cell")).selectExpr(
         "id",
         "copies",
         "clique",
@@ -125,8 +139,13 @@ def _tiles(cliques: DataFrame) -> DataFrame:
         "filter(cells, other -> other < cell) AS earlier_cells",
         f"least(greatest(size, {_SLICE_VALUES // slice_items}), {_SLICE_VALUES}) AS load",
     )
-    layouts = (
-        members.groupBy("scope", "cell", "clique")
+
+
+def _layouts(cliques: DataFrame) -> Measured:
+    """The slices of every cell with more than one clique. If its largest fills a slice, that gets slices of its own."""
+    return staged(
+        _members(cliques)
+        .groupBy("scope", "cell", "clique")
         .agg(F.sum("load").alias("load"))
         .groupBy("scope", "cell")
         .agg(F.max(F.struct("load", "clique")).alias("largest"), F.sum("load").alias("total"))
@@ -140,12 +159,19 @@ def _tiles(cliques: DataFrame) -> DataFrame:
             f"ceil((total - apart) / {_SLICE_VALUES}) AS mixed_slices",
         )
     )
+
+
+def _tiles(cliques: DataFrame, layouts: Measured, neighbours_only: bool = False) -> DataFrame:
+    """A row for every tile that an item is in. A tile pairs the slices ``low`` and ``high``, unless of one clique."""
     place = "if(clique = large_clique, mixed_slices + pmod(lot, clique_slices), pmod(lot, mixed_slices))"
-    partners = "sequence(0L, mixed_slices - 1 + if(clique = large_clique, 0, clique_slices))"
+    last = "mixed_slices - 1 + if(clique = large_clique, 0, clique_slices)"
+    neighbours = f"filter(array(place - 1, place + 1), other -> other >= 0 AND other <= {last})"
+    partners = neighbours if neighbours_only else f"sequence(0L, {last})"
     return (
-        lookup_join(members, staged(layouts), ["scope", "cell"], "inner", spread_by=["id"])
+        lookup_join(_members(cliques), layouts, ["scope", "cell"], "inner", spread_by=["id"])
         .withColumn("lot", F.xxhash64("id"))
-        .selectExpr("*", f"{place} AS place", f"explode({partners}) AS partner")
+        .withColumn("place", F.expr(place))
+        .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr(
             "scope",
             "cell",

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from beamledger.llm import queries, sql
+from beamledger.llm import linking, queries, sql
 from beamledger.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from beamledger.llm.parity_sketches import Jaccard, ShingleSets
 from tests.llm.brute_force import jaccard_rows, shingles_of
@@ -43,6 +43,23 @@ def test_links_and_components_equal_brute_force(request, documents, session):
     assert tuples(found) == jaccard_rows(texts)
 
 
+def test_components_alone_take_few_copies_of_a_large_loose_group(documents, monkeypatch):
+    rng, compare_tiles, copies = random.Random(0), linking._compare_tiles, []
+
+    def counted(tiles, *rest):
+        copies.append(tiles.where("id >= 10000").count())
+        return compare_tiles(tiles, *rest)
+
+    monkeypatch.setattr(linking, "_compare_tiles", counted)
+    monkeypatch.setattr(linking, "_SLICE_ITEMS", 50)
+    hub = prose(rng, 140).split()
+    changes = ({n % 45 + 4: f"x{n}", n % 43 + 53: f"y{n}"} for n in range(1_000))
+    loose = (" ".join(own.get(place, word) for place, word in enumerate(hub)) for own in changes)
+    texts = corpus(0) | dict(enumerate(loose, 10_000))
+    assert tuples(jaccard_join(documents(texts.items()), count_links=False)) == [row[:3] for row in jaccard_rows(texts)]
+    assert len(copies) == 2 and sum(copies) < 5 * 1_000
+
+
 @pytest.mark.parametrize(("threshold", "width"), [(0.3, 1), (1.0, 2)])
 def test_other_thresholds_and_shingle_widths(documents, threshold, width):
     rng = random.Random(0)
