@@ -33,6 +33,15 @@ def test_only_outdated_crawls_are_computed_and_the_result_is_that_of_a_first_run
     assert recomputed(*first, (3, "A"), (3, "B"), (3, "Unknown"), (2, "B")) == [2, 3]
 
 
+def test_a_first_run_writes_every_output_once_however_many_crawls_there_are(spark, tmp_path):
+    rows = [(crawl, 1, crawl, START, START, ["Arland", f"C{crawl // 2}", *"FVM1"]) for crawl in range(40)]
+    tables = dict.fromkeys(COLUMNS, []) | {"scraped_rows": rows}
+    workspace = Workspace(spark, write_tables(tmp_path, tables), tmp_path / "work")
+    report = run_report(workspace, ReportOptions(start="scrape", maps=True, web_evidence=True, document=True))
+    assert sorted(report.overview.select("crawl_no", "asked_cities").collect()) == [(n, 1 - n % 2) for n in range(40)]
+    assert report.pages.count() == 2 * 40 and not any(tmp_path.glob("work/**/v000002_*"))
+
+
 def test_what_makes_a_crawl_outdated(spark, tmp_path):
     workspace, crawls = Workspace(spark, tmp_path, tmp_path / "work"), {1: "a", 2: "b"}
     name = spark.createDataFrame([("Maker",)], "canon string")
