@@ -22,12 +22,13 @@ _HTML_PASSES = (
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A quote opens a quoted text only at the start of a field. A record is sound if it closes all that it opens.
-_IN_QUOTES = r'"(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# A quote opens a quoted text only at the start of a field. A record is sound if it closes all that it opens, and most
+# have none. Java runs an atomic group around a greedy loop much faster than a possessive loop.
+_IN_QUOTES = r'"(?:(?>[^"]+)|"")*+'
+_UNQUOTED = r"(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+"
 _CSV_FIELD = rf'(?:{_IN_QUOTES}")?+{_UNQUOTED}'
 _SOUND_FIELD = rf'(?:{_IN_QUOTES}"|(?!")){_UNQUOTED}'
-_SOUND_RECORD = rf"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+(?=\r?\n)"
+_SOUND_RECORD = rf'(?:(?>[^"\r\n]+)|{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+)(?=\r?\n)'
 _LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 
 
@@ -103,7 +104,8 @@ def csv_names(record: Column | str) -> Column:
 
 def csv_fields(record: Column | str) -> Column:
     """The fields of a CSV record as they are written, so still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    return F.when(F.contains(record, F.lit('"')), with_quotes).otherwise(F.split(record, ","))
 
 
 def csv_value(field: Column) -> Column:

@@ -59,7 +59,7 @@ def large_pieces(spark: SparkSession, paths: Sequence[str], separator: str) -> D
         _path(),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place"),
-        F.make_valid_utf8("value").alias("piece"),
+        F.col("value").alias("piece"),
     )
     # A compressed file is one split however long it is, so ranges are also bounded by their number of pieces.
     return numbered.selectExpr("path", f"struct(start, place DIV {task_rows(spark)}) AS range", "place", "piece")
@@ -85,7 +85,8 @@ def gather_blocks(pieces: DataFrame, ranges: DataFrame, separator: str) -> DataF
     owner = F.expr("if(place <= handed_to, earlier_block, block) AS block")
     owned = lookup_join(pieces, ranges, RANGE, spread_by=["place"])
     in_order = F.sort_array(F.collect_list(F.struct("range.start", "place", "piece")))["piece"]
-    return materialize(owned.groupBy("path", owner).agg(F.array_join(in_order, separator).alias("text")))
+    text = F.make_valid_utf8(F.array_join(in_order, separator))
+    return materialize(owned.groupBy("path", owner).agg(text.alias("text")))
 
 
 def _path() -> Column:
