@@ -9,7 +9,8 @@ import re
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
+from operator import add
 
 SEGMENT_BYTES = 8 * 1024 * 1024
 
@@ -24,17 +25,15 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _VALUE = r"""=\s*+(?:"[^"]*+"?|'[^']*+'?)?+"""
 _TAG_END = rf"(?:[^>=]++|{_VALUE})*+>?"
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*+>|\Z)"
-    rf"|(/?)([a-z][a-z0-9]*+){_TAG_END}|[/!?][^>]*+>?)",
+    r"(<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\2\s*+>|\Z)"
+    rf"|(/?[a-z][a-z0-9]*+){_TAG_END}|[/!?][^>]*+>?))",
     re.IGNORECASE | re.DOTALL,
 )
 _HREF = re.compile(
     rf"""<a(?:(?!\shref\s*+=)(?:{_VALUE}|[^>]))*+\shref\s*+=\s*+(?:"([^"]*+)|'([^']*+)|([^\s>]++))""", re.IGNORECASE
 )
-_BREAKING_TAGS = frozenset(
-    "article blockquote br dd div dt footer h1 h2 h3 h4 h5 h6 header hr li nav p pre section td th title tr".split()
-)
-_PLAIN = re.compile("[^<]*")
+_BLOCK_TAGS = "article blockquote br dd div dt footer h1 h2 h3 h4 h5 h6 header hr li nav p pre section td th title tr"
+_BREAKS = {slash + name: "\n" for name in _BLOCK_TAGS.split() for slash in ("", "/")}
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
@@ -80,32 +79,25 @@ class Response:
     def _without_markup(self, parts: Iterator[tuple[str, bool]]) -> Iterator[tuple[str, bool]]:
         """Markup or an entity that a segment's end may have cut is held back for the next."""
         held = ""
-
-        def replacement(markup: re.Match) -> str:
-            nonlocal held
-            if markup.end() == len(markup.string) and not last:
-                held = markup[0]
+        for part, last in parts:
+            pieces, held = _MARKUP.split(held + part), ""
+            if not last and len(pieces) > 1 and not pieces[-1]:
+                *pieces, held, hidden, _, _ = pieces
                 # Of a comment or script only the opening and a possible start of its end matter.
-                if len(held) > 2 * _OPENING_BYTES and (markup[1] or held.startswith("<!--")):
+                if len(held) > 2 * _OPENING_BYTES and (hidden or held.startswith("<!--")):
                     held = f"{held[:_OPENING_BYTES]}_{held[-_OPENING_BYTES:]}"
-                return ""
-            name = (markup[3] or "").lower()
-            if name == "a" and (link := _HREF.match(markup[0])):
-                self.links.append(_unescaped(link[link.lastindex]))
-            elif name == "title" and not markup[2] and self.title is None:
-                self.title = " ".join(_unescaped(_PLAIN.match(markup.string, markup.end())[0]).split())
-            return "\n" if name in _BREAKING_TAGS else ""
-
-        for part, last in parts:
-            page, held = held + part, ""
-            text = _MARKUP.sub(replacement, page)
-            if not (last or held) and (cut := re.search(r"(?:<|&#?\w*)\Z", text[-40:])):
-                text, held = text[: -len(cut[0])], cut[0]
-            yield _unescaped(text), last
+            elif not last and (cut := re.search(r"(?:<|&#?\w*)\Z", pieces[-1][-40:])):
+                pieces[-1], held = pieces[-1].removesuffix(cut[0]), cut[0]
+            texts, names = pieces[::4], [name and name.lower() for name in pieces[3::4]]
+            anchors = (_HREF.match(tag) for tag, name in zip(pieces[1::4], names) if name == "a")
+            self.links += [_unescaped(link[link.lastindex]) for link in anchors if link]
+            if self.title is None and "title" in names:
+                self.title = " ".join(_unescaped(texts[names.index("title") + 1]).split())
+            yield _unescaped("".join(map(add, texts, map(_BREAKS.get, [*names, None], repeat(""))))), last
 
 
 def _unescaped(text: str) -> str:
-    return html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+    return html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _unchunked(body: Iterator[bytes]) -> Iterator[bytes]:
@@ -172,7 +164,7 @@ def _tidied(parts: Iterator[tuple[str, bool]]) -> Iterator[str]:
     gap, begun = "", False
     for part, _ in parts:
         text = gap + part
-        tidy = "\n".join(" ".join(words) for line in text.split("\n") if (words := line.split()))
+        tidy = "\n".join(filter(None, map(" ".join, map(str.split, filter(None, text.split("\n"))))))
         before, gap = (
             space and ("\n" if "\n" in space else " ")
             for space in (text[: len(text) - len(text.lstrip())], text[len(text.rstrip()) :])

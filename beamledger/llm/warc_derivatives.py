@@ -18,9 +18,15 @@ from beamledger.llm.warc import header, labelled_sha1, parse_headers, read_warc,
 from beamledger.operators.lineage import computed_once
 
 # One segment of a response's text. The last one, which may lack a text, also has the ``page``'s description.
-_SEGMENTS = """headers string, block_sha1 string, segment long, text string, page struct<head: string, damage: string,
-    body_bytes: long, body_sha1: string, text_bytes: long, title: string, links: array<string>>"""
-_HEADERS = "array<struct<name: string, value: string>>"
+_SEGMENTS = """headers string, refers_to string, target_uri string, date string, declared_digest string,
+    block_sha1 string, segment long, text string, page struct<head: string, damage: string, body_bytes: long,
+    body_sha1: string, text_bytes: long, title: string, links: array<string>>"""
+_SOURCE_HEADERS = {
+    "refers_to": "WARC-Record-ID",
+    "target_uri": "WARC-Target-URI",
+    "date": "WARC-Date",
+    "declared_digest": "WARC-Payload-Digest",
+}
 _BATCH_BYTES = 2 * 1024 * 1024
 
 
@@ -44,22 +50,13 @@ def derive_records(records: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Da
     continues = F.col("continues") if ("continues", "boolean") in records.dtypes else F.lit(False)
     source = F.struct("headers", F.coalesce("block", F.lit(b"")).alias("block"), "damage", continues.alias("continues"))
     layout = StructType.fromDDL(_SEGMENTS)
-    # The headers only pass through Python, which is much cheaper as one text.
     segments = (
         records.select(computed_once(source).alias("source"))
         .select("source.*")
         .where(F.lower(header("WARC-Type")) == "response")
-        .withColumn("headers", F.to_json("headers"))
+        .withColumns({"headers": F.to_json("headers")} | {name: header(key) for name, key in _SOURCE_HEADERS.items()})
         .mapInArrow(partial(_segment_batches, segment_bytes=segment_bytes, schema=to_arrow_schema(layout)), layout)
-        .withColumn("headers", computed_once(F.from_json("headers", _HEADERS)))
-        .withColumns(
-            {
-                "refers_to": header("WARC-Record-ID"),
-                "target_uri": header("WARC-Target-URI"),
-                "date": header("WARC-Date"),
-                "source_digest": F.coalesce(header("WARC-Payload-Digest"), labelled_sha1(F.col("page.body_sha1"))),
-            }
-        )
+        .withColumn("source_digest", F.coalesce("declared_digest", labelled_sha1(F.col("page.body_sha1"))))
         .withColumn("conversion_id", F.when(F.col("text").isNotNull(), _derived_id(F.lit("conversion"))))
     )
     is_first, is_last = F.col("segment") == 1, F.col("page").isNotNull()
@@ -121,7 +118,9 @@ def _segments(rows: Iterator[dict], segment_bytes: int) -> Iterator[dict]:
             yield row["block"]
 
     for row in rows:
-        source = {"headers": row["headers"], "block_sha1": hashlib.sha1(row["block"]).hexdigest()}
+        source = {name: row[name] for name in ("headers", *_SOURCE_HEADERS)}
+        if row["refers_to"] is None:
+            source["block_sha1"] = hashlib.sha1(row["block"]).hexdigest()
         response, number, text, text_bytes = Response(block(), segment_bytes), 1, None, 0
         for number, following in enumerate(response.texts(), 1):
             if text is not None:
@@ -153,10 +152,10 @@ def _envelope() -> Column:
         F.col("source_digest").alias("Entity-Digest"),
         F.struct(F.col("page.title").alias("Title"), F.col("page.links").alias("Links")).alias("HTML-Metadata"),
     )
-    envelope = F.struct(
-        F.col("headers").alias("WARC-Header-Metadata"),
+    described = F.struct(
         F.col("page.damage").alias("Damage"),
         F.col("conversion_id").alias("Conversion-Record-ID"),
         response.alias("HTTP-Response-Metadata"),
     )
-    return F.to_json(F.struct(envelope.alias("Envelope")), {"ignoreNullFields": "true"})
+    members = F.substr(F.to_json(described, {"ignoreNullFields": "true"}), F.lit(2))
+    return F.concat(F.lit('{"Envelope":{"WARC-Header-Metadata":'), "headers", F.lit(","), members, F.lit("}"))
