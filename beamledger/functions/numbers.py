@@ -27,3 +27,8 @@ def _without_exponent(scientific: Column) -> Column:
     padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), "0")
     below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
     return F.when(point > 0, F.overlay(padded, F.lit("."), point + 1, 0)).otherwise(below_one)
+
+
+def order_free_digest(row_hash: Column) -> Column:
+    """An aggregate of 64-bit hashes that changes when a row comes, goes or changes, whatever their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28)")))

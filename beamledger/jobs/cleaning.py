@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from beamledger.functions.text import quoted_name
 from beamledger.jobs.ingest import load_exports
 from beamledger.operators.lineage import materialize, measure
 from beamledger.plans import ballots, decisions
-from beamledger.plans.canon import MATCH_SCORE
-from beamledger.plans.cleaning import CLEAN_COLUMNS, Cleaner, VendorColumns, normalize, with_grown_vendors
+from beamledger.plans.canon import MATCH_SCORE, Canon
+from beamledger.plans.cleaning import CLEAN_COLUMNS, Cleaned, Cleaner, VendorColumns, normalize, with_grown_vendors
 from beamledger.plans.countries import spelling_counts
 from beamledger.plans.growth import grow_canon
 from beamledger.plans.name_groups import SAME_NAME_SCORE
@@ -79,7 +81,7 @@ def clean_registry(
     cleaned = cleaner.clean(standard, resolve_countries, resolve_vendors)
     in_order = dict.fromkeys([*by, "row_seq", *CLEAN_COLUMNS, *cleaned.rows.columns])
     rows = cleaned.rows.select(*map(quoted_name, in_order))
-    return _save_cleaned(workspace, rows, cleaned.decisions, cleaner if resolve_vendors else None, by)
+    return save_cleaned(workspace, replace(cleaned, rows=rows), cleaner.canon if resolve_vendors else None, by)
 
 
 def clean_exports(
@@ -95,7 +97,7 @@ def clean_exports(
     )
     cleaned = cleaner.clean(loaded)
     rows = cleaned.rows.select("file_id", "record_no", *CLEAN_COLUMNS, "other_names", "other_values")
-    return _save_cleaned(workspace, rows, cleaned.decisions, cleaner, ())
+    return save_cleaned(workspace, replace(cleaned, rows=rows), cleaner.canon)
 
 
 def resolve_country_column(
@@ -135,7 +137,28 @@ def reclean_registry(
     outdated = ["country_method", "vendor_method", "changed", *previous]
     cleaned = cleaner.clean(saved.drop(*outdated).withColumn("_saved", resolved))
     compared = {**(previous if keep_previous else {}), "changed": resolved != F.col("_saved")}
-    return _save_cleaned(workspace, cleaned.rows.withColumns(compared).drop("_saved"), cleaned.decisions, cleaner, by)
+    rows = cleaned.rows.withColumns(compared).drop("_saved")
+    return save_cleaned(workspace, replace(cleaned, rows=rows), cleaner.canon, by)
+
+
+def save_cleaned(
+    workspace: Workspace,
+    cleaned: Cleaned,
+    canon: Canon | None,
+    by: Sequence[str] = (),
+    then: Callable[[DataFrame], Any] = lambda saved: saved,
+) -> Any:
+    """Save clean rows as Parquet, and return what ``then`` makes of them while CSV, decisions and canon are saved."""
+
+    def save_rows() -> Any:
+        saved = workspace.save("clean", cleaned.rows, by)
+        as_csv = partial(workspace.publish, "clean_csv", lambda path: write_csv(saved, path, by), by)
+        return concurrently(workspace.spark, partial(then, saved), as_csv)[0]
+
+    steps = [save_rows, lambda: workspace.decisions.append(cleaned.decisions)]
+    if canon:
+        steps.append(lambda: save_canon(workspace, canon.representatives))
+    return concurrently(workspace.spark, *steps)[0]
 
 
 def save_canon(workspace: Workspace, names: DataFrame) -> str:
@@ -238,17 +261,3 @@ def assign_vendors(
     labelled = rows.select(F.col(columns.source).alias("manufacturer"))
     mapping = grow_vendor_canon(workspace, resolver, thresholds, labelled, grow)
     return workspace.save("vendor_rows", with_grown_vendors(rows, mapping, columns))
-
-
-def _save_cleaned(
-    workspace: Workspace, rows: DataFrame, decided: DataFrame, canon_of: Cleaner | None, by: Sequence[str]
-) -> DataFrame:
-    def save_rows() -> DataFrame:
-        saved = workspace.save("clean", rows, by)
-        workspace.output("clean_csv").publish(lambda path: write_csv(saved, path, by))
-        return saved
-
-    steps = [save_rows, lambda: workspace.decisions.append(decided)]
-    if canon_of:
-        steps.append(lambda: save_canon(workspace, canon_of.canon.representatives))
-    return concurrently(workspace.spark, *steps)[0]

@@ -104,11 +104,14 @@ def build_map_layers(workspace: Workspace, clean: DataFrame, geocoder: Services)
     """
     spark, shapes, by = workspace.spark, workspace.tables["country_shapes"], edition(clean)
     places, geocode = geocoding.place_tallies(clean), _geocode_crawls if by else _geocode_on_record
-    (cities, asked), boundaries = concurrently(
-        spark, lambda: geocode(workspace, places, geocoder), lambda: _boundaries(places, shapes)
+    (cities, asked), boundaries, grid_digest = concurrently(
+        spark,
+        lambda: geocode(workspace, places, geocoder),
+        lambda: _boundaries(places, shapes),
+        lambda: workspace.tables.digest("density_strips", "country_shapes"),
     )
     countries = measure(maps.mapped_countries(cities, boundaries))
-    cells = _density_of(workspace, countries.frame)
+    cells = _density_of(workspace, countries.frame, grid_digest)
     rings = lookup_join(shapes, countries, "shape_id", "inner").select(*by, "country", "shape_id", "rings")
     frames, points, outlines = concurrently(
         spark,
@@ -140,16 +143,16 @@ def _boundaries(places: Measured, shapes: DataFrame) -> DataFrame:
     return materialize(maps.match_boundaries(country_codes(places).frame, shapes))
 
 
-def _density_of(workspace: Workspace, countries: DataFrame) -> DataFrame:
-    """The saved cells of the countries' shapes. The grid is cut only to those that lack cells from these tables."""
+def _density_of(workspace: Workspace, countries: DataFrame, grid_digest: str) -> DataFrame:
+    """The saved cells of the countries' shapes. The grid is cut only to those that have none under this digest."""
     shown = collect_bounded(countries.select("shape_id").dropna().distinct(), _MOST_SHAPES, "boundary shapes")
     output = workspace.output("density_cells")
-    inputs, noted = workspace.tables.change_marks("density_strips", "country_shapes"), output.manifest().notes
-    missing = [shape_id for (shape_id,) in shown if noted.get(str(shape_id)) != inputs]
+    noted = output.manifest().notes
+    missing = [shape_id for (shape_id,) in shown if noted.get(str(shape_id)) != grid_digest]
     if missing or not noted:
         shapes = workspace.tables["country_shapes"].where(F.col("shape_id").isin(missing))
         cells = maps.populated_cells(workspace.tables["density_strips"], shapes)
-        output.save(dict.fromkeys(missing, inputs), cells.hint("rebalance", "shape_id"), ["shape_id"])
+        output.save(dict.fromkeys(missing, grid_digest), cells.hint("rebalance", "shape_id"), ["shape_id"])
     return output.read(shape_id for (shape_id,) in shown)
 
 

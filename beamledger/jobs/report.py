@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.jobs import enrichment, ingest
-from beamledger.jobs.cleaning import Thresholds, clean_registry
+from beamledger.jobs.cleaning import Thresholds, cleaner_of, save_cleaned
 from beamledger.jobs.mapping import MapLayers, build_map_layers, draw_maps
 from beamledger.jobs.upkeep import Upkeep
 from beamledger.operators.joins import lookup_join
@@ -103,18 +104,20 @@ def run_report(
     """
     services = services or RecordedServices(workspace.tables)
     if options.start not in ("scrape", "saved_crawls"):
-        return _build(workspace, _raw_registry(workspace, options), options, services)
+        return _build(workspace, partial(_raw_registry, workspace, options), options, services)
     if options.start == "scrape":
         ingest.ingest_changed_crawls(workspace)
     optional = ["country_overview" if options.enriched else None, "document_pages" if options.document else None]
     tables = ["clean", "world_tables", "country_sections", *optional]
-    outputs = [*filter(None, tables), *(["document"] if options.document else [])]
-    upkeep = Upkeep(workspace, f"{replace(options, start='scrape')} {type(services).__name__}")
+    outputs = list(filter(None, tables))
+    lookups = ["country_names", "vendor_canon", *(["country_shapes", "density_strips"] if options.maps else [])]
+    upkeep = Upkeep(workspace, f"{replace(options, start='scrape')} {type(services).__name__}", lookups)
     # With maps a crawl depends on those before it, which decide what is left to geocode.
     outdated = upkeep.outdated(ingest.saved_crawls(workspace), outputs, chained=options.maps)
     if outdated or not all(workspace.output(name).manifest().partition_by for name in outputs):
-        _build(workspace.for_crawls(outdated), ingest.read_saved_crawls(workspace, outdated), options, services)
-        upkeep.finish()
+        read_raw = partial(ingest.read_saved_crawls, workspace, outdated)
+        _build(workspace.for_crawls(outdated), read_raw, options, services)
+        upkeep.finish(outdated)
     return Report(*(name and workspace.load(name) for name in tables))
 
 
@@ -127,9 +130,17 @@ def _raw_registry(workspace: Workspace, options: ReportOptions) -> DataFrame:
     return read_registry_csv(workspace.spark, path)
 
 
-def _build(workspace: Workspace, raw: DataFrame, options: ReportOptions, services: Services) -> Report:
-    by = edition(raw)
-    clean = clean_registry(workspace, raw, services if options.resolver else None, by=by, thresholds=options.thresholds)
+def _build(
+    workspace: Workspace, read_raw: Callable[[], DataFrame], options: ReportOptions, services: Services
+) -> Report:
+    cleaner = cleaner_of(workspace, services if options.resolver else None, options.thresholds)
+    raw, _ = concurrently(workspace.spark, read_raw, lambda: cleaner.canon.index(cleaner.match_score))
+    report_on = partial(_report_on, workspace, options=options, services=services)
+    return save_cleaned(workspace, cleaner.clean(raw), cleaner.canon, edition(raw), report_on)
+
+
+def _report_on(workspace: Workspace, clean: DataFrame, options: ReportOptions, services: Services) -> Report:
+    by = edition(clean)
     tallies = profiles.tally(clean, report.REPORT_DIMENSIONS, [*by, "country"])
     totals = materialize(profiles.totals(tallies, [*by, "country"]).drop("country_iso3"))
     world, sections = concurrently(

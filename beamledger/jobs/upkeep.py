@@ -7,36 +7,35 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from beamledger.schemas import TABLES
 from beamledger.sources.files import read_text, write_text
 from beamledger.sources.workspace import Workspace
 
-_REGISTRY_TABLES = ("registry_raw", "scraped_rows", "registry_files")
+_RECORD = "record.json"
 
 
 class Upkeep:
     """Every output notes, crawl by crawl, a digest of all that it was computed from.
 
-    That is the crawl's own rows, the run's ``settings``, the other input tables, and the stores as far as anything but
-    a report has changed them. A crawl is out of date unless all outputs agree with its digest, which also covers a
-    run that was stopped halfway.
+    That is the crawl's own rows, the run's ``settings``, the lookup ``tables``, and the stores as far as anything
+    but a report has changed them. A crawl is out of date unless all outputs agree with its digest, and the run that
+    wrote them came to its end.
     """
 
-    def __init__(self, workspace: Workspace, settings: str) -> None:
+    def __init__(self, workspace: Workspace, settings: str, tables: Sequence[str]) -> None:
         self.workspace = workspace
         self._record = workspace.output("stores/report_inputs")
         last = self._record.latest()
-        left = json.loads(read_text(workspace.spark, f"{last}/stores.json")) if last else {}
-        self._stores_as_given = left["given"] if left.get("left") == self._stores() else self._stores()
-        tables = workspace.tables.change_marks(*(name for name in TABLES if name not in _REGISTRY_TABLES))
-        self._shared = _digest(settings, self._stores_as_given, tables)
+        record = json.loads(read_text(workspace.spark, f"{last}/{_RECORD}")) if last else {}
+        self._finished = record.get("finished", {})
+        self._stores_as_given = record["given"] if record.get("left") == self._stores() else self._stores()
+        self._shared = _digest(settings, self._stores_as_given, workspace.tables.digest(*tables))
 
     def outdated(self, crawls: Mapping[int, str], outputs: Sequence[str], chained: bool) -> dict[int, str]:
         """The digests of those ``crawls``, given with that of their rows, that have to be computed.
 
         If the crawls are ``chained``, each also depends on all before it.
         """
-        notes = [self.workspace.output(name).manifest().notes for name in outputs]
+        notes = [self._finished, *(self.workspace.output(name).manifest().notes for name in outputs)]
         outdated, digest = {}, None
         for crawl_no in sorted(crawls):
             digest = _digest(self._shared, crawls[crawl_no], digest if chained else None)
@@ -44,10 +43,11 @@ class Upkeep:
                 outdated[crawl_no] = digest
         return outdated
 
-    def finish(self) -> None:
-        """Note the stores as the report leaves them, so that its own additions make no crawl outdated."""
-        state = json.dumps({"given": self._stores_as_given, "left": self._stores()})
-        self._record.publish(lambda path: write_text(self.workspace.spark, f"{path}/stores.json", state))
+    def finish(self, computed: Mapping[int, str]) -> None:
+        """Note the crawls as done, and the stores as they are now, so that the report's additions outdate nothing."""
+        finished = self._finished | {str(crawl_no): digest for crawl_no, digest in computed.items()}
+        record = json.dumps({"finished": finished, "given": self._stores_as_given, "left": self._stores()})
+        self._record.publish(lambda path: write_text(self.workspace.spark, f"{path}/{_RECORD}", record))
 
     def _stores(self) -> list[str]:
         stores = [self.workspace.accepted_names, self.workspace.geocodes, *self.workspace.caches.values()]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.functions import cells
+from beamledger.functions.numbers import order_free_digest
 from beamledger.operators.lineage import Measured, computed_once, measure
 from beamledger.operators.ranking import first_rows, ranked, with_previous
 from beamledger.schemas import FIELDS
@@ -70,9 +71,8 @@ def raw_registries(scraped: DataFrame) -> DataFrame:
 
 
 def rows_digest(*content: str) -> Column:
-    """An aggregate that changes when a scraped row comes, goes or changes its ``content``, whatever their order."""
-    total = F.sum(F.xxhash64("page_id", "row_no", *content).cast("decimal(20)"))
-    return F.concat_ws(":", F.count("*"), total).alias("digest")
+    """An aggregate ``digest`` of scraped rows, by their ids and the columns in ``content``."""
+    return order_free_digest(F.xxhash64("page_id", "row_no", *content)).alias("digest")
 
 
 def with_sort_no(registries: DataFrame | Measured) -> DataFrame:

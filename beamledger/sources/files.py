@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _MARKER = "_COMPLETE"
 
@@ -42,16 +41,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def listed_files(source: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark has listed for a source, empty ones too. The list stays in the JVM."""
-    return source.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(source._jdf.inputFiles())).alias("path"))
-
-
-def change_mark(spark: SparkSession, path: str) -> list[int] | None:
-    """Numbers that change when a file is replaced, or when files in a folder come or go; None if it is absent."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    summary = file_system.getContentSummary(location)
-    return [summary.getLength(), summary.getFileCount(), file_system.getFileStatus(location).getModificationTime()]
+    spark = source.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    texts = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(texts.toDF(), spark).toDF("path")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beamledger.functions.numbers import order_free_digest
 from beamledger.schemas import OPTIONAL_TABLES, TABLES
-from beamledger.sources.files import change_mark, exists, size_of
+from beamledger.sources.files import exists, size_of
 
 # Spark gives a task at least 4 MB of a file, which is seconds of work if the file is compressed text.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
@@ -34,9 +36,10 @@ class Tables:
         """A table for costly work on every row: dealt out over the cores if its files are too small to be split."""
         return spread_if_small(self[name], f"{self.folder}/{name}.parquet")
 
-    def change_marks(self, *names: str) -> list[list[int] | None]:
-        """What tells, without reading them, whether tables have been written to."""
-        return [change_mark(self.spark, f"{self.folder}/{name}.parquet") for name in names]
+    def digest(self, *names: str) -> str:
+        """A text that changes with the rows of these tables, but not with their order or their files."""
+        hashes = reduce(DataFrame.union, (self[name].selectExpr(f"xxhash64('{name}', *) AS hash") for name in names))
+        return hashes.agg(order_free_digest(F.col("hash"))).first()[0]
 
 
 def spread_if_small(table: DataFrame, path: str) -> DataFrame:

@@ -47,15 +47,19 @@ def test_what_makes_a_crawl_outdated(spark, tmp_path):
     name = spark.createDataFrame([("Maker",)], "canon string")
 
     def outdated(settings="", rows=crawls):
-        return sorted(Upkeep(workspace, settings).outdated(rows, ["numbers"], chained=False))
+        return sorted(Upkeep(workspace, settings, ["vendor_canon"]).outdated(rows, ["numbers"], chained=False))
 
-    upkeep = Upkeep(workspace, "")
+    upkeep = Upkeep(workspace, "", ["vendor_canon"])
     scoped = workspace.for_crawls(upkeep.outdated(crawls, ["numbers"], chained=False))
     scoped.save("numbers", spark.range(3).selectExpr("1 AS crawl_no", "id"), ["crawl_no"])
+    assert outdated() == [1, 2]
     workspace.accepted_names.append(name)
-    upkeep.finish()
+    upkeep.finish(scoped.crawls)
     assert (outdated(), outdated("other options"), outdated(rows={1: "x", 2: "b", 3: "c"})) == ([], [1, 2], [1, 3])
     assert (workspace.for_crawl(1).load("numbers").count(), workspace.for_crawl(2).load("numbers").count()) == (3, 0)
+    for canon, expected in (([("Maker",)], [1, 2]), ([], [])):
+        write_tables(tmp_path, {"vendor_canon": canon})
+        assert outdated() == expected
     workspace.accepted_names.append(name)
     assert outdated() == [1, 2]
 
