@@ -47,16 +47,14 @@ def parse_records(planned: DataFrame, other_columns: bool = False) -> DataFrame:
     the header, all that belongs to no field; an empty or absent value is null.
     """
     places = {field: F.col("places")[number] for number, field in enumerate(FIELDS)}
-    unused = F.array_except(F.transform("header", lambda _, place: place + 1), "places")
-    other_values = F.transform(
-        F.transform("unused", lambda place: csv_value(F.try_element_at("written", place))),
-        lambda value: F.when(value != "", value),
-    )
+    planned, others = planned.withColumn("places", F.array(*POSITION_COLUMNS.values())), []
+    if other_columns:
+        planned = planned.withColumn("unused", F.expr("array_except(transform(header, (_, at) -> at + 1), places)"))
+        planned = planned.withColumn("other_names", F.transform("unused", lambda at: strip(F.element_at("header", at))))
+        values = F.transform("unused", lambda at: csv_value(F.try_element_at("written", at)))
+        others = ["other_names", F.transform(values, lambda value: F.when(value != "", value)).alias("other_values")]
     records = (
-        planned.withColumn("places", F.array(*POSITION_COLUMNS.values()))
-        .withColumn("unused", unused)
-        .withColumn("other_names", F.transform("unused", lambda place: strip(F.element_at("header", place))))
-        .select("*", F.posexplode_outer(csv_records("csv_text")).alias("place", "record"))
+        planned.select("*", F.posexplode_outer(csv_records("csv_text")).alias("place", "record"))
         .where("place IS NOT NULL OR header_record IS NULL")
         .withColumn("record_no", F.expr("int(first_record + coalesce(place, 0))"))
     )
@@ -71,7 +69,7 @@ def parse_records(planned: DataFrame, other_columns: bool = False) -> DataFrame:
             F.expr("if(outcome IN ('rejected', 'quarantined'), record, NULL) AS text"),
             F.expr("if(accepted OR record_no > 0, NULL, struct(file_name, header)) AS rejection"),
             *[csv_value(F.col(field)).alias(field) for field in FIELDS],
-            *(["other_names", other_values.alias("other_values")] if other_columns else []),
+            *others,
         )
     )
 
