@@ -31,6 +31,9 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORDS_WORTH_A_SHARD = 10_000
 _SAMPLES_PER_SHARD = 64
 
+# Indexing a word and searching for it and for its visitors costs as much as so many plain rows.
+_WORK_PER_WORD = 20
+
 # Bounds the sample, and with it the trie of splitters that every task is sent.
 _MOST_SAMPLES = 250_000
 
@@ -90,8 +93,7 @@ def near_words(vocabulary: Measured, groups: int = 32) -> DataFrame:
     """
     spark = vocabulary.frame.sparkSession
     busy = min(spark.sparkContext.defaultParallelism, vocabulary.rows // _WORDS_WORTH_A_SHARD)
-    # A trie takes several times the memory of its words.
-    shards = max(vocabulary.tasks, busy, 4 * vocabulary.rows // task_rows(spark))
+    shards = max(vocabulary.tasks, busy, _WORK_PER_WORD * vocabulary.rows // task_rows(spark))
     route = partial(_routed, splitters=_splitters(vocabulary, shards, groups))
     return (
         vocabulary.frame.select("word", "n", F.xxhash64("word").alias("lot"))
