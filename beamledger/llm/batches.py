@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +104,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def byte_slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive runs of whole texts with about so many bytes each."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    return starmap(slice, pairwise(np.flatnonzero(np.diff(ends // size, prepend=-1, append=-1))))
+
+
 def coded_parts(parts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Lists of strings as rows of codes, and the distinct strings that the codes index. Empty strings go."""
     coded = pc.list_flatten(parts).dictionary_encode()

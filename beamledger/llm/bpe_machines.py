@@ -5,7 +5,9 @@ from __future__ import annotations
 import marshal
 import math
 from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -27,6 +29,42 @@ _SYMBOLS = END + 1
 # With fewer pieces than this left, stepping them together costs more than it saves.
 _FEWEST_IN_STEP = 64
 
+_RECENT_MOVES = 4_096
+_RECENT_PAIRS = 8_192
+
+
+class _MoveTable:
+    """Moves by number. All but the newest lie in sorted arrays, in a sixth of the memory of a dict."""
+
+    def __init__(self, work_out: Callable[[int], bytes]) -> None:
+        self._work_out = work_out
+        self.clear()
+
+    def __len__(self) -> int:
+        return len(self._keys) - 1 + len(self._recent)
+
+    def clear(self) -> None:
+        self._keys, self._packed = np.array([np.iinfo(np.int64).max]), pa.array([b""])
+        self._recent: dict[int, bytes] = {}
+
+    def one(self, key: int) -> bytes:
+        place = self._keys.searchsorted(key)
+        return self._packed[place].as_py() if self._keys[place] == key else self._unsorted(key)
+
+    def many(self, keys: np.ndarray) -> pa.Array:
+        if len(self._recent) >= _RECENT_MOVES:
+            merged = np.append(self._keys, list(self._recent))
+            order = np.argsort(merged, kind="stable")
+            self._packed = pa.concat_arrays([self._packed, pa.array(self._recent.values())]).take(order)
+            self._keys, self._recent = merged[order], {}
+        places = self._keys.searchsorted(keys)
+        missing = self._keys[places] != keys
+        fresh = pa.array(map(self._unsorted, keys[missing].tolist()), pa.binary())
+        return pc.replace_with_mask(self._packed.take(places), missing, fresh)
+
+    def _unsorted(self, key: int) -> bytes:
+        return self._recent.get(key) or self._recent.setdefault(key, self._work_out(key))
+
 
 class MergeTransducer:
     """BPE merges as a deterministic transducer from bytes to tokens, built as far as the input needs it.
@@ -42,13 +80,13 @@ class MergeTransducer:
     def __init__(self, ranks: Mapping[bytes, int], max_moves: int = 340_000) -> None:
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
-        self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
+        self._in_order = sorted(ranks)
         self._max_moves = max_moves
         # A move is its target state and then the tokens that it emits, as 32-bit integers.
-        self._moves: dict[int, bytes] = {}
+        self._moves = _MoveTable(self._work_out)
         self._states: list[bytes] = []
         self._numbers: dict[bytes, int] = {}
-        self._neighbours: dict[Tokens, bool] = {}
+        self._stand_apart = lru_cache(_RECENT_PAIRS)(self._stand_apart)
         self._start_afresh()
 
     def encode_all(self, pieces: Ragged) -> Ragged:
@@ -62,7 +100,7 @@ class MergeTransducer:
             if len(self._moves) >= self._max_moves:
                 states = np.array(self._start_afresh(*states))
             asked, places = np.unique(states * _SYMBOLS + symbols, return_inverse=True)
-            packed = utf8_bytes(pa.array([self._moves.get(key) or self._add_move(key) for key in asked.tolist()]))
+            packed = utf8_bytes(self._moves.many(asked))
             moves = Ragged(packed.values.view(np.int32), packed.offsets // 4)
             output = Ragged.from_arrow(pc.list_slice(moves.to_arrow(), 1).take(places))
             targets = moves.values[moves.offsets[places]].astype(np.int64)
@@ -80,18 +118,17 @@ class MergeTransducer:
         for symbol in chain(piece, [END]):
             if len(self._moves) >= self._max_moves:
                 (state,) = self._start_afresh(state)
-            key = state * _SYMBOLS + symbol
-            state, *emitted = array("i", self._moves.get(key) or self._add_move(key))
+            state, *emitted = array("i", self._moves.one(state * _SYMBOLS + symbol))
             yield emitted
 
-    def _add_move(self, key: int) -> bytes:
-        """Work out and remember the next state and the tokens that one more symbol settles."""
+    def _work_out(self, key: int) -> bytes:
+        """The next state and the tokens that one more symbol settles."""
         state, byte = divmod(key, _SYMBOLS)
         readings = marshal.loads(self._states[state])
         if byte == END:
-            return self._moves.setdefault(key, array("i", [0, *readings[-1][0]]).tobytes())
+            return array("i", [0, *readings[-1][0]]).tobytes()
         longer = [(tokens, begun + bytes([byte])) for tokens, begun in readings]
-        alive = [reading for reading in longer if reading[1] in self._beginnings]
+        alive = [reading for reading in longer if self._begins_token(reading[1])]
         tokens, last = next(reading for reading in alive if self._may_end(*reading))
         alive.append(((*tokens, self._ranks[last]), b""))
         settled = 0
@@ -100,12 +137,12 @@ class MergeTransducer:
                 break
             settled += 1
         target = self._number(_packed([(tokens[settled:], begun) for tokens, begun in alive]))
-        return self._moves.setdefault(key, array("i", [target, *alive[0][0][:settled]]).tobytes())
+        return array("i", [target, *alive[0][0][:settled]]).tobytes()
 
     def _start_afresh(self, *in_use: int) -> list[int]:
         """Forget all but the first state and those in use, whose new numbers are returned."""
         kept = [self._states[state] for state in in_use]
-        for table in (self._moves, self._states, self._numbers, self._neighbours):
+        for table in (self._moves, self._states, self._numbers):
             table.clear()
         self._number(_packed([((), b"")]))
         return list(map(self._number, kept))
@@ -116,15 +153,16 @@ class MergeTransducer:
             self._states.append(readings)
         return number
 
+    def _begins_token(self, begun: bytes) -> bool:
+        return self._in_order[bisect_left(self._in_order, begun, hi=len(self._in_order) - 1)].startswith(begun)
+
     def _may_end(self, tokens: Tokens, begun: bytes) -> bool:
         """Whether the begun bytes are a token that the merges leave standing after the one before it."""
-        if begun not in self._ranks:
-            return False
-        pair = (*tokens[-1:], self._ranks[begun])
-        if pair not in self._neighbours:
-            spelled = [self._spellings[token] for token in pair]
-            self._neighbours[pair] = self._merged(b"".join(spelled)) == spelled
-        return self._neighbours[pair]
+        return begun in self._ranks and self._stand_apart(*tokens[-1:], self._ranks[begun])
+
+    def _stand_apart(self, *tokens: int) -> bool:
+        spelled = [self._spellings[token] for token in tokens]
+        return self._merged(b"".join(spelled)) == spelled
 
     def _merged(self, data: bytes) -> list[bytes]:
         parts = [bytes([byte]) for byte in data]

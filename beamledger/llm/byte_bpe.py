@@ -13,12 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from beamledger.llm.batches import Ragged, limit_arrow_batches, utf8_bytes
+from beamledger.llm.batches import Ragged, byte_slices, limit_arrow_batches, utf8_bytes
 from beamledger.llm.bpe_machines import MergeTransducer, Utf8Stream
 from beamledger.llm.text_pieces import split_pieces
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+_BYTES_AT_ONCE = 512 * 1024
 _PIECES_AT_ONCE = 65_536
 _TOKENS_PER_CHUNK = 4_096
 
@@ -95,7 +96,12 @@ class TextEncoder:
         self._ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
 
     def encode_all(self, texts: pa.Array) -> Ragged:
-        """One row of ids per text. A piece that repeats is encoded once."""
+        """One row of ids per text. Splitting takes thirty times the memory of a text, so few are taken at once."""
+        parts = [self._encode(texts[some]).to_arrow() for some in byte_slices(texts, _BYTES_AT_ONCE)]
+        return Ragged.from_arrow(pa.chunked_array(parts, pa.list_(pa.int32())))
+
+    def _encode(self, texts: pa.Array) -> Ragged:
+        """A piece that repeats is encoded once."""
         pieces, text_starts = split_pieces(texts)
         coded = pieces.dictionary_encode()
         merged = [
