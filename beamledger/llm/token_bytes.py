@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from beamledger.llm.batches import Ragged, utf8_bytes
+from beamledger.llm.batches import Ragged, byte_slices, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -49,12 +49,10 @@ def tokenize_documents(documents: DataFrame, path: str | None = None, end_id: in
         if "encoder" not in shared.value:
             shared.value["encoder"] = WordEncoder(shared.value["definition"])
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_AT_ONCE, prepend=-1, append=-1))
-            for begin, end in zip(cuts, cuts[1:]):
-                ids = shared.value["encoder"].encode_all(batch["text"][begin:end])
+            for some in byte_slices(batch["text"], _BYTES_AT_ONCE):
+                ids = shared.value["encoder"].encode_all(batch["text"][some])
                 ended = Ragged.from_sizes(np.insert(ids.values, ids.offsets[1:], end_id), ids.sizes + 1)
-                yield pa.record_batch({"doc_id": batch["doc_id"][begin:end], "ids": token_bytes(ended)})
+                yield pa.record_batch({"doc_id": batch["doc_id"][some], "ids": token_bytes(ended)})
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
     return texts.mapInArrow(encode, "doc_id long, ids binary")
