@@ -4,6 +4,10 @@ A filter is a direction, and a vector passes it if their cosine exceeds a bound,
 around the direction. Similar vectors pass some of the same filters and unrelated ones almost never do. The
 directions are all combinations of one word from each of a few small codes, so a vector's filters among a billion
 are listed without trying them one by one (Becker, Ducas, Gama and Laarhoven, 2016).
+
+Real embeddings often share a direction, and would all pass the filters around it. Such vectors are looked at from an
+origin that is moved towards their mean. That keeps every distance but spreads the directions, and a vector that comes
+close to the origin widens its caps by as much as the angle of its links has grown.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.llm.batches import Ragged, limit_arrow_batches, ranges
-from beamledger.llm.frames import one_row_per_id, staged, usable_vector
+from beamledger.llm.frames import may_be_drawn, one_row_per_id, staged, usable_vector
 from beamledger.llm.linking import link_items, with_representatives
 from beamledger.operators.joins import lookup_join
 
@@ -27,17 +31,25 @@ _COSINES_AT_ONCE = 1 << 18
 
 _DIRECTIONS_PER_VECTOR = 128
 
+# The steps of a fit: how far the origin moves, and by what the words are divided to make up for the wider caps.
+# Nearer to the sphere, a link could have any angle and no cap would be wide enough.
+_STEPS = ((0.35, 4), (0.55, 4), (0.7, 4), (0.7, 3), (0.7, 2))
+
+# A fit goes on until only this share of the unlinked pairs meets, or the lists would grow by more than this factor.
+_RARE_MEETINGS = 0.002
+_LIST_GROWTH = 4
+
 # More than the rounding error of any cosine.
 _SLACK = 1e-9
 
 
 @dataclass(frozen=True)
 class ProductCode:
-    """``words ** blocks`` filter directions, with caps so wide that a vector passes about ``filters`` of them.
+    """``words ** blocks`` filter directions, with caps at least so wide that a vector passes about ``filters`` of them.
 
-    A vector that is near no direction widens its caps to ``reach`` times its best cosine, so that none is left
-    with a short list. The defaults find over 99% of the pairs at a cosine of 0.93, and nearly all from 0.95 on. Lower
-    thresholds need more filters or fewer blocks.
+    Every vector widens its caps to ``reach`` times its best cosine, so that none is left with a short list. The
+    defaults give it about 110 filters and find about 99% of the pairs at a cosine of 0.93 (95% or more from a moved
+    origin), and nearly all from 0.95 on. Lower thresholds need more filters or fewer blocks.
     """
 
     blocks: int = 3
@@ -57,14 +69,40 @@ class ProductCode:
             words *= 2
         return replace(self, words=words)
 
-    def decode(self, vectors: np.ndarray) -> Ragged:
-        """For unit vectors of one dimension, the numbers of all directions whose caps hold them."""
+    def fitted_to(self, sample: np.ndarray, threshold: float) -> tuple[ProductCode, np.ndarray] | None:
+        """A code and an origin with which unit vectors like these seldom meet unlinked; none if nothing is gained."""
+        mean = sample.mean(axis=0)
+        lean = np.linalg.norm(mean)
+        unlinked = np.nonzero(np.triu(sample @ sample.T < threshold, 1))
+        if lean < _STEPS[0][0] or not len(unlinked[0]):
+            return None
+        plain = self.decode(sample)
+        best, fewest = None, meeting_share(plain, *unlinked)
+        for shift, divisor in _STEPS:
+            if fewest <= _RARE_MEETINGS:
+                break
+            code, origin = replace(self, words=max(2, self.words // divisor)), mean * min(1, shift / lean)
+            lists = code.decode(sample, origin)
+            if lists.sizes.sum() > _LIST_GROWTH * plain.sizes.sum():
+                break
+            if (share := meeting_share(lists, *unlinked)) < fewest:
+                best, fewest = (code, origin), share
+        return best
+
+    def decode(self, vectors: np.ndarray, origin: np.ndarray | float = 0.0) -> Ragged:
+        """For unit vectors of one dimension, the numbers of all directions whose caps hold them.
+
+        The vectors are seen from ``origin``, which is one point for all of them or a row for each.
+        """
+        moved = vectors - origin
+        distances = np.linalg.norm(moved, axis=1)
         width = max(128, 1 << (vectors.shape[1] - 1).bit_length())
         signs, codes = self.parts(width)
-        step = max(1, _COSINES_AT_ONCE // max(self.words, width))
+        # Vectors near the origin have long lists, so fewer are searched at once.
+        step = max(1, int(_COSINES_AT_ONCE * min(distances.min(), 1) ** 3) // max(self.words, width))
         found = [
-            self._search(self.block_cosines(vectors[first : first + step], signs, codes), width)
-            for first in range(0, len(vectors), step)
+            self._search(self.block_cosines(moved[rows] / distances[rows, None], signs, codes), width, distances[rows])
+            for rows in (slice(first, first + step) for first in range(0, len(vectors), step))
         ]
         return Ragged.from_sizes(*map(np.concatenate, zip(*found)))
 
@@ -86,15 +124,19 @@ class ProductCode:
                 rotated = np.stack([one + other, one - other], axis=1).reshape(width, -1)
         return [part.T @ code for part, code in zip(np.array_split(rotated, self.blocks), codes)]
 
-    def bounds(self, best: np.ndarray, width: int) -> np.ndarray:
-        """The cosine that a direction must reach, for vectors whose nearest direction has the cosine ``best``."""
+    def bounds(self, best: np.ndarray, width: int, distances: np.ndarray | float = 1.0) -> np.ndarray:
+        """The cosine that a direction must reach, for vectors whose nearest direction has the cosine ``best``.
+
+        The angle of a link is inverse to the ``distances`` of its vectors from the origin, and so is the room they get.
+        """
         deviations = NormalDist().inv_cdf(min(0.5, self.filters / self.words**self.blocks))
-        return np.minimum(math.sqrt(1 - math.exp(-(deviations**2) / (width - 1.5))), self.reach * best)
+        reach = 1 - (1 - self.reach) / np.minimum(distances, 1)
+        return np.minimum(math.sqrt(1 - math.exp(-(deviations**2) / (width - 1.5))), reach * best)
 
-    def _search(self, cosines: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, cosines: list[np.ndarray], width: int, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Choose words block by block, as long as they fall short of the best ones by no more than the cap allows."""
         peaks = [block.max(axis=1) for block in cosines]
-        margins = sum(peaks) - self.bounds(sum(peaks), width)
+        margins = sum(peaks) - self.bounds(sum(peaks), width, distances)
         owners, numbers, left = np.arange(len(margins)), np.zeros(len(margins), np.int64), margins
         for block, peak in zip(cosines, peaks):
             rows, words = np.nonzero(block >= (peak - margins)[:, None])
@@ -109,15 +151,29 @@ class ProductCode:
         return numbers, np.bincount(owners, minlength=len(margins))
 
 
+def meeting_share(lists: Ragged, ones: np.ndarray, others: np.ndarray) -> float:
+    """The share of the given pairs of filter lists that have a filter in common."""
+    _, filters, holders = np.unique(lists.values, return_inverse=True, return_counts=True)
+    shared = holders[filters] > 1
+    holds = np.zeros((len(lists), np.count_nonzero(holders > 1)), np.float32)
+    holds[np.repeat(np.arange(len(lists)), lists.sizes)[shared], np.cumsum(holders > 1)[filters[shared]] - 1] = 1
+    return float(np.mean((holds @ holds.T)[ones, others] > 0))
+
+
 def link_embeddings(
-    embeddings: DataFrame, threshold: float = 0.93, within: str | None = None, code: ProductCode | None = None
+    embeddings: DataFrame,
+    threshold: float = 0.93,
+    within: str | None = None,
+    code: ProductCode | None = None,
+    sample_size: int = 256,
 ) -> DataFrame:
     """Link the vectors that share a filter and have a cosine of ``threshold`` or more, in double precision.
 
     Takes an integer ``vec_id`` and ``embedding``. If a column is named in ``within``, only rows that are equal in
     it are compared; other columns are ignored. Returns per vector ``vec_id``, ``n_links``, ``component_id`` (the least
     id that links lead to, its own included) and ``kept`` (whether that is its own). Unless a ``code`` is given, the
-    default one is enlarged for the greatest number of rows that are compared with each other.
+    default one is enlarged for the greatest number of rows that are compared with each other. The origin of such rows
+    is fitted on ``sample_size`` of their distinct vectors; all of them are then filtered.
 
     No pair below the threshold is linked, and equal vectors always are. A vector that is null, empty or zero, has a
     null or non-finite component or a null in ``within``, is linked with nothing; nor are vectors of different
@@ -125,6 +181,8 @@ def link_embeddings(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
+    if sample_size < 1:
+        raise ValueError("The sample must hold at least one vector.")
     limit_arrow_batches(embeddings.sparkSession)
     part = F.lit(0) if within is None else F.col(within)
     rows = one_row_per_id(
@@ -137,7 +195,9 @@ def link_embeddings(
     scoped = rows.where(takes_part).selectExpr("id", "content", "struct(part, size(content) AS dimension) AS scope")
     items = with_representatives(scoped, ["scope", "content"])
     vectors = items.where("id = representative")
-    candidates = vectors.join(_cells(vectors, code), "id").selectExpr(
+    keyed = vectors.select("id", "content", F.xxhash64("scope").alias("scope"))
+    placed = lookup_join(keyed, staged(_fits(keyed, code, threshold, sample_size)), "scope", spread_by=["id"])
+    candidates = vectors.join(_cells(placed, code), "id").selectExpr(
         "id", "copies", "content", "scope.dimension AS size", "scope", "cells", "centre"
     )
     linked = link_items(items.drop("scope", "content"), staged(candidates), partial(_Directions, threshold=threshold))
@@ -148,17 +208,44 @@ def link_embeddings(
     )
 
 
+def _fits(vectors: DataFrame, code: ProductCode, threshold: float, sample_size: int) -> DataFrame:
+    """The ``words`` and ``origin`` of every ``scope`` that gains by them. Only a bounded sample of each is shuffled."""
+    schema = pa.schema({"scope": pa.int64(), "words": pa.int32(), "origin": pa.list_(pa.float64())})
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample = drawn.sort_by("lot").slice(0, sample_size)
+        fitted = code.fitted_to(_Directions(sample["content"].combine_chunks()).units(), threshold)
+        if fitted is None:
+            return schema.empty_table()
+        smaller, origin = fitted
+        return pa.table([sample["scope"][:1], [smaller.words], [origin]], schema=schema)
+
+    sizes = vectors.groupBy("scope").agg(F.count("*").alias("rows")).where("rows > 2")
+    return (
+        lookup_join(vectors, staged(sizes), "scope", "inner", spread_by=["id"])
+        .withColumn("lot", F.xxhash64("id"))
+        .where(may_be_drawn(F.col("lot"), sample_size, F.col("rows")))
+        .groupBy("scope")
+        .applyInArrow(fit, "scope long, words int, origin array<double>")
+    )
+
+
 def _cells(vectors: DataFrame, code: ProductCode) -> DataFrame:
     """The filters that a vector shares within its scope as ``cells``, and as ``centre`` who leads most of them."""
 
     @F.arrow_udf("array<long>")
-    def filters(contents: pa.Array) -> pa.Array:
-        lengths = contents.value_lengths().to_numpy()
-        groups = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
-        lists = [code.decode(_Directions(contents.take(group)).units()).to_arrow() for group in groups]
+    def filters(contents: pa.Array, words: pa.Array, origins: pa.Array) -> pa.Array:
+        shapes = np.column_stack([contents.value_lengths(), words.fill_null(0)])
+        groups, lists = [], []
+        for dimension, fitted_words in np.unique(shapes, axis=0).tolist():
+            group = np.flatnonzero((shapes == (dimension, fitted_words)).all(axis=1))
+            origin = origins.take(group).flatten().to_numpy().reshape(-1, dimension) if fitted_words else 0.0
+            own_code = replace(code, words=fitted_words or code.words)
+            groups.append(group)
+            lists.append(own_code.decode(_Directions(contents.take(group)).units(), origin).to_arrow())
         return pa.concat_arrays(lists).take(np.argsort(np.concatenate(groups)))
 
-    decoded = staged(vectors.select("id", F.xxhash64("scope").alias("scope"), filters("content").alias("filters")))
+    decoded = staged(vectors.select("id", "scope", filters("content", "words", "origin").alias("filters")))
     postings = decoded.frame.selectExpr("id", "explode(transform(filters, number -> xxhash64(scope, number))) AS cell")
     shared = (
         postings.groupBy("cell")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beamledger.llm import queries, vantage_trees
-from beamledger.llm.cap_filters import ProductCode, link_embeddings
+from beamledger.llm.cap_filters import ProductCode, link_embeddings, meeting_share
 from beamledger.llm.vantage_trees import VantageTree, build_index, recall, search_index
 from tests.llm.brute_force import cosine_rows, nearest_rows
 from tests.llm.prose import tuples
@@ -132,6 +132,57 @@ def test_the_code_grows_with_the_vectors_and_keeps_its_recall(count, words):
     assert np.mean([np.isin(own[row], near[row]).any() for row in range(1_000)]) >= 0.99
 
 
+def leaning(rng, count, dimension, cosine):
+    """Unit vectors around one direction, any two of which have about the given cosine."""
+    return turned(rng, units(rng, 1, dimension).repeat(count, 0), math.sqrt(cosine))
+
+
+def share_met(lists, others):
+    return np.mean([np.isin(lists[row], others[row]).any() for row in range(len(lists))])
+
+
+def test_the_share_of_pairs_that_meet_equals_brute_force():
+    lists, pairs = ProductCode().decode(leaning(np.random.default_rng(0), 60, 64, 0.7)), np.triu_indices(60, 1)
+    met = [not set(lists[one]).isdisjoint(lists[other]) for one, other in zip(*pairs)]
+    assert 0 < meeting_share(lists, *pairs) == np.mean(met) < 1
+
+
+@pytest.mark.parametrize(("cosine", "dimension"), [(0.5, 64), (0.7, 64), (0.7, 300)])
+def test_vectors_that_share_a_direction_seldom_meet_from_their_origin(cosine, dimension):
+    rng, code = np.random.default_rng(0), ProductCode()
+    sample, vectors = np.split(leaning(rng, 856, dimension, cosine), [256])
+    (fitted, origin), pairs = code.fitted_to(sample, 0.93), np.triu_indices(len(vectors), 1)
+    lists = fitted.decode(vectors, origin)
+    assert meeting_share(lists, *pairs) < 0.01 < meeting_share(code.decode(vectors), *pairs)
+    assert share_met(lists, fitted.decode(turned(rng, vectors, 0.93), origin)) >= 0.95
+
+
+def test_vectors_next_to_the_origin_keep_their_links():
+    rng = np.random.default_rng(0)
+    code, origin = ProductCode().fitted_to(leaning(rng, 256, 64, 0.7), 0.93)
+    vectors = turned(rng, np.tile(origin / np.linalg.norm(origin), (100, 1)), 0.99)
+    assert share_met(code.decode(vectors, origin), code.decode(turned(rng, vectors, 0.93), origin)) >= 0.95
+
+
+def test_the_origin_stays_for_scattered_vectors_and_for_near_copies_among_them():
+    rng = np.random.default_rng(0)
+    scattered, copies = units(rng, 100, 64), leaning(rng, 150, 64, 0.99)
+    for sample in (scattered, copies, np.concatenate([scattered, copies]), scattered[:1]):
+        assert ProductCode().fitted_to(sample, 0.93) is None
+
+
+@pytest.mark.parametrize("session", ["compiled", "tight"])
+def test_labels_that_lean_their_own_ways_keep_their_links(request, session):
+    rng, rows = np.random.default_rng(3), []
+    for label, singles in enumerate([leaning(rng, 70, 64, 0.7), leaning(rng, 70, 48, 0.6), units(rng, 70, 64)]):
+        points = np.concatenate([singles, 3 * turned(rng, singles[:30], 0.94), turned(rng, singles[30:40], 0.9299)])
+        rows += [(3 * place + label, point, label) for place, point in enumerate(points.tolist())]
+    table = request.getfixturevalue(session).createDataFrame(sorted(rows), EMBEDDINGS)
+    found, expected = tuples(link_embeddings(table, within="label")), cosine_rows(rows)
+    assert all(row[1] <= true[1] for row, true in zip(found, expected, strict=True))
+    assert sum(row[1] for row in found) >= 0.95 * sum(row[1] for row in expected) > 0
+
+
 @pytest.mark.parametrize("session", ["compiled", "tight"])
 def test_links_and_components_equal_brute_force(request, session):
     rng = np.random.default_rng(1)
