@@ -47,23 +47,29 @@ def candidate_pairs(labels: DataFrame, names: DataFrame, overlap: int = LEAST_OV
 
     These are all pairs in which one of the two shares ``overlap`` percent of its letter groups with the other. A text
     that must share ``n`` groups shares at least one beyond its ``n - 1`` commonest, so only those others are looked up.
+    The search moves 64-bit numbers only; the texts are fetched once per distinct pair.
     """
     labels, names = measure(_with_form(labels, "label")), measure(_with_form(names, "name"))
 
     def needed(text: str) -> str:
         return f"(size({text}_form.grams) * {overlap} + 99) DIV 100"
 
+    def grams_of(texts: DataFrame, text: str, *others: str) -> DataFrame:
+        grams = texts.selectExpr(f"{text}_id", *others, f"explode({text}_form.grams) AS gram")
+        return grams.withColumn("gram", F.xxhash64("gram"))
+
     def covered(shorter: Measured, text: str, longer: Measured, other: str) -> DataFrame:
-        postings = measure(longer.frame.selectExpr(other, f"explode({other}_form.grams) AS gram"))
-        grams = shorter.spread().selectExpr(text, f"{needed(text)} AS needed", f"explode({text}_form.grams) AS gram")
+        postings = measure(grams_of(longer.frame, other))
+        grams = grams_of(shorter.spread(), text, f"{needed(text)} AS needed")
         counted = lookup_join(grams, postings.bound(postings.frame.groupBy("gram").count()), "gram", "inner")
-        place = F.row_number().over(Window.partitionBy(text).orderBy(F.desc("count"), "gram"))
-        probes = counted.withColumn("place", place).where("place >= needed").select(text, "gram")
-        return lookup_join(probes, postings, "gram", "inner", fans_out=True).select("label", "name")
+        place = F.row_number().over(Window.partitionBy(f"{text}_id").orderBy(F.desc("count"), "gram"))
+        probes = counted.withColumn("place", place).where("place >= needed").select(f"{text}_id", "gram")
+        return lookup_join(probes, postings, "gram", "inner", fans_out=True).select("label_id", "name_id")
 
-    pairs = covered(labels, "label", names, "name").union(covered(names, "name", labels, "label"))
+    pairs = covered(labels, "label", names, "name").union(covered(names, "name", labels, "label")).distinct()
     return (
-        lookup_join(lookup_join(pairs.where("label != name").distinct(), labels, "label"), names, "name")
+        lookup_join(lookup_join(pairs, labels, "label_id", "inner"), names, "name_id", "inner")
+        .where("label != name")
         .where(f"{_SHARED_GRAMS} >= least({needed('label')}, {needed('name')})")
         .selectExpr("label", "name", *[f"{expression} AS {feature}" for feature, expression in _FEATURES.items()])
     )
@@ -117,10 +123,11 @@ def suggest_vendors(workspace: Workspace) -> DataFrame:
 
 
 def _with_form(texts: DataFrame, text: str) -> DataFrame:
+    """The distinct texts with their form and a number, which stays the same only once the table is stored."""
     grams = "array_distinct(regexp_extract_all(' ' || key || ' ', '(?=(.[^ ]{2}.)).', 1))"
     form = f"struct(key, {grams} AS grams, length(light) > length(key) AS has_legal_form)"
     keyed = texts.select(text).distinct().withColumns({"key": match_key(text), "light": light_key(text)})
-    return keyed.selectExpr(text, f"{form} AS {text}_form")
+    return keyed.selectExpr(f"monotonically_increasing_id() AS {text}_id", text, f"{form} AS {text}_form")
 
 
 def _vectors(pairs: DataFrame) -> DataFrame:
