@@ -37,14 +37,23 @@ def train(rows: DataFrame) -> DataFrame:
 
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``missing_field``, from 1 to 6, to distinct rows of five ``tokens``."""
-    features = _with_features(rows.select("*", F.posexplode("tokens").alias("place", "token")))
+    """Add ``missing_field``, from 1 to 6, to distinct rows of five ``tokens``.
+
+    Each distinct token is scored once. A token travels to its scores without the others, and rows are put together
+    again afterwards, so a model that is too large to broadcast does not multiply the text that is shuffled.
+    """
+    carried = [name for name in rows.columns if name != "tokens"]
+    placed = rows.select(*carried, F.xxhash64("tokens").alias("row"), F.posexplode("tokens").alias("place", "token"))
+    features = _with_features(placed.select("token").distinct()).select("token", "feature")
+    sums = ", ".join(f"sum(weights[{field}])" for field in range(_WIDTH))
+    scores = lookup_join(features, model, "feature").groupBy("token").agg(F.expr(f"array({sums}) AS weights"))
     # A token before the gap is the field at its own place; a token after it is the next field.
     fits = ", ".join(f"sum(coalesce(get(weights, place + int(place >= {gap})), 0))" for gap in range(_WIDTH))
+    tokens = ", ".join(f"max(if(place = {place}, token, NULL))" for place in range(_WIDTH - 1))
     return (
-        lookup_join(features, model, "feature")
-        .groupBy(*rows.columns)
-        .agg(F.expr(f"array({fits}) AS fits"))
+        lookup_join(placed, scores, "token")
+        .groupBy(*carried, "row")
+        .agg(F.expr(f"array({fits}) AS fits"), F.expr(f"array({tokens}) AS tokens"))
         .selectExpr(*rows.columns, "int(array_position(fits, array_max(fits))) AS missing_field")
     )
 
