@@ -3,7 +3,7 @@
 import pytest
 
 from beamledger.operators import joins
-from beamledger.queries import reports
+from beamledger.queries import cleaning, reports
 from beamledger.session import BROADCAST_BYTES, with_settings
 from tests.brute_force import evidence, registry
 from tests.comparison import assert_same_rows
@@ -47,3 +47,8 @@ def test_frequent_rare_unknown_and_null_keys_are_all_joined_once(narrow):
 def test_the_enriched_report_shuffles_only_rows_with_rare_manufacturers(narrow, odd, shuffled):
     assert_same_rows(reports.report_run_enriched(narrow, odd.folder), evidence.report_run_enriched(odd))
     assert shuffled and max(shuffled) <= most_shuffled(odd)
+
+
+def test_cleaning_again_shuffles_only_rows_with_rare_manufacturers(narrow, odd, shuffled):
+    assert_same_rows(cleaning.registry_reclean(narrow, odd.folder), registry.registry_reclean(odd))
+    assert shuffled and max(shuffled) <= most_shuffled(odd)
