@@ -19,7 +19,7 @@ from beamledger.plans import blurbs, document, profiles, report
 from beamledger.plans.editions import edition
 from beamledger.plans.evidence import PRINTED_SOURCES, EvidenceLimits
 from beamledger.plans.maps import map_title
-from beamledger.plans.sites import site_of, top_site_context
+from beamledger.plans.sites import site_of, top_site_context, top_site_rows
 from beamledger.services import Services
 from beamledger.services.recorded import RecordedServices
 from beamledger.session import concurrently
@@ -154,7 +154,7 @@ def _report_on(workspace: Workspace, clean: DataFrame, options: ReportOptions, s
         layers, sites = concurrently(
             workspace.spark,
             lambda: build_map_layers(workspace, rows, services) if options.maps else None,
-            lambda: _described_top_sites(workspace, rows, options, services),
+            lambda: _described_top_sites(workspace, top_site_rows(rows, tallies), options, services),
         )
         countries = _reported(totals, sections, options).select(*by, "country", "machines")
         overview = workspace.save("country_overview", _overview(countries, layers, sites), by)

@@ -70,19 +70,21 @@ def successive_worklist(points: DataFrame) -> DataFrame:
 
     A city is asked for in the first crawl that holds it, which a minimum under each of its two keys tells. That
     settles all cities at once, unless one shares a key with an earlier city that may itself be spared through its
-    other key. Only those take another pass.
+    other key. Only those take another pass. Every key includes the city's name, so a pass is one shuffle.
     """
 
     def earliest(crawl_no: Column) -> Column:
         code = F.nullif(fold("country_iso3"), F.lit(""))
-        by_code = Window.partitionBy(fold("city"), code, F.when(code.isNull(), fold("country")))
-        by_name = Window.partitionBy(fold("city"), fold("country"))
+        by_code = Window.partitionBy("city_key", code, F.when(code.isNull(), fold("country")))
+        by_name = Window.partitionBy("city_key", fold("country"))
         return F.least(F.min(crawl_no).over(by_code), F.min(crawl_no).over(by_name), "crawl_no")
 
-    pending, spelling, asked = _unknown(points), Window.partitionBy(*_spelling(points)), []
+    pending, spelling, asked = _unknown(points), Window.partitionBy("city_key", *_spelling(points)), []
     while not asked or not pending.isEmpty():
         judged = write_through(
-            pending.withColumn("first", earliest(F.col("crawl_no")) == F.col("crawl_no"))
+            pending.withColumn("city_key", fold("city"))
+            .repartition("city_key")
+            .withColumn("first", earliest(F.col("crawl_no")) == F.col("crawl_no"))
             .withColumn("sure", F.bool_and("first").over(spelling))
             .withColumn("leads", F.struct("country", "city") == F.min(F.struct("country", "city")).over(spelling))
             .withColumn("spared", earliest(F.expr("if(sure AND leads, crawl_no, NULL)")) < F.col("crawl_no"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beamledger.operators.joins import lookup_join
-from beamledger.operators.lineage import materialize, measure
+from beamledger.operators.lineage import Measured, materialize, measure
 from beamledger.operators.ranking import first_rows, ranked, top_k
 from beamledger.plans.editions import edition
 from beamledger.plans.name_groups import SAME_NAME_SCORE, group_names, similar_names
@@ -49,6 +49,13 @@ def top_sites(clean: DataFrame) -> DataFrame:
     return first_rows(all_sites(clean), edition(clean, "country"), [F.desc("machines"), "facility"])
 
 
+def top_site_rows(clean: DataFrame, tallies: Measured) -> DataFrame:
+    """The rows of each country's largest site, which ``tallies`` of facilities tell without a shuffle of the rows."""
+    country = edition(clean, "country")
+    largest = top_lists(tallies, ["facility"], 1, country).selectExpr(*country, "item AS facility")
+    return lookup_join(clean, largest, site_of(clean), "semi")
+
+
 def top_site_context(clean: DataFrame, leading: int = 3, examples: int = 8) -> DataFrame:
     """Each country's largest site with its ``leading`` cities, manufacturers and models and its first rows."""
     site, sites = site_of(clean), measure(top_sites(clean).drop("cities"))
