@@ -52,3 +52,9 @@ def test_the_enriched_report_shuffles_only_rows_with_rare_manufacturers(narrow,
 def test_cleaning_again_shuffles_only_rows_with_rare_manufacturers(narrow, odd, shuffled):
     assert_same_rows(cleaning.registry_reclean(narrow, odd.folder), registry.registry_reclean(odd))
     assert shuffled and max(shuffled) <= most_shuffled(odd)
+
+
+def test_a_selected_report_shuffles_only_rows_with_rare_manufacturers(narrow, odd, shuffled):
+    selected = reports.report_run_selected(narrow, odd.folder, ["arland"])
+    assert_same_rows(selected, registry.report_run_selected(odd, ["arland"], 0))
+    assert shuffled and max(shuffled) <= most_shuffled(odd)
