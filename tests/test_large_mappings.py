@@ -58,3 +58,8 @@ def test_a_selected_report_shuffles_only_rows_with_rare_manufacturers(narrow, od
     selected = reports.report_run_selected(narrow, odd.folder, ["arland"])
     assert_same_rows(selected, registry.report_run_selected(odd, ["arland"], 0))
     assert shuffled and max(shuffled) <= most_shuffled(odd)
+
+
+def test_the_whole_report_shuffles_only_rows_with_rare_manufacturers(narrow, odd, shuffled):
+    assert_same_rows(reports.report_run(narrow, odd.folder), registry.report_run(odd))
+    assert shuffled and max(shuffled) <= most_shuffled(odd)
