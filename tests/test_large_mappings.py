@@ -63,3 +63,9 @@ def test_a_selected_report_shuffles_only_rows_with_rare_manufacturers(narrow, od
 def test_the_whole_report_shuffles_only_rows_with_rare_manufacturers(narrow, odd, shuffled):
     assert_same_rows(reports.report_run(narrow, odd.folder), registry.report_run(odd))
     assert shuffled and max(shuffled) <= most_shuffled(odd)
+
+
+def test_the_document_shuffles_only_rows_with_rare_manufacturers(spark, narrow, odd, shuffled):
+    expected = [row.asDict() for row in reports.report_document(spark, odd.folder).collect()]
+    assert_same_rows(reports.report_document(narrow, odd.folder), expected)
+    assert shuffled and max(shuffled) <= most_shuffled(odd)
