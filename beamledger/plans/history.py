@@ -15,6 +15,7 @@ from beamledger.operators.lineage import Measured, measure
 from beamledger.operators.ranking import first_rows, with_previous
 from beamledger.plans.scrape import align, raw_registries, rows_digest, sightings
 from beamledger.schemas import FIELDS
+from beamledger.session import task_rows
 
 _TEXTS = ", ".join(f"{field} string" for field in FIELDS)
 HISTORY_SCHEMA = f"fingerprint string, first_crawl int, last_crawl int, crawls int, {_TEXTS}"
@@ -113,6 +114,7 @@ def runs_by_day(reopened: DataFrame, listings: DataFrame, timeline: Timeline) ->
 
     ``listings`` are all those of the crawls that are not settled. What a ``reopened`` run says of the settled crawls
     stands in as one listing in the last of them. An entry has a few rows per day and crawl, and they are shuffled once.
+    They multiply only after that shuffle, so its tasks are counted here and not left to Spark, which goes by its bytes.
     """
     settled = timeline.settled
     stubs = reopened.where(F.col("first_crawl") < timeline.first_crawl).select(
@@ -122,10 +124,13 @@ def runs_by_day(reopened: DataFrame, listings: DataFrame, timeline: Timeline) ->
         (len(settled) - F.array_position(F.lit(settled or [0]), F.col("first_crawl"))).alias("earlier_crawls"),
         *FIELDS,
     )
+    spark, copies = listings.sparkSession, len(timeline.crawl_days) + 2
+    needed = (listings.count() + stubs.count()) * copies // task_rows(spark) + 1
     own_days = F.collect_set("known_from").over(Window.partitionBy("fingerprint"))
     known = (
         listings.withColumns({"first_crawl": F.col("crawl_no"), "earlier_crawls": F.lit(0)})
         .unionByName(stubs, allowMissingColumns=True)
+        .repartition(max(needed, spark.sparkContext.defaultParallelism), "fingerprint")
         .withColumn("known_from", F.greatest("load_day", F.lit(timeline.start)))
         .withColumn("days", F.sort_array(F.array_union(own_days, F.lit([timeline.start, *timeline.crawl_days]))))
         .select("*", F.posexplode("days").alias("turn", "day"))
@@ -135,7 +140,7 @@ def runs_by_day(reopened: DataFrame, listings: DataFrame, timeline: Timeline) ->
     # Within a run, the position of a crawl among all crawls and among the entry's own rise together.
     own_position = F.dense_rank().over(Window.partitionBy("fingerprint", "turn").orderBy("crawl_no"))
     return (
-        lookup_join(known, timeline.calendar(listings.sparkSession), ["day", "crawl_no"], "inner")
+        lookup_join(known, timeline.calendar(spark), ["day", "crawl_no"], "inner")
         .withColumn("run", F.col("position") - own_position)
         .groupBy("fingerprint", "turn", "day", "next_day", "run")
         .agg(

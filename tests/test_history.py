@@ -4,9 +4,14 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from beamledger.jobs.history import History
+from beamledger.plans.history import HISTORY_SCHEMA, Timeline, runs_by_day, with_changes
+from beamledger.schemas import FIELDS
+from beamledger.session import TASK_ROWS, with_settings
 from beamledger.sources.partitioned import PartitionedFolder
+from beamledger.sources.tables import empty_table
 from beamledger.sources.workspace import Workspace
 from tests.brute_force import ingest
 from tests.brute_force.basics import Data
@@ -86,3 +91,14 @@ def test_later_loads_leave_earlier_changes_alone_even_after_a_stop(workspace, od
 
     written = history.feed.latest()
     assert history.merge().feed.latest() == written
+
+
+def test_the_runs_of_one_task_do_not_grow_with_the_history(spark):
+    session, day = with_settings(spark, {TASK_ROWS: 600}), START.date()
+    timeline = Timeline({1: day}, [day], first_crawl=1)
+    listed = [f"DATE '{day}' AS load_day", "1 AS crawl_no", "string(id) AS fingerprint", "id AS page_id", "1 AS row_no"]
+    for entries in (500, 2000):
+        listings = session.range(entries).selectExpr(*listed, *(f"'x' AS {field}" for field in FIELDS))
+        runs = with_changes(runs_by_day(empty_table(session, HISTORY_SCHEMA), listings, timeline), timeline)
+        loads = [row["count"] for row in runs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(loads) == entries and max(loads) <= 300
