@@ -64,7 +64,8 @@ def read_saved_crawls(workspace: Workspace, crawls: Iterable[int] | None = None)
 def save_raw_registry(workspace: Workspace) -> str:
     """Save the table ``registry_raw`` as the workspace's raw CSV and return its folder."""
     registry = workspace.tables["registry_raw"]
-    return workspace.output("raw").publish(lambda path: write_registry_csv(registry, path, ["row_seq"]))
+    rows = registry.count()
+    return workspace.output("raw").publish(lambda path: write_registry_csv(registry, path, ["row_seq"], rows=rows))
 
 
 def load_exports(workspace: Workspace, folder: str, other_columns: bool = False) -> DataFrame:
@@ -89,6 +90,6 @@ def _crawl_digests(scraped: DataFrame) -> dict[int, str]:
 
 def _save_crawls(workspace: Workspace, entries: Measured, digests: Mapping[int, str]) -> None:
     def write(path: str) -> None:
-        write_registry_csv(entries.frame, path, scrape.REGISTRY_ORDER, ["crawl_no"])
+        write_registry_csv(entries.frame, path, scrape.REGISTRY_ORDER, ["crawl_no"], entries.rows)
 
     workspace.output("raw_crawls").replace(digests, write, ["crawl_no"])
